@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ratelock.sources.feeds import MissingInputError
+from ratelock.sources.feeds import SCHEMAS, MissingInputError
 from ratelock.sources.files import exists, materialize
 
 # Where a landed line came from. Of two lines about the same record, the greater in this order wins.
@@ -46,10 +49,26 @@ def read_landing_folder(spark: SparkSession, folder: str, feed: str) -> DataFram
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """A CSV file with a header, refused whole if it is malformed. Types are inferred without a schema."""
+def read_csv(spark: SparkSession, path: str, columns: str | None = None) -> DataFrame:
+    """A CSV file with a header, refused whole if a line is malformed.
+
+    The header is matched to the declared `columns` by name, and those that it lacks read null.
+    Types are inferred only if no columns are declared.
+    """
     if not exists(spark, path):
         raise MissingInputError(f"Missing CSV file: {path}")
-    return spark.read.csv(
-        path, schema, header=True, inferSchema=schema is None, enforceSchema=False, escape='"', mode="FAILFAST"
-    )
+    reader = spark.read.options(header=True, escape='"', mode="FAILFAST")
+    if columns is None:
+        return reader.csv(path, inferSchema=True)
+    declared, header = StructType.fromDDL(columns), reader.csv(path).columns
+    unknown = [name for name in header if name not in declared.names]
+    if unknown:
+        raise ValueError(f"{path} has the undeclared columns {', '.join(unknown)}")
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in declared if field.name not in header}
+    rows = reader.csv(path, StructType([declared[name] for name in header]), enforceSchema=False)
+    return rows.withColumns(absent).select(*declared.names)
+
+
+def read_grid_csv(spark: SparkSession, path: str, day: date) -> DataFrame:
+    """A pull-through grid from a CSV file. One without dates is taken as the version of `day`."""
+    return read_csv(spark, path, SCHEMAS["pt_grids"]).withColumn("as_of_date", F.coalesce("as_of_date", F.lit(day)))
