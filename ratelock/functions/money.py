@@ -45,6 +45,12 @@ def totals(*names: str) -> list[Column]:
     return [total(name).alias(name) for name in names]
 
 
+def bulk_total(amount: Column | str) -> Column:
+    """`total` for whole-cent amounts in very many rows. It adds integers, several times faster."""
+    cents = F.sum((_column(amount) * 100).cast("long"))
+    return usd(or_zero(cents) * Decimal("0.01"))
+
+
 def _scaled(upb: Column | str, rate: Column | str, unit: str, weight: Column | str | None) -> Column:
     factor = _column(rate) * Decimal(unit)
     factor = factor.cast(_FACTOR) if weight is None else (factor * _column(weight)).cast(_WEIGHTED_FACTOR)

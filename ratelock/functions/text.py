@@ -45,19 +45,16 @@ def parsed_once(*columns: Column) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
-def has_unclosed_quote(line: Column) -> Column:
-    """Whether a CSV line ends inside a quoted field."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
-
-
-def split_csv(line: Column) -> Column:
-    """The raw fields of a CSV line whose quotes are closed."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
-
-
-def csv_value(field: Column) -> Column:
-    """A raw field without its enclosing quotes and surrounding spaces; null if nothing is left."""
+def _unquoted(field: Column) -> Column:
     text = F.trim(field)
     inner = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
-    value = F.when(text.startswith('"') & text.endswith('"'), F.trim(inner)).otherwise(text)
-    return F.nullif(value, F.lit(""))
+    return F.when(text.startswith('"') & text.endswith('"'), F.trim(inner)).otherwise(text)
+
+
+def csv_fields(line: Column) -> Column:
+    """A CSV line's fields without enclosing quotes and surrounding spaces; null if a quote is unclosed."""
+    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
+    return F.when(~line.contains('"'), F.transform(F.split(line, ","), lambda field: F.trim(field))).when(
+        n_quotes % 2 == 0, F.transform(with_quotes, _unquoted)
+    )

@@ -14,9 +14,8 @@ from ratelock.mart import tables
 from ratelock.mart.store import Mart, Table
 from ratelock.operators import macro, tape
 from ratelock.settings import MODEL, PullThroughModel
-from ratelock.sources.csv_lines import rejected
 from ratelock.sources.files import materialize
-from ratelock.sources.landing import LINE_ORDER
+from ratelock.sources.landing import LINE_ORDER, rejected
 
 logger = logging.getLogger(__name__)
 
@@ -40,8 +39,7 @@ def _set_aside_rejects(mart: Mart, parsed: DataFrame) -> DataFrame:
 def _replace_and_count(mart: Mart, table: Table, rows: DataFrame, records: DataFrame) -> LineCounts:
     mart.table(table).replace(rows)
     kept = mart.read(table).count()
-    lines = records.select("file_name", "line_no", "reject_reason").distinct()
-    n_lines, n_rejected = lines.agg(F.count("*"), F.count("reject_reason")).first()
+    n_lines, n_rejected = records.agg(F.count("*"), F.count("reject_reason")).first()
     counts = LineCounts(kept, n_lines - n_rejected - kept, n_rejected)
     logger.info("%s: %s", table.name, counts)
     return counts

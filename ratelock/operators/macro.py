@@ -9,8 +9,7 @@ from pyspark.sql import types as T
 from ratelock.functions.locks import holds
 from ratelock.functions.text import parse_as, parsed_once
 from ratelock.operators.timeline import each_step, latest
-from ratelock.sources.csv_lines import accepted
-from ratelock.sources.landing import LINE_ORDER
+from ratelock.sources.landing import LINE_ORDER, accepted, as_records, distinct_lines
 
 MACRO_FEED = "macro"
 
@@ -36,17 +35,11 @@ def parse_pulls(lines: DataFrame) -> DataFrame:
         .when(~holds(F.schema_of_variant(pull["series_id"]) == "STRING"), "no series_id")
         .when(pull["observations"].isNull(), "no observations")
     )
-    return (
-        lines.where(F.col("feed") == MACRO_FEED)
-        .select("*", parsed_once(values.alias("values")))
-        .select(
-            "feed",
-            *LINE_ORDER,
-            reason.alias("reject_reason"),
-            F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
-            pull["series_id"].try_cast("string").alias("series_id"),
-            *[pull[name].alias(name) for name in ("native_frequency", "interpolate_daily", "observations")],
-        )
+    return as_records(
+        distinct_lines(lines.where(F.col("feed") == MACRO_FEED)).select("*", parsed_once(values.alias("values"))),
+        reason,
+        pull["series_id"].try_cast("string").alias("series_id"),
+        *[pull[name].alias(name) for name in ("native_frequency", "interpolate_daily", "observations")],
     )
 
 

@@ -12,8 +12,8 @@ from ratelock.functions.money import PROBABILITY, or_zero, ratio, total, totals,
 from ratelock.operators.scoring import score_on, with_moneyness
 from ratelock.operators.timeline import earliest, latest
 from ratelock.settings import MODEL, PullThroughModel
-from ratelock.sources.csv_lines import accepted, parse_csv_lines
-from ratelock.sources.landing import LINE_ORDER
+from ratelock.sources.csv_lines import parse_csv_lines
+from ratelock.sources.landing import LINE_ORDER, accepted
 
 TAPE_FEED = "lock_tape"
 TAPE_FIELDS = """

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratelock.functions.text import csv_value, has_unclosed_quote, parse_as, parsed_once, split_csv
+from ratelock.functions.text import csv_fields, parse_as, parsed_once
 from ratelock.sources.feeds import MissingInputError
-from ratelock.sources.landing import LINE_ORDER
+from ratelock.sources.landing import LINE_ORDER, as_records, distinct_lines
 
 # Types that inference tries, narrowest first. A column that fits none of them is text.
 _INFERRED_TYPES = (T.LongType(), T.DecimalType(38, 12), T.DateType(), T.TimestampType(), T.BooleanType())
@@ -18,13 +18,13 @@ _INFERRED_TYPES = (T.LongType(), T.DecimalType(38, 12), T.DateType(), T.Timestam
 
 def _split_records(lines: DataFrame) -> DataFrame:
     line = F.col("line_text")
-    return lines.where((F.col("line_no") > 1) & (F.trim(line) != "")).withColumn(
-        "fields", F.when(~has_unclosed_quote(line), split_csv(line))
-    )
+    records = lines.where((F.col("line_no") > 1) & (F.trim(line) != ""))
+    return distinct_lines(records).select("*", parsed_once(csv_fields(line).alias("fields")))
 
 
 def _field(position: int) -> Column:
-    return csv_value(F.get("fields", position))
+    text = F.get("fields", position)
+    return F.when(text != "", text)
 
 
 def infer_schema(lines: DataFrame) -> T.StructType:
@@ -32,7 +32,7 @@ def infer_schema(lines: DataFrame) -> T.StructType:
     names = (
         lines.where(F.col("line_no") == 1)
         .agg(F.max_by("line_text", F.struct(*LINE_ORDER)).alias("header"))
-        .select(F.transform(split_csv(F.col("header")), csv_value))
+        .select(csv_fields(F.col("header")))
         .first()[0]
     )
     if not names:
@@ -53,30 +53,16 @@ def parse_csv_lines(lines: DataFrame, columns: str | None, required: Sequence[st
     its `line_text`. Types are inferred only if `columns` is not given.
     """
     schema = T.StructType.fromDDL(columns) if columns else infer_schema(lines)
-    origin = ["feed", *LINE_ORDER]
-    fields = [_field(position).alias(name) for position, name in enumerate(schema.names)]
-    texts = _split_records(lines).select(*origin, "line_text", F.array_size("fields").alias("n_fields"), *fields)
-    values = {field.name: parse_as(F.col(field.name), field.dataType) for field in schema}
+    values = [parse_as(_field(position), field.dataType).alias(field.name) for position, field in enumerate(schema)]
+    n_fields = F.array_size("fields")
     reason = F.coalesce(
-        F.when(F.col("n_fields").isNull(), "unclosed quote"),
-        F.when(F.col("n_fields") != len(schema), F.format_string(f"%d fields, not {len(schema)}", "n_fields")),
+        F.when(n_fields.isNull(), "unclosed quote"),
+        F.when(n_fields != len(schema), F.format_string(f"%d fields, not {len(schema)}", n_fields)),
+        *[
+            F.when(F.col(field.name).isNull() & _field(position).isNotNull(), f"invalid {field.name}")
+            for position, field in enumerate(schema)
+            if field.dataType != T.StringType()
+        ],
         *[F.when(F.col(name).isNull(), f"no {name}") for name in required],
-        *[F.when(F.col(name).isNotNull() & value.isNull(), f"invalid {name}") for name, value in values.items()],
-    )
-    return texts.select("*", parsed_once(reason.alias("reject_reason"))).select(
-        *origin,
-        "reject_reason",
-        F.when(F.col("reject_reason").isNotNull(), F.col("line_text")).alias("line_text"),
-        *[value.alias(name) for name, value in values.items()],
     )
-
-
-def accepted(records: DataFrame) -> DataFrame:
-    """The parsed lines that were not refused."""
-    return records.where(F.col("reject_reason").isNull()).drop("feed", "reject_reason", "line_text")
-
-
-def rejected(records: DataFrame) -> DataFrame:
-    """The refused lines, each once, with its origin, reason and text."""
-    refused = records.where(F.col("reject_reason").isNotNull())
-    return refused.select("feed", *LINE_ORDER, "reject_reason", "line_text").distinct()
+    return as_records(_split_records(lines).select("*", parsed_once(*values)), reason, *schema.names)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,6 +49,32 @@ def read_landing_folder(spark: SparkSession, folder: str, feed: str) -> DataFram
     )
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each landed line once. The shuffle also spreads the parsing, however few files hold the lines."""
+    return lines.distinct()
+
+
+def as_records(lines: DataFrame, reject_reason: Column, *fields: Column | str) -> DataFrame:
+    """Parsed lines with their origin and a `reject_reason`. Only a refused line keeps its text."""
+    return lines.withColumn("reject_reason", reject_reason).select(
+        "feed",
+        *LINE_ORDER,
+        "reject_reason",
+        F.when(F.col("reject_reason").isNotNull(), F.col("line_text")).alias("line_text"),
+        *fields,
+    )
+
+
+def accepted(records: DataFrame) -> DataFrame:
+    """The records that were not refused."""
+    return records.where(F.col("reject_reason").isNull()).drop("feed", "reject_reason", "line_text")
+
+
+def rejected(records: DataFrame) -> DataFrame:
+    """The refused lines, with their origin, reason and text."""
+    return records.where(F.col("reject_reason").isNotNull()).select("feed", *LINE_ORDER, "reject_reason", "line_text")
+
+
 def read_csv(spark: SparkSession, path: str, columns: str | None = None) -> DataFrame:
     """A CSV file with a header, refused whole if a line is malformed.
 

@@ -1,13 +1,15 @@
-"""Helpers for building small feeds and comparing results."""
+"""Helpers for comparing results and interrupting jobs."""
 
 from __future__ import annotations
 
+import itertools
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, Row
 
 from ratelock.sources.feeds import SCHEMAS
 
@@ -51,3 +53,32 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         same = got[:cut] == wanted[:cut] and all(map(_close, got[cut:], wanted[cut:]))
         assert same, f"at {got[:3]}: { {n: (g, w) for n, g, w in zip(names, got, wanted) if g != w} }"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
+
+
+def rows_by(rows: DataFrame, *key: str) -> dict:
+    """The rows by their key, which must be unique."""
+    collected = rows.collect()
+    found = {row[key[0]] if len(key) == 1 else tuple(row[name] for name in key): row for row in collected}
+    assert len(found) == len(collected), f"{key} repeats"
+    return found
+
+
+def only_row(rows: DataFrame) -> Row:
+    (row,) = rows.collect()
+    return row
+
+
+def stop_at(monkeypatch: pytest.MonkeyPatch, owner, name: str, call_number: int = 1) -> None:
+    """Make a function raise `Stopped` on its nth call from now on, as if the job were killed there."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) == call_number:
+            raise Stopped(name)
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(owner, name, stopping)
+
+
+class Stopped(Exception):
+    """A job was cut short by a test."""
