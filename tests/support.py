@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import itertools
 import math
 from pathlib import Path
@@ -68,6 +70,12 @@ def only_row(rows: DataFrame) -> Row:
     return row
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def stop_at(monkeypatch: pytest.MonkeyPatch, owner, name: str, call_number: int = 1) -> None:
     """Make a function raise `Stopped` on its nth call from now on, as if the job were killed there."""
     original, calls = getattr(owner, name), itertools.count(1)
