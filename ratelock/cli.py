@@ -167,8 +167,11 @@ def _load_events(args: Arguments) -> None:
 def _load_star(args: Arguments) -> None:
     """Load the calendar, the loan versions and the keyed facts; the snapshot for the range only."""
     star.load_calendar(args.source, args.target, args.holidays)
-    for load in (star.load_loan_dimension, star.load_eligibility, star.load_fundings, star.load_quotes, star.load_sales):
-        load(args.source, args.target)
+    star.load_loan_dimension(args.source, args.target)
+    star.load_eligibility(args.source, args.target)
+    star.load_fundings(args.source, args.target)
+    star.load_quotes(args.source, args.target)
+    star.load_sales(args.source, args.target)
     star.load_snapshot_fact(args.source, args.target, args.days)
 
 
@@ -197,7 +200,10 @@ def _load_rates(args: Arguments) -> None:
 @_command("report-tape", "--landing", "--day", "--grid-csv")
 def _report_tape(args: Arguments) -> None:
     """Load a landed lock tape, check it against the grid and report it by coupon."""
-    grids = read_grid_csv(args.spark, args.grid_csv, args.day) if args.grid_csv else pullthrough.fitted_grids(args.target)
+    if args.grid_csv:
+        grids = read_grid_csv(args.spark, args.grid_csv, args.day)
+    else:
+        grids = pullthrough.fitted_grids(args.target)
     landing.report_tape(args.lines("lock_tape"), grids, args.target, args.day).show(truncate=False)
 
 

@@ -16,9 +16,11 @@ POINTS = "decimal(12,6)"
 PROBABILITY = "decimal(8,6)"
 DURATION = "decimal(8,4)"
 
-# Spark drops decimals from a product of over 38 digits. A factor of 19 keeps dollars within that.
-_FACTOR = "decimal(19,8)"
-_WEIGHTED_FACTOR = "decimal(19,14)"
+# Spark drops decimals from a product of over 38 digits. These two hold their values exactly and stay within it.
+_USD_PER_POINT = "decimal(24,10)"
+_POINT_SPAN = "decimal(13,6)"
+
+_PERCENT = Decimal("0.01")
 
 
 def _column(value: Column | str) -> Column:
@@ -48,23 +50,20 @@ def totals(*names: str) -> list[Column]:
 def bulk_total(amount: Column | str) -> Column:
     """`total` for whole-cent amounts in very many rows. It adds integers, several times faster."""
     cents = F.sum((_column(amount) * 100).cast("long"))
-    return usd(or_zero(cents) * Decimal("0.01"))
-
-
-def _scaled(upb: Column | str, rate: Column | str, unit: str, weight: Column | str | None) -> Column:
-    factor = _column(rate) * Decimal(unit)
-    factor = factor.cast(_FACTOR) if weight is None else (factor * _column(weight)).cast(_WEIGHTED_FACTOR)
-    return usd(usd(upb) * factor)
+    return usd(or_zero(cents) * _PERCENT)
 
 
 def points_to_usd(upb: Column | str, points: Column | str, weight: Column | str | None = None) -> Column:
     """Dollar value of a price in points on a principal, optionally weighted by a probability."""
-    return _scaled(upb, points, "0.01", weight)
+    per_point = _column(upb) * _PERCENT
+    if weight is not None:
+        per_point = (per_point * _column(weight)).cast(_USD_PER_POINT)
+    return usd(per_point * _column(points).cast(_POINT_SPAN))
 
 
 def dv01(upb: Column | str, duration: Column | str, weight: Column | str | None = None) -> Column:
-    """Dollars lost when yields rise one basis point, optionally weighted by a probability."""
-    return _scaled(upb, duration, "0.0001", weight)
+    """Dollars lost when yields rise one basis point, which takes duration / 100 points off the price."""
+    return points_to_usd(upb, _column(duration) * _PERCENT, weight)
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:

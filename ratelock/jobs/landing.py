@@ -64,7 +64,9 @@ def load_tape_events(
     return counts
 
 
-def report_tape(lines: DataFrame, grids: DataFrame, mart: Mart, day: date, model: PullThroughModel = MODEL) -> DataFrame:
+def report_tape(
+    lines: DataFrame, grids: DataFrame, mart: Mart, day: date, model: PullThroughModel = MODEL
+) -> DataFrame:
     """Load the tape, list where its pull-through departs from the grid, and store and return its report."""
     load_tape(lines, mart)
     classified = tape.classify(mart.read(tables.LOCK_TAPE), grids, day, model)

@@ -66,7 +66,8 @@ def run_nightly(
 def gates_for(mart: Mart, day: date, limits: GateLimits = GATES) -> DataFrame:
     """The gates on one stored day, which read that day and the one before."""
     compared = DateRange.ending(day, 1)
-    book, position = (mart.read(t).where(compared.covers("as_of_date")) for t in (tables.LOCK_SNAPSHOT, tables.POSITION))
+    book = mart.read(tables.LOCK_SNAPSHOT).where(compared.covers("as_of_date"))
+    position = mart.read(tables.POSITION).where(compared.covers("as_of_date"))
     return run_gates(book, position, compared, limits).where(F.col("as_of_date") == day)
 
 

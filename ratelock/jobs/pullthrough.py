@@ -15,7 +15,7 @@ from ratelock.mart import tables
 from ratelock.mart.store import Mart
 from ratelock.operators import challenger
 from ratelock.operators.events import concessions, event_changes
-from ratelock.operators.outcomes import resolved_locks, vintages, with_saves, within_lookback
+from ratelock.operators.outcomes import resolved_locks, vintages, with_saves
 from ratelock.operators.pullthrough import channel_slopes, fit_grid, fit_grid_without_saves, for_scoring
 from ratelock.settings import MODEL, PullThroughModel
 from ratelock.sources.feeds import Feeds
@@ -31,7 +31,7 @@ def resolved_on(feeds: Feeds, day: date) -> DataFrame:
 
 def training_locks(feeds: Feeds, day: date, model: PullThroughModel = MODEL) -> DataFrame:
     """The resolved locks that a model dated `day` is fitted on."""
-    return within_lookback(resolved_on(feeds, day), model)
+    return resolved_locks(feeds.locks, feeds.history, feeds.fundings, [day], model.lookback_months)
 
 
 def fitted_grids(mart: Mart) -> DataFrame:

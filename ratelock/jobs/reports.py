@@ -113,10 +113,14 @@ class DeskReports:
         """The governed position measures."""
         return metrics.position_metrics(desk_position(self.mart.read(tables.POSITION)), grains, measures)
 
-    def attribution_metrics(self, grains: Sequence[str] = ("month",), measures: Sequence[str] | None = None) -> DataFrame:
+    def attribution_metrics(
+        self, grains: Sequence[str] = ("month",), measures: Sequence[str] | None = None
+    ) -> DataFrame:
         """The governed profit and loss measures."""
         return metrics.attribution_metrics(self.mart.read(tables.DESK_ATTRIBUTION), grains, measures)
 
-    def loan_metrics(self, dimensions: Sequence[str] = ("channel",), measures: Sequence[str] | None = None) -> DataFrame:
+    def loan_metrics(
+        self, dimensions: Sequence[str] = ("channel",), measures: Sequence[str] | None = None
+    ) -> DataFrame:
         """The governed gain-on-sale measures."""
         return metrics.loan_metrics(self.mart.read(tables.GAIN_ON_SALE), dimensions, measures)

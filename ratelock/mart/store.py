@@ -20,6 +20,9 @@ from ratelock.operators.timeline import latest
 from ratelock.session import prepare
 from ratelock.sources.files import exists, make_folder, materialize, qualified, scratch_folder
 
+# Whether a write ends by leaving a `_SUCCESS` file.
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -31,6 +34,14 @@ class Table:
     key: tuple[str, ...] = ()
     partition: str | None = None
 
+    def __post_init__(self) -> None:
+        _require_identifier(self.name)
+
+
+def _require_identifier(name: str) -> None:
+    if not (name.isascii() and name.isidentifier()):
+        raise ValueError(f"A name in the mart must be a plain identifier, not {name!r}")
+
 
 def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -47,8 +58,7 @@ class Mart:
         self.spark = prepare(spark)
         self.location = qualified(spark, str(location))
         self.name = name or f"mart_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
-        if not self.name.isidentifier():
-            raise ValueError(f"A mart's name must be a plain identifier, not {self.name!r}")
+        _require_identifier(self.name)
         self._namespaces: set[str] = set()
         self._tables: dict[Table, StoredTable] = {}
         self._opening = threading.RLock()
@@ -70,16 +80,25 @@ class Mart:
             self._namespaces.add(kind)
         return name
 
-    def table(self, definition: Table) -> StoredTable:
-        """Open a table, creating it or adding the columns that it lacks."""
+    def _open(self, definition: Table) -> StoredTable:
         with self._opening:
             if definition not in self._tables:
                 self._tables[definition] = StoredTable(self, definition)
             return self._tables[definition]
 
+    def table(self, definition: Table) -> StoredTable:
+        """Open a table for writing: create it, add the columns it lacks, and finish a stopped rewrite."""
+        table = self._open(definition)
+        table.finish_stopped_rewrite()
+        return table
+
     def read(self, definition: Table) -> DataFrame:
         """A table's rows."""
-        return self.table(definition).read()
+        return self._open(definition).read()
+
+    def name_of(self, definition: Table) -> str:
+        """A table's name in SQL."""
+        return self._open(definition).name
 
     def create_view(self, name: str, query: str) -> DataFrame:
         """Define or redefine a view for reports, and return its rows."""
@@ -117,11 +136,10 @@ class StoredTable:
     def _register(self) -> None:
         was_stored = exists(self.spark, self.path)
         make_folder(self.spark, self.path)
+        partitioning = f"PARTITIONED BY ({self.partition})" if self.partition else ""
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.name} ({self._declared.toNullable().toDDL()})
-            USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
-            {f"PARTITIONED BY ({self.partition})" if self.partition else ""}
-            LOCATION {_sql_text(self.path)}"""
+            USING parquet OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} LOCATION {_sql_text(self.path)}"""
         )
         if not was_stored:
             return
@@ -130,7 +148,6 @@ class StoredTable:
         if not self.read().isEmpty():
             self._refuse_new_types(self.spark.read.parquet(self.path).schema, self._declared)
         self.add_columns(self._declared)
-        self._finish_pending_merge()
 
     def _refuse_new_types(self, stored: StructType, wanted: StructType) -> None:
         for field in wanted.toNullable():
@@ -166,11 +183,11 @@ class StoredTable:
         self._write(self._conform(rows), overwrite=False)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make the rows the table's whole content."""
+        """Make the rows, which may be derived from this table, its whole content."""
         if self.is_new():
             self.append(rows)
         else:
-            self._publish(materialize(self._conform(rows)), self.partitions() if self.partition else ())
+            self._rewrite(self._conform(rows), self.partitions() if self.partition else ())
 
     def replace_dates(self, rows: DataFrame, days: DateRange) -> None:
         """Make the rows the content of `days`, clearing those without rows and touching no other date."""
@@ -194,22 +211,23 @@ class StoredTable:
             self._write(missing, overwrite=False)
 
     def upsert(self, rows: DataFrame, newest: Sequence[str] = ()) -> None:
-        """Add rows, one per key, in place of the stored ones; by `newest`, only if they sort later."""
-        self._finish_pending_merge()
+        """Add rows, one per key, in place of the stored ones; by `newest`, only if they sort later.
+
+        Rows that equal their stored ones are skipped, so reloading a whole feed rewrites only the
+        dates on which something changed.
+        """
         if self.is_new():
             self.append(rows)
             return
-        rows = materialize(self._conform(rows))
-        rivals = _matching(self.read(), rows, self.key, "left_semi")
-        self.merge(latest(rows.unionByName(rivals), self.key, newest) if newest else rows, rows.select(*self.key))
+        rows, stored = materialize(self._conform(rows)), self.read()
+        if newest:
+            rows = latest(rows.unionByName(_matching(stored, rows, self.key, "left_semi")), self.key, newest)
+        changed = materialize(_matching(rows, stored, stored.columns, "left_anti"))
+        if not changed.isEmpty():
+            self.merge(changed, changed.select(*self.key))
 
     def merge(self, rows: DataFrame, replacing: DataFrame) -> None:
-        """Delete the stored rows that match a row of `replacing` in its columns, and add `rows`.
-
-        Only the dates involved are rewritten. Their other rows exist nowhere else, so the new content
-        is first saved whole in the mart; if the job stops while copying it in, the next one finishes.
-        """
-        self._finish_pending_merge()
+        """Delete the stored rows that match a row of `replacing` in its columns, and add `rows`."""
         if self.is_new():
             self.append(rows)
             return
@@ -218,22 +236,30 @@ class StoredTable:
         if self.partition:
             dates = self._dates_of(rows.unionByName(_matching(stored, replacing, replacing.columns, "left_semi")))
             stored = stored.where(F.col(self.partition).isin(dates))
-        merged = rows.unionByName(_matching(stored, replacing, replacing.columns, "left_anti"))
-        merged.write.parquet(self._pending, mode="overwrite")
+        self._rewrite(rows.unionByName(_matching(stored, replacing, replacing.columns, "left_anti")), dates)
+
+    def _rewrite(self, rows: DataFrame, dates: Collection[date]) -> None:
+        """Overwrite with rows that may exist nowhere but in what they replace.
+
+        They are first saved whole in the mart, so a job that stops while copying them in loses nothing.
+        """
+        rows.write.option(_MARK_COMPLETE, True).parquet(self._pending, mode="overwrite")
         self._publish_pending(dates)
 
-    def _finish_pending_merge(self) -> None:
-        if not exists(self.spark, f"{self._pending}/_SUCCESS"):
-            return
-        pending = self.spark.read.parquet(self._pending)
-        if not pending.isEmpty():
-            superseded = _matching(self.read(), pending, self.key, "left_semi")
+    def finish_stopped_rewrite(self) -> None:
+        """Copy in the rows that an earlier job saved but may not have published."""
+        if exists(self.spark, f"{self._pending}/_SUCCESS"):
+            self.spark.catalog.refreshTable(self.name)
+            superseded = _matching(self.read(), self._pending_rows(), self.key, "left_semi")
             self._publish_pending(self._dates_of(superseded) if self.partition else ())
 
+    def _pending_rows(self) -> DataFrame:
+        return self.spark.read.schema(self.spark.table(self.name).schema).parquet(self._pending)
+
     def _publish_pending(self, dates: Collection[date]) -> None:
-        stored = self.spark.table(self.name)
-        self._publish(self.spark.read.schema(stored.schema).parquet(self._pending), dates)
-        stored.limit(0).write.parquet(self._pending, mode="overwrite")
+        self._publish(self._pending_rows(), dates)
+        nothing = self.spark.table(self.name).limit(0)
+        nothing.write.option(_MARK_COMPLETE, False).parquet(self._pending, mode="overwrite")
 
     def _publish(self, rows: DataFrame, replaced_dates: Collection[date]) -> None:
         """Overwrite with rows that do not read this table. Spark leaves emptied dates, so clear those."""

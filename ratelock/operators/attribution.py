@@ -97,6 +97,7 @@ def _daily_changes(book: DataFrame, fundings: DataFrame, dates: DataFrame, split
     """
     by_date = Window.orderBy("as_of_date")
     by_lock = by_date.partitionBy("lock_id")
+    # One row per calendar day at most, whatever the size of the book, so it is safe to broadcast.
     neighbours = dates.select(
         "as_of_date",
         F.lag("as_of_date").over(by_date).alias("prev_date"),

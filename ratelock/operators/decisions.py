@@ -11,7 +11,7 @@ from ratelock.codes import CLOSING_STATUSES, OPEN_STATUSES, SHOPPING_BUCKETS
 from ratelock.functions.locks import holds
 from ratelock.functions.money import POINTS, or_zero, ratio, total, totals, usd
 from ratelock.functions.times import PrintSchedule, start_of
-from ratelock.operators.events import first_deliveries
+from ratelock.operators.events import EVENT_ORDER, first_deliveries
 from ratelock.operators.intraday import PRINT_WATERFALL, state_spans, unroll
 from ratelock.operators.marks import marks_by_print
 from ratelock.operators.position import coverage_breach, desk_position, dv01_breach
@@ -141,7 +141,7 @@ def _closings_due(deliveries: DataFrame, schedule: PrintSchedule, horizon: timed
     values = ("status", "facility_code", "expected_fund_ts", "upb")
     events = first_deliveries(deliveries, "lock_id", "event_ts", *values)
     closing = (
-        state_spans(events, ("event_ts", "event_id"), values, schedule)
+        state_spans(events, EVENT_ORDER, values, schedule)
         .select("print_no", "last_print_no", "state.*")
         .where(F.col("status").isin(*CLOSING_STATUSES) & (F.col("expected_fund_ts") > start_of(schedule.day)))
     )
@@ -202,9 +202,8 @@ def decision_records(
         on_basis("sod", F.col("net_pnl")).alias("net_pnl"),
         on_basis("last_print", F.struct(*PRINT_WATERFALL)).alias("attribution"),
     )
-    ticket = F.struct(
-        "coupon_bucket", "reason", "ticket_action", "ticket_notional", "coverage_after", F.lit(False).alias("auto_execute")
-    )
+    terms = ("coupon_bucket", "reason", "ticket_action", "ticket_notional", "coverage_after")
+    ticket = F.struct(*terms, F.lit(False).alias("auto_execute"))
     # A print has at most one ticket per coupon, which bounds the list.
     advice = (
         tickets.where(~F.col("frozen") & (F.col("ticket_action") != "NONE"))

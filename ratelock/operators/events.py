@@ -15,6 +15,9 @@ from ratelock.operators.skew import HOT_KEY_ROWS, OrderedScan, hot_keys, salted_
 from ratelock.operators.timeline import asof_join, earliest
 from ratelock.sources.files import materialize
 
+# A lock's events are ordered by when they happened; the id settles a tie.
+EVENT_ORDER = ("event_ts", "event_id")
+
 # Events at which the desk may give something away to keep a loan.
 CONCESSION_TYPES = ("renegotiate", "relock", "extend")
 REPRICING_TYPES = ("renegotiate", "relock")
@@ -40,8 +43,8 @@ def first_deliveries(deliveries: DataFrame, *columns: str) -> DataFrame:
 
 def _parent_links(events: DataFrame) -> DataFrame:
     """Per relock, its earliest event that names the lock it replaces."""
-    naming = events.where(F.col("prior_lock_id").isNotNull())
-    return earliest(naming.select("lock_id", "event_ts", "event_id", "prior_lock_id"), ["lock_id"], ["event_ts", "event_id"])
+    naming = events.where(F.col("prior_lock_id").isNotNull()).select("lock_id", *EVENT_ORDER, "prior_lock_id")
+    return earliest(naming, ["lock_id"], EVENT_ORDER)
 
 
 def _inherited_terms(events: DataFrame, hot: Sequence[str]) -> DataFrame:
@@ -56,7 +59,7 @@ def _inherited_terms(events: DataFrame, hot: Sequence[str]) -> DataFrame:
     lookups = links.select(F.col("prior_lock_id").alias("lock_id"), "event_ts", F.col("lock_id").alias("relock_id"))
     filed = salted_join(terms, replaced, "lock_id", hot).unionByName(lookups, allowMissingColumns=True)
     return (
-        OrderedScan("lock_id", "event_ts", ("event_id",), hot)
+        OrderedScan("lock_id", *EVENT_ORDER, hot)
         .with_previous(filed, "inherited", F.col("terms"))
         .where(F.col("relock_id").isNotNull())
         .select(F.col("relock_id").alias("lock_id"), "inherited")
@@ -75,7 +78,7 @@ def event_changes(deliveries: DataFrame, *extra_columns: str, hot_rows: int = HO
     """
     events = materialize(first_deliveries(deliveries, *_NEEDED, *extra_columns))
     hot = hot_keys(events, "lock_id", hot_rows)
-    scanned = OrderedScan("lock_id", "event_ts", ("event_id",), hot).with_previous(events, "own", F.struct(*_TRACKED))
+    scanned = OrderedScan("lock_id", *EVENT_ORDER, hot).with_previous(events, "own", F.struct(*_TRACKED))
     before = F.coalesce("own", F.when(F.col("prior_lock_id").isNotNull(), F.col("inherited")))
 
     def margin(side: str) -> Column:
@@ -100,7 +103,9 @@ def event_changes(deliveries: DataFrame, *extra_columns: str, hot_rows: int = HO
 def with_market(changes: DataFrame, marks: DataFrame) -> DataFrame:
     """Add the lock's price move and its coupon's latest market price at the time of each event."""
     prices = marks.withColumnRenamed("tba_price_pts", "tba_price_at_event")
-    moved = changes.withColumn("price_move_at_event", (F.col("net_price_current") - F.col("lock_net_after")).cast(POINTS))
+    moved = changes.withColumn(
+        "price_move_at_event", (F.col("net_price_current") - F.col("lock_net_after")).cast(POINTS)
+    )
     return asof_join(moved, prices, "coupon_bucket", "event_ts", "mark_ts", "tba_price_at_event")
 
 
@@ -127,7 +132,7 @@ def with_concession_counts(candidates: DataFrame, hot_rows: int = HOT_KEY_ROWS)
     """Add how many concessions the lock has had, up to and including each of the `concessions` rows."""
     candidates = materialize(candidates)
     conceded = F.col("soft_fallout_ind")
-    scan = OrderedScan("lock_id", "event_ts", ("event_id",), hot_keys(candidates, "lock_id", hot_rows))
+    scan = OrderedScan("lock_id", *EVENT_ORDER, hot_keys(candidates, "lock_id", hot_rows))
     counted = scan.with_earlier_count(candidates, "n_concessions", conceded)
     return counted.withColumn("n_concessions", F.col("n_concessions") + conceded.cast("long"))
 

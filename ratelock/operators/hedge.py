@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratelock.functions.money import dv01, or_zero, points_to_usd, total, usd
 from ratelock.functions.times import DateRange, PrintSchedule
 from ratelock.operators.marks import marks_by_day, marks_by_print
-from ratelock.operators.skew import spread
+from ratelock.operators.skew import broadcast_if_small, spread
 from ratelock.operators.timeline import each_step
 
 
@@ -51,7 +51,7 @@ def value_lots(lots: DataFrame) -> DataFrame:
 
 def _marked(lots: DataFrame, marks: DataFrame, step: str) -> DataFrame:
     prices = marks.withColumnRenamed("tba_price_pts", "mark_price_pts")
-    return value_lots(lots.join(prices, [step, "coupon_bucket"], "left"))
+    return value_lots(lots.join(broadcast_if_small(prices), [step, "coupon_bucket"], "left"))
 
 
 def marked_lots_by_day(trades: DataFrame, marks: DataFrame, days: DateRange) -> DataFrame:

@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 
 from ratelock.codes import BOOK_STATUSES, SOLD
 from ratelock.functions.money import or_zero, total, totals, usd
-from ratelock.functions.times import PrintSchedule, next_print
+from ratelock.functions.times import PrintSchedule, next_print, start_of
 from ratelock.operators.attribution import PARTS_WITH_SALE, holding, sum_parts, with_parts
 from ratelock.operators.book import CHANGE_ORDER, STATE_VALUES, resolve_state
 from ratelock.operators.events import first_deliveries
 from ratelock.operators.hedge import with_pairoff_cash
 from ratelock.operators.position import book_side, combine_sides, hedge_side, pt_coverage
 from ratelock.operators.scoring import score_on, with_moneyness
+from ratelock.operators.skew import broadcast_if_small
 from ratelock.operators.timeline import each_step, latest
 from ratelock.operators.valuation import value
 from ratelock.settings import MODEL, PRINT_LIMITS, PrintLimits, PullThroughModel
+from ratelock.sources.files import materialize
 
 # The event types that count as a flow, and the flow in which each counts.
 FLOWS = {"lock": "lock", "relock": "lock", "fallout": "fallout", "fund": "fund", "renegotiate": "renegotiate"}
@@ -61,15 +63,18 @@ def state_spans(changes: DataFrame, order: Sequence[str], values: Sequence[str],
 
 
 def thin_history(history: DataFrame, schedule: PrintSchedule) -> DataFrame:
-    """The history rows that a print of this or a later day can still show.
+    """The history rows that can still show in a print or a close, from the previous close on.
 
-    That is each lock's last row per print, and every row from after the day's last print.
+    That is each lock's last row per print and side of midnight, and every row after the last print.
     """
     print_no = first_print_of("status_ts", schedule)
-    numbered = history.select("lock_id", *CHANGE_ORDER, "ingested_ts", *STATE_VALUES).withColumns(
-        {"print_no": print_no, "pending_seq": F.when(print_no > schedule.last, F.col("change_seq"))}
-    )
-    return latest(numbered, ["lock_id", "print_no", "pending_seq"], CHANGE_ORDER).drop("print_no", "pending_seq")
+    groups = {
+        "print_no": print_no,
+        "is_closed": F.col("status_ts") < start_of(schedule.day),
+        "pending_seq": F.when(print_no > schedule.last, F.col("change_seq")),
+    }
+    grouped = history.select("lock_id", *CHANGE_ORDER, "ingested_ts", *STATE_VALUES).withColumns(groups)
+    return latest(grouped, ["lock_id", *groups], CHANGE_ORDER).drop(*groups)
 
 
 def with_lock_terms(states: DataFrame, locks: DataFrame, *columns: str) -> DataFrame:
@@ -119,6 +124,7 @@ def _book_moves(spans: DataFrame, schedule: PrintSchedule) -> DataFrame:
     def basis(name: str, before: str, through: str) -> Column:
         return F.struct(F.lit(name).alias("basis"), F.col(before).alias("before"), F.col(through).alias("through"))
 
+    bases = F.array(basis("last_print", "previous", "print_no"), basis("sod", "opening", "last_print_no"))
     pairs = (
         spans.select(
             "print_no",
@@ -129,7 +135,7 @@ def _book_moves(spans: DataFrame, schedule: PrintSchedule) -> DataFrame:
             F.first(F.when(F.col("print_no") == 0, held)).over(by_print).alias("opening"),
         )
         .where(F.col("print_no") > 0)
-        .select("*", F.inline(F.array(basis("last_print", "previous", "print_no"), basis("sod", "opening", "last_print_no"))))
+        .select("*", F.inline(bases))
     )
     moves = (
         with_parts(pairs, F.when(F.col("status_asof") == SOLD, "sale").otherwise("fallout"))
@@ -227,9 +233,13 @@ def reconcile(
     )
 
 
+def _arrival_print(minutes: int) -> Column:
+    return next_print(F.greatest("event_ts", "ingested_ts"), minutes)
+
+
 def assign_prints(deliveries: DataFrame, minutes: int = 15) -> DataFrame:
     """Each event in the first print at which it has happened and arrived; late if that is not its own."""
-    print_ts = next_print(F.greatest("event_ts", "ingested_ts"), minutes)
+    print_ts = _arrival_print(minutes)
     return first_deliveries(deliveries, "lock_id", "event_type", "event_ts", "upb").withColumns(
         {
             "print_ts": print_ts,
@@ -239,6 +249,14 @@ def assign_prints(deliveries: DataFrame, minutes: int = 15) -> DataFrame:
     )
 
 
+def events_of_day(deliveries: DataFrame, schedule: PrintSchedule) -> DataFrame:
+    """The events assigned to a day's prints. Only those delivered for that day are checked for repeats."""
+    minutes = schedule.interval_minutes
+    delivered = deliveries.where(F.to_date(_arrival_print(minutes)) == schedule.day).select("event_id").distinct()
+    candidates = deliveries.join(broadcast_if_small(materialize(delivered)), "event_id", "left_semi")
+    return assign_prints(candidates, minutes).where(F.col("print_date") == schedule.day)
+
+
 def print_flows(assigned: DataFrame) -> DataFrame:
     """Count and volume of each flow per print, and since the start of that print's day."""
     flow = F.coalesce(*[F.when(F.col("event_type") == event_type, name) for event_type, name in FLOWS.items()])

@@ -112,5 +112,6 @@ def desk_rates(daily: DataFrame) -> DataFrame:
 
 def with_desk_rates(rows: DataFrame, rates: DataFrame, date_column: str) -> DataFrame:
     """Add the `desk_rates` of each row's date. For reporting only, since interpolation looks ahead."""
+    # One row per calendar day at most, however many series there are.
     joined = rows.join(F.broadcast(rates), F.col(date_column) == F.col("calendar_date"), "left")
     return joined.drop("calendar_date").withColumn("uses_interpolation", holds(F.col("uses_interpolation")))

@@ -48,7 +48,9 @@ def position_metrics(desk: DataFrame, grains: Sequence[str], measures: Sequence[
     return _by_period(desk, grains, [F.max("as_of_date").alias("last_date"), *_choose("position", available, measures)])
 
 
-def attribution_metrics(waterfall: DataFrame, grains: Sequence[str], measures: Sequence[str] | None = None) -> DataFrame:
+def attribution_metrics(
+    waterfall: DataFrame, grains: Sequence[str], measures: Sequence[str] | None = None
+) -> DataFrame:
     """The desk's daily profit and loss waterfall over periods."""
     hedge_pnl = total("hedge_pnl_total")
     available = {

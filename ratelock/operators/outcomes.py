@@ -15,7 +15,6 @@ from ratelock.functions.times import end_of, month_of
 from ratelock.operators.book import CHANGE_ORDER, status_as_of
 from ratelock.operators.scoring import with_moneyness
 from ratelock.operators.skew import HOT_KEY_ROWS, hot_keys, salted_join
-from ratelock.settings import MODEL, PullThroughModel
 
 _DEFAULT_DAYS_TO_EXPIRE = 15
 
@@ -48,16 +47,27 @@ def _last_before(states: str, moment: Column) -> Column:
 
 
 def resolved_locks(
-    locks: DataFrame, history: DataFrame, fundings: DataFrame, days: Sequence[date], hot_rows: int = HOT_KEY_ROWS
+    locks: DataFrame,
+    history: DataFrame,
+    fundings: DataFrame,
+    days: Sequence[date],
+    lookback_months: int | None = None,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """One row per `as_of_date` in `days` and lock whose outcome was known at the end of that day.
 
-    A lock is resolved once it has funded, expired or reached a final status. Its features are those
-    of its last open state before it resolved. Nothing after a day leaks into that day's rows, and
-    the history is read once for all the days.
+    A lock is resolved once it has funded, expired or reached a final status; with `lookback_months`,
+    only those that resolved so recently count. Its features are those of its last open state before
+    it resolved. Nothing after a day leaks into that day's rows, and one pass serves all the days.
     """
+
+    def is_recent(moment: Column, day: Column) -> Column:
+        return F.lit(True) if lookback_months is None else F.to_date(moment) >= F.add_months(day, -lookback_months)
+
     first_fundings = fundings.groupBy("lock_id").agg(F.min("fund_ts").alias("fund_ts"))
-    terms = locks.join(first_fundings, "lock_id", "left")
+    terms = locks.join(first_fundings, "lock_id", "left").where(
+        is_recent(F.greatest("fund_ts", "expire_ts"), F.lit(min(days)))
+    )
     milestones = _milestones(history, terms.select("lock_id", "fund_ts", "expire_ts"), days, hot_rows)
 
     cutoff = F.col("cutoff")
@@ -70,6 +80,7 @@ def resolved_locks(
         .where(F.col("lock_ts") < cutoff)
         .where(is_funded | (F.col("expire_ts") < cutoff) | status.isin(FUNDED, *TERMINAL_STATUSES))
         .withColumn("resolve_ts", F.when(is_funded, F.col("fund_ts")).otherwise(F.col("expire_ts")))
+        .where(is_recent(F.col("resolve_ts"), F.col("as_of_date")))
         .withColumn("last_open", _last_before("open_states", F.least("resolve_ts", cutoff)))
         .withColumn("net_price_current", F.col("last_open.net_price_current"))
     )
@@ -91,11 +102,6 @@ def resolved_locks(
     )
 
 
-def within_lookback(resolved: DataFrame, model: PullThroughModel = MODEL) -> DataFrame:
-    """The resolved locks recent enough to be fitted on."""
-    return resolved.where(F.to_date("resolve_ts") >= F.add_months("as_of_date", -model.lookback_months))
-
-
 def with_saves(resolved: DataFrame, concessions: DataFrame) -> DataFrame:
     """Add `is_save`: the lock funded, but only after the desk gave up a material part of its margin."""
     first_gives = (

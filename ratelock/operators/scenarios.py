@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelock.functions.locks import current_price, itm_bucket, locked_margin, price_move
-from ratelock.functions.money import POINTS, or_zero, ratio, total, usd, weighted_mean
+from ratelock.functions.money import POINTS, or_zero, ratio, total, totals, usd, weighted_mean
 from ratelock.functions.times import DateRange, end_of, start_of
 from ratelock.operators.hedge import value_lots
 from ratelock.operators.marks import closing_marks
@@ -119,11 +119,12 @@ def sheet_moves(
     open_locks = (
         value(score_on(tempted, grids, day, model))
         .groupBy("sheet_move_pts", "channel")
-        .agg(total("current_upb").alias("open_upb"), total("pt_weighted_upb").alias("ptwlv"), total("econ_usd").alias("econ"))
+        .agg(total("current_upb").alias("open_upb"), total("pt_weighted_upb").alias("ptwlv"), *totals("econ_usd"))
     )
-    sides = open_locks.unionByName(run_rates.withColumn("sheet_move_pts", _with_base_case(moves)), allowMissingColumns=True)
+    new_locks = run_rates.withColumn("sheet_move_pts", _with_base_case(moves))
+    sides = open_locks.unionByName(new_locks, allowMissingColumns=True)
     combined = sides.groupBy("sheet_move_pts", "channel").agg(
-        *[total(name).alias(name) for name in ("open_upb", "ptwlv", "econ")],
+        *totals("open_upb", "ptwlv", "econ_usd"),
         *[or_zero(F.max(name)).alias(name) for name in ("daily_upb", "volume_response")],
         F.max("margin_pts").alias("margin_pts"),
     )
@@ -143,5 +144,5 @@ def sheet_moves(
         fallout.alias("expected_fallout_upb"),
         ratio(fallout, "open_upb").alias("fallout_rate"),
         _change_from_base(fallout, "sheet_move_pts", "channel").alias("fallout_change_upb"),
-        _change_from_base(F.col("econ"), "sheet_move_pts", "channel").alias("open_econ_change_usd"),
+        _change_from_base(F.col("econ_usd"), "sheet_move_pts", "channel").alias("open_econ_change_usd"),
     ).where(move.isin(*moves))

@@ -1,8 +1,7 @@
 """Looking up each lock's chance of funding in a pull-through grid.
 
 A grid has leaf cells by status, channel, purpose, product and moneyness bucket, and parent cells
-with a null bucket. Its size follows the code lists, not the book. The join carries no hint: Spark
-broadcasts the cells while they measure below its threshold and shuffles them otherwise.
+with a null bucket. Its size follows the code lists and the number of versions, not the book.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from ratelock.codes import FUNDED, ITM_BUCKETS, OPEN_STATUSES
 from ratelock.functions.locks import itm_bucket, price_move
 from ratelock.functions.money import DURATION, PROBABILITY, clip, or_zero
 from ratelock.functions.times import DateRange
+from ratelock.operators.skew import broadcast_if_small
 from ratelock.operators.timeline import carry_forward, earliest
 from ratelock.settings import MODEL, PullThroughModel
 
@@ -69,7 +69,7 @@ def score(locks: DataFrame, grids: DataFrame, model: PullThroughModel = MODEL) -
     forecast = clip(F.coalesce("cell_pt", F.lit(model.default_rate)), model.floor, model.cap)
     source = F.when(is_funded, "funded").when(is_parent, "parent").when(~is_parent, "leaf").otherwise("default")
     return (
-        locks.join(_cells(grids), list(_CELL), "left")
+        locks.join(broadcast_if_small(_cells(grids)), list(_CELL), "left")
         .withColumns(
             {
                 "pt_forecast": F.when(is_funded, 1).otherwise(forecast).cast(PROBABILITY),
@@ -92,5 +92,5 @@ def score_daily(book: DataFrame, grids: DataFrame, days: DateRange, model: PullT
     """Score each row on the version in force on its own `as_of_date`, never on a later one."""
     if len(days) == 1:
         return score_on(book, grids, days.last, model)
-    calendar = F.broadcast(grid_calendar(grids, days.last).where(days.covers("as_of_date")))
+    calendar = broadcast_if_small(grid_calendar(grids, days.last).where(days.covers("as_of_date")))
     return score(book.join(calendar, "as_of_date", "left"), grids.where(F.col("as_of_date") <= days.last), model)

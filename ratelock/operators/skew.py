@@ -19,6 +19,7 @@ HOT_KEY_ROWS = 20_000
 # A key outside the largest thousand holds under 0.1% of the rows, and takes the ordinary path.
 _MAX_HOT_KEYS = 1_000
 _SLICE_SECONDS = 600
+_MAX_BROADCAST_BYTES = 16 * 2**20
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -31,9 +32,18 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_width(rows), *keys)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Send a lookup table to every task if its estimated size allows; otherwise the join shuffles.
+
+    This matters most for joins on codes and dates, whose few values would crowd a shuffle.
+    """
+    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(lookup) if int(str(size)) <= _MAX_BROADCAST_BYTES else lookup
+
+
 def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
-    """The keys with more than `min_rows` rows, found in one pass over the key column."""
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > min_rows)
+    """The keys, null included, with more than `min_rows` rows, found in one pass over the key column."""
+    counts = rows.groupBy(key).count().where(F.col("count") > min_rows)
     return [row[key] for row in counts.orderBy(F.desc("count"), key).take(_MAX_HOT_KEYS)]
 
 
@@ -41,16 +51,16 @@ def salted_join(many: DataFrame, one: DataFrame, key: str, hot: Sequence, how: s
     """Inner or left join to a table with one row per key, dealing hot keys' rows out to all tasks."""
     if not hot:
         return many.join(one, key, how)
-    pieces = F.when(F.col(key).isin(*hot), shuffle_width(many)).otherwise(1)
-    # Salting by input split as well as content also separates exact copies, and a retry repeats it.
+    pieces = F.when(F.col(key).isNull() | F.col(key).isin(*hot), shuffle_width(many)).otherwise(1)
+    # The partition separates exact copies of a row. Nothing is random, so a retried task salts alike.
     salt = F.pmod(F.hash(*many.columns, F.spark_partition_id()), pieces)
     copies = one.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return many.withColumn("salt", salt).join(copies, [key, "salt"], how).drop("salt")
+    return many.withColumn("salt", F.when(pieces > 1, salt).otherwise(0)).join(copies, [key, "salt"], how).drop("salt")
 
 
 @dataclass(frozen=True)
 class OrderedScan:
-    """Looks back over the earlier rows of each key, in the order of `moment`, then `tie_breakers`.
+    """Looks back over the earlier rows of each key, in the order of `moment`, then `tie_breaker`.
 
     A hot key is cut into ten-minute slices that are scanned apart. Each slice is then topped up
     with a summary of the slices before it, which takes one row per slice.
@@ -58,12 +68,12 @@ class OrderedScan:
 
     key: str
     moment: str
-    tie_breakers: tuple[str, ...]
+    tie_breaker: str
     hot: Sequence = ()
 
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the last non-null `value` among each row's earlier rows."""
-        position = F.when(value.isNotNull(), F.struct(self.moment, *self.tie_breakers))
+        position = F.when(value.isNotNull(), F.struct(self.moment, self.tie_breaker))
         return self._scan(
             rows, name, value, lambda v: F.last(v, ignorenulls=True), F.max_by(value, position), F.coalesce
         )
@@ -84,7 +94,7 @@ class OrderedScan:
         combine: Callable[..., Column],
     ) -> DataFrame:
         earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-        in_order = earlier.orderBy(self.moment, *self.tie_breakers)
+        in_order = earlier.orderBy(self.moment, self.tie_breaker)
         if not self.hot:
             return rows.withColumn(name, combine(accumulate(value).over(in_order.partitionBy(self.key))))
 

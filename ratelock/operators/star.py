@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from ratelock.functions.money import or_zero
 from ratelock.operators.eligibility import current_facts
 from ratelock.operators.sale import funded_with_locks
+from ratelock.operators.skew import broadcast_if_small, hot_keys, salted_join
 from ratelock.operators.timeline import each_step
 
 _KEY_LANES = 4096
 
 
 def calendar(locks: DataFrame, holidays: Sequence[date]) -> DataFrame:
-    """One row per day on which any lock is alive or between, with period starts and business days."""
+    """One row per day from the earliest lock to the latest expiry, with period starts and business days."""
     first = F.to_date(F.least(F.min("lock_ts"), F.min("expire_ts")))
     last = F.to_date(F.greatest(F.max("lock_ts"), F.max("expire_ts")))
     day = F.col("calendar_date")
@@ -43,7 +44,10 @@ def calendar(locks: DataFrame, holidays: Sequence[date]) -> DataFrame:
 
 
 def number_new_codes(codes: DataFrame, stored: DataFrame, dimension: str) -> DataFrame:
-    """The codes that a dimension lacks, in code-point order under keys above all the stored ones."""
+    """The codes that a dimension lacks, in code-point order under keys above all the stored ones.
+
+    Only the distinct new codes are ranked, a list that follows the vocabulary and not the book.
+    """
     code, key = f"{dimension}_code", f"{dimension}_key"
     missing = codes.toDF(code).dropna().distinct().join(stored, code, "left_anti")
     highest = or_zero(stored.agg(F.max(key)).scalar())
@@ -78,23 +82,24 @@ def with_keys(rows: DataFrame, dimensions: Mapping[str, DataFrame], roles: Mappi
         keys = dimensions[dimension].select(
             F.col(f"{dimension}_code").alias(column), F.col(f"{dimension}_key").alias(f"{role}_key")
         )
-        rows = rows.join(keys, column, "left")
+        rows = rows.join(broadcast_if_small(keys), column, "left")
         is_unknown = F.col(column).isNotNull() & F.col(f"{role}_key").isNull()
         unknown.append(F.when(is_unknown, F.struct(F.lit(role).alias("dimension"), F.col(column).alias("code"))))
-    return rows.withColumn("unknown_codes", F.when(F.coalesce(*unknown).isNotNull(), F.array_compact(F.array(*unknown))))
+    return rows.withColumn("unknown_codes", F.when(F.coalesce(*unknown).isNotNull(), F.array(*unknown)))
 
 
 def count_unknown_codes(fact: DataFrame) -> DataFrame:
     """Each code that found no key, with the number of fact rows that carry it."""
-    return fact.select(F.inline("unknown_codes")).groupBy("dimension", "code").agg(F.count("*").alias("row_count"))
+    listed = fact.select(F.inline("unknown_codes")).dropna()
+    return listed.groupBy("dimension", "code").agg(F.count("*").alias("row_count"))
 
 
 def funding_rows(fundings: DataFrame, locks: DataFrame, eligibility: DataFrame) -> DataFrame:
     """One row per funded loan, with its lock's terms and the credit facts last recorded at funding."""
     at_funding = current_facts(
         eligibility.where(F.col("event_type") == "fund"),
-        *("note_structure", "occupancy", "property_type", "units", "fico", "ltv", "cltv", "dti"),
-        *("jumbo_flag", "mi_flag", "first_time_homebuyer"),
+        "note_structure", "occupancy", "property_type", "units", "fico", "ltv", "cltv", "dti",
+        "jumbo_flag", "mi_flag", "first_time_homebuyer",
     )
     return funded_with_locks(fundings, locks).join(at_funding, "loan_id", "left")
 
@@ -102,21 +107,22 @@ def funding_rows(fundings: DataFrame, locks: DataFrame, eligibility: DataFrame)
 def sale_rows(advices: DataFrame, fundings: DataFrame, locks: DataFrame) -> DataFrame:
     """One row per sale from distinct advices: the latest, taken whole, with its loan's dates and codes."""
     advice = F.struct("advice_ts", *[name for name in advices.columns if name not in ("sale_id", "advice_ts")])
-    return (
+    sales = (
         advices.groupBy("sale_id")
         .agg(F.max(advice).alias("advice"), F.count("*").alias("n_advices"))
         .select("sale_id", "advice.*", "n_advices")
-        .join(funded_with_locks(fundings, locks), "loan_id", "left")
     )
+    return salted_join(sales, funded_with_locks(fundings, locks), "loan_id", hot_keys(advices, "loan_id"), "left")
 
 
 def quote_rows(quotes: DataFrame, fundings: DataFrame, locks: DataFrame) -> DataFrame:
     """One row per quote, with its loan's codes."""
     dated = quotes.distinct().withColumn("quote_date", F.to_date("quote_ts"))
-    return dated.join(funded_with_locks(fundings, locks), "loan_id", "left")
+    return salted_join(dated, funded_with_locks(fundings, locks), "loan_id", hot_keys(quotes, "loan_id"), "left")
 
 
 def eligibility_rows(eligibility: DataFrame, locks: DataFrame) -> DataFrame:
     """One row per eligibility record, with its lock's codes."""
     dated = eligibility.distinct().withColumn("as_of_date", F.to_date("as_of_ts"))
-    return dated.join(locks.select("lock_id", "channel", "product", "purpose"), "lock_id", "left")
+    codes = locks.select("lock_id", "channel", "product", "purpose")
+    return salted_join(dated, codes, "lock_id", hot_keys(eligibility, "lock_id"), "left")

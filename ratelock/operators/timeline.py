@@ -13,6 +13,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratelock.operators.skew import broadcast_if_small
+
 
 def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme) -> DataFrame:
     rest = [name for name in rows.columns if name not in (*keys, *order)]
@@ -81,14 +83,16 @@ def asof_join(
         return F.floor(F.unix_seconds(name) / bucket_seconds)
 
     quotes = quotes.select(key, quote_moment, value).distinct().withColumn("bucket", bucket(quote_moment))
-    openings = quotes.groupBy(key, "bucket").agg(F.min(quote_moment).alias("opening"))
-    next_openings = openings.select(
-        key, "bucket", F.lead("opening").over(Window.partitionBy(key).orderBy("bucket")).alias("next_opening")
+    openings = quotes.groupBy(key, "bucket").agg(F.min(quote_moment).alias(quote_moment))
+    # Each bucket also gets the first moment of the next, at which its own last quote stops standing.
+    bucket_ends = openings.withColumns(
+        {quote_moment: F.lead(quote_moment).over(Window.partitionBy(key).orderBy("bucket")), "is_end": F.lit(True)}
     )
-    next_in_bucket = F.lead(quote_moment).over(Window.partitionBy(key, "bucket").orderBy(quote_moment))
+    in_bucket = Window.partitionBy(key, "bucket").orderBy(F.asc_nulls_last(quote_moment))
     standing = (
-        quotes.join(next_openings, [key, "bucket"])
-        .withColumn("stands_until", F.coalesce(next_in_bucket, "next_opening"))
+        quotes.unionByName(bucket_ends, allowMissingColumns=True)
+        .withColumn("stands_until", F.lead(quote_moment).over(in_bucket))
+        .where(F.col("is_end").isNull())
         .select(
             F.col(key).alias("quote_key"),
             each_step(F.col("bucket"), F.coalesce(bucket("stands_until"), "bucket")).alias("quote_bucket"),
@@ -104,4 +108,8 @@ def asof_join(
         & (F.col("stands_from") <= F.col(moment))
         & (F.col("stands_until").isNull() | (F.col(moment) < F.col("stands_until")))
     )
-    return rows.join(final, key, "left").join(standing, stands, "left").select(*rows.columns, value)
+    return (
+        rows.join(broadcast_if_small(final), key, "left")
+        .join(broadcast_if_small(standing), stands, "left")
+        .select(*rows.columns, value)
+    )

@@ -11,6 +11,7 @@ from ratelock.functions.times import DateRange
 from ratelock.operators.book import daily_book
 from ratelock.operators.marks import closing_marks
 from ratelock.operators.scoring import score_daily, with_moneyness
+from ratelock.operators.skew import broadcast_if_small
 from ratelock.settings import MODEL, PullThroughModel
 
 
@@ -47,7 +48,7 @@ def valued_book(
 def with_day_marks(book: DataFrame, marks: DataFrame, days: DateRange) -> DataFrame:
     """Add the last mark of each row's coupon on its own day, for context. No mark is carried over."""
     closes = closing_marks(marks).where(days.covers("as_of_date"))
-    return book.join(closes, ["as_of_date", "coupon_bucket"], "left")
+    return book.join(broadcast_if_small(closes), ["as_of_date", "coupon_bucket"], "left")
 
 
 def refine_durations(book: DataFrame, durations: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def refine_durations(book: DataFrame, durations: DataFrame) -> DataFrame:
     )
     duration = F.coalesce("cell_duration", "table_duration", "loan_eff_duration")
     sensitivity = dv01("current_upb", duration, "pt_forecast")
-    return book.join(by_product, ["product", "coupon_bucket"], "left").select(
+    return book.join(broadcast_if_small(by_product), ["product", "coupon_bucket"], "left").select(
         "lock_id",
         "product",
         "coupon_bucket",

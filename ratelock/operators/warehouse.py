@@ -46,7 +46,8 @@ def facility_versions(draws: DataFrame) -> DataFrame:
     confirmed = draws.dropna(subset=list(FACILITY_TERMS)).select(
         "facility_code", F.col("fund_date").alias("effective_from"), "draw_id", *FACILITY_TERMS
     )
-    return versions(latest(confirmed, ["facility_code", "effective_from"], ["draw_id"]), "facility_code", FACILITY_TERMS)
+    daily = latest(confirmed, ["facility_code", "effective_from"], ["draw_id"])
+    return versions(daily, "facility_code", FACILITY_TERMS)
 
 
 def daily_balances(draws: DataFrame, facilities: DataFrame, days: DateRange) -> DataFrame:

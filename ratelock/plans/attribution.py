@@ -47,7 +47,8 @@ def pnl_lock_bridge(spark: SparkSession, folder: str, *, days: DateRange = HISTO
 
 def pnl_attribution_channel(spark: SparkSession, folder: str, *, days: DateRange = HISTORY) -> DataFrame:
     """Each channel's daily waterfall."""
-    return _channels_over(Feeds(spark, folder), days).select("as_of_date", "channel", "econ_sod", "econ_eod", *WATERFALL)
+    channels = _channels_over(Feeds(spark, folder), days)
+    return channels.select("as_of_date", "channel", "econ_sod", "econ_eod", *WATERFALL)
 
 
 def pnl_attribution_with_sales(spark: SparkSession, folder: str, *, days: DateRange = HISTORY) -> DataFrame:
@@ -88,12 +89,16 @@ def period_book_rollup(spark: SparkSession, folder: str, *, days: DateRange = HI
     return period_rollup(book_over(feeds, days), feeds.fundings, days)
 
 
-def attribution_window(spark: SparkSession, folder: str, *, report_date: date = LIVE_DAY, n_days: int = 10) -> DataFrame:
+def attribution_window(
+    spark: SparkSession, folder: str, *, report_date: date = LIVE_DAY, n_days: int = 10
+) -> DataFrame:
     """The waterfall of the days before a report, with the unexplained share of each."""
     return _recent_waterfall(Feeds(spark, folder), _window_before(report_date, n_days))
 
 
-def hedge_offset_window(spark: SparkSession, folder: str, *, report_date: date = LIVE_DAY, n_days: int = 10) -> DataFrame:
+def hedge_offset_window(
+    spark: SparkSession, folder: str, *, report_date: date = LIVE_DAY, n_days: int = 10
+) -> DataFrame:
     """How much of the market's effect on the book the hedge's mark offset on the days before a report."""
     feeds, window = Feeds(spark, folder), _window_before(report_date, n_days)
     waterfall = _recent_waterfall(feeds, window)

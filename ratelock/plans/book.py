@@ -26,10 +26,10 @@ from ratelock.sources.literals import literal_table
 
 _RISK_COLUMNS = (
     *LOCK_CODES,
-    *("status_asof", "rate_itm_bucket", "pt_source", "is_funded", "pt_forecast", "pt_n", "pt_grid_date"),
-    *("lock_net_price", "borrower_buy_price", "net_price_current", "price_move_pts", "locked_margin_pts"),
-    *("current_margin_pts", "tba_price_pts", "loan_eff_duration", "tba_eff_duration", "current_upb"),
-    *("pt_weighted_upb", "expected_lock_margin_usd", "book_mtm_usd", "econ_usd", "book_dv01_usd"),
+    "status_asof", "rate_itm_bucket", "pt_source", "is_funded", "pt_forecast", "pt_n", "pt_grid_date",
+    "lock_net_price", "borrower_buy_price", "net_price_current", "price_move_pts", "locked_margin_pts",
+    "current_margin_pts", "tba_price_pts", "loan_eff_duration", "tba_eff_duration", "current_upb",
+    "pt_weighted_upb", "expected_lock_margin_usd", "book_mtm_usd", "econ_usd", "book_dv01_usd",
 )
 
 
@@ -46,15 +46,16 @@ def lock_asof(spark: SparkSession, folder: str, *, day: date = LAST_CLOSE) -> Da
     """Where every lock stood at the end of a day, by its status history."""
     feeds = Feeds(spark, folder)
     return lock_states(feeds.locks, feeds.history, day).select(
-        *("lock_id", "as_of_date", *LOCK_CODES, "status_asof", "current_upb", "lock_net_price"),
-        *("borrower_buy_price", "net_price_current", "days_to_expire", "is_funded", "is_fallout", "is_terminal"),
+        "lock_id", "as_of_date", *LOCK_CODES, "status_asof", "current_upb", "lock_net_price",
+        "borrower_buy_price", "net_price_current", "days_to_expire", "is_funded", "is_fallout", "is_terminal",
     )
 
 
 def lock_pt_live(spark: SparkSession, folder: str, *, day: date = LAST_CLOSE) -> DataFrame:
     """The chance of funding of each lock in a day's book, and the cell that it came from."""
     return book_over(Feeds(spark, folder), DateRange.ending(day)).select(
-        "lock_id", "status_asof", "rate_itm_bucket", "pt_source", "price_move_pts", "pt_forecast", "pt_n", "pt_grid_date"
+        "lock_id", "status_asof", "rate_itm_bucket", "pt_source",
+        "price_move_pts", "pt_forecast", "pt_n", "pt_grid_date",
     )
 
 
@@ -100,9 +101,9 @@ def quality_gates(spark: SparkSession, folder: str, *, days: DateRange = HISTORY
 def snapshot_with_note(spark: SparkSession, folder: str, *, days: DateRange = HISTORY) -> DataFrame:
     """Each day's book with the note structure, property type and occupancy known on that day."""
     return _noted_book(Feeds(spark, folder), days).select(
-        *("as_of_date", "lock_id", "channel", "note_structure_code", "amortization_type", "arm_index"),
-        *("buydown_type", "property_type_code", "occupancy_code", "io_flag", "io_term_months"),
-        *("current_upb", "pt_weighted_upb", "econ_usd"),
+        "as_of_date", "lock_id", "channel", "note_structure_code", "amortization_type", "arm_index",
+        "buydown_type", "property_type_code", "occupancy_code", "io_flag", "io_term_months",
+        "current_upb", "pt_weighted_upb", "econ_usd",
     )
 
 

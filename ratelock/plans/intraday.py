@@ -8,22 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelock.functions.times import DateRange, PrintSchedule
+from ratelock.jobs.live_day import LiveDay, log_decisions
 from ratelock.mart import tables
 from ratelock.mart.store import Mart
 from ratelock.operators import decisions, intraday
-from ratelock.operators.hedge import marked_lots_by_print, open_lots_by_print
-from ratelock.operators.position import hedge_side
+from ratelock.operators.hedge import marked_lots_by_print, open_lots_by_day, open_lots_by_print
+from ratelock.operators.position import coupon_position, hedge_side
 from ratelock.operators.reports import print_against_close
+from ratelock.operators.valuation import valued_book
 from ratelock.operators.warehouse import daily_balances, facility_versions
-from ratelock.plans.book import book_over
 from ratelock.plans.defaults import LAST_CLOSE, PRINTS
-from ratelock.plans.position import volumes_over
 from ratelock.settings import POLICY, PRINT_LIMITS, HedgePolicy, PrintLimits
 from ratelock.sources.feeds import Feeds
 from ratelock.sources.files import materialize
 from ratelock.streaming.current_book import keep_current_book
 from ratelock.streaming.event_log import log_events
-from ratelock.streaming.prints import LiveDay, log_decisions, run_prints
+from ratelock.streaming.prints import run_prints
 
 
 def _spans(feeds: Feeds, schedule: PrintSchedule) -> DataFrame:
@@ -34,8 +34,12 @@ def _live_day(feeds: Feeds, schedule: PrintSchedule, policy: HedgePolicy, limits
     return LiveDay(feeds, schedule, materialize(_spans(feeds, schedule)), policy, limits)
 
 
-def _print_volumes(feeds: Feeds, schedule: PrintSchedule) -> DataFrame:
-    return intraday.print_positions(_spans(feeds, schedule), open_lots_by_print(feeds.trades, schedule), schedule)
+def _prints_and_closes(feeds: Feeds, schedule: PrintSchedule, closes: DateRange) -> tuple[DataFrame, DataFrame]:
+    """A day's print positions, unmarked, and the valued book of some closes, from one pass over the history."""
+    history = materialize(intraday.thin_history(feeds.history, schedule))
+    spans = intraday.book_spans(feeds.locks, history, feeds.grids, schedule)
+    prints = intraday.print_positions(spans, open_lots_by_print(feeds.trades, schedule), schedule)
+    return prints, valued_book(feeds.locks, history, feeds.grids, closes)
 
 
 def stream_event_prints(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,15 +92,15 @@ def intraday_reconcile(
     spark: SparkSession, folder: str, *, schedule: PrintSchedule = PRINTS, limits: PrintLimits = PRINT_LIMITS
 ) -> DataFrame:
     """Whether a day's prints add up to the change between the two closes, per coupon."""
-    feeds = Feeds(spark, folder)
-    closes = book_over(feeds, DateRange.ending(schedule.day, 1))
-    return intraday.reconcile(_print_volumes(feeds, schedule), closes, schedule, limits)
+    prints, closes = _prints_and_closes(Feeds(spark, folder), schedule, DateRange.ending(schedule.day, 1))
+    return intraday.reconcile(prints, closes, schedule, limits)
 
 
 def print_vs_sod(spark: SparkSession, folder: str, *, schedule: PrintSchedule = PRINTS) -> DataFrame:
     """Each coupon's latest print beside the previous close."""
-    feeds, close = Feeds(spark, folder), schedule.previous_day
-    return print_against_close(_print_volumes(feeds, schedule), volumes_over(feeds, DateRange.ending(close)), close)
+    feeds, close = Feeds(spark, folder), DateRange.ending(schedule.previous_day)
+    prints, book = _prints_and_closes(feeds, schedule, close)
+    return print_against_close(prints, coupon_position(book, open_lots_by_day(feeds.trades, close)), close.last)
 
 
 def print_status(

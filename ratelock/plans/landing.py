@@ -87,5 +87,7 @@ def macro_enriched_locks(spark: SparkSession, folder: str) -> DataFrame:
     """Every lock with the market rates of the day on which it was locked."""
     feeds = Feeds(spark, folder)
     watched = macro.parse_pulls(feeds.landed).where(F.col("series_id").isin(*macro.DESK_SERIES.values()))
-    locks = feeds.locks.select("lock_id", F.to_date("lock_ts").alias("lock_date"), "channel", "original_upb", "note_rate")
+    locks = feeds.locks.select(
+        "lock_id", F.to_date("lock_ts").alias("lock_date"), "channel", "original_upb", "note_rate"
+    )
     return macro.with_desk_rates(locks, _desk_rates(watched), "lock_date")

@@ -28,11 +28,6 @@ def _position_over(feeds: Feeds, days: DateRange) -> DataFrame:
     return coupon_position(book_over(feeds, days), marked_lots_by_day(feeds.trades, feeds.marks, days))
 
 
-def volumes_over(feeds: Feeds, days: DateRange) -> DataFrame:
-    """The position of some days without the hedge's marks, for questions about volume alone."""
-    return coupon_position(book_over(feeds, days), open_lots_by_day(feeds.trades, days))
-
-
 def position_by_coupon(spark: SparkSession, folder: str, *, days: DateRange = HISTORY) -> DataFrame:
     """The stored position: book and hedge per day and coupon."""
     feeds, mart = Feeds(spark, folder), Mart.scratch(spark)
@@ -66,7 +61,8 @@ def hedge_target(
     spark: SparkSession, folder: str, *, days: DateRange = HISTORY, coverage: Decimal = Decimal(1)
 ) -> DataFrame:
     """The short that each coupon should have had each day, and the gap to what it had."""
-    return hedge_targets(volumes_over(Feeds(spark, folder), days), coverage)
+    feeds = Feeds(spark, folder)
+    return hedge_targets(coupon_position(book_over(feeds, days), open_lots_by_day(feeds.trades, days)), coverage)
 
 
 def metrics_position(

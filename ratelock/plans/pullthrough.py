@@ -63,10 +63,14 @@ def vintage_l2f(spark: SparkSession, folder: str, *, day: date = LAST_CLOSE) ->
     return mart.read(tables.VINTAGE)
 
 
-def realized_l2f_report(spark: SparkSession, folder: str, *, report_date: date = LIVE_DAY, months: int = 12) -> DataFrame:
+def realized_l2f_report(
+    spark: SparkSession, folder: str, *, report_date: date = LIVE_DAY, months: int = 12
+) -> DataFrame:
     """The recent vintages with their channel and purpose groups."""
     resolved = jobs.resolved_on(Feeds(spark, folder), report_date - timedelta(days=1))
-    return reports.recent_vintages(outcomes.vintages(resolved), seeded(spark, "channel", "purpose"), report_date, months)
+    return reports.recent_vintages(
+        outcomes.vintages(resolved), seeded(spark, "channel", "purpose"), report_date, months
+    )
 
 
 def l2f_ex_save(spark: SparkSession, folder: str, *, day: date = LAST_CLOSE) -> DataFrame:
@@ -90,8 +94,8 @@ def pt_walk_forward_backtest(
     days = [day]
     for _ in range(months):
         days.append(days[-1].replace(day=1) - timedelta(days=1))
-    resolved = outcomes.resolved_locks(feeds.locks, feeds.history, feeds.fundings, days)
-    known = materialize(outcomes.within_lookback(resolved, model).select(*pullthrough.BACKTEST_COLUMNS))
+    resolved = outcomes.resolved_locks(feeds.locks, feeds.history, feeds.fundings, days, model.lookback_months)
+    known = materialize(resolved.select(*pullthrough.BACKTEST_COLUMNS))
     is_today = F.col("as_of_date") == day
     return pullthrough.walk_forward(known.where(~is_today), known.where(is_today), days[1:], model)
 
@@ -108,4 +112,5 @@ def pt_challenger_model(
 def pt_overlay(spark: SparkSession, folder: str, *, min_outcomes: int = 3) -> DataFrame:
     """Each day's live funding rate per cell, and the same-day overlay that it supports."""
     feeds = Feeds(spark, folder)
-    return pullthrough.live_overlay(event_changes(feeds.events, "channel", "purpose", "product"), feeds.grids, min_outcomes)
+    changes = event_changes(feeds.events, "channel", "purpose", "product")
+    return pullthrough.live_overlay(changes, feeds.grids, min_outcomes)

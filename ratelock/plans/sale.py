@@ -57,8 +57,8 @@ def gos_load_job(spark: SparkSession, folder: str, *, day: date = LAST_CLOSE) ->
     mart = Mart.scratch(spark)
     load_gains(Feeds(spark, folder), mart, day)
     return mart.read(tables.GAIN_ON_SALE).select(
-        *("loan_id", "sale_id", "channel", "product", "purpose", "sale_date", "lock_date", "sold_upb"),
-        *("carry_usd", "nim_usd", "gos_usd", "slippage_usd", "locked_margin_pts", "gos_pts", "slippage_pts"),
+        "loan_id", "sale_id", "channel", "product", "purpose", "sale_date", "lock_date", "sold_upb",
+        "carry_usd", "nim_usd", "gos_usd", "slippage_usd", "locked_margin_pts", "gos_pts", "slippage_pts",
     )
 
 

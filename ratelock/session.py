@@ -19,11 +19,14 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Task counts whose stock values suit a cluster. On one machine they follow its cores.
-_SIZED_TO_LOCAL_CORES = (
-    "spark.sql.shuffle.partitions",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
-)
+
+def _one_machine_defaults(cores: int) -> dict[str, str]:
+    """Spark's stock task counts and file splits suit a cluster. These give each local core its share."""
+    return {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -37,7 +40,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     # Under a shared attempt number, an append would also commit files that a killed run left behind.
     defaults = _DEFAULTS | {"mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**30))}
     if is_local(spark):
-        defaults |= dict.fromkeys(_SIZED_TO_LOCAL_CORES, str(spark.sparkContext.defaultParallelism))
+        defaults |= _one_machine_defaults(spark.sparkContext.defaultParallelism)
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratelock.session import is_local
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -50,14 +55,26 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder inside `spark.checkpoint.dir` that lasts until the application ends."""
+    """Make a new folder inside `spark.checkpoint.dir`. It goes with its `scratch_scope` or the application."""
     path = f"{_shared_folder(spark).rstrip('/')}/{unique_name('ratelock')}"
-    file_system, hadoop_path = _resolve(spark, path)
-    file_system.mkdirs(hadoop_path)
-    file_system.deleteOnExit(hadoop_path)
+    file_system, own_folder = _resolve(spark, path)
+    file_system.mkdirs(own_folder)
+    scope = _scope.get()
+    if scope is None:
+        file_system.deleteOnExit(own_folder)
+    else:
+        scope.callback(file_system.delete, own_folder, True)
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within a block at its end, so that a long run does not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into shared storage, where they outlive any executor, and read them back."""
     spark = rows.sparkSession

@@ -31,7 +31,8 @@ def _log_batch(log: StoredTable, deliveries: DataFrame) -> date | None:
     events = materialize(assign_prints(deliveries))
     first_date, low, high = events.agg(F.min("print_date"), F.min("event_id"), F.max("event_id")).first()
     # Ids rise with time, so their range lets Parquet skip nearly all of the log.
-    logged = log.read().where(F.col("event_id").between(low, high)).select("event_id", F.col("ingested_ts").alias("logged"))
+    in_range = log.read().where(F.col("event_id").between(low, high))
+    logged = in_range.select("event_id", F.col("ingested_ts").alias("logged"))
     compared = materialize(events.join(logged, "event_id", "left"))
     log.append(compared.where(F.col("logged").isNull()))
 
@@ -52,8 +53,7 @@ def log_events(
         first_date = _log_batch(log, deliveries)
         if count_flows and first_date:
             flows, touched = mart.table(tables.PRINT_FLOW), F.col("print_date") >= first_date
-            recounted = print_flows(log.read().where(touched))
-            flows.merge(recounted, replacing=flows.read().where(touched).select("print_date").distinct())
+            flows.replace(flows.read().where(~touched).unionByName(print_flows(log.read().where(touched))))
 
     deliveries = feeds.stream("lock_events", files_per_batch).select(*_LOGGED)
     run_stream(deliveries, mart, "event_flows" if count_flows else "event_log", store_batch, every=every)

@@ -86,7 +86,12 @@ def draw(draw_id: str, loan_id: str, fund_date, **values) -> dict:
 
 def advice(sale_id: str, loan_id: str, at: str | datetime, **values) -> dict:
     identity = {"sale_id": sale_id, "loan_id": loan_id, "sale_date": str(at)[:10], "advice_ts": at}
-    return identity | {"investor_code": "INV", "route_code": "CASH", "sold_upb": 400_000, "sale_price_pts": 102} | values
+    return identity | {
+        "investor_code": "INV",
+        "route_code": "CASH",
+        "sold_upb": 400_000,
+        "sale_price_pts": 102,
+    } | values
 
 
 def trade(trade_id: str, at: str | datetime, **values) -> dict:
@@ -117,7 +122,12 @@ def landed(feed: str, file_name: str, lines: list[str], at: str = "2026-07-01 05
 
 def pull(series_id: str, values: dict[str, str], interpolate: bool | None = True) -> str:
     entries = [{"date": day, "value": value} for day, value in values.items()]
-    answer = {"series_id": series_id, "native_frequency": "w", "interpolate_daily": interpolate, "observations": entries}
+    answer = {
+        "series_id": series_id,
+        "native_frequency": "w",
+        "interpolate_daily": interpolate,
+        "observations": entries,
+    }
     return json.dumps(answer)
 
 
@@ -170,7 +180,9 @@ def _awkward_locks(dice: _Dice, ids: list[str]) -> dict[str, list[dict]]:
         if number % 10:
             for at in [dice.moment() for _ in range(dice.randint(0, 9))]:
                 state = {"upb": dice.amount(), "net_price_current": dice.price(), "days_to_expire": dice.maybe(3, 30)}
-                history.append(change(lock_id, at, dice.status(), ingested_ts=dice.arrival(at), **state, **dice.terms()))
+                history.append(
+                    change(lock_id, at, dice.status(), ingested_ts=dice.arrival(at), **state, **dice.terms())
+                )
             # The whole book runs empty for most of June, and again for a day, and then comes back.
             history += [change(lock_id, f"2026-06-{day} 10:00:00", "expired") for day in ("03", "25")]
         else:
@@ -188,7 +200,11 @@ def _awkward_locks(dice: _Dice, ids: list[str]) -> dict[str, list[dict]]:
             values |= {"event_reason": dice.maybe('said "no",\nthen ☃ '), "ingested_ts": dice.arrival(at)}
             events.append(event(f"E{len(events)}", lock_id, at, kind, **values, **dice.codes(), **dice.terms()))
             if dice.random() < 0.15:
-                again = {"ingested_ts": values["ingested_ts"] + timedelta(days=9), "lock_id": dice.choice(ids), "upb": 1}
+                again = {
+                    "ingested_ts": values["ingested_ts"] + timedelta(days=9),
+                    "lock_id": dice.choice(ids),
+                    "upb": 1,
+                }
                 events.append(events[-1] | again)
     return {"rate_locks": locks[:-3], "lock_status_hist": history, "lock_events": events}
 
@@ -203,14 +219,23 @@ def _awkward_loans(dice: _Dice, ids: list[str]) -> dict[str, list[dict]]:
             fundings.append(funding(named_lock, dice.moment(), facility_code=dice.maybe("WH", "other"), **values))
         for _ in range(dice.randint(0, 2)):
             values = {"repay_date": dice.choice([None, dice.moment().date()]), "draw_upb": dice.amount()}
-            values |= {"warehouse_rate": dice.maybe("0.06", "0.054321"), "facility_code": dice.choice(["WH", "wh", "X"])}
+            values |= {
+                "warehouse_rate": dice.maybe("0.06", "0.054321"),
+                "facility_code": dice.choice(["WH", "wh", "X"]),
+            }
             values |= {"committed_capacity": None if values["facility_code"] == "X" else dice.maybe(0, 9_000_000)}
             draws.append(draw(f"D{len(draws)}", loan_id, dice.moment().date(), **values))
         for _ in range(dice.randint(0, 3)):
             sale_id, at = f"S{dice.randint(0, 70)}", dice.moment()
-            values = {name: dice.maybe("0.25", "1.000001") for name in ("srp_pts", "llpa_pts", "gfee_pts", "msr_fv_pts")}
+            values = {
+                name: dice.maybe("0.25", "1.000001") for name in ("srp_pts", "llpa_pts", "gfee_pts", "msr_fv_pts")
+            }
             values |= {"file_fee_usd": dice.maybe(200), "pairoff_pnl_usd": dice.maybe(400, "-0.01")}
-            values |= {"sold_upb": dice.amount(), "sale_price_pts": dice.price(), "route_code": dice.maybe("A", "B", "z")}
+            values |= {
+                "sold_upb": dice.amount(),
+                "sale_price_pts": dice.price(),
+                "route_code": dice.maybe("A", "B", "z"),
+            }
             values |= {"sale_date": dice.moment().date(), "servicing_retained": dice.maybe("true", "false")}
             advices[sale_id, at] = advice(sale_id, loan_id, at, **values)
         for _ in range(dice.randint(0, 6)):
@@ -235,7 +260,11 @@ def _awkward_market(dice: _Dice) -> dict[str, list[dict]]:
     for number in range(40):
         at = dice.moment()
         values = {"coupon_bucket": dice.coupon() or "LOTS_ONLY", "side": dice.choice(["SELL"] * 5 + ["BUY", "sell"])}
-        values |= {"price_pts": dice.price(), "pairoff_price_pts": dice.price(), "notional": dice.choice([250_000, 999_999])}
+        values |= {
+            "price_pts": dice.price(),
+            "pairoff_price_pts": dice.price(),
+            "notional": dice.choice([250_000, 999_999]),
+        }
         closed = at + timedelta(hours=dice.choice([-30, 0, 2, 30, 60]))
         values["pairoff_ts"] = closed if at < datetime(2026, 6, 26) else dice.choice([None, closed])
         trades.append(trade(f"T{number}", at, **values))
@@ -270,12 +299,16 @@ def _awkward_files(dice: _Dice) -> list[dict]:
 
     def tape_event() -> str:
         at = dice.maybe(*["2026-06-01 10:00:00"] * 6, "2026-06-01", "2026-06-01 25:00:00")
-        return text(dice.maybe(f"V{dice.randint(0, 40)}"), dice.maybe(f"P{dice.randint(0, 40)}"), at, "Lock", "5", "-0.25")
+        return text(
+            dice.maybe(f"V{dice.randint(0, 40)}"), dice.maybe(f"P{dice.randint(0, 40)}"), at, "Lock", "5", "-0.25"
+        )
 
     def answer() -> str:
         days = [dice.choice([str(dice.moment().date())] * 9 + ["2026-06-31"]) for _ in range(3)]
         values = {day: dice.choice(["4.31", "-0.5", "7", ".", "NaN"]) for day in days}
-        whole = pull(dice.choice(["DGS10", "SOFR", "MORTGAGE30US", "dgs10"]), values, dice.maybe(True, True, True, False))
+        whole = pull(
+            dice.choice(["DGS10", "SOFR", "MORTGAGE30US", "dgs10"]), values, dice.maybe(True, True, True, False)
+        )
         return dice.choice([whole] * 6 + [whole[:-9], whole + "}", f"[{whole}]", '{"error": "busy"}', ""])
 
     lines = []

@@ -16,7 +16,10 @@ def parts_of(row) -> dict:
 
 def test_worked_examples_of_the_bridge(spark, deliver):
     def states(name: str, status_before: str, status_after: str, **after) -> list[dict]:
-        return [change(name, "2026-06-29 10:00:00", status_before), change(name, "2026-06-30 10:00:00", status_after, **after)]
+        return [
+            change(name, "2026-06-29 10:00:00", status_before),
+            change(name, "2026-06-30 10:00:00", status_after, **after),
+        ]
 
     feeds = deliver(
         rate_locks=[lock(name) for name in ("open", "funds", "held", "sells")],

@@ -54,7 +54,8 @@ def test_scoring_takes_the_leaf_then_the_parent_then_the_default(spark, deliver)
     )
     scored = rows_by(book.lock_pt_live(spark, feeds.folder), "lock_id")
     assert all(row.pt_source == name for name, row in scored.items())
-    assert {name: float(row.pt_forecast) for name, row in scored.items()} == {"leaf": 0.6, "parent": 0.99, "default": 0.75}
+    forecasts = {name: float(row.pt_forecast) for name, row in scored.items()}
+    assert forecasts == {"leaf": 0.6, "parent": 0.99, "default": 0.75}
 
 
 def test_a_range_built_in_pieces_equals_the_whole(awkward):

@@ -93,18 +93,25 @@ def test_exit_status_tells_a_failed_gate_from_a_missing_input(deliver, mart, tmp
 
 def test_landed_files_load_from_a_folder_with_a_grid_from_csv(mart, tmp_path):
     files = {
-        "lock_tape/tape.csv": [TAPE_HEADER, "A1,P1,2026-06-01,locked,retail,CONV_30,purchase,C,400000,102,100,102,0.5,"],
+        "lock_tape/tape.csv": [
+            TAPE_HEADER,
+            "A1,P1,2026-06-01,locked,retail,CONV_30,purchase,C,400000,102,100,102,0.5,",
+        ],
         "tape_events/log.csv": [EVENT_HEADER, "V1,P1,2026-06-01 10:00:00,lock,400000,"],
         "macro/pull.jsonl": [pull("SOFR", {"2026-06-01": "4.3"})],
-        "grid.csv": ["status,channel,purpose,product,rate_itm_bucket,pt_forecast", "locked,retail,purchase,CONV_30,atm,0.6"],
+        "grid.csv": [
+            "status,channel,purpose,product,rate_itm_bucket,pt_forecast",
+            "locked,retail,purchase,CONV_30,atm,0.6",
+        ],
     }
     for name, lines in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text("\n".join(lines))
 
-    assert run("report-tape --day 2026-06-30", landing=tmp_path, grid_csv=tmp_path / "grid.csv", mart=mart.location) == 0
-    assert run("load-tape-events", landing=tmp_path, mart=mart.location) == 0
-    assert run("load-rates", landing=tmp_path, mart=mart.location) == 0
+    paths = {"landing": tmp_path, "mart": mart.location}
+    assert run("report-tape --day 2026-06-30", grid_csv=tmp_path / "grid.csv", **paths) == 0
+    assert run("load-tape-events", **paths) == 0
+    assert run("load-rates", **paths) == 0
 
     assert only_row(mart.read(tables.TAPE_REPORT).where("is_total")).assumed_short_upb == 240_000
     assert only_row(mart.read(tables.TAPE_MISMATCH)).application_id == "A1"

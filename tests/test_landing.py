@@ -96,7 +96,9 @@ def test_only_a_complete_object_with_a_series_and_a_list_is_accepted(deliver):
 
 def test_days_between_prints_lie_on_a_straight_line(spark, deliver):
     values = {"2026-01-04": "6.0", "2026-01-06": ".", "2026-01-11": "6.7", "2026-01-18": "."}
-    feeds = deliver(landed_files=landed("macro", "pull", [pull("line", values), pull("dots", values, interpolate=False)]))
+    feeds = deliver(
+        landed_files=landed("macro", "pull", [pull("line", values), pull("dots", values, interpolate=False)])
+    )
     daily = rows_by(queries.macro_load_job(spark, feeds.folder), "series_id", "calendar_date")
     assert {(series, day.day): row.daily_value for (series, day), row in daily.items()} == pytest.approx(
         {("line", day): 6 + (day - 4) / 10 for day in range(4, 12)} | {("dots", 4): 6.0, ("dots", 11): 6.7}

@@ -7,7 +7,7 @@ from ratelock.jobs import nightly, snapshot
 from ratelock.jobs.attribution import attribute_snapshot
 from ratelock.jobs.audit import GateFailure, check_run
 from ratelock.mart import tables, views
-from ratelock.plans import attribution, book, position
+from ratelock.plans import attribution, position
 from ratelock.plans.defaults import LAST_CLOSE
 from ratelock.sources.feeds import Feeds, MissingInputError
 from tests.made_up import cell, change, funding, lock, trade
@@ -34,7 +34,9 @@ def stored_forecasts(mart) -> dict:
     return {(day.day, name): float(row.pt_forecast) for (day, name), row in stored.items()}
 
 
-def test_a_night_restates_recent_days_freezes_the_rest_and_survives_stops(feeds, deliver, mart, reopen, monkeypatch, caplog):
+def test_a_night_restates_recent_days_freezes_the_rest_and_survives_stops(
+    feeds, deliver, mart, reopen, monkeypatch, caplog
+):
     snapshot.backfill_snapshot(feeds, mart, EARLIER)
     snapshot.publish_positions(feeds, mart, EARLIER)
     frozen = {path for path in mart.read(tables.LOCK_SNAPSHOT).inputFiles() if "2026-06-28" in path}

@@ -86,7 +86,8 @@ def test_challenger_beats_the_constant_rate_on_held_out_locks(spark, sample_data
 
 def test_challenger_ignores_held_out_labels_and_copes_with_gaps(spark, deliver):
     def predictions(feeds) -> dict:
-        return {key: row.pt_model for key, row in rows_by(pullthrough.pt_challenger_model(spark, feeds.folder), "lock_id").items()}
+        scores = rows_by(pullthrough.pt_challenger_model(spark, feeds.folder), "lock_id")
+        return {key: row.pt_model for key, row in scores.items()}
 
     deliver(**resolved("odd", 2, 0, channel="unseen", product=None, original_upb=None, lock_net_price=None))
     feeds = deliver(loan_eligibility=[record("loan", "2026-05-01 10:00:00", lock_id="odd0")] * 2)

@@ -60,7 +60,9 @@ def test_gains_follow_corrections_and_survive_a_stop(deliver, mart, reopen, monk
 
 
 def test_only_new_advices_are_loaded_unless_reloading(deliver, mart):
-    feeds = deliver(loan_sales=[advice("1", "loan-a", "2026-06-10 15:00:00"), advice("2", "loan-b", "2026-06-11 15:00:00")])
+    feeds = deliver(
+        loan_sales=[advice("1", "loan-a", "2026-06-10 15:00:00"), advice("2", "loan-b", "2026-06-11 15:00:00")]
+    )
     assert gains.load_gains(feeds, mart, LAST_CLOSE) == 2
     deliver(rate_locks=[lock("a")], funded_loans=[funding("a", "2026-06-01 15:00:00")])
     assert gains.load_gains(feeds, mart, LAST_CLOSE) == 2

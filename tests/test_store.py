@@ -9,7 +9,7 @@ import pytest
 from ratelock import Mart
 from ratelock.functions.times import DateRange
 from ratelock.mart.store import StoredTable, Table
-from ratelock.sources.files import materialize, scratch_folder
+from ratelock.sources.files import exists, materialize, scratch_folder, scratch_scope
 from ratelock.sources.literals import literal_table
 from tests.support import Stopped, stop_at
 
@@ -134,6 +134,15 @@ def test_intermediate_rows_go_to_the_shared_checkpoint_folder(spark, rows):
     assert Path(urlparse(stored).path).is_relative_to(urlparse(shared).path)
 
 
+def test_a_scope_removes_only_the_scratch_made_within_it(spark, rows):
+    outer = materialize(rows(("a", 1, 1)))
+    with scratch_scope():
+        inner = scratch_folder(spark)
+        assert exists(spark, inner)
+    assert not exists(spark, inner)
+    assert outer.count() == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ratelock.functions.times import PrintSchedule
+from ratelock.jobs.live_day import log_decisions
 from ratelock.mart import tables
 from ratelock.mart.store import StoredTable
 from ratelock.plans import intraday
@@ -15,7 +16,7 @@ from ratelock.plans.defaults import LAST_CLOSE, PRINTS
 from ratelock.plans.sql import statements
 from ratelock.streaming.current_book import keep_current_book
 from ratelock.streaming.event_log import log_events
-from ratelock.streaming.prints import log_decisions, run_prints
+from ratelock.streaming.prints import run_prints
 from tests.made_up import awkward_feeds, change, event, lock, mark, trade
 from tests.support import assert_same_rows, duckdb_over, rows_by, stop_at
 
@@ -55,7 +56,7 @@ def test_an_event_is_late_if_it_misses_its_own_print(spark, deliver):
 
 def test_event_log_and_flows(deliver, reopen, expected, monkeypatch):
     for feeds in arrivals(deliver, "lock_events"):
-        stop_at(monkeypatch, StoredTable, "merge")
+        stop_at(monkeypatch, StoredTable, "replace")
         with pytest.raises(StreamingQueryException):
             log_events(feeds, reopen(), files_per_batch=1)
         mart = reopen()
@@ -112,7 +113,9 @@ def test_tickets_are_whole_lots_within_the_cap(spark, deliver):
     feeds = deliver(
         rate_locks=[lock(name, coupon_bucket=name, original_upb=upb) for name, (upb, _) in coupons.items()],
         lock_status_hist=[change(name, "2026-06-30 10:00:00", "funded") for name in coupons],
-        hedge_trades=[trade(name, "2026-06-30 10:00:00", coupon_bucket=name, notional=n) for name, (_, n) in coupons.items()],
+        hedge_trades=[
+            trade(name, "2026-06-30 10:00:00", coupon_bucket=name, notional=n) for name, (_, n) in coupons.items()
+        ],
         tba_marks=[mark("2026-06-30 21:00:00", 101, coupon_bucket="short", tba_eff_duration="3.9")],
     )
     tickets = intraday.hedge_rebalance(spark, feeds.folder).drop("print_ts", "coverage_after", "frozen").distinct()
@@ -128,7 +131,9 @@ def test_decision_records_hold_the_figures_of_their_print(spark, awkward_folder,
         rows = expected(name).to_pylist()
         return lambda moment: [row for row in rows if row["print_ts"] == moment]
 
-    flashes, prints, moves, tickets = map(at, ("print_status", "intraday_print_job", "intraday_attribution", "hedge_rebalance"))
+    flashes, prints, moves, tickets = map(
+        at, ("print_status", "intraday_print_job", "intraday_attribution", "hedge_rebalance")
+    )
     logged = intraday.decision_record(spark, awkward_folder).toArrow().to_pylist()
     assert len(logged) == 33 and any(row["n_recommendations"] for row in logged)
     for row in logged:
@@ -143,9 +148,8 @@ def test_decision_records_hold_the_figures_of_their_print(spark, awkward_folder,
         assert record["position"]["net_pnl"] == since["sod"]["net_pnl"]
         assert record["attribution"] == {k: v for k, v in since["last_print"].items() if isinstance(v, Decimal)}
         assert row["n_recommendations"] == len(advised)
-        assert [(t["coupon_bucket"], t["ticket_notional"], t["auto_execute"]) for t in record["recommendations"]] == sorted(
-            (ticket["coupon_bucket"], ticket["ticket_notional"], False) for ticket in advised
-        )
+        listed = [(t["coupon_bucket"], t["ticket_notional"], t["auto_execute"]) for t in record["recommendations"]]
+        assert listed == sorted((ticket["coupon_bucket"], ticket["ticket_notional"], False) for ticket in advised)
 
 
 def test_a_print_without_anything_to_say_has_empty_lists(spark, deliver):
