@@ -39,26 +39,30 @@ def status_as_of(known_status: Column, has_history: Column) -> Column:
     return F.coalesce(known_status, F.when(has_history, LOCKED), "status")
 
 
-def lock_states(locks: DataFrame, history: DataFrame, day: date) -> DataFrame:
-    """The state of every lock, live or not, at the end of a day."""
+def _states_on(locks: DataFrame, history: DataFrame, day: date, *more_values: str) -> DataFrame:
     cutoff = end_of(day)
-    change = F.when(F.col("status_ts") < cutoff, F.struct(*CHANGE_ORDER, *STATE_VALUES, "days_to_expire"))
+    change = F.when(F.col("status_ts") < cutoff, F.struct(*CHANGE_ORDER, *STATE_VALUES, *more_values))
     states = history.groupBy("lock_id").agg(F.max(change).alias("state"), F.lit(True).alias("has_history"))
     state = F.col("state")
-    status = status_as_of(state["status"], F.col("has_history"))
     return (
         locks.where(F.col("lock_ts") < cutoff)
         .join(states.hint("merge"), "lock_id", "left")
         .select(
             F.lit(day).alias("as_of_date"),
-            *resolve_state(state, status),
-            state["days_to_expire"].alias("days_to_expire"),
-            status.isin(*FALLOUT_STATUSES).alias("is_fallout"),
-            status.isin(*TERMINAL_STATUSES).alias("is_terminal"),
+            *resolve_state(state, status_as_of(state["status"], F.col("has_history"))),
+            *[state[name].alias(name) for name in more_values],
         )
     )
 
 
+def lock_states(locks: DataFrame, history: DataFrame, day: date) -> DataFrame:
+    """The state of every lock, live or not, at the end of a day."""
+    status = F.col("status_asof")
+    return _states_on(locks, history, day, "days_to_expire").withColumns(
+        {"is_fallout": status.isin(*FALLOUT_STATUSES), "is_terminal": status.isin(*TERMINAL_STATUSES)}
+    )
+
+
 def _closing_states(history: DataFrame, days: DateRange) -> DataFrame:
     """Each lock's last state of every day on which it changed, and the day of its next change.
 
@@ -88,8 +92,7 @@ def daily_book(locks: DataFrame, history: DataFrame, days: DateRange) -> DataFra
     history and the result, never their product with the calendar.
     """
     if len(days) == 1:
-        states = lock_states(locks, history, days.last).drop("days_to_expire", "is_fallout", "is_terminal")
-        return states.where(F.col("status_asof").isin(*BOOK_STATUSES))
+        return _states_on(locks, history, days.last).where(F.col("status_asof").isin(*BOOK_STATUSES))
 
     # A lock's first row also covers the days between the lock and its first recorded change.
     change_date = F.col("change_date")

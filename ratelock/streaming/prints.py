@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelock.functions.times import PrintSchedule
+from ratelock.jobs.live_day import LiveDay
 from ratelock.mart import tables
 from ratelock.mart.store import Mart, StoredTable
 from ratelock.operators import intraday

@@ -18,13 +18,13 @@ EARLIER = DateRange(date(2026, 6, 27), date(2026, 6, 29))
 
 @pytest.fixture
 def feeds(deliver):
-    """Two open locks on a loaded grid of 0.8, one lock that funded and one that expired."""
+    """Two barely hedged open locks on a loaded grid of 0.8, one lock that funded and one that expired."""
     done = {"lock_ts": "2026-05-01 10:00:00", "expire_ts": "2026-05-20 00:00:00"}
     return deliver(
         rate_locks=[lock(name, lock_ts="2026-06-27 10:00:00") for name in ("stays", "leaves")]
         + [lock("won", status="sold", **done), lock("lost", status="expired", **done)],
         funded_loans=[funding("won", "2026-05-10 10:00:00")],
-        hedge_trades=[trade("t", "2026-06-27 15:00:00", notional=100_000)],
+        hedge_trades=[trade("t", "2026-06-27 15:00:00", notional=50_000)],
         pt_grids=[cell("0.8")],
     )
 
