@@ -6,13 +6,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, time
+from datetime import UTC, date, datetime, time
 from decimal import Decimal
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratelock.functions.times import DateRange, PrintSchedule
+from ratelock.functions.times import DateRange, PrintSchedule, start_of
 from ratelock.jobs import attribution, events, gains, hedge, landing, nightly, pullthrough, snapshot, star, warehouse
 from ratelock.jobs.audit import GateFailure, check_run
 from ratelock.jobs.deploy import deploy
@@ -21,7 +21,7 @@ from ratelock.jobs.reports import DeskReports
 from ratelock.mart import tables
 from ratelock.mart.store import Mart, Table
 from ratelock.session import build_session
-from ratelock.settings import MODEL, PullThroughModel
+from ratelock.settings import MODEL, RESTATE_DAYS, PullThroughModel
 from ratelock.sources.feeds import Feeds, MissingInputError
 from ratelock.sources.landing import read_csv, read_grid_csv, read_landing_folder
 from ratelock.streaming.current_book import keep_current_book
@@ -39,7 +39,7 @@ _OPTIONS = {
     "--day": {**_DATE, "required": True, "help": "the business date"},
     "--first": {**_DATE, "required": True, "help": "first date of the range"},
     "--last": {**_DATE, "required": True, "help": "last date of the range"},
-    "--restate-days": {"type": int, "default": nightly.RESTATE_DAYS, "help": "earlier days to rebuild"},
+    "--restate-days": {"type": int, "default": RESTATE_DAYS, "help": "earlier days to rebuild"},
     "--days-per-step": {"type": int, "help": "store the range in steps of this many days"},
     "--resume": {"action": "store_true", "help": "skip the steps that an earlier run finished"},
     "--run-id": {"help": "the run to check; by default the latest"},
@@ -54,7 +54,7 @@ _OPTIONS = {
     "--grid-csv": {"help": "score on this grid instead of those fitted in the mart"},
     "--fitted-grids": {"action": "store_true", "help": "score on the grids fitted in the mart, not the feed's"},
     "--interval": {"type": int, "default": 15, "help": "minutes between prints"},
-    "--through": {"type": time.fromisoformat, "default": time.max, "help": "print up to this UTC time of day"},
+    "--through": {"type": time.fromisoformat, "metavar": "HH:MM", "help": "print up to this UTC time; by default now"},
     "--every": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "--path": {"required": True, "help": "CSV file with a header"},
     "--table": {"required": True, "help": f"{', '.join(_IMPORTED)}, or a new name for a raw table"},
@@ -178,8 +178,9 @@ def _load_star(args: Arguments) -> None:
 
 @_command("load-hedge", "--feeds", *_RANGE)
 def _load_hedge(args: Arguments) -> None:
-    """Load the trades and marks, and the open lots of the range."""
+    """Load the trades, contracts and marks, and the open lots of the range."""
     hedge.load_trades(args.source, args.target)
+    hedge.load_contracts(args.source, args.target)
     hedge.publish_marks(args.source, args.target)
     hedge.publish_lots(args.source, args.target, args.days)
 
@@ -225,8 +226,10 @@ def _import_csv(args: Arguments) -> None:
 @_command("print", "--feeds", "--day", "--interval", "--through", "--fitted-grids")
 def _print(args: Arguments) -> None:
     """Take in the status stream, write the prints that are due and log their decisions."""
-    day = run_prints(args.source, args.target, PrintSchedule(args.day, args.interval), args.through, args.grids)
-    log_decisions(day, args.target, args.through)
+    now = max(datetime.now(UTC), start_of(args.day))
+    through = args.through or (now.time() if now.date() == args.day else time.max)
+    day = run_prints(args.source, args.target, PrintSchedule(args.day, args.interval), through, args.grids)
+    log_decisions(day, args.target, through)
 
 
 @_command("stream-book", "--feeds", "--day", "--fitted-grids", "--every")

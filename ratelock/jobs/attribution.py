@@ -33,15 +33,18 @@ def publish_attribution(feeds: Feeds, mart: Mart, book: DataFrame, covered: Date
     return views.daily_attribution(mart)
 
 
-def _back_to_previous_date(table: StoredTable, days: DateRange) -> DateRange:
-    earlier = sorted((day for day in table.partitions() if day < days.first), reverse=True)
-    with_rows = (day for day in earlier if not table.read().where(F.col("as_of_date") == day).isEmpty())
-    return DateRange(next(with_rows, days.first), days.last)
+def _previous_date(table: StoredTable, day: date) -> date:
+    """The table's last date with rows before a day, or the day itself if there is none."""
+    for earlier in sorted((stored for stored in table.partitions() if stored < day), reverse=True):
+        if not table.read().where(F.col("as_of_date") == earlier).isEmpty():
+            return earlier
+    return day
 
 
 def attribute_snapshot(feeds: Feeds, mart: Mart, days: DateRange) -> DataFrame:
     """Publish the waterfall of `days` from the stored snapshot, reading one date before them."""
     feeds.require("funded_loans", "hedge_trades", "tba_marks")
-    snapshot = mart.table(tables.LOCK_SNAPSHOT)
-    covered = max((_back_to_previous_date(t, days) for t in (snapshot, mart.table(tables.POSITION))), key=len)
-    return publish_attribution(feeds, mart, snapshot.read().where(covered.covers("as_of_date")), covered, days)
+    snapshot = mart.read(tables.LOCK_SNAPSHOT)
+    starts = [_previous_date(mart.table(table), days.first) for table in (tables.LOCK_SNAPSHOT, tables.POSITION)]
+    covered = DateRange(min(starts), days.last)
+    return publish_attribution(feeds, mart, snapshot.where(covered.covers("as_of_date")), covered, days)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from ratelock.functions.times import DateRange
 from ratelock.mart import tables
 from ratelock.mart.store import Mart
-from ratelock.operators.hedge import marked_lots_by_day, with_pairoff_cash
+from ratelock.operators.hedge import marked_lots_by_day, traded_contracts, with_pairoff_cash
 from ratelock.operators.marks import mark_path
+from ratelock.operators.star import keep_or_assign_keys
 from ratelock.sources.feeds import Feeds
 
 
@@ -17,6 +18,12 @@ def load_trades(feeds: Feeds, mart: Mart) -> None:
     mart.table(tables.HEDGE_TRADE).upsert(with_pairoff_cash(feeds.trades))
 
 
+def load_contracts(feeds: Feeds, mart: Mart) -> None:
+    """Upsert the dimension of traded forwards. One that is already stored keeps its key."""
+    table = mart.table(tables.HEDGE_CONTRACT)
+    table.upsert(keep_or_assign_keys(traded_contracts(feeds.trades), table.read(), table.key, "contract_key"))
+
+
 def publish_lots(feeds: Feeds, mart: Mart, days: DateRange) -> None:
     """Replace the marked open lots of `days`."""
     mart.table(tables.HEDGE_LOT).replace_dates(marked_lots_by_day(feeds.trades, feeds.marks, days), days)

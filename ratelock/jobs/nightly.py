@@ -19,11 +19,9 @@ from ratelock.operators.position import desk_position
 from ratelock.operators.quality import SNAPSHOT_STEP, run_gates, run_verdicts
 from ratelock.operators.scoring import score_on, with_moneyness
 from ratelock.operators.valuation import value, with_day_marks
-from ratelock.settings import GATES, MODEL, GateLimits, PullThroughModel
+from ratelock.settings import GATES, MODEL, RESTATE_DAYS, GateLimits, PullThroughModel
 from ratelock.sources.feeds import Feeds
 
-RESTATE_DAYS = 5
-
 
 def run_nightly(
     feeds: Feeds,

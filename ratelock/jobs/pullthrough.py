@@ -19,7 +19,7 @@ from ratelock.operators.outcomes import resolved_locks, vintages, with_saves
 from ratelock.operators.pullthrough import channel_slopes, fit_grid, fit_grid_without_saves, for_scoring
 from ratelock.settings import MODEL, PullThroughModel
 from ratelock.sources.feeds import Feeds
-from ratelock.sources.files import materialize, unique_name
+from ratelock.sources.files import OwnFolder, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -84,7 +84,7 @@ def train_challenger(
     )
     path, saved = None, None
     if n_training:
-        path = mart.path("models", unique_name(f"challenger-{day}"))
+        path = OwnFolder(mart.spark, mart.path("models"), f"challenger-{day}").path + "/model"
         challenger.fit_challenger(locks.where(is_training)).save(path)
         saved = PipelineModel.load(path)
 

@@ -5,20 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelock.functions.times import DateRange
+from ratelock.functions.times import DateRange, PrintSchedule
 from ratelock.mart import tables, views
 from ratelock.mart.dimensions import DIMENSIONS
 from ratelock.mart.store import Mart, Table
-from ratelock.operators import metrics, reports, sale
+from ratelock.operators import events, metrics, reports, sale
 from ratelock.operators.eligibility import DECODED, lock_records, with_note
+from ratelock.operators.intraday import reconcile
 from ratelock.operators.macro import desk_rates
-from ratelock.operators.position import check_policy, desk_position
+from ratelock.operators.position import check_policy, desk_position, hedge_targets
 from ratelock.operators.valuation import refine_durations
-from ratelock.settings import HedgePolicy
+from ratelock.settings import LEAKAGE_BUDGET_BPS, HedgePolicy
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,10 @@ class DeskReports:
     def _dimensions(self, *names: str) -> dict[str, DataFrame]:
         return {name: self.mart.read(DIMENSIONS[name].table) for name in names}
 
+    def _events_this_month(self) -> DataFrame:
+        days = DateRange(self._close.replace(day=1), self.report_date)
+        return self.mart.read(tables.LOCK_EVENT).where(days.covers("event_date"))
+
     def morning_sheet(self) -> DataFrame:
         """The book, its value and its coverage in one line."""
         return reports.morning_sheet(self.mart.read(tables.POSITION), self._close)
@@ -46,6 +52,10 @@ class DeskReports:
         """Coverage per coupon, the worst mismatch first."""
         return reports.coupon_drill(self.mart.read(tables.POSITION), self._close)
 
+    def hedge_gaps(self, coverage: Decimal = Decimal(1)) -> DataFrame:
+        """The short that each coupon should have, and how much is still to be sold."""
+        return hedge_targets(self._recent(tables.POSITION, 1), coverage)
+
     def policy_check(self, n_days: int = 10) -> DataFrame:
         """The recent days' ratios against the stored versions of the hedge policy."""
         versions = self.mart.read(tables.HEDGE_POLICY).dropDuplicates(["policy_as_of"]).collect()
@@ -105,6 +115,19 @@ class DeskReports:
         prints = self.mart.read(tables.PRINT_POSITION).where(F.col("print_date") == self.report_date)
         return reports.print_against_close(prints, self.mart.read(tables.POSITION), self._close)
 
+    def trust_test(self) -> DataFrame:
+        """Whether the last closed day's prints add up to its change in the stored snapshot."""
+        prints = self.mart.read(tables.PRINT_POSITION).where(F.col("print_date") == self._close)
+        return reconcile(prints, self.mart.read(tables.LOCK_SNAPSHOT), PrintSchedule(self._close))
+
+    def concessions(self) -> DataFrame:
+        """The renegotiations, relocks and extensions since the close's month began, flagged."""
+        return events.concessions(self._events_this_month())
+
+    def leakage(self, budget_bps: Decimal = LEAKAGE_BUDGET_BPS) -> DataFrame:
+        """What concessions have cost since the close's month began, against the budget."""
+        return events.desk_leakage(self._events_this_month(), budget_bps).orderBy("event_date", "channel")
+
     def market_rates(self) -> DataFrame:
         """The watched rates by day, the latest first."""
         return desk_rates(self.mart.read(tables.RATE_DAILY)).orderBy(F.desc("calendar_date"))

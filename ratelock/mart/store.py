@@ -10,6 +10,7 @@ import threading
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,8 @@ from pyspark.sql.types import StructField, StructType
 from ratelock.functions.times import DateRange
 from ratelock.operators.timeline import latest
 from ratelock.session import prepare
-from ratelock.sources.files import exists, make_folder, materialize, qualified, scratch_folder
-
-# Whether a write ends by leaving a `_SUCCESS` file.
-_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+from ratelock.sources.feeds import MissingInputError
+from ratelock.sources.files import OwnFolder, children, exists, make_folder, materialize, qualified, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -77,6 +76,9 @@ class Mart:
         name = f"{self.name}_{kind}"
         if kind not in self._namespaces:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {_sql_text(self.path(kind))}")
+            registered = self.spark.catalog.getDatabase(name).locationUri
+            if unquote(registered) != unquote(self.path(kind)):
+                raise ValueError(f"The name {self.name} already belongs to the mart that holds {registered}")
             self._namespaces.add(kind)
         return name
 
@@ -93,7 +95,9 @@ class Mart:
         return table
 
     def read(self, definition: Table) -> DataFrame:
-        """A table's rows."""
+        """The rows of a table that a deploy or a job has created."""
+        if not exists(self.spark, self.path(definition.namespace, definition.name)):
+            raise MissingInputError(f"The mart at {self.location} has no table {definition.name}")
         return self._open(definition).read()
 
     def name_of(self, definition: Table) -> str:
@@ -219,47 +223,57 @@ class StoredTable:
         if self.is_new():
             self.append(rows)
             return
-        rows, stored = materialize(self._conform(rows)), self.read()
-        if newest:
-            rows = latest(rows.unionByName(_matching(stored, rows, self.key, "left_semi")), self.key, newest)
-        changed = materialize(_matching(rows, stored, stored.columns, "left_anti"))
+        rows = materialize(self._conform(rows))
+        stored, _ = self._narrowed(self.read(), rows, rows.select(*self.key))
+        rivals = _matching(stored, rows, self.key, "left_semi")
+        winners = latest(rows.unionByName(rivals), self.key, newest) if newest else rows
+        changed = materialize(_matching(winners, rivals, rows.columns, "left_anti"))
         if not changed.isEmpty():
-            self.merge(changed, changed.select(*self.key))
+            self._merge_into(stored, changed, changed.select(*self.key))
 
     def merge(self, rows: DataFrame, replacing: DataFrame) -> None:
         """Delete the stored rows that match a row of `replacing` in its columns, and add `rows`."""
         if self.is_new():
             self.append(rows)
-            return
-        rows, stored = self._conform(rows), self.read()
-        dates: list[date] = []
-        if self.partition:
-            dates = self._dates_of(rows.unionByName(_matching(stored, replacing, replacing.columns, "left_semi")))
-            stored = stored.where(F.col(self.partition).isin(dates))
+        else:
+            self._merge_into(self.read(), rows, replacing)
+
+    def _narrowed(self, stored: DataFrame, rows: DataFrame, replacing: DataFrame) -> tuple[DataFrame, list[date]]:
+        """The stored rows of only those dates that gain or lose a row, and the dates."""
+        if not self.partition:
+            return stored, []
+        dates = self._dates_of(rows.unionByName(_matching(stored, replacing, replacing.columns, "left_semi")))
+        return stored.where(F.col(self.partition).isin(dates)), dates
+
+    def _merge_into(self, stored: DataFrame, rows: DataFrame, replacing: DataFrame) -> None:
+        rows = self._conform(rows)
+        stored, dates = self._narrowed(stored, rows, replacing)
         self._rewrite(rows.unionByName(_matching(stored, replacing, replacing.columns, "left_anti")), dates)
 
     def _rewrite(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Overwrite with rows that may exist nowhere but in what they replace.
 
-        They are first saved whole in the mart, so a job that stops while copying them in loses nothing.
+        They are first saved whole in the mart and marked ready, so a stop while copying loses nothing.
         """
-        rows.write.option(_MARK_COMPLETE, True).parquet(self._pending, mode="overwrite")
-        self._publish_pending(dates)
+        saved = OwnFolder(self.spark, self._pending)
+        rows.write.parquet(f"{saved.path}/rows")
+        ready_mark = OwnFolder(self.spark, f"{saved.path}/ready")
+        self._publish(self._saved_rows(saved.path), dates)
+        ready_mark.remove()
+        saved.remove()
 
     def finish_stopped_rewrite(self) -> None:
-        """Copy in the rows that an earlier job saved but may not have published."""
-        if exists(self.spark, f"{self._pending}/_SUCCESS"):
-            self.spark.catalog.refreshTable(self.name)
-            superseded = _matching(self.read(), self._pending_rows(), self.key, "left_semi")
-            self._publish_pending(self._dates_of(superseded) if self.partition else ())
-
-    def _pending_rows(self) -> DataFrame:
-        return self.spark.read.schema(self.spark.table(self.name).schema).parquet(self._pending)
-
-    def _publish_pending(self, dates: Collection[date]) -> None:
-        self._publish(self._pending_rows(), dates)
-        nothing = self.spark.table(self.name).limit(0)
-        nothing.write.option(_MARK_COMPLETE, False).parquet(self._pending, mode="overwrite")
+        """Copy in the rows that a stopped job had saved. Its folder stays, marked as finished."""
+        for saved in children(self.spark, self._pending):
+            if children(self.spark, f"{saved}/ready") and not exists(self.spark, f"{saved}/finished"):
+                self.spark.catalog.refreshTable(self.name)
+                rows = self._saved_rows(saved)
+                _, dates = self._narrowed(self.read(), rows, rows.select(*self.key))
+                self._publish(rows, dates)
+                make_folder(self.spark, f"{saved}/finished")
+
+    def _saved_rows(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.spark.table(self.name).schema).parquet(f"{folder}/rows")
 
     def _publish(self, rows: DataFrame, replaced_dates: Collection[date]) -> None:
         """Overwrite with rows that do not read this table. Spark leaves emptied dates, so clear those."""

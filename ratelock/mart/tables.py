@@ -119,6 +119,13 @@ HEDGE_LOT = Table(
     key=("as_of_date", "trade_id"),
     partition="as_of_date",
 )
+HEDGE_CONTRACT = Table(
+    "star",
+    "dim_contract",
+    """contract_key bigint not null, coupon_bucket string not null, settle_month string not null,
+    first_trade_date date, last_trade_date date""",
+    key=("coupon_bucket", "settle_month"),
+)
 HEDGE_TRADE = Table(
     "star",
     "fact_trade",

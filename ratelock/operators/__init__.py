@@ -1 +1,5 @@
-"""The calculations. Each takes DataFrames and returns one; none reads the clock or the mart."""
+"""The calculations. Each takes DataFrames and returns one; none reads the clock or the mart.
+
+Most are lazy. Those that look for hot keys, or need an intermediate result more than once, start
+Spark jobs when they are called and keep such results in the shared scratch folder.
+"""

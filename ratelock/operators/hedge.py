@@ -64,6 +64,16 @@ def marked_lots_by_print(trades: DataFrame, marks: DataFrame, schedule: PrintSch
     return _marked(open_lots_by_print(trades, schedule), marks_by_print(marks, schedule), "print_no")
 
 
+def traded_contracts(trades: DataFrame) -> DataFrame:
+    """Each coupon and settlement month that was traded, with the dates of its first and last trade."""
+    day = F.to_date("trade_ts")
+    return (
+        trades.where(F.col("settle_month").isNotNull())
+        .groupBy("coupon_bucket", "settle_month")
+        .agg(F.min(day).alias("first_trade_date"), F.max(day).alias("last_trade_date"))
+    )
+
+
 def with_pairoff_cash(trades: DataFrame) -> DataFrame:
     """Add each lot's dates and the cash that closing it realized; null while open or unpriced."""
     cash = points_to_usd(_short_upb(), F.col("price_pts") - F.col("pairoff_price_pts"))

@@ -19,7 +19,7 @@ HOT_KEY_ROWS = 20_000
 # A key outside the largest thousand holds under 0.1% of the rows, and takes the ordinary path.
 _MAX_HOT_KEYS = 1_000
 _SLICE_SECONDS = 600
-_MAX_BROADCAST_BYTES = 16 * 2**20
+_MAX_BROADCAST_BYTES = 10 * 2**20
 
 
 def shuffle_width(rows: DataFrame) -> int:

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from ratelock.functions.times import DateRange
-from ratelock.jobs.nightly import RESTATE_DAYS, run_nightly, run_summary
+from ratelock.jobs.nightly import run_nightly, run_summary
 from ratelock.jobs.snapshot import backfill_snapshot, publish_positions
 from ratelock.mart import tables
 from ratelock.mart.dimensions import seeded
@@ -21,6 +21,7 @@ from ratelock.operators.position import hedge_side
 from ratelock.operators.quality import run_gates
 from ratelock.operators.valuation import refine_durations, valued_book, with_day_marks
 from ratelock.plans.defaults import DURATIONS, HISTORY, LAST_CLOSE
+from ratelock.settings import RESTATE_DAYS
 from ratelock.sources.feeds import Feeds
 from ratelock.sources.literals import literal_table
 

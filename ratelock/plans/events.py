@@ -10,6 +10,7 @@ from ratelock.jobs.events import load_events
 from ratelock.mart import tables
 from ratelock.mart.store import Mart
 from ratelock.operators import events
+from ratelock.settings import LEAKAGE_BUDGET_BPS
 from ratelock.sources.feeds import Feeds
 
 
@@ -31,6 +32,6 @@ def soft_fallout(spark: SparkSession, folder: str) -> DataFrame:
     return events.with_concession_counts(events.concessions(events.event_changes(Feeds(spark, folder).events)))
 
 
-def lock_desk_leakage(spark: SparkSession, folder: str, *, budget_bps: Decimal = Decimal(6)) -> DataFrame:
+def lock_desk_leakage(spark: SparkSession, folder: str, *, budget_bps: Decimal = LEAKAGE_BUDGET_BPS) -> DataFrame:
     """The daily cost of concessions per channel, against a month-to-date budget."""
     return events.desk_leakage(events.event_changes(Feeds(spark, folder).events, "channel"), budget_bps)

@@ -14,7 +14,7 @@ from ratelock.mart.store import Mart
 from ratelock.operators import outcomes, pullthrough, reports
 from ratelock.operators.events import concessions, event_changes
 from ratelock.plans.defaults import HOLDOUT_FROM, LAST_CLOSE, LIVE_DAY
-from ratelock.settings import MODEL, PullThroughModel
+from ratelock.settings import MIN_OVERLAY_OUTCOMES, MODEL, PullThroughModel
 from ratelock.sources.feeds import Feeds
 from ratelock.sources.files import materialize
 
@@ -109,7 +109,7 @@ def pt_challenger_model(
     return mart.read(tables.CHALLENGER_SCORE)
 
 
-def pt_overlay(spark: SparkSession, folder: str, *, min_outcomes: int = 3) -> DataFrame:
+def pt_overlay(spark: SparkSession, folder: str, *, min_outcomes: int = MIN_OVERLAY_OUTCOMES) -> DataFrame:
     """Each day's live funding rate per cell, and the same-day overlay that it supports."""
     feeds = Feeds(spark, folder)
     changes = event_changes(feeds.events, "channel", "purpose", "product")

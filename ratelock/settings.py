@@ -61,3 +61,12 @@ MODEL = PullThroughModel()
 GATES = GateLimits()
 POLICY = HedgePolicy()
 PRINT_LIMITS = PrintLimits()
+
+# Days before the close that each night rebuilds, to take in late history.
+RESTATE_DAYS = 5
+
+# What concessions may cost, in basis points of the volume locked in the month.
+LEAKAGE_BUDGET_BPS = Decimal(6)
+
+# Outcomes that a cell needs in one day before its live funding rate is offered as an overlay.
+MIN_OVERLAY_OUTCOMES = 3

@@ -26,6 +26,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The paths directly inside a folder; none if it is absent."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if not file_system.exists(hadoop_path):
+        return []
+    return [status.getPath().toString() for status in file_system.listStatus(hadoop_path)]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents if they are absent."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -38,9 +46,21 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
-def unique_name(prefix: str) -> str:
-    """A name for a new folder that no other run can choose."""
-    return f"{prefix}-{uuid.uuid4().hex}"
+class OwnFolder:
+    """A folder that this run makes under a name of its own. Only such a folder can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "ratelock") -> None:
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._file_system, self._folder = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._folder)
+
+    def remove(self) -> None:
+        """Remove it now."""
+        self._file_system.delete(self._folder, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove it when the application ends."""
+        self._file_system.deleteOnExit(self._folder)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -56,15 +76,13 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside `spark.checkpoint.dir`. It goes with its `scratch_scope` or the application."""
-    path = f"{_shared_folder(spark).rstrip('/')}/{unique_name('ratelock')}"
-    file_system, own_folder = _resolve(spark, path)
-    file_system.mkdirs(own_folder)
+    folder = OwnFolder(spark, _shared_folder(spark))
     scope = _scope.get()
     if scope is None:
-        file_system.deleteOnExit(own_folder)
+        folder.remove_at_exit()
     else:
-        scope.callback(file_system.delete, own_folder, True)
-    return path
+        scope.callback(folder.remove)
+    return folder.path
 
 
 @contextmanager

@@ -1,12 +1,14 @@
 """A mart built only through the command line gives the reports that the feeds give directly."""
 
+from datetime import timedelta
+
 import pytest
 
 from ratelock import Mart
 from ratelock.cli import main
 from ratelock.jobs.reports import DeskReports
 from ratelock.mart import tables
-from ratelock.plans import attribution, book, intraday, position, pullthrough, sale, star
+from ratelock.plans import attribution, book, events, intraday, position, pullthrough, sale, star
 from ratelock.plans.defaults import DURATIONS, LIVE_DAY
 from tests.made_up import EVENT_HEADER, TAPE_HEADER, lock, pull
 from tests.support import assert_same_rows, only_row, physical_plan
@@ -33,7 +35,7 @@ def reports(spark, awkward_folder, tmp_path_factory) -> DeskReports:
         "review-grid --day 2026-06-30 --holdout-from 2026-06-15",
         "stream-events",
         "stream-book --day 2026-07-01",
-        "print --day 2026-07-01",
+        "print --day 2026-07-01 --through 21:00",
     ):
         assert run(command, feeds=awkward_folder, mart=folder / "mart") == 0
 
@@ -75,6 +77,24 @@ def test_stored_report_equals_the_query_on_the_feeds(spark, awkward_folder, repo
     assert_same_rows(report(reports), query(spark, awkward_folder))
 
 
+def test_reports_on_recent_days_are_parts_of_the_whole_history(spark, awkward_folder, reports):
+    leakage = events.lock_desk_leakage(spark, awkward_folder)
+    assert_same_rows(reports.leakage(), leakage.where("event_date >= '2026-06-01'"))
+    concessions = events.soft_fallout(spark, awkward_folder).drop("n_concessions")
+    assert_same_rows(reports.concessions(), concessions.where("event_ts >= '2026-06-01'"))
+    targets = position.hedge_target(spark, awkward_folder)
+    assert_same_rows(reports.hedge_gaps(), targets.where("as_of_date = '2026-06-30'"))
+    cube = sale.metrics_loan_economics(spark, awkward_folder, dimensions=["channel"])
+    assert_same_rows(reports.loan_metrics(), cube.where("grouped_by = 'channel'").drop("grouped_by"))
+
+
+def test_the_next_morning_reconciles_the_stored_prints(spark, awkward_folder, mart):
+    for command in ("print --day 2026-07-01 --through 21:00", "backfill --first 2026-06-30 --last 2026-07-01"):
+        assert run(command, feeds=awkward_folder, mart=mart.location) == 0
+    next_morning = DeskReports(mart, LIVE_DAY + timedelta(days=1))
+    assert_same_rows(next_morning.trust_test(), intraday.intraday_reconcile(spark, awkward_folder))
+
+
 def test_the_morning_sheet_reads_one_date_and_can_be_exported(spark, reports, tmp_path):
     filters = [line for line in physical_plan(reports.morning_sheet()).splitlines() if "PartitionFilters" in line]
     assert "= 2026-06-30" in filters[0]

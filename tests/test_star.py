@@ -2,10 +2,11 @@ from datetime import date
 
 from ratelock.jobs import star
 from ratelock.jobs.deploy import deploy, dimension_keys
+from ratelock.jobs.hedge import load_contracts
 from ratelock.mart import tables
 from ratelock.plans import star as queries
 from ratelock.plans.sql import statements
-from tests.made_up import lock, record
+from tests.made_up import lock, record, trade
 from tests.support import assert_same_rows, duckdb_over, rows_by
 
 
@@ -66,3 +67,14 @@ def test_a_later_load_closes_versions_and_keeps_their_keys(deliver, mart):
     assert (second["a", 1].effective_to, second["a", 1].is_current) == (date(2026, 6, 5), False)
     assert all(second[loan, 1].loan_key == first[loan, 1].loan_key for loan in "ab")
     assert second["a", 5].loan_key > max(row.loan_key for row in first.values())
+
+
+def test_a_traded_forward_keeps_its_key(deliver, mart):
+    def load(*trades: dict) -> dict:
+        load_contracts(deliver(hedge_trades=list(trades)), mart)
+        return rows_by(mart.read(tables.HEDGE_CONTRACT), "settle_month")
+
+    first = load(trade("1", "2026-06-01 15:00:00", settle_month="202608"), trade("2", "2026-06-01 15:00:00"))
+    second = load(*[trade(month, "2026-06-09 15:00:00", settle_month=month) for month in ("202607", "202608")])
+    assert second["202608"].contract_key == first["202608"].contract_key < second["202607"].contract_key
+    assert (second["202608"].first_trade_date.day, second["202608"].last_trade_date.day) == (1, 9)

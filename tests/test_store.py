@@ -9,6 +9,7 @@ import pytest
 from ratelock import Mart
 from ratelock.functions.times import DateRange
 from ratelock.mart.store import StoredTable, Table
+from ratelock.sources.feeds import MissingInputError
 from ratelock.sources.files import exists, materialize, scratch_folder, scratch_scope
 from ratelock.sources.literals import literal_table
 from tests.support import Stopped, stop_at
@@ -120,6 +121,17 @@ def test_columns_are_added_without_rewriting_and_types_never_change(mart, reopen
         reopen().table(replace(DATED, columns="id string, day date, n string"))
 
 
+def test_reading_a_table_that_was_never_created_is_an_error(mart):
+    with pytest.raises(MissingInputError, match="no table dated"):
+        mart.read(DATED)
+
+
+def test_two_marts_cannot_share_a_name(spark, mart, tmp_path):
+    mart.table(DATED)
+    with pytest.raises(ValueError, match="already belongs"):
+        Mart(spark, str(tmp_path / "elsewhere"), mart.name).table(DATED)
+
+
 def test_a_location_may_hold_spaces_and_quotes(spark, tmp_path, rows):
     table = Mart(spark, str(tmp_path / "the desk's mart")).table(DATED)
     table.append(rows(("a", 1, 1)))
