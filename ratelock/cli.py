@@ -128,8 +128,7 @@ def _nightly(args: Arguments) -> None:
 @_command("check-run", "--run-id")
 def _check_run(args: Arguments) -> None:
     """Fail unless a run may be published."""
-    run = check_run(args.target, args.run_id)
-    logger.info("Run %s for %s: %s", run.run_id, run.as_of_date, run.verdict)
+    check_run(args.target, args.run_id)
 
 
 @_command("rebuild-grid", "--feeds", "--day", *_MODEL)

@@ -45,16 +45,23 @@ def parsed_once(*columns: Column) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
+def _trimmed(field: Column) -> Column:
+    text = F.trim(field)
+    return F.when(text != "", text)
+
+
 def _unquoted(field: Column) -> Column:
     text = F.trim(field)
     inner = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
-    return F.when(text.startswith('"') & text.endswith('"'), F.trim(inner)).otherwise(text)
+    return F.when(text.startswith('"') & text.endswith('"'), inner).otherwise(field)
 
 
 def csv_fields(line: Column) -> Column:
-    """A CSV line's fields without enclosing quotes and surrounding spaces; null if a quote is unclosed."""
+    """A CSV line's fields without enclosing quotes and surrounding spaces, the empty ones null.
+
+    The result itself is null if a quote is unclosed, which Spark's own CSV parser would let pass.
+    """
     n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
-    return F.when(~line.contains('"'), F.transform(F.split(line, ","), lambda field: F.trim(field))).when(
-        n_quotes % 2 == 0, F.transform(with_quotes, _unquoted)
-    )
+    quoted_fields = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1), _unquoted)
+    fields = F.when(~line.contains('"'), F.split(line, ",")).when(n_quotes % 2 == 0, quoted_fields)
+    return F.transform(fields, _trimmed)

@@ -55,6 +55,7 @@ def check_run(mart: Mart, run_id: str | None = None) -> Row:
         logger.warning("%s has warnings: %s", label, ", ".join(run.warned_gates))
     if run.verdict == FAIL:
         raise GateFailure(f"{label} failed: {', '.join(run.failed_gates) or 'it stopped before its gates'}")
+    logger.info("%s may be published: %s", label, run.verdict)
     return run
 
 

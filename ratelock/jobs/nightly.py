@@ -17,8 +17,7 @@ from ratelock.mart.store import Mart
 from ratelock.operators.book import daily_book
 from ratelock.operators.position import desk_position
 from ratelock.operators.quality import SNAPSHOT_STEP, run_gates, run_verdicts
-from ratelock.operators.scoring import score_on, with_moneyness
-from ratelock.operators.valuation import value, with_day_marks
+from ratelock.operators.valuation import value_on, with_day_marks
 from ratelock.settings import GATES, MODEL, RESTATE_DAYS, GateLimits, PullThroughModel
 from ratelock.sources.feeds import Feeds
 
@@ -47,7 +46,7 @@ def run_nightly(
     grid = fitted_grids(mart).where(F.col("as_of_date") == day)
     audit.step("grid", grid.count())
 
-    book = value(score_on(with_moneyness(daily_book(feeds.locks, feeds.history, days)), grid, day, model))
+    book = value_on(daily_book(feeds.locks, feeds.history, days), grid, day, model)
     actions = restate_snapshot(mart, with_day_marks(book, feeds.marks, days), days)
     updated, inserted, deleted = actions.agg(
         *[F.count_if(F.col("merge_action") == action) for action in ("updated", "inserted", "deleted")]

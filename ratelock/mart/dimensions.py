@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ratelock.codes import ITM_BUCKETS, ITM_UPPER_BOUNDS
 from ratelock.mart.store import Table
@@ -121,6 +122,22 @@ _FROM_FEEDS = (
 
 DIMENSIONS = {dimension.name: dimension for dimension in (*_SEEDED, *_FROM_FEEDS)}
 
+# What a fact's `<role>_key` stands for: the dimension, and the column that holds the code.
+_ROLES = {name: (name, name) for name in DIMENSIONS} | {
+    "status": ("status", "status_asof"),
+    "itm_bucket": ("itm_bucket", "rate_itm_bucket"),
+    "hedge_coupon_bucket": ("coupon_bucket", "hedge_coupon_bucket"),
+    "investor": ("investor", "investor_code"),
+    "route": ("route", "route_code"),
+    "facility": ("facility", "facility_code"),
+}
+
+
+def roles_of(fact: Table) -> dict[str, tuple[str, str]]:
+    """For each surrogate key of a fact, its dimension and the column that holds its code."""
+    columns = StructType.fromDDL(fact.columns).names
+    return {role: target for role, target in _ROLES.items() if f"{role}_key" in columns}
+
 
 def seeded(spark: SparkSession, *names: str) -> dict[str, DataFrame]:
     """The named seeded dimensions as every mart holds them, for work that needs no mart."""

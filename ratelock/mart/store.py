@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from ratelock.functions.times import DateRange
+from ratelock.operators.skew import gather_by_date
 from ratelock.operators.timeline import latest
 from ratelock.session import prepare
 from ratelock.sources.feeds import MissingInputError
@@ -193,13 +194,16 @@ class StoredTable:
         else:
             self._rewrite(self._conform(rows), self.partitions() if self.partition else ())
 
-    def replace_dates(self, rows: DataFrame, days: DateRange) -> None:
-        """Make the rows the content of `days`, clearing those without rows and touching no other date."""
+    def replace_dates(self, rows: DataFrame, days: DateRange, gathered: bool = False) -> None:
+        """Make the rows the content of `days`, clearing those without rows and touching no other date.
+
+        Rows that are already `gathered` by date are written without another shuffle.
+        """
         outside = f"Rows for {self.name} lie outside {days.first} to {days.last}"
         checked = F.when(days.covers(self.partition), F.col(self.partition)).otherwise(F.raise_error(outside))
         rows = self._conform(rows).withColumn(self.partition, checked)
         stored = [day for day in self.partitions() if day in days]
-        self._publish(materialize(rows) if stored else rows, stored)
+        self._publish(materialize(rows) if stored else rows, stored, gathered)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet. A row's key must decide its partition."""
@@ -275,9 +279,9 @@ class StoredTable:
     def _saved_rows(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.spark.table(self.name).schema).parquet(f"{folder}/rows")
 
-    def _publish(self, rows: DataFrame, replaced_dates: Collection[date]) -> None:
+    def _publish(self, rows: DataFrame, replaced_dates: Collection[date], gathered: bool = False) -> None:
         """Overwrite with rows that do not read this table. Spark leaves emptied dates, so clear those."""
-        self._write(rows, overwrite=True)
+        self._write(rows, overwrite=True, gathered=gathered)
         if not replaced_dates:
             return
         nothing = ", ".join(["NULL"] * (len(rows.columns) - 1))
@@ -286,10 +290,9 @@ class StoredTable:
             self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nothing} WHERE false")
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
 
-    def _write(self, rows: DataFrame, overwrite: bool) -> None:
-        if self.partition:
-            # Gathers each date into few files, and still splits a date that is too large for one task.
-            rows = rows.hint("rebalance", self.partition)
+    def _write(self, rows: DataFrame, overwrite: bool, gathered: bool = False) -> None:
+        if self.partition and not gathered:
+            rows = gather_by_date(rows, self.partition)
         rows.write.insertInto(self.name, overwrite)
         self.spark.catalog.refreshTable(self.name)
 

@@ -18,11 +18,13 @@ def _all(data_type: str, *names: str) -> str:
 
 
 def _keys(*roles: str) -> str:
-    return ", ".join(f"{role}_key int" for role in roles)
+    """A surrogate key per role, and beside them the codes for which no key was found."""
+    keys = _all("int", *[f"{role}_key" for role in roles])
+    return f"{keys}, unknown_codes struct<{_all('string', *roles)}>"
 
 
 _LOCK_CODES = _all("string", "channel", "product", "purpose")
-_UNKNOWN_CODES = "unknown_codes array<struct<dimension: string, code: string>>"
+_NOTE_ROLES = ("note_structure", "occupancy", "property_type")
 _CREDIT_FACTS = """
     units int, fico int, ltv decimal(8,4), cltv decimal(8,4), dti decimal(8,4),
     jumbo_flag boolean, mi_flag boolean, first_time_homebuyer boolean"""
@@ -99,7 +101,7 @@ SNAPSHOT_FACT = Table(
     "fact_lock_snapshot",
     f"""as_of_date date not null, lock_id string not null, loan_id string,
     {_keys("channel", "product", "purpose", "coupon_bucket", "hedge_coupon_bucket", "status", "itm_bucket")},
-    {_SNAPSHOT_MEASURES}, {_UNKNOWN_CODES}""",
+    {_SNAPSHOT_MEASURES}""",
     key=("as_of_date", "lock_id"),
     partition="as_of_date",
 )
@@ -182,7 +184,7 @@ ELIGIBILITY = Table(
     f"""loan_id string not null, event_type string not null, as_of_ts timestamp not null,
     as_of_date date not null, lock_id string, property_state string,
     {_keys("channel", "product", "purpose", "occupancy", "property_type", "note_structure")},
-    {_CREDIT_FACTS}, llpa_pts {POINTS}, {_UNKNOWN_CODES}""",
+    {_CREDIT_FACTS}, llpa_pts {POINTS}""",
     key=("loan_id", "event_type", "as_of_ts"),
     partition="as_of_date",
 )
@@ -190,10 +192,8 @@ FUNDING = Table(
     "star",
     "fact_funding",
     f"""loan_id string not null, lock_id string, fund_date date not null, lock_date date,
-    {_keys("channel", "product", "purpose", "coupon_bucket", "facility")},
-    {_keys("note_structure", "occupancy", "property_type")}, {_CREDIT_FACTS},
-    funded_upb {USD}, note_rate decimal(8,5), {_all(POINTS, "lock_net_price", "borrower_buy_price")},
-    {_UNKNOWN_CODES}""",
+    {_keys("channel", "product", "purpose", "coupon_bucket", "facility", *_NOTE_ROLES)}, {_CREDIT_FACTS},
+    funded_upb {USD}, note_rate decimal(8,5), {_all(POINTS, "lock_net_price", "borrower_buy_price")}""",
     key=("loan_id",),
     partition="fund_date",
 )
@@ -217,8 +217,7 @@ QUOTE = Table(
     "star",
     "fact_quote",
     f"""loan_id string not null, route_code string not null, quote_ts timestamp not null, quote_date date not null,
-    {_keys("route", "channel", "product", "coupon_bucket")}, net_price_pts {POINTS}, includes_msr boolean,
-    {_UNKNOWN_CODES}""",
+    {_keys("route", "channel", "product", "coupon_bucket")}, net_price_pts {POINTS}, includes_msr boolean""",
     key=("loan_id", "route_code", "quote_ts"),
     partition="quote_date",
 )
@@ -229,7 +228,7 @@ SALE = Table(
     {_keys("investor", "route", "channel", "product", "purpose")},
     {_all(USD, "sold_upb", "file_fee_usd", "pairoff_pnl_usd")},
     {_all(POINTS, "sale_price_pts", "srp_pts", "llpa_pts", "gfee_pts", "msr_fv_pts")},
-    n_advices bigint, servicing_retained boolean, {_UNKNOWN_CODES}""",
+    n_advices bigint, servicing_retained boolean""",
     key=("sale_id",),
     partition="sale_date",
 )

@@ -20,10 +20,9 @@ from ratelock.operators.book import CHANGE_ORDER, STATE_VALUES, resolve_state
 from ratelock.operators.events import first_deliveries
 from ratelock.operators.hedge import with_pairoff_cash
 from ratelock.operators.position import book_side, combine_sides, hedge_side, pt_coverage
-from ratelock.operators.scoring import score_on, with_moneyness
 from ratelock.operators.skew import broadcast_if_small
 from ratelock.operators.timeline import each_step, latest
-from ratelock.operators.valuation import value
+from ratelock.operators.valuation import value_on
 from ratelock.settings import MODEL, PRINT_LIMITS, PrintLimits, PullThroughModel
 from ratelock.sources.files import materialize
 
@@ -92,7 +91,7 @@ def book_spans(
     spans = state_spans(history, CHANGE_ORDER, STATE_VALUES, schedule)
     relevant = spans.where(F.col("state.status").isin(*BOOK_STATUSES) | (F.col("print_no") > 0))
     book = with_lock_terms(relevant.hint("merge"), locks, "print_no", "last_print_no")
-    return value(score_on(with_moneyness(book), grids, schedule.previous_day, model))
+    return value_on(book, grids, schedule.previous_day, model)
 
 
 def unroll(spans: DataFrame, schedule: PrintSchedule) -> DataFrame:

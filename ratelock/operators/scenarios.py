@@ -15,8 +15,8 @@ from ratelock.functions.times import DateRange, end_of, start_of
 from ratelock.operators.hedge import value_lots
 from ratelock.operators.marks import closing_marks
 from ratelock.operators.position import coupon_position, pt_coverage
-from ratelock.operators.scoring import score_on, with_moneyness
-from ratelock.operators.valuation import value
+from ratelock.operators.scoring import score_on
+from ratelock.operators.valuation import value, value_on
 from ratelock.settings import MODEL, PullThroughModel
 
 
@@ -47,7 +47,7 @@ def price_shocks(
     shocked_lots = lots.withColumn("shock_pts", _with_base_case(shocks)).withColumn(
         "mark_price_pts", (F.col("mark_price_pts") + shock).cast(POINTS)
     )
-    valued = value(score_on(with_moneyness(shocked_book), grids, day, model))
+    valued = value_on(shocked_book, grids, day, model)
     net_value = F.col("econ_usd") + F.col("hedge_mtm_usd")
     return (
         coupon_position(valued, value_lots(shocked_lots), "shock_pts")

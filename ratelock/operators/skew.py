@@ -18,6 +18,10 @@ HOT_KEY_ROWS = 20_000
 
 # A key outside the largest thousand holds under 0.1% of the rows, and takes the ordinary path.
 _MAX_HOT_KEYS = 1_000
+
+# Dates are hashed into at least this many slots, which Spark then packs into evenly loaded tasks.
+_MIN_DATE_SLOTS = 256
+
 _SLICE_SECONDS = 600
 _MAX_BROADCAST_BYTES = 10 * 2**20
 
@@ -32,6 +36,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_width(rows), *keys)
 
 
+def gather_by_date(rows: DataFrame, column: str) -> DataFrame:
+    """Bring each date's rows together, to be written as few files. A date too large for one task is split."""
+    return rows.hint("rebalance", max(_MIN_DATE_SLOTS, shuffle_width(rows)), column)
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Send a lookup table to every task if its estimated size allows; otherwise the join shuffles.
 

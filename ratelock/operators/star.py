@@ -74,8 +74,8 @@ def keep_or_assign_keys(rows: DataFrame, stored: DataFrame, identity: Sequence[s
 def with_keys(rows: DataFrame, dimensions: Mapping[str, DataFrame], roles: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Add a `<role>_key` for each role, which names a dimension and the column that holds its code.
 
-    An unknown code gives a null key and keeps its row. `unknown_codes` lists such codes, so that they
-    can be reported from the stored fact; it is null on a row that has none.
+    An unknown code gives a null key and keeps its row. The code itself is kept in `unknown_codes`,
+    so that it can be reported from the stored fact.
     """
     unknown = []
     for role, (dimension, column) in roles.items():
@@ -83,14 +83,14 @@ def with_keys(rows: DataFrame, dimensions: Mapping[str, DataFrame], roles: Mappi
             F.col(f"{dimension}_code").alias(column), F.col(f"{dimension}_key").alias(f"{role}_key")
         )
         rows = rows.join(broadcast_if_small(keys), column, "left")
-        is_unknown = F.col(column).isNotNull() & F.col(f"{role}_key").isNull()
-        unknown.append(F.when(is_unknown, F.struct(F.lit(role).alias("dimension"), F.col(column).alias("code"))))
-    return rows.withColumn("unknown_codes", F.when(F.coalesce(*unknown).isNotNull(), F.array(*unknown)))
+        unknown.append(F.when(F.col(f"{role}_key").isNull(), F.col(column)).alias(role))
+    return rows.withColumn("unknown_codes", F.struct(*unknown))
 
 
 def count_unknown_codes(fact: DataFrame) -> DataFrame:
     """Each code that found no key, with the number of fact rows that carry it."""
-    listed = fact.select(F.inline("unknown_codes")).dropna()
+    codes = fact.select("unknown_codes.*").dropna(how="all")
+    listed = codes.unpivot([], codes.columns, "dimension", "code").dropna()
     return listed.groupBy("dimension", "code").agg(F.count("*").alias("row_count"))
 
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelock.functions.locks import current_price, locked_margin
 from ratelock.functions.money import POINTS, dv01, points_to_usd, usd
 from ratelock.functions.times import DateRange
-from ratelock.operators.book import daily_book
 from ratelock.operators.marks import closing_marks
-from ratelock.operators.scoring import score_daily, with_moneyness
+from ratelock.operators.scoring import score_daily, score_on, with_moneyness
 from ratelock.operators.skew import broadcast_if_small
 from ratelock.settings import MODEL, PullThroughModel
 
@@ -38,11 +39,14 @@ def value(scored: DataFrame) -> DataFrame:
     )
 
 
-def valued_book(
-    locks: DataFrame, history: DataFrame, grids: DataFrame, days: DateRange, model: PullThroughModel = MODEL
-) -> DataFrame:
-    """The daily book, scored on each day's own grid and valued."""
-    return value(score_daily(with_moneyness(daily_book(locks, history, days)), grids, days, model))
+def value_daily(book: DataFrame, grids: DataFrame, days: DateRange, model: PullThroughModel = MODEL) -> DataFrame:
+    """Score and value a daily book, each day on the grid then in force."""
+    return value(score_daily(with_moneyness(book), grids, days, model))
+
+
+def value_on(book: DataFrame, grids: DataFrame, day: date, model: PullThroughModel = MODEL) -> DataFrame:
+    """Score and value book rows, all on the grid in force on one day."""
+    return value(score_on(with_moneyness(book), grids, day, model))
 
 
 def with_day_marks(book: DataFrame, marks: DataFrame, days: DateRange) -> DataFrame:

@@ -19,7 +19,7 @@ from ratelock.operators.eligibility import DECODED, with_note
 from ratelock.operators.hedge import open_lots_by_day
 from ratelock.operators.position import hedge_side
 from ratelock.operators.quality import run_gates
-from ratelock.operators.valuation import refine_durations, valued_book, with_day_marks
+from ratelock.operators.valuation import refine_durations, value_daily, with_day_marks
 from ratelock.plans.defaults import DURATIONS, HISTORY, LAST_CLOSE
 from ratelock.settings import RESTATE_DAYS
 from ratelock.sources.feeds import Feeds
@@ -36,7 +36,7 @@ _RISK_COLUMNS = (
 
 def book_over(feeds: Feeds, days: DateRange) -> DataFrame:
     """The valued book of some days, straight from the feeds."""
-    return valued_book(feeds.locks, feeds.history, feeds.grids, days)
+    return value_daily(daily_book(feeds.locks, feeds.history, days), feeds.grids, days)
 
 
 def _noted_book(feeds: Feeds, days: DateRange) -> DataFrame:

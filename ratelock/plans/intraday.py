@@ -12,10 +12,11 @@ from ratelock.jobs.live_day import LiveDay, log_decisions
 from ratelock.mart import tables
 from ratelock.mart.store import Mart
 from ratelock.operators import decisions, intraday
+from ratelock.operators.book import daily_book
 from ratelock.operators.hedge import marked_lots_by_print, open_lots_by_day, open_lots_by_print
 from ratelock.operators.position import coupon_position, hedge_side
 from ratelock.operators.reports import print_against_close
-from ratelock.operators.valuation import valued_book
+from ratelock.operators.valuation import value_daily
 from ratelock.operators.warehouse import daily_balances, facility_versions
 from ratelock.plans.defaults import LAST_CLOSE, PRINTS
 from ratelock.settings import POLICY, PRINT_LIMITS, HedgePolicy, PrintLimits
@@ -39,7 +40,7 @@ def _prints_and_closes(feeds: Feeds, schedule: PrintSchedule, closes: DateRange)
     history = materialize(intraday.thin_history(feeds.history, schedule))
     spans = intraday.book_spans(feeds.locks, history, feeds.grids, schedule)
     prints = intraday.print_positions(spans, open_lots_by_print(feeds.trades, schedule), schedule)
-    return prints, valued_book(feeds.locks, history, feeds.grids, closes)
+    return prints, value_daily(daily_book(feeds.locks, history, closes), feeds.grids, closes)
 
 
 def stream_event_prints(spark: SparkSession, folder: str) -> DataFrame:

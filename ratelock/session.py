@@ -26,6 +26,7 @@ def _one_machine_defaults(cores: int) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     }
 
 

@@ -23,8 +23,7 @@ def _split_records(lines: DataFrame) -> DataFrame:
 
 
 def _field(position: int) -> Column:
-    text = F.get("fields", position)
-    return F.when(text != "", text)
+    return F.get("fields", position)
 
 
 def infer_schema(lines: DataFrame) -> T.StructType:
