@@ -58,16 +58,16 @@ _SEEDED = (
     ),
     Dimension(
         "status",
-        "is_open boolean, is_hfs boolean, is_terminal boolean",
+        "is_open boolean, is_hfs boolean, is_terminal boolean, status_sort int",
         (
-            ("locked", True, False, False),
-            ("approved", True, False, False),
-            ("ctc", True, False, False),
-            ("scheduled", True, False, False),
-            ("funded", False, True, False),
-            ("fallen_out", False, False, True),
-            ("expired", False, False, True),
-            ("sold", False, False, True),
+            ("locked", True, False, False, 10),
+            ("approved", True, False, False, 20),
+            ("ctc", True, False, False, 30),
+            ("scheduled", True, False, False, 40),
+            ("funded", False, True, False, 50),
+            ("fallen_out", False, False, True, 80),
+            ("expired", False, False, True, 85),
+            ("sold", False, False, True, 90),
         ),
     ),
     Dimension(
@@ -91,8 +91,8 @@ _SEEDED = (
     ),
     Dimension(
         "note_structure",
-        """amortization_type string, arm_index string, arm_margin_bps decimal(8,2), arm_fixed_months int,
-        arm_reset_months int, io_flag boolean, io_term_months int, buydown_type string, buydown_term_months int""",
+        """amortization_type string, arm_index string, arm_margin_bps decimal(8,2), arm_initial_period_mo int,
+        arm_reset_period_mo int, io_flag boolean, io_term_months int, buydown_type string, buydown_term_months int""",
         (
             ("FIX_30", "fixed", None, None, None, None, False, None, "none", None),
             ("FIX_15", "fixed", None, None, None, None, False, None, "none", None),

@@ -59,10 +59,10 @@ def _inherited_terms(events: DataFrame, hot: Sequence[str]) -> DataFrame:
     lookups = links.select(F.col("prior_lock_id").alias("lock_id"), "event_ts", F.col("lock_id").alias("relock_id"))
     filed = salted_join(terms, replaced, "lock_id", hot).unionByName(lookups, allowMissingColumns=True)
     return (
-        OrderedScan("lock_id", *EVENT_ORDER, hot)
+        OrderedScan("lock_id", EVENT_ORDER, hot)
         .with_previous(filed, "inherited", F.col("terms"))
         .where(F.col("relock_id").isNotNull())
-        .select(F.col("relock_id").alias("lock_id"), "inherited")
+        .select(F.col("relock_id").alias("lock_id"), "inherited.*", F.lit(True).alias("is_inherited"))
     )
 
 
@@ -78,14 +78,18 @@ def event_changes(deliveries: DataFrame, *extra_columns: str, hot_rows: int = HO
     """
     events = materialize(first_deliveries(deliveries, *_NEEDED, *extra_columns))
     hot = hot_keys(events, "lock_id", hot_rows)
-    scanned = OrderedScan("lock_id", *EVENT_ORDER, hot).with_previous(events, "own", F.struct(*_TRACKED))
-    before = F.coalesce("own", F.when(F.col("prior_lock_id").isNotNull(), F.col("inherited")))
+    # Having no time, a relock's inherited terms sort ahead of its own events.
+    sequence = events.unionByName(materialize(_inherited_terms(events, hot)), allowMissingColumns=True)
+    previous = F.col("previous")
+    before = F.when(previous["is_inherited"].isNull() | F.col("prior_lock_id").isNotNull(), previous)
 
     def margin(side: str) -> Column:
         return F.col(f"lock_net_{side}") - F.col(f"borrower_buy_{side}")
 
     return (
-        salted_join(scanned, _inherited_terms(events, hot), "lock_id", hot, "left")
+        OrderedScan("lock_id", EVENT_ORDER, hot)
+        .with_previous(sequence, "previous", F.struct(*_TRACKED, "is_inherited"))
+        .where(F.col("is_inherited").isNull())
         .withColumns({f"{stem}_before": before[name] for name, stem in _TRACKED.items()})
         .withColumnsRenamed({name: f"{stem}_after" for name, stem in _TRACKED.items()})
         .withColumn("margin_give_pts", (margin("after") - margin("before")).cast(POINTS))
@@ -96,7 +100,7 @@ def event_changes(deliveries: DataFrame, *extra_columns: str, hot_rows: int = HO
                 "extension_giveaway_usd": _cost_for(["extend"], or_zero("fee_policy_usd") - or_zero("fee_charged_usd")),
             }
         )
-        .drop("own", "inherited")
+        .drop("previous", "is_inherited")
     )
 
 
@@ -132,7 +136,7 @@ def with_concession_counts(candidates: DataFrame, hot_rows: int = HOT_KEY_ROWS)
     """Add how many concessions the lock has had, up to and including each of the `concessions` rows."""
     candidates = materialize(candidates)
     conceded = F.col("soft_fallout_ind")
-    scan = OrderedScan("lock_id", *EVENT_ORDER, hot_keys(candidates, "lock_id", hot_rows))
+    scan = OrderedScan("lock_id", EVENT_ORDER, hot_keys(candidates, "lock_id", hot_rows))
     counted = scan.with_earlier_count(candidates, "n_concessions", conceded)
     return counted.withColumn("n_concessions", F.col("n_concessions") + conceded.cast("long"))
 

@@ -1,18 +1,20 @@
-"""Joins and ordered scans that stay parallel when one key holds a large share of the rows.
+"""Spreading work evenly when one key or date holds a large share of the rows.
 
-These are for work that cannot be reduced before the shuffle. Results never depend on which keys
-are treated as hot; only the spread of the work does.
+This is for work that cannot be reduced before the shuffle. Results never depend on which keys are
+treated as hot, or on whether a table is broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelock.functions.money import or_zero
+from ratelock.sources.files import materialize
 
 HOT_KEY_ROWS = 20_000
 
@@ -22,7 +24,6 @@ _MAX_HOT_KEYS = 1_000
 # Dates are hashed into at least this many slots, which Spark then packs into evenly loaded tasks.
 _MIN_DATE_SLOTS = 256
 
-_SLICE_SECONDS = 600
 _MAX_BROADCAST_BYTES = 10 * 2**20
 
 
@@ -69,23 +70,20 @@ def salted_join(many: DataFrame, one: DataFrame, key: str, hot: Sequence, how: s
 
 @dataclass(frozen=True)
 class OrderedScan:
-    """Looks back over the earlier rows of each key, in the order of `moment`, then `tie_breaker`.
+    """Looks back over the earlier rows of each key.
 
-    A hot key is cut into ten-minute slices that are scanned apart. Each slice is then topped up
-    with a summary of the slices before it, which takes one row per slice.
+    The rows of `hot` keys are cut into even ranges of the order, which are scanned apart. Each range
+    is then topped up with a summary of the ranges before it.
     """
 
     key: str
-    moment: str
-    tie_breaker: str
+    order: Sequence[str]
     hot: Sequence = ()
 
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the last non-null `value` among each row's earlier rows."""
-        position = F.when(value.isNotNull(), F.struct(self.moment, self.tie_breaker))
-        return self._scan(
-            rows, name, value, lambda v: F.last(v, ignorenulls=True), F.max_by(value, position), F.coalesce
-        )
+        last_value = F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
+        return self._scan(rows, name, value, partial(F.last, ignorenulls=True), last_value, F.coalesce)
 
     def with_earlier_count(self, rows: DataFrame, name: str, condition: Column) -> DataFrame:
         """Add the number of earlier rows that meet a condition."""
@@ -99,28 +97,26 @@ class OrderedScan:
         name: str,
         value: Column,
         accumulate: Callable[[Column], Column],
-        slice_summary: Column,
+        range_summary: Column,
         combine: Callable[..., Column],
     ) -> DataFrame:
         earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-        in_order = earlier.orderBy(self.moment, self.tie_breaker)
+        in_order = earlier.orderBy(*self.order)
+        is_hot = F.col(self.key).isin(list(self.hot)).eqNullSafe(True)
+        scanned = rows.where(~is_hot).withColumn(name, combine(accumulate(value).over(in_order.partitionBy(self.key))))
         if not self.hot:
-            return rows.withColumn(name, combine(accumulate(value).over(in_order.partitionBy(self.key))))
-
-        is_hot = F.col(self.key).isin(*self.hot)
-        piece = [self.key, "time_slice"]
-        sliced = rows.withColumn(
-            "time_slice", F.when(is_hot, F.floor(F.unix_seconds(self.moment) / _SLICE_SECONDS)).otherwise(0)
-        )
-        from_earlier_slices = accumulate(F.col("summary")).over(earlier.partitionBy(self.key).orderBy("time_slice"))
-        carried = (
-            sliced.where(is_hot)
-            .groupBy(*piece)
-            .agg(slice_summary.alias("summary"))
-            .select(*piece, from_earlier_slices.alias("carried"))
-        )
-        return (
-            sliced.withColumn(name, accumulate(value).over(in_order.partitionBy(*piece)))
-            .join(carried, piece, "left")
+            return scanned
+
+        # Range bounds come from a sample. Stored, the ranges are the same for both readers and any retry.
+        in_ranges = rows.where(is_hot).repartitionByRange(shuffle_width(rows), self.key, *self.order)
+        ranged = materialize(in_ranges.withColumn("range_no", F.spark_partition_id()))
+        piece = [self.key, "range_no"]
+        from_earlier_ranges = accumulate(range_summary).over(earlier.partitionBy(self.key).orderBy("range_no"))
+        # At most a row per range and one more per hot key.
+        carried = F.broadcast(ranged.groupBy(*piece).agg(from_earlier_ranges.alias("carried")))
+        return scanned.unionByName(
+            ranged.repartitionById(shuffle_width(rows), "range_no")
+            .withColumn(name, accumulate(value).over(in_order.partitionBy(*piece)))
+            .join(carried, piece)
             .select(*rows.columns, combine(F.col(name), F.col("carried")).alias(name))
         )

@@ -6,7 +6,8 @@ WITH seeds AS (
         ('itm_bucket', ['itm_deep', 'itm', 'atm', 'otm', 'otm_deep']),
         ('occupancy', ['primary', 'second', 'investment']),
         ('property_type', ['sfr', 'pud', 'condo', 'coop', '2_4_unit', 'manufactured', 'attached']),
-        ('note_structure', ['FIX_30', 'FIX_15', 'ARM_5_6_SOFR', 'ARM_7_6_SOFR', 'FIX_30_IO10', 'FIX_30_BD21', 'FIX_30_BD10'])
+        ('note_structure', ['FIX_30', 'FIX_15', 'ARM_5_6_SOFR', 'ARM_7_6_SOFR', 'FIX_30_IO10', 'FIX_30_BD21',
+            'FIX_30_BD10'])
     ) AS lists(dimension, codes)
 ), seen(dimension, code) AS (
     SELECT 'product', product FROM rate_locks

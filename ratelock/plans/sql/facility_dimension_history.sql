@@ -1,6 +1,7 @@
 WITH daily AS (
     SELECT facility_code, fund_date AS effective_from,
-        arg_max({committed_capacity: committed_capacity, advance_rate: advance_rate, spread_bps: spread_bps}, draw_id) AS terms
+        arg_max({committed_capacity: committed_capacity, advance_rate: advance_rate, spread_bps: spread_bps}, draw_id)
+            AS terms
     FROM warehouse_draws
     WHERE committed_capacity IS NOT NULL AND advance_rate IS NOT NULL AND spread_bps IS NOT NULL
     GROUP BY ALL

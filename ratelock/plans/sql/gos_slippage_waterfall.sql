@@ -1,6 +1,7 @@
 -- uses: sold_loans
 WITH summed AS (
-    SELECT date_trunc('month', sale_date)::DATE AS sale_month, channel, sum(sold_upb) AS upb, sum(slippage_usd) AS slippage, [
+    SELECT date_trunc('month', sale_date)::DATE AS sale_month, channel, sum(sold_upb) AS upb,
+        sum(slippage_usd) AS slippage, [
         round(sum(sold_upb * (sale_price_pts - lock_net_price)) * 0.01, 2),
         round(sum(sold_upb * srp_pts) * 0.01, 2),
         -round(sum(sold_upb * llpa_pts) * 0.01, 2),
@@ -11,7 +12,8 @@ WITH summed AS (
     WHERE slippage_usd IS NOT NULL
     GROUP BY ALL
 ), steps AS (
-    SELECT *, list_append(causes, slippage - list_sum(causes)) AS amounts, unnest(range(1, 9))::INT AS step_no FROM summed
+    SELECT *, list_append(causes, slippage - list_sum(causes)) AS amounts,
+        unnest(range(1, 9))::INT AS step_no FROM summed
 )
 SELECT sale_month, channel, step_no,
     ['price', 'srp', 'llpa', 'fees', 'carry', 'nim', 'hedge', 'rounding'][step_no] AS step_name,

@@ -4,7 +4,8 @@ WITH breaches AS (
         WHEN tba_short_upb < 0.7 * hedgeable_upb OR tba_short_upb > 1.2 * hedgeable_upb THEN 'COVERAGE'
         WHEN least(book_dv01_usd, hedge_dv01_usd) > 0 AND abs(book_dv01_usd - hedge_dv01_usd) > 0.05 * book_dv01_usd
             THEN 'NET_DV01' END AS reason,
-        if(reason = 'COVERAGE', hedgeable_upb - tba_short_upb, tba_short_upb * (book_dv01_usd - hedge_dv01_usd) / hedge_dv01_usd)
+        if(reason = 'COVERAGE', hedgeable_upb - tba_short_upb,
+            tba_short_upb * (book_dv01_usd - hedge_dv01_usd) / hedge_dv01_usd)
             AS gap
     FROM intraday_print_job p JOIN intraday_attribution a USING (print_ts)
     WHERE basis = 'last_print' AND coupon_bucket IS NOT NULL AND reason IS NOT NULL

@@ -9,7 +9,8 @@ WITH comparisons AS (
         if(state.status = 'sold', -o.econ_usd, 0) AS pnl_sale,
         if(o.lock_id IS NULL, n.econ_usd, 0) AS pnl_new_locks,
         if(NOT state.in_book AND state.status <> 'sold', -o.econ_usd, 0) AS pnl_fallout,
-        round(o.current_upb * (1 - o.pt) * (o.price - o.buy) * if(n.is_funded > o.is_funded, 0.01, 0), 2) AS pnl_fund_pt_stepup,
+        round(o.current_upb * (1 - o.pt) * (o.price - o.buy) * if(n.is_funded > o.is_funded, 0.01, 0), 2)
+            AS pnl_fund_pt_stepup,
         round(o.current_upb * o.pt * (n.price - o.price) * 0.01, 2) AS pnl_market,
         round(o.current_upb * (n.pt - o.pt) * (n.price - n.buy) * if(n.is_funded, 0, 0.01), 2) AS pnl_pt_revision,
         round(n.current_upb * n.pt * (o.buy - n.buy) * 0.01, 2) AS pnl_renego,

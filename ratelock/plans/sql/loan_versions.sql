@@ -10,6 +10,7 @@ WITH daily AS (
 ), changes AS (
     FROM daily QUALIFY facts IS DISTINCT FROM lag(facts) OVER (PARTITION BY loan_id ORDER BY effective_from)
 )
-SELECT loan_id, effective_from, lead(effective_from) OVER (PARTITION BY loan_id ORDER BY effective_from) AS effective_to,
+SELECT loan_id, effective_from, lead(effective_from) OVER (PARTITION BY loan_id ORDER BY effective_from)
+    AS effective_to,
     effective_to IS NULL AS is_current, facts.*
 FROM changes

@@ -1,8 +1,10 @@
 -- uses: dimension_keys
 WITH decoded AS (
     SELECT DISTINCT loan_id, as_of_ts, lock_id, fico, ltv, llpa_pts,
-        (SELECT code FROM dimension_keys WHERE dimension = 'note_structure' AND code = note_structure) AS note_structure_code,
-        (SELECT code FROM dimension_keys WHERE dimension = 'property_type' AND code = property_type) AS property_type_code,
+        (SELECT code FROM dimension_keys WHERE dimension = 'note_structure' AND code = note_structure)
+            AS note_structure_code,
+        (SELECT code FROM dimension_keys WHERE dimension = 'property_type' AND code = property_type)
+            AS property_type_code,
         (SELECT code FROM dimension_keys WHERE dimension = 'occupancy' AND code = occupancy) AS occupancy_code
     FROM loan_eligibility
     WHERE event_type = 'lock'

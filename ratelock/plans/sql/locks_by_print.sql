@@ -24,7 +24,8 @@ SELECT r.*, if(is_funded, 1, coalesce(leaf.rate, parent.rate, 0.75))::DECIMAL(8,
     round(current_upb * pt * coalesce(if(leaf.rate IS NULL, parent.eff_duration, leaf.eff_duration), 5.2) * 0.0001, 2)
         AS book_dv01_usd
 FROM (
-    FROM resolved JOIN moneyness_buckets ON coalesce(price - lock_price, 1) > low AND coalesce(price - lock_price, 1) <= high
+    FROM resolved JOIN moneyness_buckets
+        ON coalesce(price - lock_price, 1) > low AND coalesce(price - lock_price, 1) <= high
 ) r
 LEFT JOIN last_night_cells leaf USING (status, channel, purpose, product, rate_itm_bucket)
 LEFT JOIN (FROM last_night_cells WHERE rate_itm_bucket IS NULL) parent USING (status, channel, purpose, product)

@@ -16,6 +16,7 @@ FROM days d
 ASOF JOIN prints before ON before.series_id = d.series_id AND before.obs_date <= d.calendar_date
 ASOF JOIN prints after ON after.series_id = d.series_id AND after.obs_date >= d.calendar_date
 JOIN (
-    SELECT series_id, pull ->> 'native_frequency' AS native_frequency, pull ->> 'interpolate_daily' AS interpolate FROM series
+    SELECT series_id, pull ->> 'native_frequency' AS native_frequency,
+        pull ->> 'interpolate_daily' AS interpolate FROM series
 ) s ON s.series_id = d.series_id
 WHERE is_observed OR s.interpolate = 'true'

@@ -3,7 +3,8 @@ WITH loans AS (
     SELECT date_trunc('month', sale_date)::DATE AS sale_month, date_trunc('month', lock_date)::DATE AS lock_month,
         channel, product, purpose, funded_upb, gos_usd,
         locked_margin_pts::DOUBLE * 100 AS locked_margin_bps, slippage_pts * 100 AS slippage_bps,
-        10000 * pairoff_pnl_usd / nullif(sold_upb, 0) AS hedge_bps, 10000 * carry_usd / nullif(sold_upb, 0) AS carry_bps,
+        10000 * pairoff_pnl_usd / nullif(sold_upb, 0) AS hedge_bps,
+            10000 * carry_usd / nullif(sold_upb, 0) AS carry_bps,
         srp_pts::DOUBLE * 100 AS srp_bps
     FROM sold_loans
 )

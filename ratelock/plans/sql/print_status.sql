@@ -6,7 +6,8 @@ WITH desk AS (
     GROUP BY ALL
 ), jumps AS (
     SELECT m.print_ts, bool_or(abs(m.tba_price_pts - before.tba_price_pts) >= 0.25) AS jumped
-    FROM marks_by_print m JOIN marks_by_print before ON before.print_ts = m.previous_ts AND before.coupon_bucket = m.coupon_bucket
+    FROM marks_by_print m JOIN marks_by_print before
+        ON before.print_ts = m.previous_ts AND before.coupon_bucket = m.coupon_bucket
     GROUP BY ALL
 ), arrivals AS (
     SELECT print_ts, 10 * sum(upb * late_arrival_ind::INT) > sum(upb) AS is_late FROM stream_event_prints GROUP BY ALL
@@ -18,5 +19,6 @@ SELECT print_ts,
     ], lambda code: code IS NOT NULL) AS trigger_codes,
     CASE WHEN is_dirty THEN 'FAIL' WHEN len(trigger_codes) > 0 THEN 'WARN' ELSE 'OK' END AS status,
     is_late IS TRUE AS provisional, pt_coverage, net_dv01_pct
-FROM intraday_attribution LEFT JOIN desk USING (print_ts) LEFT JOIN jumps USING (print_ts) LEFT JOIN arrivals USING (print_ts)
+FROM intraday_attribution LEFT JOIN desk USING (print_ts) LEFT JOIN jumps USING (print_ts) LEFT JOIN arrivals
+    USING (print_ts)
 WHERE basis = 'last_print'

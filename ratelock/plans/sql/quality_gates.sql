@@ -7,7 +7,8 @@ WITH counted AS (
     GROUP BY ALL
 ), figures AS (
     SELECT c.as_of_date,
-        unnest(['gate_row_count', 'gate_upb', 'gate_pt_range', 'gate_default_share', 'gate_ptwlv_shock', 'gate_coverage'])
+        unnest(['gate_row_count', 'gate_upb', 'gate_pt_range', 'gate_default_share', 'gate_ptwlv_shock',
+            'gate_coverage'])
             AS gate,
         unnest([n_rows, n_bad_upb, n_bad_pt, default_share,
             abs(today.locked_ptwlv / nullif(yesterday.locked_ptwlv, 0) - 1), today.pt_coverage]) AS observed

@@ -2,7 +2,8 @@
 -- The resolved locks as known at the last close and at each of the twelve month ends before it.
 WITH known AS (
     SELECT s.as_of_date, s.status_asof, l.*,
-        (SELECT min(fund_ts) FROM funded_loans f WHERE f.lock_id = l.lock_id AND fund_ts::DATE <= s.as_of_date) AS fund_ts
+        (SELECT min(fund_ts) FROM funded_loans f WHERE f.lock_id = l.lock_id AND fund_ts::DATE <= s.as_of_date)
+            AS fund_ts
     FROM lock_state_by_day s JOIN rate_locks l USING (lock_id)
     WHERE s.as_of_date = last_day(s.as_of_date) AND s.as_of_date >= DATE '2025-06-30'
 ), featured AS (

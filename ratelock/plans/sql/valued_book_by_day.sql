@@ -14,7 +14,8 @@ WITH book AS (
     SELECT b.*,
         CASE WHEN is_funded THEN 'funded' WHEN leaf.pt_forecast IS NOT NULL THEN 'leaf'
             WHEN parent.pt_forecast IS NOT NULL THEN 'parent' ELSE 'default' END AS pt_source,
-        if(is_funded, 1, least(greatest(coalesce(leaf.pt_forecast, parent.pt_forecast, 0.75), 0.05), 0.99))::DECIMAL(8, 6)
+        if(is_funded, 1, least(greatest(coalesce(leaf.pt_forecast, parent.pt_forecast, 0.75), 0.05), 0.99))::DECIMAL(8,
+            6)
             AS pt_forecast,
         coalesce(if(pt_source = 'leaf', leaf.n_locks, parent.n_locks), 0) AS pt_n,
         if(pt_source = 'leaf', leaf.eff_duration, parent.eff_duration) AS cell_duration
@@ -23,7 +24,8 @@ WITH book AS (
         JOIN moneyness_buckets m ON coalesce(price_move_pts, 1) > m.low AND coalesce(price_move_pts, 1) <= m.high
     ) b
     LEFT JOIN cells leaf USING (pt_grid_date, status_asof, channel, purpose, product, rate_itm_bucket)
-    LEFT JOIN (FROM cells WHERE rate_itm_bucket IS NULL) parent USING (pt_grid_date, status_asof, channel, purpose, product)
+    LEFT JOIN (FROM cells WHERE rate_itm_bucket IS NULL) parent
+        USING (pt_grid_date, status_asof, channel, purpose, product)
 )
 SELECT *,
     coalesce(cell_duration, 5.2) AS loan_eff_duration,

@@ -8,7 +8,8 @@ WITH states AS (
 ), due AS (
     SELECT print_ts, facility_code, count(*) AS n, sum(upb) AS upb
     FROM states
-    WHERE status IN ('ctc', 'scheduled') AND expected_fund_ts > print_ts AND expected_fund_ts <= print_ts + INTERVAL 4 HOUR
+    WHERE status IN ('ctc', 'scheduled') AND expected_fund_ts > print_ts
+        AND expected_fund_ts <= print_ts + INTERVAL 4 HOUR
     GROUP BY ALL
 ), lines AS (
     SELECT t.print_ts, b.facility_code, b.available - (

@@ -19,7 +19,8 @@ WITH shocked AS (
         ON coalesce(price_move_pts + shock_pts, 1) > low AND coalesce(price_move_pts + shock_pts, 1) <= high
     ) s
     LEFT JOIN cells leaf USING (pt_grid_date, status_asof, channel, purpose, product, rate_itm_bucket)
-    LEFT JOIN (FROM cells WHERE rate_itm_bucket IS NULL) parent USING (pt_grid_date, status_asof, channel, purpose, product)
+    LEFT JOIN (FROM cells WHERE rate_itm_bucket IS NULL) parent
+        USING (pt_grid_date, status_asof, channel, purpose, product)
 ), summed AS (
     SELECT shock_pts, coupon_bucket,
         coalesce(sum(round(w, 2)) FILTER (NOT is_funded), 0) AS locked_ptwlv,

@@ -1,12 +1,13 @@
 """Hot keys are split without changing any result, and scans read no more than they need."""
 
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import functions as F
 
 from ratelock.operators.events import concessions, event_changes, with_concession_counts
 from ratelock.operators.outcomes import resolved_locks
-from ratelock.operators.skew import hot_keys, salted_join
+from ratelock.operators.skew import OrderedScan, broadcast_if_small, hot_keys, salted_join
 from ratelock.plans import book, position
 from tests.support import assert_same_rows, physical_plan
 
@@ -27,7 +28,15 @@ def test_a_key_with_a_third_of_the_rows_is_joined_in_many_tasks(spark):
     assert max(per_task) < 10_000
 
 
-def test_event_order_holds_across_the_slices_of_a_hot_lock(awkward):
+def test_a_key_with_a_third_of_the_rows_is_scanned_in_many_tasks_even_at_one_instant(spark):
+    rows = skewed_rows(spark).withColumn("moment", F.lit(0))
+    scanned = OrderedScan("key", ("moment", "id"), [0]).with_previous(rows, "previous", F.col("id"))
+    found = scanned.withColumn("task", F.spark_partition_id()).collect()
+    assert {row.id: row.previous for row in found} == {n: n - 1 if 0 < n < 10_000 else None for n in range(30_000)}
+    assert max(Counter(row.task for row in found if row.key == 0).values()) < 2_500
+
+
+def test_event_order_holds_across_the_ranges_of_a_hot_lock(awkward):
     assert len(hot_keys(awkward.events, "lock_id", min_rows=3)) > 10
     sliced, whole = event_changes(awkward.events, hot_rows=3), event_changes(awkward.events)
     assert_same_rows(sliced, whole)
@@ -39,6 +48,14 @@ def test_salting_leaves_the_resolved_locks_unchanged(awkward):
     assert_same_rows(resolved_locks(*inputs, hot_rows=5), resolved_locks(*inputs))
 
 
+def test_only_a_small_lookup_is_broadcast(spark):
+    def joined_to(n_rows: int) -> str:
+        return physical_plan(spark.range(10**9).join(broadcast_if_small(spark.range(n_rows)), "id", "left"))
+
+    assert "BroadcastHashJoin" in joined_to(1_000)
+    assert "BroadcastHashJoin" not in joined_to(10**8)
+
+
 def test_the_position_reads_the_history_once_and_only_the_columns_it_needs(spark, awkward_folder):
     plan = physical_plan(position.daily_position(spark, awkward_folder))
     (history_scan,) = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "change_seq" in line]
