@@ -187,6 +187,11 @@ class StoredTable:
         """Add rows as they are."""
         self._write(self._conform(rows), overwrite=False)
 
+    def append_wider(self, rows: DataFrame) -> None:
+        """Add rows together with whichever of their columns the table lacks."""
+        self.add_columns(rows.schema)
+        self.append(rows)
+
     def replace(self, rows: DataFrame) -> None:
         """Make the rows, which may be derived from this table, its whole content."""
         if self.is_new():

@@ -17,7 +17,7 @@ from ratelock.operators.marks import closing_marks
 from ratelock.operators.position import coupon_position, pt_coverage
 from ratelock.operators.scoring import score_on
 from ratelock.operators.valuation import value, value_on
-from ratelock.settings import MODEL, PullThroughModel
+from ratelock.settings import MODEL, VOLUME_RESPONSE, PullThroughModel, VolumeResponse
 
 
 def _with_base_case(moves: Sequence[Decimal]) -> Column:
@@ -67,11 +67,22 @@ def price_shocks(
     )
 
 
-def lock_run_rates(locks: DataFrame, marks: DataFrame, window: DateRange) -> DataFrame:
+def _slope_near_prior(y: Column, x: Column, prior: VolumeResponse) -> Column:
+    """Aggregate slope of y on x, drawn toward the prior as far as the scatter leaves it in doubt."""
+    sxx, sxy = F.regr_sxx(y, x), F.regr_sxy(y, x)
+    scatter = F.try_divide(F.regr_syy(y, x) - F.try_divide(sxy * sxy, sxx), F.regr_count(y, x) - 2)
+    pull = scatter / prior.spread**2
+    return F.coalesce(F.try_divide(sxy + pull * prior.per_point, sxx + pull), F.lit(prior.per_point))
+
+
+def lock_run_rates(
+    locks: DataFrame, marks: DataFrame, window: DateRange, prior: VolumeResponse = VOLUME_RESPONSE
+) -> DataFrame:
     """Per channel: daily lock volume, its margin, and how that volume responds to a better price.
 
     The sheet follows the market, so past market moves stand in for sheet moves. `volume_response` is
-    the slope of log daily volume on the day's mean price change, and 0 unless that slope is positive.
+    the slope of log daily volume on the day's mean price change, blended with the desk's prior and
+    never below 0.
     """
     price = F.col("tba_price_pts")
     market = (
@@ -85,13 +96,14 @@ def lock_run_rates(locks: DataFrame, marks: DataFrame, window: DateRange) -> Dat
         .groupBy("channel", F.to_date("lock_ts").alias("as_of_date"))
         .agg(total("original_upb").alias("upb"), weighted_mean(locked_margin(), "original_upb").alias("margin"))
     )
+    response = _slope_near_prior(F.log("upb"), F.col("market_change"), prior)
     return (
         daily.join(market, "as_of_date", "left")
         .groupBy("channel")
         .agg(
             (F.sum("upb") / len(window)).cast("double").alias("daily_upb"),
             weighted_mean("margin", "upb").alias("margin_pts"),
-            F.greatest(F.regr_slope(F.log("upb"), "market_change"), F.lit(0.0)).alias("volume_response"),
+            F.greatest(response, F.lit(0.0)).alias("volume_response"),
         )
     )
 

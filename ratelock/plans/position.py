@@ -20,7 +20,7 @@ from ratelock.operators.metrics import position_metrics
 from ratelock.operators.position import check_policy, coupon_position, desk_position, hedge_targets
 from ratelock.plans.book import book_over
 from ratelock.plans.defaults import HISTORY, LAST_CLOSE, POLICIES, PRICE_SHOCKS, SHEET_MOVES
-from ratelock.settings import HedgePolicy
+from ratelock.settings import VOLUME_RESPONSE, HedgePolicy, VolumeResponse
 from ratelock.sources.feeds import Feeds
 
 
@@ -114,9 +114,10 @@ def what_if_rate_sheet(
     day: date = LAST_CLOSE,
     moves: Sequence[Decimal] = SHEET_MOVES,
     run_rate_days: int = 90,
+    prior: VolumeResponse = VOLUME_RESPONSE,
 ) -> DataFrame:
     """Each channel's lock volume, margin and fallout if the rate sheet were moved."""
     feeds = Feeds(spark, folder)
-    run_rates = scenarios.lock_run_rates(feeds.locks, feeds.marks, DateRange.ending(day, run_rate_days - 1))
+    run_rates = scenarios.lock_run_rates(feeds.locks, feeds.marks, DateRange.ending(day, run_rate_days - 1), prior)
     book = daily_book(feeds.locks, feeds.history, DateRange.ending(day))
     return scenarios.sheet_moves(book, run_rates, feeds.grids, day, moves)

@@ -57,10 +57,22 @@ class PrintLimits:
     reconcile_tolerance: Decimal = Decimal("0.01")
 
 
+@dataclass(frozen=True)
+class VolumeResponse:
+    """The desk's prior for the rise in log lock volume per point of better price, and its doubt about it.
+
+    The defaults are an assumption: about a tenth more volume for an eighth of a point.
+    """
+
+    per_point: float = 0.8
+    spread: float = 0.25
+
+
 MODEL = PullThroughModel()
 GATES = GateLimits()
 POLICY = HedgePolicy()
 PRINT_LIMITS = PrintLimits()
+VOLUME_RESPONSE = VolumeResponse()
 
 # Days before the close that each night rebuilds, to take in late history.
 RESTATE_DAYS = 5

@@ -6,6 +6,7 @@ import pytest
 from ratelock.functions.times import DateRange
 from ratelock.plans import book, position
 from ratelock.plans.sql import statements
+from ratelock.settings import VolumeResponse
 from tests.made_up import cell, change, lock, mark, trade
 from tests.support import assert_same_rows, duckdb_over, only_row, rows_by
 
@@ -152,6 +153,11 @@ def test_a_better_sheet_brings_volume_at_a_thinner_margin_and_tempts_open_locks(
     assert by_move("open_econ_change_usd") == [630, 0, -1_260]
 
 
+def test_without_market_history_volume_follows_the_prior(spark, deliver):
+    projected = position.what_if_rate_sheet(spark, deliver(rate_locks=[lock("a")]).folder, prior=VolumeResponse(2))
+    assert {row.volume_response for row in projected.collect()} == {2}
+
+
 def test_an_unmoved_sheet_reproduces_the_open_book(spark, awkward_folder):
     unmoved = position.what_if_rate_sheet(spark, awkward_folder).where("sheet_move_pts = 0").collect()
     sheet = only_row(position.morning_sheet(spark, awkward_folder))

@@ -107,9 +107,8 @@ def test_columns_are_added_without_rewriting_and_types_never_change(mart, reopen
     table = mart.table(DATED)
     table.append(rows(("old", 1, 1)))
     stored = files_of(table, 1)
+    table.append_wider(rows(("new", 2, 1)).selectExpr("*", "' ☃\\n' AS note"))
     table.add_columns("n int, note string")
-    table.add_columns("note string")
-    table.append(rows(("new", 2, 1)).selectExpr("*", "' ☃\\n' AS note"))
     assert files_of(table, 1) == stored
 
     wider = replace(DATED, columns=f"{DATED.columns}, note string")
