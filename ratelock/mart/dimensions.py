@@ -134,9 +134,8 @@ _ROLES = {name: (name, name) for name in DIMENSIONS} | {
 
 
 def roles_of(fact: Table) -> dict[str, tuple[str, str]]:
-    """For each surrogate key of a fact, its dimension and the column that holds its code."""
-    columns = StructType.fromDDL(fact.columns).names
-    return {role: target for role, target in _ROLES.items() if f"{role}_key" in columns}
+    """For each surrogate key of a fact, in the fact's order: its dimension and the column with its code."""
+    return {role: _ROLES[role] for role in StructType.fromDDL(fact.columns)["unknown_codes"].dataType.names}
 
 
 def seeded(spark: SparkSession, *names: str) -> dict[str, DataFrame]:

@@ -207,8 +207,7 @@ class StoredTable:
         outside = f"Rows for {self.name} lie outside {days.first} to {days.last}"
         checked = F.when(days.covers(self.partition), F.col(self.partition)).otherwise(F.raise_error(outside))
         rows = self._conform(rows).withColumn(self.partition, checked)
-        stored = [day for day in self.partitions() if day in days]
-        self._publish(materialize(rows) if stored else rows, stored, gathered)
+        self._publish(rows, [day for day in self.partitions() if day in days], gathered)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet. A row's key must decide its partition."""
@@ -274,7 +273,7 @@ class StoredTable:
     def finish_stopped_rewrite(self) -> None:
         """Copy in the rows that a stopped job had saved. Its folder stays, marked as finished."""
         for saved in children(self.spark, self._pending):
-            if children(self.spark, f"{saved}/ready") and not exists(self.spark, f"{saved}/finished"):
+            if any(children(self.spark, f"{saved}/ready")) and not exists(self.spark, f"{saved}/finished"):
                 self.spark.catalog.refreshTable(self.name)
                 rows = self._saved_rows(saved)
                 _, dates = self._narrowed(self.read(), rows, rows.select(*self.key))
@@ -285,15 +284,17 @@ class StoredTable:
         return self.spark.read.schema(self.spark.table(self.name).schema).parquet(f"{folder}/rows")
 
     def _publish(self, rows: DataFrame, replaced_dates: Collection[date], gathered: bool = False) -> None:
-        """Overwrite with rows that do not read this table. Spark leaves emptied dates, so clear those."""
+        """Overwrite. Spark skips a date that gets no rows, so one whose old files survive is cleared after."""
+        old_file_of = {
+            day: next(children(self.spark, f"{self.path}/{self.partition}={day}"), None) for day in replaced_dates
+        }
         self._write(rows, overwrite=True, gathered=gathered)
-        if not replaced_dates:
-            return
         nothing = ", ".join(["NULL"] * (len(rows.columns) - 1))
-        for day in sorted(set(replaced_dates) - set(self._dates_of(rows))):
-            partition = f"PARTITION ({self.partition} = DATE '{day}')"
-            self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nothing} WHERE false")
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
+        for day, old_file in old_file_of.items():
+            if old_file and exists(self.spark, old_file):
+                partition = f"PARTITION ({self.partition} = DATE '{day}')"
+                self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nothing} WHERE false")
+                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
 
     def _write(self, rows: DataFrame, overwrite: bool, gathered: bool = False) -> None:
         if self.partition and not gathered:

@@ -59,7 +59,7 @@ def _inherited_terms(events: DataFrame, hot: Sequence[str]) -> DataFrame:
     lookups = links.select(F.col("prior_lock_id").alias("lock_id"), "event_ts", F.col("lock_id").alias("relock_id"))
     filed = salted_join(terms, replaced, "lock_id", hot).unionByName(lookups, allowMissingColumns=True)
     return (
-        OrderedScan("lock_id", EVENT_ORDER, hot)
+        OrderedScan("lock_id", (*EVENT_ORDER, "relock_id"), hot)
         .with_previous(filed, "inherited", F.col("terms"))
         .where(F.col("relock_id").isNotNull())
         .select(F.col("relock_id").alias("lock_id"), "inherited.*", F.lit(True).alias("is_inherited"))
@@ -77,7 +77,8 @@ def event_changes(deliveries: DataFrame, *extra_columns: str, hot_rows: int = HO
     compared with the lock that it replaces.
     """
     events = materialize(first_deliveries(deliveries, *_NEEDED, *extra_columns))
-    hot = hot_keys(events, "lock_id", hot_rows)
+    named_locks = events.select(F.explode(F.array("lock_id", "prior_lock_id")).alias("lock_id")).dropna()
+    hot = hot_keys(named_locks, "lock_id", hot_rows)
     # Having no time, a relock's inherited terms sort ahead of its own events.
     sequence = events.unionByName(materialize(_inherited_terms(events, hot)), allowMissingColumns=True)
     previous = F.col("previous")
@@ -176,23 +177,21 @@ def _chain_roots(links: DataFrame) -> DataFrame:
             F.lit(False).alias("is_rooted"),
         )
     )
-    unrooted = None
+    n_unrooted = None
     while True:
+        unrooted = reach.where(~F.col("is_rooted"))
+        n_before, n_unrooted = n_unrooted, unrooted.count()
+        if n_unrooted in (0, n_before):
+            return reach
+        hot = hot_keys(unrooted, "ancestor") if n_unrooted > HOT_KEY_ROWS else []
         above = reach.toDF("ancestor", "next_ancestor", "next_steps", "next_is_rooted")
-        advanced = (
-            reach.where(~F.col("is_rooted"))
-            .join(above, "ancestor", "left")
-            .select(
-                "lock_id",
-                F.coalesce("next_ancestor", "ancestor").alias("ancestor"),
-                (F.col("steps") + or_zero("next_steps")).alias("steps"),
-                F.coalesce("next_is_rooted", F.lit(True)).alias("is_rooted"),
-            )
+        advanced = salted_join(unrooted, above, "ancestor", hot, "left").select(
+            "lock_id",
+            F.coalesce("next_ancestor", "ancestor").alias("ancestor"),
+            (F.col("steps") + or_zero("next_steps")).alias("steps"),
+            F.coalesce("next_is_rooted", F.lit(True)).alias("is_rooted"),
         )
         reach = materialize(reach.where("is_rooted").unionByName(advanced))
-        before, unrooted = unrooted, reach.where(~F.col("is_rooted")).count()
-        if unrooted in (0, before):
-            return reach
 
 
 def lock_chains(deliveries: DataFrame, locks: DataFrame) -> DataFrame:

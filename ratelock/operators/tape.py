@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ratelock.codes import FALLOUT_STATUSES, FUNDED, OPEN_STATUSES, SOLD
 from ratelock.functions.money import PROBABILITY, or_zero, ratio, total, totals, usd
 from ratelock.operators.scoring import score_on, with_moneyness
+from ratelock.operators.skew import hot_keys, salted_join
 from ratelock.operators.timeline import earliest, latest
 from ratelock.settings import MODEL, PullThroughModel
 from ratelock.sources.csv_lines import parse_csv_lines
@@ -49,7 +50,8 @@ def attach_events(records: DataFrame, tape: DataFrame) -> DataFrame:
         F.col("lock_id").alias("chain_id"), "application_id", "lock_date", "channel"
     )
     events = latest(accepted(records), ["event_id"], LINE_ORDER)
-    return events.join(earliest(locked, ["chain_id"], ["application_id"]), "chain_id", "left")
+    holders = earliest(locked, ["chain_id"], ["application_id"])
+    return salted_join(events, holders, "chain_id", hot_keys(records, "chain_id"), "left")
 
 
 def book_class() -> Column:

@@ -26,12 +26,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def children(spark: SparkSession, path: str) -> list[str]:
-    """The paths directly inside a folder; none if it is absent."""
+def children(spark: SparkSession, path: str) -> Iterator[str]:
+    """The paths directly inside a folder, without those hidden from Spark; none if it is absent."""
     file_system, hadoop_path = _resolve(spark, path)
-    if not file_system.exists(hadoop_path):
-        return []
-    return [status.getPath().toString() for status in file_system.listStatus(hadoop_path)]
+    if file_system.exists(hadoop_path):
+        for status in file_system.listStatus(hadoop_path):
+            if not status.getPath().getName().startswith(("_", ".")):
+                yield status.getPath().toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

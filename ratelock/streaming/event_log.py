@@ -30,7 +30,7 @@ def _log_batch(log: StoredTable, deliveries: DataFrame) -> date | None:
 
     events = materialize(assign_prints(deliveries))
     first_date, low, high = events.agg(F.min("print_date"), F.min("event_id"), F.max("event_id")).first()
-    # Ids rise with time, so their range lets Parquet skip nearly all of the log.
+    # Where ids rise with time, their range lets Parquet skip nearly all of the log.
     in_range = log.read().where(F.col("event_id").between(low, high))
     logged = in_range.select("event_id", F.col("ingested_ts").alias("logged"))
     compared = materialize(events.join(logged, "event_id", "left"))
@@ -47,12 +47,12 @@ def log_events(
     feeds: Feeds, mart: Mart, count_flows: bool = True, files_per_batch: int | None = None, every: str | None = None
 ) -> None:
     """Append arriving events to the print log, each once, and recount the flows of the days touched."""
-    log = mart.table(tables.PRINT_EVENT)
+    log, flows = mart.table(tables.PRINT_EVENT), mart.table(tables.PRINT_FLOW)
 
     def store_batch(deliveries: DataFrame) -> None:
         first_date = _log_batch(log, deliveries)
         if count_flows and first_date:
-            flows, touched = mart.table(tables.PRINT_FLOW), F.col("print_date") >= first_date
+            touched = F.col("print_date") >= first_date
             flows.replace(flows.read().where(~touched).unionByName(print_flows(log.read().where(touched))))
 
     deliveries = feeds.stream("lock_events", files_per_batch).select(*_LOGGED)

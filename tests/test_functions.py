@@ -89,7 +89,7 @@ def test_only_plain_text_that_fits_is_parsed(spark, data_type, accepted, refused
 
 def test_csv_fields_agree_with_the_standard_library(spark):
     lines = ["a,,b,", ' a , "b, c" ,"say ""hi""",""', '"' + 'x,""' * 50_000 + '",☃']
-    wanted = [[field.strip() for field in next(csv.reader([line], skipinitialspace=True))] for line in lines[:2]]
+    wanted = [[field.strip() or None for field in row] for row in csv.reader(lines[:2], skipinitialspace=True)]
     wanted += [['x,"' * 50_000, "☃"], None]
     assert evaluate(spark, csv_fields, "string", *lines, 'a,"cut') == wanted
 
