@@ -28,8 +28,3 @@ def itm_bucket(move: Column) -> Column:
     """Moneyness bucket of a price move. An unknown move gets the most cautious bucket."""
     bounded = [F.when(move <= bound, bucket) for bucket, bound in zip(ITM_BUCKETS, ITM_UPPER_BOUNDS)]
     return F.coalesce(*bounded, F.lit(ITM_BUCKETS[-1]))
-
-
-def holds(condition: Column) -> Column:
-    """A condition as a flag that is never null: a comparison with null does not hold."""
-    return F.coalesce(condition, F.lit(False))

@@ -11,6 +11,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ratelock.functions.nulls import or_zero
+
 USD = "decimal(18,2)"
 POINTS = "decimal(12,6)"
 PROBABILITY = "decimal(8,6)"
@@ -32,11 +34,6 @@ def usd(amount: Column | str) -> Column:
     return _column(amount).cast(USD)
 
 
-def or_zero(value: Column | str) -> Column:
-    """The value, with null read as 0."""
-    return F.coalesce(value, F.lit(0))
-
-
 def total(amount: Column | str) -> Column:
     """Sum of dollars that skips nulls and is 0 without values."""
     return usd(or_zero(F.sum(amount)))
@@ -47,8 +44,8 @@ def totals(*names: str) -> list[Column]:
     return [total(name).alias(name) for name in names]
 
 
-def bulk_total(amount: Column | str) -> Column:
-    """`total` for whole-cent amounts in very many rows. It adds integers, several times faster."""
+def sparse_total(amount: Column | str) -> Column:
+    """`total` for whole-cent amounts that are mostly null. It adds integers, for which a null costs nothing."""
     cents = F.sum((_column(amount) * 100).cast("long"))
     return usd(or_zero(cents) * _PERCENT)
 

@@ -66,11 +66,12 @@ def newest(rows: DataFrame, moment: str) -> datetime | None:
 
 
 def done_through(mart: Mart, job: str) -> datetime | None:
-    """How far a job's finished runs have got."""
+    """How far a job last noted that it got."""
     progress = mart.table(tables.PROGRESS)
     return None if progress.is_new() else newest(progress.read().where(F.col("job") == job), "done_through")
 
 
 def record_progress(mart: Mart, job: str, moment: datetime) -> None:
     """Note that a job's work up to a moment is stored. Call it last, so that a stop repeats the work."""
-    mart.table(tables.PROGRESS).append(literal_table(mart.spark, [(job, moment)], tables.PROGRESS.columns))
+    progress = literal_table(mart.spark, [(job, moment)], tables.PROGRESS.columns)
+    mart.table(tables.PROGRESS).merge(progress, replacing=progress.select("job"))

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelock.functions.money import or_zero
+from ratelock.functions.nulls import or_zero
 from ratelock.functions.times import DateRange
 from ratelock.jobs.audit import AuditTrail
 from ratelock.jobs.pullthrough import fitted_grids, rebuild_grid

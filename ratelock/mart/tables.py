@@ -305,7 +305,7 @@ AUDIT = Table(
     """run_id string not null, as_of_date date not null, step string not null, status string not null,
     row_count bigint, notes string, logged_ts timestamp not null""",
 )
-PROGRESS = Table("star", "job_progress", "job string not null, done_through timestamp not null")
+PROGRESS = Table("star", "job_progress", "job string not null, done_through timestamp not null", key=("job",))
 UNKNOWN_CODE = Table(
     "star",
     "unknown_code",

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelock.functions.locks import current_price
-from ratelock.functions.money import bulk_total, or_zero, points_to_usd, ratio, total, totals, usd
+from ratelock.functions.money import points_to_usd, ratio, sparse_total, total, totals, usd
+from ratelock.functions.nulls import or_zero
 from ratelock.functions.times import DateRange, each_period
 from ratelock.sources.files import materialize
 from ratelock.sources.literals import date_spine
@@ -86,7 +87,7 @@ def _tie_out(rows: DataFrame, opening: str, closing: str) -> DataFrame:
 def sum_parts(changes: DataFrame, keys: Sequence[str], *extras: Column) -> DataFrame:
     """Sum `with_parts` rows into a waterfall whose parts and residual add up to `d_econ` exactly."""
     sums = {"econ_sod": "econ_0", "econ_eod": "econ_1", **{name: name for name in PARTS_WITH_SALE}}
-    summed = changes.groupBy(*keys).agg(*[bulk_total(amount).alias(name) for name, amount in sums.items()], *extras)
+    summed = changes.groupBy(*keys).agg(*[sparse_total(amount).alias(name) for name, amount in sums.items()], *extras)
     return _tie_out(summed, "econ_sod", "econ_eod")
 
 

@@ -110,6 +110,12 @@ def daily_book(locks: DataFrame, history: DataFrame, days: DateRange) -> DataFra
     )
 
 
+def daily_membership(locks: DataFrame, history: DataFrame, days: DateRange) -> DataFrame:
+    """Which locks are in the book on each day, found without reading the history's amounts and prices."""
+    unread = {name: F.lit(None).cast(history.schema[name].dataType) for name in STATE_VALUES if name != "status"}
+    return daily_book(locks, history.withColumns(unread), days).select("as_of_date", "lock_id", *LOCK_CODES)
+
+
 def distinct_loans(book: DataFrame) -> DataFrame:
     """Lock-days and an estimate of the different loans per month, quarter, all time and channel.
 

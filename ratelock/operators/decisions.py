@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelock.codes import CLOSING_STATUSES, OPEN_STATUSES, SHOPPING_BUCKETS
-from ratelock.functions.locks import holds
-from ratelock.functions.money import POINTS, or_zero, ratio, total, totals, usd
+from ratelock.functions.money import POINTS, ratio, total, totals, usd
+from ratelock.functions.nulls import holds, or_zero
 from ratelock.functions.times import PrintSchedule, start_of
 from ratelock.operators.events import EVENT_ORDER, first_deliveries
 from ratelock.operators.intraday import PRINT_WATERFALL, state_spans, unroll

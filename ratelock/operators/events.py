@@ -8,8 +8,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratelock.functions.locks import holds
-from ratelock.functions.money import POINTS, or_zero, points_to_usd, total, usd
+from ratelock.functions.money import POINTS, points_to_usd, total, usd
+from ratelock.functions.nulls import holds, or_zero
 from ratelock.functions.times import month_of
 from ratelock.operators.skew import HOT_KEY_ROWS, OrderedScan, hot_keys, salted_join
 from ratelock.operators.timeline import asof_join, earliest

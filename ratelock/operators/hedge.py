@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratelock.functions.money import dv01, or_zero, points_to_usd, total, usd
+from ratelock.functions.money import dv01, points_to_usd, total, usd
+from ratelock.functions.nulls import or_zero
 from ratelock.functions.times import DateRange, PrintSchedule
 from ratelock.operators.marks import marks_by_day, marks_by_print
 from ratelock.operators.skew import broadcast_if_small, spread

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratelock.codes import BOOK_STATUSES, SOLD
-from ratelock.functions.money import or_zero, total, totals, usd
+from ratelock.functions.money import total, totals, usd
+from ratelock.functions.nulls import or_zero
 from ratelock.functions.times import PrintSchedule, next_print, start_of
 from ratelock.operators.attribution import PARTS_WITH_SALE, holding, sum_parts, with_parts
 from ratelock.operators.book import CHANGE_ORDER, STATE_VALUES, resolve_state

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratelock.functions.locks import holds
+from ratelock.functions.nulls import holds
 from ratelock.functions.text import parse_as, parsed_once
 from ratelock.operators.timeline import each_step, latest
 from ratelock.sources.landing import LINE_ORDER, accepted, as_records, distinct_lines

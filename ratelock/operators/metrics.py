@@ -11,7 +11,8 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratelock.functions.money import or_zero, ratio, total, totals
+from ratelock.functions.money import ratio, total, totals
+from ratelock.functions.nulls import or_zero
 from ratelock.functions.times import each_period, month_of
 from ratelock.operators.attribution import WATERFALL, hedge_offset
 

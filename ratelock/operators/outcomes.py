@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelock.codes import FUNDED, LOCKED, OPEN_STATUSES, TERMINAL_STATUSES
-from ratelock.functions.locks import holds, locked_margin
+from ratelock.functions.locks import locked_margin
 from ratelock.functions.money import ratio, total, weighted_mean
+from ratelock.functions.nulls import holds
 from ratelock.functions.times import end_of, month_of
 from ratelock.operators.book import CHANGE_ORDER, status_as_of
 from ratelock.operators.scoring import with_moneyness

@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratelock.functions.money import bulk_total, ratio, totals, usd, weighted_mean
+from ratelock.functions.money import ratio, total, totals, usd, weighted_mean
 from ratelock.settings import HedgePolicy
 
 # Balances: they add up within one date or print, and never across them.
@@ -34,9 +34,9 @@ def book_volumes() -> list[Column]:
     """Aggregates of valued book rows: open volume, gross and weighted, and loans held for sale."""
     is_funded = F.col("is_funded")
     return [
-        bulk_total(F.when(~is_funded, F.col("current_upb"))).alias("locked_upb_gross"),
-        bulk_total(F.when(~is_funded, F.col("pt_weighted_upb"))).alias("locked_ptwlv"),
-        bulk_total(F.when(is_funded, F.col("current_upb"))).alias("hfs_upb"),
+        total(F.when(~is_funded, F.col("current_upb"))).alias("locked_upb_gross"),
+        total(F.when(~is_funded, F.col("pt_weighted_upb"))).alias("locked_ptwlv"),
+        total(F.when(is_funded, F.col("current_upb"))).alias("hfs_upb"),
     ]
 
 
@@ -44,14 +44,14 @@ def book_side(book: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sums of valued book rows per key and the coupon that hedges them."""
     return book.groupBy(*keys, F.col("hedge_coupon_bucket").alias("coupon_bucket")).agg(
         *book_volumes(),
-        *[bulk_total(name).alias(name) for name in _BOOK_VALUES],
+        *totals(*_BOOK_VALUES),
         weighted_mean("locked_margin_pts", "current_upb").alias("wavg_locked_margin_pts"),
     )
 
 
 def hedge_side(lots: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sums of lots per key and coupon. Lots that were not marked give their short alone."""
-    sums = [bulk_total(name).alias(balance) for name, balance in _LOT_VALUES.items() if name in lots.columns]
+    sums = [total(name).alias(balance) for name, balance in _LOT_VALUES.items() if name in lots.columns]
     return lots.groupBy(*keys, "coupon_bucket").agg(*sums)
 
 

@@ -8,7 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratelock.functions.money import or_zero, ratio, total, totals, usd
+from ratelock.functions.money import ratio, total, totals, usd
+from ratelock.functions.nulls import or_zero
 from ratelock.functions.times import DateRange, month_of, start_of
 from ratelock.operators.attribution import daily_waterfall, hedge_offset
 from ratelock.operators.position import desk_position, net_dv01_share, pt_coverage

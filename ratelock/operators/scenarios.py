@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelock.functions.locks import current_price, itm_bucket, locked_margin, price_move
-from ratelock.functions.money import POINTS, or_zero, ratio, total, totals, usd, weighted_mean
+from ratelock.functions.money import POINTS, ratio, total, totals, usd, weighted_mean
+from ratelock.functions.nulls import or_zero
 from ratelock.functions.times import DateRange, end_of, start_of
 from ratelock.operators.hedge import value_lots
 from ratelock.operators.marks import closing_marks

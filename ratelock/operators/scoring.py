@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ratelock.codes import FUNDED, ITM_BUCKETS, OPEN_STATUSES
 from ratelock.functions.locks import itm_bucket, price_move
-from ratelock.functions.money import DURATION, PROBABILITY, clip, or_zero
+from ratelock.functions.money import DURATION, PROBABILITY, clip
+from ratelock.functions.nulls import or_zero
 from ratelock.functions.times import DateRange
 from ratelock.operators.skew import broadcast_if_small
 from ratelock.operators.timeline import carry_forward, earliest

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratelock.functions.money import or_zero
+from ratelock.functions.nulls import or_zero
 from ratelock.sources.files import materialize
 
 HOT_KEY_ROWS = 20_000

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratelock.functions.money import or_zero
+from ratelock.functions.nulls import or_zero
 from ratelock.operators.eligibility import current_facts
 from ratelock.operators.sale import funded_with_locks
 from ratelock.operators.skew import broadcast_if_small, hot_keys, salted_join

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelock.codes import FALLOUT_STATUSES, FUNDED, OPEN_STATUSES, SOLD
-from ratelock.functions.money import PROBABILITY, or_zero, ratio, total, totals, usd
+from ratelock.functions.money import PROBABILITY, ratio, total, totals, usd
+from ratelock.functions.nulls import or_zero
 from ratelock.operators.scoring import score_on, with_moneyness
 from ratelock.operators.skew import hot_keys, salted_join
 from ratelock.operators.timeline import earliest, latest

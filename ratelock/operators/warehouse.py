@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratelock.functions.money import or_zero, usd
+from ratelock.functions.money import usd
+from ratelock.functions.nulls import or_zero
 from ratelock.functions.times import DateRange
 from ratelock.operators.timeline import carry_forward, latest, versions
 

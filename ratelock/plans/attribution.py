@@ -13,7 +13,7 @@ from ratelock.jobs.attribution import publish_attribution, with_hedge
 from ratelock.mart.store import Mart
 from ratelock.operators import reports
 from ratelock.operators.attribution import PARTS_WITH_SALE, WATERFALL, channel_waterfall, lock_bridge, period_rollup
-from ratelock.operators.book import daily_book
+from ratelock.operators.book import daily_membership
 from ratelock.operators.hedge import daily_hedge_mark, daily_hedge_pnl, marked_lots_by_day
 from ratelock.operators.metrics import attribution_metrics
 from ratelock.plans.book import book_over
@@ -61,7 +61,7 @@ def pnl_hedge_daily(spark: SparkSession, folder: str, *, days: DateRange = HISTO
     """The hedge's result on each position date: mark change plus pair-off cash."""
     feeds = Feeds(spark, folder)
     lots = marked_lots_by_day(feeds.trades, feeds.marks, days)
-    return daily_hedge_pnl(daily_hedge_mark(lots, daily_book(feeds.locks, feeds.history, days)), feeds.trades)
+    return daily_hedge_pnl(daily_hedge_mark(lots, daily_membership(feeds.locks, feeds.history, days)), feeds.trades)
 
 
 def pnl_attribution_job(spark: SparkSession, folder: str, *, days: DateRange = HISTORY) -> DataFrame:

@@ -14,7 +14,7 @@ from ratelock.mart import tables
 from ratelock.mart.dimensions import seeded
 from ratelock.mart.store import Mart
 from ratelock.operators import reports
-from ratelock.operators.book import LOCK_CODES, daily_book, distinct_loans, lock_states
+from ratelock.operators.book import LOCK_CODES, daily_book, daily_membership, distinct_loans, lock_states
 from ratelock.operators.eligibility import DECODED, with_note
 from ratelock.operators.hedge import open_lots_by_day
 from ratelock.operators.position import hedge_side
@@ -121,4 +121,4 @@ def default_pt_leak(spark: SparkSession, folder: str, *, day: date = LAST_CLOSE)
 def book_distinct_loans(spark: SparkSession, folder: str, *, days: DateRange = HISTORY) -> DataFrame:
     """About how many different loans passed through the book, per period and channel."""
     feeds = Feeds(spark, folder)
-    return distinct_loans(daily_book(feeds.locks, feeds.history, days))
+    return distinct_loans(daily_membership(feeds.locks, feeds.history, days))

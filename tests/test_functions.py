@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratelock.functions.locks import itm_bucket
-from ratelock.functions.money import POINTS, PROBABILITY, USD, bulk_total, clip, points_to_usd, ratio, total
+from ratelock.functions.money import POINTS, PROBABILITY, USD, clip, points_to_usd, ratio, sparse_total, total
 from ratelock.functions.text import csv_fields, parse_as
 from ratelock.functions.times import DateRange, PrintSchedule, next_print, period_start
 from ratelock.sources.literals import date_spine, literal_table
@@ -39,8 +39,8 @@ def test_dollars_equal_exact_arithmetic_at_every_magnitude(spark):
     wanted = [exact.quantize(exact.multiply(upb * points, pt * CENT), CENT) for upb, points, pt in rows]
     assert [row.usd for row in valued.collect()] == wanted
     assert wanted[-3:] == [CENT, -CENT, 0]
-    assert only_row(valued.agg(total("usd"), bulk_total("usd"))) == (sum(wanted), sum(wanted))
-    assert only_row(valued.limit(0).agg(total("usd"), bulk_total("usd"))) == (0, 0)
+    assert only_row(valued.agg(total("usd"), sparse_total("usd"))) == (sum(wanted), sum(wanted))
+    assert only_row(valued.limit(0).agg(total("usd"), sparse_total("usd"))) == (0, 0)
 
 
 def test_a_ratio_exactly_at_a_limit_equals_it(spark):

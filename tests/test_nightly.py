@@ -89,6 +89,16 @@ def test_a_backfill_resumes_after_its_last_finished_step(feeds, mart, reopen, mo
     assert finished and finished < set(mart.read(tables.LOCK_SNAPSHOT).inputFiles())
 
 
+def test_resuming_a_second_backfill_does_not_rely_on_the_first(feeds, deliver, mart, monkeypatch):
+    snapshot.backfill_snapshot(feeds, mart, EARLIER)
+    deliver(pt_grids=[cell("0.9", as_of_date="2026-06-02")])
+    stop_at(monkeypatch, snapshot, "snapshot_rows")
+    with pytest.raises(Stopped):
+        snapshot.backfill_snapshot(feeds, mart, EARLIER)
+    snapshot.backfill_snapshot(feeds, mart, EARLIER, resume=True)
+    assert set(stored_forecasts(mart).values()) == {0.9}
+
+
 def test_restating_reports_its_actions_and_refuses_a_repeated_key(feeds, mart):
     snapshot.backfill_snapshot(feeds, mart, EARLIER)
     days = DateRange(date(2026, 6, 28), date(2026, 6, 29))

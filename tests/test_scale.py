@@ -63,5 +63,10 @@ def test_the_position_reads_the_history_once_and_only_the_columns_it_needs(spark
     assert "partial_max(struct(status_ts" in plan
 
 
+def test_counting_loans_reads_no_prices(spark, awkward_folder):
+    plan = physical_plan(book.book_distinct_loans(spark, awkward_folder))
+    assert not [line for line in plan.splitlines() if line.startswith("ReadSchema") and "price" in line]
+
+
 def test_one_day_reads_one_grid_version(spark, awkward_folder):
     assert "EqualTo(as_of_date,2026-06-30)" in physical_plan(book.lock_pt_live(spark, awkward_folder))
