@@ -5,10 +5,11 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from ratelock.operators.events import concessions, event_changes, with_concession_counts
+from ratelock.operators.events import concessions, event_changes, lock_chains, with_concession_counts
 from ratelock.operators.outcomes import resolved_locks
 from ratelock.operators.skew import OrderedScan, broadcast_if_small, hot_keys, salted_join
 from ratelock.plans import book, position
+from tests.made_up import event
 from tests.support import assert_same_rows, physical_plan
 
 
@@ -70,3 +71,13 @@ def test_counting_loans_reads_no_prices(spark, awkward_folder):
 
 def test_one_day_reads_one_grid_version(spark, awkward_folder):
     assert "EqualTo(as_of_date,2026-06-30)" in physical_plan(book.lock_pt_live(spark, awkward_folder))
+
+
+def test_very_many_relocks_of_one_lock_find_its_terms_and_its_root(spark, deliver):
+    log = [event("0", "popular", "2026-06-01 10:00:00", "relock", prior_lock_id="original", borrower_buy_price=99)]
+    log += [event(f"e{n}", f"l{n}", "2026-06-02 10:00:00", "relock", prior_lock_id="popular") for n in range(25_000)]
+    feeds = deliver(lock_events=log)
+    assert hot_keys(feeds.events, "prior_lock_id") == ["popular"]
+    assert dict(event_changes(feeds.events).groupBy("margin_give_pts").count().collect()) == {None: 1, -1: 25_000}
+    chains = lock_chains(feeds.events, feeds.locks).groupBy("chain_id", "relock_depth").count()
+    assert sorted(chains.collect()) == [("original", 1, 1), ("original", 2, 25_000)]
