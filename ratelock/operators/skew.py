@@ -24,7 +24,7 @@ _MAX_HOT_KEYS = 1_000
 # Dates are hashed into at least this many slots, which Spark then packs into evenly loaded tasks.
 _MIN_DATE_SLOTS = 256
 
-_MAX_BROADCAST_BYTES = 10 * 2**20
+MAX_BROADCAST_BYTES = 10 * 2**20
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -42,13 +42,17 @@ def gather_by_date(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", max(_MIN_DATE_SLOTS, shuffle_width(rows)), column)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a table's size, which starts from the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Send a lookup table to every task if its estimated size allows; otherwise the join shuffles.
 
     This matters most for joins on codes and dates, whose few values would crowd a shuffle.
     """
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if int(str(size)) <= _MAX_BROADCAST_BYTES else lookup
+    return F.broadcast(lookup) if estimated_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup
 
 
 def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,7 +33,25 @@ def _one_machine_defaults(cores: int) -> dict[str, str]:
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Fill in the settings that the session has not set itself."""
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one setting for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -42,9 +61,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     defaults = _DEFAULTS | {"mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**30))}
     if is_local(spark):
         defaults |= _one_machine_defaults(spark.sparkContext.defaultParallelism)
-    for name, value in defaults.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    set_defaults(spark, defaults)
     return spark
 
 

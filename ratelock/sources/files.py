@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratelock.session import is_local
+from ratelock.session import is_local, setting
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -65,14 +65,12 @@ class OwnFolder:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not is_local(spark):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and is_local(spark):
+        folder = os.environ.get("RATELOCK_LOCAL_SCRATCH")
+    if not folder:
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ratelock-"))
-    return context.getCheckpointDir()
+    return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -95,8 +93,12 @@ def scratch_scope() -> Iterator[None]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into shared storage, where they outlive any executor, and read them back."""
+    """Compute rows once into shared storage, where they outlive any executor, and read them back.
+
+    The shuffle files that led to them are of no more use then, and Spark is told to free them at once.
+    """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
