@@ -36,6 +36,9 @@ FEATURES = (*_BYTE_CLASSES, "short_words", "word_length", "stutter", "repeated_p
 # Added to every denominator, so that one odd word does not decide about a short text.
 _PRIOR_BYTES, _PRIOR_WORDS = 60, 10
 
+# Repeats are counted within stretches of this many words; over a whole text they would grow with its length.
+_STRETCH_WORDS = 100
+
 _RIDGE = 1.0
 _NEWTON_STEPS = 50
 
@@ -61,7 +64,8 @@ def _features(batch: pa.RecordBatch) -> dict:
     words = Words(contents)
     row, hashes, sizes = owners(words.first), words.hashes(), np.diff(words.starts) - 1
     follows = row[1:] == row[:-1]
-    pair_hashes = (hashes[:-1] * np.uint64(31) + hashes[1:]) >> np.uint64(24)
+    stretch = ((np.arange(len(row)) - words.first[row]) // _STRETCH_WORDS).astype(np.uint64)
+    pair_hashes = (hashes[:-1] * np.uint64(31) + hashes[1:]) >> np.uint64(24) ^ stretch[1:]
     pairs = np.sort((row[1:] << 40 | pair_hashes.view(np.int64))[follows])
 
     def per_word(rows: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
@@ -78,17 +82,21 @@ def _features(batch: pa.RecordBatch) -> dict:
 
 @dataclass(frozen=True)
 class DocumentModel:
-    """Log odds of good quality, linear in `FEATURES`. `base_rate` is the share of good training rows."""
+    """Log odds of good quality, linear in `FEATURES` over the `ranges` seen in training and flat beyond them.
+
+    `base_rate` is the share of good training rows.
+    """
 
     intercept: float
     weights: tuple[float, ...]
+    ranges: tuple[tuple[float, float], ...]
     base_rate: float
 
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray) -> DocumentModel:
         """Ridge logistic regression by Newton's method. Without rows, every document has even odds."""
         if not len(labels):
-            return cls(0.0, (0.0,) * len(FEATURES), 0.5)
+            return cls(0.0, (), (), 0.5)
         mean, scale = features.mean(axis=0), np.maximum(features.std(axis=0), 0.01)
         design = np.column_stack([np.ones(len(labels)), (features - mean) / scale])
         fitted = np.zeros(design.shape[1])
@@ -101,11 +109,13 @@ class DocumentModel:
                 break
         weights = fitted[1:] / scale
         base_rate = (labels.sum() + 1) / (len(labels) + 2)
-        return cls(float(fitted[0] - mean @ weights), tuple(weights.tolist()), float(base_rate))
+        ranges = tuple(zip(features.min(axis=0).tolist(), features.max(axis=0).tolist()))
+        return cls(float(fitted[0] - mean @ weights), tuple(weights.tolist()), ranges, float(base_rate))
 
     def log_odds(self) -> Column:
         """The model as an expression over the feature columns."""
-        return sum((F.col(name) * weight for name, weight in zip(FEATURES, self.weights)), F.lit(self.intercept))
+        seen = (F.least(F.greatest(name, F.lit(low)), F.lit(high)) for name, (low, high) in zip(FEATURES, self.ranges))
+        return sum((value * weight for value, weight in zip(seen, self.weights)), F.lit(self.intercept))
 
 
 def _chance(log_odds: Column) -> Column:
