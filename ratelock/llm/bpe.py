@@ -83,7 +83,7 @@ class Vocabulary:
         cached = self._cached_merge
         merged = [
             cached(piece) if len(piece) <= _MAX_CACHED_BYTES else _merge(piece, self._ranks)
-            for piece in coded.dictionary.to_pylist()
+            for piece in coded.dictionary.to_numpy(zero_copy_only=False)
         ]
         distinct = nested(np.fromiter(chain.from_iterable(merged), np.int32), offsets_of(list(map(len, merged))))
         ids, first_of_piece = flattened(distinct.take(coded.indices))
