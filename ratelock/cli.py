@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, time
 from decimal import Decimal
@@ -14,12 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratelock.functions.times import DateRange, PrintSchedule, start_of
 from ratelock.jobs import attribution, events, gains, hedge, landing, nightly, pullthrough, snapshot, star, warehouse
-from ratelock.jobs.audit import GateFailure, check_run
+from ratelock.jobs.audit import GateFailure, check_run, log_command
 from ratelock.jobs.deploy import deploy
+from ratelock.jobs.desk_card import post_cards
 from ratelock.jobs.live_day import log_decisions
+from ratelock.jobs.market_days import judge_mornings, previous_market_day, run_market_days
+from ratelock.jobs.refresh import refresh_mart
 from ratelock.jobs.reports import DeskReports
 from ratelock.mart import tables
 from ratelock.mart.store import Mart, Table
+from ratelock.operators.alerts import WORKFLOWS
+from ratelock.plans.intraday import hedge_book_now
+from ratelock.plans.position import what_if_coverage, what_if_rate_sheet
+from ratelock.plans.pullthrough import pt_calibration
+from ratelock.plans.sale import best_execution
 from ratelock.session import build_session
 from ratelock.settings import MODEL, RESTATE_DAYS, PullThroughModel
 from ratelock.sources.feeds import Feeds, MissingInputError
@@ -34,6 +43,15 @@ _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _REPORTS = [name for name, _ in inspect.getmembers(DeskReports, inspect.isfunction) if not name.startswith("_")]
 _IMPORTED = {table.name: table for table in (tables.HEDGE_POLICY, tables.PRODUCT_DURATION)}
 
+# What the desk asks of the feeds directly, each a function of a session, the feeds' folder and a day.
+_ANALYSES = {
+    "open_lots": lambda spark, folder, day: hedge_book_now(spark, folder, schedule=PrintSchedule(day)),
+    "what_if_coverage": what_if_coverage,
+    "what_if_rate_sheet": what_if_rate_sheet,
+    "calibration": pt_calibration,
+    "best_execution": lambda spark, folder, day: best_execution(spark, folder),
+}
+
 _OPTIONS = {
     "--feeds": {"required": True, "help": "folder of the Parquet feeds"},
     "--day": {**_DATE, "required": True, "help": "the business date"},
@@ -48,7 +66,7 @@ _OPTIONS = {
     "--floor": {"type": Decimal, "default": MODEL.floor, "help": "lowest forecast"},
     "--cap": {"type": Decimal, "default": MODEL.cap, "help": "highest forecast"},
     "--holdout-from": {**_DATE, "required": True, "help": "test on the locks resolved from this date"},
-    "--reload": {"action": "store_true", "help": "recompute every loan, not only those newly advised"},
+    "--reload": {"action": "store_true", "help": "recompute every loan, not only those that new files touch"},
     "--holidays": {**_DATE, "nargs": "*", "default": (), "help": "weekdays that are not business days"},
     "--landing": {"required": True, "help": "landing folder, with a subfolder per feed"},
     "--grid-csv": {"help": "score on this grid instead of those fitted in the mart"},
@@ -59,10 +77,17 @@ _OPTIONS = {
     "--path": {"required": True, "help": "CSV file with a header"},
     "--table": {"required": True, "help": f"{', '.join(_IMPORTED)}, or a new name for a raw table"},
     "--output": {"help": "write Parquet to this new folder instead of showing the first rows"},
+    "--market-days": {**_DATE, "nargs": "+", "required": True, "help": "the days on which the desk trades"},
+    "--require-trust": {"action": "store_true", "help": "recommend no tickets unless the last market day reconciles"},
+    "--without-book": {"action": "store_true", "help": "leave the current book to a stream-book that is running"},
+    "--cards": {"action": "store_true", "help": "also run the desk's six workflows and post each print's card"},
+    "--workflow": {"choices": WORKFLOWS, "help": "show only this workflow's alerts"},
     "name": {"choices": _REPORTS},
+    "analysis": {"choices": _ANALYSES},
 }
 _RANGE = ("--first", "--last")
 _MODEL = ("--lookback-months", "--shrinkage", "--floor", "--cap")
+_PRINT_SWITCHES = ("--fitted-grids", "--require-trust", "--without-book", "--cards")
 
 _COMMANDS: dict[str, tuple[Callable[[Arguments], None], tuple[str, ...]]] = {}
 
@@ -97,6 +122,12 @@ class Arguments(argparse.Namespace):
     def lines(self, feed: str) -> DataFrame:
         return read_landing_folder(self.spark, self.landing, feed)
 
+    def show(self, rows: DataFrame) -> None:
+        if self.output:
+            rows.write.parquet(self.output)
+        else:
+            rows.show(100, truncate=False)
+
 
 def _command(name: str, *options: str) -> Callable:
     def register(run: Callable[[Arguments], None]) -> Callable:
@@ -151,9 +182,15 @@ def _attribute(args: Arguments) -> None:
     attribution.attribute_snapshot(args.source, args.target, args.days)
 
 
+@_command("refresh", "--feeds", "--day")
+def _refresh(args: Arguments) -> None:
+    """Bring the event, funding, sale and gain facts and the current book up to date, and log control totals."""
+    logger.info("Refresh %d is complete", refresh_mart(args.source, args.target, args.day))
+
+
 @_command("load-gains", "--feeds", "--day", "--reload")
 def _load_gains(args: Arguments) -> None:
-    """Compute gain on sale for the advices that arrived since the last run."""
+    """Compute gain on sale for the loans whose inputs changed since the last run."""
     gains.load_gains(args.source, args.target, args.day, args.reload)
 
 
@@ -172,14 +209,14 @@ def _load_star(args: Arguments) -> None:
     star.load_fundings(args.source, args.target)
     star.load_quotes(args.source, args.target)
     star.load_sales(args.source, args.target)
-    star.load_snapshot_fact(args.source, args.target, args.days)
+    events.load_event_fact(args.source, args.target)
+    star.load_snapshot_with_credit(args.source, args.target, args.days)
 
 
 @_command("load-hedge", "--feeds", *_RANGE)
 def _load_hedge(args: Arguments) -> None:
     """Load the trades, contracts and marks, and the open lots of the range."""
     hedge.load_trades(args.source, args.target)
-    hedge.load_contracts(args.source, args.target)
     hedge.publish_marks(args.source, args.target)
     hedge.publish_lots(args.source, args.target, args.days)
 
@@ -222,13 +259,25 @@ def _import_csv(args: Arguments) -> None:
     args.target.table(declared or Table("raw", f"imported_{args.table}", rows.schema.toDDL())).replace(rows)
 
 
-@_command("print", "--feeds", "--day", "--interval", "--through", "--fitted-grids")
+@_command("print", "--feeds", "--day", "--interval", "--through", *_PRINT_SWITCHES)
 def _print(args: Arguments) -> None:
     """Take in the status stream, write the prints that are due and log their decisions."""
     now = max(datetime.now(UTC), start_of(args.day))
     through = args.through or (now.time() if now.date() == args.day else time.max)
-    day = run_prints(args.source, args.target, PrintSchedule(args.day, args.interval), through, args.grids)
-    log_decisions(day, args.target, through)
+    mart, schedule = args.target, PrintSchedule(args.day, args.interval)
+    day = run_prints(args.source, mart, schedule, through, args.grids, with_book=not args.without_book)
+    if args.require_trust:
+        morning = (previous_market_day(mart, args.day), args.day)
+        (day.is_trusted,) = judge_mornings(mart, mart.read(tables.LOCK_SNAPSHOT), [morning])
+    log_decisions(day, mart, through)
+    if args.cards:
+        post_cards(day, mart, through, args.grids)
+
+
+@_command("run-days", "--feeds", "--market-days", "--interval")
+def _run_days(args: Arguments) -> None:
+    """Run whole market days, drafting tickets only after a morning on which the last day's prints reconcile."""
+    run_market_days(args.source, args.target, args.market_days, args.interval)
 
 
 @_command("stream-book", "--feeds", "--day", "--fitted-grids", "--every")
@@ -246,11 +295,19 @@ def _stream_events(args: Arguments) -> None:
 @_command("report", "name", "--day", "--output")
 def _report(args: Arguments) -> None:
     """Read a report from the mart as on the morning of a day."""
-    rows = getattr(DeskReports(args.target, args.day), args.name)()
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        rows.show(100, truncate=False)
+    args.show(getattr(DeskReports(args.target, args.day), args.name)())
+
+
+@_command("alerts", "--day", "--workflow", "--output")
+def _alerts(args: Arguments) -> None:
+    """Show the stored rows behind a day's cards."""
+    args.show(DeskReports(args.target, args.day).alerts(args.workflow))
+
+
+@_command("show", "analysis", "--feeds", "--day", "--output")
+def _show(args: Arguments) -> None:
+    """Show a day's open lots, a what-if, the grid's calibration or best execution."""
+    args.show(_ANALYSES[args.analysis](args.spark, args.feeds, day=args.day))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -267,10 +324,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 for a failed gate and 2 for a missing input."""
+    """Log and run one command. The exit status is 1 for a failed gate and 2 for a missing input."""
     args = _parser().parse_args(argv, Arguments())
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
+    log_command(args.target, list(sys.argv[1:] if argv is None else argv))
     try:
         args.run(args)
     except (GateFailure, MissingInputError) as problem:

@@ -1,4 +1,4 @@
-"""Row-level rules about a lock's price."""
+"""Row-level rules about a lock's price and coupon."""
 
 from __future__ import annotations
 
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from ratelock.codes import ITM_BUCKETS, ITM_UPPER_BOUNDS
 from ratelock.functions.money import POINTS
 
+# A regular coupon code: agency family, term in years and rate in percent, as in UMBS_30_6.0.
+_COUPON_CODE = r"\A([A-Z]+)_([0-9]{1,2})_([0-9]{1,2}(?:\.[0-9]{1,3})?)\z"
+
 
 def current_price() -> Column:
     """The investor's price now; a lock that was never repriced stands at its lock price."""
@@ -28,3 +31,9 @@ def itm_bucket(move: Column) -> Column:
     """Moneyness bucket of a price move. An unknown move gets the most cautious bucket."""
     bounded = [F.when(move <= bound, bucket) for bucket, bound in zip(ITM_BUCKETS, ITM_UPPER_BOUNDS)]
     return F.coalesce(*bounded, F.lit(ITM_BUCKETS[-1]))
+
+
+def coupon_terms(code: str) -> dict[str, Column]:
+    """The family, term and rate that a coupon's code spells out; all null for an irregular code."""
+    family, years, rate = (F.nullif(F.regexp_extract(code, _COUPON_CODE, part), F.lit("")) for part in (1, 2, 3))
+    return {"agency_family": family, "term_months": 12 * years.cast("int"), "coupon_rate": rate.cast("decimal(6,3)")}

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, Row
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from ratelock.mart import tables
 from ratelock.mart.store import Mart
 from ratelock.operators.quality import FAIL, PASS, run_verdicts
+from ratelock.sources.files import make_folder, write_text
 from ratelock.sources.literals import literal_table
 
 logger = logging.getLogger(__name__)
@@ -59,19 +62,31 @@ def check_run(mart: Mart, run_id: str | None = None) -> Row:
     return run
 
 
-def newest(rows: DataFrame, moment: str) -> datetime | None:
-    """The greatest value of a timestamp column, in UTC whatever this machine's zone."""
-    text = rows.agg(F.max(moment).cast("string")).first()[0]
+def oldest(rows: DataFrame, moment: str) -> datetime | None:
+    """The least value of a timestamp column, in UTC whatever this machine's zone."""
+    text = rows.agg(F.min(moment).cast("string")).first()[0]
     return text and datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
 def done_through(mart: Mart, job: str) -> datetime | None:
     """How far a job last noted that it got."""
     progress = mart.table(tables.PROGRESS)
-    return None if progress.is_new() else newest(progress.read().where(F.col("job") == job), "done_through")
+    return None if progress.is_new() else oldest(progress.read().where(F.col("job") == job), "done_through")
 
 
 def record_progress(mart: Mart, job: str, moment: datetime) -> None:
     """Note that a job's work up to a moment is stored. Call it last, so that a stop repeats the work."""
     progress = literal_table(mart.spark, [(job, moment)], tables.PROGRESS.columns)
     mart.table(tables.PROGRESS).merge(progress, replacing=progress.select("job"))
+
+
+def log_command(mart: Mart, arguments: Sequence[str]) -> None:
+    """Record a call of the command line. Each call has a file of its own, since commands run side by side."""
+    call = {"called_ts": datetime.now(UTC).isoformat(), "user": mart.spark.sparkContext.sparkUser(), "arguments": arguments}
+    write_text(mart.spark, mart.path("command_log", f"{uuid.uuid4().hex}.json"), json.dumps(call))
+
+
+def logged_commands(mart: Mart) -> DataFrame:
+    """The calls that `log_command` recorded."""
+    make_folder(mart.spark, mart.path("command_log"))
+    return mart.spark.read.json(mart.path("command_log"), "called_ts timestamp, user string, arguments array<string>")

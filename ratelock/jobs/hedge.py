@@ -2,31 +2,50 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelock.functions.times import DateRange
+from ratelock.jobs.deploy import describe_codes, load_dimensions
 from ratelock.mart import tables
+from ratelock.mart.dimensions import DIMENSIONS, ROLES
 from ratelock.mart.store import Mart
 from ratelock.operators.hedge import marked_lots_by_day, traded_contracts, with_pairoff_cash
 from ratelock.operators.marks import mark_path
-from ratelock.operators.star import keep_or_assign_keys
+from ratelock.operators.skew import broadcast_if_small
+from ratelock.operators.star import keep_or_assign_keys, with_keys, with_stored_key
 from ratelock.sources.feeds import Feeds
 
 
+def load_contracts(feeds: Feeds, mart: Mart) -> DataFrame:
+    """Upsert the dimension of traded forwards, in which stored ones keep their key. Returns the keyed blotter."""
+    coupons = load_dimensions(feeds, mart, ["coupon_bucket"])
+    traded = with_keys(traded_contracts(feeds.trades), coupons, {name: ROLES[name] for name in coupons})
+    table = mart.table(tables.HEDGE_CONTRACT)
+    table.upsert(keep_or_assign_keys(traded, table.read(), table.key, "contract_key"))
+    return with_stored_key(feeds.trades, table.read(), table.key, "contract_key")
+
+
 def load_trades(feeds: Feeds, mart: Mart) -> None:
-    """Upsert the blotter, each lot with the cash that closing it realized."""
-    mart.table(tables.HEDGE_TRADE).upsert(with_pairoff_cash(feeds.trades))
+    """Upsert the blotter, each lot with its contract and the cash that closing it realized."""
+    mart.table(tables.HEDGE_TRADE).upsert(with_pairoff_cash(load_contracts(feeds, mart)))
+    describe_codes(mart, "coupon_bucket")
 
 
-def load_contracts(feeds: Feeds, mart: Mart) -> None:
-    """Upsert the dimension of traded forwards. One that is already stored keeps its key."""
-    table = mart.table(tables.HEDGE_CONTRACT)
-    table.upsert(keep_or_assign_keys(traded_contracts(feeds.trades), table.read(), table.key, "contract_key"))
+def described_trades(mart: Mart) -> DataFrame:
+    """The stored trades, with what their contract and its coupon say about them."""
+    return (
+        mart.read(tables.HEDGE_TRADE)
+        .drop(*tables.HEDGE_CONTRACT.key)
+        .join(broadcast_if_small(mart.read(tables.HEDGE_CONTRACT)), "contract_key")
+        .join(broadcast_if_small(mart.read(DIMENSIONS["coupon_bucket"].table)), "coupon_bucket_key", "left")
+    )
 
 
 def publish_lots(feeds: Feeds, mart: Mart, days: DateRange) -> None:
-    """Replace the marked open lots of `days`."""
-    mart.table(tables.HEDGE_LOT).replace_dates(marked_lots_by_day(feeds.trades, feeds.marks, days), days)
+    """Replace the marked open lots of `days`, each with its contract."""
+    lots = marked_lots_by_day(load_contracts(feeds, mart), feeds.marks, days)
+    mart.table(tables.HEDGE_LOT).replace_dates(lots, days)
 
 
 def publish_marks(feeds: Feeds, mart: Mart) -> None:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import time
+from collections.abc import Mapping
+from dataclasses import astuple, dataclass
+from datetime import date, time
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -17,17 +18,37 @@ from ratelock.operators.hedge import marked_lots_by_print
 from ratelock.settings import POLICY, PRINT_LIMITS, HedgePolicy, PrintLimits
 from ratelock.sources.feeds import Feeds
 from ratelock.sources.files import materialize
+from ratelock.sources.literals import literal_table
+
+
+def policy_in_force(mart: Mart, day: date) -> HedgePolicy:
+    """The latest stored version of the hedge policy that is not after a day; without one, the standing policy."""
+    if not mart.has(tables.HEDGE_POLICY):
+        return POLICY
+    versions = mart.read(tables.HEDGE_POLICY).where(F.col("policy_as_of") <= day)
+    (version,) = versions.agg(F.max(F.struct(*versions.columns))).first()
+    return HedgePolicy(*version[1:]) if version else POLICY
+
+
+def store_policies(mart: Mart, policies: Mapping[date, HedgePolicy]) -> None:
+    """Add or replace versions of the hedge policy, by the date from which each is in force."""
+    versions = [(start, *astuple(policy)) for start, policy in policies.items()]
+    mart.table(tables.HEDGE_POLICY).upsert(literal_table(mart.spark, versions, tables.HEDGE_POLICY.columns))
 
 
 @dataclass
 class LiveDay:
-    """What follows from a day's book `spans`. Results that several others need are computed once."""
+    """What follows from a day's book `spans`. Results that several others need are computed once.
+
+    A day that is not trusted recommends no tickets.
+    """
 
     feeds: Feeds
     schedule: PrintSchedule
     spans: DataFrame
     policy: HedgePolicy = POLICY
     limits: PrintLimits = PRINT_LIMITS
+    is_trusted: bool = True
 
     @cached_property
     def positions(self) -> DataFrame:
@@ -55,14 +76,15 @@ class LiveDay:
 
     def records(self) -> DataFrame:
         """Each print's decision record."""
-        return decisions.decision_records(
-            self.status(), self.positions, self.attribution, self.tickets(), self.schedule
-        )
+        tickets = self.tickets().where(F.lit(self.is_trusted))
+        return decisions.decision_records(self.status(), self.positions, self.attribution, tickets, self.schedule)
+
+    def due(self, rows: DataFrame, through: time = time.max) -> DataFrame:
+        """The rows of the prints that are due by a time of day, with their `print_date`."""
+        last_due = self.schedule.time_of(F.lit(self.schedule.due_by(through)))
+        return rows.where(F.col("print_ts") <= last_due).withColumn("print_date", F.lit(self.schedule.day))
 
 
 def log_decisions(day: LiveDay, mart: Mart, through: time = time.max) -> None:
     """Append a record for each due print. One that is logged stands, as what the desk was told then."""
-    last_due = day.schedule.time_of(F.lit(day.schedule.due_by(through)))
-    mart.table(tables.DECISION).insert_missing(
-        day.records().where(F.col("print_ts") <= last_due).withColumn("print_date", F.lit(day.schedule.day))
-    )
+    mart.table(tables.DECISION).insert_missing(day.due(day.records(), through))

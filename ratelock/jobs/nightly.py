@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ratelock.functions.nulls import or_zero
 from ratelock.functions.times import DateRange
 from ratelock.jobs.audit import AuditTrail
+from ratelock.jobs.history import refresh_digest
 from ratelock.jobs.pullthrough import fitted_grids, rebuild_grid
 from ratelock.jobs.snapshot import publish_positions, restate_snapshot
 from ratelock.mart import tables
@@ -42,11 +43,12 @@ def run_nightly(
     # Logged first, so that a run which dies early is the latest one, and fails for lack of gates.
     audit.step("start", None, f"restating from {days.first}")
 
-    rebuild_grid(feeds, mart, day, model)
+    history = refresh_digest(feeds, mart, days.first)
+    rebuild_grid(feeds, mart, day, model, history)
     grid = fitted_grids(mart).where(F.col("as_of_date") == day)
     audit.step("grid", grid.count())
 
-    book = value_on(daily_book(feeds.locks, feeds.history, days), grid, day, model)
+    book = value_on(daily_book(feeds.locks, history, days), grid, day, model)
     actions = restate_snapshot(mart, with_day_marks(book, feeds.marks, days), days)
     updated, inserted, deleted = actions.agg(
         *[F.count_if(F.col("merge_action") == action) for action in ("updated", "inserted", "deleted")]

@@ -44,9 +44,13 @@ def publish_slopes(mart: Mart, training: DataFrame) -> None:
     mart.table(tables.SLOPE).replace(channel_slopes(training))
 
 
-def rebuild_grid(feeds: Feeds, mart: Mart, day: date, model: PullThroughModel = MODEL) -> None:
-    """Fit the day's grid and slopes. The grid replaces that day's version and leaves the others."""
-    training = materialize(training_locks(feeds, day, model).drop("lock_id"))
+def rebuild_grid(
+    feeds: Feeds, mart: Mart, day: date, model: PullThroughModel = MODEL, history: DataFrame | None = None
+) -> None:
+    """Fit the day's grid and slopes, on the feed's history or a digest of it. Other days' grids stay."""
+    history = feeds.history if history is None else history
+    resolved = resolved_locks(feeds.locks, history, feeds.fundings, [day], model.lookback_months)
+    training = materialize(resolved.drop("lock_id"))
     mart.table(tables.GRID).replace_dates(fit_grid(training, model), DateRange.ending(day))
     publish_slopes(mart, training)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelock.functions.times import DateRange, PrintSchedule
+from ratelock.jobs.audit import logged_commands
 from ratelock.mart import tables, views
 from ratelock.mart.dimensions import DIMENSIONS
 from ratelock.mart.store import Mart, Table
@@ -90,6 +91,12 @@ class DeskReports:
         gains = reports.gain_by_month_and_channel(self.mart.read(tables.GAIN_ON_SALE), self.report_date, months)
         return gains.orderBy("sale_month", "channel")
 
+    def gain_by_execution(self, months: int = 6) -> DataFrame:
+        """The recent months' gain by investor, route, credit line and coupon, the best first."""
+        since = F.trunc(F.add_months(F.lit(self.report_date), -months), "month")
+        gains = views.flat_gains(self.mart).where(F.col("sale_date") >= since)
+        return sale.gain_by_execution(gains).orderBy("sale_month", "dimension", F.desc("gos_bps"))
+
     def slippage(self) -> DataFrame:
         """The steps from planned margin to realized gain."""
         return sale.slippage_waterfall(self.mart.read(tables.GAIN_ON_SALE)).orderBy("sale_month", "channel", "step_no")
@@ -112,9 +119,25 @@ class DeskReports:
 
     def latest_print(self) -> DataFrame:
         """Each coupon's latest print of the report date beside the close."""
-        prints = self.mart.read(tables.PRINT_POSITION).where(F.col("print_date") == self.report_date)
+        prints = self._today(tables.PRINT_POSITION)
         return reports.print_against_close(prints, self.mart.read(tables.POSITION), self._close)
 
+    def _today(self, table: Table) -> DataFrame:
+        return self.mart.read(table).where(F.col("print_date") == self.report_date).orderBy(F.desc("print_ts"))
+
+    def card(self) -> DataFrame:
+        """The report date's cards, the latest first."""
+        return self._today(tables.DESK_CARD)
+
+    def alerts(self, workflow: str | None = None) -> DataFrame:
+        """The rows behind the report date's cards, of all workflows or of one."""
+        alerts = self._today(tables.DESK_ALERT)
+        return alerts.where(F.col("workflow") == workflow) if workflow else alerts
+
+    def tickets(self) -> DataFrame:
+        """The report date's tickets, and whether each was drafted, frozen or withheld."""
+        return self._today(tables.TICKET)
+
     def trust_test(self) -> DataFrame:
         """Whether the last closed day's prints add up to its change in the stored snapshot."""
         prints = self.mart.read(tables.PRINT_POSITION).where(F.col("print_date") == self._close)
@@ -128,6 +151,10 @@ class DeskReports:
         """What concessions have cost since the close's month began, against the budget."""
         return events.desk_leakage(self._events_this_month(), budget_bps).orderBy("event_date", "channel")
 
+    def commands(self) -> DataFrame:
+        """Every command that was called on this mart, the latest first."""
+        return logged_commands(self.mart).orderBy(F.desc("called_ts"))
+
     def market_rates(self) -> DataFrame:
         """The watched rates by day, the latest first."""
         return desk_rates(self.mart.read(tables.RATE_DAILY)).orderBy(F.desc("calendar_date"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from ratelock.functions.times import DateRange
+from ratelock.functions.times import DateRange, month_of
 from ratelock.mart import tables
 from ratelock.mart.store import Mart
 from ratelock.operators.warehouse import daily_balances, draw_carry, facility_versions
@@ -12,8 +12,9 @@ from ratelock.sources.feeds import Feeds
 
 
 def publish_draws(feeds: Feeds, mart: Mart, day: date) -> None:
-    """Replace the draws, with their days on the line and the interest accrued through `day`."""
-    mart.table(tables.DRAW).replace(draw_carry(feeds.draws, feeds.fundings, day))
+    """Store the draws with their days on the line and their interest through `day`. Settled months stay untouched."""
+    draws = draw_carry(feeds.draws, feeds.fundings, day)
+    mart.table(tables.DRAW).sync(draws.withColumn("fund_month", month_of("fund_date")))
 
 
 def publish_facility_terms(feeds: Feeds, mart: Mart) -> None:

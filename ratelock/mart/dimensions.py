@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ratelock.codes import ITM_BUCKETS, ITM_UPPER_BOUNDS
+from ratelock.functions.locks import coupon_terms
 from ratelock.mart.store import Table
 from ratelock.sources.literals import literal_table
 
@@ -18,13 +20,14 @@ class Dimension:
     """A `<name>_key` for each `<name>_code`.
 
     `seeds` are rows of code and attributes, keyed from 1 in their order. `sources` are the (feed,
-    column) pairs whose codes are added as they appear.
+    column) pairs whose codes are added as they appear, and `describe` reads their attributes off the code.
     """
 
     name: str
     attributes: str = ""
     seeds: tuple[tuple, ...] = ()
     sources: tuple[tuple[str, str], ...] = ()
+    describe: Callable[[str], dict[str, Column]] = lambda code: {}
 
     @property
     def table(self) -> Table:
@@ -109,6 +112,8 @@ _FROM_FEEDS = (
     Dimension("product", sources=(("rate_locks", "product"),)),
     Dimension(
         "coupon_bucket",
+        "agency_family string, term_months int, coupon_rate decimal(6,3)",
+        describe=coupon_terms,
         sources=(
             ("rate_locks", "coupon_bucket"),
             ("rate_locks", "hedge_coupon_bucket"),
@@ -123,8 +128,10 @@ _FROM_FEEDS = (
 DIMENSIONS = {dimension.name: dimension for dimension in (*_SEEDED, *_FROM_FEEDS)}
 
 # What a fact's `<role>_key` stands for: the dimension, and the column that holds the code.
-_ROLES = {name: (name, name) for name in DIMENSIONS} | {
+ROLES = {name: (name, name) for name in DIMENSIONS} | {
     "status": ("status", "status_asof"),
+    "status_before": ("status", "status_before"),
+    "status_after": ("status", "status_after"),
     "itm_bucket": ("itm_bucket", "rate_itm_bucket"),
     "hedge_coupon_bucket": ("coupon_bucket", "hedge_coupon_bucket"),
     "investor": ("investor", "investor_code"),
@@ -135,7 +142,7 @@ _ROLES = {name: (name, name) for name in DIMENSIONS} | {
 
 def roles_of(fact: Table) -> dict[str, tuple[str, str]]:
     """For each surrogate key of a fact, in the fact's order: its dimension and the column with its code."""
-    return {role: _ROLES[role] for role in StructType.fromDDL(fact.columns)["unknown_codes"].dataType.names}
+    return {role: ROLES[role] for role in StructType.fromDDL(fact.columns)["unknown_codes"].dataType.names}
 
 
 def seeded(spark: SparkSession, *names: str) -> dict[str, DataFrame]:

@@ -14,7 +14,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ratelock.functions.times import DateRange
 from ratelock.operators.skew import gather_by_date
@@ -23,6 +23,16 @@ from ratelock.session import prepare
 from ratelock.sources.feeds import MissingInputError
 from ratelock.sources.files import OwnFolder, children, exists, make_folder, materialize, qualified, scratch_folder
 
+# Tables that change by key, not by date, are partitioned into this many hash buckets. It is fixed for a mart's life.
+N_BUCKETS = 32
+
+Partition = date | int
+
+
+def with_bucket(rows: DataFrame, key: str) -> DataFrame:
+    """Add the hash `bucket` of each row's key."""
+    return rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(N_BUCKETS)).cast("int"))
+
 
 @dataclass(frozen=True)
 class Table:
@@ -95,9 +105,13 @@ class Mart:
         table.finish_stopped_rewrite()
         return table
 
+    def has(self, definition: Table) -> bool:
+        """Whether a deploy or a job has created a table."""
+        return exists(self.spark, self.path(definition.namespace, definition.name))
+
     def read(self, definition: Table) -> DataFrame:
         """The rows of a table that a deploy or a job has created."""
-        if not exists(self.spark, self.path(definition.namespace, definition.name)):
+        if not self.has(definition):
             raise MissingInputError(f"The mart at {self.location} has no table {definition.name}")
         return self._open(definition).read()
 
@@ -126,7 +140,7 @@ def _matching(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str)
 
 
 class StoredTable:
-    """An open table. A partitioned one has a folder per date, and writes touch only their own dates."""
+    """An open table. A partitioned one has a folder per date or bucket, and writes touch only their own."""
 
     def __init__(self, mart: Mart, definition: Table) -> None:
         self.spark = mart.spark
@@ -174,10 +188,10 @@ class StoredTable:
         rows = self.spark.table(self.name)
         return rows.select(*dict.fromkeys([*self._declared.names, *rows.columns]))
 
-    def partitions(self) -> set[date]:
-        """The dates that have a folder, from the catalog."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {date.fromisoformat(row.partition.split("=")[1]) for row in listed}
+    def partitions(self) -> set[Partition]:
+        """The dates or buckets that have a folder, from the catalog."""
+        parse = date.fromisoformat if self._declared[self.partition].dataType == DateType() else int
+        return {parse(row.partition.split("=")[1]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
 
     def is_new(self) -> bool:
         """Whether nothing was written yet. A first load has no stored rows to protect or merge with."""
@@ -217,7 +231,7 @@ class StoredTable:
         rows, stored = self._conform(rows), self.read()
         if self.partition:
             rows = materialize(rows)
-            stored = stored.where(F.col(self.partition).isin(self._dates_of(rows)))
+            stored = stored.where(F.col(self.partition).isin(self._partitions_of(rows)))
         missing = _matching(rows, stored, self.key, "left_anti")
         if not missing.isEmpty():
             self._write(missing, overwrite=False)
@@ -246,19 +260,32 @@ class StoredTable:
         else:
             self._merge_into(self.read(), rows, replacing)
 
-    def _narrowed(self, stored: DataFrame, rows: DataFrame, replacing: DataFrame) -> tuple[DataFrame, list[date]]:
-        """The stored rows of only those dates that gain or lose a row, and the dates."""
+    def sync(self, rows: DataFrame) -> None:
+        """Make the rows, one per key, the whole content, rewriting only the partitions in which they differ."""
+        rows, stored = materialize(self._conform(rows)), self.read()
+        new, gone = (_matching(one, other, rows.columns, "left_anti") for one, other in ((rows, stored), (stored, rows)))
+        if differing := self._partitions_of(new.unionByName(gone)):
+            self._rewrite(rows.where(F.col(self.partition).isin(differing)), differing)
+
+    def _narrowed(self, stored: DataFrame, rows: DataFrame, replacing: DataFrame) -> tuple[DataFrame, list[Partition]]:
+        """The stored rows of only those partitions that gain or lose a row, and the partitions.
+
+        If `replacing` names its partitions, the table is not searched for them.
+        """
         if not self.partition:
             return stored, []
-        dates = self._dates_of(rows.unionByName(_matching(stored, replacing, replacing.columns, "left_semi")))
-        return stored.where(F.col(self.partition).isin(dates)), dates
+        if self.partition not in replacing.columns:
+            replacing = _matching(stored, replacing, replacing.columns, "left_semi")
+        touched = self._partitions_of(rows.select(self.partition).union(replacing.select(self.partition)))
+        return stored.where(F.col(self.partition).isin(touched)), touched
 
     def _merge_into(self, stored: DataFrame, rows: DataFrame, replacing: DataFrame) -> None:
         rows = self._conform(rows)
-        stored, dates = self._narrowed(stored, rows, replacing)
-        self._rewrite(rows.unionByName(_matching(stored, replacing, replacing.columns, "left_anti")), dates)
+        stored, touched = self._narrowed(stored, rows, replacing)
+        if touched or not self.partition:
+            self._rewrite(rows.unionByName(_matching(stored, replacing, replacing.columns, "left_anti")), touched)
 
-    def _rewrite(self, rows: DataFrame, dates: Collection[date]) -> None:
+    def _rewrite(self, rows: DataFrame, touched: Collection[Partition]) -> None:
         """Overwrite with rows that may exist nowhere but in what they replace.
 
         They are first saved whole in the mart and marked ready, so a stop while copying loses nothing.
@@ -266,7 +293,7 @@ class StoredTable:
         saved = OwnFolder(self.spark, self._pending)
         rows.write.parquet(f"{saved.path}/rows")
         ready_mark = OwnFolder(self.spark, f"{saved.path}/ready")
-        self._publish(self._saved_rows(saved.path), dates)
+        self._publish(self._saved_rows(saved.path), touched)
         ready_mark.remove()
         saved.remove()
 
@@ -276,23 +303,23 @@ class StoredTable:
             if any(children(self.spark, f"{saved}/ready")) and not exists(self.spark, f"{saved}/finished"):
                 self.spark.catalog.refreshTable(self.name)
                 rows = self._saved_rows(saved)
-                _, dates = self._narrowed(self.read(), rows, rows.select(*self.key))
-                self._publish(rows, dates)
+                _, touched = self._narrowed(self.read(), rows, rows.select(*self.key))
+                self._publish(rows, touched)
                 make_folder(self.spark, f"{saved}/finished")
 
     def _saved_rows(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.spark.table(self.name).schema).parquet(f"{folder}/rows")
 
-    def _publish(self, rows: DataFrame, replaced_dates: Collection[date], gathered: bool = False) -> None:
-        """Overwrite. Spark skips a date that gets no rows, so one whose old files survive is cleared after."""
+    def _publish(self, rows: DataFrame, replaced: Collection[Partition], gathered: bool = False) -> None:
+        """Overwrite. Spark skips a partition that gets no rows, so one whose old files survive is cleared after."""
         old_file_of = {
-            day: next(children(self.spark, f"{self.path}/{self.partition}={day}"), None) for day in replaced_dates
+            value: next(children(self.spark, f"{self.path}/{self.partition}={value}"), None) for value in replaced
         }
         self._write(rows, overwrite=True, gathered=gathered)
         nothing = ", ".join(["NULL"] * (len(rows.columns) - 1))
-        for day, old_file in old_file_of.items():
+        for value, old_file in old_file_of.items():
             if old_file and exists(self.spark, old_file):
-                partition = f"PARTITION ({self.partition} = DATE '{day}')"
+                partition = f"PARTITION ({self.partition} = '{value}')"
                 self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nothing} WHERE false")
                 self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
 
@@ -302,7 +329,7 @@ class StoredTable:
         rows.write.insertInto(self.name, overwrite)
         self.spark.catalog.refreshTable(self.name)
 
-    def _dates_of(self, rows: DataFrame) -> list[date]:
+    def _partitions_of(self, rows: DataFrame) -> list[Partition]:
         return [row[0] for row in rows.select(self.partition).distinct().collect()]
 
     def _conform(self, rows: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@
 To widen a table, add the column here: it reaches the stored table when that is next opened.
 """
 
+from dataclasses import replace
+
 from ratelock.functions.money import POINTS, USD
 from ratelock.mart.store import Table
 from ratelock.operators.attribution import WATERFALL
@@ -25,9 +27,12 @@ def _keys(*roles: str) -> str:
 
 _LOCK_CODES = _all("string", "channel", "product", "purpose")
 _NOTE_ROLES = ("note_structure", "occupancy", "property_type")
-_CREDIT_FACTS = """
-    units int, fico int, ltv decimal(8,4), cltv decimal(8,4), dti decimal(8,4),
-    jumbo_flag boolean, mi_flag boolean, first_time_homebuyer boolean"""
+_RISK_FACTS = """
+    units int, fico int, ltv decimal(8,4), cltv decimal(8,4), dti decimal(8,4), jumbo_flag boolean, mi_flag boolean"""
+_CREDIT_FACTS = f"{_RISK_FACTS}, first_time_homebuyer boolean"
+_CREDIT_BUCKETS = "fico_bucket string, ltv_bucket string"
+_STATE = f"""status_ts timestamp, change_seq bigint, status string, upb {USD},
+    {_all(POINTS, "net_price_current", "lock_net_price", "borrower_buy_price")}"""
 _SNAPSHOT_MEASURES = f"""
     pt_source string, is_funded boolean, pt_forecast decimal(8,6), pt_n bigint, pt_grid_date date,
     {_all(POINTS, "lock_net_price", "borrower_buy_price", "net_price_current", "price_move_pts")},
@@ -58,6 +63,23 @@ PRINT_HISTORY = Table(
     {_all(POINTS, "net_price_current", "lock_net_price", "borrower_buy_price")}""",
     partition="print_date",
 )
+RETIRED_STATE = Table("raw", "retired_state", f"lock_id string not null, ingested_ts timestamp, {_STATE}")
+LIVE_STATE = Table(
+    "raw",
+    "live_state",
+    f"lock_id string not null, state struct<{_STATE}>, bucket int not null",
+    key=("lock_id",),
+    partition="bucket",
+)
+HISTORY_DIGEST = Table(
+    "raw",
+    "history_digest",
+    f"""lock_id string not null, {_STATE}, days_to_expire int,
+    ending struct<fund_ts timestamp, expire_ts timestamp>, exact_from date not null""",
+)
+EVENT_INDEX = Table(
+    "raw", "event_index", "event_id string not null, print_date date not null, bucket int not null", partition="bucket"
+)
 
 # Dimensions with dates
 
@@ -74,8 +96,10 @@ LOAN_VERSION = Table(
     "dim_loan",
     f"""loan_id string not null, effective_from date not null, loan_key bigint not null, effective_to date,
     is_current boolean not null,
-    {_all("string", "occupancy", "property_type", "note_structure", "property_state")}, {_CREDIT_FACTS}""",
+    {_all("string", "occupancy", "property_type", "note_structure", "property_state")}, {_CREDIT_FACTS},
+    {_CREDIT_BUCKETS}, bucket int not null""",
     key=("loan_id", "effective_from"),
+    partition="bucket",
 )
 FACILITY_VERSION = Table(
     "star",
@@ -105,6 +129,12 @@ SNAPSHOT_FACT = Table(
     key=("as_of_date", "lock_id"),
     partition="as_of_date",
 )
+# The same table, widened by what was known of each loan's credit on the day.
+SNAPSHOT_FACT_WITH_CREDIT = replace(
+    SNAPSHOT_FACT,
+    columns=f"""{SNAPSHOT_FACT.columns}, {_all("int", *[f"{role}_key" for role in ("facility", *_NOTE_ROLES)])},
+    {_RISK_FACTS}, {_CREDIT_BUCKETS}, original_upb {USD}, loaded_ts timestamp not null""",
+)
 POSITION = Table(
     "star",
     "fact_position",
@@ -117,15 +147,16 @@ HEDGE_LOT = Table(
     "star",
     "fact_hedge_lot",
     f"""as_of_date date not null, trade_id string not null, coupon_bucket string not null, side string,
-    {_all(USD, "short_upb", "mtm_usd", "dv01_usd")}, {_all(POINTS, "price_pts", "mark_price_pts")}""",
+    {_all(USD, "short_upb", "mtm_usd", "dv01_usd")}, {_all(POINTS, "price_pts", "mark_price_pts")},
+    contract_key bigint""",
     key=("as_of_date", "trade_id"),
     partition="as_of_date",
 )
 HEDGE_CONTRACT = Table(
     "star",
     "dim_contract",
-    """contract_key bigint not null, coupon_bucket string not null, settle_month string not null,
-    first_trade_date date, last_trade_date date""",
+    """contract_key bigint not null, coupon_bucket string not null, settle_month string,
+    first_trade_date date, last_trade_date date, coupon_bucket_key int""",
     key=("coupon_bucket", "settle_month"),
 )
 HEDGE_TRADE = Table(
@@ -134,7 +165,7 @@ HEDGE_TRADE = Table(
     f"""trade_id string not null, trade_ts timestamp not null, trade_date date not null,
     coupon_bucket string not null, settle_month string, side string not null, notional {USD} not null,
     price_pts {POINTS}, pairoff_ts timestamp, pairoff_date date, pairoff_price_pts {POINTS},
-    realized_pairoff_usd {USD}""",
+    realized_pairoff_usd {USD}, contract_key bigint not null""",
     key=("trade_id",),
     partition="trade_date",
 )
@@ -174,7 +205,21 @@ LOCK_EVENT = Table(
     {_all(USD, "upb_before", "upb_after", "renego_cost_usd", "extension_giveaway_usd")},
     {_all("decimal(8,5)", "note_rate_before", "note_rate_after")},
     {_all(POINTS, "lock_net_before", "lock_net_after", "borrower_buy_before", "borrower_buy_after")},
-    {_all(POINTS, "margin_give_pts", "price_move_at_event", "tba_price_at_event")}, event_date date not null""",
+    {_all(POINTS, "margin_give_pts", "price_move_at_event", "tba_price_at_event", "net_price_current")},
+    loan_id string, coupon_bucket string, extension_days int, {_all(USD, "fee_policy_usd", "fee_charged_usd")},
+    event_date date not null""",
+    key=("event_id",),
+    partition="event_date",
+)
+EVENT_FACT = Table(
+    "star",
+    "fact_lock_event",
+    f"""event_id string not null, event_ts timestamp not null, event_date date not null, lock_id string not null,
+    loan_id string, chain_id string, event_type string not null,
+    {_keys("channel", "product", "purpose", "coupon_bucket", "status_before", "status_after")}, extension_days int,
+    {_all(USD, "fee_policy_usd", "fee_charged_usd", "renego_cost_usd", "extension_giveaway_usd")},
+    {_all(POINTS, "margin_give_pts", "tba_price_at_event")},
+    {_all("boolean", "late_arrival_ind", "soft_fallout_candidate", "soft_fallout_ind", "soft_fallout_econ_ind")}""",
     key=("event_id",),
     partition="event_date",
 )
@@ -202,8 +247,9 @@ DRAW = Table(
     "fact_draw",
     f"""draw_id string not null, loan_id string not null, facility_code string not null, fund_date date not null,
     repay_date date, draw_upb {USD}, warehouse_rate decimal(8,6), days_on_line int,
-    carry_usd {USD}, nim_usd {USD}, carry_pts double, nim_pts double""",
+    carry_usd {USD}, nim_usd {USD}, carry_pts double, nim_pts double, fund_month date not null""",
     key=("draw_id",),
+    partition="fund_month",
 )
 LINE_BALANCE = Table(
     "star",
@@ -240,7 +286,9 @@ GAIN_ON_SALE = Table(
     locked_margin_pts {POINTS}, gos_pts double, slippage_pts double, advice_ts timestamp not null,
     {_all(USD, "funded_upb", "file_fee_usd", "pairoff_pnl_usd")}, servicing_retained boolean,
     {_all(POINTS, "sale_price_pts", "lock_net_price", "borrower_buy_price")},
-    {_all(POINTS, "srp_pts", "llpa_pts", "gfee_pts", "msr_fv_pts")}""",
+    {_all(POINTS, "srp_pts", "llpa_pts", "gfee_pts", "msr_fv_pts")},
+    {_keys("investor", "route", "facility", "coupon_bucket")},
+    {_all(POINTS, "planned_lo_comp_pts", "planned_orig_cost_pts")}""",
     key=("loan_id",),
     partition="sale_date",
 )
@@ -261,14 +309,15 @@ CURRENT_BOOK = Table(
     f"""lock_id string not null, as_of_ts timestamp not null, loan_id string, {_LOCK_CODES}, coupon_bucket string,
     hedge_coupon_bucket string, status_asof string not null, rate_itm_bucket string, is_funded boolean,
     pt_forecast decimal(8,6), {_all(POINTS, "net_price_current", "lock_net_price", "borrower_buy_price")},
-    {_all(USD, "current_upb", "pt_weighted_upb", "econ_usd", "book_mtm_usd", "book_dv01_usd")}""",
+    {_all(USD, "current_upb", "pt_weighted_upb", "econ_usd", "book_mtm_usd", "book_dv01_usd")}, bucket int not null""",
     key=("lock_id",),
+    partition="bucket",
 )
 PRINT_POSITION = Table(
     "star",
     "fact_print_position",
     f"""print_ts timestamp not null, coupon_bucket string, {_all(USD, *BALANCES)}, pt_coverage double,
-    print_no int not null, print_date date not null""",
+    print_no int not null, prints_in_day int, print_date date not null""",
     key=("print_ts", "coupon_bucket"),
     partition="print_date",
 )
@@ -287,6 +336,7 @@ PRINT_FLOW = Table(
     f"""print_ts timestamp not null, flow string not null, n_events bigint, n_late bigint, n_events_today bigint,
     upb {USD}, upb_today {USD}, print_date date not null""",
     key=("print_ts", "flow"),
+    partition="print_date",
 )
 DECISION = Table(
     "star",
@@ -296,6 +346,35 @@ DECISION = Table(
     key=("print_ts",),
     partition="print_date",
 )
+TRUST_VERDICT = Table(
+    "star",
+    "trust_verdict",
+    f"market_day date not null, tested_day date, gap_usd {USD}, tolerance_usd {USD}, is_trusted boolean not null",
+    key=("market_day",),
+)
+TICKET = Table(
+    "star",
+    "fact_ticket",
+    f"""print_ts timestamp not null, coupon_bucket string not null, reason string, ticket_action string,
+    ticket_notional {USD}, disposition string not null, print_date date not null""",
+    key=("print_ts", "coupon_bucket"),
+    partition="print_date",
+)
+DESK_ALERT = Table(
+    "star",
+    "desk_alert",
+    f"print_ts timestamp not null, workflow string not null, amount_usd {USD}, details string, print_date date not null",
+    key=("print_ts", "workflow", "details"),
+    partition="print_date",
+)
+DESK_CARD = Table(
+    "star",
+    "desk_card",
+    f"""print_ts timestamp not null, workflow string not null, status string not null, provisional boolean,
+    n_alerts bigint, amount_usd {USD}, frozen boolean, print_date date not null""",
+    key=("print_ts", "workflow"),
+    partition="print_date",
+)
 
 # What jobs report about themselves
 
@@ -312,6 +391,16 @@ UNKNOWN_CODE = Table(
     "fact string not null, dimension string not null, code string not null, row_count bigint not null",
     key=("fact", "dimension", "code"),
 )
+UNKNOWN_CODE_BY_DATE = Table("raw", "unknown_code_by_date", f"{UNKNOWN_CODE.columns}, fact_date date not null")
+CONTROL_TOTAL = Table(
+    "star",
+    "control_total",
+    f"""refresh_no int not null, fact_name string not null, fact_date date not null, n_rows bigint,
+    control_usd {USD}, control_pts decimal(24,6)""",
+    key=("refresh_no", "fact_name", "fact_date"),
+    partition="refresh_no",
+)
+REFRESH = Table("star", "refresh_log", "refresh_no int not null, finished_ts timestamp not null", key=("refresh_no",))
 UNKNOWN_GAIN = Table(
     "star",
     "unknown_gain",

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratelock.codes import SOLD
 from ratelock.functions.locks import current_price
 from ratelock.functions.money import points_to_usd, ratio, sparse_total, total, totals, usd
 from ratelock.functions.nulls import or_zero
@@ -91,24 +92,31 @@ def sum_parts(changes: DataFrame, keys: Sequence[str], *extras: Column) -> DataF
     return _tie_out(summed, "econ_sod", "econ_eod")
 
 
+def neighbouring_dates(dates: DataFrame) -> DataFrame:
+    """Each `as_of_date` with the one before and after it. A row per calendar day at most, so it is broadcast."""
+    by_date = Window.orderBy("as_of_date")
+    return F.broadcast(
+        dates.select(
+            "as_of_date",
+            F.lag("as_of_date").over(by_date).alias("prev_date"),
+            F.lead("as_of_date").over(by_date).alias("next_date"),
+        )
+    )
+
+
 def _daily_changes(book: DataFrame, fundings: DataFrame, dates: DataFrame, split_sales: bool) -> DataFrame:
     """Pair every book row with its lock's row on the previous one of `dates`, and add the exits.
 
     One window by lock does the pairing, so a book that is partitioned by lock is not shuffled again.
+    With `split_sales`, the book needs `next_status`, and a lock that leaves as sold is a sale.
     """
-    by_date = Window.orderBy("as_of_date")
-    by_lock = by_date.partitionBy("lock_id")
-    # One row per calendar day at most, whatever the size of the book, so it is safe to broadcast.
-    neighbours = dates.select(
-        "as_of_date",
-        F.lag("as_of_date").over(by_date).alias("prev_date"),
-        F.lead("as_of_date").over(by_date).alias("next_date"),
-    )
+    by_lock = Window.partitionBy("lock_id").orderBy("as_of_date")
+    is_sold_next = (F.col("next_status") == SOLD if split_sales else F.lit(False)).alias("is_sold_next")
     fund_dates = fundings.groupBy("lock_id").agg(F.collect_set(F.to_date("fund_ts")).alias("fund_dates"))
     leaves = F.col("next_date").isNotNull() & ~F.col("next_held").eqNullSafe(F.col("next_date"))
     is_exit = F.col("is_exit")
     pairs = (
-        book.select("as_of_date", "lock_id", "channel", holding().alias("holding"))
+        book.select("as_of_date", "lock_id", "channel", is_sold_next, holding().alias("holding"))
         .withColumns(
             {
                 "last_holding": F.lag("holding").over(by_lock),
@@ -117,28 +125,29 @@ def _daily_changes(book: DataFrame, fundings: DataFrame, dates: DataFrame, split
             }
         )
         .join(fund_dates, "lock_id", "left")
-        .join(F.broadcast(neighbours), "as_of_date")
+        .join(neighbouring_dates(dates), "as_of_date")
         .withColumn("is_exit", F.explode(F.when(leaves, F.lit([False, True])).otherwise(F.lit([False]))))
         .select(
             F.when(is_exit, F.col("next_date")).otherwise(F.col("as_of_date")).alias("as_of_date"),
             "lock_id",
             "channel",
             "fund_dates",
+            "is_sold_next",
             F.when(is_exit, F.col("holding"))
             .when(F.col("last_held") == F.col("prev_date"), F.col("last_holding"))
             .alias("before"),
             F.when(~is_exit, F.col("holding")).alias("after"),
         )
     )
-    funded_that_day = F.array_contains("fund_dates", F.col("as_of_date"))
     if split_sales:
-        return with_parts(pairs, F.when(F.col("before.funded") | funded_that_day, "sale").otherwise("fallout"))
+        return with_parts(pairs, F.when(F.col("is_sold_next"), "sale").otherwise("fallout"))
+    funded_that_day = F.array_contains("fund_dates", F.col("as_of_date"))
     return with_parts(pairs, F.when(funded_that_day, "funded_out").otherwise("fallout"))
 
 
-def lock_bridge(book: DataFrame, fundings: DataFrame, split_sales: bool = False) -> DataFrame:
-    """Each lock's change in value since the previous date that has a book, part by part."""
-    changes = _daily_changes(book, fundings, book.select("as_of_date").distinct(), split_sales)
+def lock_bridge(book: DataFrame, fundings: DataFrame, dates: DataFrame) -> DataFrame:
+    """Each lock's change in value since the previous one of the `dates` that have a book, part by part."""
+    changes = _daily_changes(book, fundings, dates, split_sales=False)
     amounts = [or_zero(name).alias(name) for name in ("econ_0", "econ_1", *PARTS_WITH_SALE)]
     return _tie_out(changes.select("as_of_date", "lock_id", "channel", "bucket", *amounts), "econ_0", "econ_1")
 

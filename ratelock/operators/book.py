@@ -81,19 +81,13 @@ def _closing_states(history: DataFrame, days: DateRange) -> DataFrame:
             F.col("state").dropFields(*CHANGE_ORDER).alias("state"),
             F.lag("change_date").over(by_date).isNotNull().alias("has_earlier"),
             F.lead("change_date").over(by_date).alias("next_change_date"),
+            F.lead("state.status").over(by_date).alias("next_status"),
         )
     )
 
 
-def daily_book(locks: DataFrame, history: DataFrame, days: DateRange) -> DataFrame:
-    """One row per day and lock that is open or funded at that day's end, partitioned by lock.
-
-    Each state is unrolled over the days on which it stands, so the work follows the size of the
-    history and the result, never their product with the calendar.
-    """
-    if len(days) == 1:
-        return _states_on(locks, history, days.last).where(F.col("status_asof").isin(*BOOK_STATUSES))
-
+def book_stretches(locks: DataFrame, history: DataFrame, days: DateRange) -> DataFrame:
+    """Each closing state with its lock row, and the days from `first_day` to `last_day` that it puts in the book."""
     # A lock's first row also covers the days between the lock and its first recorded change.
     change_date = F.col("change_date")
     first_day = F.greatest(F.to_date("lock_ts"), F.lit(days.first), F.when(F.col("has_earlier"), change_date))
@@ -101,15 +95,41 @@ def daily_book(locks: DataFrame, history: DataFrame, days: DateRange) -> DataFra
         F.coalesce("state.status", "status").isin(*BOOK_STATUSES),
         F.least(F.col("next_change_date") - 1, F.lit(days.last)),
     ).otherwise(change_date - 1)
-    state = F.when(F.col("as_of_date") >= change_date, F.col("state"))
     return (
         locks.where(F.col("lock_ts") < end_of(days.last))
         .join(_closing_states(history, days).hint("merge"), "lock_id", "left")
-        .withColumn("as_of_date", each_step(first_day, last_day))
-        .select("as_of_date", *resolve_state(state, status_as_of(state["status"], change_date.isNotNull())))
+        .withColumns({"first_day": first_day, "last_day": last_day})
+    )
+
+
+def unroll_stretches(stretches: DataFrame) -> DataFrame:
+    """The book rows of `book_stretches`, each with the `next_status` with which its lock closed a day."""
+    has_changed = F.col("as_of_date") >= F.col("change_date")
+    state = F.when(has_changed, F.col("state"))
+    return stretches.withColumn("as_of_date", each_step(F.col("first_day"), F.col("last_day"))).select(
+        "as_of_date",
+        *resolve_state(state, status_as_of(state["status"], F.col("change_date").isNotNull())),
+        F.when(has_changed, F.col("next_status")).otherwise(F.col("state.status")).alias("next_status"),
     )
 
 
+def stretch_dates(stretches: DataFrame) -> DataFrame:
+    """The dates on which `book_stretches` hold any lock, without unrolling lock by lock."""
+    ranges = stretches.select("first_day", "last_day").distinct()
+    return ranges.select(each_step(F.col("first_day"), F.col("last_day")).alias("as_of_date")).distinct()
+
+
+def daily_book(locks: DataFrame, history: DataFrame, days: DateRange) -> DataFrame:
+    """One row per day and lock that is open or funded at that day's end, partitioned by lock.
+
+    Each state is unrolled over the days on which it stands, so the work follows the size of the
+    history and the result, never their product with the calendar.
+    """
+    if len(days) == 1:
+        return _states_on(locks, history, days.last).where(F.col("status_asof").isin(*BOOK_STATUSES))
+    return unroll_stretches(book_stretches(locks, history, days)).drop("next_status")
+
+
 def daily_membership(locks: DataFrame, history: DataFrame, days: DateRange) -> DataFrame:
     """Which locks are in the book on each day, found without reading the history's amounts and prices."""
     unread = {name: F.lit(None).cast(history.schema[name].dataType) for name in STATE_VALUES if name != "status"}

@@ -21,7 +21,8 @@ from ratelock.settings import POLICY, PRINT_LIMITS, HedgePolicy, PrintLimits
 _ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
 
-def _since_last_print(attribution: DataFrame) -> DataFrame:
+def since_last_print(attribution: DataFrame) -> DataFrame:
+    """The waterfalls from one print to the next."""
     return attribution.where(F.col("basis") == "last_print")
 
 
@@ -59,7 +60,7 @@ def flash_status(
     }
     codes = F.array_compact(F.array(*[F.when(applies, code) for code, applies in sorted(triggers.items())]))
     return (
-        _since_last_print(attribution)
+        since_last_print(attribution)
         .join(desk_position(positions, "print_ts"), "print_ts", "left")
         .join(jumps, "print_ts", "left")
         .join(lateness, "print_ts", "left")
@@ -93,7 +94,7 @@ def draft_tickets(positions: DataFrame, attribution: DataFrame, policy: HedgePol
     restores_band = holds((F.col("reason") == "COVERAGE") & ~coverage_breach(policy, "coverage_after"))
     return (
         positions.where(F.col("coupon_bucket").isNotNull() & (off_band | mismatched))
-        .join(_since_last_print(attribution).select("print_ts", "is_dirty"), "print_ts")
+        .join(since_last_print(attribution).select("print_ts", "is_dirty"), "print_ts")
         .select(
             "print_ts",
             "coupon_bucket",
@@ -108,6 +109,17 @@ def draft_tickets(positions: DataFrame, attribution: DataFrame, policy: HedgePol
     )
 
 
+def is_actionable() -> Column:
+    """Whether a draft ticket asks for a trade and is not frozen."""
+    return ~F.col("frozen") & (F.col("ticket_action") != "NONE")
+
+
+def with_disposition(tickets: DataFrame, is_trusted: bool) -> DataFrame:
+    """The tickets that ask for a trade, each `drafted` or `frozen`; on a day without trust, all are `withheld`."""
+    disposition = F.when(F.col("frozen"), "frozen").otherwise("drafted") if is_trusted else F.lit("withheld")
+    return tickets.where(F.col("ticket_action") != "NONE").withColumn("disposition", disposition)
+
+
 def sheet_exposure(
     spans: DataFrame, marks: DataFrame, schedule: PrintSchedule, limits: PrintLimits = PRINT_LIMITS
 ) -> DataFrame:
@@ -206,7 +218,7 @@ def decision_records(
     ticket = F.struct(*terms, F.lit(False).alias("auto_execute"))
     # A print has at most one ticket per coupon, which bounds the list.
     advice = (
-        tickets.where(~F.col("frozen") & (F.col("ticket_action") != "NONE"))
+        tickets.where(is_actionable())
         .groupBy("print_ts")
         .agg(F.sort_array(F.collect_list(ticket)).alias("tickets"))
     )

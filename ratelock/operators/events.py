@@ -33,7 +33,9 @@ _TRACKED = {
     "lock_net_price": "lock_net",
     "borrower_buy_price": "borrower_buy",
 }
-_NEEDED = ("lock_id", "prior_lock_id", "event_type", "event_ts", "fee_policy_usd", "fee_charged_usd", *_TRACKED)
+
+# What `event_changes` reads of a delivery, beside its id and time of arrival.
+EVENT_FIELDS = ("lock_id", "prior_lock_id", "event_type", "event_ts", "fee_policy_usd", "fee_charged_usd", *_TRACKED)
 
 
 def first_deliveries(deliveries: DataFrame, *columns: str) -> DataFrame:
@@ -41,6 +43,12 @@ def first_deliveries(deliveries: DataFrame, *columns: str) -> DataFrame:
     return earliest(deliveries.select("event_id", "ingested_ts", *columns), ["event_id"], ["ingested_ts"])
 
 
+def as_deliveries(changes: DataFrame, *extra_columns: str) -> DataFrame:
+    """Rows of `event_changes` as the deliveries that they were made from."""
+    restored = changes.withColumnsRenamed({f"{stem}_after": name for name, stem in _TRACKED.items()})
+    return restored.select("event_id", "ingested_ts", *EVENT_FIELDS, *extra_columns)
+
+
 def _parent_links(events: DataFrame) -> DataFrame:
     """Per relock, its earliest event that names the lock it replaces."""
     naming = events.where(F.col("prior_lock_id").isNotNull()).select("lock_id", *EVENT_ORDER, "prior_lock_id")
@@ -76,7 +84,7 @@ def event_changes(deliveries: DataFrame, *extra_columns: str, hot_rows: int = HO
     `margin_give_pts` and `renego_cost_usd` are negative for a concession. A relock's first event is
     compared with the lock that it replaces.
     """
-    events = materialize(first_deliveries(deliveries, *_NEEDED, *extra_columns))
+    events = materialize(first_deliveries(deliveries, *EVENT_FIELDS, *extra_columns))
     named_locks = events.select(F.explode(F.array("lock_id", "prior_lock_id")).alias("lock_id")).dropna()
     hot = hot_keys(named_locks, "lock_id", hot_rows)
     # Having no time, a relock's inherited terms sort ahead of its own events.
@@ -114,22 +122,24 @@ def with_market(changes: DataFrame, marks: DataFrame) -> DataFrame:
     return asof_join(moved, prices, "coupon_bucket", "event_ts", "mark_ts", "tba_price_at_event")
 
 
-def concessions(changes: DataFrame) -> DataFrame:
-    """The events at which the desk could concede, flagged if it did, and if it did so materially."""
-    give = F.col("margin_give_pts")
+def concession_flags() -> dict[str, Column]:
+    """Whether the desk could concede at an event, whether it did, and whether it did so materially."""
+    could, give = F.col("event_type").isin(*CONCESSION_TYPES), F.col("margin_give_pts")
     conceded = (
         (give < 0) | (F.col("note_rate_after") < F.col("note_rate_before")) | (F.col("extension_giveaway_usd") > 0)
     )
-    return changes.where(F.col("event_type").isin(*CONCESSION_TYPES)).select(
-        "event_id",
-        "lock_id",
-        "event_type",
-        "event_ts",
-        "margin_give_pts",
-        "renego_cost_usd",
-        "extension_giveaway_usd",
-        holds(conceded).alias("soft_fallout_ind"),
-        holds(give <= MATERIAL_GIVE_PTS).alias("soft_fallout_econ_ind"),
+    return {
+        "soft_fallout_candidate": could,
+        "soft_fallout_ind": holds(could & conceded),
+        "soft_fallout_econ_ind": holds(could & (give <= MATERIAL_GIVE_PTS)),
+    }
+
+
+def concessions(changes: DataFrame) -> DataFrame:
+    """The events at which the desk could concede, flagged if it did, and if it did so materially."""
+    return changes.withColumns(concession_flags()).where("soft_fallout_candidate").select(
+        "event_id", "lock_id", "event_type", "event_ts", "margin_give_pts", "renego_cost_usd",
+        "extension_giveaway_usd", "soft_fallout_ind", "soft_fallout_econ_ind",
     )
 
 
@@ -142,11 +152,11 @@ def with_concession_counts(candidates: DataFrame, hot_rows: int = HOT_KEY_ROWS)
     return counted.withColumn("n_concessions", F.col("n_concessions") + conceded.cast("long"))
 
 
-def desk_leakage(changes: DataFrame, budget_bps: Decimal) -> DataFrame:
+def desk_leakage(changes: DataFrame, budget_bps: Decimal, *within: str) -> DataFrame:
     """Waived fees and renegotiation cost per day and channel, against a budget on the month's locks."""
-    month_to_date = Window.partitionBy("channel", month_of("event_date")).orderBy("event_date")
+    month_to_date = Window.partitionBy(*within, "channel", month_of("event_date")).orderBy("event_date")
     return (
-        changes.groupBy("event_date", "channel")
+        changes.groupBy(*within, "event_date", "channel")
         .agg(
             total("extension_giveaway_usd").alias("extension_giveaway_usd"),
             (-total("renego_cost_usd")).alias("renego_give_usd"),
@@ -194,24 +204,29 @@ def _chain_roots(links: DataFrame) -> DataFrame:
         reach = materialize(reach.where("is_rooted").unionByName(advanced))
 
 
+def chain_ids(events: DataFrame) -> DataFrame:
+    """Per relock among distinct events, the first lock of its chain; null in a loop."""
+    chain_id = F.when(F.col("is_rooted"), F.col("ancestor")).alias("chain_id")
+    return _chain_roots(_parent_links(events)).select("lock_id", chain_id, F.lit(True).alias("is_relock"))
+
+
 def lock_chains(deliveries: DataFrame, locks: DataFrame) -> DataFrame:
     """Attach every event to the borrower's original lock, through any number of relocks."""
     events = materialize(first_deliveries(deliveries, "lock_id", "event_ts", "prior_lock_id"))
     in_loop = holds(~F.col("is_rooted"))
     originals = locks.select(F.col("lock_id").alias("root"), F.col("lock_ts").alias("original_lock_ts"), "original_upb")
-    chains = (
+    rooted = materialize(
         events.select("lock_id")
         .distinct()
         .join(_chain_roots(_parent_links(events)), "lock_id", "left")
         .withColumn("root", F.coalesce("ancestor", "lock_id"))
-        .join(originals, "root", "left")
-        .select(
-            "lock_id",
-            F.when(~in_loop, F.col("root")).alias("chain_id"),
-            F.when(~in_loop, or_zero("steps")).cast("int").alias("relock_depth"),
-            in_loop.alias("in_loop"),
-            *[F.when(~in_loop, F.col(name)).alias(name) for name in ("original_lock_ts", "original_upb")],
-        )
+    )
+    chains = lookup_join(rooted, originals, "root", "left").select(
+        "lock_id",
+        F.when(~in_loop, F.col("root")).alias("chain_id"),
+        F.when(~in_loop, or_zero("steps")).cast("int").alias("relock_depth"),
+        in_loop.alias("in_loop"),
+        *[F.when(~in_loop, F.col(name)).alias(name) for name in ("original_lock_ts", "original_upb")],
     )
     attached = salted_join(events.select("event_id", "lock_id"), chains, "lock_id", hot_keys(events, "lock_id"))
     return attached.select("event_id", *chains.columns)

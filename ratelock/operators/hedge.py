@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ratelock.functions.money import dv01, points_to_usd, total, usd
 from ratelock.functions.nulls import or_zero
 from ratelock.functions.times import DateRange, PrintSchedule
-from ratelock.operators.marks import marks_by_day, marks_by_print
+from ratelock.operators.marks import marks_at_print, marks_by_day, marks_by_print
 from ratelock.operators.skew import broadcast_if_small, spread
 from ratelock.operators.timeline import each_step
+from ratelock.sources.files import materialize
 
 
 def _short_upb() -> Column:
@@ -18,14 +19,8 @@ def _short_upb() -> Column:
 
 
 def _open_lots(trades: DataFrame, step: str, first: Column, last: Column) -> DataFrame:
-    return spread(trades.where(first <= last), "trade_id").select(
-        each_step(first, last).alias(step),
-        "trade_id",
-        "coupon_bucket",
-        "side",
-        _short_upb().alias("short_upb"),
-        "price_pts",
-    )
+    lots = spread(trades.where(first <= last), "trade_id")
+    return lots.withColumn("short_upb", _short_upb()).withColumn(step, each_step(first, last))
 
 
 def open_lots_by_day(trades: DataFrame, days: DateRange) -> DataFrame:
@@ -51,7 +46,7 @@ def value_lots(lots: DataFrame) -> DataFrame:
 
 
 def _marked(lots: DataFrame, marks: DataFrame, step: str) -> DataFrame:
-    prices = marks.withColumnRenamed("tba_price_pts", "mark_price_pts")
+    prices = materialize(marks.withColumnRenamed("tba_price_pts", "mark_price_pts"))
     return value_lots(lots.join(broadcast_if_small(prices), [step, "coupon_bucket"], "left"))
 
 
@@ -65,13 +60,18 @@ def marked_lots_by_print(trades: DataFrame, marks: DataFrame, schedule: PrintSch
     return _marked(open_lots_by_print(trades, schedule), marks_by_print(marks, schedule), "print_no")
 
 
+def marked_lots_at(trades: DataFrame, marks: DataFrame, schedule: PrintSchedule, print_no: int) -> DataFrame:
+    """The lots that are open at one print, valued at their coupon's latest mark."""
+    is_open = (schedule.number_of("trade_ts") <= print_no) & (schedule.number_of("pairoff_ts") > print_no)
+    lots = trades.where(is_open).withColumns({"print_no": F.lit(print_no), "short_upb": _short_upb()})
+    return _marked(lots, marks_at_print(marks, schedule, print_no), "print_no")
+
+
 def traded_contracts(trades: DataFrame) -> DataFrame:
-    """Each coupon and settlement month that was traded, with the dates of its first and last trade."""
+    """Each coupon and settlement month that was traded, null being a month, with its first and last trade date."""
     day = F.to_date("trade_ts")
-    return (
-        trades.where(F.col("settle_month").isNotNull())
-        .groupBy("coupon_bucket", "settle_month")
-        .agg(F.min(day).alias("first_trade_date"), F.max(day).alias("last_trade_date"))
+    return trades.groupBy("coupon_bucket", "settle_month").agg(
+        F.min(day).alias("first_trade_date"), F.max(day).alias("last_trade_date")
     )
 
 

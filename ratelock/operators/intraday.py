@@ -8,6 +8,7 @@ summed before they are unrolled into prints, so the book is never copied per pri
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,17 +16,16 @@ from pyspark.sql import functions as F
 from ratelock.codes import BOOK_STATUSES, SOLD
 from ratelock.functions.money import total, totals, usd
 from ratelock.functions.nulls import or_zero
-from ratelock.functions.times import PrintSchedule, next_print, start_of
+from ratelock.functions.times import PrintSchedule, end_of, next_print, start_of
 from ratelock.operators.attribution import PARTS_WITH_SALE, holding, sum_parts, with_parts
 from ratelock.operators.book import CHANGE_ORDER, STATE_VALUES, resolve_state
 from ratelock.operators.events import first_deliveries
 from ratelock.operators.hedge import with_pairoff_cash
 from ratelock.operators.position import book_side, combine_sides, hedge_side, pt_coverage
-from ratelock.operators.skew import broadcast_if_small
+from ratelock.operators.skew import KeySet
 from ratelock.operators.timeline import each_step, latest
 from ratelock.operators.valuation import value_on
 from ratelock.settings import MODEL, PRINT_LIMITS, PrintLimits, PullThroughModel
-from ratelock.sources.files import materialize
 
 # The event types that count as a flow, and the flow in which each counts.
 FLOWS = {"lock": "lock", "relock": "lock", "fallout": "fallout", "fund": "fund", "renegotiate": "renegotiate"}
@@ -113,7 +113,8 @@ def print_positions(spans: DataFrame, lots: DataFrame, schedule: PrintSchedule)
     """The position per print and coupon, quiet prints included."""
     book = unroll(book_side(spans.where(in_book()), ["print_no", "last_print_no"]), schedule)
     position = combine_sides(book, hedge_side(lots, ["print_no"]), "print_no").drop("wavg_locked_margin_pts")
-    return position.select("*", schedule.time_of(F.col("print_no")).alias("print_ts"), pt_coverage())
+    times = {"print_ts": schedule.time_of(F.col("print_no")), "prints_in_day": F.lit(schedule.last)}
+    return position.withColumns(times).select("*", pt_coverage())
 
 
 def _book_moves(spans: DataFrame, schedule: PrintSchedule) -> DataFrame:
@@ -203,6 +204,7 @@ def reconcile(
     """Per coupon, the prints' change in value against that between yesterday's and today's close.
 
     Only the total is compared. Its parts depend on the path, and late rows explain a small gap.
+    The positions say themselves which print was their last, so they may have any interval.
     """
 
     def value_where(name: str, condition: Column) -> Column:
@@ -211,7 +213,7 @@ def reconcile(
     printed = positions.select(
         "coupon_bucket",
         value_where("first_print", F.col("print_no") == 0),
-        value_where("last_print", F.col("print_no") == schedule.last),
+        value_where("last_print", F.col("print_no") == F.coalesce("prints_in_day", F.lit(schedule.last))),
     )
     closed = daily_books.where(F.col("as_of_date").between(schedule.previous_day, schedule.day)).select(
         F.col("hedge_coupon_bucket").alias("coupon_bucket"),
@@ -237,6 +239,11 @@ def _arrival_print(minutes: int) -> Column:
     return next_print(F.greatest("event_ts", "ingested_ts"), minutes)
 
 
+def arrived_late(minutes: int = 15) -> Column:
+    """Whether an event missed the print of its own time."""
+    return _arrival_print(minutes) > next_print("event_ts", minutes)
+
+
 def assign_prints(deliveries: DataFrame, minutes: int = 15) -> DataFrame:
     """Each event in the first print at which it has happened and arrived; late if that is not its own."""
     print_ts = _arrival_print(minutes)
@@ -244,17 +251,23 @@ def assign_prints(deliveries: DataFrame, minutes: int = 15) -> DataFrame:
         {
             "print_ts": print_ts,
             "print_date": F.to_date(print_ts),
-            "late_arrival_ind": print_ts > next_print("event_ts", minutes),
+            "late_arrival_ind": arrived_late(minutes),
         }
     )
 
 
 def events_of_day(deliveries: DataFrame, schedule: PrintSchedule) -> DataFrame:
-    """The events assigned to a day's prints. Only those delivered for that day are checked for repeats."""
-    minutes = schedule.interval_minutes
-    delivered = deliveries.where(F.to_date(_arrival_print(minutes)) == schedule.day).select("event_id").distinct()
-    candidates = deliveries.join(broadcast_if_small(materialize(delivered)), "event_id", "left_semi")
-    return assign_prints(candidates, minutes).where(F.col("print_date") == schedule.day)
+    """The events assigned to a day's prints.
+
+    Plain ranges of time find the day's deliveries, and the range of their ids any earlier ones, so Parquet can
+    skip the rest of the log in both scans.
+    """
+    after = start_of(schedule.day) - timedelta(minutes=schedule.interval_minutes)
+    known = deliveries.where(F.col("ingested_ts") < end_of(schedule.day))
+    delivered = KeySet("event_id", known.where((F.col("event_ts") > after) | (F.col("ingested_ts") > after)))
+    low, high = delivered.keys.agg(F.min("event_id"), F.max("event_id")).first()
+    candidates = delivered.select(known.where(F.col("event_id").between(low, high)))
+    return assign_prints(candidates, schedule.interval_minutes).where(F.col("print_date") == schedule.day)
 
 
 def print_flows(assigned: DataFrame) -> DataFrame:

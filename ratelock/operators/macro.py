@@ -93,6 +93,20 @@ def daily_series(observations: DataFrame, series: DataFrame) -> DataFrame:
     )
 
 
+def covered_days(observations: DataFrame, series: DataFrame) -> DataFrame:
+    """Each `calendar_date` on which `daily_series` has a row, found without interpolating."""
+    flags = series.select("series_id", "interpolate_daily")
+    on_its_own = F.when(~holds(F.col("interpolate_daily")), F.col("obs_date"))
+    ranges = (
+        observations.where(~F.col("is_missing"))
+        .join(flags, "series_id", "left")
+        .groupBy("series_id", on_its_own)
+        .agg(F.min("obs_date").alias("first"), F.max("obs_date").alias("last"))
+        .select("first", "last")
+    )
+    return ranges.distinct().select(each_step(F.col("first"), F.col("last")).alias("calendar_date")).distinct()
+
+
 def desk_rates(daily: DataFrame) -> DataFrame:
     """One row per day with the watched rates and the mortgage spread over the ten-year yield."""
     series = F.col("series_id")

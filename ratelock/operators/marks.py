@@ -35,6 +35,11 @@ def marks_by_print(marks: DataFrame, schedule: PrintSchedule) -> DataFrame:
     return carry_forward(quoted, ["coupon_bucket"], "print_no", schedule.last)
 
 
+def marks_at_print(marks: DataFrame, schedule: PrintSchedule, print_no: int) -> DataFrame:
+    """Each coupon's latest mark at or before one print."""
+    return _last_per(marks.where(F.col("mark_ts") <= schedule.time_of(F.lit(print_no))), "print_no", F.lit(print_no))
+
+
 def mark_path(marks: DataFrame, minutes: int = 15) -> DataFrame:
     """The last mark per coupon and print, and per coupon and day, with the change from the one before."""
     periods = F.create_map(

@@ -13,12 +13,40 @@ from ratelock.functions.locks import locked_margin
 from ratelock.functions.money import ratio, total, weighted_mean
 from ratelock.functions.nulls import holds
 from ratelock.functions.times import end_of, month_of
-from ratelock.operators.book import CHANGE_ORDER, status_as_of
+from ratelock.operators.book import CHANGE_ORDER, STATE_VALUES, status_as_of
 from ratelock.operators.scoring import with_moneyness
-from ratelock.operators.skew import HOT_KEY_ROWS, hot_keys, salted_join
+from ratelock.operators.skew import HOT_KEY_ROWS, hot_keys, lookup_join, salted_join
+from ratelock.sources.files import materialize
 
 _DEFAULT_DAYS_TO_EXPIRE = 15
 
+DIGEST_COLUMNS = ("lock_id", *CHANGE_ORDER, *STATE_VALUES, "days_to_expire")
+
+
+def _with_first_funding(locks: DataFrame, fundings: DataFrame) -> DataFrame:
+    return locks.join(fundings.groupBy("lock_id").agg(F.min("fund_ts").alias("fund_ts")), "lock_id", "left")
+
+
+def lock_endings(locks: DataFrame, fundings: DataFrame) -> DataFrame:
+    """Per lock, the `ending`: the two moments at which it may resolve."""
+    return _with_first_funding(locks, fundings).select("lock_id", F.struct("fund_ts", "expire_ts").alias("ending"))
+
+
+def digest_history(history: DataFrame, endings: DataFrame, first_day: date) -> DataFrame:
+    """The history rows that a book or a fit dated `first_day` or later can use, with the `ending` assumed.
+
+    They are the last row and the last open row between any two of: the funding, the expiry and those days' ends.
+    """
+    moment, row = F.col("status_ts"), F.struct(*DIGEST_COLUMNS[1:])
+    cuts = [moment >= F.col("ending.fund_ts"), moment >= F.col("ending.expire_ts")]
+    kept = F.array(F.max(row), F.max(F.when(F.col("status").isin(*OPEN_STATUSES), row)))
+    return (
+        lookup_join(history.select(*DIGEST_COLUMNS), materialize(endings), "lock_id", "left")
+        .groupBy("lock_id", "ending", *cuts, F.greatest(F.to_date(moment), F.lit(first_day)))
+        .agg(F.array_distinct(F.array_compact(kept)).alias("kept"))
+        .select("lock_id", "ending", F.inline("kept"))
+    )
+
 
 def _milestones(history: DataFrame, endings: DataFrame, days: Sequence[date], hot_rows: int) -> DataFrame:
     """Per lock, the few history rows that can matter on any of `days`.
@@ -65,10 +93,7 @@ def resolved_locks(
     def is_recent(moment: Column, day: Column) -> Column:
         return F.lit(True) if lookback_months is None else F.to_date(moment) >= F.add_months(day, -lookback_months)
 
-    first_fundings = fundings.groupBy("lock_id").agg(F.min("fund_ts").alias("fund_ts"))
-    terms = locks.join(first_fundings, "lock_id", "left").where(
-        is_recent(F.greatest("fund_ts", "expire_ts"), F.lit(min(days)))
-    )
+    terms = _with_first_funding(locks, fundings).where(is_recent(F.greatest("fund_ts", "expire_ts"), F.lit(min(days))))
     milestones = _milestones(history, terms.select("lock_id", "fund_ts", "expire_ts"), days, hot_rows)
 
     cutoff = F.col("cutoff")

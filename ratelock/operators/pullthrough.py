@@ -24,7 +24,7 @@ LEVELS = {"leaf": 5, "no_itm": 4, "status_channel": 2, "status": 1, "book": 0}
 BACKTEST_COLUMNS = ("as_of_date", "lock_date", "last_open_status", *CELL_CODES[1:], "funded_ind", "original_upb")
 
 # Below this variance the price moves are all but equal, and no slope can be told from them.
-_MIN_VARIANCE = 1e-8
+MIN_VARIANCE = 1e-8
 
 
 def cell_rates(resolved: DataFrame, **extra_sums: Column) -> DataFrame:
@@ -130,7 +130,7 @@ def channel_slopes(resolved: DataFrame) -> DataFrame:
     """
     x, y = F.col("price_move_pts").cast("double"), F.col("funded_ind")
     variance = F.var_pop(x)
-    slope = F.when(variance < _MIN_VARIANCE, 0.0).otherwise(F.try_divide(F.avg(x * y) - F.avg(x) * F.avg(y), variance))
+    slope = F.when(variance < MIN_VARIANCE, 0.0).otherwise(F.try_divide(F.avg(x * y) - F.avg(x) * F.avg(y), variance))
     return resolved.groupBy("channel", "as_of_date").agg(
         F.count("*").alias("n_locks"),
         total("original_upb").alias("locked_upb"),
@@ -192,7 +192,7 @@ def walk_forward(
 
 
 def live_overlay(
-    events: DataFrame, grids: DataFrame, min_outcomes: int, model: PullThroughModel = MODEL
+    events: DataFrame, grids: DataFrame, min_outcomes: int, model: PullThroughModel = MODEL, within: Sequence[str] = ()
 ) -> DataFrame:
     """Each day's funding rate per parent cell beside the previous night's forecast.
 
@@ -202,7 +202,7 @@ def live_overlay(
     outcomes = (
         events.where(F.col("event_type").isin("fund", "fallout") & F.col("status_before").isin(*OPEN_STATUSES))
         .withColumn("status", F.col("status_before"))
-        .groupBy("event_date", *codes)
+        .groupBy(*within, "event_date", *codes)
         .agg(F.count("*").alias("n_outcomes"), F.count_if(F.col("event_type") == "fund").alias("n_funded"))
     )
     newest = F.lit(grids.agg(F.max("as_of_date")).first()[0]).cast("date")
@@ -218,6 +218,7 @@ def live_overlay(
         .join(grid_calendar(grids, newest), "as_of_date", "left")
         .join(parents, ["pt_grid_date", *codes], "left")
         .select(
+            *within,
             "event_date",
             *codes,
             "n_outcomes",

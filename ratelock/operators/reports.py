@@ -14,6 +14,7 @@ from ratelock.functions.times import DateRange, month_of, start_of
 from ratelock.operators.attribution import daily_waterfall, hedge_offset
 from ratelock.operators.position import desk_position, net_dv01_share, pt_coverage
 from ratelock.operators.timeline import latest
+from ratelock.operators.skew import lookup_join
 
 
 def _on(rows: DataFrame, day: date) -> DataFrame:
@@ -147,22 +148,18 @@ def recent_vintages(
 def pricing_replay(lock_records: DataFrame, loans: DataFrame, since: date) -> DataFrame:
     """The credit facts that priced each recent lock, beside the current ones in `loans`."""
     now = loans.select("loan_id", F.col("fico").alias("fico_now"), F.col("ltv").alias("ltv_now"))
-    return (
-        lock_records.where(F.col("as_of_ts") >= start_of(since))
-        .join(now, "loan_id", "left")
-        .select(
-            "loan_id",
-            "as_of_ts",
-            F.to_date("as_of_ts").alias("lock_elig_date"),
-            F.col("fico").alias("fico_at_lock"),
-            "fico_now",
-            F.col("ltv").alias("ltv_at_lock"),
-            "ltv_now",
-            "llpa_pts",
-            "note_structure_code",
-            "occupancy_code",
-            "property_type_code",
-        )
+    return lookup_join(lock_records.where(F.col("as_of_ts") >= start_of(since)), now, "loan_id", "left").select(
+        "loan_id",
+        "as_of_ts",
+        F.to_date("as_of_ts").alias("lock_elig_date"),
+        F.col("fico").alias("fico_at_lock"),
+        "fico_now",
+        F.col("ltv").alias("ltv_at_lock"),
+        "ltv_now",
+        "llpa_pts",
+        "note_structure_code",
+        "occupancy_code",
+        "property_type_code",
     )
 
 

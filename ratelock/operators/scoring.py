@@ -70,7 +70,7 @@ def score(locks: DataFrame, grids: DataFrame, model: PullThroughModel = MODEL) -
     forecast = clip(F.coalesce("cell_pt", F.lit(model.default_rate)), model.floor, model.cap)
     source = F.when(is_funded, "funded").when(is_parent, "parent").when(~is_parent, "leaf").otherwise("default")
     return (
-        locks.join(broadcast_if_small(_cells(grids)), list(_CELL), "left")
+        locks.join(broadcast_if_small(_cells(grids), fan_out=len(ITM_BUCKETS)), list(_CELL), "left")
         .withColumns(
             {
                 "pt_forecast": F.when(is_funded, 1).otherwise(forecast).cast(PROBABILITY),
@@ -93,5 +93,6 @@ def score_daily(book: DataFrame, grids: DataFrame, days: DateRange, model: PullT
     """Score each row on the version in force on its own `as_of_date`, never on a later one."""
     if len(days) == 1:
         return score_on(book, grids, days.last, model)
-    calendar = broadcast_if_small(grid_calendar(grids, days.last).where(days.covers("as_of_date")))
+    # At most one row per day of the range.
+    calendar = F.broadcast(grid_calendar(grids, days.last).where(days.covers("as_of_date")))
     return score(book.join(calendar, "as_of_date", "left"), grids.where(F.col("as_of_date") <= days.last), model)

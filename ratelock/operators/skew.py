@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,12 +47,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame, fan_out: int = 1) -> DataFrame:
     """Send a lookup table to every task if its estimated size allows; otherwise the join shuffles.
 
-    This matters most for joins on codes and dates, whose few values would crowd a shuffle.
+    This matters most for joins on codes and dates, whose few values would crowd a shuffle. The estimate
+    is blind to generators: give their most rows per input row as `fan_out`, or store the table first.
     """
-    return F.broadcast(lookup) if estimated_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup
+    return F.broadcast(lookup) if estimated_bytes(lookup) * fan_out <= MAX_BROADCAST_BYTES else lookup
 
 
 def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
@@ -72,6 +73,26 @@ def salted_join(many: DataFrame, one: DataFrame, key: str, hot: Sequence, how: s
     return many.withColumn("salt", F.when(pieces > 1, salt).otherwise(0)).join(copies, [key, "salt"], how).drop("salt")
 
 
+def lookup_join(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Inner or left join to a table with one row per key: broadcast if it is small, else with hot keys salted."""
+    if estimated_bytes(one) <= MAX_BROADCAST_BYTES:
+        return many.join(F.broadcast(one), key, how)
+    return salted_join(many, one, key, hot_keys(many, key), how)
+
+
+class KeySet:
+    """The stored, distinct `keys` that some tables have in one column, for picking rows out of large tables."""
+
+    def __init__(self, column: str, *sources: DataFrame) -> None:
+        self._column = column
+        self.keys = materialize(reduce(DataFrame.union, [rows.select(column) for rows in sources]).dropna().distinct())
+
+    def select(self, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """The rows that have one of the keys, in the same column or in `by`. Few keys cause no shuffle."""
+        column = by or self._column
+        return lookup_join(rows, self.keys.toDF(column), column).select(*rows.columns)
+
+
 @dataclass(frozen=True)
 class OrderedScan:
     """Looks back over the earlier rows of each key.

@@ -54,6 +54,12 @@ def number_new_codes(codes: DataFrame, stored: DataFrame, dimension: str) -> Dat
     return missing.withColumn(key, F.row_number().over(Window.orderBy(code))).withColumn(key, F.col(key) + highest)
 
 
+def with_stored_key(rows: DataFrame, dimension: DataFrame, identity: Sequence[str], key: str) -> DataFrame:
+    """Add the surrogate key that a dimension has for each row's identity, in which null equals null."""
+    keys = broadcast_if_small(dimension.select(F.struct(*identity).alias("identity"), key))
+    return rows.withColumn("identity", F.struct(*identity)).join(keys, "identity", "left").drop("identity")
+
+
 def keep_or_assign_keys(rows: DataFrame, stored: DataFrame, identity: Sequence[str], key: str) -> DataFrame:
     """Give each row its stored surrogate key, or a new one above all the stored keys.
 
@@ -64,7 +70,7 @@ def keep_or_assign_keys(rows: DataFrame, stored: DataFrame, identity: Sequence[s
     place = F.row_number().over(Window.partitionBy(lane).orderBy(F.col(key).isNotNull(), *identity))
     highest = or_zero(stored.agg(F.max(key)).scalar())
     return (
-        rows.join(stored.select(*identity, key), list(identity), "left")
+        with_stored_key(rows, stored, identity, key)
         .withColumn("offset", (place.cast("long") - 1) * _KEY_LANES + lane + 1)
         .withColumn(key, F.coalesce(key, highest + F.col("offset")))
         .drop("offset")
@@ -87,11 +93,12 @@ def with_keys(rows: DataFrame, dimensions: Mapping[str, DataFrame], roles: Mappi
     return rows.withColumn("unknown_codes", F.struct(*unknown))
 
 
-def count_unknown_codes(fact: DataFrame) -> DataFrame:
-    """Each code that found no key, with the number of fact rows that carry it."""
-    codes = fact.select("unknown_codes.*").dropna(how="all")
-    listed = codes.unpivot([], codes.columns, "dimension", "code").dropna()
-    return listed.groupBy("dimension", "code").agg(F.count("*").alias("row_count"))
+def count_unknown_codes(fact: DataFrame, date_column: str) -> DataFrame:
+    """Each code that found no key, with the number of fact rows that carry it on each `fact_date`."""
+    roles = fact.schema["unknown_codes"].dataType.names
+    codes = fact.select(F.col(date_column).alias("fact_date"), "unknown_codes.*").dropna(how="all", subset=roles)
+    listed = codes.unpivot("fact_date", roles, "dimension", "code").dropna()
+    return listed.groupBy("fact_date", "dimension", "code").agg(F.count("*").alias("row_count"))
 
 
 def funding_rows(fundings: DataFrame, locks: DataFrame, eligibility: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelock.operators.skew import broadcast_if_small
+from ratelock.sources.files import materialize
 
 
 def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme) -> DataFrame:
@@ -74,42 +75,35 @@ def asof_join(
 ) -> DataFrame:
     """Add to each row the `value` of its key's latest quote at or before the row's moment.
 
-    Each quote is listed under the time buckets in which it stands, so a row meets only the quotes
-    of its own bucket and the join spreads over (key, bucket) however few keys there are. Rows after
-    a key's final quote look in that quote's bucket.
+    A row meets only the quotes of its own time bucket and the last one before it, so the join spreads over
+    (key, bucket) however few keys there are. That last quote is carried only into buckets that hold rows,
+    so a gap in the quotes, however long, costs nothing. A null key finds no quote.
     """
 
     def bucket(name: str) -> Column:
         return F.floor(F.unix_seconds(name) / bucket_seconds)
 
     quotes = quotes.select(key, quote_moment, value).distinct().withColumn("bucket", bucket(quote_moment))
-    openings = quotes.groupBy(key, "bucket").agg(F.min(quote_moment).alias(quote_moment))
-    # Each bucket also gets the first moment of the next, at which its own last quote stops standing.
-    bucket_ends = openings.withColumns(
-        {quote_moment: F.lead(quote_moment).over(Window.partitionBy(key).orderBy("bucket")), "is_end": F.lit(True)}
+    closes = quotes.groupBy(key, "bucket").agg(F.max(F.struct(quote_moment, value)).alias("close"))
+    wanted = rows.select(key, bucket(moment).alias("bucket"), F.lit(True).alias("is_wanted")).distinct()
+    earlier = Window.partitionBy(key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        wanted.join(closes, [key, "bucket"], "full")
+        .withColumn("close", F.last("close", ignorenulls=True).over(earlier))
+        .where(F.col("is_wanted") & F.col("close").isNotNull())
+        .select(key, "bucket", "close.*")
     )
-    in_bucket = Window.partitionBy(key, "bucket").orderBy(F.asc_nulls_last(quote_moment))
-    standing = (
-        quotes.unionByName(bucket_ends, allowMissingColumns=True)
-        .withColumn("stands_until", F.lead(quote_moment).over(in_bucket))
-        .where(F.col("is_end").isNull())
-        .select(
-            F.col(key).alias("quote_key"),
-            each_step(F.col("bucket"), F.coalesce(bucket("stands_until"), "bucket")).alias("quote_bucket"),
-            F.col(quote_moment).alias("stands_from"),
-            "stands_until",
-            value,
-        )
+    standing = quotes.unionByName(carried).select(
+        F.col(key).alias("quote_key"),
+        F.col("bucket").alias("quote_bucket"),
+        F.col(quote_moment).alias("stands_from"),
+        F.lead(quote_moment).over(Window.partitionBy(key, "bucket").orderBy(quote_moment)).alias("stands_until"),
+        value,
     )
-    final = openings.groupBy(key).agg(F.max("bucket").alias("final_bucket"))
     stands = (
         (F.col(key) == F.col("quote_key"))
-        & (F.least(bucket(moment), "final_bucket") == F.col("quote_bucket"))
+        & (bucket(moment) == F.col("quote_bucket"))
         & (F.col("stands_from") <= F.col(moment))
         & (F.col("stands_until").isNull() | (F.col(moment) < F.col("stands_until")))
     )
-    return (
-        rows.join(broadcast_if_small(final), key, "left")
-        .join(broadcast_if_small(standing), stands, "left")
-        .select(*rows.columns, value)
-    )
+    return rows.join(broadcast_if_small(materialize(standing)), stands, "left").select(*rows.columns, value)

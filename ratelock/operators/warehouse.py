@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ratelock.functions.money import usd
 from ratelock.functions.nulls import or_zero
 from ratelock.functions.times import DateRange
-from ratelock.operators.timeline import carry_forward, latest, versions
+from ratelock.operators.skew import lookup_join
+from ratelock.operators.timeline import carry_forward, each_step, latest, versions
 
 FACILITY_TERMS = ("committed_capacity", "advance_rate", "spread_bps")
 
@@ -31,7 +32,7 @@ def draw_carry(draws: DataFrame, fundings: DataFrame, day: date) -> DataFrame:
     def in_points(rate: Column) -> Column:
         return (rate * days * 100).cast("double") / _DAYS_PER_YEAR
 
-    return draws.join(fundings.select("loan_id", "note_rate").distinct(), "loan_id", "left").withColumns(
+    return lookup_join(draws, fundings.select("loan_id", "note_rate").distinct(), "loan_id", "left").withColumns(
         {
             "days_on_line": days,
             "carry_usd": in_dollars(line_rate),
@@ -42,6 +43,13 @@ def draw_carry(draws: DataFrame, fundings: DataFrame, day: date) -> DataFrame:
     )
 
 
+def facility_by_day(draws: DataFrame, days: DateRange) -> DataFrame:
+    """The line that carries each loan on each day; of several draws, the latest."""
+    first, last = F.greatest("fund_date", F.lit(days.first)), F.least(F.col("repay_date") - 1, F.lit(days.last))
+    drawn = draws.select("loan_id", each_step(first, last).alias("as_of_date"), "fund_date", "draw_id", "facility_code")
+    return latest(drawn, ["loan_id", "as_of_date"], ["fund_date", "draw_id"]).drop("fund_date", "draw_id")
+
+
 def facility_versions(draws: DataFrame) -> DataFrame:
     """Every version of each line's terms, as the last complete draw of a day confirms them."""
     confirmed = draws.dropna(subset=list(FACILITY_TERMS)).select(

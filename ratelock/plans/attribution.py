@@ -13,16 +13,26 @@ from ratelock.jobs.attribution import publish_attribution, with_hedge
 from ratelock.mart.store import Mart
 from ratelock.operators import reports
 from ratelock.operators.attribution import PARTS_WITH_SALE, WATERFALL, channel_waterfall, lock_bridge, period_rollup
-from ratelock.operators.book import daily_membership
+from ratelock.operators.basis import basis_risk
+from ratelock.operators.book import book_stretches, daily_membership, stretch_dates, unroll_stretches
 from ratelock.operators.hedge import daily_hedge_mark, daily_hedge_pnl, marked_lots_by_day
 from ratelock.operators.metrics import attribution_metrics
+from ratelock.operators.skew import spread
+from ratelock.operators.valuation import value_daily
 from ratelock.plans.book import book_over
 from ratelock.plans.defaults import HISTORY, LIVE_DAY
 from ratelock.sources.feeds import Feeds
+from ratelock.sources.files import materialize
 
 
-def _channels_over(feeds: Feeds, days: DateRange, split_sales: bool = False) -> DataFrame:
-    return channel_waterfall(book_over(feeds, days), feeds.fundings, days, split_sales=split_sales)
+def _channels_over(feeds: Feeds, days: DateRange) -> DataFrame:
+    return channel_waterfall(book_over(feeds, days), feeds.fundings, days)
+
+
+def _book_and_its_dates(feeds: Feeds, days: DateRange) -> tuple[DataFrame, DataFrame]:
+    """Both from one pass over the history."""
+    stretches = materialize(book_stretches(feeds.locks, feeds.history, days))
+    return value_daily(unroll_stretches(spread(stretches, "lock_id")), feeds.grids, days), stretch_dates(stretches)
 
 
 def _window_before(report_date: date, n_days: int) -> DateRange:
@@ -41,7 +51,8 @@ def _recent_waterfall(feeds: Feeds, window: DateRange) -> DataFrame:
 def pnl_lock_bridge(spark: SparkSession, folder: str, *, days: DateRange = HISTORY) -> DataFrame:
     """Each lock's daily change in value, split by cause."""
     feeds = Feeds(spark, folder)
-    bridge = lock_bridge(book_over(feeds, days), feeds.fundings)
+    book, dates = _book_and_its_dates(feeds, days)
+    bridge = lock_bridge(book, feeds.fundings, dates)
     return bridge.select("as_of_date", "lock_id", "channel", "bucket", "econ_0", "econ_1", *WATERFALL)
 
 
@@ -53,7 +64,9 @@ def pnl_attribution_channel(spark: SparkSession, folder: str, *, days: DateRange
 
 def pnl_attribution_with_sales(spark: SparkSession, folder: str, *, days: DateRange = HISTORY) -> DataFrame:
     """Each channel's daily waterfall with sold loans in a part of their own, so fallout is only loss."""
-    channels = _channels_over(Feeds(spark, folder), days, split_sales=True)
+    feeds = Feeds(spark, folder)
+    book = value_daily(unroll_stretches(book_stretches(feeds.locks, feeds.history, days)), feeds.grids, days)
+    channels = channel_waterfall(book, feeds.fundings, days, split_sales=True)
     return channels.select("as_of_date", "channel", "econ_sod", "econ_eod", "d_econ", *PARTS_WITH_SALE, "pnl_residual")
 
 
@@ -64,6 +77,12 @@ def pnl_hedge_daily(spark: SparkSession, folder: str, *, days: DateRange = HISTO
     return daily_hedge_pnl(daily_hedge_mark(lots, daily_membership(feeds.locks, feeds.history, days)), feeds.trades)
 
 
+def hedge_basis_risk(spark: SparkSession, folder: str, *, days: DateRange = HISTORY) -> DataFrame:
+    """Per month and hedge coupon, how far loan prices failed to follow their forward, and what that cost."""
+    feeds = Feeds(spark, folder)
+    return basis_risk(*_book_and_its_dates(feeds, days), feeds.marks, days)
+
+
 def pnl_attribution_job(spark: SparkSession, folder: str, *, days: DateRange = HISTORY) -> DataFrame:
     """The desk's daily waterfall with its hedge, as the attribution job publishes it."""
     feeds = Feeds(spark, folder)

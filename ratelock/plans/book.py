@@ -19,6 +19,7 @@ from ratelock.operators.eligibility import DECODED, with_note
 from ratelock.operators.hedge import open_lots_by_day
 from ratelock.operators.position import hedge_side
 from ratelock.operators.quality import run_gates
+from ratelock.operators.restatement import restatements
 from ratelock.operators.valuation import refine_durations, value_daily, with_day_marks
 from ratelock.plans.defaults import DURATIONS, HISTORY, LAST_CLOSE
 from ratelock.settings import RESTATE_DAYS
@@ -93,6 +94,14 @@ def nightly_snapshot_job(
     return run_summary(mart, run_id, DateRange.ending(days.last, restate_days))
 
 
+def restatement_audit(
+    spark: SparkSession, folder: str, *, days: DateRange = HISTORY, restate_days: int = RESTATE_DAYS
+) -> DataFrame:
+    """How far late history moved each day's book after it was first published, and after it was frozen."""
+    feeds = Feeds(spark, folder)
+    return restatements(feeds.locks, feeds.history, feeds.grids, days, restate_days)
+
+
 def quality_gates(spark: SparkSession, folder: str, *, days: DateRange = HISTORY) -> DataFrame:
     """Every gate on every day, with the figure that it tested."""
     feeds = Feeds(spark, folder)

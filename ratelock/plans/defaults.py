@@ -1,6 +1,6 @@
 """The reporting calendar and desk parameters that the ready-made queries assume."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 from ratelock.functions.times import DateRange, PrintSchedule
@@ -27,6 +27,10 @@ POLICIES = {
     date(2026, 1, 1): HedgePolicy(Decimal("0.70"), Decimal("1.20"), Decimal("0.05")),
 }
 
+# The weekdays on which the desk is run with its trust test, and the policy in force on them.
+MARKET_DAYS = tuple(day for back in range(13, -1, -1) if (day := LIVE_DAY - timedelta(days=back)).weekday() < 5)
+DESK_POLICIES = {MARKET_DAYS[0]: HedgePolicy(), date(2026, 6, 29): HedgePolicy(max_ticket=5_000_000)}
+
 # Effective duration by product and coupon.
 DURATIONS = (
     ("CONV_30", "UMBS_30_5.5", Decimal("5.6")),

@@ -18,7 +18,10 @@ def lock_event_load(spark: SparkSession, folder: str) -> DataFrame:
     """The event table as its load job stores it."""
     mart = Mart.scratch(spark)
     load_events(Feeds(spark, folder), mart)
-    return mart.read(tables.LOCK_EVENT).drop("event_date")
+    return mart.read(tables.LOCK_EVENT).drop(
+        "event_date", "loan_id", "coupon_bucket", "net_price_current",
+        "extension_days", "fee_policy_usd", "fee_charged_usd",
+    )
 
 
 def relock_chains(spark: SparkSession, folder: str) -> DataFrame:

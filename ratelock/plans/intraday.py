@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelock.functions.times import DateRange, PrintSchedule
-from ratelock.jobs.live_day import LiveDay, log_decisions
+from ratelock.jobs.desk_card import post_cards
+from ratelock.jobs.live_day import LiveDay, log_decisions, policy_in_force, store_policies
+from ratelock.jobs.market_days import run_market_days
 from ratelock.mart import tables
 from ratelock.mart.store import Mart
 from ratelock.operators import decisions, intraday
 from ratelock.operators.book import daily_book
-from ratelock.operators.hedge import marked_lots_by_print, open_lots_by_day, open_lots_by_print
+from ratelock.operators.hedge import marked_lots_at, marked_lots_by_print, open_lots_by_day, open_lots_by_print
 from ratelock.operators.position import coupon_position, hedge_side
 from ratelock.operators.reports import print_against_close
 from ratelock.operators.valuation import value_daily
 from ratelock.operators.warehouse import daily_balances, facility_versions
-from ratelock.plans.defaults import LAST_CLOSE, PRINTS
+from ratelock.plans.defaults import DESK_POLICIES, LAST_CLOSE, MARKET_DAYS, PRINTS
 from ratelock.settings import POLICY, PRINT_LIMITS, HedgePolicy, PrintLimits
 from ratelock.sources.feeds import Feeds
 from ratelock.sources.files import materialize
@@ -61,21 +64,20 @@ def stream_lock_now(spark: SparkSession, folder: str, *, last_close: date = LAST
     """The current book after the status stream is drained."""
     mart = Mart.scratch(spark)
     keep_current_book(Feeds(spark, folder), mart, last_close)
-    return mart.read(tables.CURRENT_BOOK).drop("product", "purpose", "hedge_coupon_bucket", "lock_net_price")
+    return mart.read(tables.CURRENT_BOOK).drop("bucket", "product", "purpose", "hedge_coupon_bucket", "lock_net_price")
 
 
 def intraday_print_job(spark: SparkSession, folder: str, *, schedule: PrintSchedule = PRINTS) -> DataFrame:
     """A day's prints as the market-hours job stores them."""
     mart = Mart.scratch(spark)
     run_prints(Feeds(spark, folder), mart, schedule)
-    return mart.read(tables.PRINT_POSITION).drop("print_no", "print_date")
+    return mart.read(tables.PRINT_POSITION).drop("print_no", "prints_in_day", "print_date")
 
 
 def hedge_book_now(spark: SparkSession, folder: str, *, schedule: PrintSchedule = PRINTS) -> DataFrame:
     """The lots that are open at a day's last print, marked: the ones that a pair-off can close."""
     feeds = Feeds(spark, folder)
-    lots = marked_lots_by_print(feeds.trades, feeds.marks, schedule).where(F.col("print_no") == schedule.last)
-    return lots.select(
+    return marked_lots_at(feeds.trades, feeds.marks, schedule, schedule.last).select(
         "trade_id", "coupon_bucket", "side", "short_upb", "mtm_usd", "dv01_usd", "price_pts", "mark_price_pts"
     )
 
@@ -142,6 +144,34 @@ def decision_record(
     return mart.read(tables.DECISION).drop("print_date")
 
 
+def trust_gate_job(
+    spark: SparkSession,
+    folder: str,
+    *,
+    days: Sequence[date] = MARKET_DAYS,
+    policies: Mapping[date, HedgePolicy] = DESK_POLICIES,
+    interval_minutes: int = 15,
+) -> DataFrame:
+    """The stored tickets of several market days, each with the morning's trust test and what became of it."""
+    mart = Mart.scratch(spark)
+    store_policies(mart, policies)
+    run_market_days(Feeds(spark, folder), mart, days, interval_minutes)
+    verdicts = mart.read(tables.TRUST_VERDICT).withColumnRenamed("market_day", "print_date")
+    return mart.read(tables.TICKET).join(verdicts, "print_date").select(
+        "print_ts", "coupon_bucket", "reason", "ticket_action", "ticket_notional",
+        "tested_day", "gap_usd", "tolerance_usd", "disposition",
+    )
+
+
+def desk_card_job(
+    spark: SparkSession, folder: str, *, schedule: PrintSchedule = PRINTS, limits: PrintLimits = PRINT_LIMITS
+) -> DataFrame:
+    """A day's posted cards: per print, a line for each of the desk's six workflows."""
+    mart = Mart.scratch(spark)
+    post_cards(_live_day(Feeds(spark, folder), schedule, policy_in_force(mart, schedule.day), limits), mart)
+    return mart.read(tables.DESK_CARD).drop("print_date")
+
+
 def rate_sheet_exposure(
     spark: SparkSession, folder: str, *, schedule: PrintSchedule = PRINTS, limits: PrintLimits = PRINT_LIMITS
 ) -> DataFrame:

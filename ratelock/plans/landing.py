@@ -24,8 +24,11 @@ def _classified(feeds: Feeds, day: date) -> DataFrame:
     return tape.classify(_tape(feeds), feeds.grids, day)
 
 
+def _watched(pulls: DataFrame) -> DataFrame:
+    return pulls.where(F.col("series_id").isin(*macro.DESK_SERIES.values()))
+
+
 def _desk_rates(pulls: DataFrame) -> DataFrame:
-    pulls = materialize(pulls)
     return macro.desk_rates(macro.daily_series(macro.latest_observations(pulls), macro.latest_series(pulls)))
 
 
@@ -79,14 +82,16 @@ def macro_load_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def macro_desk_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """The rates that the desk watches, one row per day."""
-    return _desk_rates(macro.parse_pulls(Feeds(spark, folder).landed)).drop("uses_interpolation")
+    """The rates that the desk watches, one row per day that any series covers."""
+    pulls = materialize(macro.parse_pulls(Feeds(spark, folder).landed))
+    days = macro.covered_days(macro.latest_observations(pulls), macro.latest_series(pulls))
+    return days.join(_desk_rates(_watched(pulls)), "calendar_date", "left").drop("uses_interpolation")
 
 
 def macro_enriched_locks(spark: SparkSession, folder: str) -> DataFrame:
     """Every lock with the market rates of the day on which it was locked."""
     feeds = Feeds(spark, folder)
-    watched = macro.parse_pulls(feeds.landed).where(F.col("series_id").isin(*macro.DESK_SERIES.values()))
+    watched = materialize(_watched(macro.parse_pulls(feeds.landed)))
     locks = feeds.locks.select(
         "lock_id", F.to_date("lock_ts").alias("lock_date"), "channel", "original_upb", "note_rate"
     )

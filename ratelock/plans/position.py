@@ -15,6 +15,7 @@ from ratelock.mart import tables
 from ratelock.mart.store import Mart
 from ratelock.operators import reports, scenarios
 from ratelock.operators.book import daily_book
+from ratelock.operators.demand import lock_response
 from ratelock.operators.hedge import daily_pairoff_cash, marked_lots_by_day, open_lots_by_day
 from ratelock.operators.metrics import position_metrics
 from ratelock.operators.position import check_policy, coupon_position, desk_position, hedge_targets
@@ -81,7 +82,7 @@ def hedge_lot_snapshot(spark: SparkSession, folder: str, *, days: DateRange = HI
     """The stored open lots of each day, marked to market."""
     mart = Mart.scratch(spark)
     publish_lots(Feeds(spark, folder), mart, days)
-    return mart.read(tables.HEDGE_LOT)
+    return mart.read(tables.HEDGE_LOT).drop("contract_key")
 
 
 def hedge_pairoff_cash(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,6 +108,12 @@ def what_if_coverage(
     return scenarios.price_shocks(daily_book(feeds.locks, feeds.history, days), lots, feeds.grids, day, shocks)
 
 
+def rate_sheet_response(spark: SparkSession, folder: str, *, day: date = LAST_CLOSE) -> DataFrame:
+    """Per channel, how the share of applications that lock responds to the sheet's price against rivals."""
+    feeds = Feeds(spark, folder)
+    return lock_response(feeds.sheet_views, feeds.sheets, day)
+
+
 def what_if_rate_sheet(
     spark: SparkSession,
     folder: str,

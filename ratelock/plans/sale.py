@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratelock.functions.times import DateRange
 from ratelock.jobs.gains import gains_from, load_gains
 from ratelock.jobs.warehouse import publish_balances, publish_draws, publish_facility_terms
-from ratelock.mart import tables
+from ratelock.mart import tables, views
 from ratelock.mart.store import Mart
 from ratelock.operators import reports, sale
 from ratelock.operators.metrics import LOAN_DIMENSIONS, loan_metrics
@@ -20,15 +20,14 @@ from ratelock.sources.feeds import Feeds
 
 
 def _gains(spark: SparkSession, folder: str, day: date) -> DataFrame:
-    feeds = Feeds(spark, folder)
-    return gains_from(feeds, feeds.advices, day)
+    return gains_from(Feeds(spark, folder), day)
 
 
 def hfs_carry(spark: SparkSession, folder: str, *, day: date = LAST_CLOSE) -> DataFrame:
     """The stored draws, with the interest paid and the net interest earned on each."""
     mart = Mart.scratch(spark)
     publish_draws(Feeds(spark, folder), mart, day)
-    return mart.read(tables.DRAW).drop("fund_date", "repay_date", "draw_upb", "warehouse_rate")
+    return mart.read(tables.DRAW).drop("fund_month", "fund_date", "repay_date", "draw_upb", "warehouse_rate")
 
 
 def facility_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,6 +68,18 @@ def gos_by_month_channel(
     return reports.gain_by_month_and_channel(_gains(spark, folder, day), report_date, months)
 
 
+def gos_by_execution(spark: SparkSession, folder: str, *, day: date = LAST_CLOSE) -> DataFrame:
+    """Which investor, route, credit line and coupon earned the best gain each month, from the stored gains."""
+    mart = Mart.scratch(spark)
+    load_gains(Feeds(spark, folder), mart, day)
+    return sale.gain_by_execution(views.flat_gains(mart))
+
+
+def loan_cost_variance(spark: SparkSession, folder: str, *, day: date = LAST_CLOSE) -> DataFrame:
+    """Each sold loan's booked costs against plan, and its gain and slippage after the difference."""
+    return sale.cost_variance(_gains(spark, folder, day), Feeds(spark, folder).costs)
+
+
 def gos_slippage_waterfall(spark: SparkSession, folder: str, *, day: date = LAST_CLOSE) -> DataFrame:
     """Why realized gain differs from planned margin, per sale month and channel."""
     return sale.slippage_waterfall(_gains(spark, folder, day))
@@ -105,6 +116,6 @@ def best_execution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """Per month and delivery route, how often it was the best bid and what the misses cost."""
+    """Per month and delivery route, how often it was the best bid, what the misses cost, and how often it had no bid."""
     feeds = Feeds(spark, folder)
-    return sale.execution_scorecard(sale.best_routes(feeds.quotes, feeds.advices))
+    return sale.execution_scorecard(feeds.quotes, feeds.advices)

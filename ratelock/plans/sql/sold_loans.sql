@@ -5,6 +5,7 @@ WITH inputs AS (
             coalesce(gfee_pts, 0) AS gfee_pts, coalesce(file_fee_usd, 0) AS file_fee_usd,
             coalesce(pairoff_pnl_usd, 0) AS pairoff_pnl_usd
         ),
+        f.facility_code, l.coupon_bucket, l.planned_lo_comp_pts, l.planned_orig_cost_pts,
         f.funded_upb, l.channel, l.product, l.purpose, l.lock_ts::DATE AS lock_date, l.lock_net_price,
         l.lock_net_price - l.borrower_buy_price AS locked_margin_pts,
         l.borrower_buy_price + coalesce(planned_lo_comp_pts, 0) + coalesce(planned_orig_cost_pts, 0) AS cost,

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_MAX_SIDE_BY_SIDE = 8
+
 _DEFAULTS = {
     # Split a skewed join partition even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -44,14 +48,23 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
 
 
 @contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one setting for the length of a block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def default_within(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Fill in one setting for the length of a block, unless the session has set it itself."""
+    is_unset = spark.conf.get(name, None) is None
+    if is_unset:
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if is_unset:
+            spark.conf.unset(name)
+
+
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:
+    """Submit independent steps together, each too small to fill the cluster, and return their results."""
+    with ThreadPoolExecutor(_MAX_SIDE_BY_SIDE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
 
 
 def prepare(spark: SparkSession) -> SparkSession:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 from decimal import Decimal
 
 
@@ -68,15 +69,28 @@ class VolumeResponse:
     spread: float = 0.25
 
 
+@dataclass(frozen=True)
+class CreditBuckets:
+    """The rising bounds by which loans are grouped: a score below each, and a loan-to-value of at most each."""
+
+    fico_below: tuple[int, ...] = (660, 700, 740, 780)
+    ltv_up_to: tuple[int, ...] = (60, 80, 90)
+
+
 MODEL = PullThroughModel()
 GATES = GateLimits()
 POLICY = HedgePolicy()
 PRINT_LIMITS = PrintLimits()
 VOLUME_RESPONSE = VolumeResponse()
+CREDIT_BUCKETS = CreditBuckets()
 
 # Days before the close that each night rebuilds, to take in late history.
 RESTATE_DAYS = 5
 
+# The nightly run closes a day on the next morning, this long after local midnight.
+NIGHTLY_RUN_AFTER = timedelta(hours=7, minutes=15)
+NIGHTLY_RUN_ZONE = "America/Los_Angeles"
+
 # What concessions may cost, in basis points of the volume locked in the month.
 LEAKAGE_BUDGET_BPS = Decimal(6)
 

@@ -56,6 +56,13 @@ SCHEMAS = {
         as_of_date date, status string, channel string, purpose string, product string,
         rate_itm_bucket string, n_locks bigint, pt_forecast decimal(8,6), eff_duration decimal(8,4)""",
     "landed_files": "file_name string, line_no bigint, feed string, landed_ts timestamp, line_text string",
+    "rate_sheets": """
+        sheet_id bigint, channel string, product string, published_ts timestamp, net_price_pts decimal(12,6),
+        borrower_buy_price decimal(12,6), rival_buy_price decimal(12,6)""",
+    "sheet_views": """
+        view_id bigint, application_no bigint, viewed_ts timestamp, channel string, product string,
+        upb decimal(18,2), lock_id string""",
+    "loan_costs": "posting_id bigint, loan_id string, posted_ts timestamp, cost_type string, amount_usd decimal(18,2)",
 }
 
 
@@ -82,24 +89,32 @@ class Feeds:
     marks = _feed("tba_marks", "Market prices per coupon; rows may repeat.")
     grids = _feed("pt_grids", "The dated pull-through grids that the desk loaded.")
     landed = _feed("landed_files", "The text lines of the files in the landing folder.")
+    sheets = _feed("rate_sheets", "Published prices per channel and product; rows may repeat.")
+    sheet_views = _feed("sheet_views", "Every pricing of an application on a sheet; rows may repeat.")
+    costs = _feed("loan_costs", "The cost ledger's postings to loans; rows may repeat.")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = prepare(spark)
         self.folder = str(folder).rstrip("/")
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
+        """Where a feed lies."""
         return f"{self.folder}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        """Whether a feed is there."""
+        return exists(self.spark, self.path(name))
+
     def require(self, *names: str) -> None:
         """Stop before any work is done, naming every one of these feeds that is absent."""
-        missing = [name for name in names if not exists(self.spark, self._path(name))]
+        missing = [name for name in names if not self.has(name)]
         if missing:
             raise MissingInputError(f"Missing input under {self.folder}: {', '.join(missing)}")
 
     def read(self, name: str) -> DataFrame:
         """A feed as it stands."""
         self.require(name)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A feed as a stream of the files that arrive in it."""
@@ -108,4 +123,4 @@ class Feeds:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The braces make the path a pattern, which the file source accepts for a single file too.
-        return reader.parquet(self._path(f"{{{name}}}"))
+        return reader.parquet(self.path(f"{{{name}}}"))

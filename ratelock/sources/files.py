@@ -5,12 +5,12 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratelock.session import is_local, setting
+from ratelock.session import default_within, is_local
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -41,6 +41,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file. One that exists is refused."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(text.encode())
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -99,6 +106,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with default_within(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

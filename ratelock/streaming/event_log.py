@@ -2,7 +2,7 @@
 
 An event may be late or delivered again after any delay, and none may be dropped. A watermark would
 drop some, and state without one would grow for ever, so the log itself is what a batch is checked
-against.
+against. A hash-bucketed index of ids says on which dates to look.
 """
 
 from __future__ import annotations
@@ -13,47 +13,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelock.mart import tables
-from ratelock.mart.store import Mart, StoredTable
+from ratelock.mart.store import Mart, StoredTable, with_bucket
 from ratelock.operators.intraday import assign_prints, print_flows
 from ratelock.sources.feeds import Feeds
 from ratelock.sources.files import materialize
+from ratelock.sources.literals import literal_table
 from ratelock.streaming.runner import run_stream
 
 _LOGGED = ("event_id", "ingested_ts", "lock_id", "event_type", "event_ts", "upb")
 
 
-def _log_batch(log: StoredTable, deliveries: DataFrame) -> date | None:
-    """Log a batch's unseen events, and return the first print date that it can have changed."""
+def _index_batch(index: StoredTable, events: DataFrame) -> list[date]:
+    """Add a batch to the index, and return every date on which its events are or may have been logged.
+
+    The index is written ahead of the log, so a stop leaves at worst an entry too many.
+    """
+    buckets, dates, low, high = events.agg(
+        F.collect_set("bucket"), F.collect_set("print_date"), F.min("event_id"), F.max("event_id")
+    ).first()
+    if not index.is_new():
+        # Where ids rise with time, their range lets Parquet skip nearly all of a bucket.
+        probed = index.read().where(F.col("bucket").isin(buckets) & F.col("event_id").between(low, high))
+        dates += probed.join(events, "event_id", "left_semi").agg(F.collect_set("print_date")).first()[0]
+    index.append(events)
+    return sorted(set(dates))
+
+
+def _log_batch(log: StoredTable, events: DataFrame, dates: list[date]) -> None:
     if log.is_new():
-        log.append(assign_prints(deliveries))
-        return min(log.partitions(), default=None)
-
-    events = materialize(assign_prints(deliveries))
-    first_date, low, high = events.agg(F.min("print_date"), F.min("event_id"), F.max("event_id")).first()
-    # Where ids rise with time, their range lets Parquet skip nearly all of the log.
-    in_range = log.read().where(F.col("event_id").between(low, high))
-    logged = in_range.select("event_id", F.col("ingested_ts").alias("logged"))
+        log.append(events)
+        return
+    on_dates = log.read().where(F.col("print_date").isin(dates))
+    logged = on_dates.select("event_id", F.struct("ingested_ts", "print_date").alias("logged"))
     compared = materialize(events.join(logged, "event_id", "left"))
     log.append(compared.where(F.col("logged").isNull()))
 
     # Only files that are read out of their order of arrival bring an earlier delivery than the logged.
-    earlier = compared.where(F.col("ingested_ts") < F.col("logged"))
+    earlier = compared.where(F.col("ingested_ts") < F.col("logged.ingested_ts"))
     if not earlier.isEmpty():
-        log.upsert(earlier)
-    return first_date
+        log.merge(earlier, replacing=earlier.select("event_id", "logged.print_date"))
 
 
 def log_events(
     feeds: Feeds, mart: Mart, count_flows: bool = True, files_per_batch: int | None = None, every: str | None = None
 ) -> None:
     """Append arriving events to the print log, each once, and recount the flows of the days touched."""
-    log, flows = mart.table(tables.PRINT_EVENT), mart.table(tables.PRINT_FLOW)
+    log, index, flows = map(mart.table, (tables.PRINT_EVENT, tables.EVENT_INDEX, tables.PRINT_FLOW))
+    if index.is_new() and not log.is_new():
+        index.append(with_bucket(log.read(), "event_id"))
 
     def store_batch(deliveries: DataFrame) -> None:
-        first_date = _log_batch(log, deliveries)
-        if count_flows and first_date:
-            touched = F.col("print_date") >= first_date
-            flows.replace(flows.read().where(~touched).unionByName(print_flows(log.read().where(touched))))
+        events = materialize(with_bucket(assign_prints(deliveries), "event_id"))
+        dates = _index_batch(index, events)
+        _log_batch(log, events, dates)
+        if count_flows and dates:
+            touched = literal_table(mart.spark, [(day,) for day in dates], "print_date date")
+            flows.merge(print_flows(log.read().where(F.col("print_date").isin(dates))), replacing=touched)
 
     deliveries = feeds.stream("lock_events", files_per_batch).select(*_LOGGED)
     run_stream(deliveries, mart, "event_flows" if count_flows else "event_log", store_batch, every=every)

@@ -8,39 +8,65 @@ from __future__ import annotations
 
 import logging
 from datetime import time
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelock.functions.times import PrintSchedule
-from ratelock.jobs.live_day import LiveDay
+from ratelock.codes import BOOK_STATUSES
+from ratelock.functions.times import PrintSchedule, start_of
+from ratelock.jobs.audit import oldest
+from ratelock.jobs.live_day import LiveDay, policy_in_force
 from ratelock.mart import tables
 from ratelock.mart.store import Mart, StoredTable
 from ratelock.operators import intraday
+from ratelock.operators.skew import KeySet
+from ratelock.session import side_by_side
 from ratelock.settings import MODEL, PullThroughModel
 from ratelock.sources.feeds import Feeds
 from ratelock.sources.files import materialize
+from ratelock.streaming.current_book import keep_current_book
 from ratelock.streaming.runner import run_stream
 
 logger = logging.getLogger(__name__)
 
 
+def _open_day(history: StoredTable, retired: StoredTable, previous: DataFrame, schedule: PrintSchedule) -> None:
+    """Start a day from the one before, thinned to a row per lock. Locks that left the book are set aside for good."""
+    carried = materialize(intraday.thin_history(previous, schedule))
+    has_left = (intraday.first_print_of("status_ts", schedule) == 0) & ~F.col("status").isin(*BOOK_STATUSES)
+    retired.append(carried.where(has_left))
+    history.replace_dates(carried.where(~has_left).withColumn("print_date", F.lit(schedule.day)), schedule.days)
+
+
+def _with_retired_rivals(changes: DataFrame, retired: StoredTable, schedule: PrintSchedule) -> DataFrame:
+    """Add the set-aside states that outrank a late row, so that it revives no lock. Only recent files can have one."""
+    if retired.is_new():
+        return changes
+    changes = materialize(changes)
+    late = changes.where(F.col("status_ts") <= start_of(schedule.day))
+    since = oldest(late, "status_ts")
+    if since is None:
+        return changes
+    return changes.unionByName(KeySet("lock_id", late).select(retired.read().where(F.col("status_ts") >= since)))
+
+
 def _take_in_changes(feeds: Feeds, mart: Mart, schedule: PrintSchedule, files_per_batch: int | None) -> DataFrame:
     """Add what has arrived to the day's thinned history, and return that history.
 
-    A new day starts from the previous one's, thinned to a row per lock, so no run reads more than
-    that and the day's own changes. A batch that is stored twice repeats rows, which changes nothing.
+    After a mart's first day, that is the opening book and the day's own changes. A batch that is stored twice
+    repeats rows, which changes nothing.
     """
-    history = mart.table(tables.PRINT_HISTORY)
+    history, retired = mart.table(tables.PRINT_HISTORY), mart.table(tables.RETIRED_STATE)
 
     def keep(changes: DataFrame) -> None:
-        history.append(intraday.thin_history(changes, schedule).withColumn("print_date", F.lit(schedule.day)))
+        thinned = _with_retired_rivals(intraday.thin_history(changes, schedule), retired, schedule)
+        history.append(thinned.withColumn("print_date", F.lit(schedule.day)))
 
     stored = history.partitions()
     latest_day = max(stored, default=schedule.day)
     if latest_day < schedule.day:
-        carried = intraday.thin_history(history.read().where(F.col("print_date") == latest_day), schedule)
-        history.replace_dates(carried.withColumn("print_date", F.lit(schedule.day)), schedule.days)
+        _open_day(history, retired, history.read().where(F.col("print_date") == latest_day), schedule)
     if latest_day <= schedule.day:
         run_stream(feeds.stream("lock_status_hist", files_per_batch), mart, "prints", keep)
     elif schedule.day not in stored:
@@ -72,14 +98,21 @@ def run_prints(
     grids: DataFrame | None = None,
     model: PullThroughModel = MODEL,
     files_per_batch: int | None = None,
+    with_book: bool = True,
 ) -> LiveDay:
-    """Refresh the current book and write the prints that are due by the time of day `through`."""
+    """Write the prints that are due by the time of day `through`, and return the day under the policy in force.
+
+    `with_book` also drains the current book's own stream. Turn it off while that stream runs by itself.
+    """
     feeds.require("rate_locks", "lock_status_hist", "hedge_trades", "tba_marks")
-    history = _take_in_changes(feeds, mart, schedule, files_per_batch)
     grids = feeds.grids if grids is None else grids
-    day = LiveDay(feeds, schedule, materialize(intraday.book_spans(feeds.locks, history, grids, schedule, model)))
 
-    is_current = F.col("last_print_no") > schedule.last
-    mart.table(tables.CURRENT_BOOK).replace(day.spans.where(is_current & intraday.in_book()))
-    _write_prints(mart.table(tables.PRINT_POSITION), day.positions, schedule, schedule.due_by(through))
-    return day
+    def print_day() -> LiveDay:
+        history = _take_in_changes(feeds, mart, schedule, files_per_batch)
+        spans = materialize(intraday.book_spans(feeds.locks, history, grids, schedule, model))
+        day = LiveDay(feeds, schedule, spans, policy_in_force(mart, schedule.day))
+        _write_prints(mart.table(tables.PRINT_POSITION), day.positions, schedule, schedule.due_by(through))
+        return day
+
+    keep_book = partial(keep_current_book, feeds, mart, schedule.previous_day, grids, model, files_per_batch)
+    return side_by_side(mart.spark, [print_day, keep_book] if with_book else [print_day])[0]
