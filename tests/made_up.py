@@ -113,6 +113,21 @@ def record(loan_id: str, at: str | datetime, event_type: str = "lock", **values)
     return {"loan_id": loan_id, "event_type": event_type, "as_of_ts": at, **codes, "fico": 740, "ltv": 80} | values
 
 
+def sheet(sheet_id: int, at: str | datetime, price, **values) -> dict:
+    codes = {"sheet_id": sheet_id, "channel": "retail", "product": "CONV_30", "published_ts": at}
+    return codes | {"borrower_buy_price": price, "rival_buy_price": 100} | values
+
+
+def sheet_view(view_id: int, application_no: int, at: str | datetime, **values) -> dict:
+    identity = {"view_id": view_id, "application_no": application_no, "viewed_ts": at}
+    return identity | {"channel": "retail", "product": "CONV_30"} | values
+
+
+def posting(posting_id: int, loan_id: str, cost_type: str | None, amount) -> dict:
+    identity = {"posting_id": posting_id, "loan_id": loan_id, "posted_ts": "2026-07-01 10:00:00"}
+    return identity | {"cost_type": cost_type, "amount_usd": amount}
+
+
 def landed(feed: str, file_name: str, lines: list[str], at: str = "2026-07-01 05:00:00") -> list[dict]:
     return [
         {"feed": feed, "file_name": file_name, "line_no": number, "landed_ts": at, "line_text": text}
@@ -319,6 +334,22 @@ def _awkward_files(dice: _Dice) -> list[dict]:
     return lines
 
 
+def _awkward_pricing(dice: _Dice, ids: list[str]) -> dict[str, list[dict]]:
+    def codes() -> dict:
+        return {name: code for name, code in dice.codes().items() if name in ("channel", "product")}
+
+    costs = ("lo_comp", "closing", "LO_COMP")
+    feeds = {
+        "rate_sheets": [sheet(n, dice.moment(), dice.price(), **codes()) for n in range(120)],
+        "sheet_views": [
+            sheet_view(n, dice.randint(0, 150), dice.moment(), lock_id=dice.choice([None, None, "L1"]), **codes())
+            for n in range(400)
+        ],
+        "loan_costs": [posting(n, f"loan-{dice.choice(ids)}", dice.maybe(*costs), dice.amount()) for n in range(150)],
+    }
+    return {name: rows + rows[::8] for name, rows in feeds.items()}
+
+
 def awkward_feeds(seed: int = 7) -> dict[str, list[dict]]:
     """Small feeds dense with ties, nulls, copies, late rows, loops, gaps and unknown codes."""
     dice = _Dice(seed)
@@ -329,4 +360,4 @@ def awkward_feeds(seed: int = 7) -> dict[str, list[dict]]:
         if name not in ("rate_locks", "warehouse_draws", "hedge_trades", "pt_grids"):
             rows += dice.sample(rows, len(rows) // 8)
         dice.shuffle(rows)
-    return feeds
+    return feeds | _awkward_pricing(dice, ids)

@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, DataFrameWriter, Row
 
 from ratelock.sources.feeds import SCHEMAS
 
@@ -76,6 +76,42 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextlib.contextmanager
+def before_writes(inspect):
+    """Show every DataFrame that is written within the block to `inspect` first."""
+
+    def watched(write):
+        def inspecting(writer, *args, **kwargs):
+            inspect(writer._df)
+            return write(writer, *args, **kwargs)
+
+        return inspecting
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "insertInto"):
+            patch.setattr(DataFrameWriter, name, watched(getattr(DataFrameWriter, name)))
+        yield
+
+
+@contextlib.contextmanager
+def written_plans():
+    """Gives a list that gathers the plans of all that is written within the block."""
+    plans = []
+    with before_writes(lambda rows: plans.append(physical_plan(rows))):
+        yield plans
+
+
+@contextlib.contextmanager
+def setting(spark, name: str, value: str):
+    """Change one setting for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def stop_at(monkeypatch: pytest.MonkeyPatch, owner, name: str, call_number: int = 1) -> None:
     """Make a function raise `Stopped` on its nth call from now on, as if the job were killed there."""
     original, calls = getattr(owner, name), itertools.count(1)

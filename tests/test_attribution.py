@@ -47,6 +47,22 @@ def test_worked_examples_of_the_bridge(spark, deliver):
     assert (with_sales.pnl_sale, with_sales.pnl_fallout) == (-8000, 0)
 
 
+def test_only_the_status_sold_makes_an_exit_a_sale(spark, deliver):
+    feeds = deliver(
+        rate_locks=[lock("sold at once"), lock("withdrawn"), lock("sold first", original_upb=40_000)],
+        lock_status_hist=[
+            change("sold at once", "2026-06-29 10:00:00"),
+            change("sold at once", "2026-06-30 10:00:00", "sold"),
+            change("withdrawn", "2026-06-29 10:00:00", "funded"),
+            change("withdrawn", "2026-06-30 10:00:00", "withdrawn"),
+            change("sold first", "2026-06-30 10:00:00", "sold"),
+        ],
+    )
+    deliver(rate_locks=[lock("stays")])
+    close = rows_by(attribution.pnl_attribution_with_sales(spark, feeds.folder), "as_of_date")[CLOSE]
+    assert parts_of(close) == {"pnl_sale": -6_600, "pnl_fallout": -8_000}
+
+
 def test_days_without_a_book_are_skipped(spark, deliver):
     feeds = deliver(
         rate_locks=[lock(name, lock_ts="2026-06-10 10:00:00") for name in ("returns", "leaves")],

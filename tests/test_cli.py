@@ -1,5 +1,6 @@
 """A mart built only through the command line gives the reports that the feeds give directly."""
 
+import json
 from datetime import timedelta
 
 import pytest
@@ -88,13 +89,35 @@ def test_reports_on_recent_days_are_parts_of_the_whole_history(spark, awkward_fo
     assert_same_rows(reports.loan_metrics(), cube.where("grouped_by = 'channel'").drop("grouped_by"))
 
 
-def test_the_next_morning_reconciles_the_stored_prints(spark, awkward_folder, mart):
-    for command in ("print --day 2026-07-01 --through 21:00", "backfill --first 2026-06-30 --last 2026-07-01"):
+@pytest.mark.parametrize("minutes", [5, 15, 30])
+def test_the_next_morning_reconciles_the_stored_prints(spark, awkward_folder, mart, minutes):
+    printing = f"print --day 2026-07-01 --through 21:00 --interval {minutes} --without-book"
+    for command in (printing, "backfill --first 2026-06-30 --last 2026-07-01"):
         assert run(command, feeds=awkward_folder, mart=mart.location) == 0
     next_morning = DeskReports(mart, LIVE_DAY + timedelta(days=1))
     assert_same_rows(next_morning.trust_test(), intraday.intraday_reconcile(spark, awkward_folder))
 
 
+def test_prints_follow_the_stored_policy_and_recommend_nothing_without_trust(deliver, mart, tmp_path):
+    feeds = deliver(rate_locks=[lock("a", original_upb=90_000_000)], lock_status_hist=[change("a", "2026-06-29 10:00:00")])
+    policy = ["policy_as_of,coverage_low,coverage_high,max_net_dv01,lot_size,max_ticket"]
+    policy += ["2026-01-01,0.7,1.2,0.05,2000000,5000000", "2026-07-02,0.7,1.2,0.05,1,1"]
+    (tmp_path / "policy.csv").write_text("\n".join(policy))
+    assert run("import-csv --table hedge_policy", path=tmp_path / "policy.csv", mart=mart.location) == 0
+    mart.table(tables.LOCK_SNAPSHOT)
+    for options in ("--through 13:00", "--through 13:15 --require-trust"):
+        assert run(f"print --day 2026-07-01 --without-book {options}", feeds=feeds.folder, mart=mart.location) == 0
+
+    records = [json.loads(row.record_json) for row in mart.read(tables.DECISION).orderBy("print_ts").collect()]
+    assert [[ticket["ticket_notional"] for ticket in record["recommendations"]] for record in records] == [[4e6], []]
+    assert [call.arguments[0] for call in DeskReports(mart, LIVE_DAY).commands().collect()] == ["print"] * 2 + ["import-csv"]
+
+
+def test_an_analysis_can_be_exported(spark, awkward_folder, mart, tmp_path):
+    assert run("show open_lots --day 2026-07-01", feeds=awkward_folder, mart=mart.location, output=tmp_path / "lots") == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path / "lots")), intraday.hedge_book_now(spark, awkward_folder))
+
+
 def test_the_morning_sheet_reads_one_date_and_can_be_exported(spark, reports, tmp_path):
     filters = [line for line in physical_plan(reports.morning_sheet()).splitlines() if "PartitionFilters" in line]
     assert "= 2026-06-30" in filters[0]

@@ -36,7 +36,8 @@ def test_loading_in_any_order_gives_the_same_events(spark, deliver, mart, awkwar
     rows = awkward_feeds()
     load_events(deliver(lock_events=rows["lock_events"][25:], tba_marks=rows["tba_marks"]), mart)
     load_events(deliver(lock_events=rows["lock_events"][:25]), mart)
-    assert_same_rows(mart.read(tables.LOCK_EVENT).drop("event_date"), events.lock_event_load(spark, awkward_folder))
+    at_once = events.lock_event_load(spark, awkward_folder)
+    assert_same_rows(mart.read(tables.LOCK_EVENT).select(*at_once.columns), at_once)
 
 
 def test_an_event_without_a_lock_is_refused(deliver, mart):

@@ -1,15 +1,18 @@
 import math
 from collections import defaultdict
 from datetime import date
+from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from ratelock.jobs import gains
+from ratelock.jobs.arrivals import Arrivals
 from ratelock.mart import tables
 from ratelock.plans import sale
 from ratelock.plans.defaults import LAST_CLOSE
 from ratelock.plans.sql import statements
-from tests.made_up import advice, draw, funding, lock
+from tests.made_up import advice, draw, funding, lock, write_feeds
 from tests.support import Stopped, duckdb_over, only_row, rows_by, stop_at
 
 
@@ -48,7 +51,7 @@ def test_gains_follow_corrections_and_survive_a_stop(deliver, mart, reopen, monk
             advice("3", "loan-c", "2026-06-11 15:00:00"),
         ]
     )
-    stop_at(monkeypatch, gains, "record_progress")
+    stop_at(monkeypatch, Arrivals, "commit")
     with pytest.raises(Stopped):
         gains.load_gains(feeds, mart, LAST_CLOSE)
     mart = reopen()
@@ -59,14 +62,22 @@ def test_gains_follow_corrections_and_survive_a_stop(deliver, mart, reopen, monk
     assert {row.sale_date for row in stored.values()} == {date(2026, 6, 11)}
 
 
-def test_only_new_advices_are_loaded_unless_reloading(deliver, mart):
+def test_open_draws_keep_accruing_and_a_rewritten_feed_is_noticed(deliver, mart, tmp_path):
     feeds = deliver(
-        loan_sales=[advice("1", "loan-a", "2026-06-10 15:00:00"), advice("2", "loan-b", "2026-06-11 15:00:00")]
+        rate_locks=[lock("a")],
+        funded_loans=[funding("a", "2026-06-01 15:00:00")],
+        warehouse_draws=[draw("d", "loan-a", "2026-06-01")],
+        loan_sales=[advice("1", "loan-a", "2026-06-10 15:00:00"), advice("2", "loan-b", "2026-06-11 15:00:00")],
     )
-    assert gains.load_gains(feeds, mart, LAST_CLOSE) == 2
-    deliver(rate_locks=[lock("a")], funded_loans=[funding("a", "2026-06-01 15:00:00")])
-    assert gains.load_gains(feeds, mart, LAST_CLOSE) == 2
-    assert gains.load_gains(feeds, mart, LAST_CLOSE, reload=True) == 1
+    gains.load_gains(feeds, mart, date(2026, 6, 10))
+    gains.load_gains(feeds, mart, LAST_CLOSE)
+    assert rows_by(mart.read(tables.GAIN_ON_SALE), "loan_id")["loan-a"].carry_usd == Decimal("1933.33")
+
+    fundings = [funding("a", "2026-06-01 15:00:00", loan_id="loan-b")]
+    rewritten = Path(write_feeds(tmp_path / "other", funded_loans=fundings), "funded_loans.parquet", "part-0.parquet")
+    Path(feeds.path("funded_loans"), "part-0.parquet").write_bytes(rewritten.read_bytes())
+    gains.load_gains(feeds, mart, LAST_CLOSE)
+    assert only_row(mart.read(tables.UNKNOWN_GAIN)).loan_id == "loan-a"
 
 
 @pytest.mark.parametrize("feeds", ["sample", "awkward"])

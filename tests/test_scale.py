@@ -5,12 +5,15 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from ratelock.operators import timeline
 from ratelock.operators.events import concessions, event_changes, lock_chains, with_concession_counts
+from ratelock.operators.intraday import events_of_day
 from ratelock.operators.outcomes import resolved_locks
 from ratelock.operators.skew import OrderedScan, broadcast_if_small, hot_keys, salted_join
-from ratelock.plans import book, position
-from tests.made_up import event
-from tests.support import assert_same_rows, physical_plan
+from ratelock.plans import attribution, book, position
+from ratelock.plans.defaults import PRINTS
+from tests.made_up import event, mark
+from tests.support import assert_same_rows, physical_plan, written_plans
 
 
 def skewed_rows(spark):
@@ -81,3 +84,25 @@ def test_very_many_relocks_of_one_lock_find_its_terms_and_its_root(spark, delive
     assert dict(event_changes(feeds.events).groupBy("margin_give_pts").count().collect()) == {None: 1, -1: 25_000}
     chains = lock_chains(feeds.events, feeds.locks).groupBy("chain_id", "relock_depth").count()
     assert sorted(chains.collect()) == [("original", 1, 1), ("original", 2, 25_000)]
+
+
+def test_a_mark_dated_long_ago_adds_only_one_lookup_row_per_bucket_with_events(deliver, monkeypatch):
+    marks = [mark("1900-01-02 00:00:00", 90), mark("2026-06-02 10:00:00", 99)]
+    feeds = deliver(tba_marks=marks, lock_events=[event(day, "a", f"2026-06-{day} 10:00:00") for day in ("01", "03")])
+    lookups = []
+    monkeypatch.setattr(timeline, "broadcast_if_small", lambda rows: lookups.append(rows) or rows)
+    priced = timeline.asof_join(feeds.events, feeds.marks, "coupon_bucket", "event_ts", "mark_ts", "tba_price_pts")
+    assert dict(priced.select("event_id", "tba_price_pts").collect()) == {"01": 90, "03": 99}
+    assert [rows.count() for rows in lookups] == [4]
+
+
+def test_a_days_events_are_found_with_pushed_filters(awkward):
+    with written_plans() as plans:
+        found = events_of_day(awkward.events, PRINTS)
+    assert "Or(GreaterThan(event_ts,2026-06-30" in plans[0] and "GreaterThanOrEqual(event_id," in physical_plan(found)
+
+
+def test_the_lock_bridge_reads_the_history_once(spark, awkward_folder):
+    with written_plans() as plans:
+        plans.append(physical_plan(attribution.pnl_lock_bridge(spark, awkward_folder)))
+    assert "".join(plans).count("lock_status_hist.parquet") == 1

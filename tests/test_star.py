@@ -1,8 +1,11 @@
 from datetime import date
+from decimal import Decimal
 
+from ratelock.functions.times import DateRange
 from ratelock.jobs import star
 from ratelock.jobs.deploy import deploy, dimension_keys
-from ratelock.jobs.hedge import load_contracts
+from ratelock.jobs.hedge import described_trades, load_contracts, load_trades, publish_lots
+from ratelock.jobs.snapshot import snapshot_rows
 from ratelock.mart import tables
 from ratelock.plans import star as queries
 from ratelock.plans.sql import statements
@@ -27,7 +30,7 @@ def test_a_later_deploy_only_adds_codes_under_higher_keys(spark, deliver, mart,
 
 def test_sales_and_quotes_may_load_in_overlapping_batches_in_any_order(spark, awkward, mart):
     for batch in ("advice_ts >= '2026-06-26'", "advice_ts < '2026-06-30'"):
-        star.load_sales(awkward, mart, awkward.advices.where(batch))
+        star.load_advices(awkward, mart, awkward.advices.where(batch))
         star.load_quotes(awkward, mart, awkward.quotes.where(batch.replace("advice", "quote")))
     for fact, query in ((tables.SALE, queries.star_sale_load), (tables.QUOTE, queries.star_quote_load)):
         at_once = query(spark, awkward.folder)
@@ -78,3 +81,27 @@ def test_a_traded_forward_keeps_its_key(deliver, mart):
     second = load(*[trade(month, "2026-06-09 15:00:00", settle_month=month) for month in ("202607", "202608")])
     assert second["202608"].contract_key == first["202608"].contract_key < second["202607"].contract_key
     assert (second["202608"].first_trade_date.day, second["202608"].last_trade_date.day) == (1, 9)
+
+
+def test_fills_and_lots_share_a_contract_whose_coupon_is_spelled_out(deliver, mart):
+    terms = {"a": ("UMBS_30_6.0", None), "b": ("UMBS_30_6.0", None), "c": ("G_5_10", "202608"), "d": ("G_5_10\n", None)}
+    fills = [trade(n, "2026-06-30 15:00:00", coupon_bucket=code, settle_month=month) for n, (code, month) in terms.items()]
+    feeds = deliver(hedge_trades=fills)
+    load_trades(feeds, mart)
+    publish_lots(feeds, mart, DateRange.ending(date(2026, 6, 30)))
+    stored = rows_by(described_trades(mart), "trade_id")
+    spelled = [(stored[name].agency_family, stored[name].term_months, stored[name].coupon_rate) for name in "acd"]
+    assert spelled == [("UMBS", 360, Decimal(6)), ("G", 60, Decimal(10)), (None, None, None)]
+    keys = {name: row.contract_key for name, row in stored.items()}
+    assert keys["a"] == keys["b"] and len(set(keys.values())) == 3
+    assert dict(mart.read(tables.HEDGE_LOT).select("trade_id", "contract_key").collect()) == keys
+
+
+def test_credit_facts_widen_a_stored_snapshot_and_stamp_only_their_own_dates(deliver, mart):
+    feeds = deliver(rate_locks=[lock("a")], loan_eligibility=[record("loan-a", "2026-06-28 10:00:00", lock_id="a")])
+    both, last = DateRange.ending(date(2026, 6, 30), 1), DateRange.ending(date(2026, 6, 30))
+    star.load_snapshot_fact(feeds, mart, both, snapshot_rows(feeds, both))
+    stored = rows_by(star.load_snapshot_with_credit(feeds, mart, last, snapshot_rows(feeds, last)), "as_of_date")
+    old, new = stored[both.first], stored[both.last]
+    assert (old.current_upb, old.fico, old.loaded_ts) == (400_000, None, None)
+    assert (new.fico_bucket, new.ltv_bucket, new.amortization_type) == ("lt780", "le80", "fixed") and new.loaded_ts

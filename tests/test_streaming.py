@@ -56,7 +56,7 @@ def test_an_event_is_late_if_it_misses_its_own_print(spark, deliver):
 
 def test_event_log_and_flows(deliver, reopen, expected, monkeypatch):
     for feeds in arrivals(deliver, "lock_events"):
-        stop_at(monkeypatch, StoredTable, "replace")
+        stop_at(monkeypatch, StoredTable, "merge")
         with pytest.raises(StreamingQueryException):
             log_events(feeds, reopen(), files_per_batch=1)
         mart = reopen()
@@ -93,6 +93,28 @@ def test_a_new_day_starts_from_the_day_before(deliver, mart, expected):
         run_prints(feeds, mart, PrintSchedule(date(2026, 6, 1)))
 
 
+def test_a_new_day_carries_only_the_book_and_a_late_older_row_revives_nothing(deliver, mart):
+    history = [change("live", "2026-06-29 10:00:00"), change("dead", "2026-06-30 15:00:00", "denied")]
+    feeds = deliver(rate_locks=[lock("live"), lock("dead")], lock_status_hist=history)
+    for schedule in (PrintSchedule(LAST_CLOSE), PRINTS):
+        run_prints(feeds, mart, schedule, through=time(13), with_book=False)
+    assert mart.read(tables.PRINT_HISTORY).where("print_date = '2026-07-01'").select("lock_id").collect() == [("live",)]
+
+    deliver(lock_status_hist=[change("dead", "2026-06-30 14:00:00", ingested_ts="2026-07-01 13:05:00")])
+    day = run_prints(feeds, mart, PRINTS, with_book=False)
+    assert day.positions.select("locked_upb_gross").distinct().collect() == [(400_000,)]
+
+
+def test_a_batch_with_one_lock_leaves_the_other_files_of_the_book_untouched(deliver, mart):
+    names = [f"lock{n}" for n in range(20)]
+    history = [change(name, "2026-06-30 10:00:00") for name in names]
+    keep_current_book(deliver(rate_locks=list(map(lock, names)), lock_status_hist=history), mart, LAST_CLOSE)
+    before = set(mart.read(tables.CURRENT_BOOK).inputFiles())
+    keep_current_book(deliver(lock_status_hist=[change("lock0", "2026-07-01 10:00:00", "sold")]), mart, LAST_CLOSE)
+    book = mart.read(tables.CURRENT_BOOK)
+    assert len(before) > 10 and len(before - set(book.inputFiles())) == 1 and book.count() == 19
+
+
 def test_each_print_and_its_decision_are_written_once(deliver, mart):
     feeds = deliver(rate_locks=[lock("a")], lock_status_hist=[change("a", "2026-06-30 10:00:00")])
     log_decisions(run_prints(feeds, mart, PRINTS, through=time(13, 5)), mart, through=time(13, 5))
