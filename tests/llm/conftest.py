@@ -1,7 +1,7 @@
 import pytest
 
 from ratelock.llm import groups
-from ratelock.session import setting
+from tests.support import setting
 
 
 @pytest.fixture(autouse=True)

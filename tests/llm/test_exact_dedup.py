@@ -4,9 +4,8 @@ from pyspark.sql import functions as F
 
 from ratelock.llm import exact_dedup
 from ratelock.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from ratelock.session import setting
 from tests.llm.made_up import documents, in_any_order
-from tests.support import physical_plan
+from tests.support import physical_plan, setting
 
 LONG = "word " * 200_000
 ODD = [

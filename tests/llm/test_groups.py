@@ -4,9 +4,8 @@ from pyspark.sql import functions as F
 
 from ratelock.llm.components import component_roots
 from ratelock.llm.groups import Groups
-from ratelock.session import setting
 from ratelock.sources.literals import literal_table
-from tests.support import physical_plan
+from tests.support import physical_plan, setting
 
 
 def test_a_group_with_a_third_of_the_rows_gets_its_summary_in_many_tasks(spark):
