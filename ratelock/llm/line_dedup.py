@@ -25,6 +25,7 @@ from ratelock.llm.documents import IDENTITY, WHITE_SPACE, row_key, texts
 from ratelock.llm.groups import Groups
 from ratelock.operators.skew import shuffle_width
 from ratelock.sources import files
+from ratelock.sources.literals import literal_table
 
 _LINES = "doc_id long, version long, hashes array<binary>"
 _RUN = "hash binary, n_docs long"
@@ -106,7 +107,8 @@ class LineRuns:
         return self._spark.table(run.table)
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        entries = [self._read(run) for run in runs] or [self._spark.createDataFrame([], _RUN)]
+        # The filter drops nothing. Without it Spark 4.1 unites the scans in columnar form, which loses their buckets.
+        entries = [self._read(run).where(F.col("n_docs") > 0) for run in runs] or [literal_table(self._spark, [], _RUN)]
         return reduce(DataFrame.union, entries).groupBy("hash").agg(F.sum("n_docs").alias("n_docs"))
 
     def _is_boilerplate(self) -> Column:

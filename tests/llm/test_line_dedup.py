@@ -32,7 +32,7 @@ def test_batches_build_levels_skip_known_boilerplate_and_survive_a_stop(spark, t
     def opened() -> LineRuns:
         return LineRuns(spark, str(tmp_path), min_docs=2, fanout=2)
 
-    batches = [[(1, "menu\na"), (2, "menu\nb")], [(3, "menu\nc\nlate")], [(4, "menu\nlate\nd")]]
+    batches = [[(1, "menu\na"), (2, "menu\nb")], [(3, "menu\na\nc\nlate")], [(4, "menu\nlate\nd")]]
     runs = opened()
     runs.add(documents(spark, batches[0]), 0)
     stop_at(monkeypatch, LineRuns, "_compact")
