@@ -10,7 +10,7 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 # Rows are told apart by id and by `version`, a hash of the text, so ids may repeat or be null.
 IDENTITY = ("doc_id", "version")
 
-_DRAWS = 2**40
+_DRAWS = 2**52
 
 
 def text_or_empty(column: str) -> Column:
@@ -54,8 +54,12 @@ def keep_rows(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str, *, o
     return keyed.join(kept.select(row_key().alias(key)), key, "left_semi").drop(key)
 
 
+def uniform_draw(seed: int | str, *key: str) -> Column:
+    """A number from 0 up to 1 that looks random, but is the same for a key in every run and retry."""
+    return F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(_DRAWS)) / _DRAWS
+
+
 def bounded_sample(rows: DataFrame, max_rows: int, *key: str) -> DataFrame:
-    """At most `max_rows` rows in random order, chosen by a hash of `key` and so the same in every run."""
-    draw = F.pmod(F.xxhash64(F.lit("sample"), *key), F.lit(_DRAWS))
-    share = min(1.0, 1.2 * max_rows / max(rows.count(), 1))
-    return rows.where(draw < share * _DRAWS).orderBy(draw).limit(max_rows)
+    """At most `max_rows` rows in random order, chosen by their `key`."""
+    draw = uniform_draw("sample", *key)
+    return rows.where(draw < 1.2 * max_rows / max(rows.count(), 1)).orderBy(draw).limit(max_rows)

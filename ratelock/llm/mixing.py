@@ -19,8 +19,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratelock.llm.documents import uniform_draw
 from ratelock.operators.skew import shuffle_width
 from ratelock.sources.files import materialize
+from ratelock.sources.literals import literal_table
 
 MAX_SOURCES = 10_000
 
@@ -68,6 +70,11 @@ def pfair_period(shares: list[int]) -> list[list[int]]:
     return slots
 
 
+def _source_key(column: str) -> Column:
+    """The source inside a struct, where null matches null in a join."""
+    return F.struct(F.col(column).cast("string").alias("source")).alias("source_key")
+
+
 def _quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
@@ -85,14 +92,15 @@ class _Timetable:
         return max(sum(self.shares.values()), 1)
 
     def sources(self, spark: SparkSession) -> DataFrame:
-        rows = [((source,), blocks, self.shares.get(source)) for source, blocks in self.blocks.items()]
-        return spark.createDataFrame(rows, "source_key struct<source: string>, n_blocks long, share long")
+        rows = [(source, blocks, self.shares.get(source)) for source, blocks in self.blocks.items()]
+        listed = literal_table(spark, rows, "source string, n_blocks long, share long")
+        return listed.select(_source_key("source"), "n_blocks", "share")
 
     def turns(self, spark: SparkSession) -> DataFrame:
         slots = zip(self.shares, pfair_period(list(self.shares.values())))
-        rows = [((source,), own) for source, own in slots]
-        listed = spark.createDataFrame(rows, "source_key struct<source: string>, slots array<long>")
-        return listed.select("source_key", F.posexplode("slots").alias("turn", "slot_in_period"))
+        rows = [(source, turn, slot) for source, own in slots for turn, slot in enumerate(own)]
+        listed = literal_table(spark, rows, "source string, turn long, slot_in_period long")
+        return listed.select(_source_key("source"), "turn", "slot_in_period")
 
 
 @dataclass(frozen=True)
@@ -161,10 +169,10 @@ class Mixer:
         rows = docs.select(
             F.struct("*").alias("row"),
             F.col(self.id_col).alias("doc_id"),
-            F.struct(F.col(self.source_col).cast("string").alias("source")).alias("source_key"),
+            _source_key(self.source_col),
             size.cast("long").alias("size"),
-            F.xxhash64(F.lit(self.seed), self.id_col).alias("draw"),
-        ).withColumn("bucket", F.pmod("draw", F.lit(4 * shuffle_width(docs))))
+            uniform_draw(self.seed, self.id_col).alias("draw"),
+        ).withColumn("bucket", F.floor(F.col("draw") * 4 * shuffle_width(docs)))
 
         # A source is counted through bucket by bucket, so that a large one is shared by all tasks.
         buckets = materialize(rows.groupBy(*_BUCKET).agg(F.sum("size").alias("bucket_size")))
