@@ -82,7 +82,9 @@ def record_progress(mart: Mart, job: str, moment: datetime) -> None:
 
 def log_command(mart: Mart, arguments: Sequence[str]) -> None:
     """Record a call of the command line. Each call has a file of its own, since commands run side by side."""
-    call = {"called_ts": datetime.now(UTC).isoformat(), "user": mart.spark.sparkContext.sparkUser(), "arguments": arguments}
+    call = {
+        "called_ts": datetime.now(UTC).isoformat(), "user": mart.spark.sparkContext.sparkUser(), "arguments": arguments
+    }
     write_text(mart.spark, mart.path("command_log", f"{uuid.uuid4().hex}.json"), json.dumps(call))
 
 

@@ -22,7 +22,9 @@ def _candidates(feeds: Feeds, arrivals: Arrivals, digest: DataFrame, endings: Da
     compared = chosen_for.join(endings, "lock_id", "left")
     moved = KeySet("lock_id", compared.where(~F.col("ending").eqNullSafe(F.col("old_ending"))))
     rows = digest.select(*DIGEST_COLUMNS).union(arrivals.rows("lock_status_hist").select(*DIGEST_COLUMNS))
-    return materialize(rows if moved.keys.isEmpty() else rows.union(moved.select(feeds.history.select(*DIGEST_COLUMNS))))
+    return materialize(
+        rows if moved.keys.isEmpty() else rows.union(moved.select(feeds.history.select(*DIGEST_COLUMNS)))
+    )
 
 
 def refresh_digest(feeds: Feeds, mart: Mart, first_day: date) -> DataFrame:

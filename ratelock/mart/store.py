@@ -263,7 +263,9 @@ class StoredTable:
     def sync(self, rows: DataFrame) -> None:
         """Make the rows, one per key, the whole content, rewriting only the partitions in which they differ."""
         rows, stored = materialize(self._conform(rows)), self.read()
-        new, gone = (_matching(one, other, rows.columns, "left_anti") for one, other in ((rows, stored), (stored, rows)))
+        new, gone = (
+            _matching(one, other, rows.columns, "left_anti") for one, other in ((rows, stored), (stored, rows))
+        )
         if differing := self._partitions_of(new.unionByName(gone)):
             self._rewrite(rows.where(F.col(self.partition).isin(differing)), differing)
 

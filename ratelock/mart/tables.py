@@ -363,7 +363,8 @@ TICKET = Table(
 DESK_ALERT = Table(
     "star",
     "desk_alert",
-    f"print_ts timestamp not null, workflow string not null, amount_usd {USD}, details string, print_date date not null",
+    f"""print_ts timestamp not null, workflow string not null, amount_usd {USD}, details string,
+    print_date date not null""",
     key=("print_ts", "workflow", "details"),
     partition="print_date",
 )

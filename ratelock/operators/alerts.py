@@ -81,7 +81,9 @@ def leakage_by_print(changes: DataFrame, schedule: PrintSchedule, budget_bps: De
     sums = changes.groupBy("print_no", "last_print_no", "event_date", "channel", "event_type").agg(
         *totals("extension_giveaway_usd", "renego_cost_usd", "upb_after")
     )
-    return latest(desk_leakage(_at_prints(sums, schedule), budget_bps, "print_ts"), ["print_ts", "channel"], ["event_date"])
+    return latest(
+        desk_leakage(_at_prints(sums, schedule), budget_bps, "print_ts"), ["print_ts", "channel"], ["event_date"]
+    )
 
 
 def overlay_by_print(changes: DataFrame, grids: DataFrame, schedule: PrintSchedule, min_outcomes: int) -> DataFrame:
@@ -111,7 +113,9 @@ def cards(status: DataFrame, alerts: DataFrame) -> DataFrame:
         is_own = F.col("workflow") == workflow
         amount = F.lit(None) if workflow == "live_pt" else total(F.when(is_own, F.col("amount_usd")))
         frozen = holds(F.bool_or(F.col("workflow") == "pnl")) & F.lit(workflow not in ("hedge", "pnl"))
-        fields = {"workflow": F.lit(workflow), "n_alerts": F.count_if(is_own), "amount_usd": usd(amount), "frozen": frozen}
+        fields = {
+            "workflow": F.lit(workflow), "n_alerts": F.count_if(is_own), "amount_usd": usd(amount), "frozen": frozen
+        }
         return F.struct(*[value.alias(name) for name, value in fields.items()])
 
     heading = ("print_ts", "status", "provisional")

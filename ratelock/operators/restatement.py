@@ -39,8 +39,9 @@ def _news(history: DataFrame, days: DateRange, lags: dict[str, int]) -> DataFram
     seen = {version: F.greatest(F.col("run_date") - lag, start) for version, lag in lags.items()} | {_FINAL: start}
     has_history = [news(version, day, F.when(F.lit(False), state)) for version, day in seen.items()]
     states = [news(version, F.greatest(day, "change_date"), state) for version, day in seen.items()]
+    dates = (F.to_date("status_ts").alias("change_date"), _first_run_after("ingested_ts").alias("run_date"))
     return (
-        history.groupBy("lock_id", F.to_date("status_ts").alias("change_date"), _first_run_after("ingested_ts").alias("run_date"))
+        history.groupBy("lock_id", *dates)
         .agg(F.max(F.struct(*CHANGE_ORDER, *STATE_VALUES)).alias("state"))
         .select("lock_id", F.inline(F.array(*has_history, *states)))
     )
@@ -58,10 +59,8 @@ def _versioned_book(locks: DataFrame, history: DataFrame, days: DateRange, lags:
         status = status_as_of(F.col(f"{version}.state.status"), F.col(f"{version}.has_history"))
         return F.when(status.isin(*BOOK_STATUSES), F.struct(F.col(f"{version}.state"), status.alias("status_asof")))
 
-    known = [
-        F.struct(so_far(name, F.col("state")).alias("state"), so_far(name, F.lit(True)).alias("has_history")).alias(name)
-        for name in versions
-    ]
+    facts = {"state": F.col("state"), "has_history": F.lit(True)}
+    known = [F.struct(*[so_far(name, facts[fact]).alias(fact) for fact in facts]).alias(name) for name in versions]
     beginnings = locks.select("lock_id", F.lit(days.first).alias("as_of_date"))
     sharing = F.array(*[F.when(F.col(name) == F.col("view"), name) for name in versions])
     return (

@@ -116,6 +116,6 @@ def best_execution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """Per month and delivery route, how often it was the best bid, what the misses cost, and how often it had no bid."""
+    """Per month and route, how often it was the best bid, what the misses cost, and how often it had no bid."""
     feeds = Feeds(spark, folder)
     return sale.execution_scorecard(feeds.quotes, feeds.advices)

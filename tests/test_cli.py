@@ -11,7 +11,7 @@ from ratelock.jobs.reports import DeskReports
 from ratelock.mart import tables
 from ratelock.plans import attribution, book, events, intraday, position, pullthrough, sale, star
 from ratelock.plans.defaults import DURATIONS, LIVE_DAY
-from tests.made_up import EVENT_HEADER, TAPE_HEADER, lock, pull
+from tests.made_up import EVENT_HEADER, TAPE_HEADER, change, lock, pull
 from tests.support import assert_same_rows, only_row, physical_plan
 
 RANGE = "--first 2026-05-01 --last 2026-06-30"
@@ -99,7 +99,9 @@ def test_the_next_morning_reconciles_the_stored_prints(spark, awkward_folder, ma
 
 
 def test_prints_follow_the_stored_policy_and_recommend_nothing_without_trust(deliver, mart, tmp_path):
-    feeds = deliver(rate_locks=[lock("a", original_upb=90_000_000)], lock_status_hist=[change("a", "2026-06-29 10:00:00")])
+    feeds = deliver(
+        rate_locks=[lock("a", original_upb=90_000_000)], lock_status_hist=[change("a", "2026-06-29 10:00:00")]
+    )
     policy = ["policy_as_of,coverage_low,coverage_high,max_net_dv01,lot_size,max_ticket"]
     policy += ["2026-01-01,0.7,1.2,0.05,2000000,5000000", "2026-07-02,0.7,1.2,0.05,1,1"]
     (tmp_path / "policy.csv").write_text("\n".join(policy))
@@ -110,11 +112,13 @@ def test_prints_follow_the_stored_policy_and_recommend_nothing_without_trust(del
 
     records = [json.loads(row.record_json) for row in mart.read(tables.DECISION).orderBy("print_ts").collect()]
     assert [[ticket["ticket_notional"] for ticket in record["recommendations"]] for record in records] == [[4e6], []]
-    assert [call.arguments[0] for call in DeskReports(mart, LIVE_DAY).commands().collect()] == ["print"] * 2 + ["import-csv"]
+    calls = DeskReports(mart, LIVE_DAY).commands().collect()
+    assert [call.arguments[0] for call in calls] == ["print", "print", "import-csv"]
 
 
 def test_an_analysis_can_be_exported(spark, awkward_folder, mart, tmp_path):
-    assert run("show open_lots --day 2026-07-01", feeds=awkward_folder, mart=mart.location, output=tmp_path / "lots") == 0
+    paths = {"feeds": awkward_folder, "mart": mart.location, "output": tmp_path / "lots"}
+    assert run("show open_lots --day 2026-07-01", **paths) == 0
     assert_same_rows(spark.read.parquet(str(tmp_path / "lots")), intraday.hedge_book_now(spark, awkward_folder))
 
 

@@ -85,7 +85,9 @@ def test_a_traded_forward_keeps_its_key(deliver, mart):
 
 def test_fills_and_lots_share_a_contract_whose_coupon_is_spelled_out(deliver, mart):
     terms = {"a": ("UMBS_30_6.0", None), "b": ("UMBS_30_6.0", None), "c": ("G_5_10", "202608"), "d": ("G_5_10\n", None)}
-    fills = [trade(n, "2026-06-30 15:00:00", coupon_bucket=code, settle_month=month) for n, (code, month) in terms.items()]
+    fills = [
+        trade(n, "2026-06-30 15:00:00", coupon_bucket=code, settle_month=month) for n, (code, month) in terms.items()
+    ]
     feeds = deliver(hedge_trades=fills)
     load_trades(feeds, mart)
     publish_lots(feeds, mart, DateRange.ending(date(2026, 6, 30)))
