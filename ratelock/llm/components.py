@@ -16,7 +16,9 @@ _BY_NODE = Groups(["node"], within=["other"])
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    ways = [F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in (("node", "other"), ("other", "node"))]
+    ways = [
+        F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in (("node", "other"), ("other", "node"))
+    ]
     return links.select(F.inline(F.array(*ways)))
 
 

@@ -83,7 +83,9 @@ def _templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
 def _extract(batch: pa.RecordBatch) -> dict:
     classes = batch["classes"].to_pylist()
     templates = {text: Template.deduced(json.loads(text)) for text in set(classes) if text}
-    return {"text": [main_text(Page(html), templates.get(own)) for html, own in zip(batch["html"].to_pylist(), classes)]}
+    return {
+        "text": [main_text(Page(html), templates.get(own)) for html, own in zip(batch["html"].to_pylist(), classes)]
+    }
 
 
 def extract_main_text(

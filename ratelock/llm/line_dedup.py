@@ -115,7 +115,9 @@ class LineRuns:
         return F.col("n_docs") >= self._min_docs
 
     def _write(self, entries: DataFrame, level: int, first: int, last: int) -> None:
-        folder = files.OwnFolder(self._spark, self._folder, f"level{level}-batches{first}to{last}-buckets{self._n_buckets}")
+        folder = files.OwnFolder(
+            self._spark, self._folder, f"level{level}-batches{first}to{last}-buckets{self._n_buckets}"
+        )
         table = f"line_run_{_RUN_NAME.search(folder.path)[5]}"
         entries.write.bucketBy(self._n_buckets, "hash").sortBy("hash").saveAsTable(table, "parquet", path=folder.path)
         self._made[table] = folder

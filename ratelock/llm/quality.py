@@ -172,7 +172,8 @@ def _labelled_features(rows: DataFrame, labels: DataFrame) -> DataFrame:
     schema = "doc_id long, version long, host string, path string, " + ", ".join(f"{name} float" for name in FEATURES)
     # Rows without an id are told apart by their text, and so do not meet in one task.
     key = F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.col("version")).alias("version")).alias("key")
-    known = labels.dropna().withColumn("version", F.lit(None).cast("long")).groupBy(key).agg(F.avg("label").alias("label"))
+    given = labels.dropna().withColumn("version", F.lit(None).cast("long"))
+    known = given.groupBy(key).agg(F.avg("label").alias("label"))
     return materialize(map_texts(rows, _features, schema).select("*", key).join(known, "key", "left").drop("key"))
 
 

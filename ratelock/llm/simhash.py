@@ -161,7 +161,9 @@ def fingerprint_links(values: DataFrame, *, max_distance: int = 2, tile_rows: in
         .join(tiles.select(F.col("tile").alias("visitor"), F.col("members").alias("visitors")).hint("merge"), "visitor")
     )
     filled = spread(pairs.select("tile", "visitors"), "tile").join(tiles.hint("merge"), "tile")
-    return map_partitions(filled.select("members", "visitors"), partial(_compare, radius=max_distance), "a long, b long")
+    return map_partitions(
+        filled.select("members", "visitors"), partial(_compare, radius=max_distance), "a long, b long"
+    )
 
 
 def near_duplicates(

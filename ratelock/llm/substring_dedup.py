@@ -64,8 +64,8 @@ def _automata(passages: DataFrame, shard_words: int) -> tuple[DataFrame, Column]
     shard = F.pmod("home", F.lit((n_words or 0) // shard_words + 1)).alias("shard")
     distinct = references.groupBy(shard, "text").agg(F.min("doc_id").alias("doc_id"))
     prepare_workers(passages.sparkSession)
-    built = spread(distinct, "shard").groupBy("shard").applyInArrow(_build, "shard long, n_bytes long, automaton binary")
-    return materialize(built), shard
+    shards = spread(distinct, "shard").groupBy("shard")
+    return materialize(shards.applyInArrow(_build, "shard long, n_bytes long, automaton binary")), shard
 
 
 def _maximal_matches(automaton: SuffixAutomaton, probes: pa.RecordBatch, min_words: int) -> dict:

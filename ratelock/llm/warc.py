@@ -111,7 +111,9 @@ def _write(batches: Batches, folder: str, date: str, file_bytes: int) -> Iterato
             yield _columns(pages)
 
 
-def coalesced(entries: list[dict], max_gap: int = _MAX_GAP_BYTES, max_bytes: int = _READ_SPAN_BYTES) -> list[list[dict]]:
+def coalesced(
+    entries: list[dict], max_gap: int = _MAX_GAP_BYTES, max_bytes: int = _READ_SPAN_BYTES
+) -> list[list[dict]]:
     """Group one file's index entries, sorted by offset, into those that one read should fetch."""
     reads: list[list[dict]] = []
     start = end = 0
@@ -220,7 +222,9 @@ class WarcArchive:
         """
         wanted = entries.select("file", "offset", "length", "url", "payload_digest")
         spans = spread(wanted.withColumn("span", F.floor(F.col("offset") / _READ_SPAN_BYTES)), "file", "span")
-        return map_partitions(spans.sortWithinPartitions("file", "offset"), partial(_read, folder=self._records), _RECORDS)
+        return map_partitions(
+            spans.sortWithinPartitions("file", "offset"), partial(_read, folder=self._records), _RECORDS
+        )
 
     def pages(self, where: Column | None = None) -> DataFrame:
         """Like `records`, for the index rows that meet a condition, but revisits get their response's payload."""

@@ -63,9 +63,12 @@ def test_odd_rows_encode_as_in_the_library_and_decode_exactly(spark, library):
 
 def test_bad_tokens_and_offsets_decode_to_null_and_bad_bytes_are_replaced(spark):
     tokenizer = Tokenizer(spark, {bytes([byte]): byte for byte in range(256)} | {b"ab": 300})
-    rows = [([300, 99], [0, 2]), ([300, 99], [0, 1]), ([97], []), ([299], [0]), ([-1], [0]), ([None], [0]), (None, None)]
+    rows = [
+        ([300, 99], [0, 2]), ([300, 99], [0, 1]), ([97], []), ([299], [0]), ([-1], [0]), ([None], [0]), (None, None)
+    ]
     encoded = literal_table(spark, rows, "ids array<int>, offsets array<int>")
-    assert [text for (text,) in encoded.select(tokenizer.decode("ids", "offsets")).collect()] == [b"abc", *[None] * 5, b""]
+    decoded = encoded.select(tokenizer.decode("ids", "offsets")).collect()
+    assert [text for (text,) in decoded] == [b"abc", *[None] * 5, b""]
 
     # Deliberately not UTF-8.
     broken = documents(spark, [(1, "")]).withColumn("text", F.lit(b"ab\xff").cast("string"))

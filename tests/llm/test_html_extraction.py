@@ -15,7 +15,8 @@ def unnamed_layout(n: int, paragraphs: list[str]) -> str:
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
     remarks = f"<div class=r><p>{prose(f'remark {n}', 90 if n == 0 else 4)}</p></div>" * (1 + n % 2)
     return (
-        f"<div class=a><a href=/>Home</a> <a href=/{n}>Page {n}</a></div><div class=b><p>{prose('notice', 900)}</p></div>"
+        f"<div class=a><a href=/>Home</a> <a href=/{n}>Page {n}</a></div>"
+        f"<div class=b><p>{prose('notice', 900)}</p></div>"
         f"<div class=c><h1>Title {n}</h1><div class=d>{body}<div class=e>Tell a friend</div></div></div>"
         f"<div class=f>Buy item {n}</div><div class=g>{remarks}</div><div class=h>All rights reserved</div>"
     )
@@ -36,7 +37,10 @@ def test_a_hosts_template_is_deduced_from_its_pages_alone(spark, either_join):
         ("<P>one\n  <B>tw</B>o<br>three<p>1 < 2 &lt;p&gt;", ["one two three", "1 < 2 <p>"]),
         ("<script>a='</p>x'</script><style>p{}</style><!-- <p>y --><p title='>'>kept</p><script>cut", ["kept"]),
         ("<header>Site</header><article><header><h1>T</h1></header><p>a</p><footer>f</footer></article>", ["T", "a"]),
-        ("<article><p>a<span class=ad>buy</span></p><aside>s</aside><form>f</form><p hidden>h<p>b</article>", ["a", "b"]),
+        (
+            "<article><p>a<span class=ad>buy</span></p><aside>s</aside><form>f</form><p hidden>h<p>b</article>",
+            ["a", "b"],
+        ),
         ("<main><p>a</p><div id=readerComments><article><p>much longer text</p></article></div></main>", ["a"]),
         ("<form><div class=with-sidebar><h1>T</h1><p>text</p><div class=sidebar>s</div></div></form>", ["T", "text"]),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table><p><a href=x>f</a></article>", [*"abcdef"]),

@@ -19,7 +19,9 @@ def largest_lag(order: list, weights: dict) -> Fraction:
     served, lags = Counter(), []
     for elapsed, source in enumerate(order, start=1):
         served[source] += 1
-        lags += [abs(served[name] - Fraction(weight * elapsed, sum(weights.values()))) for name, weight in weights.items()]
+        lags += [
+            abs(served[name] - Fraction(weight * elapsed, sum(weights.values()))) for name, weight in weights.items()
+        ]
     return max(lags)
 
 

@@ -21,14 +21,17 @@ def recall_by_brute_force(found: list, matrix: np.ndarray, query_ids: range, k:
     true = {(query, other) for query, row in zip(query_ids, scores) for other in np.argsort(-row, kind="stable")[:k]}
     in_order = sorted(found, key=lambda row: (row.query_id, -row.score, row.vec_id))
     assert [row.rank for row in in_order] == list(range(1, k + 1)) * len(query_ids)
-    assert [row.score for row in found] == pytest.approx([matrix[r.query_id] @ matrix[r.vec_id] for r in found], rel=1e-12)
+    assert [row.score for row in found] == pytest.approx(
+        [matrix[r.query_id] @ matrix[r.vec_id] for r in found], rel=1e-12
+    )
     return len(true & {(row.query_id, row.vec_id) for row in found}) / len(true)
 
 
 def test_recall_on_the_sample_vectors(spark, sample_data):
     folder = str(sample_data / "sf0.1")
     matrix = np.array([row.embedding for row in table(spark, folder, "embeddings").orderBy("vec_id").collect()])
-    assert recall_by_brute_force(nearest_neighbours(spark, folder).collect(), matrix, range(0, len(matrix), 20), 20) > 0.93
+    found = nearest_neighbours(spark, folder).collect()
+    assert recall_by_brute_force(found, matrix, range(0, len(matrix), 20), 20) > 0.93
 
 
 def test_recall_with_clusters_unequal_lengths_and_a_third_of_the_rows_equal(spark, monkeypatch):

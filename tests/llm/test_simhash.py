@@ -47,7 +47,9 @@ def test_skipping_tiles_loses_no_link(spark, radius, tile_rows):
 def test_odd_rows_match_brute_force_and_one_of_each_group_stays(spark):
     long = prose("long", 20_000)
     rows = [(5, None), (4, " \n"), (6, "One"), (7, "one  TWO"), (8, "one two"), (9, "É b c d"), (10, "é b c d")]
-    rows += [(12, long), (11, long + " and more"), (13, "twice over"), (13, "twice over"), (None, "ONE"), (None, "alone")]
+    rows += [
+        (12, long), (11, long + " and more"), (13, "twice over"), (13, "twice over"), (None, "ONE"), (None, "alone")
+    ]
     docs = documents(spark, rows)
     found = [(row.doc_id, row.fingerprint & ALL_BITS, row.component_id) for row in near_duplicates(docs).collect()]
     assert in_any_order(found) == in_any_order(by_brute_force(rows))
