@@ -164,7 +164,7 @@ class StoredTable:
             return
         if self.partition:
             self.spark.catalog.recoverPartitions(self.name)
-        if not self.read().isEmpty():
+        if not self.spark.table(self.name).isEmpty():
             self._refuse_new_types(self.spark.read.parquet(self.path).schema, self._declared)
         self.add_columns(self._declared)
 

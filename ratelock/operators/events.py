@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ratelock.functions.money import POINTS, points_to_usd, total, usd
 from ratelock.functions.nulls import holds, or_zero
 from ratelock.functions.times import month_of
-from ratelock.operators.skew import HOT_KEY_ROWS, OrderedScan, hot_keys, salted_join
+from ratelock.operators.skew import HOT_KEY_ROWS, OrderedScan, hot_keys, lookup_join, salted_join
 from ratelock.operators.timeline import asof_join, earliest
 from ratelock.sources.files import materialize
 

@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratelock.functions.times import DateRange, PrintSchedule
 from ratelock.jobs.desk_card import post_cards
