@@ -39,6 +39,9 @@ _PRIOR_BYTES, _PRIOR_WORDS = 60, 10
 # Repeats are counted within stretches of this many words; over a whole text they would grow with its length.
 _STRETCH_WORDS = 100
 
+# Length is a feature only while it is too small for the others to be trusted. Beyond that it says nothing of quality.
+_ENOUGH_WORDS = 60
+
 _RIDGE = 1.0
 _NEWTON_STEPS = 50
 
@@ -76,7 +79,7 @@ def _features(batch: pa.RecordBatch) -> dict:
         "word_length": np.log1p(per_word(row, sizes)),
         "stutter": per_word(row[1:][follows & (hashes[1:] == hashes[:-1])]),
         "repeated_pairs": per_word(pairs[1:][pairs[1:] == pairs[:-1]] >> 40),
-        "log_words": np.log1p(words.counts),
+        "log_words": np.log1p(np.minimum(words.counts, _ENOUGH_WORDS)),
     }
 
 
