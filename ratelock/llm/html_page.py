@@ -52,6 +52,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class _Tag(NamedTuple):
@@ -71,6 +72,11 @@ def _tag(name: str, attribute_text: str) -> _Tag:
     return _Tag(name, " ".join([name, *words]).encode(), hidden or name in _FURNITURE_TAGS, suspect)
 
 
+def _decoded(text: str) -> str:
+    """Eight digits are already beyond Unicode, and Python refuses to read thousands."""
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text))
+
+
 def _role(parent: int, label: bytes) -> int:
     return xxh3_64_intdigest(label, parent) >> 1
 
@@ -132,7 +138,7 @@ class Page:
     def _text(self, text: str) -> None:
         top = self._stack[-1]
         if not top.is_hidden:
-            self._pieces.append(unescape(text))
+            self._pieces.append(_decoded(text) if "&" in text else text)
             if top.in_link:
                 self._link_chars += len(self._pieces[-1].strip())
 

@@ -34,6 +34,7 @@ def test_a_hosts_template_is_deduced_from_its_pages_alone(spark, either_join):
     ("markup", "blocks"),
     [
         ("plain &amp; simple&#33;", ["plain & simple!"]),
+        pytest.param(f"&#{'0' * 5_000}65;&#{'9' * 5_000};", ["A\N{REPLACEMENT CHARACTER}"], id="long references"),
         ("<P>one\n  <B>tw</B>o<br>three<p>1 < 2 &lt;p&gt;", ["one two three", "1 < 2 <p>"]),
         ("<script>a='</p>x'</script><style>p{}</style><!-- <p>y --><p title='>'>kept</p><script>cut", ["kept"]),
         ("<header>Site</header><article><header><h1>T</h1></header><p>a</p><footer>f</footer></article>", ["T", "a"]),
