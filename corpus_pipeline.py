@@ -2,6 +2,7 @@
 
 Each stage takes the documents that the one before kept, and all but the last return them with their columns
 unchanged. Each result is stored in the shared folder, so a lost executor costs at most part of one stage.
+Every file of the mix is an unbroken stretch of it, so the sources keep their shares in whatever order files are read.
 
 Odd rows: the first stage drops null and blank texts, and the second leaves one of each repeated row. Null ids,
 sources and languages and extra columns of any name pass through. Long texts stay whole, and no documents give
