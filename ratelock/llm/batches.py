@@ -13,7 +13,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from xxhash import xxh3_64_intdigest
 
 from ratelock.session import set_defaults
 
@@ -104,6 +103,13 @@ def owners(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    """The finaliser of the SplitMix64 generator, with its published constants."""
+    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> 31
+
+
 class Words:
     """The words of several texts, laid end to end with one space after each. Words end at ASCII white space.
 
@@ -129,10 +135,14 @@ class Words:
         return byte_slices(self.data, self.starts)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word."""
-        coded = self.array().dictionary_encode()
-        distinct = np.fromiter(map(xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)
-        return distinct[coded.indices.to_numpy()]
+        """A 64-bit hash of every word, taken eight bytes at a time."""
+        chunks = offsets_of((np.diff(self.starts) + 7) // 8)
+        word = owners(chunks)
+        at = self.starts[word] + 8 * (np.arange(len(word)) - chunks[word])
+        left = (self.starts[1:][word] - at).astype(np.uint64)
+        from_every_byte = np.ndarray(len(self.data), "<u8", np.append(self.data, np.zeros(8, np.uint8)), strides=(1,))
+        own_bytes = from_every_byte[at] << 8 * (8 - np.minimum(left, 8))
+        return np.add.reduceat(_scrambled(_scrambled(own_bytes) + left), chunks[:-1])
 
     def joined(self, start: np.ndarray, stop: np.ndarray) -> list[bytes]:
         """For each range of one or more words, those words joined by a space."""

@@ -117,6 +117,6 @@ def routed_passages(docs: DataFrame, window: int, crowd: int) -> DataFrame:
     only_first = F.when(doc_id == F.col("first_doc"), REFERENCE).otherwise(0)
 
     role = F.when(F.col("uses") > crowd, CROWDED).otherwise(all_but_last + probe)
-    coarse = _route(docs.withColumn("origin", F.lit(0)), window, min(window, window // 2 + 2), role)
+    coarse = _route(docs.withColumn("origin", F.lit(0)), window, (window + 1) // 2, role)
     fine = _route(coarse.where(F.col("role") == CROWDED), window, window, only_first + probe)
     return coarse.where(F.col("role") != CROWDED).unionByName(fine)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow.compute as pc
@@ -55,11 +56,11 @@ def build_automaton(passages: list[bytes], doc_ids: np.ndarray) -> bytes:
     packed = io.BytesIO()
     np.savez(
         packed,
-        vocabulary=np.frombuffer(b"".join(coded.dictionary.to_pylist()), np.uint8),
+        vocabulary=np.frombuffer(b"".join(coded.dictionary.to_numpy(zero_copy_only=False)), np.uint8),
         doc_ids=np.asarray(doc_ids, np.int64),
         states=np.array([link, length, first, [len(leaving) for leaving in edges]], np.int32),
-        symbols=np.array([symbol for leaving in edges for symbol in leaving], np.int32),
-        targets=np.array([target for leaving in edges for target in leaving.values()], np.int32),
+        symbols=np.fromiter(chain.from_iterable(edges), np.int32),
+        targets=np.fromiter(chain.from_iterable(map(dict.values, edges)), np.int32),
     )
     return zstandard.compress(packed.getvalue())
 
