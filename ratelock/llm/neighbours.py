@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from ratelock.llm.batches import Batches, flattened, map_partitions, nested, offsets_of, owners, run_starts
 from ratelock.llm.dimension_scan import BestFound, Vectors, critical_shares
-from ratelock.llm.documents import bounded_sample
+from ratelock.llm.documents import bounded_sample, uniform_draw
 from ratelock.llm.groups import Groups
-from ratelock.operators.skew import spread
+from ratelock.operators.skew import shuffle_width, spread
 from ratelock.sources.files import materialize
 
 _SAMPLED_PER_LIST = 16
@@ -119,7 +119,7 @@ class _Layout:
     segment_rows: int
 
     def segment_of(self, lists: np.ndarray, draws: np.ndarray) -> np.ndarray:
-        return (self.offsets[lists] + draws % np.diff(self.offsets)[lists]) // self.segment_rows
+        return (self.offsets[lists] + (draws * np.diff(self.offsets)[lists]).astype(np.int64)) // self.segment_rows
 
     def segments_of(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every segment that holds rows of one of the lists, with that list's position among them."""
@@ -136,17 +136,11 @@ def _assign(batches: Batches, quantizer: Broadcast) -> Iterator[dict]:
         yield {"id": batch["id"], "vector": batch["vector"], "list": quantizer.value.nearest_list(units)}
 
 
-def _place(batches: Batches, layout: _Layout) -> Iterator[dict]:
+def _pack(batches: Batches, quantizer: Broadcast, layout: _Layout) -> Iterator[dict]:
+    """Turn rows that come in the order of list and draw into chunks of column blocks."""
     for batch in batches:
-        segment = layout.segment_of(batch["list"].to_numpy(), batch["draw"].to_numpy())
-        yield {name: batch[name] for name in ("id", "vector", "list")} | {"segment": segment}
-
-
-def _pack(batches: Batches, quantizer: Broadcast) -> Iterator[dict]:
-    """Turn rows that come list by list into chunks of column blocks."""
-    for batch in batches:
-        vectors = quantizer.value.in_blocks(batch["id"], batch["vector"])
-        segment, lists = batch["segment"].to_numpy(), batch["list"].to_numpy()
+        vectors, lists = quantizer.value.in_blocks(batch["id"], batch["vector"]), batch["list"].to_numpy()
+        segment = layout.segment_of(lists, batch["draw"].to_numpy())
         starts = run_starts(segment, lists, np.arange(len(lists)) // _CHUNK_ROWS)
         chunks = [vectors.take(rows) for rows in np.split(np.arange(len(lists)), starts[1:])]
         packed = {name: [part.tobytes() for part in parts] for name, parts in zip(Vectors._fields, zip(*chunks))}
@@ -166,9 +160,9 @@ def _route(batches: Batches, quantizer: Broadcast, layout: _Layout, n_probes: in
         probed = np.sort(nearest[:, :n_probes], axis=1).ravel()
         segment, position = layout.segments_of(probed)
         starts = run_starts(position // n_probes, segment)
-        asking = position[starts] // n_probes
+        asking = queries.take(position[starts] // n_probes)
         lists = nested(probed[position], np.append(starts, len(position)))
-        yield {name: queries[name].take(asking) for name in ("id", "vector")} | {"segment": segment[starts], "lists": lists}
+        yield {"id": asking["id"], "vector": asking["vector"], "segment": segment[starts], "lists": lists}
 
 
 def _scan(visits: pa.Table, chunks: pa.Table, quantizer: _Quantizer, **options) -> pa.Table:
@@ -184,7 +178,9 @@ def _scan(visits: pa.Table, chunks: pa.Table, quantizer: _Quantizer, **options)
         if len(asking := prober[probed == chunk["list"]]):
             best.scan(asking, _unpack(chunk, quantizer.block_dimensions))
     found = best.scores > -np.inf
-    return pa.table({"query_id": queries.ids[np.nonzero(found)[0]], "vec_id": best.ids[found], "score": best.scores[found]})
+    return pa.table(
+        {"query_id": queries.ids[np.nonzero(found)[0]], "vec_id": best.ids[found], "score": best.scores[found]}
+    )
 
 
 class VectorIndex:
@@ -220,11 +216,11 @@ class VectorIndex:
         even_rows = math.ceil(n_rows / math.ceil(n_rows / segment_rows)) if n_rows else 1
         self._layout = _Layout(offsets_of([sizes.get(number, 0) for number in range(n_lists)]), even_rows)
 
-        drawn = listed.withColumn("draw", F.xxhash64("id"))
-        placed = map_partitions(drawn, partial(_place, layout=self._layout), f"{schema}, segment long")
-        in_order = spread(placed, "segment", "list").sortWithinPartitions("segment", "list", "id")
+        drawn = listed.withColumn("draw", uniform_draw("place", "id"))
+        in_order = drawn.repartitionByRange(shuffle_width(rows), "list", "draw").sortWithinPartitions("list", "draw")
+        packing = partial(_pack, quantizer=self._shared, layout=self._layout)
         schema = "segment long, list long, " + ", ".join(f"{name} binary" for name in Vectors._fields)
-        self._chunks = materialize(map_partitions(in_order, partial(_pack, quantizer=self._shared), schema))
+        self._chunks = materialize(map_partitions(in_order, packing, schema))
 
     @staticmethod
     def _sample(vectors: DataFrame, max_rows: int, dimensions: int) -> np.ndarray:
