@@ -53,7 +53,7 @@ _ANALYSES = {
 }
 
 _OPTIONS = {
-    "--feeds": {"required": True, "help": "folder of the Parquet feeds"},
+    "--feeds": {"required": True, "help": "folder of the Parquet feeds, or catalog:<namespace> for tables"},
     "--day": {**_DATE, "required": True, "help": "the business date"},
     "--first": {**_DATE, "required": True, "help": "first date of the range"},
     "--last": {**_DATE, "required": True, "help": "last date of the range"},

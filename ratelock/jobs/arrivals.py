@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,18 +19,24 @@ from ratelock.sources.literals import literal_table
 _FILES = "source string not null, path string not null, length bigint, modified bigint"
 
 
+def _plain(uri: str) -> str:
+    return unquote(urlsplit(uri).path)
+
+
 class Arrivals:
     """The files of a job's sources now, against those that it last committed.
 
     `sources` gives each source's path and rows. Only file names are held, as in any Spark scan. The listing is
-    taken before the job reads, so a file that lands meanwhile is at worst taken in twice.
+    taken before the job reads, so a file that lands meanwhile is at worst taken in twice. A file that is not yet
+    among its source's rows, such as one in a partition that the catalog does not know, waits for a later run.
     """
 
     def __init__(self, mart: Mart, job: str, sources: Mapping[str, tuple[str, DataFrame]]) -> None:
         self._spark, self._sources = mart.spark, sources
         self._table = mart.table(Table("raw", f"files_of_{job}", _FILES))
         listing = reduce(DataFrame.union, [self._listing(name, path) for name, (path, _) in sources.items()])
-        self._present = set(map(tuple, listing.collect()))
+        readable = {_plain(file) for _, rows in sources.values() for file in rows.inputFiles()}
+        self._present = {tuple(file) for file in listing.collect() if _plain(file.file_path) in readable}
         self._seen = set() if self._table.is_new() else set(map(tuple, self._table.read().collect()))
 
     @classmethod

@@ -1,12 +1,15 @@
-"""The lender's raw feeds: one Parquet file or folder each, read with a declared schema."""
+"""The lender's raw feeds: one Parquet file, folder or catalog table each, read with a declared schema."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ratelock.session import prepare
 from ratelock.sources.files import exists
 
+CATALOG_PREFIX = "catalog:"
+
 SCHEMAS = {
     "rate_locks": """
         lock_id string, loan_id string, status string, channel string, product string, purpose string,
@@ -74,8 +77,21 @@ def _feed(name: str, doc: str) -> property:
     return property(lambda feeds: feeds.read(name), doc=doc)
 
 
+def _declared_columns(name: str, table: DataFrame) -> DataFrame:
+    """A table in the feed's columns. Other types are refused, since a cast could round money unnoticed."""
+    declared, found = StructType.fromDDL(SCHEMAS[name]), {column.lower(): kind for column, kind in table.dtypes}
+    unmet = [field.simpleString() for field in declared if found.get(field.name) != field.dataType.simpleString()]
+    if unmet:
+        raise ValueError(f"The table for {name} needs the columns {', '.join(unmet)}")
+    return table.select(*declared.names)
+
+
 class Feeds:
-    """The feeds under one folder, each at `<folder>/<name>.parquet`."""
+    """The feeds under one folder, each at `<folder>/<name>.parquet`.
+
+    In place of a folder, `catalog:<namespace>` names the tables `<namespace>.<name>`. Only through the catalog
+    does Spark know a table's buckets, so a history bucketed by `lock_id` then reaches the book without a shuffle.
+    """
 
     locks = _feed("rate_locks", "The loan system's current row per lock.")
     history = _feed("lock_status_hist", "Every change and repricing of a lock; rows may repeat.")
@@ -96,13 +112,25 @@ class Feeds:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = prepare(spark)
         self.folder = str(folder).rstrip("/")
+        self._in_catalog = self.folder.startswith(CATALOG_PREFIX)
+
+    def _table(self, name: str) -> str:
+        return f"{self.folder.removeprefix(CATALOG_PREFIX)}.{name}"
 
     def path(self, name: str) -> str:
-        """Where a feed lies."""
-        return f"{self.folder}/{name}.parquet"
+        """Where a feed's Parquet files lie. A view or a table of another format has none, and is refused."""
+        if not self._in_catalog:
+            return f"{self.folder}/{name}.parquet"
+        described = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", {"table": self._table(name)})
+        facts = {row.col_name: row.data_type for row in described.collect()}
+        if facts.get("Provider", "").lower() != "parquet":
+            raise ValueError(f"{self._table(name)} must be a Parquet table for a job that follows its files")
+        return facts["Location"]
 
     def has(self, name: str) -> bool:
         """Whether a feed is there."""
+        if self._in_catalog:
+            return self.spark.catalog.tableExists(self._table(name))
         return exists(self.spark, self.path(name))
 
     def require(self, *names: str) -> None:
@@ -114,13 +142,19 @@ class Feeds:
     def read(self, name: str) -> DataFrame:
         """A feed as it stands."""
         self.require(name)
+        if self._in_catalog:
+            # Spark caches a table's list of files, and other programs add to the feeds.
+            self.spark.catalog.refreshTable(self._table(name))
+            return _declared_columns(name, self.spark.table(self._table(name)))
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A feed as a stream of the files that arrive in it."""
         self.require(name)
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self._in_catalog:
+            return _declared_columns(name, reader.table(self._table(name)))
         # The braces make the path a pattern, which the file source accepts for a single file too.
-        return reader.parquet(self.path(f"{{{name}}}"))
+        return reader.schema(SCHEMAS[name]).parquet(self.path(f"{{{name}}}"))
