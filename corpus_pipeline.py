@@ -11,6 +11,9 @@ no rows.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratelock.llm.bpe import Tokenizer
@@ -19,7 +22,8 @@ from ratelock.llm.mixing import Mixer
 from ratelock.llm.quality import drop_low_quality
 from ratelock.llm.queries import document_sites, table
 from ratelock.llm.simhash import drop_near_duplicates
-from ratelock.sources.files import materialize
+from ratelock.session import build_session
+from ratelock.sources.files import OwnFolder, children, exists, materialize, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +66,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def _finished(spark: SparkSession, folder: str) -> str | None:
+    """The result of the attempt in a stage's folder that was written to its end, if there is one."""
+    results = (f"{attempt}/rows" for attempt in children(spark, folder))
+    return min((path for path in results if exists(spark, f"{path}/_SUCCESS")), default=None)
+
+
+def build(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Like `run`, but keep every stage's result under `output`, and return their paths by stage.
+
+    Finished stages are passed over, so a run that stopped resumes at the stage that it was in. Each attempt
+    writes to a new folder and nothing is overwritten. Give new or changed tables a new `output`.
+    """
+    docs, results = table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        folder = f"{output.rstrip('/')}/{name}"
+        if not _finished(spark, folder):
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet(f"{OwnFolder(spark, folder, 'attempt').path}/rows")
+        results[name] = _finished(spark, folder)
+        docs = spark.read.parquet(results[name])
+    return results
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Build a corpus, and print the number of rows and the path of each stage's result."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the results; that of a stopped run resumes it")
+    args, spark = parser.parse_args(argv), build_session()
+    for name, path in build(spark, args.tables, args.output).items():
+        print(name, spark.read.parquet(path).count(), path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

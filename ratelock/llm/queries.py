@@ -24,9 +24,13 @@ from ratelock.llm.quality import quality_scores
 from ratelock.llm.simhash import near_duplicates
 from ratelock.llm.substring_dedup import remove_repeated_spans
 from ratelock.llm.warc import WarcArchive
+from ratelock.operators.skew import estimated_bytes, spread
 from ratelock.session import prepare
 from ratelock.sources.files import scratch_folder
 
+# The usual size of a Parquet row group, the unit that only one task can read.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 EXACT_DUPLICATES_SQL = r"""
 WITH normalised AS (
     SELECT doc_id, length(coalesce(text, '')) AS n_chars,
@@ -86,6 +90,12 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def across_tasks(stored: DataFrame) -> DataFrame:
+    """Deal a table of one small file out to all tasks, ahead of costly work on its rows. Larger ones stay in place."""
+    is_one_task = estimated_bytes(stored) <= _ROW_GROUP_BYTES and len(stored.inputFiles()) == 1
+    return spread(stored) if is_one_task else stored
+
+
 def document_sites() -> dict[str, Column]:
     """Documents have no URL, so the source stands for the host and the language for the path below it."""
     return {"host": F.col("source"), "path": F.col("lang")}
@@ -98,13 +108,13 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the spans of 13 or more words that an earlier one has."""
-    cleaned = remove_repeated_spans(table(spark, folder, "documents"), min_words=13)
+    cleaned = remove_repeated_spans(across_tasks(table(spark, folder, "documents")), min_words=13)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's chance of being good, and whether it is kept."""
-    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    docs, labels = across_tasks(table(spark, folder, "documents")), table(spark, folder, "labels")
     return quality_scores(docs, labels, **document_sites()).drop("version")
 
 
@@ -117,7 +127,7 @@ def _ids_sha256(token_ids: pa.Array) -> pa.Array:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids (as 32-bit little-endian) and of their decoding."""
     tokenizer = Tokenizer.load(spark)
-    return tokenizer.encode(table(spark, folder, "documents")).select(
+    return tokenizer.encode(across_tasks(table(spark, folder, "documents"))).select(
         "doc_id",
         "n_tokens",
         F.arrow_udf(_ids_sha256, "string")("token_ids").alias("ids_sha256"),
@@ -127,7 +137,8 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
-    return extract_main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+    pages = across_tasks(table(spark, folder, "pages"))
+    return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,7 +154,7 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint over 3-word shingles, and its group by links of at most 2 bits."""
-    groups = near_duplicates(table(spark, folder, "documents"), shingle_words=3, max_distance=2)
+    groups = near_duplicates(across_tasks(table(spark, folder, "documents")), shingle_words=3, max_distance=2)
     fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
 

@@ -1,5 +1,6 @@
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ratelock.llm import queries
@@ -7,7 +8,7 @@ from ratelock.llm.bpe import Tokenizer
 from ratelock.sources.files import materialize
 from ratelock.sources.literals import literal_table
 from tests.llm.made_up import documents, junk, prose
-from tests.support import assert_same_rows
+from tests.support import Stopped, assert_same_rows
 
 
 @pytest.mark.parametrize(
@@ -54,3 +55,29 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
 def test_no_documents_give_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()
+
+
+def test_a_stopped_build_resumes_and_ignores_what_was_half_written(spark, tmp_path, monkeypatch, capsys):
+    folder, output = write_corpus(spark, tmp_path, [(n, "text", "web", "en") for n in range(4)], []), tmp_path / "out"
+    calls = []
+
+    def drop_one(spark, docs, folder):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            raise Stopped
+        return docs.where(F.col("doc_id") < calls[-1] - 1)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_one), ("second", drop_one)])
+    with pytest.raises(Stopped):
+        corpus_pipeline.build(spark, folder, str(output))
+    (output / "second/attempt-0/rows").mkdir(parents=True)
+    corpus_pipeline.main([folder, str(output)])
+    assert calls == [4, 3, 3]
+    assert [line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()] == [["first", "3"], ["second", "2"]]
+
+
+def test_only_a_table_of_one_small_file_is_dealt_out(spark):
+    one, several = (materialize(spark.range(90, numPartitions=n_files)) for n_files in (1, 2))
+    per_task = queries.across_tasks(one).groupBy(F.spark_partition_id()).count()
+    assert [row["count"] for row in per_task.collect()] == [30, 30, 30]
+    assert queries.across_tasks(several) is several
