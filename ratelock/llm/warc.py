@@ -2,7 +2,8 @@
 
 Every record is a gzip member of its own. While tasks write the archives, they note each record's file, offset,
 length, URL and digest, and Spark commits those rows as a Parquet index. A reader filters the index first, sorts
-what is left by file and offset, and fetches neighbouring records with one byte-range read.
+what is left by file and offset, and fetches neighbouring records with one byte-range read. Files that a crawler
+wrote get the same index by one scan, and are then read in place.
 
 Each attempt of a task writes files under new names, and only the index says which files count. A lost
 executor therefore leaves at worst a file that nothing refers to. Executors reach the files through Arrow's
@@ -12,22 +13,25 @@ file systems, which cover mounted folders, HDFS and the common object stores.
 from __future__ import annotations
 
 import hashlib
+import io
 import uuid
 import zlib
 from collections.abc import Iterator
 from contextlib import ExitStack
 from datetime import UTC, datetime
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from urllib.parse import quote, urlsplit
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from ratelock.llm.batches import Batches, map_partitions
 from ratelock.llm.documents import text_or_empty
 from ratelock.llm.groups import Groups
+from ratelock.llm.warc_format import GZIP, Record, parse_record, scan_records
 from ratelock.operators.skew import spread
 from ratelock.sources import files
 
@@ -36,11 +40,12 @@ _INDEX = (
     "file string, offset long, length long"
 )
 _RECORDS = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload binary"
+_PASSED_ON = ("page_id", "url", "record_type", "refers_to", "payload_digest")
 
 # Fixed by the WARC 1.1 standard.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_GZIP = 16 + zlib.MAX_WBITS
+_ENTRIES_PER_BATCH = 4096
 _MAX_GAP_BYTES = 2**16
 _READ_SPAN_BYTES = 2**21
 _BY_DIGEST = Groups(["payload_digest"], within=["page_id", "url"])
@@ -91,6 +96,12 @@ def _record(page: dict, date: str) -> bytes:
     return b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (head.encode(), block)
 
 
+def _stated_ids(record: Record) -> dict:
+    """The page ids in the fields that `_record` adds to the standard ones."""
+    names = {"page_id": "page-id", "refers_to": "refers-to-page-id"}
+    return {column: int(record.fields[name]) for column, name in names.items() if name in record.fields}
+
+
 def _write(batches: Batches, folder: str, date: str, file_bytes: int) -> Iterator[dict]:
     file_system, path = _open_folder(folder)
     offset = file_bytes
@@ -104,7 +115,7 @@ def _write(batches: Batches, folder: str, date: str, file_bytes: int) -> Iterato
                     stream = current.enter_context(
                         file_system.open_output_stream(f"{path}/{name}", compression=None, buffer_size=2**20)
                     )
-                member = zlib.compress(_record(page, date), wbits=_GZIP)
+                member = zlib.compress(_record(page, date), wbits=GZIP)
                 stream.write(member)
                 page |= {"file": name, "offset": offset, "length": len(member)}
                 offset += len(member)
@@ -127,17 +138,13 @@ def coalesced(
 
 
 def _parse(member: memoryview, entry: dict) -> dict:
-    head, _, rest = zlib.decompress(member, _GZIP).partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
-    payload = None
-    if fields["WARC-Type"] == "response":
-        payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
-        digest = hashlib.sha256(payload).hexdigest()
-    if digest != entry["payload_digest"]:
+    record = parse_record(member)
+    record_type = record.fields["warc-type"]
+    payload = None if record_type == "revisit" else record.payload()
+    is_intact = payload is None or hashlib.sha256(payload).hexdigest() == entry["payload_digest"]
+    if record_type != entry["record_type"] or not is_intact:
         raise ValueError(f"The record at {entry['offset']} of {entry['file']} does not match the index")
-    page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("Page-ID", "Refers-To-Page-ID"))
-    return entry | {"page_id": page_id, "record_type": fields["WARC-Type"], "refers_to": refers_to, "payload": payload}
+    return entry | _stated_ids(record) | {"payload": payload}
 
 
 def _read(batches: Batches, folder: str) -> Iterator[dict]:
@@ -152,6 +159,50 @@ def _read(batches: Batches, folder: str) -> Iterator[dict]:
                     yield _columns(list(map(_parse, members, together)))
 
 
+def _entry(name: str, offset: int, length: int, record: Record | None) -> dict:
+    fields = record.fields if record else {"warc-type": "damaged"}
+    payload = record.payload() if record and fields["warc-type"] != "revisit" else None
+    entry = {
+        "page_id": xxh64_intdigest(fields.get("warc-record-id", f"{name} {offset}").encode()) >> 1,
+        "url": fields.get("warc-target-uri", "").strip("<>") or None,
+        "record_type": fields["warc-type"],
+        "refers_to": None,
+        "payload_bytes": None if payload is None else len(payload),
+        "payload_digest": None if payload is None else hashlib.sha256(payload).hexdigest(),
+        "file": name,
+        "offset": offset,
+        "length": length,
+        "stated_digest": fields.get("warc-payload-digest"),
+    }
+    return entry | _stated_ids(record) if record else entry
+
+
+def _scan(batches: Batches, folder: str) -> Iterator[dict]:
+    file_system, path = _open_folder(folder)
+    for name in (name for batch in batches for name in batch["file"].to_pylist()):
+        with io.BufferedReader(file_system.open_input_file(f"{path}/{name}"), _READ_SPAN_BYTES) as stream:
+            entries = (_entry(name, *found) for found in scan_records(stream, name.endswith(".gz")))
+            while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+                yield _columns(some)
+
+
+def _with_revisits_resolved(entries: DataFrame) -> DataFrame:
+    """Give each revisit the id, size and digest of the response that states the same digest, in any algorithm."""
+    by_stated = Groups(["stated_digest"], within=["file", "offset"])
+    resolved_columns = ("refers_to", "payload_bytes", "payload_digest")
+    is_revisit = (F.col("record_type") == "revisit") & F.col("stated_digest").isNotNull()
+    revisits = entries.where(is_revisit).drop(*resolved_columns)
+    originals = (
+        entries.where(F.col("record_type") == "response")
+        .withColumn("refers_to", F.col("page_id"))
+        .groupBy("stated_digest")
+        .agg(F.min(F.struct(*resolved_columns)).alias("original"))
+        .select("stated_digest", "original.*")
+    )
+    resolved = by_stated.join(revisits, by_stated.summarize(revisits).join(originals, "stated_digest"), "left")
+    return entries.where(~is_revisit).unionByName(resolved).drop("stated_digest")
+
+
 def _typed_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Decide which pages revisit which. Only digests are aggregated, and revisits lose their payload."""
     first = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url"))).alias("original")
@@ -171,11 +222,12 @@ def _typed_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 
 class WarcArchive:
-    """A folder with archives under `records` and their index under `index`."""
+    """A folder with archives under `records` and their index under `index`. `crawl` names archives kept elsewhere."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, crawl: str | None = None) -> None:
         self._spark = spark
-        self._records, self._index = (f"{files.qualified(spark, folder)}/{name}" for name in ("records", "index"))
+        self._index = f"{files.qualified(spark, folder)}/index"
+        self._records = files.qualified(spark, crawl or f"{folder}/records")
 
     def write(
         self,
@@ -210,6 +262,20 @@ class WarcArchive:
         map_partitions(_typed_records(rows, min_revisit_bytes), writing, _INDEX).write.parquet(self._index)
         return self
 
+    def build_index(self) -> WarcArchive:
+        """Index the `.warc` and `.warc.gz` files that are there, at any depth. An index that exists is refused.
+
+        Every byte of every file belongs to one row. Stretches that cannot be read, such as a file that is
+        compressed as a whole, get the type `damaged`. A record without a page id gets a hash of its record id.
+        A revisit whose response is in none of the files has no digest and no payload. No files give no rows.
+        """
+        options = {"recursiveFileLookup": True, "pathGlobFilter": "*.{warc,warc.gz}"}
+        listed = self._spark.read.load(self._records, "binaryFile", **options)
+        names = listed.select(F.substr("path", F.lit(len(self._records) + 2)).alias("file"))
+        entries = map_partitions(names, partial(_scan, folder=self._records), f"{_INDEX}, stated_digest string")
+        _with_revisits_resolved(files.materialize(entries)).write.parquet(self._index)
+        return self
+
     def index(self) -> DataFrame:
         """A row per record: its page, type, full payload size and digest, and `file`, `offset` and `length`."""
         return self._spark.read.schema(_INDEX).parquet(self._index)
@@ -220,19 +286,20 @@ class WarcArchive:
         Returns `page_id`, `url`, `record_type`, `refers_to`, `payload_digest` and `payload`, which is null
         for a revisit. A damaged record fails the read.
         """
-        wanted = entries.select("file", "offset", "length", "url", "payload_digest")
+        wanted = entries.select("file", "offset", "length", *_PASSED_ON)
         spans = spread(wanted.withColumn("span", F.floor(F.col("offset") / _READ_SPAN_BYTES)), "file", "span")
         return map_partitions(
             spans.sortWithinPartitions("file", "offset"), partial(_read, folder=self._records), _RECORDS
         )
 
     def pages(self, where: Column | None = None) -> DataFrame:
-        """Like `records`, for the index rows that meet a condition, but revisits get their response's payload."""
+        """Like `records`, for the responses and revisits that meet a condition. Revisits get their payload."""
         selected = self.index() if where is None else self.index().where(where)
         is_response = F.col("record_type") == "response"
-        revisits = selected.where(~is_response)
+        revisits = selected.where(F.col("record_type") == "revisit")
         needed = _BY_DIGEST.summarize(revisits)
         originals = self.index().where(is_response).join(needed, "payload_digest", "left_semi")
         payloads = self.records(originals.dropDuplicates(["payload_digest"])).select("payload_digest", "payload")
-        resolved = _BY_DIGEST.join(self.records(revisits).drop("payload"), payloads.join(needed, "payload_digest"))
+        bare = self.records(revisits).drop("payload")
+        resolved = _BY_DIGEST.join(bare, payloads.join(needed, "payload_digest"), "left")
         return self.records(selected.where(is_response)).unionByName(resolved)

@@ -1,4 +1,5 @@
 import gzip
+import io
 import re
 from hashlib import sha256
 
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ratelock.llm.queries import table, warc_round_trip
 from ratelock.llm.warc import WarcArchive, coalesced
+from ratelock.llm.warc_format import parse_record, scan_records
 from tests.llm.made_up import in_any_order, pages, prose
 
 LARGE, SMALL = "é" * 50, "x" * 99
@@ -81,3 +83,61 @@ def test_no_rows_give_an_empty_archive_which_is_not_written_over(spark, tmp_path
     assert archive.pages().isEmpty()
     with pytest.raises(Exception, match="already exists"):
         archive.write(pages(spark, []))
+
+
+def crawled(record_type: str, name: str, body: bytes = b"", digest: str | None = None, http: bytes = b"") -> bytes:
+    """A record as another crawler might write it. The digests are made up for the test."""
+    block = b"HTTP/1.1 200 OK\r\n%b\r\n%b" % (http, body)
+    head = (
+        f"WARC/1.0\r\nwarc-type:{record_type}\r\nWARC-Record-ID: <urn:{record_type}:{name}>\r\n"
+        f"WARC-Target-URI: <http://b.test/{name}>\r\nWARC-Payload-Digest: sha1:{digest or name}\r\n"
+        f"Content-Type: application/http;\r\n\tmsgtype=response\r\nContent-Length: {len(block)}\r\n"
+    )
+    return b"%b\r\n%b\r\n\r\n" % (head.encode(), block)
+
+
+@pytest.mark.parametrize(
+    ("body", "payload"),
+    [(b"3\r\none\r\n5;x=1\r\n\r\ntwo\r\n0\r\n\r\n", b"one\r\ntwo"), (b"<p>", b"<p>"), (b"f" * 30 + b"\r\n",) * 2],
+)
+def test_chunk_framing_is_removed_only_where_it_is_whole(body, payload):
+    assert parse_record(crawled("response", "a", body, http=b"Transfer-Encoding: Chunked\r\n")).payload() == payload
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_a_scan_covers_every_byte_and_goes_on_after_damage(pack):
+    first, second, third = (pack(crawled("response", name, prose(name, 20_000).encode())) for name in "abc")
+    # Deliberately cut off, in the middle of the file and at its end.
+    parts = [first, second[:-999], third, first[:40]]
+    found = list(scan_records(io.BytesIO(b"".join(parts)), pack is gzip.compress))
+    assert [length for _, length, _ in found] == [len(part) for part in parts]
+    assert [record for _, _, record in found] == [parse_record(first), None, parse_record(third), None]
+
+
+def test_another_crawlers_files_are_indexed_and_read_in_place(spark, tmp_path):
+    crawl = tmp_path / "the crawl"
+    (crawl / "day 2").mkdir(parents=True)
+    records = [crawled("request", "a"), crawled("response", "a", b"\xff page"), crawled("response", "empty")]
+    (crawl / "one.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (crawl / "day 2/two.warc").write_bytes(crawled("revisit", "again", digest="a") + crawled("revisit", "elsewhere"))
+    (crawl / "whole.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    (crawl / "notes.txt").write_text("no archive")
+
+    archive = WarcArchive(spark, str(tmp_path / "kept"), crawl=str(crawl)).build_index()
+    counts = dict(archive.index().groupBy("record_type").count().collect())
+    assert counts == {"request": 1, "response": 2, "revisit": 2, "damaged": 1}
+    found = {row.url.removeprefix("http://b.test/"): row for row in archive.pages().collect()}
+    payloads = {name: row.payload for name, row in found.items()}
+    assert payloads == {"a": b"\xff page", "again": b"\xff page", "empty": b"", "elsewhere": None}
+    assert found["again"].refers_to == found["a"].page_id != found["again"].page_id
+
+
+def test_a_scan_rebuilds_the_index_that_was_written(spark, tmp_path):
+    rows = [(n, f"http://a.test/{n}", LARGE if n % 3 else prose(n) + CONFUSING) for n in range(12)]
+    written = WarcArchive(spark, str(tmp_path)).write(pages(spark, rows), file_bytes=1_500)
+    rebuilt = WarcArchive(spark, str(tmp_path / "again"), crawl=str(tmp_path / "records")).build_index()
+    assert in_any_order(rebuilt.index()) == in_any_order(written.index())
+
+
+def test_a_crawl_without_files_has_no_pages(spark, tmp_path):
+    assert WarcArchive(spark, str(tmp_path / "kept"), crawl=str(tmp_path)).build_index().pages().isEmpty()
