@@ -29,7 +29,7 @@ from ratelock.sources.literals import literal_table
 
 _LINES = "doc_id long, version long, hashes array<binary>"
 _RUN = "hash binary, n_docs long"
-_RUN_NAME = re.compile(r"/level(\d+)-batches(\d+)to(\d+)-buckets(\d+)-(\w+)$")
+_RUN_NAME = re.compile(r"/level(\d+)-batches(\d+)to(\d+)-buckets(\d+)-min(\d+)-(?P<id>\w+)$")
 _BY_HASH = Groups(["hash"], within=IDENTITY)
 
 
@@ -52,16 +52,18 @@ class Run(NamedTuple):
     first: int
     last: int
     n_buckets: int
+    min_docs: int
     table: str
     path: str
 
 
 class LineRuns:
-    """The runs in one folder, which has one writer at a time and keeps its `min_docs` for life.
+    """The runs in one folder, which has one writer at a time.
 
-    A line is boilerplate once `min_docs` rows have it. `fanout` runs fill a level. `n_buckets` applies to a new
-    folder only, and defaults to the session's shuffle partitions. A run counts once its write is complete, and
-    a compacted run hides those that it covers, so a stopped job can simply be run again.
+    A line is boilerplate once `min_docs` rows have it. Runs stop counting a line there, so a folder can be opened
+    with a lower `min_docs` than before, but a higher one is refused. `fanout` runs fill a level. `n_buckets` applies
+    to a new folder only, and defaults to the session's shuffle partitions. A run counts once its write is complete,
+    and a compacted run hides those that it covers, so a stopped job can simply be run again.
     """
 
     def __init__(
@@ -69,13 +71,15 @@ class LineRuns:
     ) -> None:
         self._spark, self._folder, self._min_docs, self._fanout = spark, folder, min_docs, max(fanout, 2)
         self._made: dict[str, files.OwnFolder] = {}
-        stored = [run.n_buckets for run in self.runs()]
-        self._n_buckets = stored[0] if stored else n_buckets or shuffle_width(spark.range(0))
+        stored = self.runs()
+        if (counted_to := min((run.min_docs for run in stored), default=min_docs)) < min_docs:
+            raise ValueError(f"The runs in {folder} stopped counting at {counted_to} documents, below {min_docs}")
+        self._n_buckets = stored[0].n_buckets if stored else n_buckets or shuffle_width(spark.range(0))
 
     def runs(self) -> list[Run]:
         """The runs that count, oldest first."""
         complete = [
-            Run(*map(int, match.groups()[:4]), f"line_run_{match[5]}", path)
+            Run(*map(int, match.groups()[:-1]), f"line_run_{match['id']}", path)
             for path in files.children(self._spark, self._folder)
             if (match := _RUN_NAME.search(path)) and files.exists(self._spark, f"{path}/_SUCCESS")
         ]
@@ -115,10 +119,9 @@ class LineRuns:
         return F.col("n_docs") >= self._min_docs
 
     def _write(self, entries: DataFrame, level: int, first: int, last: int) -> None:
-        folder = files.OwnFolder(
-            self._spark, self._folder, f"level{level}-batches{first}to{last}-buckets{self._n_buckets}"
-        )
-        table = f"line_run_{_RUN_NAME.search(folder.path)[5]}"
+        name = f"level{level}-batches{first}to{last}-buckets{self._n_buckets}-min{self._min_docs}"
+        folder = files.OwnFolder(self._spark, self._folder, name)
+        table = f"line_run_{_RUN_NAME.search(folder.path)['id']}"
         entries.write.bucketBy(self._n_buckets, "hash").sortBy("hash").saveAsTable(table, "parquet", path=folder.path)
         self._made[table] = folder
 

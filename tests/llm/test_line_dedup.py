@@ -39,7 +39,7 @@ def test_batches_build_levels_skip_known_boilerplate_and_survive_a_stop(spark, t
     with pytest.raises(Stopped):
         runs.add(documents(spark, batches[1]), 1)
     runs.close()
-    (tmp_path / "level1-batches0to1-buckets3-unfinished").mkdir()
+    (tmp_path / "level1-batches0to1-buckets3-min2-unfinished").mkdir()
 
     runs = opened()
     for batch_no in (1, 2, 2):
@@ -50,5 +50,14 @@ def test_batches_build_levels_skip_known_boilerplate_and_survive_a_stop(spark, t
     assert "Exchange" not in physical_plan(runs._merged(runs.runs()))
 
 
+def test_stored_runs_serve_a_lower_threshold_and_refuse_a_higher_one(spark, tmp_path):
+    rows = [(1, "menu\na"), (2, "menu\na"), (3, "menu\nb")]
+    LineRuns(spark, str(tmp_path), min_docs=3).add(documents(spark, rows), 0)
+    cleaned = LineRuns(spark, str(tmp_path), min_docs=2).clean(documents(spark, rows))
+    assert in_any_order(cleaned) == in_any_order(by_brute_force(rows, 2))
+    with pytest.raises(ValueError, match="stopped counting at 3"):
+        LineRuns(spark, str(tmp_path), min_docs=4)
+
+
 def test_no_rows_give_no_rows(spark):
     assert drop_repeated_lines(documents(spark, []), n_batches=1).isEmpty()
