@@ -11,6 +11,7 @@ the size of the corpus, and every row then finds its slot by arithmetic.
 from __future__ import annotations
 
 import heapq
+import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -24,10 +25,14 @@ from ratelock.operators.skew import shuffle_width
 from ratelock.sources.files import materialize
 from ratelock.sources.literals import literal_table
 
+logger = logging.getLogger(__name__)
+
 MAX_SOURCES = 10_000
 
-_MIN_PERIOD = 10_000
-_PERIOD_PER_SOURCE = 100
+# Within these bounds, a period is long enough to give the lightest source this many slots.
+_MIN_PERIOD, _MAX_PERIOD = 10_000, 1_000_000
+_LIGHTEST_SHARE = 100
+
 _BUCKET = ["source_key", "bucket"]
 
 Source = str | None
@@ -49,18 +54,25 @@ def _whole_shares(weights: Mapping[Source, float | Fraction]) -> dict[Source, in
         raise ValueError("Weights cannot be negative")
     if not exact:
         return {}
-    longest = max(_MIN_PERIOD, _PERIOD_PER_SOURCE * len(exact))
-    scale = min(math.lcm(*(weight.denominator for weight in exact.values())), longest / sum(exact.values()))
+    total = sum(exact.values())
+    longest = min(max(_MIN_PERIOD, _LIGHTEST_SHARE * total / min(exact.values())), _MAX_PERIOD)
+    scale = min(math.lcm(*(weight.denominator for weight in exact.values())), longest / total)
     by_name = sorted(exact, key=lambda source: (source is None, source))
-    return {source: share for source in by_name if (share := math.floor(exact[source] * scale))}
+    shares = {source: share for source in by_name if (share := math.floor(exact[source] * scale))}
+    if too_light := [source for source in by_name if source not in shares]:
+        logger.warning("Sources with less than a millionth of the weight get no place in the mix: %s", too_light)
+    return shares
+
 
+def pfair_period(shares: list[int], n_slots: int | None = None) -> list[list[int]]:
+    """The slots of each source in one period or its first `n_slots`, by earliest deadline first.
 
-def pfair_period(shares: list[int]) -> list[list[int]]:
-    """The slots of each source in one period, by earliest deadline first. Ties go to the source listed first."""
+    Ties go to the source listed first.
+    """
     period = sum(shares)
     slots: list[list[int]] = [[] for _ in shares]
     waiting, released = [(0, source) for source in range(len(shares))], []
-    for slot in range(period):
+    for slot in range(period)[:n_slots]:
         while waiting and waiting[0][0] <= slot:
             _, source = heapq.heappop(waiting)
             heapq.heappush(released, (-(-(len(slots[source]) + 1) * period // shares[source]), source))
@@ -97,7 +109,7 @@ class _Timetable:
         return listed.select(_source_key("source"), "n_blocks", "share")
 
     def turns(self, spark: SparkSession) -> DataFrame:
-        slots = zip(self.shares, pfair_period(list(self.shares.values())))
+        slots = zip(self.shares, pfair_period(list(self.shares.values()), self.n_slots))
         rows = [(source, turn, slot) for source, own in slots for turn, slot in enumerate(own)]
         listed = literal_table(spark, rows, "source string, turn long, slot_in_period long")
         return listed.select(_source_key("source"), "turn", "slot_in_period")
@@ -109,8 +121,9 @@ class Mixer:
 
     `weights` need not add up to 1. Sources that they leave out get none, and weights of absent sources are
     ignored. The mix ends when a source would need more than `epochs` passes over its rows. Without `weights`,
-    the mix has `budget` times as many blocks as the corpus, shared as evenly as `epochs` allows. A weight
-    is met to 1/10,000 or better; a smaller one counts as none.
+    the mix has `budget` times as many blocks as the corpus, shared as evenly as `epochs` allows. Weights
+    with a short common period are met exactly. Others are met to a hundredth of their own size or a millionth of
+    the mix, whichever is more; a source below that millionth is left out, with a warning.
 
     A block has `block_size` rows or, given `size_col`, that many of its units, such as tokens. A row then
     belongs to the block in which it starts, and a null or non-positive size counts as 1. A source's last
@@ -129,6 +142,10 @@ class Mixer:
     source_col: str = "source"
     size_col: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.budget < 0 or self.epochs < 1 or self.block_size < 1:
+            raise ValueError("A mix needs a budget of at least 0, and epochs and a block size of at least 1")
+
     def schedule(self, docs: DataFrame) -> DataFrame:
         """Every row's place: `doc_id`, `source`, `kept`, `position`, `slot`, `block`, `release`, `deadline`,
         `epoch` and `target_weight`.

@@ -61,6 +61,19 @@ def test_weights_in_tokens_and_a_second_epoch(spark):
     assert dict(mixed.groupBy("source").sum("tokens").collect()) == {"short": 600, "long": 600}
 
 
+@pytest.mark.parametrize("weights", [None, {"web": 0.99996, "rare": 0.00004}])
+def test_a_source_with_a_tiny_weight_keeps_its_place(spark, weights):
+    rows = [(n, "text", "web", 10_000) for n in range(10)] + [(n, "text", "rare", 1) for n in range(10, 14)]
+    docs = documents(spark, rows, ", source string, tokens int")
+    placed = Mixer(weights, block_size=1, size_col="tokens").schedule(docs).where("kept AND source = 'rare'").collect()
+    assert len(placed) == 4 and all(row.release <= row.slot < row.deadline for row in placed)
+
+
+def test_a_source_too_light_for_any_period_is_reported(spark, caplog):
+    Mixer({"web": 1, "dust": 1e-9}).schedule(corpus(spark, web=8, dust=1))
+    assert "['dust']" in caplog.text
+
+
 def test_odd_rows_each_take_a_place(spark):
     rows = [(1, None, None), (None, "", "a"), (None, "x" * 1_000_000, "a"), (2, "twice", ""), (2, "twice", "")]
     mixer = Mixer(budget=1)
@@ -72,6 +85,9 @@ def test_odd_rows_each_take_a_place(spark):
 def test_bad_settings_are_refused(spark, monkeypatch):
     with pytest.raises(ValueError, match="negative"):
         Mixer({"a": -1}).mix(corpus(spark, a=1))
+    for setting in ({"budget": -1}, {"epochs": 0}, {"block_size": 0}):
+        with pytest.raises(ValueError, match="at least"):
+            Mixer(**setting)
     monkeypatch.setattr(mixing, "MAX_SOURCES", 1)
     with pytest.raises(ValueError, match="coarser"):
         Mixer().mix(corpus(spark, a=1, b=1))
