@@ -9,18 +9,19 @@ prior of its path.
 
 from __future__ import annotations
 
+import json
 import string
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelock.llm.batches import Words, byte_strings, map_texts, owners
 from ratelock.llm.documents import IDENTITY, bounded_sample, keep_rows, texts
 from ratelock.llm.groups import Groups
-from ratelock.sources.files import materialize
+from ratelock.sources.files import materialize, write_text
 
 _BYTE_CLASSES = {
     "upper_case": string.ascii_uppercase.encode(),
@@ -115,6 +116,18 @@ class DocumentModel:
         ranges = tuple(zip(features.min(axis=0).tolist(), features.max(axis=0).tolist()))
         return cls(float(fitted[0] - mean @ weights), tuple(weights.tolist()), ranges, float(base_rate))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new JSON file."""
+        write_text(spark, path, json.dumps({"features": FEATURES, **asdict(self)}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> DocumentModel:
+        """Read a saved model. One that was fitted on other features is refused."""
+        saved = json.loads(spark.read.text(path, wholetext=True).first().value)
+        if tuple(saved["features"]) != FEATURES:
+            raise ValueError(f"The model at {path} was fitted on other features")
+        return cls(saved["intercept"], tuple(saved["weights"]), tuple(map(tuple, saved["ranges"])), saved["base_rate"])
+
     def log_odds(self) -> Column:
         """The model as an expression over the feature columns."""
         seen = (F.least(F.greatest(name, F.lit(low)), F.lit(high)) for name, (low, high) in zip(FEATURES, self.ranges))
@@ -171,13 +184,44 @@ class SitePriors:
         )
 
 
-def _labelled_features(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    schema = "doc_id long, version long, host string, path string, " + ", ".join(f"{name} float" for name in FEATURES)
+def _with_features(rows: DataFrame) -> DataFrame:
+    """The rows with `FEATURES` in place of their text."""
+    columns = [rows.drop("text").schema.toNullable().toDDL(), *(f"{name} float" for name in FEATURES)]
+    return map_texts(rows, _features, ", ".join(columns))
+
+
+def _with_labels(rows: DataFrame, labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
     # Rows without an id are told apart by their text, and so do not meet in one task.
     key = F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.col("version")).alias("version")).alias("key")
-    given = labels.dropna().withColumn("version", F.lit(None).cast("long"))
+    given = labels.select(F.col(id_col).cast("long").alias("doc_id"), F.col(label_col).cast("double").alias("label"))
+    given = given.dropna().withColumn("version", F.lit(None).cast("long"))
     known = given.groupBy(key).agg(F.avg("label").alias("label"))
-    return materialize(map_texts(rows, _features, schema).select("*", key).join(known, "key", "left").drop("key"))
+    return rows.select("*", key).join(known, "key", "left").drop("key")
+
+
+def _has_words() -> Column:
+    return F.col("log_words") > 0
+
+
+def _fitted(features: DataFrame, max_rows: int) -> DocumentModel:
+    labelled = features.where(F.col("label").isNotNull() & _has_words())
+    sample = bounded_sample(labelled, max_rows, *IDENTITY).select("label", *FEATURES).toArrow()
+    matrix = np.column_stack([sample[name].to_numpy() for name in FEATURES]).astype(np.float64)
+    return DocumentModel.fit(matrix, sample["label"].to_numpy())
+
+
+def fit_document_model(
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "quality",
+    max_training_rows: int = 50_000,
+) -> DocumentModel:
+    """The model that `quality_scores` would fit, to be saved and used on crawls that have no labels."""
+    features = _with_labels(_with_features(texts(docs, id_col, text_col)), labels, id_col, label_col)
+    return _fitted(materialize(features.where(F.col("label").isNotNull())), max_training_rows)
 
 
 def _site_totals(scored: DataFrame) -> DataFrame:
@@ -194,10 +238,11 @@ def _shrunk(level: str, parent: Column, strength: float) -> Column:
 
 def quality_scores(
     docs: DataFrame,
-    labels: DataFrame,
+    labels: DataFrame | None = None,
     *,
     host: Column,
     path: Column,
+    model: DocumentModel | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
@@ -206,24 +251,24 @@ def quality_scores(
 ) -> DataFrame:
     """Score every document. `labels` has `id_col` and `label_col`, which is 1 for good and 0 for bad.
 
-    The document model is fitted on at most `max_training_rows` labelled rows. The site priors cover all
-    documents, each with its label or else its predicted chance. Returns a row per input row: `doc_id`,
-    `kept`, `quality` (the posterior chance of being good), `text_quality` (by the text alone),
+    Unless a `model` is given, one is fitted on at most `max_training_rows` labelled rows. The site priors
+    cover all documents, each with its label or else its predicted chance. Returns a row per input row:
+    `doc_id`, `kept`, `quality` (the posterior chance of being good), `text_quality` (by the text alone),
     `host_prior`, `path_prior`, `host`, `path` and `version`.
 
     A null or blank text has quality 0. A null host or path is the site "". Null labels are ignored and
-    repeated ones averaged; with none, every text has quality 0.5. A quality equal to `threshold` is kept.
-    Null ids and repeated rows are scored like any others, long texts whole, and no rows give no rows.
+    repeated ones averaged; with nothing to fit, every text has quality 0.5. A quality equal to `threshold`
+    is kept. Null ids and repeated rows are scored like any others, long texts whole, and no rows give no rows.
     """
     site = [F.coalesce(level.cast("string"), F.lit("")).alias(name) for name, level in (("host", host), ("path", path))]
-    given = labels.select(F.col(id_col).cast("long").alias("doc_id"), F.col(label_col).cast("double").alias("label"))
-    features = _labelled_features(texts(docs, id_col, text_col, *site), given)
-    has_words = F.col("log_words") > 0
-
-    labelled = features.where(F.col("label").isNotNull() & has_words)
-    sample = bounded_sample(labelled, max_training_rows, *IDENTITY).select("label", *FEATURES).toArrow()
-    matrix = np.column_stack([sample[name].to_numpy() for name in FEATURES]).astype(np.float64)
-    model = DocumentModel.fit(matrix, sample["label"].to_numpy())
+    features = _with_features(texts(docs, id_col, text_col, *site))
+    if labels is not None:
+        features = materialize(_with_labels(features, labels, id_col, label_col))
+    elif model is not None:
+        features = materialize(features.withColumn("label", F.lit(None).cast("double")))
+    else:
+        raise ValueError("Scoring needs labels or a fitted model")
+    model = model or _fitted(features, max_training_rows)
 
     scored = features.withColumn("evidence", model.log_odds())
     scored = scored.withColumn("good", F.coalesce("label", _chance(F.col("evidence"))))
@@ -234,14 +279,14 @@ def quality_scores(
         _BY_SITE.attach(scored, sites)
         .withColumn("host_prior", _shrunk("host", F.lit(priors.rate), priors.host_strength))
         .withColumn("path_prior", _shrunk("path", F.col("host_prior"), priors.path_strength))
-        .withColumn("quality", F.when(has_words, F.round(_chance(F.col("evidence") + update), 9)).otherwise(0.0))
+        .withColumn("quality", F.when(_has_words(), F.round(_chance(F.col("evidence") + update), 9)).otherwise(0.0))
         .withColumns({"kept": F.col("quality") >= threshold, "text_quality": _chance(F.col("evidence"))})
         .select("doc_id", "kept", "quality", "text_quality", "host_prior", "path_prior", "host", "path", "version")
     )
 
 
 def drop_low_quality(
-    docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options
+    docs: DataFrame, labels: DataFrame | None = None, *, id_col: str = "doc_id", text_col: str = "text", **options
 ) -> DataFrame:
     """The rows that `quality_scores` keeps under these options, with all their columns."""
     scores = quality_scores(docs, labels, id_col=id_col, text_col=text_col, **options)

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ratelock.llm.quality import drop_low_quality, quality_scores, url_levels
+from ratelock.llm.quality import DocumentModel, drop_low_quality, fit_document_model, quality_scores, url_levels
 from ratelock.llm.queries import document_sites, table
 from ratelock.sources.literals import literal_table
 from tests.llm.made_up import documents, in_any_order, junk, prose
@@ -52,6 +52,19 @@ def test_odd_rows_and_labels(spark):
     assert in_any_order(kept.select("doc_id", "text")) == in_any_order([row for row in rows if row[0] % 3] + good)
 
 
+def test_a_saved_model_filters_a_crawl_without_labels(spark, tmp_path):
+    known = documents(spark, [(n, prose(n) if n % 3 else junk(n // 3)) for n in range(120)])
+    model = fit_document_model(known, labelled(spark, [(n, int(n % 3 > 0)) for n in range(120)]))
+    model.save(spark, path := str(tmp_path / "model.json"))
+    assert DocumentModel.load(spark, path) == model
+
+    crawl = documents(spark, [(n, junk(500 + n) if n < 8 else prose(500 + n)) for n in range(20)])
+    kept = drop_low_quality(crawl, model=model, **no_site())
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(8, 20))
+    with pytest.raises(ValueError, match="labels or a fitted model"):
+        drop_low_quality(crawl, **no_site())
+
+
 def test_without_labels_every_text_is_kept_at_even_odds(spark):
     scores = quality_scores(documents(spark, [(1, prose(1)), (2, junk(2))]), labelled(spark, []), **no_site())
     assert scores.select("kept", "quality").collect() == [(True, 0.5)] * 2
