@@ -7,7 +7,7 @@ import json
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelock.llm.bpe import Tokenizer
@@ -16,7 +16,7 @@ from ratelock.llm.html_extraction import extract_main_text
 from ratelock.llm.line_dedup import drop_repeated_lines
 from ratelock.llm.mixing import Mixer
 from ratelock.llm.neighbours import VectorIndex
-from ratelock.llm.quality import drop_low_quality, url_levels
+from ratelock.llm.quality import DocumentModel, drop_low_quality, fit_document_model, url_levels
 from ratelock.llm.queries import across_tasks, document_sites
 from ratelock.llm.simhash import drop_near_duplicates
 from ratelock.llm.substring_dedup import remove_repeated_spans
@@ -27,6 +27,8 @@ from ratelock.sources.files import exists
 _OPTIONS = {
     "--id-col": {"default": "doc_id", "help": "the column of integer ids"},
     "--labels": {"required": True, "help": "Parquet table of ids and their quality, 1 for good and 0 for bad"},
+    "--model": {"required": True, "help": "the JSON file that fit-quality wrote"},
+    "--crawl": {"help": "the folder of WARC files, for an index that index-crawl made"},
     "--url-col": {"help": "take host and path from this column, not from source and lang"},
     "--threshold": {"type": float, "default": 0.5, "help": "lowest chance of being good that is kept"},
     "--prefer-longest": {"action": "store_true", "help": "keep the longest copy, not the one with the smallest id"},
@@ -54,6 +56,10 @@ class Arguments(argparse.Namespace):
     def rows(self) -> DataFrame:
         return across_tasks(self.spark.read.parquet(self.input))
 
+    @property
+    def sites(self) -> dict[str, Column]:
+        return url_levels(self.url_col) if self.url_col else document_sites()
+
     def save(self, rows: DataFrame) -> None:
         rows.write.parquet(self.output)
 
@@ -72,10 +78,17 @@ def _archive(args: Arguments) -> None:
     WarcArchive(args.spark, args.output).write(args.rows)
 
 
-@_command("unarchive")
+@_command("index-crawl")
+def _index_crawl(args: Arguments) -> None:
+    """Index a crawler's WARC files where they lie, and print the number of records of each type."""
+    index = WarcArchive(args.spark, args.output, crawl=args.input).build_index().index()
+    index.groupBy("record_type").count().orderBy("record_type").show()
+
+
+@_command("unarchive", "--crawl")
 def _unarchive(args: Arguments) -> None:
     """Read the pages of an indexed archive."""
-    pages = WarcArchive(args.spark, args.input).pages()
+    pages = WarcArchive(args.spark, args.input, args.crawl).pages()
     args.save(pages.select("page_id", "url", F.col("payload").cast("string").alias("html")))
 
 
@@ -88,9 +101,22 @@ def _extract_text(args: Arguments) -> None:
 @_command("filter-quality", "--id-col", "--labels", "--url-col", "--threshold")
 def _filter_quality(args: Arguments) -> None:
     """Keep the documents that a classifier fitted to the labels finds good."""
-    sites = url_levels(args.url_col) if args.url_col else document_sites()
     labels = args.spark.read.parquet(args.labels)
-    args.save(drop_low_quality(args.rows, labels, id_col=args.id_col, threshold=args.threshold, **sites))
+    args.save(drop_low_quality(args.rows, labels, id_col=args.id_col, threshold=args.threshold, **args.sites))
+
+
+@_command("fit-quality", "--id-col", "--labels")
+def _fit_quality(args: Arguments) -> None:
+    """Fit the classifier to the labels, and save it as a JSON file."""
+    labels = args.spark.read.parquet(args.labels)
+    fit_document_model(args.rows, labels, id_col=args.id_col).save(args.spark, args.output)
+
+
+@_command("apply-quality", "--id-col", "--model", "--url-col", "--threshold")
+def _apply_quality(args: Arguments) -> None:
+    """Keep the documents that a saved classifier finds good."""
+    model = DocumentModel.load(args.spark, args.model)
+    args.save(drop_low_quality(args.rows, model=model, id_col=args.id_col, threshold=args.threshold, **args.sites))
 
 
 @_command("drop-copies", "--id-col", "--prefer-longest")
@@ -129,10 +155,18 @@ def _encode(args: Arguments) -> None:
     args.save(Tokenizer.load(args.spark, args.ranks).encode(args.rows, id_col=args.id_col))
 
 
+@_command("index-vectors")
+def _index_vectors(args: Arguments) -> None:
+    """Build an index of vectors for later searches."""
+    VectorIndex.build(args.rows).save(args.output)
+
+
 @_command("search", "--queries", "--k")
 def _search(args: Arguments) -> None:
-    """Find the nearest vectors of each query."""
-    args.save(VectorIndex(args.rows).search(args.spark.read.parquet(args.queries), k=args.k))
+    """Find the nearest vectors of each query, in a table or in a saved index."""
+    is_index = exists(args.spark, f"{args.input}/chunks")
+    index = VectorIndex.load(args.spark, args.input) if is_index else VectorIndex.build(args.rows)
+    args.save(index.search(args.spark.read.parquet(args.queries), k=args.k))
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -143,7 +177,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         command.add_argument("input")
-        command.add_argument("output", help="a folder that does not exist yet")
+        command.add_argument("output", help="a path that does not exist yet")
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(argv, Arguments())

@@ -8,6 +8,7 @@ broadcast and no task grows with the data.
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratelock.llm.batches import Batches, flattened, map_partitions, nested, offsets_of, owners, run_starts
@@ -25,6 +26,7 @@ from ratelock.llm.documents import bounded_sample, uniform_draw
 from ratelock.llm.groups import Groups
 from ratelock.operators.skew import shuffle_width, spread
 from ratelock.sources.files import materialize
+from ratelock.sources.literals import literal_table
 
 _SAMPLED_PER_LIST = 16
 _KMEANS_STEPS = 8
@@ -184,15 +186,17 @@ def _scan(visits: pa.Table, chunks: pa.Table, quantizer: _Quantizer, **options)
 
 
 class VectorIndex:
-    """An index of all usable vectors of a table, stored in the shared folder for any number of searches.
-
-    At most `max_training_rows` vectors are sampled: half fit the centroids, and half measure how many lists
-    a search must probe. Vectors that are null or zero, have a null or non-finite component or no id take no
-    part. Shorter vectors count as filled up with zeros. Of rows that share an id, the greatest vector stands.
-    """
+    """An index for any number of searches. Get one from `build`, or from `load` after an earlier `save`."""
 
     def __init__(
-        self,
+        self, chunks: DataFrame, quantizer: Broadcast, layout: _Layout, held_out: np.ndarray, columns: tuple[str, str]
+    ) -> None:
+        self._chunks, self._layout, self._held_out, self._columns = chunks, layout, held_out, columns
+        self._shared, self._quantizer = quantizer, quantizer.value
+
+    @classmethod
+    def build(
+        cls,
         rows: DataFrame,
         *,
         id_col: str = "vec_id",
@@ -200,27 +204,55 @@ class VectorIndex:
         max_training_rows: int = 16_000,
         block_dimensions: int = 16,
         segment_rows: int = 8192,
-    ) -> None:
-        self._columns = (id_col, vector_col)
+    ) -> VectorIndex:
+        """Index all usable vectors of a table, in the shared folder.
+
+        At most `max_training_rows` vectors are sampled: half fit the centroids, and half measure how many lists
+        a search must probe. Vectors that are null or zero, have a null or non-finite component or no id take no
+        part. Shorter vectors count as filled up with zeros. Of rows that share an id, the greatest vector stands.
+        """
         vectors = materialize(_usable(rows, id_col, vector_col))
         n_rows, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-        sample = self._sample(vectors, max_training_rows, dimensions) if n_rows else np.ones((1, 1))
-        training, self._held_out = np.array_split(sample, 2)
+        sample = cls._sample(vectors, max_training_rows, dimensions) if n_rows else np.ones((1, 1))
+        training, held_out = np.array_split(sample, 2)
         n_lists = max(min(4 * math.isqrt(n_rows), len(training) // _SAMPLED_PER_LIST), 1)
-        self._quantizer = _Quantizer.fit(training, n_lists, block_dimensions)
-        self._shared = rows.sparkSession.sparkContext.broadcast(self._quantizer)
+        quantizer = rows.sparkSession.sparkContext.broadcast(_Quantizer.fit(training, n_lists, block_dimensions))
 
         schema = "id long, vector array<double>, list long"
-        listed = materialize(map_partitions(vectors, partial(_assign, quantizer=self._shared), schema))
+        listed = materialize(map_partitions(vectors, partial(_assign, quantizer=quantizer), schema))
         sizes = dict(listed.groupBy("list").count().collect())
         even_rows = math.ceil(n_rows / math.ceil(n_rows / segment_rows)) if n_rows else 1
-        self._layout = _Layout(offsets_of([sizes.get(number, 0) for number in range(n_lists)]), even_rows)
+        layout = _Layout(offsets_of([sizes.get(number, 0) for number in range(n_lists)]), even_rows)
 
         drawn = listed.withColumn("draw", uniform_draw("place", "id"))
         in_order = drawn.repartitionByRange(shuffle_width(rows), "list", "draw").sortWithinPartitions("list", "draw")
-        packing = partial(_pack, quantizer=self._shared, layout=self._layout)
+        packing = partial(_pack, quantizer=quantizer, layout=layout)
         schema = "segment long, list long, " + ", ".join(f"{name} binary" for name in Vectors._fields)
-        self._chunks = materialize(map_partitions(in_order, packing, schema))
+        chunks = materialize(map_partitions(in_order, packing, schema))
+        return cls(chunks, quantizer, layout, held_out, (id_col, vector_col))
+
+    def save(self, folder: str) -> None:
+        """Store the index for later applications. A folder that has one is refused.
+
+        The model goes last, so a save that stopped cannot be loaded.
+        """
+        model = io.BytesIO()
+        np.savez(model, held_out=self._held_out, columns=self._columns, **vars(self._quantizer), **vars(self._layout))
+        self._chunks.write.parquet(f"{folder}/chunks")
+        literal_table(self._chunks.sparkSession, [(model.getvalue(),)], "npz binary").write.parquet(f"{folder}/model")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> VectorIndex:
+        """Open a saved index. Only its model, which the training sample bounds, is read now."""
+        model = np.load(io.BytesIO(spark.read.parquet(f"{folder}/model").first().npz))
+        quantizer = _Quantizer(model["rotation"], model["centroids"], int(model["block_dimensions"]))
+        return cls(
+            spark.read.parquet(f"{folder}/chunks"),
+            spark.sparkContext.broadcast(quantizer),
+            _Layout(model["offsets"], int(model["segment_rows"])),
+            model["held_out"],
+            tuple(model["columns"].tolist()),
+        )
 
     @staticmethod
     def _sample(vectors: DataFrame, max_rows: int, dimensions: int) -> np.ndarray:

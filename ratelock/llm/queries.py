@@ -148,7 +148,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """For each vector whose id is divisible by 20, the 20 nearest among all the others."""
     vectors = table(spark, folder, "embeddings")
-    return VectorIndex(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
+    return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
 def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,6 +32,8 @@ def test_pages_come_back_from_an_archive_and_give_their_text(stored, tmp_path):
     page = {"page_id": 1, "url": "https://site.test/a", "html": f"<html><body><p>{prose(1)}</p></body></html>"}
     main(["archive", stored(**{name: [value] for name, value in page.items()}), archive := str(tmp_path / "archive")])
     assert run("unarchive", archive) == [page]
+    main(["index-crawl", archive, index := str(tmp_path / "index")])
+    assert run("unarchive", index, f"--crawl={archive}") == [page]
     assert [row["text"] for row in run("extract-text", f"{archive}-unarchive")] == [prose(1)]
 
 
@@ -54,6 +56,8 @@ def test_junk_is_filtered_by_labels_and_urls(stored):
     docs = stored(doc_id=ids, text=[prose(n) if n % 2 else junk(n) for n in ids], url=["https://site.test/a/b"] * 60)
     labels = stored(doc_id=ids[:50], quality=[n % 2 for n in ids[:50]])
     assert [row["doc_id"] for row in run("filter-quality", docs, f"--labels={labels}", "--url-col=url")] == ids[1::2]
+    main(["fit-quality", docs, model := f"{docs}.json", f"--labels={labels}"])
+    assert [row["doc_id"] for row in run("apply-quality", docs, f"--model={model}", "--url-col=url")] == ids[1::2]
 
 
 def test_a_mix_has_its_weights_and_is_encoded(stored):
@@ -63,8 +67,11 @@ def test_a_mix_has_its_weights_and_is_encoded(stored):
     assert [row["token_offsets"] for row in run("encode", f"{docs}-mix")] == [[0, 5]] * 32
 
 
-def test_a_search_finds_the_largest_inner_product(stored):
+@pytest.mark.parametrize("indexed", [False, True])
+def test_a_search_finds_the_largest_inner_product(stored, indexed):
     vectors = stored(vec_id=[1, 2, 3], embedding=[[1.0, 0.0], [0.0, 2.0], [0.0, 1.0]])
+    if indexed:
+        main(["index-vectors", vectors, vectors := f"{vectors}-index"])
     found = run("search", vectors, f"--queries={stored(vec_id=[9], embedding=[[0.0, 1.0]])}", "--k=2")
     assert [(row["query_id"], row["vec_id"], row["score"]) for row in found] == [(9, 2, 2.0), (9, 3, 1.0)]
 

@@ -42,7 +42,7 @@ def test_recall_with_clusters_unequal_lengths_and_a_third_of_the_rows_equal(spar
     matrix[::3] = matrix[0]
     rows = embeddings(spark, list(enumerate(matrix.tolist())))
     monkeypatch.setattr(neighbours, "_QUERIES_PER_TASK", 40)
-    index, queries = VectorIndex(rows, segment_rows=400, block_dimensions=8), rows.where("vec_id % 20 = 0")
+    index, queries = VectorIndex.build(rows, segment_rows=400, block_dimensions=8), rows.where("vec_id % 20 = 0")
     recall = recall_by_brute_force(index.search(queries, k=10).collect(), matrix, range(0, 3_000, 20), 10)
     assert index.recall(queries, k=10) == pytest.approx(recall) and recall > 0.93
 
@@ -60,8 +60,20 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [(0, [1.0, 0.0]), (4, [2.0]), (3, [2.0, 5.0]), (3, [2.0, 5.0]), (2, [-1.0, 0.0]), (None, [9.0, 9.0])]
     rows += enumerate([None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]], start=10)
     vectors = embeddings(spark, rows)
-    index = VectorIndex(vectors)
+    index = VectorIndex.build(vectors)
     found = index.search(vectors.where("vec_id = 0 OR vec_id >= 10"))
     assert sorted(found.collect()) == [(0, 1, 3, 2.0), (0, 2, 4, 2.0), (0, 3, 2, -1.0)]
     assert index.search(vectors.limit(0)).isEmpty()
-    assert VectorIndex(vectors.limit(0)).search(vectors).isEmpty()
+    assert VectorIndex.build(vectors.limit(0)).search(vectors).isEmpty()
+
+
+def test_a_saved_index_answers_as_the_one_that_was_built(spark, tmp_path):
+    matrix = np.random.default_rng(3).normal(size=(600, 12))
+    rows = literal_table(spark, list(enumerate(matrix.tolist())), "key long, point array<double>")
+    built = VectorIndex.build(rows, id_col="key", vector_col="point", segment_rows=200, block_dimensions=4)
+    built.save(str(tmp_path))
+    queries = rows.where("key % 50 = 0")
+    found = VectorIndex.load(spark, str(tmp_path)).search(queries, k=5).collect()
+    assert len(found) == 60 and sorted(found) == sorted(built.search(queries, k=5).collect())
+    with pytest.raises(Exception, match="already exists"):
+        built.save(str(tmp_path))
