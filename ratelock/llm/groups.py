@@ -38,9 +38,13 @@ class Groups:
     def _lane(self) -> Column:
         return F.pmod(F.xxhash64(*self.within), F.lit(_LANES)).cast("int")
 
+    def lane_bit(self) -> Column:
+        """A row's own bit in the mask `lanes` of its group."""
+        return F.call_function("shiftleft", F.lit(1).cast("long"), self._lane())
+
     def summarize(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """One row per group: keys, aggregates and the bit mask `lanes`, which must stay for the way back."""
-        lanes = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), self._lane()))
+        lanes = F.bit_or(self.lane_bit())
         return rows.groupBy(*self.keys).agg(lanes.alias("lanes"), *aggregates)
 
     def join(self, rows: DataFrame, summaries: DataFrame, how: str = "inner") -> DataFrame:

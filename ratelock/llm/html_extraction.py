@@ -5,18 +5,21 @@ occurrence vector (Arasu and Garcia-Molina, "Extracting Structured Data from Web
 has an entry per page, so it is never built. A sum of hashes of its entries stands for it, which adds up
 before the shuffle like any count, and so all pages of even the largest host take part.
 
+A large host has any number of classes, so a page gets only its own. Every class has an element in it, and so
+pages with the same kinds of element, which is to say the same layout, have the same classes.
+
 `html_template` then nests the classes that are valid in a page and extracts the slots that they leave.
 """
 
 from __future__ import annotations
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
+from xxhash import xxh3_64_intdigest, xxh32_intdigest
 
 from ratelock.llm.batches import map_texts
 from ratelock.llm.documents import text_or_empty
@@ -26,19 +29,35 @@ from ratelock.llm.html_template import Template, main_text, prose_chars
 from ratelock.sources.files import materialize
 
 _TOTALS = ("vector", "pages", "uses", "position", "chars")
-_BY_HOST = Groups(["host"], within=["page_id", "url"])
-_TOKENS_BY_HOST = Groups(["host"], within=["token"])
+_BY_LAYOUT = Groups(["host", "layout"], within=["page_id", "url"])
+_BY_ELEMENT = Groups(["host", "token"], within=["layout"])
 
 
 def _host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^\s*(?:[\w+.-]*:?//)?(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
+def _layout(page: Page) -> int:
+    """A hash of the kinds of element in a page."""
+    return xxh3_64_intdigest(repr(sorted({element.role for element in page.elements})).encode()) >> 1
+
+
+def _find_layouts(batch: pa.RecordBatch) -> dict:
+    return {"layout": [_layout(Page(html)) for html in batch["html"].to_pylist()]}
+
+
 def _count_tokens(batch: pa.RecordBatch) -> dict:
-    """Each token's totals over the batch's pages of its host. `holder` is the element around a text token."""
+    """Each token's totals over the batch's pages of its host.
+
+    `holder` is the element around a text token. `layouts` has those in which an element occurs, with their lanes.
+    """
     totals: dict[tuple, list[int]] = {}
-    for host, page_key, html in zip(*(batch[name].to_pylist() for name in ("host", "page_key", "html"))):
+    layouts: dict[tuple, Counter[int]] = defaultdict(Counter)
+    for host, page_key, lanes, html in zip(*batch.select(["host", "page_key", "lanes", "html"]).to_pydict().values()):
         page = Page(html)
+        layout = _layout(page)
+        for element in page.elements:
+            layouts[host, element.role, None][layout] |= lanes
         holders = {block.role: block.element.role for block in page.blocks}
         chars: Counter[int] = Counter()
         for block in page.blocks:
@@ -51,32 +70,48 @@ def _count_tokens(batch: pa.RecordBatch) -> dict:
                 total[at] += value
     names = ("host", "token", "holder", *_TOTALS)
     columns = list(zip(*(key + tuple(total) for key, total in totals.items()))) or [()] * len(names)
-    return dict(zip(names, columns))
+    return dict(zip(names, columns)) | {"layouts": [list(layouts.get(key, {}).items()) for key in totals]}
 
 
-def _templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """Per host, its classes as JSON. They hold at most 1 / `min_share` times the tokens of its mean page."""
-    keyed = pages.select("host", F.xxhash64("page_id", "url", "html").alias("page_key"), "html")
-    schema = "host string, token long, holder long, " + ", ".join(f"{name} long" for name in _TOTALS)
-    repeated = materialize(
-        map_texts(keyed, _count_tokens, schema, "html")
-        .groupBy("host", "token", "holder")
+def _classes(counted: DataFrame, min_pages: int) -> DataFrame:
+    """Every host's classes: their `members`, and as `token` one element among them."""
+    alike = ["host", "vector", "pages", "uses"]
+    element = F.when(F.col("holder").isNull(), F.col("token"))
+    tokens = materialize(
+        counted.groupBy("host", "token", "holder")
         .agg(*[F.sum(name).alias(name) for name in _TOTALS])
         .where(F.col("pages") >= min_pages)
+        .withColumn("element", F.max(element).over(Window.partitionBy(*alike)))
+        # Texts that only occur together, such as those of a copied article, are no part of a template.
+        .where(F.col("element").isNotNull())
     )
-    hosts = _BY_HOST.summarize(pages, F.count("*").alias("host_pages"))
-    sizes = _TOKENS_BY_HOST.summarize(repeated).join(hosts.drop("lanes"), "host")
-    member = F.struct("position", "token", "holder", "pages", "uses", "chars")
+    # Layouts can put different constant texts in one element, so these are added up over the whole host.
+    constant = tokens.groupBy("host", F.col("holder").alias("token")).agg(F.sum("chars").alias("constant"))
+    variable = (F.col("chars") - F.coalesce("constant", F.lit(0))).alias("variable_chars")
+    member = F.struct("position", "token", "holder", "pages", "uses", variable)
     return (
-        _TOKENS_BY_HOST.join(repeated, sizes)
-        .where(F.col("pages") >= min_share * F.col("host_pages"))
-        .groupBy("host", "vector", "pages", "uses")
+        tokens.join(constant, ["host", "token"], "left")
+        .groupBy("host", "element")
         .agg(F.sort_array(F.collect_list(member)).alias("members"))
-        # Texts that only occur together, such as those of a copied article, are no part of a template.
-        .where(F.exists("members", lambda token: token["holder"].isNull()))
-        .groupBy("host")
-        .agg(F.to_json(F.sort_array(F.collect_list("members")), {"ignoreNullFields": "false"}).alias("classes"))
-        .join(hosts.select("host", "lanes"), "host")
+        .withColumnRenamed("element", "token")
+    )
+
+
+def _templates(pages: DataFrame, min_pages: int) -> DataFrame:
+    """Per host and layout, as JSON, the classes that occur in it. They hold at most the tokens of one page."""
+    page_key = F.xxhash64("page_id", "url", "html").alias("page_key")
+    keyed = pages.select("host", page_key, _BY_LAYOUT.lane_bit().alias("lanes"), "html")
+    totals = ", ".join(f"{name} long" for name in _TOTALS)
+    schema = f"host string, token long, holder long, {totals}, layouts array<struct<layout: long, lanes: long>>"
+    counted = materialize(map_texts(keyed, _count_tokens, schema, "html"))
+    lanes = F.bit_or("lanes").alias("lanes")
+    classes = F.to_json(F.sort_array(F.collect_list("members")), {"ignoreNullFields": "false"}).alias("classes")
+    elements = counted.select("host", "token", F.inline("layouts")).groupBy("host", "token", "layout").agg(lanes)
+    by_element = _BY_ELEMENT.summarize(elements).join(_classes(counted, min_pages), ["host", "token"])
+    return (
+        _BY_ELEMENT.join(elements.withColumnRenamed("lanes", "page_lanes"), by_element)
+        .groupBy("host", "layout")
+        .agg(F.bit_or("page_lanes").alias("lanes"), classes)
     )
 
 
@@ -95,13 +130,12 @@ def extract_main_text(
     url_col: str = "url",
     html_col: str = "html",
     min_pages: int = 3,
-    min_share: float = 0.1,
 ) -> DataFrame:
     """The article of every page, without what surrounds it: a row per input row with `page_id`, `url` and `text`.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by
-    an empty line. A token belongs to a host's template if at least `min_pages` of its pages, and `min_share`
-    of them, have it. Parts that vary but are no article, such as adverts and comments, are known by their
+    an empty line. A token belongs to a host's template if at least `min_pages` of its pages have it, however
+    large the host. Parts that vary but are no article, such as adverts and comments, are known by their
     markup and by lying outside the main slot. A page that its host's template does not describe is judged alone.
 
     Null or empty HTML gives an empty text. Pages without a host in their URL count as one host. Of frames
@@ -114,5 +148,6 @@ def extract_main_text(
         _host(F.col(url_col)).alias("host"),
         F.make_valid_utf8(text_or_empty(html_col)).alias("html"),
     )
-    with_templates = _BY_HOST.attach(rows, _templates(rows, min_pages, min_share), "left")
+    laid_out = map_texts(rows, _find_layouts, "page_id long, url string, host string, html string, layout long", "html")
+    with_templates = _BY_LAYOUT.attach(laid_out, _templates(rows, min_pages), "left")
     return map_texts(with_templates, _extract, "page_id long, url string, text string", "html")

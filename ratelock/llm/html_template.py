@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from ratelock.llm.html_page import HEADINGS, PROSE, Block, Element, Page
 
@@ -12,19 +12,23 @@ from ratelock.llm.html_page import HEADINGS, PROSE, Block, Element, Page
 _ARTICLE_WEIGHT = 4.0
 _HEADLINE_WEIGHT = 2.0
 
+# What is this many times rarer than the paragraphs among which it stands belongs to their article.
+_INSET_RARITY = 10
+
 
 @dataclass(frozen=True)
 class Template:
     """Equivalence classes of tokens, each in its usual order, and what is known of the elements among them.
 
     `single` has the elements that occur once in a page, and `variable_chars` an element's mean characters
-    of prose per page, without those that are themselves part of the template.
+    of prose per page, without those that are themselves part of the template. `pages` counts a token's pages.
     """
 
     places: dict[int, tuple[int, int]]
     sizes: list[int]
     single: frozenset[int]
     variable_chars: dict[int, float]
+    pages: dict[int, int] = field(default_factory=dict)
 
     @classmethod
     def of(cls, classes: Iterable[list[int]], single: Iterable[int], variable_chars: dict[int, float]) -> Template:
@@ -35,17 +39,15 @@ class Template:
 
     @classmethod
     def deduced(cls, classes: list[list[dict]]) -> Template:
-        """From the classes of a host, whose tokens carry their totals over its pages."""
+        """From the classes of a layout, whose tokens carry their totals over the host's pages."""
         tokens = [token for members in classes for token in members]
-        constant: Counter[int] = Counter()
-        for token in tokens:
-            constant[token["holder"]] += token["chars"]
         elements = [token for token in tokens if token["holder"] is None]
-        return cls.of(
+        template = cls.of(
             ([token["token"] for token in members] for members in classes),
             (token["token"] for token in elements if token["uses"] < 1.1 * token["pages"]),
-            {token["token"]: (token["chars"] - constant[token["token"]]) / token["pages"] for token in elements},
+            {token["token"]: token["variable_chars"] / token["pages"] for token in elements},
         )
+        return replace(template, pages={token["token"]: token["pages"] for token in tokens})
 
     @classmethod
     def of_one_page(cls, page: Page) -> Template:
@@ -62,6 +64,10 @@ class Template:
         roles = {element.role for element in page.elements}
         return 2 * len(roles & self.places.keys()) >= len(roles)
 
+    def is_inset(self, token: int, block: Block) -> bool:
+        """Whether a known token is on few of the pages that have the block's kind of element."""
+        return token in self.pages and _INSET_RARITY * self.pages[token] < self.pages.get(block.element.role, 0)
+
     def valid_tokens(self, page: Page) -> set[int]:
         """The page's tokens whose class is valid in it.
 
@@ -131,7 +137,12 @@ def _main_frame(slots: list[Block], frames: dict[Element, Element], template: Te
     for (frame, role), chars in by_role.items():
         bonus = (_ARTICLE_WEIGHT if frame.in_article else 1) * (_HEADLINE_WEIGHT if frame in with_headline else 1)
         weights[frame] += bonus * template.variable_chars.get(role, chars)
-    element = heaviest = max(weights, key=weights.get)
+    frame = heaviest = max(weights, key=weights.get)
+    # A rare box or table without the headline may outweigh the article around it, but does not replace it.
+    around = {frames[block.element] for block in slots if template.is_inset(heaviest.role, block)}
+    while frame.parent and frame not in with_headline and frame not in around and frame.name not in ("article", "main"):
+        frame = frames[frame.parent]
+    element = heaviest = frame if frame in around else heaviest
     while element.parent and element.name != "article":
         element = element.parent
     return element if element.parent else heaviest
@@ -163,6 +174,11 @@ def main_text(page: Page, template: Template | None) -> str:
     for element in page.elements:
         if element.role == main.role or element.parent in inside:
             inside.add(element)
+    longest = max((block for block in slots if block.element in inside), key=prose_chars)
+    if template.is_inset(longest.role, longest):
+        # A few copies of one article form a class, whose texts are the article's even in markup that only it has.
+        copied, _ = template.places[longest.role]
+        slots = [block for block in blocks if is_slot(block) or template.places[block.role][0] == copied]
     prose_over_links: Counter[Element] = Counter()
     for block in slots:
         prose_over_links[frames[block.element]] += prose_chars(block) - block.link_chars

@@ -81,3 +81,38 @@ def test_sample_pages_give_exactly_their_article_element(spark, sample_data):
         text = "\n\n".join(filter(None, blocks))
         expected.append((page_id, url, text, len(text)))
     assert sorted(html_extraction(spark, folder).collect()) == sorted(expected)
+
+
+def common_layout(n: int, body: str) -> tuple:
+    """A page of the made-up site's main section."""
+    return n, f"https://news.test/{n}", f"<div class=x>Daily news</div><div class=y>{body}</div>"
+
+
+def test_a_small_section_of_a_large_host_has_its_own_template(spark, either_join):
+    articles = [["Short."], *[[prose(f"{n} {p}", 40) for p in range(1 + n % 3)] for n in range(1, 9)]]
+    rows = [(n, f"https://news.test/{n}", unnamed_layout(n, own)) for n, own in enumerate(articles)]
+    rows += [common_layout(n, f"<p>{prose(n)}</p>") for n in range(9, 400)]
+    found = dict(extract_main_text(pages(spark, rows)).select("page_id", "text").collect())
+    section = {n: "\n\n".join([f"Title {n}", *own]) for n, own in enumerate(articles)}
+    assert found == section | {n: prose(n) for n in range(9, 400)}
+
+
+def test_sections_may_put_different_notices_in_the_same_place(spark):
+    rows = [
+        (n, "https://news.test", f"<div class=b><p>{prose(name, 900)}</p></div><div class={name}><p>{prose(n)}</div>")
+        for n, name in enumerate(["small"] * 3 + ["large"] * 60)
+    ]
+    rows = [(n, url, f"<div class={'u' if n < 3 else 'v'}></div>{markup}") for n, url, markup in rows]
+    found = dict(extract_main_text(pages(spark, rows)).select("page_id", "text").collect())
+    assert found == {n: prose(n) for n in range(63)}
+
+
+def test_rare_markup_inside_an_article_stays_part_of_it(spark):
+    texts = {n: [prose(n), prose(f"box {n}", 400)] for n in range(3)}
+    texts |= {n: [prose("quote"), prose("copied")] for n in range(3, 6)} | {n: [prose(n)] for n in range(6, 80)}
+    forms = ["<p>{}</p><div class=z><p>{}</p></div>"] * 3 + ["<blockquote>{}</blockquote><p>{}</p>"] * 3
+    texts[80] = [prose("first"), prose("second")]
+    forms += ["<p>{}</p>"] * 74 + ["<p>{}</p><p>{}</p>"]
+    rows = [common_layout(n, forms[n].format(*own)) for n, own in texts.items()]
+    found = dict(extract_main_text(pages(spark, rows)).select("page_id", "text").collect())
+    assert found == {n: "\n\n".join(own) for n, own in texts.items()}
