@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratelock.llm.bpe import Tokenizer
 from ratelock.llm.exact_dedup import drop_exact_duplicates
-from ratelock.llm.mixing import Mixer
 from ratelock.llm.quality import drop_low_quality
-from ratelock.llm.queries import document_sites, table
+from ratelock.llm.queries import SOURCE_MIXER, document_sites, table
 from ratelock.llm.simhash import drop_near_duplicates
 from ratelock.session import build_session
 from ratelock.sources.files import OwnFolder, children, exists, materialize, scratch_scope
@@ -42,8 +41,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave four fifths of the documents, with sources as even as their sizes allow."""
-    return Mixer().mix(docs)
+    """Interleave the sources, weighted by the square roots of their sizes, until one is used up."""
+    return SOURCE_MIXER.mix(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

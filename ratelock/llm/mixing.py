@@ -13,7 +13,7 @@ from __future__ import annotations
 import heapq
 import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -119,9 +119,10 @@ class _Timetable:
 class Mixer:
     """How to mix.
 
-    `weights` need not add up to 1. Sources that they leave out get none, and weights of absent sources are
-    ignored. The mix ends when a source would need more than `epochs` passes over its rows. Without `weights`,
-    the mix has `budget` times as many blocks as the corpus, shared as evenly as `epochs` allows. Weights
+    `weights` are given by source, or as a function of a source's number of blocks, and need not add up to 1.
+    Sources that they leave out get none, and weights of absent sources are ignored. The mix ends when a source
+    has given `epochs` passes over its rows. Without `weights`, the mix has `budget` times as many blocks as the
+    corpus, shared as evenly as `epochs` allows, so that by default it has every row. Weights
     with a short common period are met exactly. Others are met to a hundredth of their own size or a millionth of
     the mix, whichever is more; a source below that millionth is left out, with a warning.
 
@@ -133,8 +134,8 @@ class Mixer:
     repeated rows each take a place of their own, and no rows give no rows.
     """
 
-    weights: Mapping[Source, float] | None = None
-    budget: float = 0.8
+    weights: Mapping[Source, float] | Callable[[int], float] | None = None
+    budget: float = 1
     epochs: int = 1
     block_size: int = 4
     seed: int = 0
@@ -165,6 +166,9 @@ class Mixer:
         kept = placed.where("kept").select("row", "position", part.alias("part"))
         return kept.repartitionById(width, "part").sortWithinPartitions("position").select("row.*")
 
+    def _weight(self, source: Source, n_blocks: int) -> float:
+        return self.weights(n_blocks) if callable(self.weights) else self.weights.get(source, 0)
+
     def _timetable(self, buckets: DataFrame) -> _Timetable:
         sizes = buckets.groupBy("source_key.source").agg(F.sum("bucket_size")).take(MAX_SOURCES + 1)
         if len(sizes) > MAX_SOURCES:
@@ -176,9 +180,10 @@ class Mixer:
             shares = _whole_shares(balanced_weights(capacity, wanted))
         else:
             wanted = sum(capacity.values())
-            shares = _whole_shares({source: self.weights.get(source, 0) for source in blocks})
+            shares = _whole_shares({source: self._weight(source, count) for source, count in blocks.items()})
         period = sum(shares.values())
-        exhausted = min((capacity[source] * period // share for source, share in shares.items()), default=0)
+        # The earliest deadline of any source's last block, by which that source has given everything.
+        exhausted = min((-(-capacity[source] * period // share) for source, share in shares.items()), default=0)
         return _Timetable(shares, blocks, min(wanted, exhausted))
 
     def _placed(self, docs: DataFrame) -> tuple[DataFrame, _Timetable]:

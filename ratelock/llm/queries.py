@@ -7,6 +7,7 @@ state three of them a second time, in plain DuckDB SQL.
 from __future__ import annotations
 
 import hashlib
+import math
 from itertools import pairwise
 
 import pyarrow as pa
@@ -31,6 +32,9 @@ from ratelock.sources.files import scratch_folder
 # The usual size of a Parquet row group, the unit that only one task can read.
 _ROW_GROUP_BYTES = 128 * 2**20
 
+# A source weighs the square root of its size (temperature 2), so that a large one does not drown the others.
+SOURCE_MIXER = Mixer(weights=math.sqrt)
+
 EXACT_DUPLICATES_SQL = r"""
 WITH normalised AS (
     SELECT doc_id, length(coalesce(text, '')) AS n_chars,
@@ -141,8 +145,8 @@ def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in a mix of four fifths of the corpus, with sources as even as their sizes allow."""
-    return Mixer().schedule(table(spark, folder, "documents"))
+    """Every document's place in a mix weighted by the square roots of the sources' sizes, until one is used up."""
+    return SOURCE_MIXER.schedule(table(spark, folder, "documents"))
 
 
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:

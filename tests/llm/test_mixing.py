@@ -91,3 +91,7 @@ def test_bad_settings_are_refused(spark, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_SOURCES", 1)
     with pytest.raises(ValueError, match="coarser"):
         Mixer().mix(corpus(spark, a=1, b=1))
+
+
+def test_without_weights_or_a_budget_every_row_is_mixed(spark):
+    assert sorted(row.doc_id for row in Mixer().mix(corpus(spark, a=70, b=21, c=9)).collect()) == list(range(100))

@@ -48,7 +48,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         assert docs.dtypes == given.dtypes
         docs = materialize(stage(spark, docs, folder))
         sizes.append(docs.count())
-    assert sizes == [83, 81, 80, 64, 64]
+    # Sources of 15 and 5 blocks weigh sqrt(3) to 1, so all 5 of the small one go with 9 of the large one.
+    assert sizes == [83, 81, 80, 56, 56]
     decoded = docs.select("doc_id", Tokenizer.load(spark).decode("token_ids").cast("string")).collect()
     assert {row[:2] for row in clean if row[2] is None} < set(map(tuple, decoded)) < {row[:2] for row in clean}
 
@@ -81,3 +82,16 @@ def test_only_a_table_of_one_small_file_is_dealt_out(spark):
     per_task = queries.across_tasks(one).groupBy(F.spark_partition_id()).count()
     assert [row["count"] for row in per_task.collect()] == [30, 30, 30]
     assert queries.across_tasks(several) is several
+
+
+@pytest.mark.parametrize(
+    ("sizes", "kept"),
+    [({"a": 42, "b": 42, None: 42}, {"a": 42, "b": 42, None: 42}), ({"a": 144, "b": 16}, {"a": 48, "b": 16})],
+    ids=["even", "uneven"],
+)
+def test_a_document_is_left_out_of_the_mix_only_for_its_weights(spark, tmp_path, sizes, kept):
+    sources = [source for source, size in sizes.items() for _ in range(size)]
+    folder = write_corpus(spark, tmp_path, [(n, "text", source, "en") for n, source in enumerate(sources)], [])
+    mixed = corpus_pipeline.mix_sources(spark, queries.table(spark, folder, "documents"), folder)
+    for rows in (mixed, queries.source_mix(spark, folder).where("kept")):
+        assert dict(rows.groupBy("source").count().collect()) == kept
