@@ -4,8 +4,8 @@ Each source is shuffled and cut into blocks. Block j (from 0) of a source with w
 floor(j / w) and due before slot ceil((j + 1) / w). Giving every slot to the released block with the earliest
 deadline meets all deadlines, so after any t slots each source has had w * t blocks, give or take less than one.
 
-Weights are whole shares of a period, after which the order repeats. One period is worked out ahead, whatever
-the size of the corpus, and every row then finds its slot by arithmetic.
+Weights are exact whole shares of a period, after which the order repeats. Tasks work out one period, or the
+mix if that is shorter, in independent ranges of slots, and every row then looks up its block's turn.
 """
 
 from __future__ import annotations
@@ -13,13 +13,16 @@ from __future__ import annotations
 import heapq
 import logging
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratelock.llm.batches import Batches, map_partitions
 from ratelock.llm.documents import uniform_draw
 from ratelock.operators.skew import shuffle_width
 from ratelock.sources.files import materialize
@@ -29,9 +32,9 @@ logger = logging.getLogger(__name__)
 
 MAX_SOURCES = 10_000
 
-# Within these bounds, a period is long enough to give the lightest source this many slots.
-_MIN_PERIOD, _MAX_PERIOD = 10_000, 1_000_000
-_LIGHTEST_SHARE = 100
+# The slots that a task hands over at a time. A range has at least as many, and no more are ever broadcast.
+_BATCH_SLOTS = 10_000
+_MAX_LONG = 2**63 - 1
 
 _BUCKET = ["source_key", "bucket"]
 
@@ -48,37 +51,48 @@ def balanced_weights(capacity: Mapping[Source, int], total: int) -> dict[Source,
 
 
 def _whole_shares(weights: Mapping[Source, float | Fraction]) -> dict[Source, int]:
-    """Weights as whole numbers: exactly if their period is short enough, else rounded down to its resolution."""
+    """The smallest whole numbers in exactly the proportion of the weights."""
     exact = {source: Fraction(str(weight)) for source, weight in weights.items() if weight}
     if any(weight < 0 for weight in exact.values()):
         raise ValueError("Weights cannot be negative")
     if not exact:
         return {}
     total = sum(exact.values())
-    longest = min(max(_MIN_PERIOD, _LIGHTEST_SHARE * total / min(exact.values())), _MAX_PERIOD)
-    scale = min(math.lcm(*(weight.denominator for weight in exact.values())), longest / total)
+    period = math.lcm(*((weight / total).denominator for weight in exact.values()))
     by_name = sorted(exact, key=lambda source: (source is None, source))
-    shares = {source: share for source in by_name if (share := math.floor(exact[source] * scale))}
-    if too_light := [source for source in by_name if source not in shares]:
-        logger.warning("Sources with less than a millionth of the weight get no place in the mix: %s", too_light)
-    return shares
+    return {source: int(exact[source] / total * period) for source in by_name}
 
 
-def pfair_period(shares: list[int], n_slots: int | None = None) -> list[list[int]]:
-    """The slots of each source in one period or its first `n_slots`, by earliest deadline first.
+def pfair_range(shares: list[int], start: int, stop: int) -> Iterator[tuple[int, int, int]]:
+    """Source, block and slot for the slots from `start` up to `stop`, just as in a run from slot 0.
 
-    Ties go to the source listed first.
+    The earliest deadline goes first, and ties go to the source listed first. The run begins when the first block
+    that is not yet due at `start` is released. Older blocks all go ahead of such blocks and are done by `start`,
+    so it matters only how many of them are left at that point, and not which.
     """
     period = sum(shares)
-    slots: list[list[int]] = [[] for _ in shares]
-    waiting, released = [(0, source) for source in range(len(shares))], []
-    for slot in range(period)[:n_slots]:
+    first = min((share * start // period * period // share for share in shares), default=start)
+    served = [share * first // period for share in shares]
+    undecided = [source for source, share in enumerate(shares) if share * first % period]
+    for source in undecided[: first - sum(served)]:
+        served[source] += 1
+    waiting, released = sorted((served[source] * period // share, source) for source, share in enumerate(shares)), []
+    for slot in range(first, stop):
         while waiting and waiting[0][0] <= slot:
             _, source = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(len(slots[source]) + 1) * period // shares[source]), source))
+            heapq.heappush(released, (-(-(served[source] + 1) * period // shares[source]), source))
         _, source = heapq.heappop(released)
+        if slot >= start:
+            yield source, served[source], slot
+        served[source] += 1
+        heapq.heappush(waiting, (served[source] * period // shares[source], source))
+
+
+def pfair_period(shares: list[int], n_slots: int | None = None) -> list[list[int]]:
+    """The slots of each source in one period or its first `n_slots`."""
+    slots: list[list[int]] = [[] for _ in shares]
+    for source, _, slot in pfair_range(shares, 0, len(range(sum(shares))[:n_slots])):
         slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * period // shares[source], source))
     return slots
 
 
@@ -103,16 +117,53 @@ class _Timetable:
     def period(self) -> int:
         return max(sum(self.shares.values()), 1)
 
-    def sources(self, spark: SparkSession) -> DataFrame:
-        rows = [(source, blocks, self.shares.get(source)) for source, blocks in self.blocks.items()]
-        listed = literal_table(spark, rows, "source string, n_blocks long, share long")
-        return listed.select(_source_key("source"), "n_blocks", "share")
+    @property
+    def lap(self) -> int:
+        """The slots that have to be worked out: those of one period, unless the mix ends sooner."""
+        return min(self.period, self.n_slots)
 
-    def turns(self, spark: SparkSession) -> DataFrame:
-        slots = zip(self.shares, pfair_period(list(self.shares.values()), self.n_slots))
-        rows = [(source, turn, slot) for source, own in slots for turn, slot in enumerate(own)]
-        listed = literal_table(spark, rows, "source string, turn long, slot_in_period long")
-        return listed.select(_source_key("source"), "turn", "slot_in_period")
+    def sources(self, spark: SparkSession) -> DataFrame:
+        n_turns = {source: min(share, _MAX_LONG) for source, share in self.shares.items()}
+        period = self.period
+        rows = [
+            (source, blocks, n_turns.get(source), self.shares.get(source, 0) / period)
+            for source, blocks in self.blocks.items()
+        ]
+        listed = literal_table(spark, rows, "source string, n_blocks long, n_turns long, target_weight double")
+        return listed.select(_source_key("source"), "n_blocks", "n_turns", "target_weight")
+
+    def turns(self, spark: SparkSession, width: int) -> DataFrame:
+        names, shares, lap = list(self.shares), list(self.shares.values()), self.lap
+        # A range is no shorter than the longest window, and so no shorter than the run that leads up to it.
+        length = max(_BATCH_SLOTS, min(self.period // min(shares, default=1) + 1, lap))
+
+        def work_out(batches: Batches) -> Iterator[dict]:
+            for start in (start for batch in batches for start in batch["id"].to_pylist()):
+                given = pfair_range(shares, start, min(start + length, lap))
+                while piece := list(islice(given, _BATCH_SLOTS)):
+                    sources, turns, slots = zip(*piece)
+                    yield {"source": [names[source] for source in sources], "turn": turns, "slot_in_period": slots}
+
+        starts = spark.range(0, lap, length, min(width, lap // length + 1))
+        listed = map_partitions(starts, work_out, "source string, turn long, slot_in_period long")
+        keyed = listed.select(_source_key("source"), "turn", "slot_in_period")
+        return keyed.hint("broadcast" if lap <= _BATCH_SLOTS else "merge")
+
+    def time_for(self, n_blocks: Column, *, round_up: bool) -> Column:
+        """The slots in which a row's source earns so many blocks, in Python since shares can exceed any SQL type."""
+        shares, period = self.shares, self.period
+
+        def slots(source: Source, count: int) -> int | None:
+            if source not in shares:
+                return None
+            time = -(-count * period // shares[source]) if round_up else count * period // shares[source]
+            return time if time <= _MAX_LONG else None
+
+        @F.arrow_udf("long")
+        def times(sources: pa.Array, counts: pa.Array) -> pa.Array:
+            return pa.array(list(map(slots, sources.to_pylist(), counts.to_pylist())), pa.int64())
+
+        return times("source_key.source", n_blocks)
 
 
 @dataclass(frozen=True)
@@ -122,9 +173,8 @@ class Mixer:
     `weights` are given by source, or as a function of a source's number of blocks, and need not add up to 1.
     Sources that they leave out get none, and weights of absent sources are ignored. The mix ends when a source
     has given `epochs` passes over its rows. Without `weights`, the mix has `budget` times as many blocks as the
-    corpus, shared as evenly as `epochs` allows, so that by default it has every row. Weights
-    with a short common period are met exactly. Others are met to a hundredth of their own size or a millionth of
-    the mix, whichever is more; a source below that millionth is left out, with a warning.
+    corpus, shared as evenly as `epochs` allows, so that by default it has every row. Weights are never rounded.
+    A source whose weight earns it less than one block of the whole mix may get none, and is named in a warning.
 
     A block has `block_size` rows or, given `size_col`, that many of its units, such as tokens. A row then
     belongs to the block in which it starts, and a null or non-positive size counts as 1. A source's last
@@ -184,7 +234,10 @@ class Mixer:
         period = sum(shares.values())
         # The earliest deadline of any source's last block, by which that source has given everything.
         exhausted = min((-(-capacity[source] * period // share) for source, share in shares.items()), default=0)
-        return _Timetable(shares, blocks, min(wanted, exhausted))
+        n_slots = min(wanted, exhausted)
+        if too_light := [source for source, share in shares.items() if share * n_slots < period]:
+            logger.warning("Sources whose weight is less than one block of the mix may get no place: %s", too_light)
+        return _Timetable(shares, blocks, n_slots)
 
     def _placed(self, docs: DataFrame) -> tuple[DataFrame, _Timetable]:
         size = F.greatest(F.col(self.size_col), F.lit(1)) if self.size_col else F.lit(1)
@@ -207,24 +260,22 @@ class Mixer:
         return self._with_slots(counted, timetable), timetable
 
     def _with_slots(self, counted: DataFrame, timetable: _Timetable) -> DataFrame:
-        spark, period = counted.sparkSession, timetable.period
-        block, share = F.col("block"), F.col("share")
-        slot = _quotient(block, share) * period + F.col("slot_in_period")
-        # Both lookups are bounded: by MAX_SOURCES, and by the period.
+        spark, block, n_turns = counted.sparkSession, F.col("block"), F.col("n_turns")
+        slot = _quotient(block, n_turns) * timetable.lap + F.col("slot_in_period")
+        # The broadcast is bounded by MAX_SOURCES.
         return (
             counted.join(F.broadcast(timetable.sources(spark)), "source_key")
             .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(self.epochs - 1))))
             .withColumn("block", F.col("epoch") * F.col("n_blocks") + _quotient(F.col("start"), self.block_size))
-            .withColumn("turn", block % share)
-            .join(F.broadcast(timetable.turns(spark)), ["source_key", "turn"], "left")
+            .withColumn("turn", block % n_turns)
+            .join(timetable.turns(spark, shuffle_width(counted)), ["source_key", "turn"], "left")
             .withColumn("slot", F.when(slot < timetable.n_slots, slot))
             .withColumns(
                 {
                     "kept": F.col("slot").isNotNull(),
                     "position": F.col("slot") * self.block_size + F.col("start") % self.block_size,
-                    "release": _quotient(block * period, share),
-                    "deadline": _quotient((block + 1) * period + share - 1, share),
-                    "target_weight": F.coalesce(share / period, F.lit(0.0)),
+                    "release": timetable.time_for(block, round_up=False),
+                    "deadline": timetable.time_for(block + 1, round_up=True),
                 }
             )
             .where(F.col("kept") | (F.col("epoch") == 0))

@@ -95,3 +95,31 @@ def test_bad_settings_are_refused(spark, monkeypatch):
 
 def test_without_weights_or_a_budget_every_row_is_mixed(spark):
     assert sorted(row.doc_id for row in Mixer().mix(corpus(spark, a=70, b=21, c=9)).collect()) == list(range(100))
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.integers(1, 5) | st.integers(1, 300), min_size=1, max_size=9), st.integers(0, 600))
+def test_a_range_of_slots_is_the_same_as_in_a_run_from_the_start(shares, start):
+    whole = list(mixing.pfair_range(shares, 0, start + 50))
+    assert list(mixing.pfair_range(shares, start, start + 50)) == whole[start:]
+
+
+def test_small_sources_beside_a_huge_one_give_all_they_have(spark):
+    sizes = {"huge": 1_000_000, "a": 10_000, "b": 10_099}
+    # A source's rows have 10 blocks each, so one that ends 10 blocks short loses a row.
+    rows = [(n, "text", source, 10) for source in "ab" for n in range(1_000)]
+    rows += [(n, "text", "b", 9) for n in range(1_000, 1_011)] + [(0, "text", "huge", sizes["huge"])]
+    docs = documents(spark, rows, ", source string, tokens int")
+    placed = Mixer(budget=0.8, block_size=1, size_col="tokens").schedule(docs).where("source != 'huge'").collect()
+    assert len(placed) == 2_011 and all(row.kept and row.release <= row.slot < row.deadline for row in placed)
+    assert all(row.target_weight == sizes[row.source] / 816_080 for row in placed)
+
+
+def test_weights_of_any_precision_are_met_across_ranges(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_BATCH_SLOTS", 7)
+    weights = {"a": 7 * 10**40 + 1, "b": 2 * 10**40, "c": 10**40}
+    placed = Mixer(weights, block_size=1).schedule(corpus(spark, a=70, b=50, c=50)).where("kept").collect()
+    kept = sorted(placed, key=lambda row: row.slot)
+    assert [row.slot for row in kept] == list(range(100))
+    assert all(row.release <= row.slot < row.deadline for row in kept)
+    assert largest_lag([row.source for row in kept], weights) < 1
