@@ -15,6 +15,7 @@ import argparse
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratelock.llm.bpe import Tokenizer
 from ratelock.llm.exact_dedup import drop_exact_duplicates
@@ -46,8 +47,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each document into `doc_id`, `n_tokens` and `token_ids`."""
-    return Tokenizer.load(spark).encode(docs).drop("token_offsets")
+    """Turn each document into `doc_id`, `n_tokens`, `token_ids` and `token_offsets`, and decode those again.
+
+    `decoded_sha256` is the digest of the decoded text.
+    """
+    tokenizer = Tokenizer.load(spark)
+    decoded = tokenizer.decode("token_ids", "token_offsets")
+    return tokenizer.encode(docs).withColumn("decoded_sha256", F.sha2(decoded, 256))
 
 
 STAGES = [

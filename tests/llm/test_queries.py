@@ -1,3 +1,5 @@
+import hashlib
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -95,3 +97,10 @@ def test_a_document_is_left_out_of_the_mix_only_for_its_weights(spark, tmp_path,
     mixed = corpus_pipeline.mix_sources(spark, queries.table(spark, folder, "documents"), folder)
     for rows in (mixed, queries.source_mix(spark, folder).where("kept")):
         assert dict(rows.groupBy("source").count().collect()) == kept
+
+
+def test_the_last_stage_keeps_offsets_and_decodes_its_tokens(spark):
+    texts = [prose(0), "", "naïve 東京\n"]
+    rows = sorted(corpus_pipeline.encode(spark, documents(spark, list(enumerate(texts))), "").collect())
+    assert [row.decoded_sha256 for row in rows] == [hashlib.sha256(text.encode()).hexdigest() for text in texts]
+    assert all(len(row.token_offsets) == len(row.token_ids) == row.n_tokens for row in rows)
