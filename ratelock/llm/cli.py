@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelock.llm.bpe import Tokenizer
+from ratelock.llm.clustering import cluster_vectors
 from ratelock.llm.exact_dedup import drop_exact_duplicates
+from ratelock.llm.hard_negatives import NegativeMiner
 from ratelock.llm.html_extraction import extract_main_text
 from ratelock.llm.line_dedup import drop_repeated_lines
 from ratelock.llm.mixing import Mixer
@@ -20,6 +22,7 @@ from ratelock.llm.quality import DocumentModel, drop_low_quality, fit_document_m
 from ratelock.llm.queries import across_tasks, document_sites
 from ratelock.llm.simhash import drop_near_duplicates
 from ratelock.llm.substring_dedup import remove_repeated_spans
+from ratelock.llm.url_filter import ALLOW, BLOCK, UrlFilter
 from ratelock.llm.warc import WarcArchive
 from ratelock.session import build_session
 from ratelock.sources.files import exists
@@ -40,6 +43,16 @@ _OPTIONS = {
     "--ranks": {"help": "the vocabulary's rank file; by default the one in TOKENIZER_DIR"},
     "--queries": {"required": True, "help": "Parquet table of the vectors to search for"},
     "--k": {"type": int, "default": 20, "help": "neighbours per query"},
+    "--clusters": {"type": int, "required": True, "help": "number of centroids"},
+    "--dims": {"type": int, "required": True, "help": "components of a vector; others are left out"},
+    "--iterations": {"type": int, "default": 5, "help": "times that the centroids move"},
+    "--anchors": {"default": "true", "help": "SQL condition on the rows to mine for; by default all"},
+    "--positives": {"type": int, "default": 5, "help": "positives per anchor"},
+    "--negatives": {"type": int, "default": 10, "help": "negatives per positive"},
+    "--band": {"type": float, "nargs": 2, "default": (0.3, 0.9), "help": "a negative's share of its positive's score"},
+    "--block": {"required": True, "help": "text file or folder with a blocked host or host/path per line"},
+    "--allow": {"help": "the same for exceptions; the longest entry that fits decides"},
+    "--default": {"choices": (ALLOW, BLOCK), "default": ALLOW, "help": "the verdict where no entry fits"},
 }
 
 _COMMANDS: dict[str, tuple[Callable[[Arguments], None], tuple[str, ...]]] = {}
@@ -92,6 +105,13 @@ def _unarchive(args: Arguments) -> None:
     args.save(pages.select("page_id", "url", F.col("payload").cast("string").alias("html")))
 
 
+@_command("filter-urls", "--block", "--allow", "--default")
+def _filter_urls(args: Arguments) -> None:
+    """Keep the pages whose URL the lists allow."""
+    lists = UrlFilter.from_files(args.spark, block=args.block, allow=args.allow, default=args.default)
+    args.save(lists.drop_blocked(args.rows))
+
+
 @_command("extract-text")
 def _extract_text(args: Arguments) -> None:
     """Extract the main text of pages."""
@@ -169,6 +189,20 @@ def _search(args: Arguments) -> None:
     args.save(index.search(args.spark.read.parquet(args.queries), k=args.k))
 
 
+@_command("cluster", "--clusters", "--dims", "--iterations")
+def _cluster(args: Arguments) -> None:
+    """Cluster vectors, into the tables members and clusters."""
+    found = cluster_vectors(args.rows, n_clusters=args.clusters, n_dims=args.dims, iterations=args.iterations)
+    found.members.write.parquet(f"{args.output}/members")
+    found.clusters().write.parquet(f"{args.output}/clusters")
+
+
+@_command("mine-negatives", "--anchors", "--positives", "--negatives", "--band")
+def _mine_negatives(args: Arguments) -> None:
+    """Find triples of anchor, positive and hard negative among labelled vectors."""
+    args.save(NegativeMiner(args.positives, args.negatives, tuple(args.band)).mine(args.rows, F.expr(args.anchors)))
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. An output that exists is refused before any work is done."""
     parser = argparse.ArgumentParser(prog="ratelock.llm", description=__doc__)

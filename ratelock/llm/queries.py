@@ -1,7 +1,7 @@
 """Ready-made queries: each operator with its production settings, over a folder of Parquet tables.
 
 They report digests in place of texts and tokens, so that two runs can be compared cheaply. The constants
-state three of them a second time, in plain DuckDB SQL.
+state some of them a second time, in plain DuckDB SQL.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from ratelock.llm.batches import flattened
 from ratelock.llm.bpe import Tokenizer
+from ratelock.llm.clustering import cluster_vectors
 from ratelock.llm.exact_dedup import exact_duplicates
+from ratelock.llm.hard_negatives import NegativeMiner
 from ratelock.llm.html_extraction import extract_main_text
 from ratelock.llm.line_dedup import drop_repeated_lines
 from ratelock.llm.mixing import Mixer
@@ -24,10 +26,11 @@ from ratelock.llm.neighbours import VectorIndex
 from ratelock.llm.quality import quality_scores
 from ratelock.llm.simhash import near_duplicates
 from ratelock.llm.substring_dedup import remove_repeated_spans
+from ratelock.llm.url_filter import ALLOW, BLOCK, UrlFilter
 from ratelock.llm.warc import WarcArchive
 from ratelock.operators.skew import estimated_bytes, spread
 from ratelock.session import prepare
-from ratelock.sources.files import scratch_folder
+from ratelock.sources.files import materialize, scratch_folder
 
 # The usual size of a Parquet row group, the unit that only one task can read.
 _ROW_GROUP_BYTES = 128 * 2**20
@@ -35,6 +38,14 @@ _ROW_GROUP_BYTES = 128 * 2**20
 # A source weighs the square root of its size (temperature 2), so that a large one does not drown the others.
 SOURCE_MIXER = Mixer(weights=math.sqrt)
 
+URL_RULES = (
+    (ALLOW, "com/"),
+    (BLOCK, "example.com/en/"),
+    (ALLOW, "www.example.com/en/"),
+    (BLOCK, "net/es/"),
+    (BLOCK, "net/fr/"),
+)
+
 EXACT_DUPLICATES_SQL = r"""
 WITH normalised AS (
     SELECT doc_id, length(coalesce(text, '')) AS n_chars,
@@ -88,6 +99,21 @@ FROM keyed JOIN verdicts USING (line_key)
 GROUP BY doc_id
 """
 
+URL_VERDICTS_SQL = r"""
+WITH rules(verdict, domain, prefix) AS (
+    VALUES ('allow', 'com', '/'), ('block', 'example.com', '/en/'), ('allow', 'www.example.com', '/en/'),
+           ('block', 'net', '/es/'), ('block', 'net', '/fr/')
+), parts AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM pages
+)
+SELECT page_id, host, path, domain || prefix AS rule, coalesce(verdict, 'allow') AS verdict
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of `documents`, `labels`, `pages` and `embeddings`."""
@@ -178,3 +204,25 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the lines that 10 or more documents have."""
     cleaned = drop_repeated_lines(table(spark, folder, "documents"), min_docs=10)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def centroid_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """Every 64-component vector's cluster out of 40, with its squared distance and the sums of those distances."""
+    found = cluster_vectors(table(spark, folder, "embeddings"), n_clusters=40, n_dims=64, iterations=5, seed=2)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    clusters = materialize(found.clusters().select("cluster", "cluster_inertia", digest))
+    inertia = clusters.agg(F.sum("cluster_inertia")).scalar().alias("inertia")
+    return found.members.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", inertia, "centroid_sha256"
+    )
+
+
+def hard_negatives_of(vectors: DataFrame) -> DataFrame:
+    """For each vector whose id is divisible by 100: 5 positives, each with 10 negatives at 30 to 90% of its score."""
+    miner = NegativeMiner(n_positives=5, n_negatives=10, band=(0.3, 0.9))
+    return miner.mine(vectors, is_anchor=F.col("vec_id") % 100 == 0)
+
+
+def url_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host as written and its path, with the rule that decides about it. Without one it is allowed."""
+    return UrlFilter.of(spark, URL_RULES, bare_hosts=False).judge(table(spark, folder, "pages"))

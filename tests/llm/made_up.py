@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,3 +62,16 @@ def components(nodes, is_linked) -> dict:
             if b not in groups[a] and is_linked(a, b):
                 groups.update(dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b]))
     return groups
+
+
+def embeddings(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """Rows of id, vector and label."""
+    listed = literal_table(spark, rows, "vec_id long, embedding array<double>, topic int")
+    return with_clashing_columns(listed).withColumn("label", F.col("topic"))
+
+
+def as_integers(vector: list | None, scale: int = 256) -> list[int] | None:
+    """A vector's components rounded down at a scale, unless one of them is missing or not finite."""
+    if vector is None or not all(x is not None and math.isfinite(x) for x in vector):
+        return None
+    return [math.floor(scale * x) for x in vector]

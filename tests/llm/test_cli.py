@@ -76,6 +76,23 @@ def test_a_search_finds_the_largest_inner_product(stored, indexed):
     assert [(row["query_id"], row["vec_id"], row["score"]) for row in found] == [(9, 2, 2.0), (9, 3, 1.0)]
 
 
+def test_pages_are_filtered_by_list_files(stored, tmp_path):
+    (block := tmp_path / "block.txt").write_text("# shops\nshop.test  # and all below it\n\n")
+    (allow := tmp_path / "allow.txt").write_text("shop.test/help/\r\n")
+    urls = ["https://news.test/", "https://www.shop.test/", "https://shop.test/help/a"]
+    kept = run("filter-urls", stored(page_id=[1, 2, 3], url=urls), f"--block={block}", f"--allow={allow}")
+    assert [row["page_id"] for row in kept] == [1, 3]
+
+
+def test_vectors_are_clustered_and_mined(stored):
+    vectors = stored(vec_id=[1, 2, 3], embedding=[[1.0], [1.25], [0.5]], label=["a", "a", "b"])
+    main(["cluster", vectors, output := f"{vectors}-clusters", "--clusters=1", "--dims=1"])
+    assert pq.read_table(f"{output}/clusters")["centroid"].to_pylist() == [[234]]
+    assert pq.read_table(f"{output}/members").num_rows == 3
+    (triple,) = run("mine-negatives", vectors, "--anchors=vec_id = 1")
+    assert (triple["anchor_id"], triple["positive_id"], triple["negative_id"]) == (1, 2, 3)
+
+
 def test_an_output_that_exists_is_refused(stored, tmp_path):
     with pytest.raises(SystemExit):
         main(["drop-copies", stored(doc_id=[1], text=["a"]), str(tmp_path)])
