@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import os
 import secrets
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _MAX_SIDE_BY_SIDE = 8
 
+# Per session and setting, the blocks of `default_within` that are open, in any thread.
+_open_blocks: Counter[tuple[int, str]] = Counter()
+_counting = threading.Lock()
+
 _DEFAULTS = {
     # Split a skewed join partition even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -49,24 +58,38 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
 
 @contextmanager
 def default_within(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Fill in one setting for the length of a block, unless the session has set it itself."""
-    is_unset = spark.conf.get(name, None) is None
-    if is_unset:
-        spark.conf.set(name, value)
+    """Fill in one setting until the last of such blocks ends, unless the session has set it itself."""
+    key = (id(spark), name)
+    with _counting:
+        is_ours = key in _open_blocks or spark.conf.get(name, None) is None
+        if is_ours:
+            spark.conf.set(name, value)
+            _open_blocks[key] += 1
     try:
         yield
     finally:
-        if is_unset:
-            spark.conf.unset(name)
+        with _counting:
+            if is_ours:
+                _open_blocks[key] -= 1
+                if not _open_blocks[key]:
+                    del _open_blocks[key]
+                    spark.conf.unset(name)
 
 
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:
     """Submit independent steps together, each too small to fill the cluster, and return their results."""
     with ThreadPoolExecutor(_MAX_SIDE_BY_SIDE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 
 
+def expose_to_workers(spark: SparkSession) -> None:
+    """Let Python workers on this machine find the package without installing it. A cluster gets it by `--py-files`."""
+    environment = spark.sparkContext.environment
+    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(filter(None, dict.fromkeys(folders)))
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Put a session on UTC, the zone of all business dates, and tune what it has not set itself."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
