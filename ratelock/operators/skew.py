@@ -80,16 +80,28 @@ def lookup_join(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -
     return salted_join(many, one, key, hot_keys(many, key), how)
 
 
+def matching(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Semi or anti join in which a null key part equals null."""
+    renamed = others.select(*[F.col(name).alias(f"other_{name}") for name in key])
+    return rows.join(renamed, [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in key], how)
+
+
+def unmatched(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows of either table that the other lacks, in the first one's columns. Null equals null."""
+    sides = (matching(a, b, one.columns, "left_anti").select(*one.columns) for a, b in ((one, other), (other, one)))
+    return reduce(DataFrame.union, sides)
+
+
 class KeySet:
     """The stored, distinct `keys` that some tables have in one column, for picking rows out of large tables."""
 
     def __init__(self, column: str, *sources: DataFrame) -> None:
-        self._column = column
+        self.column = column
         self.keys = materialize(reduce(DataFrame.union, [rows.select(column) for rows in sources]).dropna().distinct())
 
     def select(self, rows: DataFrame, by: str | None = None) -> DataFrame:
         """The rows that have one of the keys, in the same column or in `by`. Few keys cause no shuffle."""
-        column = by or self._column
+        column = by or self.column
         return lookup_join(rows, self.keys.toDF(column), column).select(*rows.columns)
 
 

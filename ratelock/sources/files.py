@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratelock.session import default_within, is_local
 
@@ -41,13 +43,48 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file. One that exists is refused."""
+def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
+    """Write a small file. By default, one that exists is refused."""
     file_system, hadoop_path = _resolve(spark, path)
-    with closing(file_system.create(hadoop_path, False)) as stream:
+    with closing(file_system.create(hadoop_path, overwrite)) as stream:
         stream.write(text.encode())
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file or of all below a folder; 0 if it is absent."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength() if file_system.exists(hadoop_path) else 0
+
+
+def file_id() -> Column:
+    """A hash that stands for the file of a scanned row. A file written anew under its old name gets another."""
+    path = F.regexp_replace("_metadata.file_path", "^[^/]*/+", "")
+    return F.xxhash64(path, "_metadata.file_size", "_metadata.file_modification_time").alias("file_id")
+
+
+def file_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_id` and `path` of every file below a folder as of now. No file is opened."""
+    if not exists(spark, folder):
+        return spark.range(0).select(F.col("id").alias("file_id"), F.lit("").alias("path"))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.select(file_id(), F.col("_metadata.file_path").alias("path"))
+
+
+def read_files(rows: DataFrame, folder: str, paths: Sequence[str], *more: Column) -> DataFrame:
+    """Of a folder's `rows`, those in some of the paths of its `file_listing`, with any `more` columns."""
+    if not paths:
+        return rows.limit(0)
+    reader = rows.sparkSession.read.schema(rows.schema).option("basePath", folder)
+    return reader.parquet(*map(unquote, paths)).select(*rows.columns, *more)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     file_system, hadoop_path = _resolve(spark, path)
