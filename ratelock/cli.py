@@ -7,7 +7,8 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime, time
+from dataclasses import replace
+from datetime import UTC, date, datetime, time, timedelta
 from decimal import Decimal
 from functools import cached_property
 
@@ -15,20 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratelock.functions.times import DateRange, PrintSchedule, start_of
 from ratelock.jobs import attribution, events, gains, hedge, landing, nightly, pullthrough, snapshot, star, warehouse
-from ratelock.jobs.audit import GateFailure, check_run, log_command
+from ratelock.jobs.audit import GateFailure, check_run, check_runs, log_command
+from ratelock.jobs.close import close_nights
 from ratelock.jobs.deploy import deploy
 from ratelock.jobs.desk_card import post_cards
-from ratelock.jobs.live_day import log_decisions
+from ratelock.jobs.live_day import log_decisions, policy_in_force
 from ratelock.jobs.market_days import judge_mornings, previous_market_day, run_market_days
 from ratelock.jobs.refresh import refresh_mart
 from ratelock.jobs.reports import DeskReports
 from ratelock.mart import tables
 from ratelock.mart.store import Mart, Table
 from ratelock.operators.alerts import WORKFLOWS
-from ratelock.plans.intraday import hedge_book_now
+from ratelock.plans.intraday import desk_rebalance, hedge_book_now, overlay_coverage, warehouse_placement
 from ratelock.plans.position import what_if_coverage, what_if_rate_sheet
 from ratelock.plans.pullthrough import pt_calibration
-from ratelock.plans.sale import best_execution
+from ratelock.plans.sale import best_execution, best_execution_after_carry
 from ratelock.session import build_session
 from ratelock.settings import MODEL, RESTATE_DAYS, PullThroughModel
 from ratelock.sources.feeds import Feeds, MissingInputError
@@ -43,13 +45,19 @@ _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _REPORTS = [name for name, _ in inspect.getmembers(DeskReports, inspect.isfunction) if not name.startswith("_")]
 _IMPORTED = {table.name: table for table in (tables.HEDGE_POLICY, tables.PRODUCT_DURATION)}
 
-# What the desk asks of the feeds directly, each a function of a session, the feeds' folder and a day.
-_ANALYSES = {
-    "open_lots": lambda spark, folder, day: hedge_book_now(spark, folder, schedule=PrintSchedule(day)),
-    "what_if_coverage": what_if_coverage,
-    "what_if_rate_sheet": what_if_rate_sheet,
-    "calibration": pt_calibration,
-    "best_execution": lambda spark, folder, day: best_execution(spark, folder),
+# What the desk asks of the feeds directly.
+_ANALYSES: dict[str, Callable[[Arguments], DataFrame]] = {
+    "open_lots": lambda args: hedge_book_now(args.spark, args.feeds, schedule=PrintSchedule(args.day)),
+    "desk_plan": lambda args: desk_rebalance(
+        args.spark, args.feeds, schedule=PrintSchedule(args.day), policy=policy_in_force(args.target, args.day)
+    ),
+    "overlay": lambda args: overlay_coverage(args.spark, args.feeds, schedule=PrintSchedule(args.day)),
+    "placement": lambda args: warehouse_placement(args.spark, args.feeds, days=[args.day]),
+    "what_if_coverage": lambda args: what_if_coverage(args.spark, args.feeds, day=args.day),
+    "what_if_rate_sheet": lambda args: what_if_rate_sheet(args.spark, args.feeds, day=args.day),
+    "calibration": lambda args: pt_calibration(args.spark, args.feeds, day=args.day),
+    "best_execution": lambda args: best_execution(args.spark, args.feeds),
+    "best_execution_after_carry": lambda args: best_execution_after_carry(args.spark, args.feeds),
 }
 
 _OPTIONS = {
@@ -60,6 +68,8 @@ _OPTIONS = {
     "--restate-days": {"type": int, "default": RESTATE_DAYS, "help": "earlier days to rebuild"},
     "--days-per-step": {"type": int, "help": "store the range in steps of this many days"},
     "--resume": {"action": "store_true", "help": "skip the steps that an earlier run finished"},
+    "--buckets": {"type": int, "help": "hash buckets of a new mart's tables that are rewritten by key"},
+    "--min-filtered-bytes": {"type": int, "help": "size from which a new mart keeps key filters of a table or feed"},
     "--run-id": {"help": "the run to check; by default the latest"},
     "--lookback-months": {"type": int, "default": MODEL.lookback_months, "help": "months of locks to fit on"},
     "--shrinkage": {"type": float, "default": MODEL.shrinkage, "help": "weight of a cell's parent, in locks"},
@@ -137,9 +147,11 @@ def _command(name: str, *options: str) -> Callable:
     return register
 
 
-@_command("deploy", "--feeds")
+@_command("deploy", "--feeds", "--buckets", "--min-filtered-bytes")
 def _deploy(args: Arguments) -> None:
     """Create or update the mart's namespaces, tables, dimensions and views."""
+    given = {"n_buckets": args.buckets, "min_filtered_bytes": args.min_filtered_bytes}
+    args.target.store_layout(replace(args.target.layout, **{name: n for name, n in given.items() if n is not None}))
     deploy(args.source, args.target)
 
 
@@ -156,6 +168,21 @@ def _nightly(args: Arguments) -> None:
     check_run(args.target, nightly.run_nightly(args.source, args.target, args.day, args.restate_days, args.model))
 
 
+@_command("close", "--feeds", *_RANGE, "--restate-days", *_MODEL)
+def _close(args: Arguments) -> None:
+    """Close and explain a range of nights, each on the history arrived by then. Fails after all if any gate failed."""
+    nights = [args.first + timedelta(days=n) for n in range(len(args.days))]
+    check_runs(args.target, close_nights(args.source, args.target, nights, args.restate_days, args.model).values())
+
+
+@_command("compact")
+def _compact(args: Arguments) -> None:
+    """Fold the appended changes into the tables that are kept by changes, ahead of their own threshold."""
+    for table in tables.ALL:
+        if table.by_changes and args.target.has(table):
+            args.target.table(table).compact()
+
+
 @_command("check-run", "--run-id")
 def _check_run(args: Arguments) -> None:
     """Fail unless a run may be published."""
@@ -196,8 +223,8 @@ def _load_gains(args: Arguments) -> None:
 
 @_command("load-events", "--feeds")
 def _load_events(args: Arguments) -> None:
-    """Load the lock desk's log."""
-    events.load_events(args.source, args.target)
+    """Load the lock desk's log, and update the relock chains."""
+    events.load_events_with_chains(args.source, args.target)
 
 
 @_command("load-star", "--feeds", *_RANGE, "--holidays")
@@ -306,8 +333,8 @@ def _alerts(args: Arguments) -> None:
 
 @_command("show", "analysis", "--feeds", "--day", "--output")
 def _show(args: Arguments) -> None:
-    """Show a day's open lots, a what-if, the grid's calibration or best execution."""
-    args.show(_ANALYSES[args.analysis](args.spark, args.feeds, day=args.day))
+    """Show an analysis of a day that is worked out from the feeds and not stored."""
+    args.show(_ANALYSES[args.analysis](args))
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -128,6 +128,19 @@ class PrintSchedule:
             .cast("int")
         )
 
+    def keys(self, since: int = 0) -> range:
+        """The `print_key` values that the day's prints from one on can have: the date's digits, then four more."""
+        start_of_day = int(f"{self.day:%Y%m%d}0000")
+        return range(start_of_day + since, start_of_day + 10_000)
+
+    def key_of(self, number: Column) -> Column:
+        """The `print_key` of a print, which tells it from those of other days."""
+        return number.cast("long") + self.keys().start
+
+    def covers_keys(self, since: int = 0) -> Column:
+        """Filter for the day's prints from one on, in the form that prunes partitions."""
+        return F.col("print_key").between(self.keys(since).start, self.keys()[-1])
+
     def time_of(self, number: Column) -> Column:
         """Timestamp of a print."""
         in_hours = self._micros(self.opens) + (number.cast("long") - 1) * self._step

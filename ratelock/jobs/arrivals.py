@@ -1,74 +1,105 @@
-"""Which files a recurring job has not taken in yet.
+"""Which files a recurring job has not taken in yet, and which of the older ones it needs again.
 
 Progress is kept by file, never by timestamp, so a row is picked up however late it lands.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelock.mart.store import Mart, Table
+from ratelock.mart.key_filters import KeyFilters
+from ratelock.mart.store import Mart
+from ratelock.operators.skew import KeySet
+from ratelock.session import side_by_side
 from ratelock.sources.feeds import Feeds
+from ratelock.sources.files import file_listing, read_files
 from ratelock.sources.literals import literal_table
 
-_FILES = "source string not null, path string not null, length bigint, modified bigint"
+_FILES = "source string not null, file_id bigint not null, path string not null"
+_FILE_KEY = ["source", "file_id"]
 
 
 def _plain(uri: str) -> str:
     return unquote(urlsplit(uri).path)
 
 
+class Source(NamedTuple):
+    """A folder of Parquet files, its rows, and the columns by which a job looks up old rows in it."""
+
+    folder: str
+    rows: DataFrame
+    lookups: Sequence[str] = ()
+
+    @classmethod
+    def of_feed(cls, feeds: Feeds, name: str, lookups: Sequence[str] = ()) -> Source:
+        """One of the feeds."""
+        return cls(feeds.path(name), feeds.read(name), lookups)
+
+
 class Arrivals:
     """The files of a job's sources now, against those that it last committed.
 
-    `sources` gives each source's path and rows. Only file names are held, as in any Spark scan. The listing is
-    taken before the job reads, so a file that lands meanwhile is at worst taken in twice. A file that is not yet
-    among its source's rows, such as one in a partition that the catalog does not know, waits for a later run.
+    The two lists meet in a join, and only their difference is fetched. The listing is taken before the job reads, so a
+    file that lands meanwhile is at worst taken in twice. A file that is not yet among its source's rows, such as one in
+    a partition that the catalog does not know, waits for a later run. `rewritten` names the sources that lost a file.
     """
 
-    def __init__(self, mart: Mart, job: str, sources: Mapping[str, tuple[str, DataFrame]]) -> None:
+    def __init__(self, mart: Mart, job: str, sources: Mapping[str, Source]) -> None:
         self._spark, self._sources = mart.spark, sources
-        self._table = mart.table(Table("raw", f"files_of_{job}", _FILES))
-        listing = reduce(DataFrame.union, [self._listing(name, path) for name, (path, _) in sources.items()])
-        readable = {_plain(file) for _, rows in sources.values() for file in rows.inputFiles()}
-        self._present = {tuple(file) for file in listing.collect() if _plain(file.file_path) in readable}
-        self._seen = set() if self._table.is_new() else set(map(tuple, self._table.read().collect()))
+        self._table = mart.working_table(f"files_taken_by_{job}", _FILES)
+        self._filters = {name: KeyFilters(mart, f"{job}_{name}", s.folder, s.lookups) for name, s in sources.items()}
+        listings = [file_listing(mart.spark, s.folder).withColumn("source", F.lit(name)) for name, s in sources.items()]
+        self._present = differing = reduce(DataFrame.union, listings)
+        self.is_first = self._table.is_new()
+        if not self.is_first:
+            seen = self._table.read().withColumnRenamed("path", "seen_path")
+            differing = self._present.join(seen, _FILE_KEY, "full").where(F.isnull("path") | F.isnull("seen_path"))
+        found = differing.select(*_FILE_KEY, "path").collect()
+        with_news = {file.source for file in found if file.path}
+        readable = {_plain(path) for name in with_news for path in sources[name].rows.inputFiles()}
+        self._new = [file for file in found if file.path and _plain(file.path) in readable]
+        self.rewritten = {file.source for file in found if not file.path}
 
     @classmethod
-    def of_feeds(cls, feeds: Feeds, mart: Mart, job: str, *names: str) -> Arrivals:
-        """Arrivals in some feeds, all of which must exist."""
-        feeds.require(*names)
-        return cls(mart, job, {name: (feeds.path(name), feeds.read(name)) for name in names})
-
-    def _listing(self, name: str, path: str) -> DataFrame:
-        files = self._spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-        return files.select(F.lit(name), "_metadata.file_path", "length", F.unix_micros("modificationTime"))
+    def of_feeds(cls, feeds: Feeds, mart: Mart, job: str, *names: str, **lookups: Sequence[str]) -> Arrivals:
+        """Arrivals in some feeds, all of which must exist. Those given by keyword name the columns for `select`."""
+        feeds.require(*names, *lookups)
+        return cls(mart, job, {name: Source.of_feed(feeds, name, lookups.get(name, ())) for name in (*names, *lookups)})
 
     def __bool__(self) -> bool:
-        return self._present != self._seen
+        return bool(self._new or self.rewritten)
 
     @property
     def need_full_load(self) -> bool:
         """Whether the new files are not the whole change: nothing was loaded yet, or a loaded file was replaced."""
-        return not self._seen or not self._seen <= self._present
+        return self.is_first or bool(self.rewritten)
 
     def paths(self, name: str) -> list[str]:
         """A source's new files."""
-        return sorted(unquote(path) for source, path, *_ in self._present - self._seen if source == name)
+        return sorted(file.path for file in self._new if file.source == name)
 
     def rows(self, name: str) -> DataFrame:
         """The rows of a source's new files."""
-        (folder, whole), paths = self._sources[name], self.paths(name)
-        if not paths:
-            return whole.limit(0)
-        return self._spark.read.schema(whole.schema).option("basePath", folder).parquet(*paths).select(*whole.columns)
+        return read_files(self._sources[name].rows, self._sources[name].folder, self.paths(name))
+
+    def select(self, name: str, keys: KeySet) -> DataFrame:
+        """A source's rows, old and new, that have one of the keys, from only the files that may hold them."""
+        return keys.select(self._filters[name].narrow(self._sources[name].rows, keys.keys, keys.column))
 
     def commit(self) -> None:
         """Note that all listed files are taken in. Call it last, so that a stop repeats the work."""
-        if self:
-            self._table.replace(literal_table(self._spark, sorted(self._present), _FILES).coalesce(1))
+        if not self:
+            return
+        searched = [(self._filters[name], source.rows) for name, source in self._sources.items() if source.lookups]
+        side_by_side(self._spark, [partial(filters.update, rows) for filters, rows in searched])
+        new = literal_table(self._spark, self._new, _FILES).coalesce(1)
+        if self.rewritten:
+            self._table.replace(self._table.read().join(self._present, _FILE_KEY, "left_semi").unionByName(new))
+        else:
+            self._table.append(new)

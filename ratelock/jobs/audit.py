@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, Row
@@ -25,12 +25,18 @@ class GateFailure(RuntimeError):
 
 
 class AuditTrail:
-    """Appends the steps and gates of one run to the audit table as they finish."""
+    """Appends the steps and gates of one run to the audit table as they finish.
 
-    def __init__(self, mart: Mart, day: date) -> None:
-        self.run_id = uuid.uuid4().hex
+    A run that `is_resumed` under its old id starts its rows afresh, so that none is doubled or left stale.
+    """
+
+    def __init__(self, mart: Mart, day: date, run_id: str | None = None, is_resumed: bool = False) -> None:
+        self.run_id = run_id or uuid.uuid4().hex
         self._table = mart.table(tables.AUDIT)
         self._day = day
+        if is_resumed:
+            self._table.replace(self._table.read().where(F.col("run_id") != self.run_id))
+            self.step("resume", None, "an earlier attempt stopped")
 
     def step(self, name: str, row_count: int | None, notes: str | None = None, status: str = PASS) -> None:
         """Record one step."""
@@ -62,6 +68,18 @@ def check_run(mart: Mart, run_id: str | None = None) -> Row:
     return run
 
 
+def check_runs(mart: Mart, run_ids: Iterable[str]) -> None:
+    """Check every one of several runs, and only then raise for those that failed."""
+    failures = []
+    for run_id in run_ids:
+        try:
+            check_run(mart, run_id)
+        except GateFailure as failure:
+            failures.append(str(failure))
+    if failures:
+        raise GateFailure("; ".join(failures))
+
+
 def oldest(rows: DataFrame, moment: str) -> datetime | None:
     """The least value of a timestamp column, in UTC whatever this machine's zone."""
     text = rows.agg(F.min(moment).cast("string")).first()[0]

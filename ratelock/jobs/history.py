@@ -1,44 +1,92 @@
-"""A stored digest of the status history, which spares the nightly run the largest feed."""
+"""What spares the nightly run the feeds: a stored digest per lock, and the sums that the grid is fitted on.
+
+A night rebuilds the digest rows of the locks with new input, and appends only those. It takes those locks, and the ones
+that time alone may resolve, out of the sums as they stood last night and puts them back as they stand tonight.
+"""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratelock.functions.times import DateRange
 from ratelock.jobs.arrivals import Arrivals
+from ratelock.jobs.memo import Memo
 from ratelock.mart import tables
+from ratelock.mart.latest_rows import LatestRows
 from ratelock.mart.store import Mart
-from ratelock.operators.outcomes import DIGEST_COLUMNS, digest_history, lock_endings
+from ratelock.operators import digest
+from ratelock.operators.outcome_sums import added, outcome_sums
 from ratelock.operators.skew import KeySet
 from ratelock.sources.feeds import Feeds
 from ratelock.sources.files import materialize
 
+_HISTORY, _LOCKS, _FUNDINGS = _FEEDS = ("lock_status_hist", "rate_locks", "funded_loans")
+
+
+def _can_continue(last: dict, tonight: dict, arrivals: Arrivals) -> bool:
+    """A digest cannot get back the days that it has thinned, nor forget history that it has seen."""
+    if not last or arrivals.is_first or _HISTORY in arrivals.rewritten:
+        return False
+    seen, known = last["known_before"], tonight["known_before"]
+    return last["first_day"] <= tonight["first_day"] and (known is None or seen is not None and seen <= known)
+
+
+def _new_history(feeds: Feeds, arrivals: Arrivals, seen_before: str | None) -> DataFrame:
+    """The rows of new files, and those that the last night's cutoff held back."""
+    rows = arrivals.rows(_HISTORY)
+    if seen_before:
+        rows = rows.union(feeds.history.where(F.col("ingested_ts") >= datetime.fromisoformat(seen_before)))
+    return feeds.known(rows)
 
-def _candidates(feeds: Feeds, arrivals: Arrivals, digest: DataFrame, endings: DataFrame) -> DataFrame:
-    """The digest, the new files, and all history of the locks whose funding or expiry has moved."""
-    chosen_for = digest.select("lock_id", F.col("ending").alias("old_ending")).distinct()
-    compared = chosen_for.join(endings, "lock_id", "left")
-    moved = KeySet("lock_id", compared.where(~F.col("ending").eqNullSafe(F.col("old_ending"))))
-    rows = digest.select(*DIGEST_COLUMNS).union(arrivals.rows("lock_status_hist").select(*DIGEST_COLUMNS))
-    return materialize(
-        rows if moved.keys.isEmpty() else rows.union(moved.select(feeds.history.select(*DIGEST_COLUMNS)))
-    )
 
+def _with_new_terms(feeds: Feeds, arrivals: Arrivals, stored: LatestRows) -> list[DataFrame]:
+    if not arrivals.rewritten:
+        return [arrivals.rows(_LOCKS), arrivals.rows(_FUNDINGS)]
+    before = stored.read().select("lock_id", F.col("terms").alias("old_terms"))
+    compared = digest.lock_terms(feeds.locks, feeds.fundings).join(before, "lock_id", "full")
+    return [compared.where(~F.col("terms").eqNullSafe(F.col("old_terms")))]
 
-def refresh_digest(feeds: Feeds, mart: Mart, first_day: date) -> DataFrame:
-    """Update the digest and return it. It stands in for the history in any book or fit from `first_day` on.
 
-    Old files of the feed are filtered once, and not at all if no lock's funding or expiry has moved. A `first_day`
-    before the last run's, or a rewritten feed, builds the digest anew.
+def _redigested(
+    feeds: Feeds, arrivals: Arrivals, locks: KeySet, old: DataFrame, arrived: DataFrame, first_day: date
+) -> DataFrame:
+    terms = materialize(digest.lock_terms(arrivals.select(_LOCKS, locks), arrivals.select(_FUNDINGS, locks)))
+    reread = KeySet("lock_id", digest.needing_old_history(old, terms))
+    if not reread.keys.isEmpty():
+        arrived = arrived.union(feeds.known(arrivals.select(_HISTORY, reread)))
+    kept = digest.history_of(old)
+    return digest.digest_locks(terms, kept.union(arrived.select(*kept.columns)), first_day)
+
+
+def refresh_digest(feeds: Feeds, mart: Mart, days: DateRange) -> DataFrame:
+    """Bring the digest up to date for a night that restates `days`, and the sums to the last of them.
+
+    Returns the digest rows that those days' books can hold. A rewritten history, a range that starts before the last
+    one's, or a stop between the two tables builds both anew. A rewritten lock or funding feed is only compared.
     """
-    arrivals = Arrivals.of_feeds(feeds, mart, "history_digest", "lock_status_hist")
-    table, endings = mart.table(tables.HISTORY_DIGEST), lock_endings(feeds.locks, feeds.fundings)
-    if arrivals.need_full_load or not table.read().where(F.col("exact_from") > first_day).isEmpty():
-        history = feeds.history
+    arrivals = Arrivals.of_feeds(feeds, mart, "lock_digest", **dict.fromkeys(_FEEDS, ["lock_id"]))
+    stored, sums, memo = mart.table(tables.LOCK_DIGEST), mart.table(tables.OUTCOME_SUM), Memo(mart, "lock_digest")
+    known_before = feeds.known_before and feeds.known_before.isoformat()
+    last, tonight = memo.facts, {"first_day": str(days.first), "day": str(days.last), "known_before": known_before}
+
+    if _can_continue(last, tonight, arrivals):
+        arrived, last_day = _new_history(feeds, arrivals, last["known_before"]), date.fromisoformat(last["day"])
+        touched = KeySet("lock_id", arrived, *_with_new_terms(feeds, arrivals, stored))
+        old = materialize(stored.select(touched))
+        new = materialize(_redigested(feeds, arrivals, touched, old, arrived, days.first))
+        ageing = digest.unsettled(stored.read(), min(last_day, days.last)).join(touched.keys, "lock_id", "left_anti")
+        before = digest.outcomes_of(old.unionByName(ageing), [last_day]).withColumn("is_retracted", F.lit(True))
+        after = digest.outcomes_of(new.unionByName(ageing), [days.last]).withColumn("is_retracted", F.lit(False))
+        with memo.changing_to(**tonight):
+            sums.replace(added(sums.read(), outcome_sums(before.union(after), F.col("is_retracted"))))
+            stored.put(new, replacing=touched.keys)
     else:
-        history = _candidates(feeds, arrivals, table.read(), endings)
-    table.replace(digest_history(history, endings, first_day).withColumn("exact_from", F.lit(first_day)))
+        terms = materialize(digest.lock_terms(feeds.locks, feeds.fundings))
+        with memo.changing_to(**tonight):
+            stored.sync(digest.digest_locks(terms, feeds.history, days.first))
+            sums.replace(outcome_sums(digest.outcomes_of(stored.read(), [days.last])))
     arrivals.commit()
-    return table.read()
+    return digest.unsettled(stored.read(), days.first)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import astuple, dataclass
 from datetime import date, time
 from functools import cached_property
@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from ratelock.functions.times import PrintSchedule
 from ratelock.mart import tables
 from ratelock.mart.store import Mart
-from ratelock.operators import decisions, intraday
+from ratelock.operators import alerts, decisions, intraday
+from ratelock.operators.desk_plan import desk_plans
 from ratelock.operators.hedge import marked_lots_by_print
+from ratelock.operators.marks import marks_by_print
+from ratelock.operators.overlay import overlaid_positions
 from ratelock.settings import POLICY, PRINT_LIMITS, HedgePolicy, PrintLimits
 from ratelock.sources.feeds import Feeds
 from ratelock.sources.files import materialize
@@ -38,30 +41,41 @@ def store_policies(mart: Mart, policies: Mapping[date, HedgePolicy]) -> None:
 
 @dataclass
 class LiveDay:
-    """What follows from a day's book `spans`. Results that several others need are computed once.
+    """What follows from a day's stored `positions`, per print and coupon, and from its book.
 
-    A day that is not trusted recommends no tickets.
+    The book is valued only on demand. `all_spans` gives all of it, and `moved_spans` at least the locks that changed
+    today, which are all that the waterfall needs. A day that is not trusted recommends no tickets.
     """
 
     feeds: Feeds
     schedule: PrintSchedule
-    spans: DataFrame
+    positions: DataFrame
+    all_spans: Callable[[], DataFrame]
+    moved_spans: Callable[[], DataFrame]
     policy: HedgePolicy = POLICY
     limits: PrintLimits = PRINT_LIMITS
     is_trusted: bool = True
 
-    @cached_property
-    def positions(self) -> DataFrame:
-        """The position per print and coupon."""
-        lots = marked_lots_by_print(self.feeds.trades, self.feeds.marks, self.schedule)
-        return materialize(intraday.print_positions(self.spans, lots, self.schedule))
+    @classmethod
+    def replayed(
+        cls,
+        feeds: Feeds,
+        history: DataFrame,
+        schedule: PrintSchedule,
+        policy: HedgePolicy = POLICY,
+        limits: PrintLimits = PRINT_LIMITS,
+    ) -> LiveDay:
+        """A whole day worked out at once from its history, without a mart."""
+        spans = materialize(intraday.book_spans(feeds.locks, history, feeds.grids, schedule))
+        lots = marked_lots_by_print(feeds.trades, feeds.marks, schedule)
+        positions = materialize(intraday.print_positions(spans, lots, schedule))
+        return cls(feeds, schedule, positions, lambda: spans, lambda: spans, policy, limits)
 
     @cached_property
     def attribution(self) -> DataFrame:
         """Each print's waterfall since the print before and since the start of day."""
-        return materialize(
-            intraday.print_attribution(self.spans, self.positions, self.feeds.trades, self.schedule, self.limits)
-        )
+        spans, trades = self.moved_spans(), self.feeds.trades
+        return materialize(intraday.print_attribution(spans, self.positions, trades, self.schedule, self.limits))
 
     def status(self) -> DataFrame:
         """Each print's flash."""
@@ -74,6 +88,16 @@ class LiveDay:
         """Each print's draft tickets."""
         return decisions.draft_tickets(self.positions, self.attribution, self.policy)
 
+    def desk_plans(self) -> DataFrame:
+        """Each print's smallest set of lots that brings the whole desk within policy."""
+        return desk_plans(self.positions, marks_by_print(self.feeds.marks, self.schedule), self.policy)
+
+    def overlaid(self, minimums: Sequence[int]) -> DataFrame:
+        """Each print's position under the live funding rates known by then, for each minimum number of outcomes."""
+        changes = alerts.changes_by_print(self.feeds.events, self.schedule, self.schedule.day)
+        rates = alerts.overlay_by_print(changes, self.feeds.grids, self.schedule, min(minimums))
+        return overlaid_positions(self.positions, self.all_spans(), rates, self.schedule, minimums)
+
     def records(self) -> DataFrame:
         """Each print's decision record."""
         tickets = self.tickets().where(F.lit(self.is_trusted))

@@ -57,8 +57,7 @@ def _run_days(feeds: Feeds, mart: Mart, mornings: Sequence[tuple[date | None, da
     replaced = literal_table(mart.spark, [(day,) for _, day in mornings], "print_date date")
 
     def live_day(schedule: PrintSchedule) -> LiveDay:
-        spans = materialize(intraday.book_spans(feeds.locks, history, feeds.grids, schedule))
-        return LiveDay(feeds, schedule, spans, policy_in_force(mart, schedule.day))
+        return LiveDay.replayed(feeds, history, schedule, policy_in_force(mart, schedule.day))
 
     def store(table: Table, steps: Sequence) -> None:
         rows = side_by_side(mart.spark, steps)

@@ -2,25 +2,62 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratelock.functions.money import USD
 from ratelock.functions.nulls import or_zero
 from ratelock.functions.times import DateRange
 from ratelock.jobs.audit import AuditTrail
 from ratelock.jobs.history import refresh_digest
-from ratelock.jobs.pullthrough import fitted_grids, rebuild_grid
-from ratelock.jobs.snapshot import publish_positions, restate_snapshot
+from ratelock.jobs.pullthrough import fitted_grids, refit_from_sums
+from ratelock.jobs.snapshot import MERGE_ACTIONS, publish_positions, restate_snapshot
 from ratelock.mart import tables
 from ratelock.mart.store import Mart
 from ratelock.operators.book import daily_book
+from ratelock.operators.digest import history_of, locks_of
 from ratelock.operators.position import desk_position
-from ratelock.operators.quality import SNAPSHOT_STEP, run_gates, run_verdicts
+from ratelock.operators.quality import GATE_VOLUMES, SNAPSHOT_STEP, gate_counts, judge_figures, run_verdicts
+from ratelock.operators.tally import Tally
 from ratelock.operators.valuation import value_on, with_day_marks
 from ratelock.settings import GATES, MODEL, RESTATE_DAYS, GateLimits, PullThroughModel
 from ratelock.sources.feeds import Feeds
+from ratelock.sources.literals import literal_table
+
+NIGHTLY_FEEDS = ("rate_locks", "lock_status_hist", "funded_loans", "hedge_trades", "tba_marks")
+
+
+def _sum_on(day: date, name: str) -> Column:
+    return F.sum(F.when(F.col("as_of_date") == day, F.col(name)))
+
+
+def _restate_book(mart: Mart, book: DataFrame, days: DateRange, limits: GateLimits, audit: AuditTrail) -> dict:
+    """Merge the book into the snapshot, and return the last day's counts for the gates."""
+    action = F.col("merge_action")
+    counts = gate_counts((F.col("as_of_date") == days.last) & (action != "deleted"), limits)
+    tally = Tally(**counts, **{name: F.count_if(action == name) for name in MERGE_ACTIONS})
+    restate_snapshot(mart, book, days, tally)
+    found = tally.figures
+    notes = ", ".join(f"{found[name]} {name}" for name in MERGE_ACTIONS)
+    audit.step(SNAPSHOT_STEP, found["updated"] + found["inserted"], notes)
+    return {name: found[name] for name in counts}
+
+
+def _restate_positions(feeds: Feeds, mart: Mart, days: DateRange, audit: AuditTrail) -> dict:
+    """Replace the positions, and return the last day's volumes for the gates."""
+    day_before = days.last - timedelta(days=1)
+    previous = _sum_on(day_before, "locked_ptwlv")
+    volumes = {name: _sum_on(days.last, name) for name in GATE_VOLUMES} | {"previous_ptwlv": previous}
+    tally = Tally(n_rows=F.count("*"), **volumes)
+    publish_positions(feeds, mart, days, tally=tally)
+    found = tally.figures
+    audit.step("position", found.pop("n_rows"))
+    if day_before not in days:
+        frozen = mart.read(tables.POSITION).where(F.col("as_of_date") == day_before)
+        (found["previous_ptwlv"],) = frozen.agg(previous).first()
+    return found
 
 
 def run_nightly(
@@ -30,46 +67,35 @@ def run_nightly(
     restate_days: int = RESTATE_DAYS,
     model: PullThroughModel = MODEL,
     limits: GateLimits = GATES,
+    audit: AuditTrail | None = None,
 ) -> str:
     """Close a day and return the run's id, whose verdict `check_run` gives.
 
     The day and the `restate_days` before it are rebuilt on tonight's grid, which takes in history
     that arrived late. Older dates keep the pull-through that they were stored with. Every step
-    replaces what it writes, so a run that stopped is simply started again.
+    replaces what it writes, so a run that stopped is simply started again. The figures for the
+    audit and the gates are taken while the rows are written, and nothing is read back for them.
     """
-    feeds.require("rate_locks", "lock_status_hist", "funded_loans", "hedge_trades", "tba_marks")
+    feeds.require(*NIGHTLY_FEEDS)
     days = DateRange.ending(day, restate_days)
-    audit = AuditTrail(mart, day)
+    audit = audit or AuditTrail(mart, day)
     # Logged first, so that a run which dies early is the latest one, and fails for lack of gates.
     audit.step("start", None, f"restating from {days.first}")
 
-    history = refresh_digest(feeds, mart, days.first)
-    rebuild_grid(feeds, mart, day, model, history)
-    grid = fitted_grids(mart).where(F.col("as_of_date") == day)
-    audit.step("grid", grid.count())
-
-    book = value_on(daily_book(feeds.locks, history, days), grid, day, model)
-    actions = restate_snapshot(mart, with_day_marks(book, feeds.marks, days), days)
-    updated, inserted, deleted = actions.agg(
-        *[F.count_if(F.col("merge_action") == action) for action in ("updated", "inserted", "deleted")]
-    ).first()
-    audit.step(SNAPSHOT_STEP, updated + inserted, f"{updated} updated, {inserted} inserted, {deleted} deleted")
+    live = refresh_digest(feeds, mart, days)
+    audit.step("grid", refit_from_sums(mart, day, model))
 
-    publish_positions(feeds, mart, days)
-    audit.step("position", mart.read(tables.POSITION).where(days.covers("as_of_date")).count())
+    grid = fitted_grids(mart).where(F.col("as_of_date") == day)
+    book = value_on(daily_book(locks_of(live), history_of(live), days), grid, day, model)
+    counts = _restate_book(mart, with_day_marks(book, feeds.marks, days), days, limits, audit)
+    volumes = _restate_positions(feeds, mart, days, audit)
 
-    audit.gates(gates_for(mart, day, limits))
+    columns = ["as_of_date date", *[f"{name} bigint" for name in counts], *[f"{name} {USD}" for name in volumes]]
+    figures = literal_table(mart.spark, [(day, *counts.values(), *volumes.values())], ", ".join(columns))
+    audit.gates(judge_figures(figures, limits))
     return audit.run_id
 
 
-def gates_for(mart: Mart, day: date, limits: GateLimits = GATES) -> DataFrame:
-    """The gates on one stored day, which read that day and the one before."""
-    compared = DateRange.ending(day, 1)
-    book = mart.read(tables.LOCK_SNAPSHOT).where(compared.covers("as_of_date"))
-    position = mart.read(tables.POSITION).where(compared.covers("as_of_date"))
-    return run_gates(book, position, compared, limits).where(F.col("as_of_date") == day)
-
-
 def run_summary(mart: Mart, run_id: str, restated: DateRange) -> DataFrame:
     """The stored position per date, with its lock count, whether a run restated it, and its verdict."""
     desk = desk_position(mart.read(tables.POSITION))

@@ -15,8 +15,12 @@ from ratelock.mart import tables
 from ratelock.mart.store import Mart
 from ratelock.operators import challenger
 from ratelock.operators.events import concessions, event_changes
+from ratelock.operators.outcome_sums import grid_of_sums, slopes_of_sums
 from ratelock.operators.outcomes import resolved_locks, vintages, with_saves
 from ratelock.operators.pullthrough import channel_slopes, fit_grid, fit_grid_without_saves, for_scoring
+from ratelock.operators.survival import cumulative_incidence, lock_lifetimes
+from ratelock.operators.tally import Tally
+from ratelock.session import side_by_side
 from ratelock.settings import MODEL, PullThroughModel
 from ratelock.sources.feeds import Feeds
 from ratelock.sources.files import OwnFolder, materialize
@@ -44,17 +48,25 @@ def publish_slopes(mart: Mart, training: DataFrame) -> None:
     mart.table(tables.SLOPE).replace(channel_slopes(training))
 
 
-def rebuild_grid(
-    feeds: Feeds, mart: Mart, day: date, model: PullThroughModel = MODEL, history: DataFrame | None = None
-) -> None:
-    """Fit the day's grid and slopes, on the feed's history or a digest of it. Other days' grids stay."""
-    history = feeds.history if history is None else history
-    resolved = resolved_locks(feeds.locks, history, feeds.fundings, [day], model.lookback_months)
-    training = materialize(resolved.drop("lock_id"))
+def rebuild_grid(feeds: Feeds, mart: Mart, day: date, model: PullThroughModel = MODEL) -> None:
+    """Fit the day's grid and slopes on the feeds. Other days' grids stay."""
+    training = materialize(training_locks(feeds, day, model).drop("lock_id"))
     mart.table(tables.GRID).replace_dates(fit_grid(training, model), DateRange.ending(day))
     publish_slopes(mart, training)
 
 
+def refit_from_sums(mart: Mart, day: date, model: PullThroughModel = MODEL) -> int:
+    """Like `rebuild_grid`, from stored sums that stand at that day, reading no lock. Returns the number of cells."""
+    sums, tally = mart.read(tables.OUTCOME_SUM), Tally(n_cells=F.count("*"))
+    grid, slopes = mart.table(tables.GRID), mart.table(tables.SLOPE)
+    writes = [
+        lambda: grid.replace_dates(grid_of_sums(sums, day, model), DateRange.ending(day), tally=tally),
+        lambda: slopes.replace(slopes_of_sums(sums, day, model)),
+    ]
+    side_by_side(mart.spark, writes)
+    return tally.figures["n_cells"]
+
+
 def rebuild_grid_without_saves(feeds: Feeds, mart: Mart, day: date, model: PullThroughModel = MODEL) -> None:
     """Fit the day's grid for a book that will get no concessions, apart from the grid in use."""
     saved = with_saves(training_locks(feeds, day, model), concessions(event_changes(feeds.events)))
@@ -66,6 +78,12 @@ def publish_vintages(feeds: Feeds, mart: Mart, day: date) -> None:
     mart.table(tables.VINTAGE).replace(vintages(resolved_on(feeds, day)))
 
 
+def publish_survival(feeds: Feeds, mart: Mart, day: date) -> None:
+    """Replace the table of each vintage's funding and fallout by lock age, unfinished vintages included."""
+    lifetimes = lock_lifetimes(feeds.locks, feeds.history, feeds.fundings, day)
+    mart.table(tables.VINTAGE_SURVIVAL).replace(cumulative_incidence(lifetimes))
+
+
 @dataclass(frozen=True)
 class ChallengerReport:
     """Where the model was saved, and its held-out mean squared error beside the constant rate's."""

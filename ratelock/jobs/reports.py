@@ -106,6 +106,22 @@ class DeskReports:
         dimensions = self._dimensions("channel", "purpose")
         return reports.recent_vintages(self.mart.read(tables.VINTAGE), dimensions, self.report_date, months)
 
+    def survival(self, months: int = 3) -> DataFrame:
+        """The recent vintages' shares funded, fallen out and still open, by lock age."""
+        since = F.trunc(F.add_months(F.lit(self.report_date), -months), "month")
+        curves = self.mart.read(tables.VINTAGE_SURVIVAL).where(F.col("lock_month") >= since)
+        return curves.orderBy(*tables.VINTAGE_SURVIVAL.key)
+
+    def revisions(self, n_nights: int = 10) -> DataFrame:
+        """What each of the recent nights published for the dates that it restated."""
+        published = self.mart.read(tables.PUBLISHED_CLOSE)
+        recent = published.where(DateRange.ending(self._close, n_nights - 1).covers("run_day"))
+        return recent.orderBy("as_of_date", "run_day")
+
+    def borrowing_base(self) -> DataFrame:
+        """The lender's own cash on each credit line, the largest shortfall first."""
+        return self._recent(tables.BORROWING_BASE, 1).orderBy(F.desc("shortfall_usd"))
+
     def pricing_replay(self, n_days: int = 30) -> DataFrame:
         """The credit facts that priced the recent locks, beside today's."""
         records = lock_records(views.flat_eligibility(self.mart), self._dimensions(*DECODED))
@@ -122,6 +138,11 @@ class DeskReports:
         prints = self._today(tables.PRINT_POSITION)
         return reports.print_against_close(prints, self.mart.read(tables.POSITION), self._close)
 
+    def print_changes(self) -> DataFrame:
+        """The locks behind each move of the report date's coupon totals since the start of day, the latest first."""
+        changes = self.mart.read(tables.PRINT_CHANGE).where(PrintSchedule(self.report_date).covers_keys(since=1))
+        return changes.drop("print_key").orderBy(F.desc("print_ts"), "lock_id", "change_sign")
+
     def _today(self, table: Table) -> DataFrame:
         return self.mart.read(table).where(F.col("print_date") == self.report_date).orderBy(F.desc("print_ts"))
 

@@ -7,8 +7,10 @@ from datetime import date
 from ratelock.functions.times import DateRange, month_of
 from ratelock.mart import tables
 from ratelock.mart.store import Mart
-from ratelock.operators.warehouse import daily_balances, draw_carry, facility_versions
+from ratelock.operators.warehouse import borrowing_base, daily_balances, draw_carry, facility_versions
+from ratelock.settings import AGED_DAYS
 from ratelock.sources.feeds import Feeds
+from ratelock.sources.literals import date_spine
 
 
 def publish_draws(feeds: Feeds, mart: Mart, day: date) -> None:
@@ -26,3 +28,9 @@ def publish_balances(feeds: Feeds, mart: Mart, days: DateRange) -> None:
     """Replace each line's balances on `days`."""
     balances = daily_balances(feeds.draws, facility_versions(feeds.draws), days)
     mart.table(tables.LINE_BALANCE).replace_dates(balances, days)
+
+
+def publish_borrowing_base(feeds: Feeds, mart: Mart, days: DateRange, aged_days: int = AGED_DAYS) -> None:
+    """Replace each line's collateral, own cash, borrowing base and shortfall on `days`."""
+    base = borrowing_base(feeds.draws, feeds.fundings, facility_versions(feeds.draws), days, aged_days)
+    mart.table(tables.BORROWING_BASE).merge(base, replacing=date_spine(mart.spark, days))

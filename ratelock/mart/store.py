@@ -6,10 +6,12 @@ A table has one writer at a time. Every write can be repeated, so a stopped job
 from __future__ import annotations
 
 import hashlib
+import json
 import threading
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,32 +19,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from ratelock.functions.times import DateRange
-from ratelock.operators.skew import gather_by_date
+from ratelock.mart.key_filters import KeyFilters
+from ratelock.mart.latest_rows import LatestRows, compacted_part
+from ratelock.operators.skew import KeySet, gather_by_date, matching, unmatched
+from ratelock.operators.tally import Tally
 from ratelock.operators.timeline import latest
 from ratelock.session import prepare
 from ratelock.sources.feeds import MissingInputError
-from ratelock.sources.files import OwnFolder, children, exists, make_folder, materialize, qualified, scratch_folder
-
-# Tables that change by key, not by date, are partitioned into this many hash buckets. It is fixed for a mart's life.
-N_BUCKETS = 32
+from ratelock.sources.files import (
+    OwnFolder, children, exists, make_folder, materialize, qualified, read_text, scratch_folder, write_text
+)
 
 Partition = date | int
 
 
-def with_bucket(rows: DataFrame, key: str) -> DataFrame:
-    """Add the hash `bucket` of each row's key."""
-    return rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(N_BUCKETS)).cast("int"))
+@dataclass(frozen=True)
+class Layout:
+    """A mart's stored settings. Neither changes any result.
+
+    Tables that are rewritten by key have `n_buckets` hash buckets. Tables and feeds of over `min_filtered_bytes` get
+    Bloom filters of their keys.
+    """
+
+    n_buckets: int = 32
+    min_filtered_bytes: int = 16 * 2**20
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's definition. Columns declared `not null` are checked on every write."""
+    """A table's definition. Columns declared `not null` are checked on every write.
+
+    Rows are found by the string columns `lookups` without a scan, and files are sorted in `order`. A table that is kept
+    `by_changes` opens as `LatestRows`.
+    """
 
     namespace: str
     name: str
     columns: str
     key: tuple[str, ...] = ()
     partition: str | None = None
+    lookups: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
+    by_changes: bool = False
 
     def __post_init__(self) -> None:
         _require_identifier(self.name)
@@ -70,7 +88,7 @@ class Mart:
         self.name = name or f"mart_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
         _require_identifier(self.name)
         self._namespaces: set[str] = set()
-        self._tables: dict[Table, StoredTable] = {}
+        self._tables: dict[Table, StoredTable | LatestRows] = {}
         self._opening = threading.RLock()
 
     @classmethod
@@ -82,6 +100,25 @@ class Mart:
         """A path inside the mart."""
         return "/".join([self.location, *parts])
 
+    @cached_property
+    def layout(self) -> Layout:
+        """The stored settings, or the standard ones."""
+        path = self.path("layout.json")
+        return Layout(**json.loads(read_text(self.spark, path))) if exists(self.spark, path) else Layout()
+
+    def store_layout(self, layout: Layout) -> None:
+        """Fix the settings for the life of a mart that holds no tables yet."""
+        if layout == self.layout:
+            return
+        if layout.n_buckets < 1 or any(exists(self.spark, self.path(kind)) for kind in ("raw", "star")):
+            raise ValueError(f"The mart at {self.location} has the {self.layout} and cannot take the {layout}")
+        write_text(self.spark, self.path("layout.json"), json.dumps(asdict(layout)), overwrite=True)
+        self.layout = layout
+
+    def with_bucket(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add the hash `bucket` of each row's key."""
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(self.layout.n_buckets)).cast("int"))
+
     def namespace(self, kind: str) -> str:
         """The catalog name of a namespace, which is created if absent."""
         name = f"{self.name}_{kind}"
@@ -93,31 +130,37 @@ class Mart:
             self._namespaces.add(kind)
         return name
 
-    def _open(self, definition: Table) -> StoredTable:
+    def open(self, definition: Table) -> StoredTable | LatestRows:
+        """Register a table without touching its rows, as a reader may."""
         with self._opening:
             if definition not in self._tables:
-                self._tables[definition] = StoredTable(self, definition)
+                self._tables[definition] = (LatestRows if definition.by_changes else StoredTable)(self, definition)
             return self._tables[definition]
 
-    def table(self, definition: Table) -> StoredTable:
+    def table(self, definition: Table) -> StoredTable | LatestRows:
         """Open a table for writing: create it, add the columns it lacks, and finish a stopped rewrite."""
-        table = self._open(definition)
+        table = self.open(definition)
         table.finish_stopped_rewrite()
         return table
 
+    def working_table(self, name: str, columns: str, order: tuple[str, ...] = ()) -> StoredTable:
+        """Open for writing a raw table that serves one job's bookkeeping."""
+        return self.table(Table("raw", name, columns, order=order))
+
     def has(self, definition: Table) -> bool:
         """Whether a deploy or a job has created a table."""
-        return exists(self.spark, self.path(definition.namespace, definition.name))
+        stored = compacted_part(definition) if definition.by_changes else definition
+        return exists(self.spark, self.path(stored.namespace, stored.name))
 
     def read(self, definition: Table) -> DataFrame:
         """The rows of a table that a deploy or a job has created."""
         if not self.has(definition):
             raise MissingInputError(f"The mart at {self.location} has no table {definition.name}")
-        return self._open(definition).read()
+        return self.open(definition).read()
 
     def name_of(self, definition: Table) -> str:
         """A table's name in SQL."""
-        return self._open(definition).name
+        return self.open(definition).name
 
     def create_view(self, name: str, query: str) -> DataFrame:
         """Define or redefine a view for reports, and return its rows."""
@@ -126,19 +169,6 @@ class Mart:
         return self.spark.table(view)
 
 
-def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
-    """Refuse rows in which a key occurs twice."""
-    repeated = rows.groupBy(*key).count().where(F.col("count") > 1).drop("count").first()
-    if repeated:
-        raise ValueError(f"Rows repeat a key, for example {repeated.asDict()}")
-
-
-def _matching(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Semi or anti join in which a null key part equals null."""
-    renamed = others.select(*[F.col(name).alias(f"other_{name}") for name in key])
-    return rows.join(renamed, [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in key], how)
-
-
 class StoredTable:
     """An open table. A partitioned one has a folder per date or bucket, and writes touch only their own."""
 
@@ -150,6 +180,10 @@ class StoredTable:
         self.partition = definition.partition
         self._declared = StructType.fromDDL(definition.columns)
         self._pending = mart.path("pending", definition.namespace, definition.name)
+        # For steps of one application that run side by side and may each have rows for this table.
+        self.turn = threading.Lock()
+        self._order, self._lookups = definition.order, definition.lookups
+        self._filters = KeyFilters(mart, definition.name, self.path, definition.lookups)
         self._register()
 
     def _register(self) -> None:
@@ -188,6 +222,15 @@ class StoredTable:
         rows = self.spark.table(self.name)
         return rows.select(*dict.fromkeys([*self._declared.names, *rows.columns]))
 
+    def select(self, keys: KeySet, by: str | None = None) -> DataFrame:
+        """The rows that have one of the keys, in the same column or in `by`, from only the files that may hold them."""
+        return keys.select(self._filters.narrow(self.read(), keys.keys, by or keys.column), by)
+
+    def _near(self, stored: DataFrame, sought: DataFrame) -> DataFrame:
+        """Stored rows among which are all that match a row of `sought` in its columns."""
+        column = next((name for name in self._lookups if name in sought.columns), None)
+        return self._filters.narrow(stored, sought.select(column), column) if column else stored
+
     def partitions(self) -> set[Partition]:
         """The dates or buckets that have a folder, from the catalog."""
         parse = date.fromisoformat if self._declared[self.partition].dataType == DateType() else int
@@ -199,7 +242,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are."""
-        self._write(self._conform(rows), overwrite=False)
+        self._write(self.conform(rows), overwrite=False)
 
     def append_wider(self, rows: DataFrame) -> None:
         """Add rows together with whichever of their columns the table lacks."""
@@ -211,28 +254,32 @@ class StoredTable:
         if self.is_new():
             self.append(rows)
         else:
-            self._rewrite(self._conform(rows), self.partitions() if self.partition else ())
+            self._rewrite(self.conform(rows), self.partitions() if self.partition else ())
 
-    def replace_dates(self, rows: DataFrame, days: DateRange, gathered: bool = False) -> None:
+    def replace_dates(
+        self, rows: DataFrame, days: DateRange, gathered: bool = False, tally: Tally | None = None
+    ) -> None:
         """Make the rows the content of `days`, clearing those without rows and touching no other date.
 
-        Rows that are already `gathered` by date are written without another shuffle.
+        Rows that are already `gathered` by date are written without another shuffle. A `tally` sees the rows written.
         """
         outside = f"Rows for {self.name} lie outside {days.first} to {days.last}"
         checked = F.when(days.covers(self.partition), F.col(self.partition)).otherwise(F.raise_error(outside))
-        rows = self._conform(rows).withColumn(self.partition, checked)
-        self._publish(rows, [day for day in self.partitions() if day in days], gathered)
+        rows = self.conform(rows).withColumn(self.partition, checked)
+        self._publish(rows, [day for day in self.partitions() if day in days], gathered, tally)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet. A row's key must decide its partition."""
         if self.is_new():
             self.append(rows)
             return
-        rows, stored = self._conform(rows), self.read()
+        rows, stored = self.conform(rows), self.read()
         if self.partition:
             rows = materialize(rows)
             stored = stored.where(F.col(self.partition).isin(self._partitions_of(rows)))
-        missing = _matching(rows, stored, self.key, "left_anti")
+        else:
+            stored = self._near(stored, rows.select(*self.key))
+        missing = matching(rows, stored, self.key, "left_anti")
         if not missing.isEmpty():
             self._write(missing, overwrite=False)
 
@@ -245,13 +292,14 @@ class StoredTable:
         if self.is_new():
             self.append(rows)
             return
-        rows = materialize(self._conform(rows))
+        rows = materialize(self.conform(rows))
         stored, _ = self._narrowed(self.read(), rows, rows.select(*self.key))
-        rivals = _matching(stored, rows, self.key, "left_semi")
+        rivals = matching(stored, rows, self.key, "left_semi")
         winners = latest(rows.unionByName(rivals), self.key, newest) if newest else rows
-        changed = materialize(_matching(winners, rivals, rows.columns, "left_anti"))
+        changed = materialize(matching(winners, rivals, rows.columns, "left_anti"))
         if not changed.isEmpty():
-            self._merge_into(stored, changed, changed.select(*self.key))
+            places = dict.fromkeys(filter(None, (*self.key, self.partition)))
+            self._merge_into(stored, changed, matching(rivals, changed, self.key, "left_semi").select(*places))
 
     def merge(self, rows: DataFrame, replacing: DataFrame) -> None:
         """Delete the stored rows that match a row of `replacing` in its columns, and add `rows`."""
@@ -262,11 +310,11 @@ class StoredTable:
 
     def sync(self, rows: DataFrame) -> None:
         """Make the rows, one per key, the whole content, rewriting only the partitions in which they differ."""
-        rows, stored = materialize(self._conform(rows)), self.read()
-        new, gone = (
-            _matching(one, other, rows.columns, "left_anti") for one, other in ((rows, stored), (stored, rows))
-        )
-        if differing := self._partitions_of(new.unionByName(gone)):
+        if self.is_new():
+            self.append(rows)
+            return
+        rows = materialize(self.conform(rows))
+        if differing := self._partitions_of(unmatched(rows, self.read())):
             self._rewrite(rows.where(F.col(self.partition).isin(differing)), differing)
 
     def _narrowed(self, stored: DataFrame, rows: DataFrame, replacing: DataFrame) -> tuple[DataFrame, list[Partition]]:
@@ -277,15 +325,15 @@ class StoredTable:
         if not self.partition:
             return stored, []
         if self.partition not in replacing.columns:
-            replacing = _matching(stored, replacing, replacing.columns, "left_semi")
+            replacing = matching(self._near(stored, replacing), replacing, replacing.columns, "left_semi")
         touched = self._partitions_of(rows.select(self.partition).union(replacing.select(self.partition)))
         return stored.where(F.col(self.partition).isin(touched)), touched
 
     def _merge_into(self, stored: DataFrame, rows: DataFrame, replacing: DataFrame) -> None:
-        rows = self._conform(rows)
+        rows = self.conform(rows)
         stored, touched = self._narrowed(stored, rows, replacing)
         if touched or not self.partition:
-            self._rewrite(rows.unionByName(_matching(stored, replacing, replacing.columns, "left_anti")), touched)
+            self._rewrite(rows.unionByName(matching(stored, replacing, replacing.columns, "left_anti")), touched)
 
     def _rewrite(self, rows: DataFrame, touched: Collection[Partition]) -> None:
         """Overwrite with rows that may exist nowhere but in what they replace.
@@ -312,12 +360,14 @@ class StoredTable:
     def _saved_rows(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.spark.table(self.name).schema).parquet(f"{folder}/rows")
 
-    def _publish(self, rows: DataFrame, replaced: Collection[Partition], gathered: bool = False) -> None:
+    def _publish(
+        self, rows: DataFrame, replaced: Collection[Partition], gathered: bool = False, tally: Tally | None = None
+    ) -> None:
         """Overwrite. Spark skips a partition that gets no rows, so one whose old files survive is cleared after."""
         old_file_of = {
             value: next(children(self.spark, f"{self.path}/{self.partition}={value}"), None) for value in replaced
         }
-        self._write(rows, overwrite=True, gathered=gathered)
+        self._write(rows, overwrite=True, gathered=gathered, tally=tally)
         nothing = ", ".join(["NULL"] * (len(rows.columns) - 1))
         for value, old_file in old_file_of.items():
             if old_file and exists(self.spark, old_file):
@@ -325,16 +375,20 @@ class StoredTable:
                 self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nothing} WHERE false")
                 self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
 
-    def _write(self, rows: DataFrame, overwrite: bool, gathered: bool = False) -> None:
+    def _write(self, rows: DataFrame, overwrite: bool, gathered: bool = False, tally: Tally | None = None) -> None:
         if self.partition and not gathered:
             rows = gather_by_date(rows, self.partition)
-        rows.write.insertInto(self.name, overwrite)
+        if self._order:
+            rows = rows.sortWithinPartitions(*filter(None, (self.partition, *self._order)))
+        (tally.watch(rows) if tally else rows).write.insertInto(self.name, overwrite)
         self.spark.catalog.refreshTable(self.name)
+        if self._lookups:
+            self._filters.update(self.read())
 
     def _partitions_of(self, rows: DataFrame) -> list[Partition]:
         return [row[0] for row in rows.select(self.partition).distinct().collect()]
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
+    def conform(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's columns and types. Writing them fails on a null in a required column."""
         given = set(rows.columns)
         absent = [name for name in self._declared.names if name not in given]

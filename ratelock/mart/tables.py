@@ -8,8 +8,9 @@ from dataclasses import replace
 
 from ratelock.functions.money import POINTS, USD
 from ratelock.mart.store import Table
-from ratelock.operators.attribution import WATERFALL
+from ratelock.operators.attribution import PARTS, WATERFALL
 from ratelock.operators.position import BALANCES
+from ratelock.operators.print_changes import ENTRY_DOLLARS, TOTAL_DOLLARS
 from ratelock.operators.pullthrough import CELL_CODES
 from ratelock.operators.tape import EVENT_FIELDS, TAPE_FIELDS
 from ratelock.sources.feeds import SCHEMAS
@@ -54,7 +55,7 @@ LOCK_TAPE = Table("raw", "lock_tape", f"{TAPE_FIELDS}, file_name string, line_no
 TAPE_EVENT = Table(
     "raw", "tape_event", f"{EVENT_FIELDS}, application_id string, lock_date date, channel string", key=("event_id",)
 )
-SALE_ADVICE = Table("raw", "sale_advice", SCHEMAS["loan_sales"], key=("sale_id", "advice_ts"))
+SALE_ADVICE = Table("raw", "sale_advice", SCHEMAS["loan_sales"], key=("sale_id", "advice_ts"), lookups=("sale_id",))
 PRINT_HISTORY = Table(
     "raw",
     "print_history",
@@ -67,16 +68,25 @@ RETIRED_STATE = Table("raw", "retired_state", f"lock_id string not null, ingeste
 LIVE_STATE = Table(
     "raw",
     "live_state",
-    f"lock_id string not null, state struct<{_STATE}>, bucket int not null",
+    f"lock_id string not null, state struct<{_STATE}>",
     key=("lock_id",),
-    partition="bucket",
+    lookups=("lock_id",),
+    by_changes=True,
 )
-HISTORY_DIGEST = Table(
+LOCK_DIGEST = Table(
     "raw",
-    "history_digest",
-    f"""lock_id string not null, {_STATE}, days_to_expire int,
-    ending struct<fund_ts timestamp, expire_ts timestamp>, exact_from date not null""",
+    "lock_digest",
+    f"""lock_id string not null,
+    terms struct<status string, loan_id string, {_LOCK_CODES}, coupon_bucket string, hedge_coupon_bucket string,
+        {_all("timestamp", "lock_ts", "expire_ts", "fund_ts")}, original_upb {USD},
+        {_all(POINTS, "lock_net_price", "borrower_buy_price")}>,
+    states array<struct<{_STATE}, days_to_expire int>>, settled_on date not null, settled_month date not null""",
+    key=("lock_id",),
+    partition="settled_month",
+    lookups=("lock_id",),
+    by_changes=True,
 )
+ACCRUING_LOAN = Table("raw", "accruing_loan", "loan_id string not null", key=("loan_id",))
 EVENT_INDEX = Table(
     "raw", "event_index", "event_id string not null, print_date date not null, bucket int not null", partition="bucket"
 )
@@ -193,6 +203,22 @@ DESK_ATTRIBUTION = Table(
     hedge_offset_ratio double""",
     key=("as_of_date",),
 )
+NIGHT_OPENING = Table(
+    "raw",
+    "night_opening",
+    f"run_id string not null, as_of_date date not null, econ_before {USD}, run_day date not null",
+    key=("run_day", "as_of_date"),
+    partition="run_day",
+)
+PUBLISHED_CLOSE = Table(
+    "star",
+    "published_close",
+    f"""run_day date not null, as_of_date date not null, n_locks bigint,
+    {_all(USD, "locked_ptwlv", "econ_sod", "econ_eod", "econ_revision_usd", *PARTS, "pnl_residual", "net_desk_pnl")},
+    pt_coverage double, verdict string, run_id string not null""",
+    key=("run_day", "as_of_date"),
+    partition="run_day",
+)
 
 # A loan's life
 
@@ -210,6 +236,16 @@ LOCK_EVENT = Table(
     event_date date not null""",
     key=("event_id",),
     partition="event_date",
+    lookups=("event_id", "lock_id", "prior_lock_id"),
+)
+LOCK_CHAIN = Table(
+    "star",
+    "lock_chain",
+    """lock_id string not null, prior_lock_id string, event_id string, chain_id string, relock_depth int,
+    in_loop boolean not null, chain_key string not null, update_no bigint not null""",
+    key=("lock_id",),
+    lookups=("lock_id", "event_id", "chain_key"),
+    by_changes=True,
 )
 EVENT_FACT = Table(
     "star",
@@ -241,6 +277,7 @@ FUNDING = Table(
     funded_upb {USD}, note_rate decimal(8,5), {_all(POINTS, "lock_net_price", "borrower_buy_price")}""",
     key=("loan_id",),
     partition="fund_date",
+    lookups=("loan_id",),
 )
 DRAW = Table(
     "star",
@@ -259,6 +296,14 @@ LINE_BALANCE = Table(
     key=("as_of_date", "facility_code"),
     partition="as_of_date",
 )
+BORROWING_BASE = Table(
+    "star",
+    "fact_borrowing_base",
+    f"""as_of_date date not null, facility_code string not null, n_unknown bigint, advance_rate decimal(8,4),
+    {_all(USD, "outstanding", "collateral_upb", "own_cash_usd", "eligible_upb", "borrowing_base_usd")},
+    shortfall_usd {USD}""",
+    key=("as_of_date", "facility_code"),
+)
 QUOTE = Table(
     "star",
     "fact_quote",
@@ -277,6 +322,7 @@ SALE = Table(
     n_advices bigint, servicing_retained boolean""",
     key=("sale_id",),
     partition="sale_date",
+    lookups=("sale_id",),
 )
 GAIN_ON_SALE = Table(
     "star",
@@ -291,6 +337,7 @@ GAIN_ON_SALE = Table(
     {_all(POINTS, "planned_lo_comp_pts", "planned_orig_cost_pts")}""",
     key=("loan_id",),
     partition="sale_date",
+    lookups=("loan_id",),
 )
 VINTAGE = Table(
     "star",
@@ -300,6 +347,14 @@ VINTAGE = Table(
     {_all("double", "pt_count", "pt_vol", "fallout_rate", "wavg_locked_margin_pts", "avg_lock_to_fund_days")}""",
     key=("lock_month", "channel", "product", "purpose"),
 )
+VINTAGE_SURVIVAL = Table(
+    "star",
+    "fact_vintage_survival",
+    f"""lock_month date not null, {_LOCK_CODES}, age_days int not null,
+    {_all("bigint", "n_at_risk", "n_funded", "n_fallout", "n_censored")},
+    {_all("double", "still_open", "cum_funded", "cum_fallout")}""",
+    key=(*VINTAGE.key, "age_days"),
+)
 
 # The live day
 
@@ -309,9 +364,25 @@ CURRENT_BOOK = Table(
     f"""lock_id string not null, as_of_ts timestamp not null, loan_id string, {_LOCK_CODES}, coupon_bucket string,
     hedge_coupon_bucket string, status_asof string not null, rate_itm_bucket string, is_funded boolean,
     pt_forecast decimal(8,6), {_all(POINTS, "net_price_current", "lock_net_price", "borrower_buy_price")},
-    {_all(USD, "current_upb", "pt_weighted_upb", "econ_usd", "book_mtm_usd", "book_dv01_usd")}, bucket int not null""",
+    {_all(USD, "current_upb", "pt_weighted_upb", "econ_usd", "book_mtm_usd", "book_dv01_usd")}""",
     key=("lock_id",),
-    partition="bucket",
+    by_changes=True,
+)
+PRINT_CHANGE = Table(
+    "star",
+    "fact_print_change",
+    f"""print_ts timestamp not null, lock_id string not null, change_sign int not null, coupon_bucket string,
+    is_funded boolean, {_all(USD, *ENTRY_DOLLARS)}, print_no int not null, print_key bigint not null""",
+    key=("print_ts", "lock_id", "change_sign"),
+    partition="print_key",
+)
+PRINT_TOTAL = Table(
+    "star",
+    "fact_print_total",
+    f"""print_no int not null, coupon_bucket string, n_locks bigint, {_all(USD, *TOTAL_DOLLARS)},
+    print_date date not null""",
+    key=("print_date", "print_no", "coupon_bucket"),
+    partition="print_date",
 )
 PRINT_POSITION = Table(
     "star",
@@ -442,6 +513,14 @@ GRID_WITHOUT_SAVES = Table(
     key=GRID.key,
     partition="as_of_date",
 )
+OUTCOME_SUM = Table(
+    "ref",
+    "outcome_sum",
+    f"""resolve_date date not null, {_all("string", *CELL_CODES)}, {_all("bigint", "n_locks", "n_funded", "n_moves")},
+    {_all(USD, "locked_upb", "funded_upb")}, {_all("decimal(24,6)", "moves", "funded_moves")},
+    squared_moves decimal(36,12)""",
+    key=("resolve_date", *CELL_CODES),
+)
 SLOPE = Table(
     "ref",
     "pull_through_slope",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 from decimal import Decimal
 from functools import reduce
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from ratelock.functions.money import total, totals, usd
 from ratelock.functions.nulls import holds
 from ratelock.functions.times import PrintSchedule, start_of
-from ratelock.operators.events import EVENT_FIELDS, desk_leakage, event_changes, first_deliveries
+from ratelock.operators.events import EVENT_FIELDS, desk_leakage, event_changes, events_of_locks
 from ratelock.operators.intraday import first_print_of, unroll
 from ratelock.operators.pullthrough import live_overlay
 from ratelock.operators.skew import KeySet, lookup_join
@@ -37,17 +38,23 @@ def _stretches(events: DataFrame, links: DataFrame, schedule: PrintSchedule) ->
     return starts.select("lock_id", F.explode(F.transform("starts", stretch)).alias("stretch"))
 
 
-def changes_by_print(deliveries: DataFrame, schedule: PrintSchedule) -> DataFrame:
-    """This month's `event_changes` as they stood from `print_no` to `last_print_no`, on the events arrived by then.
+def _recent_locks(deliveries: DataFrame, since: date) -> KeySet:
+    """The locks with an event from a day on, found by a filter that Parquet applies, and those that they replace."""
+    recent = KeySet("lock_id", deliveries.where(F.col("event_ts") >= start_of(since)))
+    relocks = recent.select(deliveries.where(F.col("prior_lock_id").isNotNull()))
+    return KeySet("lock_id", recent.keys, relocks.select(F.col("prior_lock_id").alias("lock_id")))
+
+
+def changes_by_print(deliveries: DataFrame, schedule: PrintSchedule, since: date) -> DataFrame:
+    """The `event_changes` from a day on as they stood from `print_no` to `last_print_no`, on what had arrived by then.
 
     A lock's events are copied once per run of prints, under ids of their own, so that one pass works out all runs.
     A lock for which nothing arrives during the day has a single run.
     """
-    month_start = schedule.day.replace(day=1)
-    first = first_deliveries(deliveries, *EVENT_FIELDS, *_CODES)
+    first = events_of_locks(deliveries, _recent_locks(deliveries, since), *EVENT_FIELDS, *_CODES)
     arrived = first.withColumn("arrival", F.greatest(first_print_of("event_ts", schedule), F.lit(1)))
     events = materialize(arrived.where(F.col("arrival") <= schedule.last))
-    active = KeySet("lock_id", events.where(F.col("event_ts") >= start_of(month_start))).select(events)
+    active = KeySet("lock_id", events.where(F.col("event_ts") >= start_of(since))).select(events)
     links = materialize(active.select("lock_id", "prior_lock_id").dropna().distinct())
 
     # A replaced lock is also copied for its relock's runs, only to supply the values before the relock.
@@ -69,7 +76,7 @@ def changes_by_print(deliveries: DataFrame, schedule: PrintSchedule) -> DataFram
         .withColumns({name: F.concat(run, name) for name in ("event_id", "lock_id", "prior_lock_id")})
     )
     changes = event_changes(copied, *_CODES, "print_no", "last_print_no", "is_own")
-    return materialize(changes.where(F.col("is_own") & (F.col("event_date") >= month_start)))
+    return materialize(changes.where(F.col("is_own") & (F.col("event_date") >= since)))
 
 
 def _at_prints(rows: DataFrame, schedule: PrintSchedule) -> DataFrame:

@@ -11,12 +11,12 @@ from ratelock.codes import CLOSING_STATUSES, OPEN_STATUSES, SHOPPING_BUCKETS
 from ratelock.functions.money import POINTS, ratio, total, totals, usd
 from ratelock.functions.nulls import holds, or_zero
 from ratelock.functions.times import PrintSchedule, start_of
-from ratelock.operators.events import EVENT_ORDER, first_deliveries
+from ratelock.operators.events import EVENT_ORDER, events_closing_within
 from ratelock.operators.intraday import PRINT_WATERFALL, state_spans, unroll
 from ratelock.operators.marks import marks_by_print
 from ratelock.operators.position import coverage_breach, desk_position, dv01_breach
 from ratelock.operators.timeline import each_step
-from ratelock.settings import POLICY, PRINT_LIMITS, HedgePolicy, PrintLimits
+from ratelock.settings import CLOSING_HORIZON, POLICY, PRINT_LIMITS, HedgePolicy, PrintLimits
 
 _ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
@@ -151,7 +151,7 @@ def sheet_exposure(
 
 def _closings_due(deliveries: DataFrame, schedule: PrintSchedule, horizon: timedelta) -> DataFrame:
     values = ("status", "facility_code", "expected_fund_ts", "upb")
-    events = first_deliveries(deliveries, "lock_id", "event_ts", *values)
+    events = events_closing_within(deliveries, schedule.days, horizon, "event_ts", *values)
     closing = (
         state_spans(events, EVENT_ORDER, values, schedule)
         .select("print_no", "last_print_no", "state.*")
@@ -171,7 +171,7 @@ def line_headroom(
     fundings: DataFrame,
     deliveries: DataFrame,
     schedule: PrintSchedule,
-    horizon: timedelta = timedelta(hours=4),
+    horizon: timedelta = CLOSING_HORIZON,
 ) -> DataFrame:
     """At each print, every credit line's free capacity against the closings due on it soon.
 

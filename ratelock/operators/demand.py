@@ -27,7 +27,8 @@ def deciding_views(views: DataFrame) -> DataFrame:
 def lock_response(views: DataFrame, sheets: DataFrame, day: date) -> DataFrame:
     """Per channel, the share of applications that locked by the end of a day, and its rise per point of `edge`.
 
-    The edge is how much better than the rivals' the price was on the sheet in force at the deciding view.
+    The edge is how much better than the rivals' the price was on the sheet in force at the deciding view. The sum
+    of its squared deviations, `edge_squares`, says how well the slope is determined.
     """
     codes = F.when(F.col("channel").isNotNull() & F.col("product").isNotNull(), F.struct("channel", "product"))
     edge = (F.col("borrower_buy_price") - F.col("rival_buy_price")).cast("double")
@@ -44,5 +45,6 @@ def lock_response(views: DataFrame, sheets: DataFrame, day: date) -> DataFrame:
             F.count("edge").alias("n_priced"),
             F.avg("locked").alias("lock_rate"),
             slope.alias("lock_beta_per_point"),
+            F.regr_sxx("locked", "edge").alias("edge_squares"),
         )
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ratelock.functions.money import POINTS, points_to_usd, total, usd
 from ratelock.functions.nulls import holds, or_zero
-from ratelock.functions.times import month_of
-from ratelock.operators.skew import HOT_KEY_ROWS, OrderedScan, hot_keys, lookup_join, salted_join
+from ratelock.functions.times import DateRange, end_of, month_of, start_of
+from ratelock.operators.skew import HOT_KEY_ROWS, KeySet, OrderedScan, hot_keys, lookup_join, matching, salted_join
 from ratelock.operators.timeline import asof_join, earliest
 from ratelock.sources.files import materialize
 
@@ -43,13 +44,26 @@ def first_deliveries(deliveries: DataFrame, *columns: str) -> DataFrame:
     return earliest(deliveries.select("event_id", "ingested_ts", *columns), ["event_id"], ["ingested_ts"])
 
 
+def events_of_locks(deliveries: DataFrame, locks: KeySet, *columns: str) -> DataFrame:
+    """The `first_deliveries` of some locks. The log is only filtered, and just their events are shuffled."""
+    # An event's deliveries may name different locks, and only its first one counts.
+    rivals = KeySet("event_id", locks.select(deliveries)).select(deliveries)
+    return locks.select(first_deliveries(rivals, *dict.fromkeys(["lock_id", *columns])))
+
+
+def events_closing_within(deliveries: DataFrame, days: DateRange, horizon: timedelta, *columns: str) -> DataFrame:
+    """All events of the locks that were ever expected to fund within a horizon from some days."""
+    expected = F.col("expected_fund_ts").between(start_of(days.first), end_of(days.last) + horizon)
+    return events_of_locks(deliveries, KeySet("lock_id", deliveries.where(expected)), *columns)
+
+
 def as_deliveries(changes: DataFrame, *extra_columns: str) -> DataFrame:
     """Rows of `event_changes` as the deliveries that they were made from."""
     restored = changes.withColumnsRenamed({f"{stem}_after": name for name, stem in _TRACKED.items()})
     return restored.select("event_id", "ingested_ts", *EVENT_FIELDS, *extra_columns)
 
 
-def _parent_links(events: DataFrame) -> DataFrame:
+def parent_links(events: DataFrame) -> DataFrame:
     """Per relock, its earliest event that names the lock it replaces."""
     naming = events.where(F.col("prior_lock_id").isNotNull()).select("lock_id", *EVENT_ORDER, "prior_lock_id")
     return earliest(naming, ["lock_id"], EVENT_ORDER)
@@ -61,7 +75,7 @@ def _inherited_terms(events: DataFrame, hot: Sequence[str]) -> DataFrame:
     The relock is filed among that lock's events, ahead of any at the same instant, and looks back.
     Joining the two instead would pair every relock with every event of a busy lock.
     """
-    links = _parent_links(events)
+    links = parent_links(events)
     replaced = links.select(F.col("prior_lock_id").alias("lock_id")).distinct()
     terms = events.select("lock_id", "event_ts", "event_id", F.struct(*_TRACKED).alias("terms"))
     lookups = links.select(F.col("prior_lock_id").alias("lock_id"), "event_ts", F.col("lock_id").alias("relock_id"))
@@ -204,10 +218,27 @@ def _chain_roots(links: DataFrame) -> DataFrame:
         reach = materialize(reach.where("is_rooted").unionByName(advanced))
 
 
-def chain_ids(events: DataFrame) -> DataFrame:
-    """Per relock among distinct events, the first lock of its chain; null in a loop."""
-    chain_id = F.when(F.col("is_rooted"), F.col("ancestor")).alias("chain_id")
-    return _chain_roots(_parent_links(events)).select("lock_id", chain_id, F.lit(True).alias("is_relock"))
+def changed_chains(stored: DataFrame, links: DataFrame) -> DataFrame:
+    """Root the `links` of some whole chains, and return the rows that differ from those `stored` for these chains.
+
+    A row has a lock's link, its `chain_id` and `relock_depth`, which are null `in_loop`, and a `chain_key` that all
+    locks in loops share. A stored lock that has lost its link becomes its own root.
+    """
+    unlinked = stored.select("lock_id").join(links, "lock_id", "left_anti")
+    in_loop = holds(~F.col("is_rooted"))
+    chain_id = F.when(~in_loop, F.coalesce("ancestor", "lock_id"))
+    rows = (
+        links.join(_chain_roots(links), "lock_id")
+        .unionByName(unlinked, allowMissingColumns=True)
+        .select(
+            *links.columns,
+            chain_id.alias("chain_id"),
+            F.when(~in_loop, or_zero("steps")).cast("int").alias("relock_depth"),
+            in_loop.alias("in_loop"),
+            F.coalesce(chain_id, F.lit("")).alias("chain_key"),
+        )
+    )
+    return matching(rows, stored, rows.columns, "left_anti")
 
 
 def lock_chains(deliveries: DataFrame, locks: DataFrame) -> DataFrame:
@@ -218,7 +249,7 @@ def lock_chains(deliveries: DataFrame, locks: DataFrame) -> DataFrame:
     rooted = materialize(
         events.select("lock_id")
         .distinct()
-        .join(_chain_roots(_parent_links(events)), "lock_id", "left")
+        .join(_chain_roots(parent_links(events)), "lock_id", "left")
         .withColumn("root", F.coalesce("ancestor", "lock_id"))
     )
     chains = lookup_join(rooted, originals, "root", "left").select(

@@ -109,12 +109,16 @@ def print_spine(spark: SparkSession, schedule: PrintSchedule) -> DataFrame:
     )
 
 
+def positions_of_sides(book: DataFrame, hedge: DataFrame, schedule: PrintSchedule) -> DataFrame:
+    """The position from the sums of the book and of the lots, each per print and coupon."""
+    times = {"print_ts": schedule.time_of(F.col("print_no")), "prints_in_day": F.lit(schedule.last)}
+    return combine_sides(book, hedge, "print_no").withColumns(times).select("*", pt_coverage())
+
+
 def print_positions(spans: DataFrame, lots: DataFrame, schedule: PrintSchedule) -> DataFrame:
     """The position per print and coupon, quiet prints included."""
-    book = unroll(book_side(spans.where(in_book()), ["print_no", "last_print_no"]), schedule)
-    position = combine_sides(book, hedge_side(lots, ["print_no"]), "print_no").drop("wavg_locked_margin_pts")
-    times = {"print_ts": schedule.time_of(F.col("print_no")), "prints_in_day": F.lit(schedule.last)}
-    return position.withColumns(times).select("*", pt_coverage())
+    book = book_side(spans.where(in_book()), ["print_no", "last_print_no"]).drop("wavg_locked_margin_pts")
+    return positions_of_sides(unroll(book, schedule), hedge_side(lots, ["print_no"]), schedule)
 
 
 def _book_moves(spans: DataFrame, schedule: PrintSchedule) -> DataFrame:

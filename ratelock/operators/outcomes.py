@@ -13,41 +13,18 @@ from ratelock.functions.locks import locked_margin
 from ratelock.functions.money import ratio, total, weighted_mean
 from ratelock.functions.nulls import holds
 from ratelock.functions.times import end_of, month_of
-from ratelock.operators.book import CHANGE_ORDER, STATE_VALUES, status_as_of
+from ratelock.operators.book import CHANGE_ORDER, status_as_of
 from ratelock.operators.scoring import with_moneyness
-from ratelock.operators.skew import HOT_KEY_ROWS, hot_keys, lookup_join, salted_join
-from ratelock.sources.files import materialize
+from ratelock.operators.skew import HOT_KEY_ROWS, hot_keys, salted_join
 
 _DEFAULT_DAYS_TO_EXPIRE = 15
 
-DIGEST_COLUMNS = ("lock_id", *CHANGE_ORDER, *STATE_VALUES, "days_to_expire")
 
-
-def _with_first_funding(locks: DataFrame, fundings: DataFrame) -> DataFrame:
+def with_first_funding(locks: DataFrame, fundings: DataFrame) -> DataFrame:
+    """Add each lock's earliest `fund_ts`."""
     return locks.join(fundings.groupBy("lock_id").agg(F.min("fund_ts").alias("fund_ts")), "lock_id", "left")
 
 
-def lock_endings(locks: DataFrame, fundings: DataFrame) -> DataFrame:
-    """Per lock, the `ending`: the two moments at which it may resolve."""
-    return _with_first_funding(locks, fundings).select("lock_id", F.struct("fund_ts", "expire_ts").alias("ending"))
-
-
-def digest_history(history: DataFrame, endings: DataFrame, first_day: date) -> DataFrame:
-    """The history rows that a book or a fit dated `first_day` or later can use, with the `ending` assumed.
-
-    They are the last row and the last open row between any two of: the funding, the expiry and those days' ends.
-    """
-    moment, row = F.col("status_ts"), F.struct(*DIGEST_COLUMNS[1:])
-    cuts = [moment >= F.col("ending.fund_ts"), moment >= F.col("ending.expire_ts")]
-    kept = F.array(F.max(row), F.max(F.when(F.col("status").isin(*OPEN_STATUSES), row)))
-    return (
-        lookup_join(history.select(*DIGEST_COLUMNS), materialize(endings), "lock_id", "left")
-        .groupBy("lock_id", "ending", *cuts, F.greatest(F.to_date(moment), F.lit(first_day)))
-        .agg(F.array_distinct(F.array_compact(kept)).alias("kept"))
-        .select("lock_id", "ending", F.inline("kept"))
-    )
-
-
 def _milestones(history: DataFrame, endings: DataFrame, days: Sequence[date], hot_rows: int) -> DataFrame:
     """Per lock, the few history rows that can matter on any of `days`.
 
@@ -75,6 +52,10 @@ def _last_before(states: str, moment: Column) -> Column:
     return F.array_max(F.filter(states, lambda state: state["status_ts"] < moment))
 
 
+def _is_recent(moment: Column, day: Column, months: int | None) -> Column:
+    return F.lit(True) if months is None else F.to_date(moment) >= F.add_months(day, -months)
+
+
 def resolved_locks(
     locks: DataFrame,
     history: DataFrame,
@@ -89,24 +70,29 @@ def resolved_locks(
     only those that resolved so recently count. Its features are those of its last open state before
     it resolved. Nothing after a day leaks into that day's rows, and one pass serves all the days.
     """
+    may_be_recent = _is_recent(F.greatest("fund_ts", "expire_ts"), F.lit(min(days)), lookback_months)
+    terms = with_first_funding(locks, fundings).where(may_be_recent)
+    milestones = _milestones(history, terms.select("lock_id", "fund_ts", "expire_ts"), days, hot_rows)
+    return outcomes_on(terms.join(milestones.hint("merge"), "lock_id", "left"), days, lookback_months)
 
-    def is_recent(moment: Column, day: Column) -> Column:
-        return F.lit(True) if lookback_months is None else F.to_date(moment) >= F.add_months(day, -lookback_months)
 
-    terms = _with_first_funding(locks, fundings).where(is_recent(F.greatest("fund_ts", "expire_ts"), F.lit(min(days))))
-    milestones = _milestones(history, terms.select("lock_id", "fund_ts", "expire_ts"), days, hot_rows)
+def is_resolved(status: Column, cutoff: Column) -> Column:
+    """Whether a lock with its `fund_ts` had funded, expired or reached a final status before a cutoff."""
+    return holds(F.col("fund_ts") < cutoff) | (F.col("expire_ts") < cutoff) | status.isin(FUNDED, *TERMINAL_STATUSES)
+
 
+def outcomes_on(locks: DataFrame, days: Sequence[date], lookback_months: int | None = None) -> DataFrame:
+    """`resolved_locks` of lock rows that carry their `fund_ts` and the `states` and `open_states` that matter."""
     cutoff = F.col("cutoff")
     each_day = [F.struct(F.lit(day).alias("as_of_date"), F.lit(end_of(day)).alias("cutoff")) for day in days]
     is_funded = holds(F.col("fund_ts") < cutoff)
     status = status_as_of(_last_before("states", cutoff)["status"], F.col("states").isNotNull())
     resolved = (
-        terms.join(milestones.hint("merge"), "lock_id", "left")
-        .select("*", F.inline(F.array(*each_day)))
+        locks.select("*", F.inline(F.array(*each_day)))
         .where(F.col("lock_ts") < cutoff)
-        .where(is_funded | (F.col("expire_ts") < cutoff) | status.isin(FUNDED, *TERMINAL_STATUSES))
+        .where(is_resolved(status, cutoff))
         .withColumn("resolve_ts", F.when(is_funded, F.col("fund_ts")).otherwise(F.col("expire_ts")))
-        .where(is_recent(F.col("resolve_ts"), F.col("as_of_date")))
+        .where(_is_recent(F.col("resolve_ts"), F.col("as_of_date"), lookback_months))
         .withColumn("last_open", _last_before("open_states", F.least("resolve_ts", cutoff)))
         .withColumn("net_price_current", F.col("last_open.net_price_current"))
     )

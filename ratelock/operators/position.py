@@ -59,9 +59,10 @@ def combine_sides(book: DataFrame, hedge: DataFrame, key: str) -> DataFrame:
     """One row per key and coupon found on either side, with zeros for a side that is absent."""
     sides = book.unionByName(hedge, allowMissingColumns=True)
     sums = [name for name in (*BALANCES, "expected_lock_margin_usd") if name in sides.columns]
+    means = [F.max(name).alias(name) for name in ("wavg_locked_margin_pts",) if name in sides.columns]
     position = (
         sides.groupBy(key, "coupon_bucket")
-        .agg(*totals(*sums), F.max("wavg_locked_margin_pts").alias("wavg_locked_margin_pts"))
+        .agg(*totals(*sums), *means)
         .withColumn("hedgeable_upb", usd(F.col("locked_ptwlv") + F.col("hfs_upb")))
     )
     if "hedge_mtm_usd" not in sums:

@@ -38,6 +38,12 @@ def cell_rates(resolved: DataFrame, **extra_sums: Column) -> DataFrame:
         .groupBy("as_of_date", *CELL_CODES)
         .agg(*[value.alias(name) for name, value in sums.items()])
     )
+    return rolled_up(leaves)
+
+
+def rolled_up(leaves: DataFrame) -> DataFrame:
+    """Cells at every level, from leaves whose other columns are all sums."""
+    sums = leaves.drop("as_of_date", *CELL_CODES).columns
     codes_used = len(CELL_CODES) - sum(F.grouping(code) for code in CELL_CODES)
     level = F.coalesce(*[F.when(codes_used == depth, name) for name, depth in LEVELS.items()])
     sets = [["as_of_date", *CELL_CODES[:depth]] for depth in LEVELS.values()]
@@ -84,7 +90,12 @@ def _grid_rows(cells: DataFrame, **parents: Column) -> DataFrame:
 
 def fit_grid(resolved: DataFrame, model: PullThroughModel = MODEL) -> DataFrame:
     """One grid per `as_of_date`: shrunk leaves, and their parents as the fallback. Rates are unrounded."""
-    return _grid_rows(cell_rates(resolved), pt_parent=_parent_rate("pt_vol")).select(
+    return grid_of_cells(cell_rates(resolved), model)
+
+
+def grid_of_cells(cells: DataFrame, model: PullThroughModel = MODEL) -> DataFrame:
+    """The grids that follow from `cell_rates`."""
+    return _grid_rows(cells, pt_parent=_parent_rate("pt_vol")).select(
         "level_name",
         *CELL_CODES,
         "as_of_date",

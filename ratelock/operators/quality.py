@@ -14,6 +14,18 @@ from ratelock.sources.literals import date_spine
 PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
 GATE_PREFIX = "gate_"
 SNAPSHOT_STEP = "snapshot"
+GATE_VOLUMES = ("locked_ptwlv", "hfs_upb", "tba_short_upb")
+
+
+def gate_counts(counted: Column, limits: GateLimits = GATES) -> dict[str, Column]:
+    """The aggregates that the gates need of the `counted` rows of a book."""
+    conditions = {
+        "n_rows": F.lit(True),
+        "n_bad_upb": F.col("current_upb") <= 0,
+        "n_bad_pt": ~F.col("pt_forecast").between(limits.min_pull_through, 1),
+        "n_default": F.col("pt_source") == "default",
+    }
+    return {name: F.count_if(counted & condition) for name, condition in conditions.items()}
 
 
 def run_gates(book: DataFrame, shorts: DataFrame, days: DateRange, limits: GateLimits = GATES) -> DataFrame:
@@ -22,19 +34,25 @@ def run_gates(book: DataFrame, shorts: DataFrame, days: DateRange, limits: GateL
     `shorts` holds `tba_short_upb` by date. A day's change is measured against the day before, so the
     first of `days` has none. A figure that cannot be computed passes.
     """
-    counts = {
-        "n_rows": F.lit(True),
-        "n_bad_upb": F.col("current_upb") <= 0,
-        "n_bad_pt": ~F.col("pt_forecast").between(limits.min_pull_through, 1),
-        "n_default": F.col("pt_source") == "default",
-    }
+    counts = gate_counts(F.lit(True), limits)
     figures = (
         book.groupBy("as_of_date")
-        .agg(*book_volumes(), *[F.count_if(condition).alias(name) for name, condition in counts.items()])
+        .agg(*book_volumes(), *[count.alias(name) for name, count in counts.items()])
         .unionByName(shorts.select("as_of_date", "tba_short_upb"), allowMissingColumns=True)
         .groupBy("as_of_date")
-        .agg(*totals("locked_ptwlv", "hfs_upb", "tba_short_upb"), *[F.sum(name).alias(name) for name in counts])
+        .agg(*totals(*GATE_VOLUMES), *[F.sum(name).alias(name) for name in counts])
     )
+    every_day = (
+        date_spine(book.sparkSession, days)
+        .join(figures, "as_of_date", "left")
+        .fillna(0, list(counts))
+        .withColumn("previous_ptwlv", F.lag("locked_ptwlv").over(Window.orderBy("as_of_date")))
+    )
+    return judge_figures(every_day, limits)
+
+
+def judge_figures(figures: DataFrame, limits: GateLimits = GATES) -> DataFrame:
+    """The gates of each `as_of_date`, from its `gate_counts`, its `GATE_VOLUMES` and the `previous_ptwlv`."""
     default_share = ratio("n_default", "n_rows")
     shock = F.abs(ratio(F.col("locked_ptwlv") - F.col("previous_ptwlv"), "previous_ptwlv"))
     coverage = ratio("tba_short_upb", F.col("locked_ptwlv") + F.col("hfs_upb"))
@@ -54,13 +72,7 @@ def run_gates(book: DataFrame, shorts: DataFrame, days: DateRange, limits: GateL
         gate("ptwlv_shock", shock, shock > limits.max_ptwlv_shock),
         gate("coverage", coverage, ~coverage.between(limits.coverage_low, limits.coverage_high), WARN),
     )
-    return (
-        date_spine(book.sparkSession, days)
-        .join(figures, "as_of_date", "left")
-        .fillna(0, list(counts))
-        .withColumn("previous_ptwlv", F.lag("locked_ptwlv").over(Window.orderBy("as_of_date")))
-        .select("as_of_date", F.inline(gates))
-    )
+    return figures.select("as_of_date", F.inline(gates))
 
 
 def run_verdicts(audit: DataFrame) -> DataFrame:

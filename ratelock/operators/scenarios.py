@@ -105,10 +105,30 @@ def lock_run_rates(
             (F.sum("upb") / len(window)).cast("double").alias("daily_upb"),
             weighted_mean("margin", "upb").alias("margin_pts"),
             F.greatest(response, F.lit(0.0)).alias("volume_response"),
+            F.lit(0.0).alias("measured_share"),
         )
     )
 
 
+def with_measured_response(run_rates: DataFrame, responses: DataFrame, prior: VolumeResponse) -> DataFrame:
+    """Draw each channel's `volume_response` toward the one that its applications show against the rivals' prices.
+
+    `responses` is `lock_response`, whose slope over its lock rate is a rise in log volume. It is weighed by its
+    precision against the prior's doubt, and `measured_share` says how much of the result rests on it.
+    """
+    rate = F.col("lock_rate")
+    precision = or_zero(F.try_divide(F.col("edge_squares") * rate, 1 - rate))
+    share = precision * prior.spread**2 / (precision * prior.spread**2 + 1)
+    measured = or_zero(F.try_divide("lock_beta_per_point", rate))
+    blended = F.greatest(share * measured + (1 - share) * F.col("volume_response"), F.lit(0.0))
+    by_channel = responses.withColumnRenamed("channel", "measured_channel")
+    return (
+        run_rates.join(by_channel, F.col("channel").eqNullSafe(F.col("measured_channel")), "left")
+        .withColumns({"volume_response": blended, "measured_share": share})
+        .select(*run_rates.columns)
+    )
+
+
 def sheet_moves(
     book: DataFrame,
     run_rates: DataFrame,
@@ -138,7 +158,7 @@ def sheet_moves(
     sides = open_locks.unionByName(new_locks, allowMissingColumns=True)
     combined = sides.groupBy("sheet_move_pts", "channel").agg(
         *totals("open_upb", "ptwlv", "econ_usd"),
-        *[or_zero(F.max(name)).alias(name) for name in ("daily_upb", "volume_response")],
+        *[or_zero(F.max(name)).alias(name) for name in ("daily_upb", "volume_response", "measured_share")],
         F.max("margin_pts").alias("margin_pts"),
     )
     present_pt = F.max(F.when(move == 0, ratio("ptwlv", "open_upb"))).over(Window.partitionBy("channel"))
@@ -150,6 +170,7 @@ def sheet_moves(
         "sheet_move_pts",
         "channel",
         "volume_response",
+        "measured_share",
         usd(new_upb).alias("daily_lock_upb"),
         new_margin.alias("new_margin_pts"),
         usd(new_upb * new_pt * new_margin / 100).alias("daily_margin_usd"),

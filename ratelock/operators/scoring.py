@@ -35,6 +35,13 @@ def grid_date_on(grids: DataFrame, day: date) -> date | None:
     return grids.where(F.col("as_of_date") <= day).agg(F.max("as_of_date")).first()[0]
 
 
+def scoring_basis(grids: DataFrame, day: date, model: PullThroughModel = MODEL) -> str:
+    """A text that changes whenever a lock's score on a day can: the model, and the date and digest of its grid."""
+    digest = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28,0)")).alias("digest")
+    versions = grids.where(F.col("as_of_date") <= day).groupBy("as_of_date").agg(digest)
+    return f"{model} {versions.orderBy(F.desc('as_of_date')).first()}"
+
+
 def grid_calendar(grids: DataFrame, through: Column | date) -> DataFrame:
     """The `pt_grid_date` in force on each `as_of_date` from the first version on."""
     dates = grids.select("as_of_date").distinct().withColumn("pt_grid_date", F.col("as_of_date"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,11 +13,12 @@ from ratelock.functions.nulls import or_zero
 from ratelock.functions.times import DateRange
 from ratelock.operators.skew import lookup_join
 from ratelock.operators.timeline import carry_forward, each_step, latest, versions
+from ratelock.settings import AGED_DAYS
 
 FACILITY_TERMS = ("committed_capacity", "advance_rate", "spread_bps")
 
 _DAYS_PER_YEAR = 360
-_AGED_DAYS = 30
+_LINE_DAY = ["as_of_date", "facility_code"]
 
 
 def draw_carry(draws: DataFrame, fundings: DataFrame, day: date) -> DataFrame:
@@ -59,51 +61,86 @@ def facility_versions(draws: DataFrame) -> DataFrame:
     return versions(daily, "facility_code", FACILITY_TERMS)
 
 
-def daily_balances(draws: DataFrame, facilities: DataFrame, days: DateRange) -> DataFrame:
-    """Each line's outstanding, aged and free amounts on every day since its first draw.
+def terms_by_day(facilities: DataFrame, last: date, *terms: str) -> DataFrame:
+    """Some terms of each line on every day from its first version through `last`."""
+    starts = facilities.select(F.col("effective_from").alias("as_of_date"), "facility_code", *terms)
+    return carry_forward(starts, ["facility_code"], "as_of_date", last)
+
+
+def _outstanding_totals(
+    draws: DataFrame, days: DateRange, amounts: Mapping[str, Column], aged_amounts: Mapping[str, Column], aged_days: int
+) -> DataFrame:
+    """Per line and day since its first draw, sums over the outstanding draws and over those of them that are aged.
 
     A draw moves its line at most three times: when it funds, ages and is repaid. Those moves are
     summed per line and day, and the balances are their running totals; draws are never unrolled.
     """
-    funded, repaid, upb = F.col("fund_date"), F.col("repay_date"), F.col("draw_upb")
-    aged = funded + _AGED_DAYS
-    aged_upb = F.when(repaid.isNull() | (repaid > aged), upb)
+    funded, repaid = F.col("fund_date"), F.col("repay_date")
+    aged = funded + aged_days
+    aged_amounts = {name: F.when(repaid.isNull() | (repaid > aged), amount) for name, amount in aged_amounts.items()}
+    everything = {**amounts, **aged_amounts}
 
-    def move(on: Column, n_draws: int, outstanding: Column | None, aging: Column | None) -> Column:
-        amounts = [usd(F.lit(outstanding)).alias("outstanding"), usd(F.lit(aging)).alias("aging")]
-        return F.struct(on.alias("moved_on"), F.lit(n_draws).alias("n_draws"), *amounts)
+    def move(on: Column, moved: Mapping[str, Column]) -> Column:
+        return F.struct(on.alias("moved_on"), *[usd(F.lit(moved.get(name))).alias(name) for name in everything])
 
+    repayment = {name: -amount for name, amount in everything.items()}
     moves = F.array(
-        move(funded, 1, upb, None),
-        move(aged, 0, None, aged_upb),
-        move(F.when(repaid.isNotNull(), F.greatest(repaid, funded)), -1, -upb, -aged_upb),
+        move(funded, amounts),
+        move(aged, aged_amounts),
+        move(F.when(repaid.isNotNull(), F.greatest(repaid, funded)), repayment),
     )
-
-    def balance(name: str) -> Column:
-        return or_zero(F.sum(F.sum(name)).over(Window.partitionBy("facility_code").orderBy("as_of_date")))
-
+    so_far = Window.partitionBy("facility_code").orderBy("as_of_date")
     balances = (
         draws.select("facility_code", F.inline(moves))
         .where(F.col("moved_on") <= days.last)
         .withColumn("as_of_date", F.greatest("moved_on", F.lit(days.first)))
-        .groupBy("as_of_date", "facility_code")
-        .agg(
-            balance("n_draws").alias("n_draws"),
-            usd(balance("outstanding")).alias("outstanding"),
-            usd(balance("aging")).alias("aging_30plus_upb"),
-        )
+        .groupBy(*_LINE_DAY)
+        .agg(*[usd(or_zero(F.sum(F.sum(name)).over(so_far))).alias(name) for name in everything])
     )
-    capacities = facilities.select(F.col("effective_from").alias("as_of_date"), "facility_code", "committed_capacity")
-    key = ["as_of_date", "facility_code"]
+    return carry_forward(balances, ["facility_code"], "as_of_date", days.last)
+
+
+def daily_balances(draws: DataFrame, facilities: DataFrame, days: DateRange) -> DataFrame:
+    """Each line's outstanding, aged and free amounts on every day since its first draw."""
+    amounts = {"n_draws": F.lit(1), "outstanding": F.col("draw_upb")}
     return (
-        carry_forward(balances, ["facility_code"], "as_of_date", days.last)
-        .join(carry_forward(capacities, ["facility_code"], "as_of_date", days.last), key, "left")
+        _outstanding_totals(draws, days, amounts, {"aging_30plus_upb": F.col("draw_upb")}, AGED_DAYS)
+        .join(terms_by_day(facilities, days.last, "committed_capacity"), _LINE_DAY, "left")
         .select(
-            *key,
-            "n_draws",
+            *_LINE_DAY,
+            F.col("n_draws").cast("long"),
             "committed_capacity",
             "outstanding",
             usd(F.col("committed_capacity") - F.col("outstanding")).alias("available"),
             "aging_30plus_upb",
         )
     )
+
+
+def borrowing_base(
+    draws: DataFrame, fundings: DataFrame, facilities: DataFrame, days: DateRange, aged_days: int = AGED_DAYS
+) -> DataFrame:
+    """Per line and day: the lender's own cash in its loans, and how far the draws exceed what the bank advances.
+
+    A draw's collateral is its loan's funded balance, and own cash is the part of that which the draw did not cover.
+    The borrowing base is the day's advance rate on the collateral that is not aged. A draw without an amount or
+    without collateral is counted in `n_unknown` and supports nothing. Without terms, base and shortfall are null.
+    """
+    own_cash = F.col("funded_upb") - F.col("draw_upb")
+    collateral = F.when(own_cash.isNotNull(), F.col("funded_upb"))
+    amounts = {
+        "n_unknown": own_cash.isNull().cast("int"),
+        "outstanding": F.col("draw_upb"),
+        "collateral_upb": collateral,
+        "own_cash_usd": own_cash,
+    }
+    secured = lookup_join(draws, fundings.select("loan_id", "funded_upb").distinct(), "loan_id", "left")
+    base = usd(F.col("eligible_upb") * F.col("advance_rate"))
+    excess = F.col("outstanding") - base
+    return (
+        _outstanding_totals(secured, days, amounts, {"aged_upb": collateral}, max(aged_days, 0))
+        .withColumn("eligible_upb", usd(F.col("collateral_upb") - F.col("aged_upb")))
+        .join(terms_by_day(facilities, days.last, "advance_rate"), _LINE_DAY, "left")
+        .withColumn("n_unknown", F.col("n_unknown").cast("long"))
+        .withColumns({"borrowing_base_usd": base, "shortfall_usd": usd(F.when(excess < 0, 0).otherwise(excess))})
+    )

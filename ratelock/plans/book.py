@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from ratelock.functions.times import DateRange
+from ratelock.jobs.close import close_nights, run_time
 from ratelock.jobs.nightly import run_nightly, run_summary
 from ratelock.jobs.snapshot import backfill_snapshot, publish_positions
 from ratelock.mart import tables
@@ -21,7 +22,7 @@ from ratelock.operators.position import hedge_side
 from ratelock.operators.quality import run_gates
 from ratelock.operators.restatement import restatements
 from ratelock.operators.valuation import refine_durations, value_daily, with_day_marks
-from ratelock.plans.defaults import DURATIONS, HISTORY, LAST_CLOSE
+from ratelock.plans.defaults import DURATIONS, HISTORY, LAST_CLOSE, NIGHTS
 from ratelock.settings import RESTATE_DAYS
 from ratelock.sources.feeds import Feeds
 from ratelock.sources.literals import literal_table
@@ -94,6 +95,26 @@ def nightly_snapshot_job(
     return run_summary(mart, run_id, DateRange.ending(days.last, restate_days))
 
 
+def nightly_close_job(
+    spark: SparkSession,
+    folder: str,
+    *,
+    nights: Sequence[date] = NIGHTS,
+    first_day: date = HISTORY.first,
+    restate_days: int = RESTATE_DAYS,
+) -> DataFrame:
+    """What each of several nights published for the dates that it restated, and how far that revised them.
+
+    The mart starts with the days before the first night, as that night knew them.
+    """
+    feeds, mart = Feeds(spark, folder), Mart.scratch(spark)
+    before = DateRange(first_day, min(nights) - timedelta(days=1))
+    backfill_snapshot(feeds.as_known_before(run_time(min(nights))), mart, before)
+    publish_positions(feeds, mart, before)
+    close_nights(feeds, mart, nights, restate_days)
+    return mart.read(tables.PUBLISHED_CLOSE).drop("run_id")
+
+
 def restatement_audit(
     spark: SparkSession, folder: str, *, days: DateRange = HISTORY, restate_days: int = RESTATE_DAYS
 ) -> DataFrame:

@@ -4,13 +4,16 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 from ratelock.functions.times import DateRange, PrintSchedule
-from ratelock.settings import HedgePolicy
+from ratelock.settings import MIN_OVERLAY_OUTCOMES, HedgePolicy
 
 LAST_CLOSE = date(2026, 6, 30)
 LIVE_DAY = date(2026, 7, 1)
 HISTORY = DateRange(date(2025, 3, 1), LAST_CLOSE)
 PRINTS = PrintSchedule(LIVE_DAY)
 
+# The days that are closed one after the other.
+NIGHTS = (date(2026, 6, 28), date(2026, 6, 29), LAST_CLOSE)
+
 HOLIDAYS = (
     date(2025, 5, 26),
     date(2025, 7, 4),
@@ -31,6 +34,12 @@ POLICIES = {
 MARKET_DAYS = tuple(day for back in range(13, -1, -1) if (day := LIVE_DAY - timedelta(days=back)).weekday() < 5)
 DESK_POLICIES = {MARKET_DAYS[0]: HedgePolicy(), date(2026, 6, 29): HedgePolicy(max_ticket=5_000_000)}
 
+# Every weekday since the desk opened.
+WEEKDAYS = tuple(day for n in range(len(HISTORY) + 1) if (day := HISTORY.first + timedelta(days=n)).weekday() < 5)
+
+# The numbers of outcomes from which a cell's overlay is tried.
+OVERLAY_MINIMUMS = (1, MIN_OVERLAY_OUTCOMES)
+
 # Effective duration by product and coupon.
 DURATIONS = (
     ("CONV_30", "UMBS_30_5.5", Decimal("5.6")),

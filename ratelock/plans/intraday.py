@@ -13,17 +13,18 @@ from ratelock.jobs.live_day import LiveDay, log_decisions, policy_in_force, stor
 from ratelock.jobs.market_days import run_market_days
 from ratelock.mart import tables
 from ratelock.mart.store import Mart
-from ratelock.operators import decisions, intraday
+from ratelock.operators import decisions, intraday, placement
 from ratelock.operators.book import daily_book
 from ratelock.operators.hedge import marked_lots_at, marked_lots_by_print, open_lots_by_day, open_lots_by_print
 from ratelock.operators.position import coupon_position, hedge_side
 from ratelock.operators.reports import print_against_close
 from ratelock.operators.valuation import value_daily
 from ratelock.operators.warehouse import daily_balances, facility_versions
-from ratelock.plans.defaults import DESK_POLICIES, LAST_CLOSE, MARKET_DAYS, PRINTS
+from ratelock.plans.defaults import DESK_POLICIES, LAST_CLOSE, MARKET_DAYS, OVERLAY_MINIMUMS, PRINTS, WEEKDAYS
 from ratelock.settings import POLICY, PRINT_LIMITS, HedgePolicy, PrintLimits
 from ratelock.sources.feeds import Feeds
 from ratelock.sources.files import materialize
+from ratelock.streaming.change_log import ChangeLog
 from ratelock.streaming.current_book import keep_current_book
 from ratelock.streaming.event_log import log_events
 from ratelock.streaming.prints import run_prints
@@ -34,7 +35,7 @@ def _spans(feeds: Feeds, schedule: PrintSchedule) -> DataFrame:
 
 
 def _live_day(feeds: Feeds, schedule: PrintSchedule, policy: HedgePolicy, limits: PrintLimits) -> LiveDay:
-    return LiveDay(feeds, schedule, materialize(_spans(feeds, schedule)), policy, limits)
+    return LiveDay.replayed(feeds, feeds.history, schedule, policy, limits)
 
 
 def _prints_and_closes(feeds: Feeds, schedule: PrintSchedule, closes: DateRange) -> tuple[DataFrame, DataFrame]:
@@ -63,7 +64,7 @@ def stream_lock_now(spark: SparkSession, folder: str, *, last_close: date = LAST
     """The current book after the status stream is drained."""
     mart = Mart.scratch(spark)
     keep_current_book(Feeds(spark, folder), mart, last_close)
-    return mart.read(tables.CURRENT_BOOK).drop("bucket", "product", "purpose", "hedge_coupon_bucket", "lock_net_price")
+    return mart.read(tables.CURRENT_BOOK).drop("product", "purpose", "hedge_coupon_bucket", "lock_net_price")
 
 
 def intraday_print_job(spark: SparkSession, folder: str, *, schedule: PrintSchedule = PRINTS) -> DataFrame:
@@ -73,6 +74,13 @@ def intraday_print_job(spark: SparkSession, folder: str, *, schedule: PrintSched
     return mart.read(tables.PRINT_POSITION).drop("print_no", "prints_in_day", "print_date")
 
 
+def print_change_job(spark: SparkSession, folder: str, *, schedule: PrintSchedule = PRINTS) -> DataFrame:
+    """A day's signed log: at each print, the entry that a changed lock gives up and the one that it takes."""
+    log = ChangeLog(Feeds(spark, folder), Mart.scratch(spark), schedule)
+    log.advance()
+    return log.changes().drop("print_no", "print_key")
+
+
 def hedge_book_now(spark: SparkSession, folder: str, *, schedule: PrintSchedule = PRINTS) -> DataFrame:
     """The lots that are open at a day's last print, marked: the ones that a pair-off can close."""
     feeds = Feeds(spark, folder)
@@ -129,6 +137,20 @@ def hedge_rebalance(
     return _live_day(Feeds(spark, folder), schedule, policy, limits).tickets()
 
 
+def desk_rebalance(
+    spark: SparkSession, folder: str, *, schedule: PrintSchedule = PRINTS, policy: HedgePolicy = POLICY
+) -> DataFrame:
+    """At each print, each coupon's part of the fewest lots that bring the whole desk within both of its limits."""
+    return _live_day(Feeds(spark, folder), schedule, policy, PRINT_LIMITS).desk_plans()
+
+
+def overlay_coverage(
+    spark: SparkSession, folder: str, *, schedule: PrintSchedule = PRINTS, minimums: Sequence[int] = OVERLAY_MINIMUMS
+) -> DataFrame:
+    """Each print's weighted volume, rate sensitivity and coverage with the day's live funding rates applied."""
+    return _live_day(Feeds(spark, folder), schedule, POLICY, PRINT_LIMITS).overlaid(minimums)
+
+
 def decision_record(
     spark: SparkSession,
     folder: str,
@@ -184,3 +206,12 @@ def warehouse_headroom(spark: SparkSession, folder: str, *, schedule: PrintSched
     feeds = Feeds(spark, folder)
     balances = daily_balances(feeds.draws, facility_versions(feeds.draws), DateRange.ending(schedule.previous_day))
     return decisions.line_headroom(balances, feeds.fundings, feeds.events, schedule)
+
+
+def warehouse_placement(
+    spark: SparkSession, folder: str, *, days: Sequence[date] = WEEKDAYS, interval_minutes: int = 15
+) -> DataFrame:
+    """At each print of some days, the line that can fund each due closing: its own, the cheapest with room, or none."""
+    feeds = Feeds(spark, folder)
+    due = placement.closings_due(feeds.events, DateRange(min(days), max(days)), interval_minutes)
+    return placement.place_closings(due, placement.line_rooms(feeds.draws, feeds.fundings, days, interval_minutes))

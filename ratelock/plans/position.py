@@ -111,7 +111,7 @@ def what_if_coverage(
 def rate_sheet_response(spark: SparkSession, folder: str, *, day: date = LAST_CLOSE) -> DataFrame:
     """Per channel, how the share of applications that lock responds to the sheet's price against rivals."""
     feeds = Feeds(spark, folder)
-    return lock_response(feeds.sheet_views, feeds.sheets, day)
+    return lock_response(feeds.sheet_views, feeds.sheets, day).drop("edge_squares")
 
 
 def what_if_rate_sheet(
@@ -123,8 +123,14 @@ def what_if_rate_sheet(
     run_rate_days: int = 90,
     prior: VolumeResponse = VOLUME_RESPONSE,
 ) -> DataFrame:
-    """Each channel's lock volume, margin and fallout if the rate sheet were moved."""
+    """Each channel's lock volume, margin and fallout if the rate sheet were moved.
+
+    Volume follows the response measured on applications, as far as there are enough of them to tell it.
+    """
     feeds = Feeds(spark, folder)
     run_rates = scenarios.lock_run_rates(feeds.locks, feeds.marks, DateRange.ending(day, run_rate_days - 1), prior)
+    if feeds.has("sheet_views") and feeds.has("rate_sheets"):
+        measured = lock_response(feeds.sheet_views, feeds.sheets, day)
+        run_rates = scenarios.with_measured_response(run_rates, measured, prior)
     book = daily_book(feeds.locks, feeds.history, DateRange.ending(day))
     return scenarios.sheet_moves(book, run_rates, feeds.grids, day, moves)

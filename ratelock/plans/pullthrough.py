@@ -63,6 +63,13 @@ def vintage_l2f(spark: SparkSession, folder: str, *, day: date = LAST_CLOSE) ->
     return mart.read(tables.VINTAGE)
 
 
+def vintage_survival(spark: SparkSession, folder: str, *, day: date = LAST_CLOSE) -> DataFrame:
+    """Each vintage's stored shares funded, fallen out and still open by lock age. Open locks do not count as lost."""
+    mart = Mart.scratch(spark)
+    jobs.publish_survival(Feeds(spark, folder), mart, day)
+    return mart.read(tables.VINTAGE_SURVIVAL)
+
+
 def realized_l2f_report(
     spark: SparkSession, folder: str, *, report_date: date = LIVE_DAY, months: int = 12
 ) -> DataFrame:

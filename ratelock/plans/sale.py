@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratelock.functions.times import DateRange
 from ratelock.jobs.gains import gains_from, load_gains
-from ratelock.jobs.warehouse import publish_balances, publish_draws, publish_facility_terms
+from ratelock.jobs.warehouse import publish_balances, publish_borrowing_base, publish_draws, publish_facility_terms
 from ratelock.mart import tables, views
 from ratelock.mart.store import Mart
 from ratelock.operators import reports, sale
 from ratelock.operators.metrics import LOAN_DIMENSIONS, loan_metrics
 from ratelock.operators.warehouse import daily_balances, facility_versions
 from ratelock.plans.defaults import HISTORY, LAST_CLOSE, LIVE_DAY
+from ratelock.settings import AGED_DAYS
 from ratelock.sources.feeds import Feeds
 
 
@@ -44,6 +45,15 @@ def warehouse_balance_daily(spark: SparkSession, folder: str, *, days: DateRange
     return mart.read(tables.LINE_BALANCE)
 
 
+def warehouse_borrowing_base(
+    spark: SparkSession, folder: str, *, days: DateRange = HISTORY, aged_days: int = AGED_DAYS
+) -> DataFrame:
+    """Per credit line and day, as stored: the lender's own cash in loans, and the draws beyond the advance rate."""
+    mart = Mart.scratch(spark)
+    publish_borrowing_base(Feeds(spark, folder), mart, days, aged_days)
+    return mart.read(tables.BORROWING_BASE)
+
+
 def warehouse_utilization(spark: SparkSession, folder: str, *, day: date = LAST_CLOSE) -> DataFrame:
     """How full each credit line was on a day."""
     draws = Feeds(spark, folder).draws
@@ -115,6 +125,12 @@ def best_execution(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def best_execution_after_carry(spark: SparkSession, folder: str) -> DataFrame:
+    """Each loan's best route after warehouse interest, once with kept servicing at its value and once in cash alone."""
+    feeds = Feeds(spark, folder)
+    return sale.best_routes_after_carry(feeds.quotes, feeds.advices, feeds.fundings, feeds.draws)
+
+
 def route_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Per month and route, how often it was the best bid, what the misses cost, and how often it had no bid."""
     feeds = Feeds(spark, folder)

@@ -1,7 +1,8 @@
 -- uses: sold_loans
 SELECT loan_id, sale_date, channel,
     if(lock_date IS NULL, NULL, round(sold_upb * coalesce(planned_lo_comp_pts, 0) * 0.01, 2)) AS planned_lo_comp_usd,
-    if(lock_date IS NULL, NULL, round(sold_upb * coalesce(planned_orig_cost_pts, 0) * 0.01, 2)) AS planned_orig_cost_usd,
+    if(lock_date IS NULL, NULL, round(sold_upb * coalesce(planned_orig_cost_pts, 0) * 0.01, 2))
+        AS planned_orig_cost_usd,
     actual_lo_comp_usd, actual_orig_cost_usd,
     coalesce(planned_lo_comp_usd - actual_lo_comp_usd, 0) AS lo_comp_variance_usd,
     coalesce(planned_orig_cost_usd - actual_orig_cost_usd, 0) AS orig_cost_variance_usd,

@@ -96,3 +96,9 @@ LEAKAGE_BUDGET_BPS = Decimal(6)
 
 # Outcomes that a cell needs in one day before its live funding rate is offered as an overlay.
 MIN_OVERLAY_OUTCOMES = 3
+
+# A closing is due on its credit line from this long before it is expected to fund.
+CLOSING_HORIZON = timedelta(hours=4)
+
+# From this many days on a line, a loan is aged and no longer counts toward the borrowing base.
+AGED_DAYS = 30

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratelock.session import prepare
-from ratelock.sources.files import exists
+from ratelock.sources.files import exists, stored_bytes
 
 CATALOG_PREFIX = "catalog:"
 
@@ -94,7 +97,6 @@ class Feeds:
     """
 
     locks = _feed("rate_locks", "The loan system's current row per lock.")
-    history = _feed("lock_status_hist", "Every change and repricing of a lock; rows may repeat.")
     events = _feed("lock_events", "The lock desk's log, one row per delivery of an event.")
     fundings = _feed("funded_loans", "Funded loans; rows may repeat.")
     draws = _feed("warehouse_draws", "One row per draw on a credit line.")
@@ -109,23 +111,45 @@ class Feeds:
     sheet_views = _feed("sheet_views", "Every pricing of an application on a sheet; rows may repeat.")
     costs = _feed("loan_costs", "The cost ledger's postings to loans; rows may repeat.")
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, known_before: datetime | None = None) -> None:
         self.spark = prepare(spark)
+        self.known_before = known_before and known_before.astimezone(UTC)
         self.folder = str(folder).rstrip("/")
         self._in_catalog = self.folder.startswith(CATALOG_PREFIX)
 
+    def as_known_before(self, moment: datetime) -> Feeds:
+        """These feeds without the history that arrived from a moment on, as a run at that moment saw them."""
+        return Feeds(self.spark, self.folder, moment)
+
+    def known(self, history: DataFrame) -> DataFrame:
+        """Those of some history rows that had arrived."""
+        return history.where(F.col("ingested_ts") < self.known_before) if self.known_before else history
+
+    @property
+    def history(self) -> DataFrame:
+        """Every change and repricing of a lock; rows may repeat."""
+        return self.known(self.read("lock_status_hist"))
+
     def _table(self, name: str) -> str:
         return f"{self.folder.removeprefix(CATALOG_PREFIX)}.{name}"
 
-    def path(self, name: str) -> str:
-        """Where a feed's Parquet files lie. A view or a table of another format has none, and is refused."""
+    def _parquet_location(self, name: str) -> str | None:
         if not self._in_catalog:
             return f"{self.folder}/{name}.parquet"
         described = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", {"table": self._table(name)})
         facts = {row.col_name: row.data_type for row in described.collect()}
-        if facts.get("Provider", "").lower() != "parquet":
-            raise ValueError(f"{self._table(name)} must be a Parquet table for a job that follows its files")
-        return facts["Location"]
+        return facts["Location"] if facts.get("Provider", "").lower() == "parquet" else None
+
+    def path(self, name: str) -> str:
+        """Where a feed's Parquet files lie. A view or a table of another format has none, and is refused."""
+        if location := self._parquet_location(name):
+            return location
+        raise ValueError(f"{self._table(name)} must be a Parquet table for a job that follows its files")
+
+    def stored_bytes(self, name: str) -> int:
+        """The size of a feed's Parquet files; 0 for a view or a table of another format."""
+        location = self._parquet_location(name)
+        return stored_bytes(self.spark, location) if location else 0
 
     def has(self, name: str) -> bool:
         """Whether a feed is there."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelock.mart import tables
-from ratelock.mart.store import Mart, StoredTable, with_bucket
+from ratelock.mart.store import Mart, StoredTable
 from ratelock.operators.intraday import assign_prints, print_flows
 from ratelock.sources.feeds import Feeds
 from ratelock.sources.files import materialize
@@ -60,10 +60,10 @@ def log_events(
     """Append arriving events to the print log, each once, and recount the flows of the days touched."""
     log, index, flows = map(mart.table, (tables.PRINT_EVENT, tables.EVENT_INDEX, tables.PRINT_FLOW))
     if index.is_new() and not log.is_new():
-        index.append(with_bucket(log.read(), "event_id"))
+        index.append(mart.with_bucket(log.read(), "event_id"))
 
     def store_batch(deliveries: DataFrame) -> None:
-        events = materialize(with_bucket(assign_prints(deliveries), "event_id"))
+        events = materialize(mart.with_bucket(assign_prints(deliveries), "event_id"))
         dates = _index_batch(index, events)
         _log_batch(log, events, dates)
         if count_flows and dates:

@@ -13,81 +13,39 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelock.codes import BOOK_STATUSES
-from ratelock.functions.times import PrintSchedule, start_of
-from ratelock.jobs.audit import oldest
+from ratelock.functions.times import PrintSchedule
 from ratelock.jobs.live_day import LiveDay, policy_in_force
 from ratelock.mart import tables
 from ratelock.mart.store import Mart, StoredTable
-from ratelock.operators import intraday
+from ratelock.operators.hedge import marked_lots_by_print
+from ratelock.operators.intraday import positions_of_sides
+from ratelock.operators.position import hedge_side
 from ratelock.operators.skew import KeySet
 from ratelock.session import side_by_side
 from ratelock.settings import MODEL, PullThroughModel
 from ratelock.sources.feeds import Feeds
 from ratelock.sources.files import materialize
+from ratelock.streaming.change_log import ChangeLog
 from ratelock.streaming.current_book import keep_current_book
-from ratelock.streaming.runner import run_stream
 
 logger = logging.getLogger(__name__)
 
 
-def _open_day(history: StoredTable, retired: StoredTable, previous: DataFrame, schedule: PrintSchedule) -> None:
-    """Start a day from the one before, thinned to a row per lock. Locks that left the book are set aside for good."""
-    carried = materialize(intraday.thin_history(previous, schedule))
-    has_left = (intraday.first_print_of("status_ts", schedule) == 0) & ~F.col("status").isin(*BOOK_STATUSES)
-    retired.append(carried.where(has_left))
-    history.replace_dates(carried.where(~has_left).withColumn("print_date", F.lit(schedule.day)), schedule.days)
-
-
-def _with_retired_rivals(changes: DataFrame, retired: StoredTable, schedule: PrintSchedule) -> DataFrame:
-    """Add the set-aside states that outrank a late row, so that it revives no lock. Only recent files can have one."""
-    if retired.is_new():
-        return changes
-    changes = materialize(changes)
-    late = changes.where(F.col("status_ts") <= start_of(schedule.day))
-    since = oldest(late, "status_ts")
-    if since is None:
-        return changes
-    return changes.unionByName(KeySet("lock_id", late).select(retired.read().where(F.col("status_ts") >= since)))
-
-
-def _take_in_changes(feeds: Feeds, mart: Mart, schedule: PrintSchedule, files_per_batch: int | None) -> DataFrame:
-    """Add what has arrived to the day's thinned history, and return that history.
-
-    After a mart's first day, that is the opening book and the day's own changes. A batch that is stored twice
-    repeats rows, which changes nothing.
-    """
-    history, retired = mart.table(tables.PRINT_HISTORY), mart.table(tables.RETIRED_STATE)
-
-    def keep(changes: DataFrame) -> None:
-        thinned = _with_retired_rivals(intraday.thin_history(changes, schedule), retired, schedule)
-        history.append(thinned.withColumn("print_date", F.lit(schedule.day)))
-
-    stored = history.partitions()
-    latest_day = max(stored, default=schedule.day)
-    if latest_day < schedule.day:
-        _open_day(history, retired, history.read().where(F.col("print_date") == latest_day), schedule)
-    if latest_day <= schedule.day:
-        run_stream(feeds.stream("lock_status_hist", files_per_batch), mart, "prints", keep)
-    elif schedule.day not in stored:
-        raise ValueError(f"The stream has moved on to {latest_day}; {schedule.day} was never printed here")
-    return history.read().where(F.col("print_date") == schedule.day)
-
-
-def _write_prints(table: StoredTable, positions: DataFrame, schedule: PrintSchedule, due: int) -> None:
-    """Append the due prints that are not stored. Restate the day only if a stored one no longer holds."""
-    stored = table.read().where(F.col("print_date") == schedule.day)
+def _write_prints(table: StoredTable, positions: DataFrame, schedule: PrintSchedule) -> DataFrame:
+    """Append the prints that are not stored, and return the day's. Restate it only if a stored one no longer holds."""
+    is_today = F.col("print_date") == schedule.day
+    stored = table.read().where(is_today)
     prints = positions.withColumn("print_date", F.lit(schedule.day)).select(*stored.columns)
-    written = stored.agg(F.max("print_no")).first()[0]
-    if written is None:
-        table.replace_dates(prints.where(F.col("print_no") <= due), schedule.days)
-        return
+    written = stored.agg(F.max("print_no")).first()[0] if schedule.day in table.partitions() else None
     reprinted = prints.where(F.col("print_no") <= written)
-    if stored.subtract(reprinted).union(reprinted.subtract(stored)).isEmpty():
-        table.append(prints.where(F.col("print_no").between(written + 1, due)))
+    if written is None:
+        table.replace_dates(prints, schedule.days)
+    elif stored.subtract(reprinted).union(reprinted.subtract(stored)).isEmpty():
+        table.append(prints.where(F.col("print_no") > written))
     else:
         logger.warning("Input dated before a stored print has changed; restating the prints of %s", schedule.day)
-        table.replace_dates(prints.where(F.col("print_no") <= max(due, written)), schedule.days)
+        table.replace_dates(prints, schedule.days)
+    return table.read().where(is_today).drop("print_date")
 
 
 def run_prints(
@@ -100,19 +58,30 @@ def run_prints(
     files_per_batch: int | None = None,
     with_book: bool = True,
 ) -> LiveDay:
-    """Write the prints that are due by the time of day `through`, and return the day under the policy in force.
+    """Write the prints that are due by the time of day `through`, and return the day so far under the policy in force.
 
+    The book's side comes from the change log's totals, so a print values only the locks that changed.
     `with_book` also drains the current book's own stream. Turn it off while that stream runs by itself.
     """
     feeds.require("rate_locks", "lock_status_hist", "hedge_trades", "tba_marks")
-    grids = feeds.grids if grids is None else grids
-
-    def print_day() -> LiveDay:
-        history = _take_in_changes(feeds, mart, schedule, files_per_batch)
-        spans = materialize(intraday.book_spans(feeds.locks, history, grids, schedule, model))
-        day = LiveDay(feeds, schedule, spans, policy_in_force(mart, schedule.day))
-        _write_prints(mart.table(tables.PRINT_POSITION), day.positions, schedule, schedule.due_by(through))
-        return day
 
-    keep_book = partial(keep_current_book, feeds, mart, schedule.previous_day, grids, model, files_per_batch)
-    return side_by_side(mart.spark, [print_day, keep_book] if with_book else [print_day])[0]
+    def log_changes() -> tuple[ChangeLog, int]:
+        log = ChangeLog(feeds, mart, schedule, grids, model, files_per_batch)
+        return log, log.advance(through)
+
+    def mark_lots() -> DataFrame:
+        return materialize(hedge_side(marked_lots_by_print(feeds.trades, feeds.marks, schedule), ["print_no"]))
+
+    steps = [log_changes, mark_lots]
+    if with_book:
+        steps.append(partial(keep_current_book, feeds, mart, schedule.previous_day, grids, model, files_per_batch))
+    (log, last), hedge, *_ = side_by_side(mart.spark, steps)
+    positions = positions_of_sides(log.totals(), hedge.where(F.col("print_no") <= last), schedule)
+    return LiveDay(
+        feeds,
+        schedule,
+        _write_prints(mart.table(tables.PRINT_POSITION), positions, schedule),
+        all_spans=log.spans,
+        moved_spans=lambda: log.spans(KeySet("lock_id", log.history_after(0))),
+        policy=policy_in_force(mart, schedule.day),
+    )

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from ratelock import Feeds, Mart, build_session
+from ratelock.mart.store import Layout
 from tests.made_up import awkward_feeds, write_feeds
 
 
@@ -55,6 +56,13 @@ def mart(spark, tmp_path) -> Mart:
     return Mart(spark, str(tmp_path / "mart"))
 
 
+@pytest.fixture
+def filtered_mart(mart) -> Mart:
+    """This test's mart, keeping key filters however small its tables are."""
+    mart.store_layout(Layout(min_filtered_bytes=0))
+    return mart
+
+
 @pytest.fixture
 def reopen(spark, mart):
     """Opens this test's mart as a new process would: from its files, under names new to the catalog."""

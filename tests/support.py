@@ -6,13 +6,17 @@ import contextlib
 import io
 import itertools
 import math
+import os
 from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, Row
 
+from ratelock.plans.sql import statements
 from ratelock.sources.feeds import SCHEMAS
 
 
@@ -57,6 +61,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
 
 
+def assert_as_sql_gives(stored: DataFrame, name: str, folder: str) -> None:
+    """Stored rows equal those of a SQL statement over some feeds, in that statement's columns."""
+    with duckdb_over(folder) as db:
+        expected = db.sql(statements()[name]).to_arrow_table()
+    assert_same_rows(stored.select(*expected.column_names), expected)
+
+
 def rows_by(rows: DataFrame, *key: str) -> dict:
     """The rows by their key, which must be unique."""
     collected = rows.collect()
@@ -101,6 +112,34 @@ def written_plans():
         yield plans
 
 
+def data_files(*folders: str) -> set[Path]:
+    """The Parquet files below some local folders."""
+    roots = [Path(unquote(urlsplit(folder).path)) for folder in folders]
+    return {path for root in roots for path in root.rglob("*.parquet") if path.is_file()}
+
+
+def rows_in(files: set[Path]) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in files)
+
+
+@contextlib.contextmanager
+def unreadable(files: set[Path]):
+    """Blank out files for the length of a block, keeping their size and time, so that opening one fails the test."""
+    saved = {path: (path.read_bytes(), path.stat()) for path in files}
+
+    def fill(blank: bool) -> None:
+        for path, (content, status) in saved.items():
+            path.write_bytes(bytes(len(content)) if blank else content)
+            os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    fill(blank=True)
+    try:
+        yield
+        assert all(path.exists() for path in files)
+    finally:
+        fill(blank=False)
+
+
 @contextlib.contextmanager
 def setting(spark, name: str, value: str):
     """Change one setting for the length of a block."""

@@ -8,7 +8,10 @@ import pytest
 
 from ratelock import Mart
 from ratelock.functions.times import DateRange
-from ratelock.mart.store import StoredTable, Table
+from ratelock.mart import latest_rows
+from ratelock.mart.store import Layout, StoredTable, Table
+from ratelock.operators.skew import KeySet
+from ratelock.session import default_within, side_by_side
 from ratelock.sources.feeds import MissingInputError
 from ratelock.sources.files import exists, materialize, scratch_folder, scratch_scope
 from ratelock.sources.literals import literal_table
@@ -16,6 +19,7 @@ from tests.support import Stopped, stop_at
 
 DATED = Table("star", "dated", "id string not null, day date not null, n int", key=("id",), partition="day")
 PLAIN = replace(DATED, name="plain", partition=None)
+CHANGING = replace(DATED, name="changing", by_changes=True)
 either_table = pytest.mark.parametrize("definition", [DATED, PLAIN], ids=["dated", "plain"])
 
 
@@ -148,9 +152,9 @@ def test_intermediate_rows_go_to_the_shared_checkpoint_folder(spark, rows):
 def test_a_scope_removes_only_the_scratch_made_within_it(spark, rows):
     outer = materialize(rows(("a", 1, 1)))
     with scratch_scope():
-        inner = scratch_folder(spark)
-        assert exists(spark, inner)
-    assert not exists(spark, inner)
+        inner = [scratch_folder(spark), *side_by_side(spark, [lambda: scratch_folder(spark)])]
+        assert all(exists(spark, folder) for folder in inner)
+    assert not any(exists(spark, folder) for folder in inner)
     assert outer.count() == 1
 
 
@@ -158,3 +162,58 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    first, second = (default_within(spark, "ratelock.test.setting", "on") for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("ratelock.test.setting") == "on"
+    assert spark.conf.get("ratelock.test.setting", None) is None
+
+
+def test_the_number_of_buckets_is_stored_with_the_mart_and_then_fixed(spark, mart, reopen):
+    mart.store_layout(Layout(n_buckets=3))
+    mart.table(DATED)
+    assert {row.bucket for row in reopen().with_bucket(spark.range(100), "id").collect()} == {0, 1, 2}
+    with pytest.raises(ValueError, match="cannot take"):
+        reopen().store_layout(Layout())
+
+
+def test_appended_changes_show_as_the_latest_rows_in_sql_too(spark, mart, rows):
+    table = mart.table(CHANGING)
+    table.put(rows(("a", 1, 1), ("b", 1, 1), ("c", 2, 1)))
+    compacted = table.compacted.read().inputFiles()
+    table.put(rows(("a", 3, 2), ("d", 3, 2)), replacing=rows(("b", 1, 1), ("c", 1, 1), ("unknown", 1, 1)))
+    table.sync(rows(("a", 3, 3), ("b", 4, 3), ("d", 3, 2)))
+
+    assert content(table) == [("a", 3, 3), ("b", 4, 3), ("d", 3, 2)]
+    assert sorted(spark.table(f"{mart.name}_star.changing").collect()) == sorted(table.read().collect())
+    assert table.compacted.read().inputFiles() == compacted
+    assert table.changes.read().where("batch_no = 2").count() == 2
+    assert table.select(KeySet("n", rows(("any", 1, 1), ("any", 1, 2)))).select("id").collect() == [("d",)]
+
+
+@pytest.mark.parametrize("step", [1, 2], ids=["folding in", "clearing"])
+def test_changes_are_compacted_once_they_are_many_and_a_stop_there_loses_nothing(mart, reopen, rows, monkeypatch, step):
+    monkeypatch.setattr(latest_rows, "_MIN_COMPACTED_BYTES", 1)
+    mart.table(CHANGING).put(rows(("a", 1, 1), ("b", 2, 1), ("c", 3, 1)))
+    stop_at(monkeypatch, StoredTable, "_publish", step)
+    with pytest.raises(Stopped):
+        mart.table(CHANGING).put(rows(("a", 3, 2)), replacing=rows(("b", 2, 1)))
+
+    table = reopen().table(CHANGING)
+    assert content(table) == [("a", 3, 2), ("c", 3, 1)]
+    table.put(rows(("c", 3, 3)))
+    assert content(table) == content(table.compacted) == [("a", 3, 2), ("c", 3, 3)]
+    assert table.changes.read().isEmpty()
+
+
+def test_many_small_batches_are_gathered_without_rewriting_the_table(mart, rows, monkeypatch):
+    monkeypatch.setattr(latest_rows, "_MAX_CHANGE_FILES", 2)
+    table = mart.table(CHANGING)
+    for n in range(4):
+        table.put(rows(("a", 1, n)))
+    assert (content(table), content(table.compacted)) == ([("a", 1, 3)], [("a", 1, 0)])
+    assert len(table.changes.read().inputFiles()) == 1

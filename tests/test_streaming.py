@@ -17,8 +17,8 @@ from ratelock.plans.sql import statements
 from ratelock.streaming.current_book import keep_current_book
 from ratelock.streaming.event_log import log_events
 from ratelock.streaming.prints import run_prints
-from tests.made_up import awkward_feeds, change, event, lock, mark, trade
-from tests.support import assert_same_rows, duckdb_over, rows_by, stop_at
+from tests.made_up import awkward_feeds, cell, change, event, lock, mark, trade
+from tests.support import assert_same_rows, data_files, duckdb_over, rows_by, rows_in, stop_at, unreadable
 
 
 @pytest.fixture
@@ -81,7 +81,9 @@ def test_prints_are_restated_when_files_come_out_of_order(deliver, reopen, expec
         run_prints(feeds, mart, PRINTS, files_per_batch=1)
     assert_stored(mart.read(tables.PRINT_POSITION), expected("intraday_print_job"))
     assert_stored(mart.read(tables.CURRENT_BOOK), expected("stream_lock_now"))
-    assert {path.name for path in (tmp_path / "mart" / "star").iterdir()} == {"current_book", "fact_print_position"}
+    assert_stored(mart.read(tables.PRINT_CHANGE), expected("print_change_job"))
+    written = {path.name for path in (tmp_path / "mart" / "star").iterdir()}
+    assert written == {"fact_print_change", "fact_print_total", "fact_print_position"}
 
 
 def test_a_new_day_starts_from_the_day_before(deliver, mart, expected):
@@ -105,14 +107,23 @@ def test_a_new_day_carries_only_the_book_and_a_late_older_row_revives_nothing(de
     assert day.positions.select("locked_upb_gross").distinct().collect() == [(400_000,)]
 
 
-def test_a_batch_with_one_lock_leaves_the_other_files_of_the_book_untouched(deliver, mart):
-    names = [f"lock{n}" for n in range(20)]
+def test_a_batch_writes_a_row_per_changed_lock_and_opens_no_file_of_the_book(spark, deliver, mart):
+    names = [f"lock{n}" for n in range(5_000)]
     history = [change(name, "2026-06-30 10:00:00") for name in names]
     keep_current_book(deliver(rate_locks=list(map(lock, names)), lock_status_hist=history), mart, LAST_CLOSE)
-    before = set(mart.read(tables.CURRENT_BOOK).inputFiles())
-    keep_current_book(deliver(lock_status_hist=[change("lock0", "2026-07-01 10:00:00", "sold")]), mart, LAST_CLOSE)
-    book = mart.read(tables.CURRENT_BOOK)
-    assert len(before) > 10 and len(before - set(book.inputFiles())) == 1 and book.count() == 19
+    book, states = mart.table(tables.CURRENT_BOOK), mart.table(tables.LIVE_STATE)
+    folders = [part.path for table in (book, states) for part in (table.compacted, table.changes)]
+    before = data_files(*folders)
+
+    batch = [change(name, "2026-07-01 10:00:00", "funded" if n else "sold") for n, name in enumerate(names[:150])]
+    with unreadable(data_files(book.compacted.path)):
+        keep_current_book(deliver(lock_status_hist=batch), mart, LAST_CLOSE)
+    assert before < data_files(*folders) and rows_in(data_files(*folders) - before) == 2 * 150
+    by_status = spark.sql(f"SELECT status_asof, count(*) FROM {mart.name}_star.current_book GROUP BY ALL")
+    assert dict(by_status.collect()) == {"locked": 4_850, "funded": 149}
+
+    keep_current_book(deliver(pt_grids=[cell("0.5")]), mart, LAST_CLOSE)
+    assert dict(book.read().groupBy("pt_forecast").count().collect()) == {Decimal("0.5"): 4_850, 1: 149}
 
 
 def test_each_print_and_its_decision_are_written_once(deliver, mart):
