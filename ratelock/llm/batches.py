@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ratelock.session import set_defaults
+from ratelock.session import expose_to_workers, set_defaults
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -24,9 +22,7 @@ _SLICE_BYTES = 2**20
 def prepare_workers(spark: SparkSession) -> None:
     """Bound the batches that Python workers get, and let local ones find this package without installing it."""
     set_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
-    environment = spark.sparkContext.environment
-    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[2])]
-    environment["PYTHONPATH"] = os.pathsep.join(filter(None, dict.fromkeys(folders)))
+    expose_to_workers(spark)
 
 
 def _as_array(values, kind: pa.DataType) -> pa.Array:

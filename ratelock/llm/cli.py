@@ -40,6 +40,8 @@ _OPTIONS = {
     "--min-docs": {"type": int, "default": 10, "help": "documents that must have a line for it to go"},
     "--weights": {"type": json.loads, "help": "JSON object of weights by source; by default as even as can be"},
     "--epochs": {"type": int, "default": 1, "help": "most passes over one source"},
+    "--budget": {"type": float, "help": "end the mix at this multiple of the corpus; by default every row is placed"},
+    "--max-phases": {"type": int, "help": "end the mix when sources have run out this often; 1 holds the weights"},
     "--ranks": {"help": "the vocabulary's rank file; by default the one in TOKENIZER_DIR"},
     "--queries": {"required": True, "help": "Parquet table of the vectors to search for"},
     "--k": {"type": int, "default": 20, "help": "neighbours per query"},
@@ -163,10 +165,11 @@ def _drop_lines(args: Arguments) -> None:
     args.save(drop_repeated_lines(args.rows, id_col=args.id_col, min_docs=args.min_docs))
 
 
-@_command("mix", "--id-col", "--weights", "--epochs")
+@_command("mix", "--id-col", "--weights", "--epochs", "--budget", "--max-phases")
 def _mix(args: Arguments) -> None:
     """Interleave the sources to target weights."""
-    args.save(Mixer(args.weights, epochs=args.epochs, id_col=args.id_col).mix(args.rows))
+    mixer = Mixer(args.weights, args.budget, args.epochs, id_col=args.id_col, max_phases=args.max_phases)
+    args.save(mixer.mix(args.rows))
 
 
 @_command("encode", "--id-col", "--ranks")

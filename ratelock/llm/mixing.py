@@ -1,16 +1,11 @@
 """Mixing sources to target weights by proportionate-fair (Pfair) interleaving.
 
-Each source is shuffled and cut into blocks. Block j (from 0) of a source with weight w is released at slot
-floor(j / w) and due before slot ceil((j + 1) / w). Giving every slot to the released block with the earliest
-deadline meets all deadlines, so after any t slots each source has had w * t blocks, give or take less than one.
-
-Weights are exact whole shares of a period, after which the order repeats. Tasks work out one period, or the
-mix if that is shorter, in independent ranges of slots, and every row then looks up its block's turn.
+Each source is shuffled and cut into blocks, and `pfair` gives every block a slot, less than one block from where its
+source's weight puts it. Tasks work out the slots in independent ranges, and every row then looks up its block's turn.
 """
 
 from __future__ import annotations
 
-import heapq
 import logging
 import math
 from collections.abc import Callable, Iterator, Mapping
@@ -18,12 +13,12 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import islice
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratelock.llm.batches import Batches, map_partitions
 from ratelock.llm.documents import uniform_draw
+from ratelock.llm.pfair import Pfair, Turn
 from ratelock.operators.skew import shuffle_width
 from ratelock.sources.files import materialize
 from ratelock.sources.literals import literal_table
@@ -34,9 +29,9 @@ MAX_SOURCES = 10_000
 
 # The slots that a task hands over at a time. A range has at least as many, and no more are ever broadcast.
 _BATCH_SLOTS = 10_000
-_MAX_LONG = 2**63 - 1
 
 _BUCKET = ["source_key", "bucket"]
+_TURN = "source string, block long, slot long, release long, deadline long, phase int, target_weight double"
 
 Source = str | None
 
@@ -63,39 +58,6 @@ def _whole_shares(weights: Mapping[Source, float | Fraction]) -> dict[Source, in
     return {source: int(exact[source] / total * period) for source in by_name}
 
 
-def pfair_range(shares: list[int], start: int, stop: int) -> Iterator[tuple[int, int, int]]:
-    """Source, block and slot for the slots from `start` up to `stop`, just as in a run from slot 0.
-
-    The earliest deadline goes first, and ties go to the source listed first. The run begins when the first block
-    that is not yet due at `start` is released. Older blocks all go ahead of such blocks and are done by `start`,
-    so it matters only how many of them are left at that point, and not which.
-    """
-    period = sum(shares)
-    first = min((share * start // period * period // share for share in shares), default=start)
-    served = [share * first // period for share in shares]
-    undecided = [source for source, share in enumerate(shares) if share * first % period]
-    for source in undecided[: first - sum(served)]:
-        served[source] += 1
-    waiting, released = sorted((served[source] * period // share, source) for source, share in enumerate(shares)), []
-    for slot in range(first, stop):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(served[source] + 1) * period // shares[source]), source))
-        _, source = heapq.heappop(released)
-        if slot >= start:
-            yield source, served[source], slot
-        served[source] += 1
-        heapq.heappush(waiting, (served[source] * period // shares[source], source))
-
-
-def pfair_period(shares: list[int], n_slots: int | None = None) -> list[list[int]]:
-    """The slots of each source in one period or its first `n_slots`."""
-    slots: list[list[int]] = [[] for _ in shares]
-    for source, _, slot in pfair_range(shares, 0, len(range(sum(shares))[:n_slots])):
-        slots[source].append(slot)
-    return slots
-
-
 def _source_key(column: str) -> Column:
     """The source inside a struct, where null matches null in a join."""
     return F.struct(F.col(column).cast("string").alias("source")).alias("source_key")
@@ -107,105 +69,76 @@ def _quotient(dividend: Column, divisor: Column | int) -> Column:
 
 @dataclass(frozen=True)
 class _Timetable:
-    """Each source's `shares` of a period and its `blocks` per epoch, and the number of slots in the mix."""
+    """Each source's `blocks` per epoch, the `order` of the `weighted` ones, and the number of slots in the mix."""
 
-    shares: dict[Source, int]
     blocks: dict[Source, int]
+    weighted: list[Source]
+    order: Pfair
     n_slots: int
 
-    @property
-    def period(self) -> int:
-        return max(sum(self.shares.values()), 1)
-
-    @property
-    def lap(self) -> int:
-        """The slots that have to be worked out: those of one period, unless the mix ends sooner."""
-        return min(self.period, self.n_slots)
-
     def sources(self, spark: SparkSession) -> DataFrame:
-        n_turns = {source: min(share, _MAX_LONG) for source, share in self.shares.items()}
-        period = self.period
-        rows = [
-            (source, blocks, n_turns.get(source), self.shares.get(source, 0) / period)
-            for source, blocks in self.blocks.items()
-        ]
-        listed = literal_table(spark, rows, "source string, n_blocks long, n_turns long, target_weight double")
-        return listed.select(_source_key("source"), "n_blocks", "n_turns", "target_weight")
+        listed = literal_table(spark, list(self.blocks.items()), "source string, n_blocks long")
+        return listed.select(_source_key("source"), "n_blocks")
 
     def turns(self, spark: SparkSession, width: int) -> DataFrame:
-        names, shares, lap = list(self.shares), list(self.shares.values()), self.lap
-        # A range is no shorter than the longest window, and so no shorter than the run that leads up to it.
-        length = max(_BATCH_SLOTS, min(self.period // min(shares, default=1) + 1, lap))
+        length = max(_BATCH_SLOTS, -(-self.n_slots // width))
 
         def work_out(batches: Batches) -> Iterator[dict]:
             for start in (start for batch in batches for start in batch["id"].to_pylist()):
-                given = pfair_range(shares, start, min(start + length, lap))
+                given = self.order.turns(start, min(start + length, self.n_slots))
                 while piece := list(islice(given, _BATCH_SLOTS)):
-                    sources, turns, slots = zip(*piece)
-                    yield {"source": [names[source] for source in sources], "turn": turns, "slot_in_period": slots}
+                    yield dict(zip(Turn._fields, zip(*piece))) | {"source": [self.weighted[t.source] for t in piece]}
 
-        starts = spark.range(0, lap, length, min(width, lap // length + 1))
-        listed = map_partitions(starts, work_out, "source string, turn long, slot_in_period long")
-        keyed = listed.select(_source_key("source"), "turn", "slot_in_period")
-        return keyed.hint("broadcast" if lap <= _BATCH_SLOTS else "merge")
-
-    def time_for(self, n_blocks: Column, *, round_up: bool) -> Column:
-        """The slots in which a row's source earns so many blocks, in Python since shares can exceed any SQL type."""
-        shares, period = self.shares, self.period
-
-        def slots(source: Source, count: int) -> int | None:
-            if source not in shares:
-                return None
-            time = -(-count * period // shares[source]) if round_up else count * period // shares[source]
-            return time if time <= _MAX_LONG else None
-
-        @F.arrow_udf("long")
-        def times(sources: pa.Array, counts: pa.Array) -> pa.Array:
-            return pa.array(list(map(slots, sources.to_pylist(), counts.to_pylist())), pa.int64())
-
-        return times("source_key.source", n_blocks)
+        listed = map_partitions(spark.range(0, self.n_slots, length, self.n_slots // length + 1), work_out, _TURN)
+        keyed = listed.select(_source_key("source"), *listed.columns[1:])
+        return keyed.hint("broadcast" if self.n_slots <= _BATCH_SLOTS else "merge")
 
 
 @dataclass(frozen=True)
 class Mixer:
     """How to mix.
 
-    `weights` are given by source, or as a function of a source's number of blocks, and need not add up to 1.
-    Sources that they leave out get none, and weights of absent sources are ignored. The mix ends when a source
-    has given `epochs` passes over its rows. Without `weights`, the mix has `budget` times as many blocks as the
-    corpus, shared as evenly as `epochs` allows, so that by default it has every row. Weights are never rounded.
-    A source whose weight earns it less than one block of the whole mix may get none, and is named in a warning.
+    `weights` are given by source, or as a function of a source's number of blocks, and need not add up to 1. They are
+    never rounded. Sources that they leave out get none, and weights of absent sources are ignored. When a source has
+    given `epochs` passes over its rows, a phase ends and the others go on in their own proportions, so every row is
+    placed. The mix ends sooner only if asked: after `max_phases`, where 1 holds the weights throughout, or at `budget`
+    times as many blocks as the corpus has. Without `weights`, the budget, by default 1, is shared as evenly as `epochs`
+    allows.
 
     A block has `block_size` rows or, given `size_col`, that many of its units, such as tokens. A row then
     belongs to the block in which it starts, and a null or non-positive size counts as 1. A source's last
     block may be short. More than `MAX_SOURCES` sources are refused.
 
-    A null source is a source, which `weights` can name as None. Texts are never looked at. Null ids and
-    repeated rows each take a place of their own, and no rows give no rows.
+    A null source is a source, which `weights` can name as None. Of blocks with equal deadlines, the source that sorts
+    first wins, and null sorts last. Rows are shuffled by a hash of their id or, without one, of their content, which
+    also orders rows that share an id. Repeated rows each take a place. Null, empty and long texts and columns of any
+    name pass through, and no rows give no rows.
     """
 
     weights: Mapping[Source, float] | Callable[[int], float] | None = None
-    budget: float = 1
+    budget: float | None = None
     epochs: int = 1
     block_size: int = 4
     seed: int = 0
     id_col: str = "doc_id"
     source_col: str = "source"
     size_col: str | None = None
+    max_phases: int | None = None
 
     def __post_init__(self) -> None:
-        if self.budget < 0 or self.epochs < 1 or self.block_size < 1:
-            raise ValueError("A mix needs a budget of at least 0, and epochs and a block size of at least 1")
+        counts = (self.epochs, self.block_size, 1 if self.max_phases is None else self.max_phases)
+        if (self.budget or 0) < 0 or min(counts) < 1:
+            raise ValueError("A mix needs a budget of at least 0, and epochs, phases and a block size of at least 1")
 
     def schedule(self, docs: DataFrame) -> DataFrame:
         """Every row's place: `doc_id`, `source`, `kept`, `position`, `slot`, `block`, `release`, `deadline`,
-        `epoch` and `target_weight`.
+        `epoch`, `phase` (from 0) and its source's `target_weight` in that phase.
 
-        The mix is the kept rows by `position`. A row that it does not use comes once, without position and
-        slot. A row that it uses again comes once per epoch.
+        The mix is the kept rows by `position`. A row that it does not use comes once, with nothing but its block.
+        A row that it uses again comes once per epoch.
         """
         placed, _ = self._placed(docs)
-        names = ("kept", "position", "slot", "block", "release", "deadline", "epoch", "target_weight")
+        names = ("kept", "position", "slot", "block", "release", "deadline", "epoch", "phase", "target_weight")
         return placed.select("doc_id", "source_key.source", *names)
 
     def mix(self, docs: DataFrame) -> DataFrame:
@@ -225,58 +158,51 @@ class Mixer:
             raise ValueError(f"More than {MAX_SOURCES} sources; mix by a coarser column")
         blocks = {source: -(-size // self.block_size) for source, size in sizes}
         capacity = {source: self.epochs * count for source, count in blocks.items()}
+        whole = 1 if self.weights is None else self.epochs
+        wanted = math.ceil(min(whole if self.budget is None else self.budget, self.epochs) * sum(blocks.values()))
         if self.weights is None:
-            wanted = min(math.ceil(self.budget * sum(blocks.values())), sum(capacity.values()))
             shares = _whole_shares(balanced_weights(capacity, wanted))
         else:
-            wanted = sum(capacity.values())
             shares = _whole_shares({source: self._weight(source, count) for source, count in blocks.items()})
-        period = sum(shares.values())
-        # The earliest deadline of any source's last block, by which that source has given everything.
-        exhausted = min((-(-capacity[source] * period // share) for source, share in shares.items()), default=0)
-        n_slots = min(wanted, exhausted)
-        if too_light := [source for source, share in shares.items() if share * n_slots < period]:
-            logger.warning("Sources whose weight is less than one block of the mix may get no place: %s", too_light)
-        return _Timetable(shares, blocks, n_slots)
+        if left_out := [source for source in blocks if source not in shares]:
+            logger.warning("Sources without a weight get no place: %s", left_out)
+        order = Pfair(list(shares.values()), [capacity[source] for source in shares])
+        return _Timetable(blocks, list(shares), order, min(wanted, order.end_of_phases(self.max_phases)))
 
     def _placed(self, docs: DataFrame) -> tuple[DataFrame, _Timetable]:
         size = F.greatest(F.col(self.size_col), F.lit(1)) if self.size_col else F.lit(1)
-        rows = docs.select(
-            F.struct("*").alias("row"),
-            F.col(self.id_col).alias("doc_id"),
-            _source_key(self.source_col),
-            size.cast("long").alias("size"),
-            uniform_draw(self.seed, self.id_col).alias("draw"),
-        ).withColumn("bucket", F.floor(F.col("draw") * 4 * shuffle_width(docs)))
+        by_id, by_content = (uniform_draw(self.seed, key) for key in ("doc_id", "content"))
+        rows = (
+            docs.select(
+                F.struct("*").alias("row"),
+                F.col(self.id_col).alias("doc_id"),
+                _source_key(self.source_col),
+                size.cast("long").alias("size"),
+            )
+            .withColumn("content", F.xxhash64(F.col("row").cast("string")))
+            .withColumn("draw", F.when(F.isnull("doc_id"), by_content).otherwise(by_id))
+            .withColumn("bucket", F.floor(F.col("draw") * 4 * shuffle_width(docs)))
+        )
 
         # A source is counted through bucket by bucket, so that a large one is shared by all tasks.
         buckets = materialize(rows.groupBy(*_BUCKET).agg(F.sum("size").alias("bucket_size")))
         timetable = self._timetable(buckets)
         so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         bucket_end = F.sum("bucket_size").over(so_far.partitionBy("source_key").orderBy("bucket"))
-        row_end = F.sum("size").over(so_far.partitionBy(*_BUCKET).orderBy("draw", "size"))
+        row_end = F.sum("size").over(so_far.partitionBy(*_BUCKET).orderBy("draw", "content"))
         starts = buckets.withColumn("bucket_start", bucket_end - F.col("bucket_size"))
         counted = rows.join(starts, _BUCKET).withColumn("start", F.col("bucket_start") + row_end - F.col("size"))
         return self._with_slots(counted, timetable), timetable
 
     def _with_slots(self, counted: DataFrame, timetable: _Timetable) -> DataFrame:
-        spark, block, n_turns = counted.sparkSession, F.col("block"), F.col("n_turns")
-        slot = _quotient(block, n_turns) * timetable.lap + F.col("slot_in_period")
+        spark, slot = counted.sparkSession, F.col("slot")
         # The broadcast is bounded by MAX_SOURCES.
         return (
             counted.join(F.broadcast(timetable.sources(spark)), "source_key")
             .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(self.epochs - 1))))
             .withColumn("block", F.col("epoch") * F.col("n_blocks") + _quotient(F.col("start"), self.block_size))
-            .withColumn("turn", block % n_turns)
-            .join(timetable.turns(spark, shuffle_width(counted)), ["source_key", "turn"], "left")
-            .withColumn("slot", F.when(slot < timetable.n_slots, slot))
-            .withColumns(
-                {
-                    "kept": F.col("slot").isNotNull(),
-                    "position": F.col("slot") * self.block_size + F.col("start") % self.block_size,
-                    "release": timetable.time_for(block, round_up=False),
-                    "deadline": timetable.time_for(block + 1, round_up=True),
-                }
-            )
+            .join(timetable.turns(spark, shuffle_width(counted)), ["source_key", "block"], "left")
+            .withColumn("position", slot * self.block_size + F.col("start") % self.block_size)
+            .withColumn("kept", slot.isNotNull())
             .where(F.col("kept") | (F.col("epoch") == 0))
         )

@@ -171,8 +171,8 @@ def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in a mix weighted by the square roots of the sources' sizes, until one is used up."""
-    return SOURCE_MIXER.schedule(table(spark, folder, "documents"))
+    """Every document's place in a mix weighted by the square roots of the sources' sizes, phase by phase."""
+    return SOURCE_MIXER.schedule(table(spark, folder, "documents").select("doc_id", "source"))
 
 
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:

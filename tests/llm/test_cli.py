@@ -62,7 +62,7 @@ def test_junk_is_filtered_by_labels_and_urls(stored):
 
 def test_a_mix_has_its_weights_and_is_encoded(stored):
     docs = stored(doc_id=list(range(48)), text=["Hello world"] * 48, source=["web", "books"] * 24)
-    mixed = run("mix", docs, '--weights={"web": 3, "books": 1}')
+    mixed = run("mix", docs, '--weights={"web": 3, "books": 1}', "--max-phases=1")
     assert Counter(row["source"] for row in mixed) == {"web": 24, "books": 8}
     assert [row["token_offsets"] for row in run("encode", f"{docs}-mix")] == [[0, 5]] * 32
 

@@ -6,7 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ratelock.llm import mixing
-from ratelock.llm.mixing import Mixer, balanced_weights, pfair_period
+from ratelock.llm.mixing import Mixer, balanced_weights
+from ratelock.llm.pfair import Pfair
 from tests.llm.made_up import documents, in_any_order
 
 
@@ -25,16 +26,61 @@ def largest_lag(order: list, weights: dict) -> Fraction:
     return max(lags)
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
-def test_no_source_is_ever_a_block_from_its_share(shares):
-    by_slot = {slot: source for source, slots in enumerate(pfair_period(shares)) for slot in slots}
-    assert largest_lag([by_slot[slot] for slot in range(sum(shares))], dict(enumerate(shares))) < 1
+def fluid_totals(shares: list[int], blocks: list[int]) -> list[list[Fraction]]:
+    """Each source's ideal total after every slot, by pouring slot after slot into the sources that are not full."""
+    totals = [[Fraction(0)] * len(shares)]
+    for _ in range(sum(blocks)):
+        given, left = totals[-1], Fraction(1)
+        while left:
+            live = [share * (total < count) for share, total, count in zip(shares, given, blocks)]
+            step = min(left / sum(live), *[(blocks[n] - given[n]) / share for n, share in enumerate(live) if share])
+            given, left = [total + step * share for total, share in zip(given, live)], left - step * sum(live)
+        totals.append(given)
+    return totals
+
+
+def earliest_deadline_first(totals: list[list[Fraction]]) -> list[int]:
+    order = []
+    for by_its_end in totals[1:]:
+        served = Counter(order)
+        released = [source for source, total in enumerate(by_its_end) if total > served[source]]
+        order.append(min(released, key=lambda source: sum(row[source] < served[source] + 1 for row in totals)))
+    return order
+
+
+SOURCES = st.lists(st.tuples(st.integers(1, 5) | st.integers(1, 300), st.integers(1, 25)), min_size=1, max_size=7)
+
+
+@settings(deadline=None, database=None, max_examples=200)
+@given(SOURCES)
+def test_the_order_is_earliest_deadline_first_and_no_source_is_ever_a_block_from_its_share(sources):
+    shares, blocks = zip(*sources)
+    order, totals = [turn.source for turn in Pfair(shares, blocks).turns(0, sum(blocks))], fluid_totals(shares, blocks)
+    assert order == earliest_deadline_first(totals)
+    for slot, ideal in enumerate(totals):
+        assert all(abs(order[:slot].count(source) - total) < 1 for source, total in enumerate(ideal))
+
+
+def test_when_a_source_runs_out_the_others_go_on_in_their_own_proportions(spark):
+    mixer = Mixer({"a": 3, "b": 1, "c": 4}, block_size=1)
+    rows = mixer.schedule(corpus(spark, a=30, b=20, c=8)).orderBy("position").collect()
+    assert [row.position for row in rows] == list(range(58))
+    assert ["abc".index(row.source) for row in rows] == earliest_deadline_first(fluid_totals([3, 1, 4], [30, 20, 8]))
+    assert Counter((row.phase, row.source, row.target_weight) for row in rows) == {
+        (0, "a", 3 / 8): 6, (0, "b", 1 / 8): 2, (0, "c", 4 / 8): 8,
+        (1, "a", 3 / 4): 24, (1, "b", 1 / 4): 8,
+        (2, "b", 1): 10,
+    }
+
+
+def test_only_a_stated_budget_cuts_the_mix(spark):
+    mixed = Mixer({"a": 1, "b": 1}, budget=0.5, block_size=1).mix(corpus(spark, a=90, b=10))
+    assert dict(mixed.groupBy("source").count().collect()) == {"a": 40, "b": 10}
 
 
 def test_blocks_run_inside_their_windows_until_a_source_is_used_up(spark):
     docs = corpus(spark, a=400, b=20, c=50, d=50, unwanted=5)
-    mixer = Mixer({"a": 0.7, "b": 0.1, "c": 0.1, "d": 0.1, "absent": 5}, block_size=2)
+    mixer = Mixer({"a": 0.7, "b": 0.1, "c": 0.1, "d": 0.1, "absent": 5}, block_size=2, max_phases=1)
     rows = mixer.schedule(docs).collect()
     kept = sorted((row for row in rows if row.kept), key=lambda row: row.position)
 
@@ -57,7 +103,7 @@ def test_by_default_small_sources_give_all_and_large_ones_equal_parts(spark):
 def test_weights_in_tokens_and_a_second_epoch(spark):
     rows = [(n, "text", "short", 10) for n in range(100)] + [(n, "text", "long", 100) for n in range(100, 103)]
     docs = documents(spark, rows, ", source string, tokens int")
-    mixed = Mixer({"short": 1, "long": 1}, epochs=2, block_size=50, size_col="tokens").mix(docs)
+    mixed = Mixer({"short": 1, "long": 1}, epochs=2, block_size=50, size_col="tokens", max_phases=1).mix(docs)
     assert dict(mixed.groupBy("source").sum("tokens").collect()) == {"short": 600, "long": 600}
 
 
@@ -69,9 +115,21 @@ def test_a_source_with_a_tiny_weight_keeps_its_place(spark, weights):
     assert len(placed) == 4 and all(row.release <= row.slot < row.deadline for row in placed)
 
 
-def test_a_source_too_light_for_any_period_is_reported(spark, caplog):
-    Mixer({"web": 1, "dust": 1e-9}).schedule(corpus(spark, web=8, dust=1))
-    assert "['dust']" in caplog.text
+def test_a_source_of_any_weight_is_placed_and_one_without_is_reported(spark, caplog):
+    mixed = Mixer({"web": 1, "dust": 1e-9}).mix(corpus(spark, web=8, dust=1, unwanted=1))
+    assert Counter(row.source for row in mixed.collect()) == {"web": 8, "dust": 1}
+    assert "['unwanted']" in caplog.text
+
+
+def test_a_late_range_beside_a_tiny_weight_needs_no_run_from_the_start():
+    order = Pfair([10**12, 2 * 10**12, 1], [10**10, 2 * 10**10, 1])
+    assert [turn.source for turn in order.turns(3 * 10**10 - 3, 3 * 10**10 + 1)] == [1, 0, 1, 2]
+
+
+def test_rows_without_ids_or_with_one_id_are_ordered_by_their_content(spark):
+    rows = [(doc_id, f"text {n}", "web") for n in range(40) for doc_id in (None, 7)]
+    first, second = (Mixer().mix(documents(spark, given, ", source string")).collect() for given in (rows, rows[::-1]))
+    assert first == second
 
 
 def test_odd_rows_each_take_a_place(spark):
@@ -98,10 +156,10 @@ def test_without_weights_or_a_budget_every_row_is_mixed(spark):
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.integers(1, 5) | st.integers(1, 300), min_size=1, max_size=9), st.integers(0, 600))
-def test_a_range_of_slots_is_the_same_as_in_a_run_from_the_start(shares, start):
-    whole = list(mixing.pfair_range(shares, 0, start + 50))
-    assert list(mixing.pfair_range(shares, start, start + 50)) == whole[start:]
+@given(SOURCES, st.integers(0, 200))
+def test_a_range_of_slots_is_the_same_as_in_a_run_from_the_start(sources, start):
+    order, n_slots = Pfair(*zip(*sources)), sum(count for _, count in sources)
+    assert list(order.turns(start % n_slots, n_slots)) == list(order.turns(0, n_slots))[start % n_slots :]
 
 
 def test_small_sources_beside_a_huge_one_give_all_they_have(spark):
@@ -118,8 +176,8 @@ def test_small_sources_beside_a_huge_one_give_all_they_have(spark):
 def test_weights_of_any_precision_are_met_across_ranges(spark, monkeypatch):
     monkeypatch.setattr(mixing, "_BATCH_SLOTS", 7)
     weights = {"a": 7 * 10**40 + 1, "b": 2 * 10**40, "c": 10**40}
-    placed = Mixer(weights, block_size=1).schedule(corpus(spark, a=70, b=50, c=50)).where("kept").collect()
-    kept = sorted(placed, key=lambda row: row.slot)
+    placed = Mixer(weights, block_size=1, max_phases=1).schedule(corpus(spark, a=70, b=50, c=50))
+    kept = sorted(placed.where("kept").collect(), key=lambda row: row.slot)
     assert [row.slot for row in kept] == list(range(100))
     assert all(row.release <= row.slot < row.deadline for row in kept)
     assert largest_lag([row.source for row in kept], weights) < 1

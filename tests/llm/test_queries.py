@@ -9,7 +9,7 @@ from ratelock.llm import queries
 from ratelock.llm.bpe import Tokenizer
 from ratelock.sources.files import materialize
 from ratelock.sources.literals import literal_table
-from tests.llm.made_up import documents, junk, prose
+from tests.llm.made_up import documents, in_any_order, junk, prose
 from tests.support import Stopped, assert_same_rows
 
 
@@ -52,10 +52,26 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         assert docs.dtypes == given.dtypes
         docs = materialize(stage(spark, docs, folder))
         sizes.append(docs.count())
-    # Sources of 15 and 5 blocks weigh sqrt(3) to 1, so all 5 of the small one go with 9 of the large one.
-    assert sizes == [83, 81, 80, 56, 56]
+    assert sizes == [83, 81, 80, 80, 80]
     decoded = docs.select("doc_id", Tokenizer.load(spark).decode("token_ids").cast("string")).collect()
-    assert {row[:2] for row in clean if row[2] is None} < set(map(tuple, decoded)) < {row[:2] for row in clean}
+    assert set(map(tuple, decoded)) == {row[:2] for row in clean}
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality_classifier", [4, 4, 5, None]),
+        ("exact_dedup", [3, 4, 5, None]),
+        ("simhash_dedup", [1, 4, 5, None]),
+        ("source_mix", [1, 2, 3, 4, 4, 5, None]),
+        ("bpe_encoding", [1, 2, 3, 4, 4, 5, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, name, kept):
+    rows = [(1, None), (2, ""), (3, " "), (4, prose(4)), (4, prose(4)), (5, prose(5, 50_000)), (None, prose(6))]
+    folder = write_corpus(spark, tmp_path, [(*row, None, None) for row in rows], [])
+    found = dict(corpus_pipeline.STAGES)[name](spark, queries.table(spark, folder, "documents"), folder)
+    assert in_any_order(found.select("doc_id")) == in_any_order((doc_id,) for doc_id in kept)
 
 
 def test_no_documents_give_no_tokens(spark, tmp_path):
@@ -88,17 +104,13 @@ def test_only_a_table_of_one_small_file_is_dealt_out(spark):
     assert queries.across_tasks(several) is several
 
 
-@pytest.mark.parametrize(
-    ("sizes", "kept"),
-    [({"a": 42, "b": 42, None: 42}, {"a": 42, "b": 42, None: 42}), ({"a": 144, "b": 16}, {"a": 48, "b": 16})],
-    ids=["even", "uneven"],
-)
-def test_a_document_is_left_out_of_the_mix_only_for_its_weights(spark, tmp_path, sizes, kept):
+@pytest.mark.parametrize("sizes", [{"a": 42, "b": 42, None: 42}, {"a": 144, "b": 16, None: 1}], ids=["even", "stray"])
+def test_the_mix_places_every_document_however_small_a_source(spark, tmp_path, sizes):
     sources = [source for source, size in sizes.items() for _ in range(size)]
     folder = write_corpus(spark, tmp_path, [(n, "text", source, "en") for n, source in enumerate(sources)], [])
     mixed = corpus_pipeline.mix_sources(spark, queries.table(spark, folder, "documents"), folder)
     for rows in (mixed, queries.source_mix(spark, folder).where("kept")):
-        assert dict(rows.groupBy("source").count().collect()) == kept
+        assert dict(rows.groupBy("source").count().collect()) == sizes
 
 
 def test_the_last_stage_keeps_offsets_and_decodes_its_tokens(spark):
