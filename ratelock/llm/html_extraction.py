@@ -135,12 +135,13 @@ def extract_main_text(
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by
     an empty line. A token belongs to a host's template if at least `min_pages` of its pages have it, however
-    large the host. Parts that vary but are no article, such as adverts and comments, are known by their
-    markup and by lying outside the main slot. A page that its host's template does not describe is judged alone.
+    large the host. Parts that vary but are no article, such as adverts and comments, are known by lying outside the
+    main slot, or by markup that names nothing else. The template's own headings stay where they lead into the
+    article's text. A page that its host's template does not describe is judged alone.
 
     Null or empty HTML gives an empty text. Pages without a host in their URL count as one host. Of frames
     with equally much prose the first wins. Null ids and repeated rows pass through, long and deeply nested
-    pages are read whole, and no rows give no rows.
+    pages are read whole, no rows give no rows, and other columns are never read.
     """
     rows = pages.select(
         F.col(id_col).cast("long").alias("page_id"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from enum import IntEnum
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -42,6 +43,16 @@ _FURNITURE_WORDS = frozenset(
     "promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
 
+# Words that only say where such a part is or what form it has. Any other word beside them may name a subject.
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block body bottom box btn button buttons col container content form global header icon "
+    "icons inline inner item items js left link links list main mobile outer page panel post posts primary reader "
+    "right secondary section signup site slot sticky stories text thread tools top unit user wrap wrapper".split()
+)
+
+# A name that starts with one of these tells an element's subject or state, not what it is.
+_LABEL_PREFIXES = frozenset("category has no tag topic with without".split())
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
@@ -55,21 +66,43 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
+class Naming(IntEnum):
+    """What an element's names say of it. `share-buttons` names furniture, while `share-price` only mentions some."""
+
+    PLAIN = 0
+    MENTIONS_FURNITURE = 1
+    NAMES_FURNITURE = 2
+
+
 class _Tag(NamedTuple):
     name: str
     label: bytes
     is_furniture: bool
-    is_suspect: bool
+    naming: Naming
+
+
+def _words(names: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(names)]
+
+
+def _naming(words: list[str]) -> Naming:
+    if _FURNITURE_WORDS.isdisjoint(words) or words[0] in _LABEL_PREFIXES:
+        return Naming.PLAIN
+    return Naming.MENTIONS_FURNITURE if set(words) - _FURNITURE_WORDS - _LAYOUT_WORDS else Naming.NAMES_FURNITURE
 
 
 @lru_cache(4096)
 def _tag(name: str, attribute_text: str) -> _Tag:
     attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attribute_text)}
-    naming = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
-    words = sorted({word.lower() for word in _NAME_WORD.findall(naming)})
+    kinds, own_id = f"{attributes.get('class', '')} {attributes.get('role', '')}", attributes.get("id", "")
+    label = " ".join([name, *sorted(set(_words(f"{kinds} {own_id}")))])
     hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-    suspect = name == "form" or not _FURNITURE_WORDS.isdisjoint(words)
-    return _Tag(name, " ".join([name, *words]).encode(), hidden or name in _FURNITURE_TAGS, suspect)
+    # A heading's id is an anchor made from its text.
+    names = kinds.split() if name in HEADINGS else [*kinds.split(), own_id]
+    naming = max((_naming(_words(one)) for one in names), default=Naming.PLAIN)
+    if name == "form":
+        naming = Naming.NAMES_FURNITURE
+    return _Tag(name, label.encode(), hidden or name in _FURNITURE_TAGS, naming)
 
 
 def _decoded(text: str) -> str:
@@ -83,13 +116,13 @@ def _role(parent: int, label: bytes) -> int:
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. Furniture is never content; a suspect is named like furniture but may wrap the article."""
+    """A block element. Furniture is never content, while one that is only named like it may be."""
 
     name: str
     role: int
     parent: Element | None
     is_furniture: bool = False
-    is_suspect: bool = False
+    naming: Naming = Naming.PLAIN
     in_article: bool = False
 
 
@@ -160,8 +193,9 @@ class Page:
         elif name not in _WITHOUT_CONTENT:
             top, tag = self._stack[-1], _tag(name, attribute_text)
             # Code is highlighted with classes such as "comment", and a link's class says nothing of its text.
-            is_hidden = tag.is_furniture or tag.is_suspect and name != "a" and not self._in_code()
-            self._stack.append(_Open(name, top.element, top.in_link or name == "a", top.is_hidden or is_hidden))
+            is_named = tag.naming == Naming.NAMES_FURNITURE and name != "a" and not self._in_code()
+            is_hidden = top.is_hidden or tag.is_furniture or is_named
+            self._stack.append(_Open(name, top.element, top.in_link or name == "a", is_hidden))
             self._open_names[name] += 1
 
     def _in_code(self) -> bool:
@@ -177,7 +211,7 @@ class Page:
         is_banner = tag.name == "header" and not parent.in_article
         is_furniture = tag.is_furniture or is_banner or top.is_hidden
         in_article = parent.in_article or tag.name in ("article", "main")
-        element = Element(tag.name, _role(parent.role, tag.label), parent, is_furniture, tag.is_suspect, in_article)
+        element = Element(tag.name, _role(parent.role, tag.label), parent, is_furniture, tag.naming, in_article)
         self.elements.append(element)
         self.tokens.append(element.role)
         self._stack.append(_Open(tag.name, element, top.in_link, False))

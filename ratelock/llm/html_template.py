@@ -6,11 +6,16 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 
-from ratelock.llm.html_page import HEADINGS, PROSE, Block, Element, Page
+from ratelock.llm.html_page import HEADINGS, PROSE, Block, Element, Naming, Page
 
-# How much more the prose of a frame counts if it is marked up as an article, or holds the headline.
+# How much more the prose of a frame counts if it is marked up as an article or holds the headline, and how much less
+# if its name mentions furniture.
 _ARTICLE_WEIGHT = 4.0
 _HEADLINE_WEIGHT = 2.0
+_DOUBT_WEIGHT = 0.25
+
+# Elements whose text only introduces what follows.
+_LABELS = HEADINGS | {"caption", "dt", "summary", "th"}
 
 # What is this many times rarer than the paragraphs among which it stands belongs to their article.
 _INSET_RARITY = 10
@@ -99,23 +104,33 @@ def prose_chars(block: Block) -> int:
     return len(block.text) - block.link_chars
 
 
-def _without_furniture(page: Page) -> list[Block]:
-    """A suspect that holds the headline or the main element, and much of the prose, is only a wrapper."""
+def _without_furniture(page: Page) -> tuple[list[Block], set[Element]]:
+    """The blocks outside furniture, and the elements that are in doubt.
+
+    An element with the headline or the main element, and much of the prose, is a wrapper whatever its name. One that
+    only mentions furniture goes if it is mostly links or named furniture. Otherwise it stays, in doubt.
+    """
     chars: Counter[Element] = Counter()
+    clutter: Counter[Element] = Counter()
     for block in page.blocks:
         chars[block.element] += prose_chars(block)
+        clutter[block.element] += block.link_chars - prose_chars(block)
     central = {element for element in page.elements if element.name in ("h1", "main")}
     for element in reversed(page.elements):
         if not element.is_furniture:
             chars[element.parent] += chars[element]
+            clutter[element.parent] += chars[element] if element.naming == Naming.NAMES_FURNITURE else clutter[element]
             if element in central:
                 central.add(element.parent)
-    dropped = set()
+    dropped, in_doubt = set(), set()
     for element in page.elements:
-        is_wrapper = element in central and 3 * chars[element] > chars[page.root]
-        if element.is_furniture or element.parent in dropped or element.is_suspect and not is_wrapper:
+        naming = Naming.PLAIN if element in central and 3 * chars[element] > chars[page.root] else element.naming
+        is_named = naming == Naming.NAMES_FURNITURE or naming == Naming.MENTIONS_FURNITURE and clutter[element] > 0
+        if element.is_furniture or element.parent in dropped or is_named:
             dropped.add(element)
-    return [block for block in page.blocks if block.element not in dropped]
+        elif element.parent in in_doubt or naming == Naming.MENTIONS_FURNITURE:
+            in_doubt.add(element)
+    return [block for block in page.blocks if block.element not in dropped], in_doubt
 
 
 def _frames(page: Page, template: Template, valid: set[int]) -> dict[Element, Element]:
@@ -127,7 +142,9 @@ def _frames(page: Page, template: Template, valid: set[int]) -> dict[Element, El
     return frames
 
 
-def _main_frame(slots: list[Block], frames: dict[Element, Element], template: Template) -> Element:
+def _main_frame(
+    slots: list[Block], frames: dict[Element, Element], template: Template, in_doubt: set[Element]
+) -> Element:
     """The frame whose slots hold most prose on this host, or the article element around it."""
     by_role: Counter[tuple[Element, int]] = Counter()
     for block in slots:
@@ -136,7 +153,7 @@ def _main_frame(slots: list[Block], frames: dict[Element, Element], template: Te
     weights: Counter[Element] = Counter()
     for (frame, role), chars in by_role.items():
         bonus = (_ARTICLE_WEIGHT if frame.in_article else 1) * (_HEADLINE_WEIGHT if frame in with_headline else 1)
-        weights[frame] += bonus * template.variable_chars.get(role, chars)
+        weights[frame] += bonus * (_DOUBT_WEIGHT if frame in in_doubt else 1) * template.variable_chars.get(role, chars)
     frame = heaviest = max(weights, key=weights.get)
     # A rare box or table without the headline may outweigh the article around it, but does not replace it.
     around = {frames[block.element] for block in slots if template.is_inset(heaviest.role, block)}
@@ -148,12 +165,22 @@ def _main_frame(slots: list[Block], frames: dict[Element, Element], template: Te
     return element if element.parent else heaviest
 
 
+def _with_labels(article: list[Block], page: Page, candidates: list[Block]) -> list[Block]:
+    """Add the template's own headings, such as a recipe's "Method", where the article's text follows them."""
+    kept, allowed, is_followed = set(map(id, article)), set(map(id, candidates)), False
+    for block in reversed(page.blocks):
+        if is_followed and block.element.name in _LABELS and id(block) in allowed:
+            kept.add(id(block))
+        is_followed = id(block) in kept
+    return [block for block in page.blocks if id(block) in kept]
+
+
 def main_text(page: Page, template: Template | None) -> str:
     """The article's blocks in page order, joined by an empty line."""
     if template is None or not template.describes(page):
         template = Template.of_one_page(page)
     valid = template.valid_tokens(page)
-    blocks = _without_furniture(page)
+    blocks, in_doubt = _without_furniture(page)
 
     def is_slot(block: Block) -> bool:
         """Text is the template's own only in a kind of element that never holds anything else."""
@@ -169,7 +196,7 @@ def main_text(page: Page, template: Template | None) -> str:
         return ""
 
     frames = _frames(page, template, valid)
-    main = _main_frame(slots, frames, template)
+    main = _main_frame(slots, frames, template, in_doubt)
     inside = {main}
     for element in page.elements:
         if element.role == main.role or element.parent in inside:
@@ -189,6 +216,8 @@ def main_text(page: Page, template: Template | None) -> str:
 
     first = next(at for at, block in enumerate(slots) if block.element in inside)
     article = [block for block in slots[first:] if block.element in inside and not is_link_list(block)]
+    labels = [block for block in blocks if block.element in inside and block.element.name != "h1"]
+    article = _with_labels(article, page, labels)
     if all(block.element.name != "h1" for block in article):
         article[:0] = [block for block in slots[:first] if block.element.name == "h1" and prose_chars(block)][-1:]
     return "\n\n".join(block.text for block in article)

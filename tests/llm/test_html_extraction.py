@@ -1,9 +1,12 @@
 import html
+import json
 import re
+from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from ratelock.llm.html_extraction import extract_main_text
+from ratelock.llm.html_extraction import _templates, extract_main_text
 from ratelock.llm.html_page import Page
 from ratelock.llm.html_template import Template, main_text
 from ratelock.llm.queries import html_extraction, table
@@ -47,6 +50,14 @@ def test_a_hosts_template_is_deduced_from_its_pages_alone(spark, either_join):
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table><p><a href=x>f</a></article>", [*"abcdef"]),
         ("<article><p>text</p><div><a href=1>one</a> <a href=2>two</a></div></article>", ["text"]),
         ("<pre><code>x <span class=comment># why</span></code></pre>", ["x # why"]),
+        ("<article><section id=related-work>a</section><section id=market-share>b</section></article>", ["a", "b"]),
+        ("<article><h2 id=social-history>a</h2><p>b<h2 id=cookies>c</h2><p>d</article>", [*"abcd"]),
+        ("<p>Price <span class=share-price>12.5</span> today", ["Price 12.5 today"]),
+        ("<h1>T</h1><article class='post category-social-policy'><p>text</article>", ["T", "text"]),
+        ("<h1>T</h1><div class=modal-logic><p>text</div><div class=share-buttons>b</div>", ["T", "text"]),
+        ("<article><p>a<ul class=related-reading><li><a href=1>link</a></ul></article>", ["a"]),
+        ("<article><p>a<div class=hosted-comments><h3>Two</h3><p class=comment>a remark</div></article>", ["a"]),
+        ("<div><h1>T</h1><p>text</div><div class=hosted-comments><p>a far longer remark</div>", ["T", "text"]),
         ("<nav><p>only a menu</p></nav></div></b>", []),
     ],
 )
@@ -116,3 +127,29 @@ def test_rare_markup_inside_an_article_stays_part_of_it(spark):
     rows = [common_layout(n, forms[n].format(*own)) for n, own in texts.items()]
     found = dict(extract_main_text(pages(spark, rows)).select("page_id", "text").collect())
     assert found == {n: "\n\n".join(own) for n, own in texts.items()}
+
+
+def test_headings_that_every_article_of_a_host_shares_stay(spark):
+    recipe = (
+        "<h2>Our kitchen</h2><article><h1>{}</h1><h2>{}</h2><ul><li>{}</ul><h2>{}</h2><p>{}</p>"
+        "<h3>More recipes</h3><div class=more><a href=/>Soup</a></div></article>"
+    )
+    texts = {n: [f"Dish {n}", "Ingredients", prose(n, 5), "Method", prose(-n)] for n in range(1, 7)}
+    rows = [(n, f"https://{'small' if n < 3 else 'large'}.test/{n}", recipe.format(*own)) for n, own in texts.items()]
+    found = dict(extract_main_text(pages(spark, rows)).select("page_id", "text").collect())
+    # Two pages make no template, so nothing says there that the last heading is not the article's.
+    assert found == {n: "\n\n".join(own + ["More recipes"] * (n < 3)) for n, own in texts.items()}
+
+
+def test_classes_equal_those_of_explicit_occurrence_vectors(spark):
+    rows = [(n, "", unnamed_layout(n, [prose(p, 5) for p in range(n % 4)])) for n in range(12)]
+    rows += [common_layout(n, "<p>same</p>" * (n % 3)) for n in range(12, 20)]
+    parsed, by_vector = [Page(markup) for *_, markup in rows], defaultdict(set)
+    for token in {token for page in parsed for token in page.tokens}:
+        by_vector[tuple(page.tokens.count(token) for page in parsed)].add(token)
+    texts = {block.role for page in parsed for block in page.blocks}
+    expected = {frozenset(own) for vector, own in by_vector.items() if sum(map(bool, vector)) >= 3 and own - texts}
+
+    templates = _templates(pages(spark, rows).withColumn("host", F.lit("news.test")), min_pages=3).collect()
+    classes = [members for template in templates for members in json.loads(template.classes)]
+    assert {frozenset(member["token"] for member in members) for members in classes} == expected
