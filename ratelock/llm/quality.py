@@ -1,8 +1,8 @@
 """A quality classifier that weighs each document's own evidence with the record of its host and path.
 
-A logistic model on text statistics gives each document's evidence. Grouped aggregation over all documents
-then fits a hierarchy of beta priors by the method of moments: a host's share of good documents is shrunk
-toward the corpus, and a path's toward its host. How hard is learned from how much hosts and paths really
+A logistic model on text statistics and spelling gives each document's evidence. Grouped aggregation over all
+documents then fits a hierarchy of beta priors by the method of moments: a host's share of good documents is
+shrunk toward the corpus, and a path's toward its host. How hard is learned from how much hosts and paths really
 differ, so a site with few documents stays near its parent. The document's likelihood ratio updates the
 prior of its path.
 """
@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import json
 import string
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from ratelock.llm.batches import Words, byte_strings, map_texts, owners
 from ratelock.llm.documents import IDENTITY, bounded_sample, keep_rows, texts
 from ratelock.llm.groups import Groups
+from ratelock.llm.spelling import fit_spelling, spelling_evidence
 from ratelock.sources.files import materialize, write_text
 
 _BYTE_CLASSES = {
@@ -32,7 +34,7 @@ _BYTE_CLASSES = {
     "line_breaks": b"\n",
     "beyond_ascii": bytes(range(0x80, 0x100)),
 }
-FEATURES = (*_BYTE_CLASSES, "short_words", "word_length", "stutter", "repeated_pairs", "log_words")
+FEATURES = (*_BYTE_CLASSES, "short_words", "word_length", "stutter", "repeated_pairs", "log_words", "spelling")
 
 # Added to every denominator, so that one odd word does not decide about a short text.
 _PRIOR_BYTES, _PRIOR_WORDS = 60, 10
@@ -43,6 +45,9 @@ _STRETCH_WORDS = 100
 # Length is a feature only while it is too small for the others to be trusted. Beyond that it says nothing of quality.
 _ENOUGH_WORDS = 60
 
+# Labels seldom show every kind of junk. These are the prior log odds that a text which looks good is random letters.
+_GIBBERISH_LOG_ODDS = -10.0
+
 _RIDGE = 1.0
 _NEWTON_STEPS = 50
 
@@ -59,7 +64,7 @@ def url_levels(url_col: str) -> dict[str, Column]:
     return {"host": F.lower(host), "path": F.regexp_extract(path, "^/([^/]*)/", 1)}
 
 
-def _features(batch: pa.RecordBatch) -> dict:
+def _features(batch: pa.RecordBatch, spelling: np.ndarray) -> dict:
     contents = byte_strings(batch["text"])
     histogram = np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in contents])
     n_bytes = histogram.sum(axis=1) + _PRIOR_BYTES
@@ -75,7 +80,10 @@ def _features(batch: pa.RecordBatch) -> dict:
     def per_word(rows: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(rows, weights, minlength=len(contents)) / (words.counts + _PRIOR_WORDS)
 
+    evidence = spelling_evidence(batch["text"], spelling)
     return shares | {
+        "spelling": evidence / n_bytes,
+        "spelling_evidence": evidence,
         "short_words": per_word(row[sizes <= 3]),
         "word_length": np.log1p(per_word(row, sizes)),
         "stutter": per_word(row[1:][follows & (hashes[1:] == hashes[:-1])]),
@@ -88,13 +96,15 @@ def _features(batch: pa.RecordBatch) -> dict:
 class DocumentModel:
     """Log odds of good quality, linear in `FEATURES` over the `ranges` seen in training and flat beyond them.
 
-    `base_rate` is the share of good training rows.
+    `base_rate` is the share of good training rows, and `spelling` the weights of their letter trigrams. A text must
+    also be likelier under those than as random letters, whether or not any labelled row was of that kind.
     """
 
     intercept: float
     weights: tuple[float, ...]
     ranges: tuple[tuple[float, float], ...]
     base_rate: float
+    spelling: tuple[float, ...] = ()
 
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray) -> DocumentModel:
@@ -126,12 +136,17 @@ class DocumentModel:
         saved = json.loads(spark.read.text(path, wholetext=True).first().value)
         if tuple(saved["features"]) != FEATURES:
             raise ValueError(f"The model at {path} was fitted on other features")
-        return cls(saved["intercept"], tuple(saved["weights"]), tuple(map(tuple, saved["ranges"])), saved["base_rate"])
+        ranges = tuple(map(tuple, saved["ranges"]))
+        return cls(saved["intercept"], tuple(saved["weights"]), ranges, saved["base_rate"], tuple(saved["spelling"]))
 
     def log_odds(self) -> Column:
         """The model as an expression over the feature columns."""
         seen = (F.least(F.greatest(name, F.lit(low)), F.lit(high)) for name, (low, high) in zip(FEATURES, self.ranges))
-        return sum((value * weight for value, weight in zip(seen, self.weights)), F.lit(self.intercept))
+        against_bad = sum((value * weight for value, weight in zip(seen, self.weights)), F.lit(self.intercept))
+        if not self.spelling:
+            return against_bad
+        against_gibberish = F.col("spelling_evidence") - _GIBBERISH_LOG_ODDS
+        return F.least(against_bad, against_gibberish) - F.log1p(F.exp(-F.abs(against_bad - against_gibberish)))
 
 
 def _chance(log_odds: Column) -> Column:
@@ -184,10 +199,17 @@ class SitePriors:
         )
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    """The rows with `FEATURES` in place of their text."""
-    columns = [rows.drop("text").schema.toNullable().toDDL(), *(f"{name} float" for name in FEATURES)]
-    return map_texts(rows, _features, ", ".join(columns))
+def _spelling_of_good(rows: DataFrame, labels: DataFrame, id_col: str, label_col: str, max_rows: int) -> tuple:
+    good = labels.where(F.col(label_col).cast("double") == 1).select(F.col(id_col).cast("long").alias("doc_id"))
+    sample = F.broadcast(bounded_sample(good, max_rows, "doc_id"))
+    return fit_spelling(rows.join(sample, "doc_id", "left_semi").select("text"))
+
+
+def _with_features(rows: DataFrame, spelling: tuple[float, ...]) -> DataFrame:
+    """The rows with `FEATURES` and the `spelling_evidence` in place of their text."""
+    found = [f"{name} float" for name in (*FEATURES, "spelling_evidence")]
+    schema = ", ".join([rows.drop("text").schema.toNullable().toDDL(), *found])
+    return map_texts(rows, partial(_features, spelling=np.array(spelling, np.float32)), schema)
 
 
 def _with_labels(rows: DataFrame, labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
@@ -203,11 +225,11 @@ def _has_words() -> Column:
     return F.col("log_words") > 0
 
 
-def _fitted(features: DataFrame, max_rows: int) -> DocumentModel:
+def _fitted(features: DataFrame, spelling: tuple[float, ...], max_rows: int) -> DocumentModel:
     labelled = features.where(F.col("label").isNotNull() & _has_words())
     sample = bounded_sample(labelled, max_rows, *IDENTITY).select("label", *FEATURES).toArrow()
     matrix = np.column_stack([sample[name].to_numpy() for name in FEATURES]).astype(np.float64)
-    return DocumentModel.fit(matrix, sample["label"].to_numpy())
+    return replace(DocumentModel.fit(matrix, sample["label"].to_numpy()), spelling=spelling)
 
 
 def fit_document_model(
@@ -220,8 +242,10 @@ def fit_document_model(
     max_training_rows: int = 50_000,
 ) -> DocumentModel:
     """The model that `quality_scores` would fit, to be saved and used on crawls that have no labels."""
-    features = _with_labels(_with_features(texts(docs, id_col, text_col)), labels, id_col, label_col)
-    return _fitted(materialize(features.where(F.col("label").isNotNull())), max_training_rows)
+    rows = texts(docs, id_col, text_col)
+    spelling = _spelling_of_good(rows, labels, id_col, label_col, max_training_rows)
+    features = _with_labels(_with_features(rows, spelling), labels, id_col, label_col)
+    return _fitted(materialize(features.where(F.col("label").isNotNull())), spelling, max_training_rows)
 
 
 def _site_totals(scored: DataFrame) -> DataFrame:
@@ -259,16 +283,19 @@ def quality_scores(
     A null or blank text has quality 0. A null host or path is the site "". Null labels are ignored and
     repeated ones averaged; with nothing to fit, every text has quality 0.5. A quality equal to `threshold`
     is kept. Null ids and repeated rows are scored like any others, long texts whole, and no rows give no rows.
+    Other columns are never read.
     """
     site = [F.coalesce(level.cast("string"), F.lit("")).alias(name) for name, level in (("host", host), ("path", path))]
-    features = _with_features(texts(docs, id_col, text_col, *site))
-    if labels is not None:
-        features = materialize(_with_labels(features, labels, id_col, label_col))
-    elif model is not None:
+    if labels is None and model is None:
+        raise ValueError("Scoring needs labels or a fitted model")
+    rows = texts(docs, id_col, text_col, *site)
+    spelling = model.spelling if model else _spelling_of_good(rows, labels, id_col, label_col, max_training_rows)
+    features = _with_features(rows, spelling)
+    if labels is None:
         features = materialize(features.withColumn("label", F.lit(None).cast("double")))
     else:
-        raise ValueError("Scoring needs labels or a fitted model")
-    model = model or _fitted(features, max_training_rows)
+        features = materialize(_with_labels(features, labels, id_col, label_col))
+    model = model or _fitted(features, spelling, max_training_rows)
 
     scored = features.withColumn("evidence", model.log_odds())
     scored = scored.withColumn("good", F.coalesce("label", _chance(F.col("evidence"))))

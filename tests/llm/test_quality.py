@@ -1,3 +1,7 @@
+import random
+import re
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +28,39 @@ def test_held_out_accuracy(spark, sample_data):
     assert kept_share[1] > 0.995 and kept_share[0] < 0.02
 
 
+def test_random_letters_are_rejected_though_no_label_shows_any(spark, sample_data):
+    docs, labels = (table(spark, str(sample_data / "sf0.1"), name) for name in ("documents", "labels"))
+    good = docs.join(labels.where("quality = 1"), "doc_id").where("n_chars > 100").orderBy("doc_id").take(300)
+    dice = random.Random(0)
+    # Made up for the test: good documents with each small letter replaced by a consonant.
+    garbled = [re.sub("[a-z]", lambda _: dice.choice("bcdfghjklmnpqrstvwxz"), row.text) for row in good]
+    crawl = documents(spark, list(enumerate([row.text for row in good] + garbled)))
+    kept = drop_low_quality(crawl, model=fit_document_model(docs, labels), **no_site())
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(300))
+
+
+def test_priors_and_posteriors_equal_a_plain_recomputation(spark):
+    dice = np.random.default_rng(4)
+    hosts, paths = dice.integers(6, size=600), dice.integers(3, size=600)
+    good = (dice.random(600) < 0.15 + 0.1 * hosts + 0.15 * paths).astype(int)
+    docs = documents(spark, [(n, prose(1), int(hosts[n]), int(paths[n])) for n in range(600)], ", h int, p int")
+    scores = quality_scores(docs, labelled(spark, list(enumerate(good.tolist()))), host=F.col("h"), path=F.col("p"))
+    found = scores.orderBy("doc_id").toPandas()
+
+    rate = (good.sum() + 1) / 602
+    prior, parent, noise = rate, np.ones((600, 600), bool), rate * (1 - rate)
+    for name, level in (("host_prior", hosts), ("path_prior", 3 * hosts + paths)):
+        same = level[:, None] == level
+        size, parent_size = same.sum(axis=1), parent.sum(axis=1)
+        between = ((same @ good / size - parent @ good / parent_size) ** 2).sum()
+        spread = (between - (1 / size - 1 / parent_size).sum() * noise) / (1 - size / parent_size).sum()
+        strength = noise / spread - 1
+        prior, parent = (same @ good - good + strength * prior) / (size - 1 + strength), same
+        assert found[name].to_numpy() == pytest.approx(prior)
+    odds = found["text_quality"] / (1 - found["text_quality"]) * prior / (1 - prior) * (1 - rate) / rate
+    assert found["quality"].to_numpy() == pytest.approx((odds / (1 + odds)).to_numpy())
+
+
 def test_a_sites_record_decides_equal_texts_and_a_sparse_site_is_shrunk(spark, either_join):
     # Site, its good and its bad labelled documents. All have one text, so only the site can tell them apart.
     sites = [("good.test/a", 38, 2), ("good.test/b", 36, 4), ("good.test/spam", 4, 36), ("good.test/new", 0, 0)]
