@@ -65,17 +65,20 @@ def surviving_pairs(
 
 
 class BestFound:
-    """The best k candidates of each query so far, by exact inner product and then by smaller id."""
+    """The best k candidates of each query so far, by exact inner product and then by smaller id.
 
-    def __init__(self, queries: Vectors, k: int, shares: np.ndarray, exclude_own_id: bool) -> None:
-        self._queries, self._shares, self._exclude_own_id = queries, shares, exclude_own_id
+    `floors` has the score that each query's candidates must reach, from what was found for it elsewhere.
+    """
+
+    def __init__(self, queries: Vectors, floors: np.ndarray, k: int, shares: np.ndarray, exclude_own_id: bool) -> None:
+        self._queries, self._floors, self._shares, self._exclude_own_id = queries, floors, shares, exclude_own_id
         self.scores = np.full((len(queries.ids), k), -np.inf)
         self.ids = np.zeros((len(queries.ids), k), np.int64)
 
     def scan(self, asking: np.ndarray, candidates: Vectors) -> None:
         """Let the queries at the positions `asking` look through more candidates."""
         queries, k = self._queries.take(asking), self.ids.shape[1]
-        to_beat = self.scores[asking, -1]
+        to_beat = np.maximum(self.scores[asking, -1], self._floors[asking])
         rows, columns = surviving_pairs(queries, candidates, to_beat, self._shares)
         scores = _pairwise(np.multiply, queries.originals, rows, candidates.originals, columns)
         enters = scores >= to_beat[rows]

@@ -4,6 +4,9 @@ Centroids and the number of lists to probe are fitted on a bounded sample. Every
 assigned to a list and stored in column blocks. Lists are packed into segments of equal size, and a crowded
 list spans several. A task scans one segment for one block of the queries that probe it, so neither side is
 broadcast and no task grows with the data.
+
+A search scans each query's nearest lists first. The score that it must beat there goes along to all its other
+lists, whose candidates are then abandoned from their first block of dimensions on.
 """
 
 from __future__ import annotations
@@ -25,16 +28,23 @@ from ratelock.llm.dimension_scan import BestFound, Vectors, critical_shares
 from ratelock.llm.documents import bounded_sample, uniform_draw
 from ratelock.llm.groups import Groups
 from ratelock.operators.skew import shuffle_width, spread
-from ratelock.sources.files import materialize
+from ratelock.sources.files import materialize, scratch_folder, scratch_scope
 from ratelock.sources.literals import literal_table
 
 _SAMPLED_PER_LIST = 16
 _KMEANS_STEPS = 8
+_HELD_OUT_ROWS = 8000
 _TRIAL_QUERIES = 200
 _CHUNK_ROWS = 256
 _QUERIES_PER_TASK = 1024
 _BY_SEGMENT = Groups(["segment"], within=["id"])
 
+# One in so many of a query's lists is scanned in the first pass.
+_FIRST_PASS_RARITY = 8
+
+# A query is stored once for each segment that it visits. A wave has as many visits as the index has rows, or these.
+_MIN_WAVE_VISITS = 1_000_000
+
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """One `vector` per `id`, of those that are finite and not zero."""
@@ -155,16 +165,17 @@ def _unpack(chunk: dict, block_dimensions: int) -> Vectors:
     return Vectors(ids, np.frombuffer(chunk["originals"]).reshape(len(ids), -1), np.frombuffer(chunk["norms"]), blocks)
 
 
-def _route(batches: Batches, quantizer: Broadcast, layout: _Layout, n_probes: int) -> Iterator[dict]:
-    """Each query once for every segment that it probes, with the lists that it probes there."""
+def _route(batches: Batches, quantizer: Broadcast, layout: _Layout, turns: range) -> Iterator[dict]:
+    """Each query once for every segment with lists that have one of some `turns` by nearness, with those lists."""
+    n_probes = len(turns)
     for queries in (chunk for batch in batches for chunk in _chunks(batch)):
         nearest = quantizer.value.lists_by_nearness(quantizer.value.matrix(queries["vector"]))
-        probed = np.sort(nearest[:, :n_probes], axis=1).ravel()
+        probed = np.sort(nearest[:, turns], axis=1).ravel()
         segment, position = layout.segments_of(probed)
         starts = run_starts(position // n_probes, segment)
         asking = queries.take(position[starts] // n_probes)
         lists = nested(probed[position], np.append(starts, len(position)))
-        yield {"id": asking["id"], "vector": asking["vector"], "segment": segment[starts], "lists": lists}
+        yield dict(zip(asking.schema.names, asking.columns)) | {"segment": segment[starts], "lists": lists}
 
 
 def _scan(visits: pa.Table, chunks: pa.Table, quantizer: _Quantizer, **options) -> pa.Table:
@@ -175,7 +186,7 @@ def _scan(visits: pa.Table, chunks: pa.Table, quantizer: _Quantizer, **options)
     queries = quantizer.in_blocks(ids, vectors)
     probed, offsets = flattened(lists)
     probed, prober = probed.to_numpy(), owners(offsets)
-    best = BestFound(queries, **options)
+    best = BestFound(queries, visits["floor"].to_numpy(), **options)
     for chunk in chunks.sort_by([("list", "ascending"), ("ids", "ascending")]).to_pylist():
         if len(asking := prober[probed == chunk["list"]]):
             best.scan(asking, _unpack(chunk, quantizer.block_dimensions))
@@ -201,21 +212,26 @@ class VectorIndex:
         *,
         id_col: str = "vec_id",
         vector_col: str = "embedding",
-        max_training_rows: int = 16_000,
+        max_training_rows: int = 140_000,
         block_dimensions: int = 16,
         segment_rows: int = 8192,
     ) -> VectorIndex:
         """Index all usable vectors of a table, in the shared folder.
 
-        At most `max_training_rows` vectors are sampled: half fit the centroids, and half measure how many lists
-        a search must probe. Vectors that are null or zero, have a null or non-finite component or no id take no
-        part. Shorter vectors count as filled up with zeros. Of rows that share an id, the greatest vector stands.
+        There are four lists per square root of the rows, as far as a sample of at most `max_training_rows` vectors
+        can fit their centroids. Part of that sample is held out, to measure how many lists a search must probe.
+
+        Vectors that are null or zero, have a null or non-finite component or no id take no part. Shorter vectors
+        count as filled up with zeros. Of rows that share an id, the greatest vector stands. Other columns are never
+        read.
         """
         vectors = materialize(_usable(rows, id_col, vector_col))
         n_rows, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-        sample = cls._sample(vectors, max_training_rows, dimensions) if n_rows else np.ones((1, 1))
-        training, held_out = np.array_split(sample, 2)
-        n_lists = max(min(4 * math.isqrt(n_rows), len(training) // _SAMPLED_PER_LIST), 1)
+        n_lists = 4 * math.isqrt(n_rows)
+        n_sampled = min(n_lists * _SAMPLED_PER_LIST + _HELD_OUT_ROWS, max_training_rows)
+        sample = cls._sample(vectors, n_sampled, dimensions) if n_rows else np.ones((1, 1))
+        held_out, training = np.split(sample, [min(len(sample) // 2, _HELD_OUT_ROWS)])
+        n_lists = max(min(n_lists, len(training) // _SAMPLED_PER_LIST), 1)
         quantizer = rows.sparkSession.sparkContext.broadcast(_Quantizer.fit(training, n_lists, block_dimensions))
 
         schema = "id long, vector array<double>, list long"
@@ -276,24 +292,55 @@ class VectorIndex:
         1 probes all. A larger `significance` abandons fewer true neighbours. No queries or no vectors give
         no rows.
         """
-        quantizer, shared = self._quantizer, self._shared
+        quantizer = self._quantizer
         asking, dimensions = materialize(_usable(queries, *self._columns)), len(quantizer.rotation)
         n_probes = len(quantizer.centroids)
         if list_recall < 1:
             trial = self._sample(asking, _TRIAL_QUERIES, dimensions)
             n_probes = max(quantizer.probes_for(trial, self._held_out, k, list_recall), self._probes_to_fill(k))
-        routing = partial(_route, quantizer=shared, layout=self._layout, n_probes=n_probes)
-        schema = "id long, vector array<double>, segment long, lists array<int>"
-        visits, chunks = self._in_tasks(materialize(map_partitions(asking, routing, schema)))
+        n_nearest = max(n_probes // _FIRST_PASS_RARITY, self._probes_to_fill(k))
         shares = critical_shares(dimensions, quantizer.block_dimensions, significance)
+        probe = partial(self._probe, k=k, shares=shares, exclude_own_id=exclude_own_id)
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+
+        def best(found: DataFrame) -> DataFrame:
+            return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+        def search_wave(wave: DataFrame) -> DataFrame:
+            found = best(probe(wave.withColumn("floor", F.lit(-math.inf)), range(n_nearest)))
+            if n_nearest == n_probes:
+                return found
+            found = materialize(found)
+            floors = found.where(F.col("rank") == k).select("query_id", "score").toDF("id", "floor")
+            informed = wave.join(floors, "id", "left").fillna({"floor": -math.inf})
+            return best(found.drop("rank").union(probe(informed, range(n_nearest, n_probes))))
+
+        folder, n_waves = scratch_folder(queries.sparkSession), self._n_waves(asking.count(), n_probes)
+        for number in range(n_waves):
+            with scratch_scope():
+                wave = asking.where(F.pmod(F.hash("id"), F.lit(n_waves)) == number)
+                materialize(search_wave(wave)).write.parquet(folder, mode="append")
+        return queries.sparkSession.read.parquet(folder)
+
+    def _n_waves(self, n_queries: int, n_probes: int) -> int:
+        """So many that the scratch space of a search follows the size of the index, not queries times rows."""
+        n_rows, n_lists = int(self._layout.offsets[-1]), len(self._quantizer.centroids)
+        n_segments = n_rows // self._layout.segment_rows + 1
+        n_visits = n_queries * min(n_segments, n_probes * (n_segments // n_lists + 1))
+        return n_visits // max(n_rows, _MIN_WAVE_VISITS) + 1
+
+    def _probe(self, asking: DataFrame, turns: range, **options) -> DataFrame:
+        """Per query and segment, the best candidates from the lists that have some `turns` by nearness."""
+        shared = self._shared
+        routing = partial(_route, quantizer=shared, layout=self._layout, turns=turns)
+        schema = "id long, vector array<double>, floor double, segment long, lists array<int>"
+        sides = self._in_tasks(materialize(map_partitions(asking, routing, schema)))
 
         def scan(block: pa.Table, segment: pa.Table) -> pa.Table:
-            return _scan(block, segment, shared.value, k=k, shares=shares, exclude_own_id=exclude_own_id)
+            return _scan(block, segment, shared.value, **options)
 
-        tasks = [spread(side, "segment", "block").groupBy("segment", "block") for side in (visits, chunks)]
-        found = tasks[0].cogroup(tasks[1]).applyInArrow(scan, "query_id long, vec_id long, score double")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        visits, chunks = (spread(side, "segment", "block").groupBy("segment", "block") for side in sides)
+        return visits.cogroup(chunks).applyInArrow(scan, "query_id long, vec_id long, score double")
 
     def _probes_to_fill(self, k: int) -> int:
         """So many lists hold more than `k` vectors, whichever they are."""

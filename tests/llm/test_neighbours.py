@@ -67,12 +67,13 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert VectorIndex.build(vectors.limit(0)).search(vectors).isEmpty()
 
 
-def test_a_saved_index_answers_as_the_one_that_was_built(spark, tmp_path):
+def test_a_saved_index_answers_in_waves_as_the_one_that_was_built_does_at_once(spark, tmp_path, monkeypatch):
     matrix = np.random.default_rng(3).normal(size=(600, 12))
     rows = literal_table(spark, list(enumerate(matrix.tolist())), "key long, point array<double>")
     built = VectorIndex.build(rows, id_col="key", vector_col="point", segment_rows=200, block_dimensions=4)
     built.save(str(tmp_path))
     queries = rows.where("key % 50 = 0")
+    monkeypatch.setattr(VectorIndex, "_n_waves", lambda index, *sizes: 1 if index is built else 3)
     found = VectorIndex.load(spark, str(tmp_path)).search(queries, k=5).collect()
     assert len(found) == 60 and sorted(found) == sorted(built.search(queries, k=5).collect())
     with pytest.raises(Exception, match="already exists"):
