@@ -51,7 +51,8 @@ def keep_rows(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str, *, o
     keyed = docs.withColumn(key, F.struct(*_identity(id_col, text_col)))
     if once:
         keyed = keyed.dropDuplicates([key])
-    return keyed.join(kept.select(row_key().alias(key)), key, "left_semi").drop(key)
+    # A semi join would be moved below the key's projection, and the texts would then be shuffled twice.
+    return keyed.join(kept.select(row_key().alias(key)).distinct(), key).drop(key)
 
 
 def uniform_draw(seed: int | str, *key: str) -> Column:

@@ -1,9 +1,13 @@
+import random
+from collections import defaultdict
 from hashlib import sha256
 
 from pyspark.sql import functions as F
 
 from ratelock.llm import exact_dedup
+from ratelock.llm.documents import keep_rows, texts
 from ratelock.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from ratelock.sources.files import materialize
 from tests.llm.made_up import documents, in_any_order
 from tests.support import physical_plan, setting
 
@@ -50,5 +54,27 @@ def test_a_large_group_is_sorted_in_several_ranges_on_the_jvm_and_merged(spark,
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
 
 
+def test_groups_equal_those_of_a_plain_dictionary(spark):
+    dice = random.Random(2)
+    rows = [(n, "x" * 100 * (n % 2) + "".join(dice.choices("aé \n\xa0", k=dice.randint(0, 6)))) for n in range(3_000)]
+    groups = defaultdict(list)
+    for doc_id, text in rows:
+        groups[text.replace(" ", "").replace("\n", "")].append((-len(text), doc_id))
+    expected = [
+        (doc_id, min(group)[1], len(group), doc_id == min(group)[1], sha256(content.encode()).hexdigest())
+        for content, group in groups.items()
+        for _, doc_id in group
+    ]
+    found = exact_duplicates(documents(spark, rows), prefer_longest=True)
+    assert in_any_order(found.drop("version")) == in_any_order(expected)
+
+
+def test_kept_texts_are_shuffled_once(spark):
+    docs = materialize(documents(spark, ODD))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        kept = keep_rows(docs, texts(docs, "doc_id", "text"), "doc_id", "text", once=True)
+        assert physical_plan(kept).partition("\n\n")[0].count("Exchange") == 2
+
+
 def test_no_rows_give_no_rows(spark):
     assert drop_exact_duplicates(documents(spark, [])).isEmpty()
