@@ -103,8 +103,8 @@ def exact_duplicates(
     text) and `version`.
 
     Null, empty and blank texts form one group. A null id ranks after every other. Repeated rows are
-    copies like any others, so exactly one is kept. Texts of any length are compared whole, and no rows
-    give no rows.
+    copies like any others, so exactly one is kept. Texts of any length are compared whole, no rows
+    give no rows, and other columns are never read.
     """
     length = F.length("text") if prefer_longest else F.lit(0)
     rows = texts(docs, id_col, text_col).select(

@@ -201,7 +201,7 @@ def drop_repeated_lines(
     `n_batches` and `fanout` do not change the result.
 
     A null or empty text is one empty line. A line counts once per row, and each row is a document, also if it is
-    repeated or has no id. Long texts are read whole, and no rows give no rows.
+    repeated or has no id. Long texts are read whole, no rows give no rows, and other columns are never read.
     """
     spark = docs.sparkSession
     with closing(LineRuns(spark, files.scratch_folder(spark), min_docs=min_docs, fanout=fanout)) as runs:

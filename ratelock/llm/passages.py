@@ -109,7 +109,7 @@ def routed_passages(docs: DataFrame, window: int, crowd: int) -> DataFrame:
     """Passages that hold every repeated window of `docs`, and at the same home its first occurrence.
 
     An anchor with more than `crowd` uses is crowded, so the references of one home are at most about
-    `crowd` blocks of words. `crowd` changes the work, not the result.
+    `crowd` blocks of words. Of crowded windows with one 64-bit hash, only the first serves as a reference.
     """
     doc_id = F.col("doc_id")
     probe = F.when(doc_id > F.col("first_doc"), PROBE).otherwise(0)

@@ -181,7 +181,7 @@ def near_duplicates(
 
     Null and blank texts have fingerprint zero and link like any others; a tied bit is 0. A null id ranks
     last, so `component_id` is null only in a group without ids. Repeated rows get the same answer. Long
-    texts are hashed whole, and no rows give no rows.
+    texts are hashed whole, no rows give no rows, and other columns are never read.
     """
     hashed = materialize(fingerprints(docs, id_col=id_col, text_col=text_col, shingle_words=shingle_words))
     roots = component_roots(fingerprint_links(hashed, max_distance=max_distance))

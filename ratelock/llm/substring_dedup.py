@@ -164,11 +164,12 @@ def remove_repeated_spans(
 
     Spans are judged on the input, not on what is left. Returns a row per input row: `doc_id`, `n_words`,
     `n_removed`, `removed_spans` (word numbers from 0, `stop` excluded) and `text`, the kept words joined
-    by one space. The last three parameters change only how the work is divided.
+    by one space. The last three parameters divide the work. Among windows around an anchor with over `crowd`
+    uses, two that share a 64-bit hash could hide a repeat; nothing is ever removed wrongly.
 
     A null or blank text has no words. A row with a null id is neither earlier nor later than another and
     stays whole. Rows that share an id, repeated rows among them, remove nothing from each other. A long
-    text is spread over many shards, and no rows give no rows.
+    text is spread over many shards, no rows give no rows, and other columns are never read.
     """
     rows = texts(docs, id_col, text_col).withColumn("text", F.make_valid_utf8("text"))
     passages = routed_passages(rows.where(F.col("doc_id").isNotNull()), min_words, crowd)
