@@ -4,9 +4,9 @@ Each stage takes the documents that the one before kept, and all but the last re
 unchanged. Each result is stored in the shared folder, so a lost executor costs at most part of one stage.
 Every file of the mix is an unbroken stretch of it, so the sources keep their shares in whatever order files are read.
 
-Odd rows: the first stage drops null and blank texts, and the second leaves one of each repeated row. Null ids,
-sources and languages and extra columns of any name pass through. Long texts stay whole, and no documents give
-no rows.
+Odd rows: the first stage drops null and blank texts, which the others would take as empty, and the second leaves
+one of each repeated row. Null ids, sources and languages and extra columns of any name pass through. The mix places
+every document. Long texts stay whole, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, weighted by the square roots of their sizes, until one is used up."""
+    """Interleave the sources, weighted by the square roots of their sizes. As one runs out, the others go on."""
     return SOURCE_MIXER.mix(docs)
 
 
