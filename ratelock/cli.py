@@ -20,6 +20,7 @@ from ratelock.jobs.audit import GateFailure, check_run, check_runs, log_command
 from ratelock.jobs.close import close_nights
 from ratelock.jobs.deploy import deploy
 from ratelock.jobs.desk_card import post_cards
+from ratelock.jobs.desk_plans import post_plans
 from ratelock.jobs.live_day import log_decisions, policy_in_force
 from ratelock.jobs.market_days import judge_mornings, previous_market_day, run_market_days
 from ratelock.jobs.refresh import refresh_mart
@@ -91,13 +92,14 @@ _OPTIONS = {
     "--require-trust": {"action": "store_true", "help": "recommend no tickets unless the last market day reconciles"},
     "--without-book": {"action": "store_true", "help": "leave the current book to a stream-book that is running"},
     "--cards": {"action": "store_true", "help": "also run the desk's six workflows and post each print's card"},
+    "--plans": {"action": "store_true", "help": "also store each print's hedge plan, closings' lines and overlay"},
     "--workflow": {"choices": WORKFLOWS, "help": "show only this workflow's alerts"},
     "name": {"choices": _REPORTS},
     "analysis": {"choices": _ANALYSES},
 }
 _RANGE = ("--first", "--last")
 _MODEL = ("--lookback-months", "--shrinkage", "--floor", "--cap")
-_PRINT_SWITCHES = ("--fitted-grids", "--require-trust", "--without-book", "--cards")
+_PRINT_SWITCHES = ("--fitted-grids", "--require-trust", "--without-book", "--cards", "--plans")
 
 _COMMANDS: dict[str, tuple[Callable[[Arguments], None], tuple[str, ...]]] = {}
 
@@ -197,8 +199,9 @@ def _rebuild_grid(args: Arguments) -> None:
 
 @_command("review-grid", "--feeds", "--day", "--holdout-from", *_MODEL)
 def _review_grid(args: Arguments) -> None:
-    """Publish what the grid is judged against: vintages, the grid without saves, and the challenger."""
+    """Publish what the grid is judged by: vintages, their survival, the grid without saves, and the challenger."""
     pullthrough.publish_vintages(args.source, args.target, args.day)
+    pullthrough.publish_survival(args.source, args.target, args.day)
     pullthrough.rebuild_grid_without_saves(args.source, args.target, args.day, args.model)
     pullthrough.train_challenger(args.source, args.target, args.day, args.holdout_from, args.model)
 
@@ -250,10 +253,11 @@ def _load_hedge(args: Arguments) -> None:
 
 @_command("load-warehouse", "--feeds", *_RANGE)
 def _load_warehouse(args: Arguments) -> None:
-    """Load the credit lines' draws and terms, and their balances over the range."""
+    """Load the credit lines' draws and terms, and their balances and borrowing base over the range."""
     warehouse.publish_draws(args.source, args.target, args.last)
     warehouse.publish_facility_terms(args.source, args.target)
     warehouse.publish_balances(args.source, args.target, args.days)
+    warehouse.publish_borrowing_base(args.source, args.target, args.days)
 
 
 @_command("load-rates", "--landing")
@@ -299,6 +303,8 @@ def _print(args: Arguments) -> None:
     log_decisions(day, mart, through)
     if args.cards:
         post_cards(day, mart, through, args.grids)
+    if args.plans:
+        post_plans(day, mart, through, args.grids)
 
 
 @_command("run-days", "--feeds", "--market-days", "--interval")

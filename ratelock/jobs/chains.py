@@ -29,7 +29,7 @@ def _touched_chains(arrived: DataFrame, events: StoredTable, chains: LatestRows)
     links = materialize(parent_links(events.select(relinked)).select(*_LINK))
     ends = KeySet("lock_id", relinked.keys, links.select(F.col("prior_lock_id").alias("lock_id")))
     stored = materialize(chains.select(KeySet("chain_key", chains.select(ends), ends.keys.toDF("chain_key"))))
-    return stored, stored.join(relinked.keys, "lock_id", "left_anti").select(*_LINK).union(links)
+    return stored, stored.join(relinked.keys, "lock_id", "left_anti").select(*_LINK).dropna().union(links)
 
 
 def update_chains(mart: Mart, arrivals: Arrivals) -> int:

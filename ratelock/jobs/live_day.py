@@ -92,10 +92,11 @@ class LiveDay:
         """Each print's smallest set of lots that brings the whole desk within policy."""
         return desk_plans(self.positions, marks_by_print(self.feeds.marks, self.schedule), self.policy)
 
-    def overlaid(self, minimums: Sequence[int]) -> DataFrame:
+    def overlaid(self, minimums: Sequence[int], grids: DataFrame | None = None) -> DataFrame:
         """Each print's position under the live funding rates known by then, for each minimum number of outcomes."""
+        grids = self.feeds.grids if grids is None else grids
         changes = alerts.changes_by_print(self.feeds.events, self.schedule, self.schedule.day)
-        rates = alerts.overlay_by_print(changes, self.feeds.grids, self.schedule, min(minimums))
+        rates = alerts.overlay_by_print(changes, grids, self.schedule, min(minimums))
         return overlaid_positions(self.positions, self.all_spans(), rates, self.schedule, minimums)
 
     def records(self) -> DataFrame:

@@ -19,9 +19,10 @@ from ratelock.operators import events, metrics, reports, sale
 from ratelock.operators.eligibility import DECODED, lock_records, with_note
 from ratelock.operators.intraday import reconcile
 from ratelock.operators.macro import desk_rates
+from ratelock.operators.outcome_sums import rolling_rates
 from ratelock.operators.position import check_policy, desk_position, hedge_targets
 from ratelock.operators.valuation import refine_durations
-from ratelock.settings import LEAKAGE_BUDGET_BPS, HedgePolicy
+from ratelock.settings import LEAKAGE_BUDGET_BPS, TREND_WINDOWS, HedgePolicy
 
 
 @dataclass(frozen=True)
@@ -112,6 +113,11 @@ class DeskReports:
         curves = self.mart.read(tables.VINTAGE_SURVIVAL).where(F.col("lock_month") >= since)
         return curves.orderBy(*tables.VINTAGE_SURVIVAL.key)
 
+    def pull_through_trend(self, n_days: int = 30, windows: Sequence[int] = TREND_WINDOWS) -> DataFrame:
+        """Each channel's pull-through and price slope over trailing windows, from the nightly run's stored sums."""
+        days = DateRange.ending(self._close, n_days - 1)
+        return rolling_rates(self.mart.read(tables.OUTCOME_SUM), days, windows).orderBy(F.desc("as_of_date"), "channel")
+
     def revisions(self, n_nights: int = 10) -> DataFrame:
         """What each of the recent nights published for the dates that it restated."""
         published = self.mart.read(tables.PUBLISHED_CLOSE)
@@ -159,6 +165,18 @@ class DeskReports:
         """The report date's tickets, and whether each was drafted, frozen or withheld."""
         return self._today(tables.TICKET)
 
+    def desk_plan(self) -> DataFrame:
+        """The report date's smallest hedge plans, the latest first."""
+        return self._today(tables.DESK_PLAN)
+
+    def placement(self) -> DataFrame:
+        """The report date's closings that their own credit line could not fund, the latest print first."""
+        return self._today(tables.CLOSING_PLACEMENT).where(F.col("outcome") != "kept")
+
+    def overlay(self) -> DataFrame:
+        """The report date's positions under its live funding rates, the latest first."""
+        return self._today(tables.OVERLAY_POSITION)
+
     def trust_test(self) -> DataFrame:
         """Whether the last closed day's prints add up to its change in the stored snapshot."""
         prints = self.mart.read(tables.PRINT_POSITION).where(F.col("print_date") == self._close)

@@ -14,7 +14,7 @@ from datetime import date
 from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -395,10 +395,13 @@ class StoredTable:
         if absent:
             raise ValueError(f"Rows for {self.name} lack the columns {', '.join(absent)}")
 
-        def column(field: StructField) -> Column:
-            value = (F.col(field.name) if field.name in given else F.lit(None)).cast(field.dataType)
-            if field.name in self._declared.names and not self._declared[field.name].nullable:
-                value = F.coalesce(value, F.raise_error(f"{self.name}.{field.name} must not be null"))
-            return value.alias(field.name)
+        required = {field.name for field in self._declared if not field.nullable}
 
-        return rows.select(*map(column, self.spark.table(self.name).schema))
+        def column(field: StructField) -> str:
+            name = "`" + field.name.replace("`", "``") + "`"
+            value = f"CAST({name if field.name in given else 'NULL'} AS {field.dataType.simpleString()})"
+            if field.name in required:
+                value = f"coalesce({value}, raise_error({_sql_text(f'{self.name}.{field.name} must not be null')}))"
+            return f"{value} AS {name}"
+
+        return rows.selectExpr(*map(column, self.spark.table(self.name).schema))

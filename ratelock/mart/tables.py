@@ -375,13 +375,14 @@ PRINT_CHANGE = Table(
     is_funded boolean, {_all(USD, *ENTRY_DOLLARS)}, print_no int not null, print_key bigint not null""",
     key=("print_ts", "lock_id", "change_sign"),
     partition="print_key",
+    lookups=("lock_id",),
 )
 PRINT_TOTAL = Table(
     "star",
     "fact_print_total",
-    f"""print_no int not null, coupon_bucket string, n_locks bigint, {_all(USD, *TOTAL_DOLLARS)},
-    print_date date not null""",
-    key=("print_date", "print_no", "coupon_bucket"),
+    f"""print_ts timestamp not null, coupon_bucket string, n_locks bigint, {_all(USD, *TOTAL_DOLLARS)},
+    print_no int not null, print_date date not null""",
+    key=("print_ts", "coupon_bucket"),
     partition="print_date",
 )
 PRINT_POSITION = Table(
@@ -431,6 +432,31 @@ TICKET = Table(
     key=("print_ts", "coupon_bucket"),
     partition="print_date",
 )
+DESK_PLAN = Table(
+    "star",
+    "desk_plan",
+    """print_ts timestamp not null, coupon_bucket string, outcome string not null, total_lots int, lots int not null,
+    is_withheld boolean not null, print_date date not null""",
+    key=("print_ts", "coupon_bucket"),
+    partition="print_date",
+)
+CLOSING_PLACEMENT = Table(
+    "star",
+    "closing_placement",
+    f"""print_ts timestamp not null, lock_id string not null, from_facility string not null, to_facility string,
+    outcome string not null, need_usd {USD} not null, print_date date not null""",
+    key=("print_ts", "lock_id"),
+    partition="print_date",
+)
+OVERLAY_POSITION = Table(
+    "star",
+    "overlay_position",
+    f"""min_n int not null, print_ts timestamp not null, coupon_bucket string, n_overlaid bigint,
+    {_all(USD, "locked_ptwlv", "overlay_ptwlv", "overlay_dv01_usd")}, pt_coverage double, overlay_pt_coverage double,
+    print_date date not null""",
+    key=("print_ts", "coupon_bucket"),
+    partition="print_date",
+)
 DESK_ALERT = Table(
     "star",
     "desk_alert",

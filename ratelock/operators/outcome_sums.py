@@ -6,14 +6,17 @@ the slopes of any window of days follow from them alone, and their number follow
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratelock.functions.money import usd
+from ratelock.functions.money import ratio, usd
 from ratelock.functions.nulls import or_zero
+from ratelock.functions.times import DateRange
 from ratelock.operators.pullthrough import CELL_CODES, MIN_VARIANCE, grid_of_cells, rolled_up
+from ratelock.operators.timeline import carry_forward
 from ratelock.settings import MODEL, PullThroughModel
 
 _KEY = ("resolve_date", *CELL_CODES)
@@ -61,15 +64,46 @@ def grid_of_sums(sums: DataFrame, day: date, model: PullThroughModel = MODEL) ->
     return grid_of_cells(rolled_up(leaves.agg(*_sums("n_locks", "locked_upb", "funded_upb"))), model)
 
 
-def slopes_of_sums(sums: DataFrame, day: date, model: PullThroughModel = MODEL) -> DataFrame:
-    """What `channel_slopes` gives on the locks behind the sums as of a day."""
+def _rate_and_slope() -> list[Column]:
     x, xy, xx = (F.try_divide(F.col(n).cast("double"), "n_moves") for n in ("moves", "funded_moves", "squared_moves"))
     y, variance = F.col("n_funded") / F.col("n_locks"), xx - x * x
-    slope = F.when(variance < MIN_VARIANCE, 0.0).otherwise(F.try_divide(xy - x * y, variance))
-    return (
-        _window(sums, day, model)
-        .groupBy("channel", "as_of_date")
+    return [
+        F.col("n_locks"),
+        usd("locked_upb").alias("locked_upb"),
+        y.alias("pt_uncond"),
+        x.alias("avg_price_move"),
+        F.when(variance < MIN_VARIANCE, 0.0).otherwise(F.try_divide(xy - x * y, variance)).alias("pt_beta_per_point"),
+    ]
+
+
+def slopes_of_sums(sums: DataFrame, day: date, model: PullThroughModel = MODEL) -> DataFrame:
+    """What `channel_slopes` gives on the locks behind the sums as of a day."""
+    key = ("channel", "as_of_date")
+    return _window(sums, day, model).groupBy(*key).agg(*_sums()).select(*key, *_rate_and_slope())
+
+
+def rolling_rates(sums: DataFrame, days: DateRange, windows: Sequence[int]) -> DataFrame:
+    """Per length of window, day and channel: the rates and slope of the locks resolved in so many days up to that one.
+
+    A day's sums are added when it enters a window and taken out when it leaves, so a longer window costs no more.
+    Outcomes are as known when the sums were made. An empty window has no row.
+    """
+    day, length, key = F.col("resolve_date"), F.col("window_days"), ["window_days", "channel"]
+    moves = (
+        sums.groupBy("resolve_date", "channel")
         .agg(*_sums())
-        .select("channel", "as_of_date", "n_locks", usd("locked_upb").alias("locked_upb"), y, x, slope)
-        .toDF("channel", "as_of_date", "n_locks", "locked_upb", "pt_uncond", "avg_price_move", "pt_beta_per_point")
+        .withColumn("window_days", F.explode(F.lit(sorted(set(windows)))))
+        .select("*", F.explode(F.create_map(F.lit(True), day, F.lit(False), day + length)).alias("enters", "moved_on"))
+        .withColumn("as_of_date", F.greatest("moved_on", F.lit(days.first)))
+    )
+
+    def inside(name: str) -> Column:
+        signed = F.when(F.col("enters"), F.col(name)).otherwise(-F.col(name))
+        return F.sum(F.sum(signed)).over(Window.partitionBy(*key).orderBy("as_of_date")).alias(name)
+
+    totals = moves.groupBy(*key, "as_of_date").agg(*map(inside, _terms()))
+    return (
+        carry_forward(totals, key, "as_of_date", days.last)
+        .where(F.col("n_locks") > 0)
+        .select(length, "as_of_date", "channel", *_rate_and_slope(), ratio("funded_upb", "locked_upb").alias("pt_vol"))
     )

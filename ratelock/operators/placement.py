@@ -104,3 +104,11 @@ def place_closings(due: DataFrame, rooms: DataFrame) -> DataFrame:
         F.when(stays, "kept").when(~stays, "moved").otherwise("unplaced").alias("outcome"),
         F.col("need").alias("need_usd"),
     )
+
+
+def closing_placements(
+    deliveries: DataFrame, draws: DataFrame, fundings: DataFrame, days: Sequence[date], minutes: int = 15
+) -> DataFrame:
+    """`place_closings` at every print of some days, from the lock desk's log and the lines' draws and fundings."""
+    due = closings_due(deliveries, DateRange(min(days), max(days)), minutes)
+    return place_closings(due, line_rooms(draws, fundings, days, minutes))

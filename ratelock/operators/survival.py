@@ -41,6 +41,7 @@ def lock_lifetimes(locks: DataFrame, history: DataFrame, fundings: DataFrame, da
         .withColumn("lock_month", month_of("lock_ts"))
         .select(
             "lock_id",
+            "lock_ts",
             *VINTAGE,
             F.when(is_funded, "funded").when(is_over, "fallout").otherwise("censored").alias("ending"),
             F.greatest(F.datediff(last_day, "lock_ts"), F.lit(0)).alias("age_days"),
@@ -67,3 +68,32 @@ def cumulative_incidence(lifetimes: DataFrame, by: Sequence[str] = VINTAGE) -> D
         .withColumns({f"cum_{r}": F.sum(F.col("share_per_lock") * F.col(f"n_{r}")).over(by_age) for r in _RISKS})
         .drop("share_per_lock")
     )
+
+
+def chain_outcomes(lifetimes: DataFrame, chains: DataFrame) -> DataFrame:
+    """Lock-to-fund per borrower beside that per lock, by the month and channel of each chain's earliest lock.
+
+    By lock, a borrower who relocks and then funds counts as one loss and one funding. A chain counts once it has funded
+    or all its locks have ended. A lock in a loop of relocks is a chain by itself.
+    """
+    ending, is_relocked, is_funded = F.col("ending"), F.col("n_locks") > 1, F.col("n_funded") > 0
+    return (
+        lifetimes.join(chains.select("lock_id", "chain_id"), "lock_id", "left")
+        .groupBy(F.coalesce("chain_id", "lock_id"))
+        .agg(
+            F.min(F.struct("lock_ts", "lock_id", "lock_month", "channel")).alias("earliest"),
+            F.count("*").alias("n_locks"),
+            F.count_if(ending != "censored").alias("n_resolved"),
+            F.count_if(ending == "funded").alias("n_funded"),
+        )
+        .where(is_funded | (F.col("n_resolved") == F.col("n_locks")))
+        .groupBy("earliest.lock_month", "earliest.channel")
+        .agg(
+            F.count("*").alias("n_chains"),
+            F.count_if(is_relocked).alias("n_relocked"),
+            F.count_if(is_funded).alias("n_funded_chains"),
+            F.count_if(is_relocked & is_funded).alias("n_relocked_funded"),
+            (F.sum("n_funded") / F.sum("n_resolved")).alias("l2f_by_lock"),
+            (F.count_if(is_funded) / F.count("*")).alias("l2f_by_chain"),
+        )
+    )

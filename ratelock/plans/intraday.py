@@ -13,9 +13,10 @@ from ratelock.jobs.live_day import LiveDay, log_decisions, policy_in_force, stor
 from ratelock.jobs.market_days import run_market_days
 from ratelock.mart import tables
 from ratelock.mart.store import Mart
-from ratelock.operators import decisions, intraday, placement
+from ratelock.operators import decisions, intraday
 from ratelock.operators.book import daily_book
 from ratelock.operators.hedge import marked_lots_at, marked_lots_by_print, open_lots_by_day, open_lots_by_print
+from ratelock.operators.placement import closing_placements
 from ratelock.operators.position import coupon_position, hedge_side
 from ratelock.operators.reports import print_against_close
 from ratelock.operators.valuation import value_daily
@@ -213,5 +214,4 @@ def warehouse_placement(
 ) -> DataFrame:
     """At each print of some days, the line that can fund each due closing: its own, the cheapest with room, or none."""
     feeds = Feeds(spark, folder)
-    due = placement.closings_due(feeds.events, DateRange(min(days), max(days)), interval_minutes)
-    return placement.place_closings(due, placement.line_rooms(feeds.draws, feeds.fundings, days, interval_minutes))
+    return closing_placements(feeds.events, feeds.draws, feeds.fundings, days, interval_minutes)

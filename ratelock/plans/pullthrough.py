@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratelock.functions.times import DateRange
 from ratelock.jobs import pullthrough as jobs
+from ratelock.jobs.events import load_events_with_chains
+from ratelock.jobs.history import refresh_digest
 from ratelock.mart import tables
 from ratelock.mart.dimensions import seeded
 from ratelock.mart.store import Mart
 from ratelock.operators import outcomes, pullthrough, reports
 from ratelock.operators.events import concessions, event_changes
-from ratelock.plans.defaults import HOLDOUT_FROM, LAST_CLOSE, LIVE_DAY
-from ratelock.settings import MIN_OVERLAY_OUTCOMES, MODEL, PullThroughModel
+from ratelock.operators.outcome_sums import rolling_rates
+from ratelock.operators.survival import chain_outcomes, lock_lifetimes
+from ratelock.plans.defaults import HISTORY, HOLDOUT_FROM, LAST_CLOSE, LIVE_DAY
+from ratelock.settings import MIN_OVERLAY_OUTCOMES, MODEL, TREND_WINDOWS, PullThroughModel
 from ratelock.sources.feeds import Feeds
 from ratelock.sources.files import materialize
 
@@ -56,6 +62,15 @@ def pt_channel_beta(spark: SparkSession, folder: str, *, day: date = LAST_CLOSE)
     return mart.read(tables.SLOPE)
 
 
+def pt_rolling_window(
+    spark: SparkSession, folder: str, *, days: DateRange = HISTORY, windows: Sequence[int] = TREND_WINDOWS
+) -> DataFrame:
+    """Each channel's pull-through and price slope over trailing windows, day by day, from the stored sums."""
+    mart = Mart.scratch(spark)
+    refresh_digest(Feeds(spark, folder), mart, DateRange.ending(days.last))
+    return rolling_rates(mart.read(tables.OUTCOME_SUM), days, windows)
+
+
 def vintage_l2f(spark: SparkSession, folder: str, *, day: date = LAST_CLOSE) -> DataFrame:
     """The stored vintages: realized lock-to-fund by lock month, channel, product and purpose."""
     mart = Mart.scratch(spark)
@@ -70,6 +85,13 @@ def vintage_survival(spark: SparkSession, folder: str, *, day: date = LAST_CLOSE
     return mart.read(tables.VINTAGE_SURVIVAL)
 
 
+def l2f_by_chain(spark: SparkSession, folder: str, *, day: date = LAST_CLOSE) -> DataFrame:
+    """Lock-to-fund with a borrower's relocks counted as one, by the stored chains, beside the rate per lock."""
+    feeds, mart = Feeds(spark, folder), Mart.scratch(spark)
+    load_events_with_chains(feeds, mart)
+    return chain_outcomes(lock_lifetimes(feeds.locks, feeds.history, feeds.fundings, day), mart.read(tables.LOCK_CHAIN))
+
+
 def realized_l2f_report(
     spark: SparkSession, folder: str, *, report_date: date = LIVE_DAY, months: int = 12
 ) -> DataFrame:

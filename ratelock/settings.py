@@ -102,3 +102,6 @@ CLOSING_HORIZON = timedelta(hours=4)
 
 # From this many days on a line, a loan is aged and no longer counts toward the borrowing base.
 AGED_DAYS = 30
+
+# The trailing windows, in days, over which a drift in pull-through is watched.
+TREND_WINDOWS = (30, 90, 365)

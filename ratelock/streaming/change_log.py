@@ -30,6 +30,7 @@ from ratelock.streaming.day_history import take_in_history
 logger = logging.getLogger(__name__)
 
 _JOB = "print_changes"
+_PLACE = ["print_key", "lock_id"]
 
 
 class ChangeLog:
@@ -87,39 +88,57 @@ class ChangeLog:
         if is_continued and last == written and not self._arrivals:
             return last
 
-        locks, since = self._news(written, last) if is_continued else (None, 0)
-        changes = signed_changes(self.spans(locks), schedule).where(F.col("print_no").between(since, last))
         with memo.changing_to(basis=basis, last_print=last):
-            self._write_changes(changes.withColumn("print_key", schedule.key_of(F.col("print_no"))), locks, since)
+            since = self._log_news(written, last) if is_continued else self._log_whole_day(last)
             self._write_totals(since, last)
         self._arrivals.commit()
         return last
 
     def _last_stored(self) -> int:
-        return 0 if self._totals.is_new() else self.totals().agg(F.max("print_no")).first()[0] or 0
+        if self._totals.is_new():
+            return 0
+        (clock,) = self.totals().agg(F.date_format(F.max("print_ts"), "HH:mm")).first()
+        return self._schedule.due_by(time.fromisoformat(clock or "00:00"))
+
+    def _changes_of(self, locks: KeySet | None, last: int) -> DataFrame:
+        changes = signed_changes(self.spans(locks), self._schedule).where(F.col("print_no") <= last)
+        return self._log.conform(changes.withColumn("print_key", self._schedule.key_of(F.col("print_no"))))
+
+    def _log_whole_day(self, last: int) -> int:
+        if any(key in self._schedule.keys() for key in self._log.partitions()):
+            self._correct(self.changes(), materialize(self._changes_of(None, last)))
+        else:
+            self._log.append(self._changes_of(None, last))
+        return 0
 
-    def _news(self, written: int, last: int) -> tuple[KeySet, int]:
-        """The locks whose entry may differ from what the log says, and the first print at which one may."""
+    def _log_news(self, written: int, last: int) -> int:
+        """Log the locks with input that the `written` prints have not seen, and return the first print that moves."""
+        print_no = F.col("print_no")
         rows = self.history_after(written).union(self._arrivals.rows("history"))
         if self._arrivals.paths("locks"):
             rows = rows.union(self._arrivals.select("history", KeySet("lock_id", self._arrivals.rows("locks"))))
-        dated = rows.select("lock_id", first_print_of("status_ts", self._schedule).alias("print_no"))
-        news = dated.where(F.col("print_no") <= last)
-        return KeySet("lock_id", news), news.agg(F.least(F.min("print_no"), F.lit(written + 1))).first()[0]
-
-    def _write_changes(self, changes: DataFrame, locks: KeySet | None, since: int) -> None:
-        if not any(key in self._schedule.keys(since) for key in self._log.partitions()):
-            self._log.append(changes)
-            return
-        changes, place = materialize(self._log.conform(changes)), ["print_key", "lock_id"]
-        stored = self.changes(since) if locks is None else locks.select(self.changes(since))
-        differing = materialize(unmatched(changes, stored).select(*place).distinct())
-        logger.info("Checking the stored changes of %s from print %d on", self._schedule.day, since)
-        self._log.merge(changes.join(differing, place, "left_semi"), replacing=differing)
+        news = rows.select("lock_id", first_print_of("status_ts", self._schedule).alias("print_no"))
+        locks, belated = (KeySet("lock_id", news.where(print_no <= bound)) for bound in (last, written))
+        changes, corrected = self._changes_of(locks, last), None
+        if not belated.keys.isEmpty():
+            changes, stored = materialize(changes), self._log.select(belated).where(self._schedule.covers_keys())
+            corrected = self._correct(stored, belated.select(changes.where(print_no <= written)))
+        self._log.append(changes.where(print_no > written))
+        return written + 1 if corrected is None else corrected
+
+    def _correct(self, stored: DataFrame, changes: DataFrame) -> int | None:
+        """Put changes in place of some stored ones where they differ, and return the first print at which they do."""
+        differing = materialize(unmatched(changes, stored).select(*_PLACE, "print_no").distinct())
+        (first,) = differing.agg(F.min("print_no")).first()
+        if first is not None:
+            logger.info("Correcting the changes of %s from print %d on", self._schedule.day, first)
+            self._log.merge(changes.join(differing, _PLACE, "left_semi"), replacing=differing.select(*_PLACE))
+        return first
 
     def _write_totals(self, since: int, last: int) -> None:
         print_no = F.col("print_no")
-        earlier = self.totals().where(print_no < since)
+        earlier = self.totals().where(print_no < since).drop("print_ts")
         later = coupon_totals(earlier.where(print_no == since - 1), self.changes(since), last).where(print_no >= since)
-        totals = earlier.unionByName(later).withColumn("print_date", F.lit(self._schedule.day))
+        times = {"print_ts": self._schedule.time_of(print_no), "print_date": F.lit(self._schedule.day)}
+        totals = earlier.unionByName(later).withColumns(times)
         self._totals.replace_dates(materialize(totals) if since else totals, self._schedule.days)

@@ -7,7 +7,7 @@ from ratelock.functions.times import DateRange
 from ratelock.plans import book, position
 from ratelock.plans.sql import statements
 from ratelock.settings import VolumeResponse
-from tests.made_up import cell, change, lock, mark, trade
+from tests.made_up import cell, change, lock, mark, sheet, sheet_view, trade
 from tests.support import assert_same_rows, duckdb_over, only_row, rows_by
 
 LAST_DAYS = DateRange(date(2026, 6, 27), date(2026, 6, 30))
@@ -158,9 +158,22 @@ def test_without_market_history_volume_follows_the_prior(spark, deliver):
     assert {row.volume_response for row in projected.collect()} == {2}
 
 
+def test_volume_follows_the_response_of_applications_as_far_as_they_tell_it(spark, deliver):
+    # A quarter lock at half a point below the rivals and three quarters at half above: a rise of 1 in log volume.
+    views = [
+        sheet_view(100 * day + n, 100 * day + n, f"2026-06-0{day} 13:00:00", lock_id="a" if n < n_locked else None)
+        for day, n_locked in ((1, 24), (2, 72))
+        for n in range(96)
+    ]
+    sheets = [sheet(1, "2026-06-01 12:30:00", "99.5"), sheet(2, "2026-06-02 12:30:00", "100.5")]
+    feeds = deliver(rate_locks=[lock("a")], rate_sheets=sheets, sheet_views=views)
+    projected = position.what_if_rate_sheet(spark, feeds.folder, prior=VolumeResponse(2, spread=0.25)).first()
+    assert (projected.measured_share, projected.volume_response) == pytest.approx((0.75, 1.25))
+
+
 def test_an_unmoved_sheet_reproduces_the_open_book(spark, awkward_folder):
     unmoved = position.what_if_rate_sheet(spark, awkward_folder).where("sheet_move_pts = 0").collect()
-    sheet = only_row(position.morning_sheet(spark, awkward_folder))
-    assert sum(row.open_upb for row in unmoved) == sheet.locked_upb
-    assert sum(row.expected_fallout_upb for row in unmoved) == sheet.locked_upb - sheet.ptwlv
+    morning = only_row(position.morning_sheet(spark, awkward_folder))
+    assert sum(row.open_upb for row in unmoved) == morning.locked_upb
+    assert sum(row.expected_fallout_upb for row in unmoved) == morning.locked_upb - morning.ptwlv
     assert None in {row.channel for row in unmoved}

@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
@@ -25,7 +26,7 @@ def run(command: str, **paths) -> int:
 def reports(spark, awkward_folder, tmp_path_factory) -> DeskReports:
     folder = tmp_path_factory.mktemp("desk")
     for command in (
-        "deploy",
+        "deploy --buckets 4",
         f"backfill {RANGE}",
         f"attribute {RANGE}",
         f"load-star {RANGE} --holidays 2026-05-25",
@@ -36,9 +37,11 @@ def reports(spark, awkward_folder, tmp_path_factory) -> DeskReports:
         "review-grid --day 2026-06-30 --holdout-from 2026-06-15",
         "stream-events",
         "stream-book --day 2026-07-01",
-        "print --day 2026-07-01 --through 21:00",
+        "print --day 2026-07-01 --through 15:20 --plans",
+        "print --day 2026-07-01 --through 21:00 --plans",
     ):
         assert run(command, feeds=awkward_folder, mart=folder / "mart") == 0
+    assert run("compact", mart=folder / "mart") == 0
 
     maintained = {
         "product_duration": ["product,coupon_bucket,eff_duration", *[",".join(map(str, row)) for row in DURATIONS]],
@@ -69,6 +72,9 @@ def reports(spark, awkward_folder, tmp_path_factory) -> DeskReports:
         (DeskReports.vintages, pullthrough.realized_l2f_report),
         (DeskReports.pricing_replay, star.llpa_replay),
         (DeskReports.latest_print, intraday.print_vs_sod),
+        (DeskReports.survival, pullthrough.vintage_survival),
+        (lambda desk: desk.desk_plan().drop("is_withheld", "print_date"), intraday.desk_rebalance),
+        (lambda desk: desk.overlay().drop("print_date"), partial(intraday.overlay_coverage, minimums=[3])),
         (lambda desk: desk.policy_check(n_days=90), position.coverage_policy_check),
         (lambda desk: desk.position_metrics(["day", "month", "all"]), position.metrics_position),
         (lambda desk: desk.attribution_metrics(["day", "month", "all"]), attribution.metrics_attribution),
@@ -85,6 +91,10 @@ def test_reports_on_recent_days_are_parts_of_the_whole_history(spark, awkward_fo
     assert_same_rows(reports.concessions(), concessions.where("event_ts >= '2026-06-01'"))
     targets = position.hedge_target(spark, awkward_folder)
     assert_same_rows(reports.hedge_gaps(), targets.where("as_of_date = '2026-06-30'"))
+    base = sale.warehouse_borrowing_base(spark, awkward_folder)
+    assert_same_rows(reports.borrowing_base(), base.where("as_of_date = '2026-06-30'"))
+    placed = intraday.warehouse_placement(spark, awkward_folder, days=[LIVE_DAY])
+    assert_same_rows(reports.placement().drop("print_date"), placed.where("outcome != 'kept'"))
     cube = sale.metrics_loan_economics(spark, awkward_folder, dimensions=["channel"])
     assert_same_rows(reports.loan_metrics(), cube.where("grouped_by = 'channel'").drop("grouped_by"))
 

@@ -103,3 +103,33 @@ def test_challenger_ignores_held_out_labels_and_copes_with_gaps(spark, deliver):
 def test_clip_bounds_must_be_probabilities():
     with pytest.raises(ValueError, match="Clip bounds"):
         PullThroughModel(floor=Decimal("0.9"), cap=Decimal("0.1"))
+
+
+def test_an_open_lock_is_at_risk_up_to_its_age_and_a_finished_vintage_gives_its_count_rate(spark, deliver):
+    young = [lock(name, lock_ts="2026-06-01 10:00:00") for name in ("denied", "quick", "slow", "old")] + [lock("new")]
+    finished = resolved("done", n_locks=7, n_funded=3)
+    feeds = deliver(
+        rate_locks=young + finished["rate_locks"],
+        lock_status_hist=[change("denied", "2026-06-03 10:00:00", "denied")],
+        funded_loans=[funding("quick", "2026-06-11 10:00:00"), funding("slow", "2026-06-21 10:00:00")]
+        + finished["funded_loans"],
+    )
+    curves = pullthrough.vintage_survival(spark, feeds.folder).orderBy("age_days")
+    june = curves.where("lock_month = '2026-06-01'").select("age_days", "n_at_risk", "still_open", "cum_funded")
+    # The lock of 28 June leaves at age 2, and its fifth is shared among the three that go on.
+    expected = [(2, 5, 12 / 15, 0), (10, 3, 8 / 15, 4 / 15), (20, 2, 4 / 15, 8 / 15), (29, 1, 4 / 15, 8 / 15)]
+    assert list(map(tuple, june.collect())) == list(map(pytest.approx, expected))
+    may = curves.where("lock_month = '2026-05-01'").collect()[-1]
+    realized = only_row(pullthrough.vintage_l2f(spark, feeds.folder).where("lock_month = '2026-05-01'"))
+    assert (may.still_open, may.cum_funded, may.cum_fallout) == pytest.approx((0, realized.pt_count, 4 / 7))
+
+
+def test_a_borrower_who_relocks_and_funds_is_no_loss_by_chain(spark, deliver):
+    expired = [lock(name, status="expired") for name in ("first", "lost", "trying")]
+    relocks = {"second": "first", "open": "trying"}
+    feeds = deliver(
+        rate_locks=expired + list(map(lock, relocks)),
+        lock_events=[event(new, new, "2026-06-29 10:00:00", prior_lock_id=old) for new, old in relocks.items()],
+        funded_loans=[funding("second", "2026-06-30 10:00:00")],
+    )
+    assert only_row(pullthrough.l2f_by_chain(spark, feeds.folder))[2:] == (2, 1, 1, 1, 1 / 3, 1 / 2)

@@ -98,3 +98,41 @@ def test_quantiles_are_within_one_percent_of_their_rank(spark, sample_data, awkw
         for share, estimate in ((0.05, row.p05), (0.5, row.p50), (0.95, row.p95)):
             low, high = max(math.floor((share - 0.01) * n), 1), min(math.ceil((share + 0.01) * n), n)
             assert ordered[low - 1] - 1e-9 <= estimate <= ordered[high - 1] + 1e-9
+
+
+def test_a_slow_route_loses_its_lead_to_interest_and_kept_servicing_is_no_cash(spark, deliver):
+    # Waits are 10 days on FAST and 46 on SLOW, and 28 overall. At 7.2%, a day costs 0.02 points.
+    sold = {"a": ("FAST", "2026-05-11"), "b": ("SLOW", "2026-06-16")}
+    bids = [("FAST", 102, False), ("SLOW", "102.5", False), ("KEEP", "102.6", True)]
+    quote = {"loan_id": "loan-b", "quote_ts": "2026-05-02 10:00:00"}
+    feeds = deliver(
+        funded_loans=[funding(name, "2026-05-01 23:00:00") for name in sold],
+        warehouse_draws=[draw("1", "loan-b", "2026-05-01"), draw("2", "loan-b", "2026-05-01", warehouse_rate="0.072")],
+        loan_sales=[
+            advice(name, f"loan-{name}", f"{day} 10:00:00", route_code=route, msr_fv_pts=1 if name == "a" else None)
+            for name, (route, day) in sold.items()
+        ],
+        best_ex_quotes=[quote | dict(zip(("route_code", "net_price_pts", "includes_msr"), bid)) for bid in bids],
+    )
+    routes = sale.best_execution_after_carry(spark, feeds.folder).orderBy("basis").collect()
+    assert [(row.basis, row.best_route, *map(float, row[4:])) for row in routes] == [
+        ("cash", "FAST", 0.2, 101.8, 0.22, 880),
+        ("economic", "KEEP", 0.56, 102.04, 0.46, 1_840),
+    ]
+
+
+def test_a_loan_leaves_the_borrowing_base_on_its_thirtieth_day(spark, deliver):
+    feeds = deliver(
+        funded_loans=[funding("a", "2026-05-30 10:00:00")] * 2,
+        warehouse_draws=[
+            draw("1", "loan-a", "2026-05-30", draw_upb=390_000, repay_date="2026-06-30"),
+            draw("2", "loan-unknown", "2026-06-28", draw_upb=1_000, advance_rate="0.95"),
+        ],
+    )
+    base = sale.warehouse_borrowing_base(spark, feeds.folder).where("as_of_date >= '2026-06-27'").orderBy("as_of_date")
+    assert base.select("n_unknown", "own_cash_usd", "borrowing_base_usd", "shortfall_usd").collect() == [
+        (0, 10_000, 392_000, 0),
+        (1, 10_000, 380_000, 11_000),
+        (1, 10_000, 0, 391_000),
+        (1, 0, 0, 1_000),
+    ]

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from ratelock.operators import timeline
+from ratelock.operators.alerts import changes_by_print
 from ratelock.operators.events import concessions, event_changes, lock_chains, with_concession_counts
 from ratelock.operators.intraday import events_of_day
 from ratelock.operators.outcomes import resolved_locks
@@ -13,7 +14,7 @@ from ratelock.operators.skew import OrderedScan, broadcast_if_small, hot_keys, s
 from ratelock.plans import attribution, book, position
 from ratelock.plans.defaults import PRINTS
 from tests.made_up import event, mark
-from tests.support import assert_same_rows, physical_plan, written_plans
+from tests.support import assert_same_rows, before_writes, physical_plan, written_plans
 
 
 def skewed_rows(spark):
@@ -102,6 +103,15 @@ def test_a_days_events_are_found_with_pushed_filters(awkward):
     assert "Or(GreaterThan(event_ts,2026-06-30" in plans[0] and "GreaterThanOrEqual(event_id," in physical_plan(found)
 
 
+def test_a_card_stores_only_the_events_of_recent_locks_and_of_those_they_replace(deliver):
+    log = [event(f"old{n}", f"old{n}", "2026-05-01 10:00:00") for n in range(500)]
+    feeds = deliver(lock_events=[*log, event("new", "new", "2026-07-01 10:00:00", "relock", prior_lock_id="old7")])
+    stored = []
+    with before_writes(lambda rows: stored.append(rows.count())):
+        changes = changes_by_print(feeds.events, PRINTS, PRINTS.day)
+    assert changes.select("status_before").collect() == [("locked",)] and max(stored) == 2
+
+
 def test_the_lock_bridge_reads_the_history_once(spark, awkward_folder):
     with written_plans() as plans:
         plans.append(physical_plan(attribution.pnl_lock_bridge(spark, awkward_folder)))
