@@ -246,7 +246,7 @@ class WarcArchive:
         the others revisit it. Null HTML is an empty payload. A null URL is written as about:blank, and the
         index keeps each URL as it was. A page without an id can revisit but cannot be revisited. A repeated
         row is written again as the same record. Pages of any size are written whole, and no rows give an
-        empty index.
+        empty index. Other columns are never read.
         """
         payload = text_or_empty(html_col).cast("binary")
         rows = pages.select(
