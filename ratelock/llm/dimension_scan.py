@@ -19,6 +19,9 @@ import numpy as np
 _ROUNDING = 1e-5
 _MAX_GATHERED_VALUES = 2**20
 
+# Fetching a pair costs about as much as ten entries of a matrix product.
+_FEW_ALIVE = 0.1
+
 
 class Vectors(NamedTuple):
     """Vectors with their ids and lengths, and their rotated unit vectors as `blocks[block, row, dimension]`."""
@@ -48,18 +51,30 @@ def _pairwise(function, left: np.ndarray, rows: np.ndarray, right: np.ndarray, c
     )
 
 
+def _squares(block: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", block, block)
+
+
 def surviving_pairs(
     queries: Vectors, candidates: Vectors, to_beat: np.ndarray, shares: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the pairs that no test rejects, given the score that each query's candidates must beat."""
+    """Positions of the pairs that no test rejects, given the score that each query's candidates must beat.
+
+    While many pairs are alive, a block is one matrix product. Once they are few, only theirs are fetched.
+    """
     radius = 2 - 2 * (to_beat / queries.norms)[:, None] / candidates.norms
-    left, right = queries.blocks[0], candidates.blocks[0]
-    distance = np.square(left).sum(axis=1)[:, None] + np.square(right).sum(axis=1) - 2 * (left @ right.T)
-    rows, columns = np.nonzero(distance <= shares[0] * radius + _ROUNDING)
+    distance, alive = np.full(radius.shape, -_ROUNDING, np.float32), np.ones(radius.shape, bool)
+    blocks = zip(queries.blocks, candidates.blocks, shares)
+    for left, right, share in blocks:
+        distance += _squares(left)[:, None] + _squares(right) - 2 * (left @ right.T)
+        alive &= distance <= share * radius
+        if np.count_nonzero(alive) <= _FEW_ALIVE * alive.size:
+            break
+    rows, columns = np.divmod(np.flatnonzero(alive), alive.shape[1])
     distance, radius = distance[rows, columns], radius[rows, columns]
-    for left, right, share in zip(queries.blocks[1:], candidates.blocks[1:], shares[1:]):
+    for left, right, share in blocks:
         distance += _pairwise(lambda a, b: np.square(a - b), left, rows, right, columns)
-        alive = distance <= share * radius + _ROUNDING
+        alive = distance <= share * radius
         rows, columns, distance, radius = rows[alive], columns[alive], distance[alive], radius[alive]
     return rows, columns
 

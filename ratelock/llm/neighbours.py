@@ -185,10 +185,11 @@ def _scan(visits: pa.Table, chunks: pa.Table, quantizer: _Quantizer, **options)
     ids, vectors, lists = (visits[name].combine_chunks() for name in ("id", "vector", "lists"))
     queries = quantizer.in_blocks(ids, vectors)
     probed, offsets = flattened(lists)
-    probed, prober = probed.to_numpy(), owners(offsets)
+    by_list = np.argsort(probed.to_numpy(), kind="stable")
+    probed, prober = probed.to_numpy()[by_list].astype(np.int64), owners(offsets)[by_list]
     best = BestFound(queries, visits["floor"].to_numpy(), **options)
     for chunk in chunks.sort_by([("list", "ascending"), ("ids", "ascending")]).to_pylist():
-        if len(asking := prober[probed == chunk["list"]]):
+        if len(asking := prober[slice(*np.searchsorted(probed, [chunk["list"], chunk["list"] + 1]))]):
             best.scan(asking, _unpack(chunk, quantizer.block_dimensions))
     found = best.scores > -np.inf
     return pa.table(
