@@ -20,7 +20,7 @@ from ratelock.llm.zone_maps import blocks_in, hilbert_blocks
 from ratelock.sources.files import materialize
 from ratelock.sources.literals import literal_table
 
-# The driver and every task hold all centroids, so together they may have no more components than this.
+# Every task holds all centroids, so together they may have no more components than this.
 MAX_CENTROID_COMPONENTS = 2**22
 
 # Doubles hold whole numbers exactly up to here, and are multiplied many times faster than integers.

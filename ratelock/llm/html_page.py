@@ -50,6 +50,9 @@ _LAYOUT_WORDS = frozenset(
     "right secondary section signup site slot sticky stories text thread tools top unit user wrap wrapper".split()
 )
 
+# A name that ends in one of these is furniture whatever comes before it, unless it was made from a title.
+_FURNITURE_ENDINGS = frozenset("ad ads advert advertisement breadcrumbs comments nav navbar sidebar widget".split())
+
 # A name that starts with one of these tells an element's subject or state, not what it is.
 _LABEL_PREFIXES = frozenset("category has no tag topic with without".split())
 
@@ -85,23 +88,25 @@ def _words(names: str) -> list[str]:
     return [word.lower() for word in _NAME_WORD.findall(names)]
 
 
-def _naming(words: list[str]) -> Naming:
+def _naming(name: str, is_title: bool = False) -> Naming:
+    words = [word for word in _words(name) if len(word) > 1]
     if _FURNITURE_WORDS.isdisjoint(words) or words[0] in _LABEL_PREFIXES:
         return Naming.PLAIN
-    return Naming.MENTIONS_FURNITURE if set(words) - _FURNITURE_WORDS - _LAYOUT_WORDS else Naming.NAMES_FURNITURE
+    if set(words) <= _FURNITURE_WORDS | _LAYOUT_WORDS or words[-1] in _FURNITURE_ENDINGS and not is_title:
+        return Naming.NAMES_FURNITURE
+    return Naming.MENTIONS_FURNITURE
 
 
 @lru_cache(4096)
 def _tag(name: str, attribute_text: str) -> _Tag:
     attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attribute_text)}
     kinds, own_id = f"{attributes.get('class', '')} {attributes.get('role', '')}", attributes.get("id", "")
-    label = " ".join([name, *sorted(set(_words(f"{kinds} {own_id}")))])
+    # The id of a heading or a section is an anchor made from its title, so it makes no kind of element of its own.
+    is_anchor = name in HEADINGS or name == "section"
+    label = " ".join([name, *sorted(set(_words(kinds if is_anchor else f"{kinds} {own_id}")))])
     hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-    # A heading's id is an anchor made from its text.
-    names = kinds.split() if name in HEADINGS else [*kinds.split(), own_id]
-    naming = max((_naming(_words(one)) for one in names), default=Naming.PLAIN)
-    if name == "form":
-        naming = Naming.NAMES_FURNITURE
+    by_id = Naming.PLAIN if name in HEADINGS else _naming(own_id, is_title=is_anchor)
+    naming = Naming.NAMES_FURNITURE if name == "form" else max([by_id, *map(_naming, kinds.split())])
     return _Tag(name, label.encode(), hidden or name in _FURNITURE_TAGS, naming)
 
 

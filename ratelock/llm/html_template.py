@@ -159,7 +159,10 @@ def _main_frame(
     around = {frames[block.element] for block in slots if template.is_inset(heaviest.role, block)}
     while frame.parent and frame not in with_headline and frame not in around and frame.name not in ("article", "main"):
         frame = frames[frame.parent]
-    element = heaviest = frame if frame in around else heaviest
+    heaviest = frame if frame in around else heaviest
+    while heaviest.name == "section" and heaviest.parent.name in ("section", "main"):
+        heaviest = heaviest.parent
+    element = heaviest
     while element.parent and element.name != "article":
         element = element.parent
     return element if element.parent else heaviest

@@ -56,8 +56,11 @@ def test_a_hosts_template_is_deduced_from_its_pages_alone(spark, either_join):
         ("<h1>T</h1><article class='post category-social-policy'><p>text</article>", ["T", "text"]),
         ("<h1>T</h1><div class=modal-logic><p>text</div><div class=share-buttons>b</div>", ["T", "text"]),
         ("<article><p>a<ul class=related-reading><li><a href=1>link</a></ul></article>", ["a"]),
-        ("<article><p>a<div class=hosted-comments><h3>Two</h3><p class=comment>a remark</div></article>", ["a"]),
-        ("<div><h1>T</h1><p>text</div><div class=hosted-comments><p>a far longer remark</div>", ["T", "text"]),
+        ("<article><p>a<div class=comments-hosted><h3>Two</h3><p class=comment>a remark</div></article>", ["a"]),
+        ("<div><h1>T</h1><p>text</div><div class=comments-hosted><p>a far longer remark</div>", ["T", "text"]),
+        ("<h1>T</h1><section id=intro>a text</section><section id=related-work>b</section>", ["T", "a text", "b"]),
+        ("<main><p>a<section id=one><p>b<section id=two>the longest</section></section>", ["a", "b", "the longest"]),
+        ("<article><section id=public-comments>a</section><p class=shop-ad>b<p class=ad-300x250>c</article>", ["a"]),
         ("<nav><p>only a menu</p></nav></div></b>", []),
     ],
 )
