@@ -103,3 +103,4 @@ class Arrivals:
             self._table.replace(self._table.read().join(self._present, _FILE_KEY, "left_semi").unionByName(new))
         else:
             self._table.append(new)
+            self._table.gather_small_files()

@@ -12,6 +12,7 @@ from ratelock.mart import tables, views
 from ratelock.mart.store import Mart, StoredTable
 from ratelock.operators.attribution import channel_waterfall, desk_waterfall
 from ratelock.operators.hedge import daily_hedge_mark, daily_hedge_pnl, marked_lots_by_day
+from ratelock.session import side_by_side
 from ratelock.sources.feeds import Feeds
 from ratelock.sources.literals import date_spine
 
@@ -29,9 +30,12 @@ def publish_attribution(feeds: Feeds, mart: Mart, book: DataFrame, covered: Date
     """
     channels = channel_waterfall(book, feeds.fundings, covered)
     wanted = days.covers("as_of_date")
-    mart.table(tables.CHANNEL_ATTRIBUTION).replace_dates(channels.where(wanted), days)
-    desk = with_hedge(feeds, channels, covered).where(wanted)
-    mart.table(tables.DESK_ATTRIBUTION).merge(desk, replacing=date_spine(mart.spark, days))
+    by_channel, desk = mart.table(tables.CHANNEL_ATTRIBUTION), mart.table(tables.DESK_ATTRIBUTION)
+    writes = [
+        lambda: by_channel.replace_dates(channels.where(wanted), days),
+        lambda: desk.merge(with_hedge(feeds, channels, covered).where(wanted), date_spine(mart.spark, days)),
+    ]
+    side_by_side(mart.spark, writes)
     return views.daily_attribution(mart)
 
 

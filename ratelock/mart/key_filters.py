@@ -89,6 +89,8 @@ class KeyFilters:
         # Only now do the filters count: one that was stored in part would rule out files wrongly.
         files.append(sizes)
         self._forget_replaced_files(files, blocks)
+        files.gather_small_files()
+        blocks.gather_small_files()
 
     def _forget_replaced_files(self, files: StoredTable, blocks: StoredTable) -> None:
         present = files.read().join(file_listing(self._mart.spark, self._folder), "file_id", "left")

@@ -23,7 +23,6 @@ if TYPE_CHECKING:
 # Changes are folded in once they reach this share of the table, so a row is rewritten a bounded number of times.
 _MAX_CHANGE_SHARE = 0.25
 _MIN_COMPACTED_BYTES = 4 * 2**20
-_MAX_CHANGE_FILES = 200
 
 _LATEST = """
 SELECT {columns} FROM {{compacted}} LEFT ANTI JOIN {{changes}} USING ({key})
@@ -91,8 +90,8 @@ class LatestRows:
         n_changed, n_compacted = (stored_bytes(self.spark, table.path) for table in (self.changes, self.compacted))
         if n_changed > max(_MAX_CHANGE_SHARE * n_compacted, _MIN_COMPACTED_BYTES):
             self.compact()
-        elif len(self.changes.read().inputFiles()) > _MAX_CHANGE_FILES + n_changed // _MIN_COMPACTED_BYTES:
-            self.changes.replace(self.changes.read().coalesce(1 + n_changed // (16 * _MIN_COMPACTED_BYTES)))
+        else:
+            self.changes.gather_small_files()
 
     def sync(self, rows: DataFrame) -> None:
         """Make the rows the whole content, appending only those that differ."""

@@ -27,11 +27,16 @@ from ratelock.operators.timeline import latest
 from ratelock.session import prepare
 from ratelock.sources.feeds import MissingInputError
 from ratelock.sources.files import (
-    OwnFolder, children, exists, make_folder, materialize, qualified, read_text, scratch_folder, write_text
+    OwnFolder, children, exists, make_folder, materialize, qualified, read_text, scratch_folder, stored_bytes,
+    write_text,
 )
 
 Partition = date | int
 
+# A table that is only appended to may have this many files beyond what its size calls for.
+_MAX_SMALL_FILES = 100
+_SMALL_FILE_BYTES, _GATHERED_FILE_BYTES = 8 * 2**20, 64 * 2**20
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -317,6 +322,12 @@ class StoredTable:
         if differing := self._partitions_of(unmatched(rows, self.read())):
             self._rewrite(rows.where(F.col(self.partition).isin(differing)), differing)
 
+    def gather_small_files(self) -> None:
+        """Rewrite an unpartitioned table in fewer files, if many small appends have left too many."""
+        n_bytes, rows = stored_bytes(self.spark, self.path), self.spark.table(self.name)
+        if len(rows.inputFiles()) > _MAX_SMALL_FILES + n_bytes // _SMALL_FILE_BYTES:
+            self.replace(rows.repartition(1 + n_bytes // _GATHERED_FILE_BYTES))
+
     def _narrowed(self, stored: DataFrame, rows: DataFrame, replacing: DataFrame) -> tuple[DataFrame, list[Partition]]:
         """The stored rows of only those partitions that gain or lose a row, and the partitions.
 

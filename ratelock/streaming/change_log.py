@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from datetime import time
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from ratelock.operators.intraday import book_spans, first_print_of
 from ratelock.operators.print_changes import coupon_totals, signed_changes
 from ratelock.operators.scoring import scoring_basis
 from ratelock.operators.skew import KeySet, unmatched
+from ratelock.session import side_by_side
 from ratelock.settings import MODEL, PullThroughModel
 from ratelock.sources.feeds import Feeds
 from ratelock.sources.files import materialize
@@ -49,7 +51,11 @@ class ChangeLog:
         self._mart, self._schedule, self._model = mart, schedule, model
         self._grids = feeds.grids if grids is None else grids
         self._locks = Source.of_feed(feeds, "rate_locks", ["lock_id"])
-        self._history = take_in_history(feeds, mart, schedule, files_per_batch)
+        steps = [
+            partial(take_in_history, feeds, mart, schedule, files_per_batch),
+            partial(scoring_basis, self._grids, schedule.previous_day, model),
+        ]
+        self._history, self._scoring_basis = side_by_side(mart.spark, steps)
         self._arrivals = Arrivals(mart, _JOB, {"locks": self._locks, "history": self._history})
         self._log, self._totals = mart.table(tables.PRINT_CHANGE), mart.table(tables.PRINT_TOTAL)
 
@@ -81,7 +87,7 @@ class ChangeLog:
         whole day. It then rewrites only the prints that differ.
         """
         schedule, memo = self._schedule, Memo(self._mart, _JOB)
-        basis = f"{schedule} {scoring_basis(self._grids, schedule.previous_day, self._model)}"
+        basis = f"{schedule} {self._scoring_basis}"
         is_continued = memo.facts.get("basis") == basis and not self._arrivals.need_full_load
         written = memo.facts["last_print"] if is_continued else self._last_stored()
         last = min(max(schedule.due_by(through), written), schedule.last)
@@ -90,8 +96,7 @@ class ChangeLog:
 
         with memo.changing_to(basis=basis, last_print=last):
             since = self._log_news(written, last) if is_continued else self._log_whole_day(last)
-            self._write_totals(since, last)
-        self._arrivals.commit()
+            side_by_side(self._mart.spark, [partial(self._write_totals, since, last), self._arrivals.commit])
         return last
 
     def _last_stored(self) -> int:

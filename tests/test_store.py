@@ -8,7 +8,7 @@ import pytest
 
 from ratelock import Mart
 from ratelock.functions.times import DateRange
-from ratelock.mart import latest_rows
+from ratelock.mart import latest_rows, store
 from ratelock.mart.store import Layout, StoredTable, Table
 from ratelock.operators.skew import KeySet
 from ratelock.session import default_within, side_by_side
@@ -211,7 +211,7 @@ def test_changes_are_compacted_once_they_are_many_and_a_stop_there_loses_nothing
 
 
 def test_many_small_batches_are_gathered_without_rewriting_the_table(mart, rows, monkeypatch):
-    monkeypatch.setattr(latest_rows, "_MAX_CHANGE_FILES", 2)
+    monkeypatch.setattr(store, "_MAX_SMALL_FILES", 2)
     table = mart.table(CHANGING)
     for n in range(4):
         table.put(rows(("a", 1, n)))
