@@ -9,6 +9,7 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 # Rows are told apart by id and by `version`, a hash of the text, so ids may repeat or be null.
 IDENTITY = ("doc_id", "version")
+_ROW_KEY = "struct<doc_id: bigint, version: bigint>"
 
 _DRAWS = 2**52
 
@@ -48,11 +49,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
 def keep_rows(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str, *, once: bool) -> DataFrame:
     """The caller's rows, unchanged, whose identity is in `kept`; with `once`, one row of each identity."""
     key = unused_name(docs, "row_key")
-    keyed = docs.withColumn(key, F.struct(*_identity(id_col, text_col)))
+    # Both sides have the very same type. A cast in the join would make it shuffle the texts a second time.
+    keyed = docs.withColumn(key, F.struct(*_identity(id_col, text_col)).cast(_ROW_KEY))
     if once:
         keyed = keyed.dropDuplicates([key])
-    # A semi join would be moved below the key's projection, and the texts would then be shuffled twice.
-    return keyed.join(kept.select(row_key().alias(key)).distinct(), key).drop(key)
+    return keyed.join(kept.select(row_key().cast(_ROW_KEY).alias(key)), key, "left_semi").drop(key)
 
 
 def uniform_draw(seed: int | str, *key: str) -> Column:

@@ -72,7 +72,7 @@ def test_groups_equal_those_of_a_plain_dictionary(spark):
 def test_kept_texts_are_shuffled_once(spark):
     docs = materialize(documents(spark, ODD))
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        kept = keep_rows(docs, texts(docs, "doc_id", "text"), "doc_id", "text", once=True)
+        kept = keep_rows(docs, materialize(texts(docs, "doc_id", "text")), "doc_id", "text", once=True)
         assert physical_plan(kept).partition("\n\n")[0].count("Exchange") == 2
 
 
