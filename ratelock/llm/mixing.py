@@ -27,7 +27,7 @@ logger = logging.getLogger(__name__)
 
 MAX_SOURCES = 10_000
 
-# The slots that a task hands over at a time. A range has at least as many, and no more are ever broadcast.
+# The slots that a task hands over at a time. A range has at least as many.
 _BATCH_SLOTS = 10_000
 
 _BUCKET = ["source_key", "bucket"]
@@ -90,8 +90,7 @@ class _Timetable:
                     yield dict(zip(Turn._fields, zip(*piece))) | {"source": [self.weighted[t.source] for t in piece]}
 
         listed = map_partitions(spark.range(0, self.n_slots, length, self.n_slots // length + 1), work_out, _TURN)
-        keyed = listed.select(_source_key("source"), *listed.columns[1:])
-        return keyed.hint("broadcast" if self.n_slots <= _BATCH_SLOTS else "merge")
+        return listed.select(_source_key("source"), *listed.columns[1:])
 
 
 @dataclass(frozen=True)
@@ -191,18 +190,32 @@ class Mixer:
         bucket_end = F.sum("bucket_size").over(so_far.partitionBy("source_key").orderBy("bucket"))
         row_end = F.sum("size").over(so_far.partitionBy(*_BUCKET).orderBy("draw", "content"))
         starts = buckets.withColumn("bucket_start", bucket_end - F.col("bucket_size"))
-        counted = rows.join(starts, _BUCKET).withColumn("start", F.col("bucket_start") + row_end - F.col("size"))
-        return self._with_slots(counted, timetable), timetable
 
-    def _with_slots(self, counted: DataFrame, timetable: _Timetable) -> DataFrame:
-        spark, slot = counted.sparkSession, F.col("slot")
+        # The turns travel to their buckets among the rows, which a join on the block would shuffle once more.
+        placed = (
+            rows.unionByName(self._turns_by_bucket(starts, timetable), allowMissingColumns=True)
+            .join(starts, _BUCKET)
+            .withColumn("start", F.col("bucket_start") + row_end - F.col("size"))
+            .withColumn("own_block", F.coalesce("own_block", _quotient(F.col("start"), self.block_size)))
+            .withColumn("turns", F.first("turns", ignorenulls=True).over(Window.partitionBy(*_BUCKET, "own_block")))
+            .where(F.col("size").isNotNull())
+            .select("*", F.inline_outer("turns"))
+            .withColumn("position", F.col("slot") * self.block_size + F.col("start") % self.block_size)
+            .withColumns({"kept": F.col("slot").isNotNull(), "block": F.coalesce("block", "own_block")})
+        )
+        return placed, timetable
+
+    def _turns_by_bucket(self, starts: DataFrame, timetable: _Timetable) -> DataFrame:
+        """Per bucket and `own_block` that reaches into it, the `turns` that the block has, at most one per epoch."""
+        spark, block, n_blocks = starts.sparkSession, F.col("block"), F.col("n_blocks")
+        turns = timetable.turns(spark, shuffle_width(starts))
+        turn = F.struct(*turns.columns[1:], _quotient(block, n_blocks).cast("int").alias("epoch"))
+        ends = (F.col("bucket_start"), F.col("bucket_start") + F.col("bucket_size") - 1)
+        reached = F.explode(F.sequence(*[_quotient(end, self.block_size) for end in ends])).alias("own_block")
         # The broadcast is bounded by MAX_SOURCES.
         return (
-            counted.join(F.broadcast(timetable.sources(spark)), "source_key")
-            .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(self.epochs - 1))))
-            .withColumn("block", F.col("epoch") * F.col("n_blocks") + _quotient(F.col("start"), self.block_size))
-            .join(timetable.turns(spark, shuffle_width(counted)), ["source_key", "block"], "left")
-            .withColumn("position", slot * self.block_size + F.col("start") % self.block_size)
-            .withColumn("kept", slot.isNotNull())
-            .where(F.col("kept") | (F.col("epoch") == 0))
+            turns.join(F.broadcast(timetable.sources(spark)), "source_key")
+            .groupBy("source_key", (block % n_blocks).alias("own_block"))
+            .agg(F.collect_list(turn).alias("turns"))
+            .join(starts.select(*_BUCKET, reached).hint("merge"), ["source_key", "own_block"])
         )
