@@ -8,6 +8,7 @@ it to the text and lets decoding notice a wrong vocabulary.
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 import os
 from collections.abc import Callable
@@ -28,6 +29,8 @@ _MAX_TOKENS = 1_000_000
 _CACHED_PIECES = 2**18
 _MAX_CACHED_BYTES = 64
 
+_ENCODED = "doc_id long, n_tokens long, token_ids array<int>, token_offsets array<int>"
+
 
 def _merge(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
     """Merge the neighbours with the lowest rank, leftmost first, until none has one. Takes n log n steps."""
@@ -126,19 +129,28 @@ class Tokenizer:
             raise ValueError(f"The vocabulary has more than {_MAX_TOKENS} tokens")
         return cls(spark, {base64.b64decode(entry[0]): int(entry[1]) for entry in entries if len(entry) == 2})
 
-    def encode(self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    def encode(
+        self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", round_trip: bool = False
+    ) -> DataFrame:
         """A row per input row, in its order: `doc_id`, `n_tokens`, `token_ids` and `token_offsets` (in bytes).
 
+        With `round_trip`, the same pass decodes the ids at their offsets and adds the result's `decoded_sha256`.
+
         There are no special tokens. A null or empty text has no tokens, and bytes that are not UTF-8 become
         U+FFFD. Null ids and repeated rows pass through, long texts are encoded whole, and no rows give no rows.
         Other columns are never read.
         """
         vocabulary = self._vocabulary
-        return map_texts(
-            docs.select(F.col(id_col).alias("doc_id"), F.make_valid_utf8(text_or_empty(text_col)).alias("text")),
-            lambda batch: vocabulary.value.encode(byte_strings(batch["text"])),
-            "doc_id long, n_tokens long, token_ids array<int>, token_offsets array<int>",
-        )
+
+        def encoded(batch: pa.RecordBatch) -> dict:
+            columns = vocabulary.value.encode(byte_strings(batch["text"]))
+            if round_trip:
+                decoded = vocabulary.value.decode(columns["token_ids"], columns["token_offsets"])
+                columns["decoded_sha256"] = [hashlib.sha256(text).hexdigest() for text in decoded.to_pylist()]
+            return columns
+
+        rows = docs.select(F.col(id_col).alias("doc_id"), F.make_valid_utf8(text_or_empty(text_col)).alias("text"))
+        return map_texts(rows, encoded, f"{_ENCODED}, decoded_sha256 string" if round_trip else _ENCODED)
 
     def decode(self, token_ids: Column | str, token_offsets: Column | str | None = None) -> Column:
         """The bytes that ids stand for; a null list is an empty one.
