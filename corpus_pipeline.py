@@ -15,7 +15,6 @@ import argparse
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratelock.llm.bpe import Tokenizer
 from ratelock.llm.exact_dedup import drop_exact_duplicates
@@ -51,9 +50,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     `decoded_sha256` is the digest of the decoded text.
     """
-    tokenizer = Tokenizer.load(spark)
-    decoded = tokenizer.decode("token_ids", "token_offsets")
-    return tokenizer.encode(docs).withColumn("decoded_sha256", F.sha2(decoded, 256))
+    return Tokenizer.load(spark).encode(docs, round_trip=True)
 
 
 STAGES = [
