@@ -49,5 +49,5 @@ def component_roots(links: DataFrame) -> DataFrame:
     )
     current = materialize(downward.distinct())
     while not _are_stars(current):
-        current = materialize(_small_star(materialize(_large_star(current))))
+        current = materialize(_small_star(_large_star(current)))
     return current.withColumnRenamed("other", "root")
