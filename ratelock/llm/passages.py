@@ -7,7 +7,8 @@ document in which it first occurs. All occurrences of a window therefore meet at
 text stays in long pieces. Anchors only route; whether words match is for the automata to say.
 
 A crowded anchor would swell its home without bound. Its windows are routed again, each by its own
-hash, and then only a window's first occurrence has to serve as a reference.
+hash, and then only a hash's first occurrence serves as a reference. The later ones are marked as expected
+to match, so that a window which merely shares the hash is noticed and can be compared by its text.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from ratelock.llm.documents import IDENTITY
 from ratelock.llm.groups import Groups
 from ratelock.sources.files import materialize
 
-# A passage's role is a sum of these: it goes into an automaton, is streamed against one, or is routed again.
-CROWDED, REFERENCE, PROBE = 0, 1, 2
+# A passage's role is a sum of these: it is routed again, goes into an automaton, is streamed against one, or has
+# windows whose own hashes an earlier document has too.
+CROWDED, REFERENCE, PROBE, EXPECTED = 0, 1, 2, 4
 
 _BLOCK_WORDS = 512
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -109,14 +111,15 @@ def routed_passages(docs: DataFrame, window: int, crowd: int) -> DataFrame:
     """Passages that hold every repeated window of `docs`, and at the same home its first occurrence.
 
     An anchor with more than `crowd` uses is crowded, so the references of one home are at most about
-    `crowd` blocks of words. Of crowded windows with one 64-bit hash, only the first serves as a reference.
+    `crowd` blocks of words. Of crowded windows with one 64-bit hash, only the first serves as a reference, and the
+    others are `EXPECTED`.
     """
     doc_id = F.col("doc_id")
-    probe = F.when(doc_id > F.col("first_doc"), PROBE).otherwise(0)
+    probe, expected = (F.when(doc_id > F.col("first_doc"), role).otherwise(0) for role in (PROBE, EXPECTED))
     all_but_last = F.when(doc_id < F.col("last_doc"), REFERENCE).otherwise(0)
     only_first = F.when(doc_id == F.col("first_doc"), REFERENCE).otherwise(0)
 
     role = F.when(F.col("uses") > crowd, CROWDED).otherwise(all_but_last + probe)
     coarse = _route(docs.withColumn("origin", F.lit(0)), window, (window + 1) // 2, role)
-    fine = _route(coarse.where(F.col("role") == CROWDED), window, window, only_first + probe)
+    fine = _route(coarse.where(F.col("role") == CROWDED), window, window, only_first + probe + expected)
     return coarse.where(F.col("role") != CROWDED).unionByName(fine)

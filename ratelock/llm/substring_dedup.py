@@ -36,7 +36,7 @@ from ratelock.llm.batches import (
 )
 from ratelock.llm.documents import IDENTITY, row_key, texts
 from ratelock.llm.groups import Groups
-from ratelock.llm.passages import PROBE, REFERENCE, routed_passages
+from ratelock.llm.passages import EXPECTED, PROBE, REFERENCE, routed_passages
 from ratelock.llm.suffix_automaton import SuffixAutomaton, build_automaton
 from ratelock.operators.skew import MAX_BROADCAST_BYTES, spread
 from ratelock.sources.files import materialize
@@ -44,7 +44,10 @@ from ratelock.sources.files import materialize
 _MAX_BROADCAST_SHARDS = 1_000
 _STREAMED_WORDS_PER_TASK = 500_000
 _BY_SHARD = Groups(["shard"], within=["doc_id"])
-_SPANS = "doc_id long, version long, start int, stop int"
+_BY_WORDS = Groups(["unmatched"], within=["doc_id"])
+
+# A maximal match, or a window that was expected to match and did not, with its words as `unmatched`.
+_SPANS = "doc_id long, version long, start int, stop int, unmatched binary"
 
 
 def _has_role(role: int) -> Column:
@@ -71,10 +74,19 @@ def _automata(passages: DataFrame, shard_words: int) -> tuple[DataFrame, Column]
 def _maximal_matches(automaton: SuffixAutomaton, probes: pa.RecordBatch, min_words: int) -> dict:
     words = Words(byte_strings(probes["text"]))
     matched = automaton.matching_statistics(words, probes["doc_id"].to_pylist())
-    ends = np.flatnonzero((matched >= min_words) & (np.append(matched[1:], 0) <= matched))
-    row = owners(words.first)[ends]
-    stop = probes["origin"].to_numpy()[row] + ends + 1 - words.first[row]
-    return {name: probes[name].take(row) for name in IDENTITY} | {"start": stop - matched[ends], "stop": stop}
+    owner = owners(words.first)
+    n_read = np.arange(len(owner)) + 1 - words.first[owner]
+    is_expected = (probes["role"].to_numpy() & EXPECTED != 0)[owner] & (n_read >= min_words)
+    maximal = np.flatnonzero((matched >= min_words) & (np.append(matched[1:], 0) <= matched))
+    missed = np.flatnonzero(is_expected & (matched < min_words))
+
+    ends = np.concatenate([maximal, missed])
+    stop = probes["origin"].to_numpy()[owner[ends]] + n_read[ends]
+    return {name: probes[name].take(owner[ends]) for name in IDENTITY} | {
+        "start": stop - np.maximum(matched[ends], min_words),
+        "stop": stop,
+        "unmatched": pa.array([*[None] * len(maximal), *words.joined(missed + 1 - min_words, missed + 1)], pa.binary()),
+    }
 
 
 def _stream(batches: Batches, broadcast: Broadcast, min_words: int) -> Iterator[dict]:
@@ -110,9 +122,21 @@ def _with_their_automata(probes: DataFrame, automata: DataFrame, demand: DataFra
     return spread(dealt.drop("n_pieces").unionByName(copies, allowMissingColumns=True), "shard", "piece")
 
 
+def _settled(found: DataFrame) -> DataFrame:
+    """The matches, and the unmatched windows whose very words an earlier document has.
+
+    If other words took a window's hash first, it has no reference, and its first occurrence is among the unmatched.
+    """
+    unmatched = found.where(F.col("unmatched").isNotNull())
+    users = _BY_WORDS.summarize(unmatched, F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+    shared = _BY_WORDS.attach(unmatched, users.where(F.col("first_doc") < F.col("last_doc")))
+    repeats = shared.where(F.col("doc_id") > F.col("first_doc")).select(*found.columns)
+    return found.where(F.col("unmatched").isNull()).union(repeats).drop("unmatched")
+
+
 def _matches(passages: DataFrame, min_words: int, shard_words: int, broadcast_bytes: int) -> DataFrame:
     automata, shard = _automata(passages, shard_words)
-    probes = passages.where(_has_role(PROBE)).select(shard, *IDENTITY, "origin", "text", "n_words")
+    probes = passages.where(_has_role(PROBE)).select(shard, *IDENTITY, "origin", "text", "n_words", "role")
     demand = materialize(_BY_SHARD.summarize(probes, F.sum("n_words").alias("demand")))
     wanted = _most_wanted(automata, demand, broadcast_bytes)
     is_broadcast = F.col("shard").isin(list(wanted))
@@ -123,7 +147,7 @@ def _matches(passages: DataFrame, min_words: int, shard_words: int, broadcast_by
 
     in_place = probes.where(is_broadcast).withColumn("automaton", F.lit(None).cast("binary"))
     moved = _with_their_automata(probes.where(~is_broadcast), automata, demand.where(~is_broadcast))
-    return matched(in_place).unionByName(matched(moved))
+    return _settled(materialize(matched(in_place).unionByName(matched(moved))))
 
 
 def _remove(batch: pa.RecordBatch) -> dict:
@@ -164,8 +188,8 @@ def remove_repeated_spans(
 
     Spans are judged on the input, not on what is left. Returns a row per input row: `doc_id`, `n_words`,
     `n_removed`, `removed_spans` (word numbers from 0, `stop` excluded) and `text`, the kept words joined
-    by one space. The last three parameters divide the work. Among windows around an anchor with over `crowd`
-    uses, two that share a 64-bit hash could hide a repeat; nothing is ever removed wrongly.
+    by one space. The last three parameters divide the work and never change the result. Neither do hashes that
+    collide: they only route, and every removal rests on equal words.
 
     A null or blank text has no words. A row with a null id is neither earlier nor later than another and
     stays whole. Rows that share an id, repeated rows among them, remove nothing from each other. A long

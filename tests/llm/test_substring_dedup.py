@@ -65,5 +65,15 @@ def test_a_passage_in_every_document_adds_few_references(spark):
     assert sum(row.n_words for row in passages if row.role & REFERENCE) < 100
 
 
+def test_crowded_windows_with_one_hash_hide_no_repeat(spark):
+    # The Thue-Morse sequence of 1,024 words and its complement have the same polynomial hash modulo 2^64.
+    one, other = (" ".join(pair[n.bit_count() % 2] for n in range(1_024)) for pair in ("ab", "ba"))
+    docs = documents(spark, [(1, one), (2, one), (3, other), (4, f"before {other} after")])
+    passages = routed_passages(texts(docs, "doc_id", "text"), 1_024, 1).collect()
+    assert {row.doc_id for row in passages if row.role & REFERENCE} == {1}
+    found = rows_by(remove_repeated_spans(docs, min_words=1_024, crowd=1), "doc_id")
+    assert [found[doc_id].text for doc_id in (1, 2, 3, 4)] == [one, "", other, "before after"]
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_spans(documents(spark, [])).isEmpty()
