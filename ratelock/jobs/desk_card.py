@@ -23,9 +23,8 @@ from ratelock.sources.files import materialize
 def _alerts(day: LiveDay, grids: DataFrame, budget_bps: Decimal, min_outcomes: int) -> DataFrame:
     feeds, schedule = day.feeds, day.schedule
     this_month = partial(alerts.changes_by_print, feeds.events, schedule, schedule.day.replace(day=1))
-    changes, tickets = side_by_side(feeds.spark, [this_month, day.tickets])
+    changes, tickets, exposure = side_by_side(feeds.spark, [this_month, day.tickets, day.sheet_exposure])
     balances = daily_balances(feeds.draws, facility_versions(feeds.draws), DateRange.ending(schedule.previous_day))
-    exposure = decisions.sheet_exposure(day.all_spans(), feeds.marks, schedule, day.limits)
     headroom = decisions.line_headroom(balances, feeds.fundings, feeds.events, schedule)
     overlay = alerts.overlay_by_print(changes, grids, schedule, min_outcomes)
     leakage = alerts.leakage_by_print(changes, schedule, budget_bps)

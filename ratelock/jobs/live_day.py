@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import astuple, dataclass
 from datetime import date, time
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +44,8 @@ class LiveDay:
     """What follows from a day's stored `positions`, per print and coupon, and from its book.
 
     The book is valued only on demand. `all_spans` gives all of it, and `moved_spans` at least the locks that changed
-    today, which are all that the waterfall needs. A day that is not trusted recommends no tickets.
+    today. The waterfall needs no others, and neither does the sheet's exposure, given the `opening_shoppers`.
+    A day that is not trusted recommends no tickets.
     """
 
     feeds: Feeds
@@ -52,6 +53,7 @@ class LiveDay:
     positions: DataFrame
     all_spans: Callable[[], DataFrame]
     moved_spans: Callable[[], DataFrame]
+    opening_shoppers: Callable[[], DataFrame]
     policy: HedgePolicy = POLICY
     limits: PrintLimits = PRINT_LIMITS
     is_trusted: bool = True
@@ -69,7 +71,8 @@ class LiveDay:
         spans = materialize(intraday.book_spans(feeds.locks, history, feeds.grids, schedule))
         lots = marked_lots_by_print(feeds.trades, feeds.marks, schedule)
         positions = materialize(intraday.print_positions(spans, lots, schedule))
-        return cls(feeds, schedule, positions, lambda: spans, lambda: spans, policy, limits)
+        opening = partial(decisions.shoppers_at_opening, spans)
+        return cls(feeds, schedule, positions, lambda: spans, lambda: spans, opening, policy, limits)
 
     @cached_property
     def attribution(self) -> DataFrame:
@@ -88,6 +91,11 @@ class LiveDay:
         """Each print's draft tickets."""
         return decisions.draft_tickets(self.positions, self.attribution, self.policy)
 
+    def sheet_exposure(self) -> DataFrame:
+        """Each print's margin at risk in the coupons that have moved a full increment."""
+        shoppers = decisions.shoppers_since(self.opening_shoppers(), self.moved_spans(), self.schedule)
+        return decisions.exposure_of_shoppers(shoppers, self.feeds.marks, self.schedule, self.limits)
+
     def desk_plans(self) -> DataFrame:
         """Each print's smallest set of lots that brings the whole desk within policy."""
         return desk_plans(self.positions, marks_by_print(self.feeds.marks, self.schedule), self.policy)

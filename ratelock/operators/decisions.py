@@ -120,10 +120,43 @@ def with_disposition(tickets: DataFrame, is_trusted: bool) -> DataFrame:
     return tickets.where(F.col("ticket_action") != "NONE").withColumn("disposition", disposition)
 
 
+def shoppers(spans: DataFrame) -> DataFrame:
+    """Per run of prints and coupon: the number, balance and margin of the open locks that are likely to shop."""
+    return (
+        spans.where(F.col("status_asof").isin(*OPEN_STATUSES) & F.col("rate_itm_bucket").isin(*SHOPPING_BUCKETS))
+        .groupBy("print_no", "last_print_no", F.col("hedge_coupon_bucket").alias("coupon_bucket"))
+        .agg(F.count("*").alias("n_locks"), *totals("current_upb", "expected_lock_margin_usd"))
+    )
+
+
+def shoppers_at_opening(spans: DataFrame) -> DataFrame:
+    """The `shoppers` of the start of day, per coupon."""
+    opening = spans.where(F.col("print_no") == 0).withColumn("last_print_no", F.lit(0))
+    return shoppers(opening).drop("print_no", "last_print_no")
+
+
+def shoppers_since(opening: DataFrame, moved_spans: DataFrame, schedule: PrintSchedule) -> DataFrame:
+    """Signed rows that add up to the whole book's `shoppers`, from its `opening` ones and the locks that moved since.
+
+    The opening totals stand all day. Each moved lock is taken out of them and put in again with its own spans.
+    """
+    negated = {name: -F.col(name) for name in opening.columns if name != "coupon_bucket"}
+    unmoved = opening.unionByName(shoppers_at_opening(moved_spans).withColumns(negated))
+    all_day = {"print_no": F.lit(0), "last_print_no": F.lit(schedule.last)}
+    return shoppers(moved_spans).unionByName(unmoved.withColumns(all_day))
+
+
 def sheet_exposure(
     spans: DataFrame, marks: DataFrame, schedule: PrintSchedule, limits: PrintLimits = PRINT_LIMITS
 ) -> DataFrame:
     """Where a coupon has moved a full increment today: the margin on locks likely to shop, and the roll."""
+    return exposure_of_shoppers(shoppers(spans), marks, schedule, limits)
+
+
+def exposure_of_shoppers(
+    exposed: DataFrame, marks: DataFrame, schedule: PrintSchedule, limits: PrintLimits = PRINT_LIMITS
+) -> DataFrame:
+    """The `sheet_exposure` of a book whose `shoppers` are already summed."""
     increment = limits.sheet_increment_pts
     price = F.col("tba_price_pts")
     opening = F.max(F.when(F.col("print_no") == 0, price)).over(Window.partitionBy("coupon_bucket"))
@@ -132,11 +165,6 @@ def sheet_exposure(
         .withColumn("move_pts", (price - opening).cast(POINTS))
         .where((F.col("print_no") > 0) & (F.abs("move_pts") >= increment))
     )
-    exposed = (
-        spans.where(F.col("status_asof").isin(*OPEN_STATUSES) & F.col("rate_itm_bucket").isin(*SHOPPING_BUCKETS))
-        .groupBy("print_no", "last_print_no", F.col("hedge_coupon_bucket").alias("coupon_bucket"))
-        .agg(F.count("*").alias("n_locks"), *totals("current_upb", "expected_lock_margin_usd"))
-    )
     return (
         moves.join(unroll(exposed, schedule), ["print_no", "coupon_bucket"], "left")
         .groupBy(schedule.time_of(F.col("print_no")).alias("print_ts"), "coupon_bucket", "move_pts")

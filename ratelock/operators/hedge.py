@@ -30,9 +30,12 @@ def open_lots_by_day(trades: DataFrame, days: DateRange) -> DataFrame:
     return _open_lots(trades, "as_of_date", first, last)
 
 
-def open_lots_by_print(trades: DataFrame, schedule: PrintSchedule) -> DataFrame:
-    """One row per print and lot that is traded, and not yet paired off, at that print."""
-    return _open_lots(trades, "print_no", schedule.number_of("trade_ts"), schedule.number_of("pairoff_ts") - 1)
+def open_lots_by_print(trades: DataFrame, schedule: PrintSchedule, prints: range | None = None) -> DataFrame:
+    """One row per print, of the day or of some `prints`, and lot that is traded and not yet paired off then."""
+    first, stop = schedule.number_of("trade_ts"), schedule.number_of("pairoff_ts")
+    if prints is not None:
+        first, stop = F.greatest(first, F.lit(prints.start)), F.least(stop, F.lit(prints.stop))
+    return _open_lots(trades, "print_no", first, stop - 1)
 
 
 def value_lots(lots: DataFrame) -> DataFrame:
@@ -55,9 +58,23 @@ def marked_lots_by_day(trades: DataFrame, marks: DataFrame, days: DateRange) ->
     return _marked(open_lots_by_day(trades, days), marks_by_day(marks, days), "as_of_date")
 
 
-def marked_lots_by_print(trades: DataFrame, marks: DataFrame, schedule: PrintSchedule) -> DataFrame:
-    """Every open lot at every print, valued at its coupon's latest mark."""
-    return _marked(open_lots_by_print(trades, schedule), marks_by_print(marks, schedule), "print_no")
+def marked_lots_by_print(
+    trades: DataFrame, marks: DataFrame, schedule: PrintSchedule, prints: range | None = None
+) -> DataFrame:
+    """Every open lot at every print, or at some `prints`, valued at its coupon's latest mark."""
+    return _marked(open_lots_by_print(trades, schedule, prints), marks_by_print(marks, schedule), "print_no")
+
+
+def input_digests(trades: DataFrame, marks: DataFrame, schedule: PrintSchedule) -> DataFrame:
+    """Per print, a `digest` of the marks in force and of the lots that were opened or closed since the print before."""
+    opens, closes = schedule.number_of("trade_ts"), schedule.number_of("pairoff_ts")
+    ends = F.posexplode(F.array(opens, closes)).alias("is_closing", "print_no")
+    lots = trades.where(opens < closes).select(ends, "coupon_bucket", "side", "notional", "price_pts")
+    of_lots, of_marks = (
+        rows.select("print_no", F.xxhash64(*rows.columns).cast("decimal(28,0)").alias("hash"))
+        for rows in (lots, marks_by_print(marks, schedule))
+    )
+    return of_lots.union(of_marks).groupBy("print_no").agg(F.sum("hash").cast("string").alias("digest"))
 
 
 def marked_lots_at(trades: DataFrame, marks: DataFrame, schedule: PrintSchedule, print_no: int) -> DataFrame:

@@ -14,11 +14,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratelock.functions.money import USD
 from ratelock.functions.times import PrintSchedule
 from ratelock.jobs.arrivals import Arrivals, Source
 from ratelock.jobs.memo import Memo
 from ratelock.mart import tables
 from ratelock.mart.store import Mart
+from ratelock.operators.decisions import shoppers_at_opening
 from ratelock.operators.intraday import book_spans, first_print_of
 from ratelock.operators.print_changes import coupon_totals, signed_changes
 from ratelock.operators.scoring import scoring_basis
@@ -33,6 +35,7 @@ logger = logging.getLogger(__name__)
 
 _JOB = "print_changes"
 _PLACE = ["print_key", "lock_id"]
+_SHOPPERS = f"coupon_bucket string, n_locks bigint, current_upb {USD}, expected_lock_margin_usd {USD}"
 
 
 class ChangeLog:
@@ -55,7 +58,8 @@ class ChangeLog:
             partial(take_in_history, feeds, mart, schedule, files_per_batch),
             partial(scoring_basis, self._grids, schedule.previous_day, model),
         ]
-        self._history, self._scoring_basis = side_by_side(mart.spark, steps)
+        self._history, scoring = side_by_side(mart.spark, steps)
+        self._basis, self._opening = f"{schedule} {scoring}", Memo(mart, "opening_shoppers")
         self._arrivals = Arrivals(mart, _JOB, {"locks": self._locks, "history": self._history})
         self._log, self._totals = mart.table(tables.PRINT_CHANGE), mart.table(tables.PRINT_TOTAL)
 
@@ -80,14 +84,21 @@ class ChangeLog:
         """The stored totals of the day's prints."""
         return self._totals.read().where(F.col("print_date") == self._schedule.day).drop("print_date")
 
+    def opening_shoppers(self) -> DataFrame:
+        """The `shoppers_at_opening` of the whole book. They are stored until `advance` meets late input for them."""
+        table = self._mart.working_table("opening_shoppers", _SHOPPERS)
+        if self._opening.facts.get("basis") != self._basis:
+            with self._opening.changing_to(basis=self._basis):
+                table.replace(shoppers_at_opening(self.spans()))
+        return table.read()
+
     def advance(self, through: time = time.max) -> int:
         """Write the prints that are due by a time of day, and return the number of the last one that is stored.
 
         Another grid, model or interval, a rewritten lock feed, or a stop while writing makes the next run value the
         whole day. It then rewrites only the prints that differ.
         """
-        schedule, memo = self._schedule, Memo(self._mart, _JOB)
-        basis = f"{schedule} {self._scoring_basis}"
+        schedule, basis, memo = self._schedule, self._basis, Memo(self._mart, _JOB)
         is_continued = memo.facts.get("basis") == basis and not self._arrivals.need_full_load
         written = memo.facts["last_print"] if is_continued else self._last_stored()
         last = min(max(schedule.due_by(through), written), schedule.last)
@@ -110,6 +121,7 @@ class ChangeLog:
         return self._log.conform(changes.withColumn("print_key", self._schedule.key_of(F.col("print_no"))))
 
     def _log_whole_day(self, last: int) -> int:
+        self._opening.note()
         if any(key in self._schedule.keys() for key in self._log.partitions()):
             self._correct(self.changes(), materialize(self._changes_of(None, last)))
         else:
@@ -126,6 +138,8 @@ class ChangeLog:
         locks, belated = (KeySet("lock_id", news.where(print_no <= bound)) for bound in (last, written))
         changes, corrected = self._changes_of(locks, last), None
         if not belated.keys.isEmpty():
+            if self._opening.facts and not news.where(print_no == 0).isEmpty():
+                self._opening.note()
             changes, stored = materialize(changes), self._log.select(belated).where(self._schedule.covers_keys())
             corrected = self._correct(stored, belated.select(changes.where(print_no <= written)))
         self._log.append(changes.where(print_no > written))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from datetime import time
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +17,7 @@ from ratelock.functions.times import PrintSchedule
 from ratelock.jobs.live_day import LiveDay, policy_in_force
 from ratelock.mart import tables
 from ratelock.mart.store import Mart, StoredTable
-from ratelock.operators.hedge import marked_lots_by_print
 from ratelock.operators.intraday import positions_of_sides
-from ratelock.operators.position import hedge_side
 from ratelock.operators.skew import KeySet
 from ratelock.session import side_by_side
 from ratelock.settings import MODEL, PullThroughModel
@@ -27,6 +25,7 @@ from ratelock.sources.feeds import Feeds
 from ratelock.sources.files import materialize
 from ratelock.streaming.change_log import ChangeLog
 from ratelock.streaming.current_book import keep_current_book
+from ratelock.streaming.hedge_totals import HedgeTotals
 
 logger = logging.getLogger(__name__)
 
@@ -60,7 +59,8 @@ def run_prints(
 ) -> LiveDay:
     """Write the prints that are due by the time of day `through`, and return the day so far under the policy in force.
 
-    The book's side comes from the change log's totals, so a print values only the locks that changed.
+    The book's side comes from the change log's totals, so a print values only the locks that changed. The hedge's lots
+    are marked only at new prints, and at those that a late fill, pair-off or mark alters.
     `with_book` also drains the current book's own stream. Turn it off while that stream runs by itself.
     """
     feeds.require("rate_locks", "lock_status_hist", "hedge_trades", "tba_marks")
@@ -69,19 +69,22 @@ def run_prints(
         log = ChangeLog(feeds, mart, schedule, grids, model, files_per_batch)
         return log, log.advance(through)
 
-    def mark_lots() -> DataFrame:
-        return materialize(hedge_side(marked_lots_by_print(feeds.trades, feeds.marks, schedule), ["print_no"]))
+    def mark_lots() -> HedgeTotals:
+        hedge = HedgeTotals(feeds, mart, schedule)
+        hedge.through(schedule.due_by(through))
+        return hedge
 
     steps = [log_changes, mark_lots]
     if with_book:
         steps.append(partial(keep_current_book, feeds, mart, schedule.previous_day, grids, model, files_per_batch))
     (log, last), hedge, *_ = side_by_side(mart.spark, steps)
-    positions = positions_of_sides(log.totals(), hedge.where(F.col("print_no") <= last), schedule)
+    positions = positions_of_sides(log.totals(), hedge.through(last), schedule)
     return LiveDay(
         feeds,
         schedule,
         _write_prints(mart.table(tables.PRINT_POSITION), positions, schedule),
         all_spans=log.spans,
-        moved_spans=lambda: log.spans(KeySet("lock_id", log.history_after(0))),
+        moved_spans=cache(lambda: materialize(log.spans(KeySet("lock_id", log.history_after(0))))),
+        opening_shoppers=log.opening_shoppers,
         policy=policy_in_force(mart, schedule.day),
     )

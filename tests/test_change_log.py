@@ -11,7 +11,7 @@ from ratelock.plans.defaults import PRINTS
 from ratelock.streaming import change_log
 from ratelock.streaming.change_log import ChangeLog
 from ratelock.streaming.prints import run_prints
-from tests.made_up import awkward_feeds, cell, change, lock
+from tests.made_up import awkward_feeds, cell, change, lock, mark
 from tests.support import Stopped, assert_as_sql_gives, data_files, rows_in, stop_at
 
 
@@ -87,3 +87,32 @@ def test_printing_through_the_day_with_a_stop_equals_a_full_rebuild(deliver, fil
         run_prints(feeds, filtered_mart, PRINTS, clock, with_book=False)
     assert_as_sql_gives(reopen().read(tables.PRINT_CHANGE), "print_change_job", feeds.folder)
     assert_as_sql_gives(reopen().read(tables.PRINT_POSITION), "intraday_print_job", feeds.folder)
+
+
+def test_the_sheets_exposure_values_the_whole_book_only_when_its_opening_changes(deliver, mart, monkeypatch):
+    names, at_the_money = ["stays", "shrinks", "funds", "joins", "belated"], {"net_price_current": 102}
+    whole_books, spans = [], ChangeLog.spans
+
+    def counting(log, locks=None):
+        whole_books.append(locks is None)
+        return spans(log, locks)
+
+    def print_after(clock: time, **rows) -> tuple[int, int, int]:
+        whole_books.clear()
+        feeds = deliver(**rows)
+        exposure = run_prints(feeds, mart, PRINTS, clock, with_book=False).sheet_exposure()
+        assert_as_sql_gives(exposure, "rate_sheet_exposure", feeds.folder)
+        return sum(whole_books), *max(exposure.select("print_ts", "n_locks", "exposed_upb").collect())[1:]
+
+    monkeypatch.setattr(ChangeLog, "spans", counting)
+    opening = [change(name, "2026-06-30 10:00:00", **at_the_money) for name in names]
+    marks = [mark("2026-06-30 21:00:00", 100), mark("2026-07-01 12:00:00", 101)]
+    first = {"rate_locks": list(map(lock, names)), "lock_status_hist": opening[:3], "tba_marks": marks}
+    assert print_after(time(13), **first) == (2, 3, 1_200_000)
+    moves = [
+        change("shrinks", "2026-07-01 12:05:00", upb=100, **at_the_money),
+        change("funds", "2026-07-01 13:05:00", "funded", **at_the_money),
+        change("joins", "2026-07-01 13:20:00", **at_the_money),
+    ]
+    assert print_after(time(13, 30), lock_status_hist=moves) == (0, 3, 800_100)
+    assert print_after(time(13, 45), lock_status_hist=opening[4:]) == (1, 4, 1_200_100)
