@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratelock.jobs.events import load_event_fact
 from ratelock.jobs.gains import load_gains
-from ratelock.jobs.star import load_fundings, load_sales
+from ratelock.jobs.star import load_fundings, load_quotes, load_sales
 from ratelock.mart import tables
 from ratelock.mart.key_filters import KeyFilters
 from ratelock.mart.store import Table
@@ -95,3 +95,24 @@ def test_one_loans_corrections_open_only_its_files_in_every_feed_and_fact(spark,
         side_by_side(spark, loads)
     for name, fact in facts.items():
         assert_as_sql_gives(mart.read(fact), name, feeds.folder)
+
+
+def test_a_new_quote_and_a_late_funding_open_only_the_files_of_their_loans(deliver, filtered_mart):
+    def quote(n: int, clock: str) -> dict:
+        return {"loan_id": f"loan-L{n}", "route_code": "cash", "quote_ts": f"{DAYS[n]} {clock}", "net_price_pts": 101}
+
+    mart, fundings = filtered_mart, [funding(f"L{n}", f"{day} 10:00:00") for n, day in enumerate(DAYS)]
+    for n in range(len(DAYS)):
+        funded = {"funded_loans": [fundings[n]]} if n != 6 else {}
+        feeds = deliver(rate_locks=[lock(f"L{n}")], best_ex_quotes=[quote(n, "11:00:00")], **funded)
+    load_quotes(feeds, mart)
+
+    inputs = ("rate_locks", "funded_loans", "best_ex_quotes")
+    files = data_files(*map(feeds.path, inputs), mart.table(tables.QUOTE).path)
+    others = without(files, "loan-L4", "loan-L6")
+    assert (len(files), len(others)) == (39, 32)
+    deliver(best_ex_quotes=[quote(4, "11:00:00"), quote(4, "12:00:00")], funded_loans=[fundings[6]])
+    with unreadable(others):
+        load_quotes(feeds, mart)
+    assert mart.read(tables.QUOTE).where("channel_key IS NOT NULL").count() == 11
+    assert_as_sql_gives(mart.read(tables.QUOTE), "star_quote_load", feeds.folder)
