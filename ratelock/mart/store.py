@@ -43,7 +43,7 @@ class Layout:
     """A mart's stored settings. Neither changes any result.
 
     Tables that are rewritten by key have `n_buckets` hash buckets. Tables and feeds of over `min_filtered_bytes` get
-    Bloom filters of their keys.
+    Bloom filters of their keys, and keep their control sums per file.
     """
 
     n_buckets: int = 32
