@@ -10,7 +10,7 @@ from functools import partial, reduce
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelock.mart.key_filters import KeyFilters
@@ -84,9 +84,19 @@ class Arrivals:
         """A source's new files."""
         return sorted(file.path for file in self._new if file.source == name)
 
-    def rows(self, name: str) -> DataFrame:
-        """The rows of a source's new files."""
-        return read_files(self._sources[name].rows, self._sources[name].folder, self.paths(name))
+    def rows(self, name: str, paths: Sequence[str] | None = None) -> DataFrame:
+        """The rows of a source's new files, or of some given ones."""
+        source = self._sources[name]
+        return read_files(source.rows, source.folder, self.paths(name) if paths is None else paths)
+
+    def paths_with(self, name: str, condition: Column, among: Sequence[str] | None = None) -> list[str]:
+        """Those of a source's files, or of some given ones, in which a row meets a condition."""
+        source = self._sources[name]
+        paths = source.rows.inputFiles() if among is None else sorted(set(among))
+        if not paths:
+            return []
+        rows = read_files(source.rows, source.folder, paths, F.col("_metadata.file_path"))
+        return sorted(row.file_path for row in rows.where(condition).select("file_path").distinct().collect())
 
     def select(self, name: str, keys: KeySet) -> DataFrame:
         """A source's rows, old and new, that have one of the keys, from only the files that may hold them."""

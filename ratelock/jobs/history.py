@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelock.functions.times import DateRange
@@ -28,17 +28,26 @@ _HISTORY, _LOCKS, _FUNDINGS = _FEEDS = ("lock_status_hist", "rate_locks", "funde
 
 def _can_continue(last: dict, tonight: dict, arrivals: Arrivals) -> bool:
     """A digest cannot get back the days that it has thinned, nor forget history that it has seen."""
-    if not last or arrivals.is_first or _HISTORY in arrivals.rewritten:
+    if "held_back" not in last or arrivals.is_first or _HISTORY in arrivals.rewritten:
         return False
     seen, known = last["known_before"], tonight["known_before"]
     return last["first_day"] <= tonight["first_day"] and (known is None or seen is not None and seen <= known)
 
 
-def _new_history(feeds: Feeds, arrivals: Arrivals, seen_before: str | None) -> DataFrame:
+def _arrived_from(cutoff: str) -> Column:
+    return F.col("ingested_ts") >= datetime.fromisoformat(cutoff)
+
+
+def _held_back(arrivals: Arrivals, cutoff: str | None, among: list[str] | None = None) -> list[str]:
+    """The history files with rows that a night's cutoff hides from it. The next night opens no other old file."""
+    return arrivals.paths_with(_HISTORY, _arrived_from(cutoff), among) if cutoff else []
+
+
+def _new_history(feeds: Feeds, arrivals: Arrivals, last: dict) -> DataFrame:
     """The rows of new files, and those that the last night's cutoff held back."""
     rows = arrivals.rows(_HISTORY)
-    if seen_before:
-        rows = rows.union(feeds.history.where(F.col("ingested_ts") >= datetime.fromisoformat(seen_before)))
+    if last["held_back"]:
+        rows = rows.union(arrivals.rows(_HISTORY, last["held_back"]).where(_arrived_from(last["known_before"])))
     return feeds.known(rows)
 
 
@@ -73,7 +82,8 @@ def refresh_digest(feeds: Feeds, mart: Mart, days: DateRange) -> DataFrame:
     last, tonight = memo.facts, {"first_day": str(days.first), "day": str(days.last), "known_before": known_before}
 
     if _can_continue(last, tonight, arrivals):
-        arrived, last_day = _new_history(feeds, arrivals, last["known_before"]), date.fromisoformat(last["day"])
+        tonight["held_back"] = _held_back(arrivals, known_before, last["held_back"] + arrivals.paths(_HISTORY))
+        arrived, last_day = _new_history(feeds, arrivals, last), date.fromisoformat(last["day"])
         touched = KeySet("lock_id", arrived, *_with_new_terms(feeds, arrivals, stored))
         old = materialize(stored.select(touched))
         new = materialize(_redigested(feeds, arrivals, touched, old, arrived, days.first))
@@ -84,6 +94,7 @@ def refresh_digest(feeds: Feeds, mart: Mart, days: DateRange) -> DataFrame:
             sums.replace(added(sums.read(), outcome_sums(before.union(after), F.col("is_retracted"))))
             stored.put(new, replacing=touched.keys)
     else:
+        tonight["held_back"] = _held_back(arrivals, known_before)
         terms = materialize(digest.lock_terms(feeds.locks, feeds.fundings))
         with memo.changing_to(**tonight):
             stored.sync(digest.digest_locks(terms, feeds.history, days.first))

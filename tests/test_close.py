@@ -87,6 +87,23 @@ def test_a_second_night_reads_and_writes_only_the_locks_that_changed(deliver, fi
     assert_sums_give_a_full_refit(feeds, mart, LAST_CLOSE)
 
 
+def test_a_night_reopens_only_the_files_with_history_that_the_last_one_held_back(deliver, filtered_mart):
+    def statuses_after(night: date) -> set[str]:
+        known = deliver().as_known_before(close.run_time(night))
+        live = refresh_digest(known, filtered_mart, DateRange.ending(night, 5))
+        return {row.status for row in history_of(live).where("lock_id = 'a'").collect()}
+
+    feeds = deliver(rate_locks=[lock("a"), lock("b")], lock_status_hist=[change("b", "2026-06-28 15:00:00")])
+    seen_whole = data_files(feeds.path("lock_status_hist"))
+    deliver(lock_status_hist=[change("a", "2026-06-28 15:00:00"), change("a", "2026-06-30 15:00:00", "approved")])
+    assert statuses_after(date(2026, 6, 28)) == {"locked"}
+    with unreadable(seen_whole):
+        assert statuses_after(date(2026, 6, 29)) == {"locked"}
+        assert statuses_after(LAST_CLOSE) == {"locked", "approved"}
+    with unreadable(data_files(feeds.path("lock_status_hist"))):
+        assert statuses_after(LIVE_DAY) == {"locked", "approved"}
+
+
 def test_figures_taken_while_writing_equal_those_read_back(awkward, mart):
     for restate_days in (2, 0):
         run_id = nightly.run_nightly(awkward, mart, LAST_CLOSE, restate_days)
