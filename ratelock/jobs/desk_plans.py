@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import UTC, datetime, time
 from functools import partial
 
@@ -14,7 +15,7 @@ from ratelock.jobs.live_day import LiveDay
 from ratelock.mart import tables
 from ratelock.mart.store import Mart, Table
 from ratelock.operators.intraday import print_spine
-from ratelock.operators.placement import closing_placements
+from ratelock.operators.placement import closings_due, line_rooms, place_closings
 from ratelock.session import side_by_side
 from ratelock.settings import MIN_OVERLAY_OUTCOMES
 from ratelock.sources.files import materialize
@@ -29,17 +30,26 @@ def post_plans(
 ) -> None:
     """Store the plans of each due print that has none yet. A posted plan stands, as what the desk was told then.
 
-    On a day without trust, the hedge plan is kept but marked as withheld.
+    No other print is planned. On a day without trust, the hedge plan is kept but marked as withheld.
     """
     feeds, schedule, job = day.feeds, day.schedule, f"plans {day.schedule.day}"
-    posted = done_through(mart, job) or start_of(schedule.day)
-    pending = day.due(print_spine(mart.spark, schedule), through).where(F.col("print_ts") > posted).drop("print_no")
+    is_new = F.col("print_ts") > (done_through(mart, job) or start_of(schedule.day))
+    pending = day.due(print_spine(mart.spark, schedule), through).where(is_new).drop("print_no")
     if pending.isEmpty():
         return
-    lines = (feeds.events, feeds.draws, feeds.fundings, [schedule.day], schedule.interval_minutes)
+
+    def of_pending(rows: DataFrame) -> DataFrame:
+        return day.due(rows.where(is_new), through).drop("print_date")
+
+    def placements() -> DataFrame:
+        due = closings_due(feeds.events, schedule.days, schedule.interval_minutes)
+        rooms = line_rooms(feeds.draws, feeds.fundings, [schedule.day], schedule.interval_minutes)
+        return place_closings(of_pending(due), of_pending(rooms))
+
+    day = replace(day, positions=of_pending(day.positions))
     plans = {
         tables.DESK_PLAN: lambda: day.desk_plans().withColumn("is_withheld", F.lit(not day.is_trusted)),
-        tables.CLOSING_PLACEMENT: partial(closing_placements, *lines),
+        tables.CLOSING_PLACEMENT: placements,
         tables.OVERLAY_POSITION: partial(day.overlaid, [min_outcomes], grids),
     }
 

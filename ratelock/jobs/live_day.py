@@ -17,7 +17,7 @@ from ratelock.operators import alerts, decisions, intraday
 from ratelock.operators.desk_plan import desk_plans
 from ratelock.operators.hedge import marked_lots_by_print
 from ratelock.operators.marks import marks_by_print
-from ratelock.operators.overlay import overlaid_positions
+from ratelock.operators.overlay import overlaid_positions, overlay_terms
 from ratelock.settings import POLICY, PRINT_LIMITS, HedgePolicy, PrintLimits
 from ratelock.sources.feeds import Feeds
 from ratelock.sources.files import materialize
@@ -43,15 +43,15 @@ def store_policies(mart: Mart, policies: Mapping[date, HedgePolicy]) -> None:
 class LiveDay:
     """What follows from a day's stored `positions`, per print and coupon, and from its book.
 
-    The book is valued only on demand. `all_spans` gives all of it, and `moved_spans` at least the locks that changed
-    today. The waterfall needs no others, and neither does the sheet's exposure, given the `opening_shoppers`.
-    A day that is not trusted recommends no tickets.
+    The book is valued only on demand. `moved_spans` gives at least the locks that changed today. The waterfall needs no
+    others, and neither does the sheet's exposure, given the `opening_shoppers`. `open_terms` stands for all open locks
+    in the overlay. A day that is not trusted recommends no tickets.
     """
 
     feeds: Feeds
     schedule: PrintSchedule
     positions: DataFrame
-    all_spans: Callable[[], DataFrame]
+    open_terms: Callable[[], DataFrame]
     moved_spans: Callable[[], DataFrame]
     opening_shoppers: Callable[[], DataFrame]
     policy: HedgePolicy = POLICY
@@ -71,8 +71,8 @@ class LiveDay:
         spans = materialize(intraday.book_spans(feeds.locks, history, feeds.grids, schedule))
         lots = marked_lots_by_print(feeds.trades, feeds.marks, schedule)
         positions = materialize(intraday.print_positions(spans, lots, schedule))
-        opening = partial(decisions.shoppers_at_opening, spans)
-        return cls(feeds, schedule, positions, lambda: spans, lambda: spans, opening, policy, limits)
+        terms, opening = partial(overlay_terms, spans), partial(decisions.shoppers_at_opening, spans)
+        return cls(feeds, schedule, positions, terms, lambda: spans, opening, policy, limits)
 
     @cached_property
     def attribution(self) -> DataFrame:
@@ -105,7 +105,7 @@ class LiveDay:
         grids = self.feeds.grids if grids is None else grids
         changes = alerts.changes_by_print(self.feeds.events, self.schedule, self.schedule.day)
         rates = alerts.overlay_by_print(changes, grids, self.schedule, min(minimums))
-        return overlaid_positions(self.positions, self.all_spans(), rates, self.schedule, minimums)
+        return overlaid_positions(self.positions, self.open_terms(), rates, self.schedule, minimums)
 
     def records(self) -> DataFrame:
         """Each print's decision record."""

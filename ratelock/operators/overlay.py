@@ -1,6 +1,9 @@
 """The same-day overlay applied: what today's live funding rates do to each print's volume, sensitivity and coverage.
 
 It is a view beside the prints. It changes neither them nor the grid, and is gone at the next start of day.
+
+Dollars are rounded lock by lock, so a new rate cannot be applied to a cell's total. But locks of one cell with the same
+balance and duration round alike, so the book is taken as `terms`: rows that each stand for `n_locks` such locks.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratelock.codes import OPEN_STATUSES
 from ratelock.functions.money import PROBABILITY, dv01, ratio, total, totals, usd
 from ratelock.functions.nulls import or_zero
 from ratelock.functions.times import PrintSchedule
@@ -18,25 +22,49 @@ from ratelock.operators.skew import broadcast_if_small
 from ratelock.sources.files import materialize
 
 _CELL = ("status_asof", "channel", "purpose", "product")
+_ALIKE = (*_CELL, "hedge_coupon_bucket", "current_upb", "loan_eff_duration")
+_DOLLARS = ("pt_weighted_upb", "book_dv01_usd")
+
+
+def overlay_terms(spans: DataFrame) -> DataFrame:
+    """The terms of the open locks in a book's spans, a row per span."""
+    columns = ("print_no", "last_print_no", *_ALIKE, F.lit(1).cast("long").alias("n_locks"), *_DOLLARS)
+    return spans.where(F.col("status_asof").isin(*OPEN_STATUSES)).select(*columns)
+
+
+def terms_at_opening(spans: DataFrame) -> DataFrame:
+    """The terms of the start of day, with the locks that round alike in one row."""
+    opening = overlay_terms(spans).where(F.col("print_no") == 0)
+    return opening.groupBy(*_ALIKE).agg(F.count("*").alias("n_locks"), *totals(*_DOLLARS))
+
+
+def terms_since(opening: DataFrame, moved_spans: DataFrame, schedule: PrintSchedule) -> DataFrame:
+    """Signed rows that add up to the whole book's terms, from its `opening` ones and the locks that moved since.
+
+    The opening terms stand all day. Each moved lock is taken out of them and put in again with its own spans.
+    """
+    taken_out = terms_at_opening(moved_spans).withColumns({name: -F.col(name) for name in ("n_locks", *_DOLLARS)})
+    all_day = {"print_no": F.lit(0), "last_print_no": F.lit(schedule.last)}
+    return overlay_terms(moved_spans).unionByName(opening.unionByName(taken_out).withColumns(all_day))
 
 
 def _each(minimums: Sequence[int]) -> Column:
     return F.explode(F.lit(sorted(set(minimums)))).alias("min_n")
 
 
-def _shifts(spans: DataFrame, overlays: DataFrame, schedule: PrintSchedule) -> DataFrame:
+def _shifts(terms: DataFrame, overlays: DataFrame, schedule: PrintSchedule) -> DataFrame:
     """Per print, overlay and coupon: its locks, and how far it moves their weighted volume and DV01.
 
-    Dollars are rounded lock by lock, so a lock is valued once for each rate that its cell takes, not once per print.
+    A row of terms is valued once for each rate that its cell takes, not once per print.
     """
-    upb, rate = F.col("current_upb"), F.col("rate")
+    upb, rate, n_locks = F.col("current_upb"), F.col("rate"), F.col("n_locks")
     shifted = (
-        spans.join(broadcast_if_small(overlays.select(*_CELL, "rate").distinct()), list(_CELL))
+        terms.join(broadcast_if_small(overlays.select(*_CELL, "rate").distinct()), list(_CELL))
         .groupBy(*_CELL, "rate", "print_no", "last_print_no", F.col("hedge_coupon_bucket").alias("coupon_bucket"))
         .agg(
-            F.count("*").alias("n_overlaid"),
-            total(usd(upb * rate) - F.col("pt_weighted_upb")).alias("ptwlv_shift"),
-            total(dv01(upb, "loan_eff_duration", rate) - F.col("book_dv01_usd")).alias("dv01_shift"),
+            F.sum(n_locks).alias("n_overlaid"),
+            total(n_locks * usd(upb * rate) - F.col("pt_weighted_upb")).alias("ptwlv_shift"),
+            total(n_locks * dv01(upb, "loan_eff_duration", rate) - F.col("book_dv01_usd")).alias("dv01_shift"),
         )
     )
     at_prints = unroll(shifted, schedule).withColumn("print_ts", schedule.time_of(F.col("print_no")))
@@ -44,17 +72,17 @@ def _shifts(spans: DataFrame, overlays: DataFrame, schedule: PrintSchedule) -> D
 
 
 def overlaid_positions(
-    positions: DataFrame, spans: DataFrame, live_rates: DataFrame, schedule: PrintSchedule, minimums: Sequence[int]
+    positions: DataFrame, terms: DataFrame, live_rates: DataFrame, schedule: PrintSchedule, minimums: Sequence[int]
 ) -> DataFrame:
     """Per minimum number of outcomes, print in market hours and coupon: the position without and with the overlay.
 
     `live_rates` has each print's `overlay_pt` and `n_outcomes` per parent cell. An open lock in a cell with enough
     outcomes takes that rate, to six places, whatever its moneyness. Other locks, all durations and the hedge stay.
+    Only the prints in `positions` are worked out.
     """
-    overlays = live_rates.dropna(subset="overlay_pt").withColumns(
-        {"status_asof": F.col("status"), "rate": F.col("overlay_pt").cast(PROBABILITY)}
-    )
-    shifts = _shifts(spans, materialize(overlays.select("print_ts", *_CELL, "rate", "n_outcomes")), schedule)
+    in_force = live_rates.dropna(subset="overlay_pt").join(positions, "print_ts", "left_semi")
+    overlays = in_force.withColumns({"status_asof": F.col("status"), "rate": F.col("overlay_pt").cast(PROBABILITY)})
+    shifts = _shifts(terms, materialize(overlays.select("print_ts", *_CELL, "rate", "n_outcomes")), schedule)
     applied = shifts.select("*", _each(minimums)).where(F.col("n_outcomes") >= F.col("min_n"))
     sums = totals("locked_ptwlv", "book_dv01_usd", "hedgeable_upb", "tba_short_upb", "ptwlv_shift", "dv01_shift")
     key = ("min_n", "print_ts", "coupon_bucket")
@@ -63,7 +91,8 @@ def overlaid_positions(
         .select("*", _each(minimums))
         .unionByName(applied, allowMissingColumns=True)
         .groupBy(*key)
-        .agg(or_zero(F.sum("n_overlaid")).alias("n_overlaid"), *sums)
+        .agg(or_zero(F.sum("n_overlaid")).alias("n_overlaid"), *sums, F.count("locked_ptwlv").alias("n_printed"))
+        .where(F.col("n_printed") > 0)
         .select(
             *key,
             "n_overlaid",

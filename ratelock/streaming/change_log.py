@@ -8,13 +8,14 @@ after its print was written corrects just the prints that it alters.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import time
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelock.functions.money import USD
+from ratelock.functions.money import DURATION, USD
 from ratelock.functions.times import PrintSchedule
 from ratelock.jobs.arrivals import Arrivals, Source
 from ratelock.jobs.memo import Memo
@@ -22,6 +23,7 @@ from ratelock.mart import tables
 from ratelock.mart.store import Mart
 from ratelock.operators.decisions import shoppers_at_opening
 from ratelock.operators.intraday import book_spans, first_print_of
+from ratelock.operators.overlay import terms_at_opening
 from ratelock.operators.print_changes import coupon_totals, signed_changes
 from ratelock.operators.scoring import scoring_basis
 from ratelock.operators.skew import KeySet, unmatched
@@ -36,6 +38,8 @@ logger = logging.getLogger(__name__)
 _JOB = "print_changes"
 _PLACE = ["print_key", "lock_id"]
 _SHOPPERS = f"coupon_bucket string, n_locks bigint, current_upb {USD}, expected_lock_margin_usd {USD}"
+_TERMS = f"""status_asof string, channel string, purpose string, product string, hedge_coupon_bucket string,
+    current_upb {USD}, loan_eff_duration {DURATION}, n_locks bigint, pt_weighted_upb {USD}, book_dv01_usd {USD}"""
 
 
 class ChangeLog:
@@ -59,7 +63,7 @@ class ChangeLog:
             partial(scoring_basis, self._grids, schedule.previous_day, model),
         ]
         self._history, scoring = side_by_side(mart.spark, steps)
-        self._basis, self._opening = f"{schedule} {scoring}", Memo(mart, "opening_shoppers")
+        self._basis, self._opening = f"{schedule} {scoring}", Memo(mart, "opening_book")
         self._arrivals = Arrivals(mart, _JOB, {"locks": self._locks, "history": self._history})
         self._log, self._totals = mart.table(tables.PRINT_CHANGE), mart.table(tables.PRINT_TOTAL)
 
@@ -85,11 +89,19 @@ class ChangeLog:
         return self._totals.read().where(F.col("print_date") == self._schedule.day).drop("print_date")
 
     def opening_shoppers(self) -> DataFrame:
-        """The `shoppers_at_opening` of the whole book. They are stored until `advance` meets late input for them."""
-        table = self._mart.working_table("opening_shoppers", _SHOPPERS)
-        if self._opening.facts.get("basis") != self._basis:
-            with self._opening.changing_to(basis=self._basis):
-                table.replace(shoppers_at_opening(self.spans()))
+        """The `shoppers_at_opening` of the whole book."""
+        return self._at_opening("opening_shoppers", _SHOPPERS, shoppers_at_opening)
+
+    def opening_terms(self) -> DataFrame:
+        """The `terms_at_opening` of the whole book."""
+        return self._at_opening("opening_terms", _TERMS, terms_at_opening)
+
+    def _at_opening(self, name: str, columns: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A summary of the opening book, which is stored until `advance` meets late input for that book."""
+        table = self._mart.working_table(name, columns)
+        if self._opening.facts.get(name) != self._basis:
+            with self._opening.changing_to(**self._opening.facts | {name: self._basis}):
+                table.replace(summarise(self.spans()))
         return table.read()
 
     def advance(self, through: time = time.max) -> int:

@@ -18,6 +18,7 @@ from ratelock.jobs.live_day import LiveDay, policy_in_force
 from ratelock.mart import tables
 from ratelock.mart.store import Mart, StoredTable
 from ratelock.operators.intraday import positions_of_sides
+from ratelock.operators.overlay import terms_since
 from ratelock.operators.skew import KeySet
 from ratelock.session import side_by_side
 from ratelock.settings import MODEL, PullThroughModel
@@ -79,12 +80,13 @@ def run_prints(
         steps.append(partial(keep_current_book, feeds, mart, schedule.previous_day, grids, model, files_per_batch))
     (log, last), hedge, *_ = side_by_side(mart.spark, steps)
     positions = positions_of_sides(log.totals(), hedge.through(last), schedule)
+    moved_spans = cache(lambda: materialize(log.spans(KeySet("lock_id", log.history_after(0)))))
     return LiveDay(
         feeds,
         schedule,
         _write_prints(mart.table(tables.PRINT_POSITION), positions, schedule),
-        all_spans=log.spans,
-        moved_spans=cache(lambda: materialize(log.spans(KeySet("lock_id", log.history_after(0))))),
+        open_terms=lambda: terms_since(log.opening_terms(), moved_spans(), schedule),
+        moved_spans=moved_spans,
         opening_shoppers=log.opening_shoppers,
         policy=policy_in_force(mart, schedule.day),
     )

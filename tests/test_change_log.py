@@ -5,14 +5,17 @@ from datetime import time
 import pytest
 
 from ratelock.functions.times import PrintSchedule
+from ratelock.jobs.desk_plans import post_plans
 from ratelock.jobs.reports import DeskReports
 from ratelock.mart import tables
+from ratelock.operators import overlay
 from ratelock.plans.defaults import PRINTS
+from ratelock.plans.sql import statements
 from ratelock.streaming import change_log
 from ratelock.streaming.change_log import ChangeLog
 from ratelock.streaming.prints import run_prints
-from tests.made_up import awkward_feeds, cell, change, lock, mark
-from tests.support import Stopped, assert_as_sql_gives, data_files, rows_in, stop_at
+from tests.made_up import awkward_feeds, cell, change, event, lock, mark
+from tests.support import Stopped, assert_as_sql_gives, assert_same_rows, data_files, duckdb_over, rows_in, stop_at
 
 
 def logged(log: ChangeLog, since: int = 0) -> list[tuple]:
@@ -116,3 +119,45 @@ def test_the_sheets_exposure_values_the_whole_book_only_when_its_opening_changes
     ]
     assert print_after(time(13, 30), lock_status_hist=moves) == (0, 3, 800_100)
     assert print_after(time(13, 45), lock_status_hist=opening[4:]) == (1, 4, 1_200_100)
+
+
+def test_a_later_overlay_values_only_the_moved_locks_and_only_at_the_new_prints(deliver, mart, monkeypatch):
+    def outcome(name: str, clock: str, event_type: str, status: str) -> list[dict]:
+        resolved = event(f"{name} resolves", name, f"2026-07-01 {clock}", event_type, status=status)
+        return [event(f"{name} locks", name, "2026-06-28 14:00:00", "lock"), resolved]
+
+    # A third of this balance rounds down, so rounding the total of such locks would give more.
+    alike = [lock(f"alike{n}", original_upb=100) for n in range(300)]
+    locks = [*alike, lock("alone", coupon_bucket="UMBS_15_5.0"), lock("unsized", original_upb=None)]
+    feeds = deliver(
+        rate_locks=[*locks, lock("joins")],
+        lock_status_hist=[change(row["lock_id"], "2026-06-30 10:00:00") for row in locks],
+        lock_events=outcome("x", "12:30:00", "fund", "funded") + outcome("y", "12:40:00", "fallout", "denied"),
+    )
+    post_plans(run_prints(feeds, mart, PRINTS, time(13), with_book=False), mart, time(13), min_outcomes=1)
+    assert mart.spark.table(f"{mart.name}_raw.opening_terms").count() == 3
+
+    valued, overlaid, book_spans, shifts = [], set(), change_log.book_spans, overlay._shifts
+
+    def counting_locks(locks, history, *more):
+        valued.append(history.select("lock_id").distinct().count())
+        return book_spans(locks, history, *more)
+
+    def noting_prints(terms, overlays, schedule):
+        overlaid.update(str(row.rate) for row in overlays.collect())
+        return shifts(terms, overlays, schedule)
+
+    monkeypatch.setattr(change_log, "book_spans", counting_locks)
+    monkeypatch.setattr(overlay, "_shifts", noting_prints)
+    moves = [
+        change("alike0", "2026-07-01 13:05:00", upb=200),
+        change("alone", "2026-07-01 14:05:00", "denied"),
+        change("joins", "2026-07-01 15:05:00"),
+    ]
+    deliver(lock_status_hist=moves, lock_events=outcome("z", "13:10:00", "fallout", "denied"))
+    post_plans(run_prints(feeds, mart, PRINTS, with_book=False), mart, min_outcomes=1)
+
+    assert (set(valued), overlaid) == ({3}, {"0.333333"})
+    expected = duckdb_over(feeds.folder).sql(statements()["overlay_coverage"]).filter("min_n = 1").to_arrow_table()
+    assert max(expected["n_overlaid"].to_pylist()) == 302
+    assert_same_rows(mart.read(tables.OVERLAY_POSITION).drop("print_date"), expected)
