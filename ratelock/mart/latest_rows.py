@@ -1,6 +1,6 @@
 """A table that changes by key, kept as two plain ones so that a change costs only its own rows.
 
-`<name>_compacted` has a row per key. `<name>_changes` has the rows and removals appended since, numbered by batch.
+`<name>_compacted` has each key's rows. `<name>_changes` has the rows and removals appended since, numbered by batch.
 The view `<name>` shows the latest of each key. Applying the changes twice gives the same rows, so compaction may stop
 between folding them in and clearing them.
 """
@@ -28,7 +28,7 @@ _LATEST = """
 SELECT {columns} FROM {{compacted}} LEFT ANTI JOIN {{changes}} USING ({key})
 UNION ALL
 SELECT {columns}
-FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY batch_no DESC) AS age FROM {{changes}})
+FROM (SELECT *, rank() OVER (PARTITION BY {key} ORDER BY batch_no DESC) AS age FROM {{changes}})
 WHERE age = 1 AND NOT is_removed
 """
 
@@ -39,10 +39,10 @@ def compacted_part(definition: Table) -> Table:
 
 
 class LatestRows:
-    """An open table with one row per value of its single key column."""
+    """An open table that changes by its first key column. Rows that share it, as a loan's versions do, change as one."""
 
     def __init__(self, mart: Mart, definition: Table) -> None:
-        (self._key,) = definition.key
+        self._key = definition.key[0]
         schema = StructType.fromDDL(definition.columns)
         columns = f"{schema.toNullable().toDDL()}, batch_no bigint not null, is_removed boolean not null"
         self.spark, self._columns = mart.spark, schema.names
@@ -85,7 +85,8 @@ class LatestRows:
         if replacing is not None:
             batch = batch.join(replacing.select(self._key).distinct(), self._key, "full").fillna({"is_removed": True})
         number = 1 + (self.changes.read().agg(F.max("batch_no")).first()[0] or 0)
-        self.changes.append(batch.withColumn("batch_no", F.lit(number)).hint("rebalance"))
+        # A key's rows share a file, so a batch that is stored only in part shows all of them or none.
+        self.changes.append(batch.withColumn("batch_no", F.lit(number)).repartition(self._key))
 
         n_changed, n_compacted = (stored_bytes(self.spark, table.path) for table in (self.changes, self.compacted))
         if n_changed > max(_MAX_CHANGE_SHARE * n_compacted, _MIN_COMPACTED_BYTES):
@@ -97,9 +98,12 @@ class LatestRows:
         """Make the rows the whole content, appending only those that differ."""
         if self.is_new():
             self.put(rows)
-            return
-        rows, stored = materialize(self.compacted.conform(rows)), self.read()
-        differing = KeySet(self._key, unmatched(rows, stored))
+        else:
+            self.put_differing(materialize(self.compacted.conform(rows)), self.read())
+
+    def put_differing(self, rows: DataFrame, stored: DataFrame) -> None:
+        """Put the rows in place of the `stored` ones of some keys, appending only for the keys in which they differ."""
+        differing = KeySet(self._key, unmatched(self.compacted.conform(rows), stored))
         if not differing.keys.isEmpty():
             self.put(differing.select(rows), replacing=differing.keys)
 

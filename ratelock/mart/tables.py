@@ -107,9 +107,10 @@ LOAN_VERSION = Table(
     f"""loan_id string not null, effective_from date not null, loan_key bigint not null, effective_to date,
     is_current boolean not null,
     {_all("string", "occupancy", "property_type", "note_structure", "property_state")}, {_CREDIT_FACTS},
-    {_CREDIT_BUCKETS}, bucket int not null""",
+    {_CREDIT_BUCKETS}""",
     key=("loan_id", "effective_from"),
-    partition="bucket",
+    lookups=("loan_id",),
+    by_changes=True,
 )
 FACILITY_VERSION = Table(
     "star",

@@ -60,15 +60,17 @@ def with_stored_key(rows: DataFrame, dimension: DataFrame, identity: Sequence[st
     return rows.withColumn("identity", F.struct(*identity)).join(keys, "identity", "left").drop("identity")
 
 
-def keep_or_assign_keys(rows: DataFrame, stored: DataFrame, identity: Sequence[str], key: str) -> DataFrame:
-    """Give each row its stored surrogate key, or a new one above all the stored keys.
+def keep_or_assign_keys(
+    rows: DataFrame, stored: DataFrame, identity: Sequence[str], key: str, last_used: int = 0
+) -> DataFrame:
+    """Give each row its stored surrogate key, or a new one above all the stored keys and `last_used`.
 
     New rows are numbered within hash lanes that interleave, so the keys are unique and repeatable
     without any task seeing more than a lane.
     """
     lane = F.pmod(F.xxhash64(*identity), F.lit(_KEY_LANES))
     place = F.row_number().over(Window.partitionBy(lane).orderBy(F.col(key).isNotNull(), *identity))
-    highest = or_zero(stored.agg(F.max(key)).scalar())
+    highest = F.greatest(stored.agg(F.max(key)).scalar(), F.lit(last_used))
     return (
         with_stored_key(rows, stored, identity, key)
         .withColumn("offset", (place.cast("long") - 1) * _KEY_LANES + lane + 1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratelock.jobs.events import load_event_fact
 from ratelock.jobs.gains import load_gains
-from ratelock.jobs.star import load_fundings, load_quotes, load_sales
+from ratelock.jobs.star import load_eligibility, load_fundings, load_loan_dimension, load_quotes, load_sales
 from ratelock.mart import tables
 from ratelock.mart.key_filters import KeyFilters
 from ratelock.mart.store import Table
@@ -15,7 +15,7 @@ from ratelock.plans.defaults import LAST_CLOSE
 from ratelock.session import side_by_side
 from ratelock.sources.literals import literal_table
 from tests.made_up import advice, draw, event, funding, lock, record
-from tests.support import assert_as_sql_gives, data_files, unreadable
+from tests.support import assert_as_sql_gives, data_files, rows_by, unreadable
 
 DAYS = [date(2026, 6, 1) + timedelta(days=n) for n in range(10)]
 
@@ -116,3 +116,36 @@ def test_a_new_quote_and_a_late_funding_open_only_the_files_of_their_loans(deliv
         load_quotes(feeds, mart)
     assert mart.read(tables.QUOTE).where("channel_key IS NOT NULL").count() == 11
     assert_as_sql_gives(mart.read(tables.QUOTE), "star_quote_load", feeds.folder)
+
+
+def test_a_late_lock_row_completes_its_records_and_opens_no_date_between_them(deliver, filtered_mart):
+    mart = filtered_mart
+    for n, day in enumerate(DAYS):
+        locked = {"rate_locks": [lock(f"L{n}")]} if n != 1 else {}
+        feeds = deliver(loan_eligibility=[record(f"loan-L{n}", f"{day} 10:00:00", lock_id=f"L{n}")], **locked)
+    load_eligibility(feeds, mart)
+    assert mart.read(tables.ELIGIBILITY).where("channel_key IS NULL").count() == 1
+
+    files = data_files(*map(feeds.path, ("rate_locks", "loan_eligibility")), mart.table(tables.ELIGIBILITY).path)
+    others = without(files, "L1", "L8")
+    assert (len(files), len(others)) == (29, 24)
+    corrected = record("loan-L8", f"{DAYS[8]} 11:00:00", lock_id="L8", occupancy="Primary")
+    deliver(rate_locks=[lock("L1", purpose="other")], loan_eligibility=[corrected])
+    with unreadable(others):
+        load_eligibility(feeds, mart)
+    assert_as_sql_gives(mart.read(tables.ELIGIBILITY), "star_eligibility_load", feeds.folder)
+    assert dict(mart.read(tables.UNKNOWN_CODE).select("code", "row_count").collect()) == {"Primary": 1, "other": 1}
+
+
+def test_new_records_append_only_the_versions_of_loans_that_they_change(deliver, filtered_mart):
+    def load(*records: dict) -> None:
+        load_loan_dimension(deliver(loan_eligibility=list(records)), filtered_mart)
+
+    table = filtered_mart.table(tables.LOAN_VERSION)
+    load(*[record(f"old{n}", f"{DAYS[0]} 10:00:00") for n in range(2_000)])
+    with unreadable(data_files(table.compacted.path, deliver().path("loan_eligibility"))):
+        load(*[record(loan, f"{DAYS[1]} 10:00:00") for loan in "ab"])
+        load(record("a", f"{DAYS[2]} 10:00:00", fico=700), record("b", f"{DAYS[2]} 10:00:00", "fund"))
+    assert table.changes.read().where("batch_no = 2").select("loan_id").collect() == [("a",), ("a",)]
+    assert len(rows_by(table.read(), "loan_key")) == 2_003
+    assert_as_sql_gives(table.read(), "loan_versions", deliver().folder)

@@ -71,6 +71,11 @@ def test_a_later_load_closes_versions_and_keeps_their_keys(deliver, mart):
     assert all(second[loan, 1].loan_key == first[loan, 1].loan_key for loan in "ab")
     assert second["a", 5].loan_key > max(row.loan_key for row in first.values())
 
+    # A correction removes the version with the highest key, which no later version may then take.
+    assert set(load(record("a", "2026-06-05 11:00:00"))) == {("a", 1), ("b", 1)}
+    mart.table(tables.LOAN_VERSION).compact()
+    assert load(record("a", "2026-06-05 12:00:00", fico=2))["a", 5].loan_key > second["a", 5].loan_key
+
 
 def test_a_traded_forward_keeps_its_key(deliver, mart):
     def load(*trades: dict) -> dict:
