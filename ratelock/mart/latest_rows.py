@@ -39,7 +39,7 @@ def compacted_part(definition: Table) -> Table:
 
 
 class LatestRows:
-    """An open table that changes by its first key column. Rows that share it, as a loan's versions do, change as one."""
+    """An open table that changes by its first key column. Rows that share it, like a loan's versions, change as one."""
 
     def __init__(self, mart: Mart, definition: Table) -> None:
         self._key = definition.key[0]
