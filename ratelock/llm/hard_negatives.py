@@ -4,6 +4,9 @@ The search is exact. Anchors are dealt into groups and candidates into shards, b
 whatever the labels. A tile is one group with one shard, and one task scores it by packed products and keeps only its
 best few rows, which are then merged per anchor. A first pass finds the positives among rows of the anchor's own label.
 Their scores set the bands in which the second pass looks for negatives.
+
+Every group needs its own copy of the candidates. So the groups go in waves, and a wave's copies are freed once its few
+results are stored: the disk in use follows the candidates alone, however many anchors there are.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -79,8 +83,10 @@ def _result_rows(heading: list[int], ids: np.ndarray, scores: np.ndarray) -> np.
     return rows
 
 
-def _top(rows: DataFrame, key: list[str], kind: str, k: int) -> DataFrame:
-    best_first = Window.partitionBy(*key).orderBy(F.desc(f"{kind}_score"), f"{kind}_id")
+def _top(rows: DataFrame, k: int) -> DataFrame:
+    """Of rows that end in an id and a score, the best `k` that share all other columns, with their `rank`."""
+    *key, found_id, score = rows.columns
+    best_first = Window.partitionBy(*key).orderBy(F.desc(score), found_id)
     return rows.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
 
 
@@ -92,7 +98,8 @@ class NegativeMiner:
     An anchor's positives are the `n_positives` best other rows of its label. For each of them, its negatives are the
     `n_negatives` best rows of other labels that score from `band[0]` to `band[1]` times as much, both included. The
     upper bound keeps out rows that are more likely mislabelled than hard. A tile has about `tile_anchors` by
-    `tile_candidates` rows at most, which bounds a task's memory and never changes the result.
+    `tile_candidates` rows at most, which bounds a task's memory. A wave has `wave_groups` groups of anchors, which
+    bounds the copies of the candidates on disk. Neither changes the result.
 
     Equal scores go by the smaller id. A row takes no part if its id, label or vector is null, or a component is null or
     not finite. Of rows that share an id, the least by label and vector takes part, so repeated rows count once. Shorter
@@ -109,10 +116,11 @@ class NegativeMiner:
     vector_col: str = "embedding"
     tile_anchors: int = 8192
     tile_candidates: int = 65_536
+    wave_groups: int = 2
 
     def __post_init__(self) -> None:
-        if min(self.n_positives, self.n_negatives, self.tile_anchors, self.tile_candidates) < 1:
-            raise ValueError("Numbers of positives and negatives, and the sides of a tile, must be at least 1")
+        if min(self.n_positives, self.n_negatives, self.tile_anchors, self.tile_candidates, self.wave_groups) < 1:
+            raise ValueError("Numbers of positives and negatives, and the sizes of tiles and waves, must be at least 1")
         if self.band[0] > self.band[1]:
             raise ValueError(f"The band {self.band} ends before it starts")
 
@@ -131,14 +139,13 @@ class NegativeMiner:
         rows = materialize(earliest(usable, ["id"], ["label", "vector"]))
         anchors, candidates = rows.where("is_anchor").drop("is_anchor"), rows.drop("is_anchor")
 
-        found = self._in_tiles(anchors, candidates, self._positives, _POSITIVE)
         positives = (
-            _top(found, ["anchor_id"], "positive", self.n_positives)
+            self._in_tiles(anchors, candidates, self._positives, _POSITIVE, self.n_positives)
             .groupBy(F.col("anchor_id").alias("id"))
             .agg(F.collect_list(F.array("positive_id", "positive_score")).alias("positives"))
         )
-        negatives = self._in_tiles(materialize(anchors.join(positives, "id")), candidates, self._negatives, _NEGATIVE)
-        return _top(negatives, ["anchor_id", "positive_id"], "negative", self.n_negatives).select(
+        anchors = materialize(anchors.join(positives, "id"))
+        return self._in_tiles(anchors, candidates, self._negatives, _NEGATIVE, self.n_negatives).select(
             "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"
         )
 
@@ -148,16 +155,19 @@ class NegativeMiner:
         candidates: DataFrame,
         search: Callable[[pa.Table, pa.Table], Iterator[np.ndarray]],
         columns: tuple[str, ...],
+        k: int,
     ) -> DataFrame:
+        """The `_top` rows of what a search finds in all tiles."""
         n_candidates, width = candidates.count(), shuffle_width(candidates)
         n_groups = max(-(-anchors.count() // self.tile_anchors), 1)
-        for_all_tasks = min(width // n_groups, n_candidates // _MIN_SHARD_ROWS)
+        for_all_tasks = min(width // min(n_groups, self.wave_groups), n_candidates // _MIN_SHARD_ROWS)
         n_shards = max(-(-n_candidates // self.tile_candidates), for_all_tasks, 1)
+        grouped = anchors.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(n_groups)).cast("int"))
+        sharded = candidates.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(n_shards)).cast("int"))
 
-        def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
+        def copied_to(rows: DataFrame, other: str, numbers: range):
             return (
-                rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+                rows.withColumn(other, F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1]))))
                 .withColumn("tile", F.col("group").cast("long") * n_shards + F.col("shard"))
                 .withColumn("task", (F.col("tile") % width).cast("int"))
                 .repartitionById(width, "task")
@@ -169,10 +179,13 @@ class NegativeMiner:
             rows = np.concatenate([np.empty((0, len(columns)), np.int64), *found])
             return pa.table(dict(zip(columns, np.ascontiguousarray(rows.T))))
 
-        tiles = dealt(anchors, "group", n_groups, "shard", n_shards).cogroup(
-            dealt(candidates, "shard", n_shards, "group", n_groups)
-        )
-        return tiles.applyInArrow(search_tile, ", ".join(f"{name} long" for name in columns))
+        def best_of(wave: range) -> DataFrame:
+            own = grouped.where(F.col("group").between(wave[0], wave[-1]))
+            tiles = copied_to(own, "shard", range(n_shards)).cogroup(copied_to(sharded, "group", wave))
+            return _top(tiles.applyInArrow(search_tile, ", ".join(f"{name} long" for name in columns)), k)
+
+        *earlier, last = (range(n_groups)[first:][: self.wave_groups] for first in range(0, n_groups, self.wave_groups))
+        return reduce(DataFrame.union, [materialize(best_of(wave)) for wave in earlier], best_of(last))
 
     def _positives(self, anchor_table: pa.Table, candidate_table: pa.Table) -> Iterator[np.ndarray]:
         sides = _sides(anchor_table, candidate_table)

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from ratelock.llm.hard_negatives import NegativeMiner
@@ -57,6 +58,20 @@ def test_triples_equal_a_search_of_every_pair_under_many_ties(spark, tile):
     assert "CartesianProduct" not in physical_plan(found) and "NestedLoop" not in physical_plan(found)
 
 
+def test_anchors_go_in_waves_that_each_copy_the_candidates_only_for_their_own_groups(spark, monkeypatch):
+    dice, n_shuffled, cogroup = np.random.default_rng(2), [], GroupedData.cogroup
+    rows = list(zip(range(100), dice.normal(size=(100, 4)).tolist(), dice.integers(3, size=100).tolist()))
+
+    def counting(anchors: GroupedData, candidates: GroupedData):
+        n_shuffled.append(sum(tile["count"] for tile in candidates.count().collect()))
+        return cogroup(anchors, candidates)
+
+    monkeypatch.setattr(GroupedData, "cogroup", counting)
+    found = NegativeMiner(tile_anchors=4, wave_groups=2).mine(embeddings(spark, rows), F.col("vec_id") % 5 == 0)
+    assert in_any_order(found) == in_any_order(by_every_pair(rows, 5)) != []
+    assert n_shuffled == [200, 200, 100] * 2
+
+
 def test_both_ends_of_the_band_count(spark):
     rows = [(0, [1.0], 0), (1, [10.0], 0)] + [(n, [float(n)], 1) for n in (2, 3, 9, 10)]
     found = NegativeMiner(scale=1).mine(embeddings(spark, rows), F.col("vec_id") == 0)
@@ -78,7 +93,7 @@ def test_no_rows_or_no_anchors_give_no_rows(spark):
 
 
 def test_impossible_settings_are_refused():
-    for settings_given in ({"n_positives": 0}, {"tile_candidates": 0}, {"band": (0.9, 0.3)}):
+    for settings_given in ({"n_positives": 0}, {"tile_candidates": 0}, {"wave_groups": 0}, {"band": (0.9, 0.3)}):
         with pytest.raises(ValueError):
             NegativeMiner(**settings_given)
 
