@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from ratelock.llm.batches import prepare_workers
 from ratelock.llm.documents import text_or_empty, unused_name
-from ratelock.llm.url_trie import UrlTrie
+from ratelock.llm.url_trie import NormalPathTrie, UrlTrie
 from ratelock.sources.files import materialize
 from ratelock.sources.literals import literal_table
 
@@ -27,6 +27,10 @@ ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _USER_PORT_AND_FINAL_DOT = r"(?s)^.*@|\.?(?::[0-9]*)?\z"
 
+# How published lists dress a rule: a hosts file's address before its names, a scheme, a wildcard, or ||host^.
+_SINKHOLE_ADDRESS = r"^(?:0\.0\.0\.0|127\.0\.0\.1|::1?)\s+"
+_RULE_DRESSING = r"^(?:\|\||[A-Za-z][A-Za-z0-9+.-]*://)?(?:\*?\.(?=[^/]))?|\^$"
+
 _MATCH = "length int, blocks boolean, rule string"
 
 # About what a Python worker needs for each label or segment of an entry, beside its characters.
@@ -61,15 +65,25 @@ class UrlFilter:
     ids and repeated rows pass through, no rows give no rows, and other columns never clash. Null and blank rules are
     ignored, repeated ones count once, and any other verdict is refused.
 
+    With `normal_paths`, paths are matched in their normal form, so that neither `/%61dmin` nor `/x/../admin` gets round
+    a block of `/admin`, and an empty path counts as `/`. The path is still reported as written.
+
     One trie takes about `max_trie_bytes` of a worker's memory at most. That limit never changes a verdict.
     """
 
     def __init__(
-        self, entries: DataFrame, *, default: str = ALLOW, bare_hosts: bool = True, max_trie_bytes: int = 128 * 2**20
+        self,
+        entries: DataFrame,
+        *,
+        default: str = ALLOW,
+        bare_hosts: bool = True,
+        normal_paths: bool = False,
+        max_trie_bytes: int = 128 * 2**20,
     ) -> None:
         if default not in (ALLOW, BLOCK):
             raise ValueError(f"The default verdict must be {ALLOW} or {BLOCK}, not {default!r}")
         self._spark, self._default, self._bare_hosts = entries.sparkSession, default, bare_hosts
+        self._trie_of = NormalPathTrie if normal_paths else UrlTrie
         prepare_workers(self._spark)
         rule, verdict = F.regexp_replace("rule", r"^\s+|\s+$", ""), F.col("verdict")
         self._entries = entries.where(rule != "").select(
@@ -91,11 +105,18 @@ class UrlFilter:
 
     @classmethod
     def from_files(cls, spark: SparkSession, *, block: str, allow: str | None = None, **options) -> UrlFilter:
-        """From text files, or folders of them, with a rule per line. A `#` starts a comment."""
+        """From text files, or folders of them, with a rule per line. A `#` starts a comment.
+
+        A rule may also be written `https://host/path`, `*.host`, `.host` or `||host^`, and a line of a hosts file, such
+        as `0.0.0.0 host other-host`, is a rule for each of its names.
+        """
 
         def listed(path: str, verdict: str) -> DataFrame:
-            rule = F.substring_index("value", "#", 1)
-            return spark.read.text(path).select(rule.alias("rule"), F.lit(verdict).alias("verdict"))
+            line = F.regexp_replace(F.substring_index("value", "#", 1), r"^\s+|\s+$", "")
+            names = F.split(F.regexp_replace(line, _SINKHOLE_ADDRESS, ""), r"\s+")
+            each = F.explode(F.when(line.rlike(_SINKHOLE_ADDRESS), names).otherwise(F.array(line))).alias("written")
+            rule = F.regexp_replace("written", _RULE_DRESSING, "").alias("rule")
+            return spark.read.text(path).select(each).select(rule, F.lit(verdict).alias("verdict"))
 
         blocked = listed(block, BLOCK)
         return cls(blocked.union(listed(allow, ALLOW)) if allow else blocked, **options)
@@ -126,7 +147,7 @@ class UrlFilter:
 
     def _trie(self, number: int) -> Broadcast:
         own = self._entries.where(F.pmod(F.xxhash64("host", "path"), F.lit(self.n_tries)) == number)
-        return self._spark.sparkContext.broadcast(UrlTrie(zip(*own.distinct().toArrow().to_pydict().values())))
+        return self._spark.sparkContext.broadcast(self._trie_of(zip(*own.distinct().toArrow().to_pydict().values())))
 
     def _matched(self, rows: DataFrame) -> DataFrame:
         """Add the `match` of each row's `host` and `path`. Rows are stored between tries, so one is held at a time."""

@@ -2,11 +2,34 @@
 
 from __future__ import annotations
 
+import re
+import string
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
+from urllib.parse import quote, unquote_to_bytes
 
 _ROOT = 0
 
+_ESCAPE = re.compile("%[0-9A-Fa-f]{2}")
+
+
+def _with_normal_escapes(path: str) -> str:
+    """The path with unreserved characters plain, spaces and non-ASCII escaped, and all escapes in upper case."""
+    return _ESCAPE.sub(lambda found: quote(unquote_to_bytes(found[0]), safe=""), quote(path, safe=string.punctuation))
+
+
+def normal_path(path: str) -> str:
+    """The one spelling of all that RFC 3986 (6.2) holds equal: normal escapes, no `.` or `..` segment, never empty."""
+    segments, kept = _with_normal_escapes(path).split("/")[1:], []
+    for number, segment in enumerate(segments, start=1):
+        if segment == "..":
+            del kept[-1:]
+        if segment not in (".", ".."):
+            kept.append(segment)
+        elif number == len(segments):
+            kept.append("")
+    return "/" + "/".join(kept)
+
 
 class Entry(NamedTuple):
     """An entry, with its fields in the order of precedence: the longer wins, and of two equally long the block."""
@@ -63,3 +86,14 @@ class UrlTrie:
                 if (node := self._by_segment.get((node, segment))) is None:
                     break
         return best
+
+
+class NormalPathTrie(UrlTrie):
+    """A trie in which all spellings of a path fit alike. An entry keeps its dots, since `/.` is a prefix of `/.git`."""
+
+    def __init__(self, entries: Iterable[tuple[str, str, bool]]) -> None:
+        super().__init__((host, _with_normal_escapes(path), blocks) for host, path, blocks in entries)
+
+    def longest_match(self, host: str, path: str) -> Entry | None:
+        """The entry that takes precedence among all that fit the path's normal form."""
+        return super().longest_match(host, normal_path(path))

@@ -1,11 +1,13 @@
 """All hosts, paths and user names here are made up for the tests."""
 
+from urllib.parse import urljoin
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ratelock.llm.url_filter import ALLOW, BLOCK, UrlFilter
-from ratelock.llm.url_trie import UrlTrie
+from ratelock.llm.url_trie import UrlTrie, normal_path
 from tests.llm.made_up import in_any_order, pages
 from tests.support import physical_plan
 
@@ -73,6 +75,35 @@ def test_the_longest_rule_decides_however_many_tries_hold_the_list(spark, max_tr
     assert n_tries > 1 or "Exchange" not in physical_plan(kept) + physical_plan(lists.judge(rows))
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from(["a", "b.c", ".", "..", "..."]), min_size=1, max_size=6))
+def test_dot_segments_resolve_as_in_the_standard_library_however_they_are_escaped(segments):
+    path = "/" + "/".join(segments)
+    assert "http://a.test" + normal_path(path) == urljoin("http://a.test/", path)
+    assert normal_path(path.replace(".", "%2e").replace("a", "%61")) == normal_path(path)
+
+
+def test_no_spelling_of_a_path_gets_round_a_rule(spark):
+    rules = [(BLOCK, "a.test/admin"), (BLOCK, "a.test/café/"), (BLOCK, "a.test/%7eold"), (BLOCK, "a.test/.")]
+    lists = UrlFilter.of(spark, [*rules, (ALLOW, "a.test/admin/help/"), (BLOCK, "b.test/")], normal_paths=True)
+    blocked = ["/%61dmin", "/x/../admin", "/admin/help/%2E%2e/users", "/caf%c3%a9/menu", "/café/", "/~old", "/.git"]
+    allowed = ["", "/admin/../news", "/%2561dmin", "/x%2F..%2Fadmin", "/100%", "/./news", "/admin/help/a"]
+    urls = {f"http://a.test{path}": path in blocked for path in blocked + allowed}
+    urls |= {"http://b.test": True, None: False}
+    found = sorted(lists.judge(pages(spark, [(n, url, None) for n, url in enumerate(urls)])).collect())
+    assert dict(zip(urls, [row.verdict == BLOCK for row in found])) == urls
+    assert found[0].path == "/%61dmin"
+
+
+def test_lists_are_read_in_the_forms_in_which_they_are_published(spark, tmp_path):
+    lines = ["0.0.0.0 a.test\tb.test # two names", " 127.0.0.1  c.test", "*.d.test", ".e.test", "||f.test^"]
+    (tmp_path / "block.txt").write_text("\n".join([*lines, "https://g.test/my page", "https://", "./", "*."]))
+    urls = [f"http://www.{name}.test/my page" for name in "abcdefgh"] + ["http://g.test/", "http://other.page/"]
+    rows = pages(spark, [(n, url, None) for n, url in enumerate(urls)])
+    kept = UrlFilter.from_files(spark, block=str(tmp_path / "block.txt")).drop_blocked(rows)
+    assert sorted(row.url for row in kept.collect()) == sorted(urls[-3:])
+
+
 def test_hosts_as_written_keep_their_port(spark):
     found = UrlFilter.of(spark, RULES, bare_hosts=False).judge(pages(spark, [(1, "http://Shop.test:80/", None)]))
     assert found.collect() == [(1, "shop.test:80", "/", None, ALLOW)]
