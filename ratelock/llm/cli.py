@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelock.llm.bpe import Tokenizer
-from ratelock.llm.clustering import cluster_vectors
+from ratelock.llm.clustering import cluster_vectors, saved_centroids
 from ratelock.llm.exact_dedup import drop_exact_duplicates
 from ratelock.llm.hard_negatives import NegativeMiner
 from ratelock.llm.html_extraction import extract_main_text
@@ -48,12 +48,14 @@ _OPTIONS = {
     "--clusters": {"type": int, "required": True, "help": "number of centroids"},
     "--dims": {"type": int, "required": True, "help": "components of a vector; others are left out"},
     "--iterations": {"type": int, "default": 5, "help": "times that the centroids move"},
+    "--start": {"help": "an earlier output whose centroids to start from; with no iterations they only assign"},
     "--anchors": {"default": "true", "help": "SQL condition on the rows to mine for; by default all"},
     "--positives": {"type": int, "default": 5, "help": "positives per anchor"},
     "--negatives": {"type": int, "default": 10, "help": "negatives per positive"},
     "--band": {"type": float, "nargs": 2, "default": (0.3, 0.9), "help": "a negative's share of its positive's score"},
     "--block": {"required": True, "help": "text file or folder with a blocked host or host/path per line"},
     "--allow": {"help": "the same for exceptions; the longest entry that fits decides"},
+    "--normal-paths": {"action": "store_true", "help": "resolve escapes and dot segments before matching a path"},
     "--default": {"choices": (ALLOW, BLOCK), "default": ALLOW, "help": "the verdict where no entry fits"},
 }
 
@@ -107,11 +109,11 @@ def _unarchive(args: Arguments) -> None:
     args.save(pages.select("page_id", "url", F.col("payload").cast("string").alias("html")))
 
 
-@_command("filter-urls", "--block", "--allow", "--default")
+@_command("filter-urls", "--block", "--allow", "--default", "--normal-paths")
 def _filter_urls(args: Arguments) -> None:
     """Keep the pages whose URL the lists allow."""
-    lists = UrlFilter.from_files(args.spark, block=args.block, allow=args.allow, default=args.default)
-    args.save(lists.drop_blocked(args.rows))
+    options = {"default": args.default, "normal_paths": args.normal_paths}
+    args.save(UrlFilter.from_files(args.spark, block=args.block, allow=args.allow, **options).drop_blocked(args.rows))
 
 
 @_command("extract-text")
@@ -192,12 +194,12 @@ def _search(args: Arguments) -> None:
     args.save(index.search(args.spark.read.parquet(args.queries), k=args.k))
 
 
-@_command("cluster", "--clusters", "--dims", "--iterations")
+@_command("cluster", "--clusters", "--dims", "--iterations", "--start")
 def _cluster(args: Arguments) -> None:
     """Cluster vectors, into the tables members and clusters."""
-    found = cluster_vectors(args.rows, n_clusters=args.clusters, n_dims=args.dims, iterations=args.iterations)
-    found.members.write.parquet(f"{args.output}/members")
-    found.clusters().write.parquet(f"{args.output}/clusters")
+    start = saved_centroids(args.spark, args.start) if args.start else None
+    sizes = {"n_clusters": args.clusters, "n_dims": args.dims, "iterations": args.iterations}
+    cluster_vectors(args.rows, start=start, **sizes).save(args.output)
 
 
 @_command("mine-negatives", "--anchors", "--positives", "--negatives", "--band")

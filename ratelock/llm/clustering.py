@@ -11,11 +11,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelock.llm.batches import Batches, map_partitions
-from ratelock.llm.integer_vectors import as_vectors, quantised, squared_lengths
+from ratelock.llm.integer_vectors import as_matrix, as_vectors, quantised, squared_lengths
 from ratelock.llm.zone_maps import blocks_in, hilbert_blocks
 from ratelock.sources.files import materialize
 from ratelock.sources.literals import literal_table
@@ -102,6 +102,19 @@ class Clustering:
         totals = (F.count("*").alias("n_vectors"), F.sum("distance").alias("cluster_inertia"))
         return listed.join(self.members.groupBy("cluster").agg(*totals), "cluster", "left").fillna(0)
 
+    def save(self, folder: str) -> None:
+        """Write the tables `members` and `clusters` into a folder that has neither."""
+        self.members.write.parquet(f"{folder}/members")
+        self.clusters().write.parquet(f"{folder}/clusters")
+
+
+def saved_centroids(spark: SparkSession, folder: str) -> np.ndarray:
+    """The centroids of a saved clustering, a row each in the order of their numbers."""
+    clusters = spark.read.parquet(f"{folder}/clusters")
+    if (clusters.agg(F.sum(F.size("centroid"))).first()[0] or 0) > MAX_CENTROID_COMPONENTS:
+        raise ValueError(f"The centroids in {folder} have over {MAX_CENTROID_COMPONENTS} components")
+    return as_matrix(clusters.orderBy("cluster").select("centroid").toArrow()["centroid"].combine_chunks())
+
 
 def cluster_vectors(
     vectors: DataFrame,
@@ -111,6 +124,7 @@ def cluster_vectors(
     iterations: int = 5,
     scale: int = 256,
     seed: int = 0,
+    start: np.ndarray | None = None,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     block_rows: int = 256,
@@ -122,6 +136,9 @@ def cluster_vectors(
     The vectors are then assigned once more. All arithmetic is exact, so neither `block_rows` nor the partitioning
     changes the result.
 
+    `start` gives the centroids of an earlier clustering at the same scale in place of drawn ones. A run then goes on
+    exactly where that one ended, and with no iterations it only puts new vectors into the clusters that exist.
+
     Of equally near centroids the one with the smaller number wins. A vector takes no part if it is null, has a null
     or non-finite component, or has not `n_dims` components. Repeated rows each count and each come back, as do rows
     with a null id, which draw the hash of `<seed>` alone; equal draws go by the vector. With fewer vectors than
@@ -129,10 +146,12 @@ def cluster_vectors(
     """
     if min(n_clusters, n_dims, block_rows) < 1 or n_clusters * n_dims > MAX_CENTROID_COMPONENTS:
         raise ValueError(f"Sizes must be positive, and clusters times dimensions at most {MAX_CENTROID_COMPONENTS}")
+    if start is not None and (start.shape != (n_clusters, n_dims) or start.dtype != np.int64):
+        raise ValueError(f"The start must be {n_clusters} centroids of {n_dims} 64-bit integers each")
     named = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     rows = materialize(quantised(named, scale, n_dims))
     blocks = materialize(hilbert_blocks(rows, block_rows))
-    centroids = _seeds(rows, n_clusters, seed, n_dims)
+    centroids = _seeds(rows, n_clusters, seed, n_dims) if start is None else start
     for _ in range(iterations):
         centroids, before = _moved(blocks, centroids), centroids
         if np.array_equal(centroids, before):

@@ -99,6 +99,43 @@ FROM keyed JOIN verdicts USING (line_key)
 GROUP BY doc_id
 """
 
+CENTROID_CLUSTERS_SQL = """
+WITH RECURSIVE vectors AS MATERIALIZED (
+    SELECT vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), components AS MATERIALIZED (
+    SELECT vec_id, unnest(range(64)) AS axis, unnest(vector) AS x FROM vectors
+), seeds AS (
+    SELECT (row_number() OVER (ORDER BY sha256('2:' || vec_id)) - 1)::INT AS cluster, vector
+    FROM vectors QUALIFY cluster < 40
+), centroids(step, cluster, axis, c) AS (
+    SELECT 0, cluster, unnest(range(64)), unnest(vector) FROM seeds
+    UNION ALL
+    SELECT step + 1, cluster, axis, coalesce(mean, c)
+    FROM centroids LEFT JOIN (
+        SELECT cluster, axis, floor(sum(x) / count(*))::BIGINT AS mean
+        FROM components JOIN (
+            SELECT vec_id, cluster FROM components JOIN centroids USING (axis) GROUP BY vec_id, cluster
+            QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY sum((x - c) * (x - c)), cluster) = 1
+        ) USING (vec_id)
+        GROUP BY cluster, axis
+    ) USING (cluster, axis)
+    WHERE step < 5
+), final AS MATERIALIZED (
+    FROM centroids WHERE step = 5
+), members AS (
+    SELECT vec_id, cluster, sum((x - c) * (x - c))::BIGINT AS distance
+    FROM components JOIN final USING (axis) GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+), digests AS (
+    SELECT cluster, sha256(string_agg(c::VARCHAR, ',' ORDER BY axis)) AS centroid_sha256 FROM final GROUP BY cluster
+)
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM members JOIN digests USING (cluster)
+"""
+
 URL_VERDICTS_SQL = r"""
 WITH rules(verdict, domain, prefix) AS (
     VALUES ('allow', 'com', '/'), ('block', 'example.com', '/en/'), ('allow', 'www.example.com', '/en/'),

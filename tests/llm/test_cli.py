@@ -89,6 +89,9 @@ def test_vectors_are_clustered_and_mined(stored):
     main(["cluster", vectors, output := f"{vectors}-clusters", "--clusters=1", "--dims=1"])
     assert pq.read_table(f"{output}/clusters")["centroid"].to_pylist() == [[234]]
     assert pq.read_table(f"{output}/members").num_rows == 3
+    new = stored(vec_id=[4], embedding=[[1.0]])
+    main(["cluster", new, f"{new}-assigned", "--clusters=1", "--dims=1", "--iterations=0", f"--start={output}"])
+    assert pq.read_table(f"{new}-assigned/members").to_pylist() == [{"vec_id": 4, "cluster": 0, "distance": 22**2}]
     (triple,) = run("mine-negatives", vectors, "--anchors=vec_id = 1")
     assert (triple["anchor_id"], triple["positive_id"], triple["negative_id"]) == (1, 2, 3)
 

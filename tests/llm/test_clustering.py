@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ratelock.llm.clustering import cluster_vectors
+from ratelock.llm.clustering import cluster_vectors, saved_centroids
 from ratelock.llm.integer_vectors import quantised
 from ratelock.llm.queries import centroid_clustering, table
 from ratelock.llm.zone_maps import Block, blocks_in, hilbert_blocks, hilbert_keys
@@ -69,6 +69,21 @@ def test_clusters_equal_plain_k_means(spark, n_dims, block_rows):
     assert in_any_order(found.members) == in_any_order(members)
 
 
+def test_saved_centroids_go_on_where_they_ended_and_take_in_new_vectors(spark, tmp_path):
+    rows, sizes = blobs(300, 2), {"n_clusters": 9, "n_dims": 2}
+    cluster_vectors(embeddings(spark, rows), iterations=1, **sizes).save(str(tmp_path))
+    start = saved_centroids(spark, str(tmp_path))
+    continued = cluster_vectors(embeddings(spark, rows), iterations=4, start=start, **sizes)
+    centroids, members = plain_k_means(rows, 9, 2)
+    assert start.tolist() != continued.centroids.tolist() == centroids
+
+    few = cluster_vectors(embeddings(spark, rows[:3]), iterations=0, start=continued.centroids, **sizes)
+    assert (few.centroids.tolist(), in_any_order(few.members)) == (centroids, in_any_order(members[:3]))
+    for unfit in (start[:5], start / 256):
+        with pytest.raises(ValueError, match="9 centroids of 2"):
+            cluster_vectors(embeddings(spark, rows), start=unfit, **sizes)
+
+
 def test_boxes_of_clustered_vectors_rule_out_most_centroids(spark):
     rows = blobs(6_000, 64)
     vectors = quantised(embeddings(spark, rows).selectExpr("vec_id AS id", "embedding AS vector"), 256)

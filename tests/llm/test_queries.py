@@ -19,14 +19,15 @@ from tests.support import Stopped, assert_same_rows
         (queries.exact_dedup, queries.EXACT_DUPLICATES_SQL),
         (queries.substring_dedup, queries.REPEATED_SPANS_SQL),
         (queries.line_dedup, queries.REPEATED_LINES_SQL),
+        (queries.centroid_clustering, queries.CENTROID_CLUSTERS_SQL),
         (queries.url_filter, queries.URL_VERDICTS_SQL),
     ],
-    ids=["exact", "substring", "line", "url"],
+    ids=["exact", "substring", "line", "clusters", "url"],
 )
 def test_query_matches_sql(spark, sample_data, query, sql):
     folder = sample_data / "sf0.01"
     with duckdb.connect() as db:
-        for name in ("documents", "pages"):
+        for name in ("documents", "embeddings", "pages"):
             db.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         assert_same_rows(query(spark, str(folder)), db.sql(sql).to_arrow_table())
 
