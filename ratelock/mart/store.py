@@ -288,18 +288,20 @@ class StoredTable:
         if not missing.isEmpty():
             self._write(missing, overwrite=False)
 
-    def upsert(self, rows: DataFrame, newest: Sequence[str] = ()) -> None:
+    def upsert(self, rows: DataFrame, newest: Sequence[str] = (), rivals: DataFrame | None = None) -> None:
         """Add rows, one per key, in place of the stored ones; by `newest`, only if they sort later.
 
         Rows that equal their stored ones are skipped, so reloading a whole feed rewrites only the
-        dates on which something changed.
+        dates on which something changed. A caller that has read the stored rows of all these keys
+        gives them as `rivals`, and the table is then not searched again.
         """
         if self.is_new():
             self.append(rows)
             return
-        rows = materialize(self.conform(rows))
-        stored, _ = self._narrowed(self.read(), rows, rows.select(*self.key))
-        rivals = matching(stored, rows, self.key, "left_semi")
+        rows, stored = materialize(self.conform(rows)), self.read()
+        if rivals is None:
+            stored, _ = self._narrowed(stored, rows, rows.select(*self.key))
+            rivals = matching(stored, rows, self.key, "left_semi")
         winners = latest(rows.unionByName(rivals), self.key, newest) if newest else rows
         changed = materialize(matching(winners, rivals, rows.columns, "left_anti"))
         if not changed.isEmpty():
