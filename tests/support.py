@@ -7,6 +7,7 @@ import io
 import itertools
 import math
 import os
+import re
 from pathlib import Path
 from urllib.parse import unquote, urlsplit
 
@@ -112,6 +113,12 @@ def written_plans():
         yield plans
 
 
+def shuffles_of(plans: list[str], *columns: str) -> list[str]:
+    """The partitioning of each shuffle in some plans whose rows have all of the columns."""
+    found = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)", "\n".join(plans), re.MULTILINE)
+    return [keys for carried, keys in found if set(columns) <= set(re.findall(r"(\w+)#", carried))]
+
+
 def data_files(*folders: str) -> set[Path]:
     """The Parquet files below some local folders."""
     roots = [Path(unquote(urlsplit(folder).path)) for folder in folders]

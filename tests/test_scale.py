@@ -5,16 +5,19 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from ratelock.functions.times import DateRange
 from ratelock.operators import timeline
 from ratelock.operators.alerts import changes_by_print
 from ratelock.operators.events import concessions, event_changes, lock_chains, with_concession_counts
 from ratelock.operators.intraday import events_of_day
 from ratelock.operators.outcomes import resolved_locks
 from ratelock.operators.skew import OrderedScan, broadcast_if_small, hot_keys, salted_join
-from ratelock.plans import attribution, book, position
+from ratelock.plans import attribution, book, position, star
 from ratelock.plans.defaults import PRINTS
-from tests.made_up import event, mark
-from tests.support import assert_same_rows, before_writes, physical_plan, written_plans
+from tests.made_up import draw, event, lock, mark
+from tests.support import assert_same_rows, before_writes, physical_plan, shuffles_of, written_plans
+
+LAST_DAYS = DateRange.ending(date(2026, 6, 30), 2)
 
 
 def skewed_rows(spark):
@@ -116,3 +119,14 @@ def test_the_lock_bridge_reads_the_history_once(spark, awkward_folder):
     with written_plans() as plans:
         plans.append(physical_plan(attribution.pnl_lock_bridge(spark, awkward_folder)))
     assert "".join(plans).count("lock_status_hist.parquet") == 1
+
+
+def test_the_credit_snapshot_shuffles_its_daily_rows_once_and_before_valuing_them(spark, deliver):
+    locks = [lock(name, loan_id="shared", status="funded") for name in "ab"] + [lock("open", loan_id="shared")]
+    bridge = draw("2", "shared", "2026-06-29", repay_date="2026-06-30", facility_code="XY")
+    feeds = deliver(rate_locks=locks, warehouse_draws=[draw("1", "shared", "2026-06-28"), bridge])
+    with written_plans() as plans:
+        stored = star.snapshot_credit_load(spark, feeds.folder, days=LAST_DAYS)
+    lines = [row.facility_key for row in stored.orderBy("lock_id", "as_of_date").collect()]
+    assert lines == [1, 2, 1, 1, 2, 1, None, None, None]
+    assert len(shuffles_of(plans, "as_of_date", "lock_id")) == 1 and not shuffles_of(plans, "econ_usd")
