@@ -81,7 +81,11 @@ def read_files(rows: DataFrame, folder: str, paths: Sequence[str], *more: Column
     """Of a folder's `rows`, those in some of the paths of its `file_listing`, with any `more` columns."""
     if not paths:
         return rows.limit(0)
-    reader = rows.sparkSession.read.schema(rows.schema).option("basePath", folder)
+    reader = rows.sparkSession.read.schema(rows.schema)
+    file_system, base = _resolve(rows.sparkSession, folder)
+    # A feed may be a single file, which has no partition columns and which Spark refuses as a base path.
+    if file_system.getFileStatus(base).isDirectory():
+        reader = reader.option("basePath", folder)
     return reader.parquet(*map(unquote, paths)).select(*rows.columns, *more)
 
 

@@ -195,3 +195,18 @@ def test_a_stopped_night_resumes_under_its_id_and_a_failed_gate_stops_no_night(d
     with pytest.raises(ValueError, match="cannot be closed any more"):
         close.close_nights(feeds, mart, [date(2026, 6, 28)])
     assert data_files(mart.location) == files
+
+
+def test_a_history_that_is_a_single_file_gives_up_its_held_back_rows_on_the_next_night(spark, mart, tmp_path):
+    late = change("a", "2026-06-29 10:00:00", "approved", ingested_ts="2026-06-30 20:00:00")
+    history = [change("a", "2026-06-28 15:00:00"), late]
+    write_feeds(tmp_path / "folders", rate_locks=[lock("a")], lock_status_hist=history)
+    for folder in (tmp_path / "folders").iterdir():
+        (tmp_path / folder.name).write_bytes((folder / "part-0.parquet").read_bytes())
+
+    def known_statuses(night: date) -> set[str]:
+        feeds = Feeds(spark, tmp_path).as_known_before(close.run_time(night))
+        return {row.status for row in history_of(refresh_digest(feeds, mart, DateRange.ending(night, 5))).collect()}
+
+    assert known_statuses(date(2026, 6, 29)) == {"locked"}
+    assert known_statuses(date(2026, 6, 30)) == {"locked", "approved"}
