@@ -10,6 +10,7 @@ from ratelock.functions.money import total, usd
 from ratelock.functions.nulls import or_zero
 from ratelock.functions.times import DateRange
 from ratelock.operators.book import CHANGE_ORDER, STATE_VALUES, resolve_state, status_as_of
+from ratelock.operators.skew import sort_width
 from ratelock.operators.timeline import each_step
 from ratelock.operators.valuation import value_daily
 from ratelock.settings import NIGHTLY_RUN_AFTER, NIGHTLY_RUN_ZONE, RESTATE_DAYS
@@ -27,23 +28,23 @@ def _first_run_after(moment: str) -> Column:
 
 
 def _news(history: DataFrame, days: DateRange, lags: dict[str, int]) -> DataFrame:
-    """What each version learns about a lock from which `as_of_date` on: that it has history, and a `state`.
+    """Each `state` with the `run_date` that first saw it, on every `as_of_date` from which a version counts it.
 
-    History is first reduced to one row per lock, day of the change and run that first saw it.
+    History is first reduced to one row per lock, day of the change and run. A change that arrived in time counts from
+    the same day in all versions, and stays one row. Rows without a state tell that the lock has history at all.
     """
-
-    def news(version: str, day: Column, state: Column) -> Column:
-        return F.struct(F.lit(version).alias("version"), day.alias("as_of_date"), state.alias("state"))
-
-    start, state = F.lit(days.first), F.col("state")
-    seen = {version: F.greatest(F.col("run_date") - lag, start) for version, lag in lags.items()} | {_FINAL: start}
-    has_history = [news(version, day, F.when(F.lit(False), state)) for version, day in seen.items()]
-    states = [news(version, F.greatest(day, "change_date"), state) for version, day in seen.items()]
-    dates = (F.to_date("status_ts").alias("change_date"), _first_run_after("ingested_ts").alias("run_date"))
+    start = F.lit(days.first)
+    change_date = F.greatest(F.to_date("status_ts"), start)
+    run_date = F.greatest(_first_run_after("ingested_ts"), start)
+    states = history.groupBy("lock_id", change_date.alias("change_date"), run_date.alias("run_date")).agg(
+        F.max(F.struct(*CHANGE_ORDER, *STATE_VALUES)).alias("state")
+    )
+    first_seen = history.groupBy("lock_id").agg(start.alias("change_date"), F.min(run_date).alias("run_date"))
+    counts_from = F.array("change_date", *[F.greatest("change_date", F.col("run_date") - lag) for lag in lags.values()])
     return (
-        history.groupBy("lock_id", *dates)
-        .agg(F.max(F.struct(*CHANGE_ORDER, *STATE_VALUES)).alias("state"))
-        .select("lock_id", F.inline(F.array(*has_history, *states)))
+        states.unionByName(first_seen, allowMissingColumns=True)
+        .select("lock_id", F.explode(F.array_distinct(counts_from)).alias("as_of_date"), "run_date", "state")
+        .where(F.col("as_of_date") <= days.last)
     )
 
 
@@ -51,23 +52,33 @@ def _versioned_book(locks: DataFrame, history: DataFrame, days: DateRange, lags:
     """Each day's book rows, with the `versions` that have each. Versions that agree share one row."""
     versions = [*lags, _FINAL]
     by_date = Window.partitionBy("lock_id").orderBy("as_of_date")
+    so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    def so_far(version: str, value: Column) -> Column:
-        return F.max(F.max(F.when(F.col("version") == version, value))).over(by_date)
+    def has_seen(version: str, run_date: Column) -> Column:
+        return run_date.isNotNull() if version == _FINAL else run_date <= F.col("as_of_date") + lags[version]
 
     def view(version: str) -> Column:
-        status = status_as_of(F.col(f"{version}.state.status"), F.col(f"{version}.has_history"))
-        return F.when(status.isin(*BOOK_STATUSES), F.struct(F.col(f"{version}.state"), status.alias("status_asof")))
+        status = status_as_of(F.col(f"{version}.status"), has_seen(version, F.col("first_run_date")))
+        return F.when(status.isin(*BOOK_STATUSES), F.struct(F.col(version).alias("state"), status.alias("status_asof")))
+
+    def known(version: str) -> Column:
+        return F.max(F.when(has_seen(version, F.col("run_date")), F.col("state"))).over(so_far).alias(version)
 
-    facts = {"state": F.col("state"), "has_history": F.lit(True)}
-    known = [F.struct(*[so_far(name, facts[fact]).alias(fact) for fact in facts]).alias(name) for name in versions]
     beginnings = locks.select("lock_id", F.lit(days.first).alias("as_of_date"))
     sharing = F.array(*[F.when(F.col(name) == F.col("view"), name) for name in versions])
     return (
         _news(history, days, lags)
         .unionByName(beginnings, allowMissingColumns=True)
-        .groupBy("lock_id", "as_of_date")
-        .agg(*known, F.least(F.lead("as_of_date").over(by_date) - 1, F.lit(days.last)).alias("last_day"))
+        .repartition(sort_width(history), "lock_id")
+        .select(
+            "lock_id",
+            "as_of_date",
+            *map(known, versions),
+            F.min("run_date").over(so_far).alias("first_run_date"),
+            F.least(F.lead("as_of_date").over(by_date) - 1, F.lit(days.last)).alias("last_day"),
+        )
+        # This leaves a date's last row, which has seen all the others.
+        .where(F.col("as_of_date") <= F.col("last_day"))
         .hint("merge")
         .join(locks, "lock_id")
         .withColumns({name: view(name) for name in versions})
@@ -85,7 +96,7 @@ def restatements(
 ) -> DataFrame:
     """Each day's book as `first` published, and as `frozen` after its last restatement, against the final book.
 
-    All three come from one pass over the history, and a lock is valued again only on days on which they differ.
+    All three come from one pass over the states, and a lock is valued again only on days on which they differ.
     """
     lags = {"first": 1, "frozen": 1 + restate_days}
     held = F.struct("status_asof", "current_upb", "econ_usd")

@@ -26,6 +26,10 @@ _MIN_DATE_SLOTS = 256
 
 MAX_BROADCAST_BYTES = 10 * 2**20
 
+# Rows take some tens of times their size in Parquet while a task sorts them.
+_FILE_BYTES_PER_SORT = 4 * 2**20
+_MAX_SORT_WIDTH = 20_000
+
 
 def shuffle_width(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
@@ -53,6 +57,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def sort_width(table: DataFrame) -> int:
+    """The number of tasks among which a table must be dealt for each to sort a small share, however large it grows."""
+    n_bytes = estimated_bytes(table)
+    # Spark puts a table of unknown size at exabytes.
+    needed = min(1 + n_bytes // _FILE_BYTES_PER_SORT, _MAX_SORT_WIDTH) if n_bytes < 2**50 else 1
+    return max(needed, shuffle_width(table))
+
+
 def broadcast_if_small(lookup: DataFrame, fan_out: int = 1) -> DataFrame:
     """Send a lookup table to every task if its estimated size allows; otherwise the join shuffles.
 

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from ratelock.functions.times import DateRange
-from ratelock.operators import timeline
+from ratelock.operators import restatement, timeline
 from ratelock.operators.alerts import changes_by_print
 from ratelock.operators.events import concessions, event_changes, lock_chains, with_concession_counts
 from ratelock.operators.intraday import events_of_day
@@ -14,7 +14,7 @@ from ratelock.operators.outcomes import resolved_locks
 from ratelock.operators.skew import OrderedScan, broadcast_if_small, hot_keys, salted_join
 from ratelock.plans import attribution, book, position, star
 from ratelock.plans.defaults import PRINTS
-from tests.made_up import draw, event, lock, mark
+from tests.made_up import change, draw, event, lock, mark
 from tests.support import assert_same_rows, before_writes, physical_plan, shuffles_of, written_plans
 
 LAST_DAYS = DateRange.ending(date(2026, 6, 30), 2)
@@ -130,3 +130,11 @@ def test_the_credit_snapshot_shuffles_its_daily_rows_once_and_before_valuing_the
     lines = [row.facility_key for row in stored.orderBy("lock_id", "as_of_date").collect()]
     assert lines == [1, 2, 1, 1, 2, 1, None, None, None]
     assert len(shuffles_of(plans, "as_of_date", "lock_id")) == 1 and not shuffles_of(plans, "econ_usd")
+
+
+def test_the_restatement_audit_repeats_only_the_changes_that_arrived_late(deliver):
+    timely = [change("timely", f"{day} 20:00:00") for day in LAST_DAYS]
+    late = change("late", "2026-06-28 20:00:00", ingested_ts="2026-06-30 20:00:00")
+    feeds = deliver(lock_status_hist=[*timely, late])
+    news = restatement._news(feeds.history, LAST_DAYS, {"first": 1, "frozen": 6})
+    assert dict(news.groupBy("lock_id").agg(F.count("state")).collect()) == {"timely": 3, "late": 2}
