@@ -138,3 +138,11 @@ def test_the_restatement_audit_repeats_only_the_changes_that_arrived_late(delive
     feeds = deliver(lock_status_hist=[*timely, late])
     news = restatement._news(feeds.history, LAST_DAYS, {"first": 1, "frozen": 6})
     assert dict(news.groupBy("lock_id").agg(F.count("state")).collect()) == {"timely": 3, "late": 2}
+
+
+def test_the_backfill_keeps_a_locks_days_of_a_week_together_in_its_shuffle(spark, deliver):
+    with written_plans() as plans:
+        stored = book.snapshot_backfill(spark, deliver(rate_locks=[lock("a"), lock("b")]).folder, days=LAST_DAYS)
+    (keys,) = shuffles_of(plans, "as_of_date", "lock_id")
+    assert "gathered_week" in keys and "as_of_date" not in keys
+    assert (stored.count(), len(stored.inputFiles())) == (6, 3)
