@@ -15,7 +15,7 @@ from ratelock.functions.nulls import holds
 from ratelock.functions.times import end_of, month_of
 from ratelock.operators.book import CHANGE_ORDER, status_as_of
 from ratelock.operators.scoring import with_moneyness
-from ratelock.operators.skew import HOT_KEY_ROWS, hot_keys, salted_join
+from ratelock.operators.skew import HOT_KEY_ROWS, hot_keys, salted_join, sort_width
 
 _DEFAULT_DAYS_TO_EXPIRE = 15
 
@@ -37,7 +37,7 @@ def _milestones(history: DataFrame, endings: DataFrame, days: Sequence[date], ho
     stretch = sum(holds(moment >= cut).cast("int") for cut in cuts)
     open_state = F.struct(*CHANGE_ORDER, "status", "days_to_expire", "net_price_current")
     return (
-        salted_join(changes, endings, "lock_id", hot_keys(history, "lock_id", hot_rows))
+        salted_join(changes, endings, "lock_id", hot_keys(history, "lock_id", hot_rows), width=sort_width(history))
         .groupBy("lock_id", stretch)
         .agg(
             F.max(F.struct(*CHANGE_ORDER, "status")).alias("state"),

@@ -80,15 +80,24 @@ def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
     return [row[key] for row in counts.orderBy(F.desc("count"), key).take(_MAX_HOT_KEYS)]
 
 
-def salted_join(many: DataFrame, one: DataFrame, key: str, hot: Sequence, how: str = "inner") -> DataFrame:
-    """Inner or left join to a table with one row per key, dealing hot keys' rows out to all tasks."""
+def salted_join(
+    many: DataFrame, one: DataFrame, key: str, hot: Sequence, how: str = "inner", width: int | None = None
+) -> DataFrame:
+    """Inner or left join to a table with one row per key, dealing hot keys' rows out to all tasks.
+
+    A `width` fixes the number of tasks, which Spark otherwise chooses by the compressed size of the rows.
+    """
+
+    def joined(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+        return (left.repartition(width, *keys) if width else left).join(right, list(keys), how)
+
     if not hot:
-        return many.join(one, key, how)
-    pieces = F.when(F.col(key).isNull() | F.col(key).isin(*hot), shuffle_width(many)).otherwise(1)
+        return joined(many, one, key)
+    pieces = F.when(F.col(key).isNull() | F.col(key).isin(*hot), width or shuffle_width(many)).otherwise(1)
     # The partition separates exact copies of a row. Nothing is random, so a retried task salts alike.
     salt = F.pmod(F.hash(*many.columns, F.spark_partition_id()), pieces)
     copies = one.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return many.withColumn("salt", F.when(pieces > 1, salt).otherwise(0)).join(copies, [key, "salt"], how).drop("salt")
+    return joined(many.withColumn("salt", F.when(pieces > 1, salt).otherwise(0)), copies, key, "salt").drop("salt")
 
 
 def lookup_join(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -3,16 +3,17 @@
 from collections import Counter
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from ratelock.functions.times import DateRange
-from ratelock.operators import restatement, timeline
+from ratelock.operators import restatement, skew, timeline
 from ratelock.operators.alerts import changes_by_print
 from ratelock.operators.events import concessions, event_changes, lock_chains, with_concession_counts
 from ratelock.operators.intraday import events_of_day
 from ratelock.operators.outcomes import resolved_locks
 from ratelock.operators.skew import OrderedScan, broadcast_if_small, hot_keys, salted_join
-from ratelock.plans import attribution, book, position, star
+from ratelock.plans import attribution, book, position, pullthrough, star
 from ratelock.plans.defaults import PRINTS
 from tests.made_up import change, draw, event, lock, mark
 from tests.support import assert_same_rows, before_writes, physical_plan, shuffles_of, written_plans
@@ -146,3 +147,16 @@ def test_the_backfill_keeps_a_locks_days_of_a_week_together_in_its_shuffle(spark
     (keys,) = shuffles_of(plans, "as_of_date", "lock_id")
     assert "gathered_week" in keys and "as_of_date" not in keys
     assert (stored.count(), len(stored.inputFiles())) == (6, 3)
+
+
+@pytest.fixture
+def history_tasks(awkward, monkeypatch) -> int:
+    """Makes the awkward history count as a large one, and gives the number of tasks that it then needs."""
+    monkeypatch.setattr(skew, "_FILE_BYTES_PER_SORT", skew.estimated_bytes(awkward.history) // 20)
+    return 21
+
+
+def test_the_vintage_report_sorts_a_larger_history_in_more_tasks(spark, awkward_folder, history_tasks):
+    plan = physical_plan(pullthrough.realized_l2f_report(spark, awkward_folder))
+    (keys,) = shuffles_of([plan], "change_seq")
+    assert f", {history_tasks}), REPARTITION_BY_NUM" in keys
