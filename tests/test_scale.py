@@ -16,7 +16,9 @@ from ratelock.operators.skew import OrderedScan, broadcast_if_small, hot_keys, s
 from ratelock.plans import attribution, book, position, pullthrough, star
 from ratelock.plans.defaults import PRINTS
 from tests.made_up import change, draw, event, lock, mark
-from tests.support import assert_same_rows, before_writes, physical_plan, shuffles_of, written_plans
+from tests.support import (
+    assert_as_sql_gives, assert_same_rows, before_writes, physical_plan, shuffles_of, written_plans
+)
 
 LAST_DAYS = DateRange.ending(date(2026, 6, 30), 2)
 
@@ -160,3 +162,11 @@ def test_the_vintage_report_sorts_a_larger_history_in_more_tasks(spark, awkward_
     plan = physical_plan(pullthrough.realized_l2f_report(spark, awkward_folder))
     (keys,) = shuffles_of([plan], "change_seq")
     assert f", {history_tasks}), REPARTITION_BY_NUM" in keys
+
+
+def test_the_stored_vintages_are_the_same_from_more_tasks(spark, awkward_folder, history_tasks):
+    with written_plans() as plans:
+        stored = pullthrough.vintage_l2f(spark, awkward_folder)
+    (keys,) = shuffles_of(plans, "change_seq")
+    assert f", {history_tasks}), REPARTITION_BY_NUM" in keys
+    assert_as_sql_gives(stored, "vintage_l2f", awkward_folder)
