@@ -19,7 +19,7 @@ from ratelock.mart.latest_rows import LatestRows
 from ratelock.mart.store import Mart
 from ratelock.operators import digest
 from ratelock.operators.outcome_sums import added, outcome_sums
-from ratelock.operators.skew import KeySet
+from ratelock.operators.skew import KeySet, sort_width
 from ratelock.sources.feeds import Feeds
 from ratelock.sources.files import materialize
 
@@ -97,7 +97,7 @@ def refresh_digest(feeds: Feeds, mart: Mart, days: DateRange) -> DataFrame:
         tonight["held_back"] = _held_back(arrivals, known_before)
         terms = materialize(digest.lock_terms(feeds.locks, feeds.fundings))
         with memo.changing_to(**tonight):
-            stored.sync(digest.digest_locks(terms, feeds.history, days.first))
+            stored.sync(digest.digest_locks(terms, feeds.history, days.first, sort_width(feeds.history)))
             sums.replace(outcome_sums(digest.outcomes_of(stored.read(), [days.last])))
     arrivals.commit()
     return digest.unsettled(stored.read(), days.first)

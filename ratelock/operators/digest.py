@@ -35,18 +35,19 @@ def lock_terms(locks: DataFrame, fundings: DataFrame) -> DataFrame:
     return with_first_funding(locks, fundings).select("lock_id", F.struct(*_TERMS).alias("terms"))
 
 
-def digest_locks(terms: DataFrame, history: DataFrame, first_day: date) -> DataFrame:
+def digest_locks(terms: DataFrame, history: DataFrame, first_day: date, width: int | None = None) -> DataFrame:
     """The digest for books and fits dated `first_day` or later. A lock may have only terms, or only states.
 
     The states are the last row and the last open row between any two of: the funding, the expiry and those days' ends.
     From the end of `settled_on`, the lock is out of the book and its outcome stands, unless more input arrives.
+    Where the terms are too many to broadcast, a `width` fixes the number of tasks that sort the history.
     """
     moment, row = F.col("status_ts"), F.struct(*_STATE)
     endings = terms.select("lock_id", *[F.col("terms")[name].alias(name) for name in _ENDINGS])
     kept = F.array(F.max(row), F.max(F.when(F.col("status").isin(*OPEN_STATUSES), row)))
     stretch = [*[moment >= F.col(cut) for cut in _ENDINGS], F.greatest(F.to_date(moment), F.lit(first_day))]
     states = (
-        lookup_join(history.select("lock_id", *_STATE), endings, "lock_id", "left")
+        lookup_join(history.select("lock_id", *_STATE), endings, "lock_id", "left", width)
         .groupBy("lock_id", *stretch)
         .agg(F.array_distinct(F.array_compact(kept)).alias("kept"))
         .groupBy("lock_id")

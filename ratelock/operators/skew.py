@@ -100,11 +100,11 @@ def salted_join(
     return joined(many.withColumn("salt", F.when(pieces > 1, salt).otherwise(0)), copies, key, "salt").drop("salt")
 
 
-def lookup_join(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_join(many: DataFrame, one: DataFrame, key: str, how: str = "inner", width: int | None = None) -> DataFrame:
     """Inner or left join to a table with one row per key: broadcast if it is small, else with hot keys salted."""
     if estimated_bytes(one) <= MAX_BROADCAST_BYTES:
         return many.join(F.broadcast(one), key, how)
-    return salted_join(many, one, key, hot_keys(many, key), how)
+    return salted_join(many, one, key, hot_keys(many, key), how, width)
 
 
 def matching(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:

@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratelock.functions.times import DateRange
+from ratelock.jobs.history import refresh_digest
 from ratelock.operators import restatement, skew, timeline
 from ratelock.operators.alerts import changes_by_print
+from ratelock.operators.book import daily_book
+from ratelock.operators.digest import history_of, locks_of
 from ratelock.operators.events import concessions, event_changes, lock_chains, with_concession_counts
 from ratelock.operators.intraday import events_of_day
 from ratelock.operators.outcomes import resolved_locks
@@ -170,3 +173,13 @@ def test_the_stored_vintages_are_the_same_from_more_tasks(spark, awkward_folder,
     (keys,) = shuffles_of(plans, "change_seq")
     assert f", {history_tasks}), REPARTITION_BY_NUM" in keys
     assert_as_sql_gives(stored, "vintage_l2f", awkward_folder)
+
+
+def test_a_first_night_digests_a_larger_history_in_more_tasks(awkward, mart, history_tasks, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    with written_plans() as plans:
+        live = refresh_digest(awkward, mart, LAST_DAYS)
+    (keys,) = shuffles_of(plans, "change_seq")
+    assert f", {history_tasks}), REPARTITION_BY_NUM" in keys
+    from_feeds = daily_book(awkward.locks, awkward.history, LAST_DAYS)
+    assert_same_rows(daily_book(locks_of(live), history_of(live), LAST_DAYS), from_feeds)
