@@ -125,6 +125,12 @@ def data_files(*folders: str) -> set[Path]:
     return {path for root in roots for path in root.rglob("*.parquet") if path.is_file()}
 
 
+def codecs_of(rows: DataFrame) -> list[str]:
+    """The compression of each local file behind some rows."""
+    paths = [unquote(urlsplit(file).path) for file in rows.inputFiles()]
+    return [pq.read_metadata(path).row_group(0).column(0).compression for path in paths]
+
+
 def rows_in(files: set[Path]) -> int:
     return sum(pq.read_metadata(path).num_rows for path in files)
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from ratelock.functions.times import DateRange
 from ratelock.jobs.history import refresh_digest
+from ratelock.jobs.snapshot import backfill_snapshot, restate_snapshot, snapshot_rows
+from ratelock.mart import tables
 from ratelock.operators import restatement, skew, timeline
 from ratelock.operators.alerts import changes_by_print
 from ratelock.operators.book import daily_book
@@ -20,7 +22,7 @@ from ratelock.plans import attribution, book, position, pullthrough, star
 from ratelock.plans.defaults import PRINTS
 from tests.made_up import change, draw, event, lock, mark
 from tests.support import (
-    assert_as_sql_gives, assert_same_rows, before_writes, physical_plan, shuffles_of, written_plans
+    assert_as_sql_gives, assert_same_rows, before_writes, codecs_of, physical_plan, shuffles_of, written_plans
 )
 
 LAST_DAYS = DateRange.ending(date(2026, 6, 30), 2)
@@ -183,3 +185,10 @@ def test_a_first_night_digests_a_larger_history_in_more_tasks(awkward, mart, his
     assert f", {history_tasks}), REPARTITION_BY_NUM" in keys
     from_feeds = daily_book(awkward.locks, awkward.history, LAST_DAYS)
     assert_same_rows(daily_book(locks_of(live), history_of(live), LAST_DAYS), from_feeds)
+
+
+def test_restated_dates_are_stored_as_tightly_as_backfilled_ones(deliver, mart):
+    feeds, last_day = deliver(rate_locks=[lock("a")]), DateRange.ending(LAST_DAYS.last)
+    backfill_snapshot(feeds, mart, LAST_DAYS)
+    restate_snapshot(mart, snapshot_rows(feeds, last_day), last_day)
+    assert codecs_of(mart.read(tables.LOCK_SNAPSHOT)) == ["ZSTD"] * 3
