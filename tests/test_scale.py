@@ -192,3 +192,10 @@ def test_restated_dates_are_stored_as_tightly_as_backfilled_ones(deliver, mart):
     backfill_snapshot(feeds, mart, LAST_DAYS)
     restate_snapshot(mart, snapshot_rows(feeds, last_day), last_day)
     assert codecs_of(mart.read(tables.LOCK_SNAPSHOT)) == ["ZSTD"] * 3
+
+
+def test_lock_to_fund_without_saves_is_the_same_from_more_tasks(spark, awkward_folder, history_tasks):
+    rates = pullthrough.l2f_ex_save(spark, awkward_folder)
+    (keys,) = shuffles_of([physical_plan(rates)], "change_seq")
+    assert f", {history_tasks}), REPARTITION_BY_NUM" in keys
+    assert_as_sql_gives(rates, "l2f_ex_save", awkward_folder)
