@@ -140,6 +140,7 @@ SNAPSHOT_FACT = Table(
     {_SNAPSHOT_MEASURES}""",
     key=("as_of_date", "lock_id"),
     partition="as_of_date",
+    compression="zstd",
 )
 # The same table, widened by what was known of each loan's credit on the day.
 SNAPSHOT_FACT_WITH_CREDIT = replace(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ratelock.functions.times import DateRange
 from ratelock.jobs.history import refresh_digest
 from ratelock.jobs.snapshot import backfill_snapshot, restate_snapshot, snapshot_rows
+from ratelock.jobs.star import load_snapshot_fact
 from ratelock.mart import tables
 from ratelock.operators import restatement, skew, timeline
 from ratelock.operators.alerts import changes_by_print
@@ -199,3 +200,11 @@ def test_lock_to_fund_without_saves_is_the_same_from_more_tasks(spark, awkward_f
     (keys,) = shuffles_of([physical_plan(rates)], "change_seq")
     assert f", {history_tasks}), REPARTITION_BY_NUM" in keys
     assert_as_sql_gives(rates, "l2f_ex_save", awkward_folder)
+
+
+def test_the_keyed_snapshot_is_shuffled_by_week_and_stored_tightly(deliver, mart):
+    feeds = deliver(rate_locks=[lock("a")])
+    with written_plans() as plans:
+        load_snapshot_fact(feeds, mart, LAST_DAYS, snapshot_rows(feeds, LAST_DAYS))
+    (keys,) = shuffles_of(plans, "as_of_date", "lock_id")
+    assert "gathered_week" in keys and codecs_of(mart.read(tables.SNAPSHOT_FACT)) == ["ZSTD"] * 3
