@@ -15,7 +15,7 @@ from ratelock.functions.nulls import holds
 from ratelock.functions.times import end_of, month_of
 from ratelock.operators.book import CHANGE_ORDER, status_as_of
 from ratelock.operators.scoring import with_moneyness
-from ratelock.operators.skew import HOT_KEY_ROWS, hot_keys, salted_join, sort_width
+from ratelock.operators.skew import HOT_KEY_ROWS, hot_keys, joined_in_pieces, sort_width, widened
 
 _DEFAULT_DAYS_TO_EXPIRE = 15
 
@@ -25,24 +25,28 @@ def with_first_funding(locks: DataFrame, fundings: DataFrame) -> DataFrame:
     return locks.join(fundings.groupBy("lock_id").agg(F.min("fund_ts").alias("fund_ts")), "lock_id", "left")
 
 
-def _milestones(history: DataFrame, endings: DataFrame, days: Sequence[date], hot_rows: int) -> DataFrame:
-    """Per lock, the few history rows that can matter on any of `days`.
+def _milestones(history: DataFrame, endings: DataFrame, days: Sequence[date], hot_rows: int, width: int) -> DataFrame:
+    """Per lock, the few history rows that can matter on any of `days`, gathered in `width` tasks.
 
     The days' ends, the funding and the expiry cut a lock's history into at most len(days) + 3
-    stretches. Only the last row and the last open row of each stretch can be asked for.
+    stretches. Only the last row and the last open row of each stretch can be asked for. A hot lock
+    keeps those of each of its pieces.
     """
     changes = history.select("lock_id", *CHANGE_ORDER, "status", "days_to_expire", "net_price_current")
     moment = F.col("status_ts")
     cuts = [F.col("fund_ts"), F.col("expire_ts"), *[F.lit(end_of(day)) for day in days]]
     stretch = sum(holds(moment >= cut).cast("int") for cut in cuts)
     open_state = F.struct(*CHANGE_ORDER, "status", "days_to_expire", "net_price_current")
-    return (
-        salted_join(changes, endings, "lock_id", hot_keys(history, "lock_id", hot_rows), width=sort_width(history))
-        .groupBy("lock_id", stretch)
+    stretches = (
+        joined_in_pieces(changes, endings, "lock_id", hot_keys(history, "lock_id", hot_rows), width=sort_width(history))
+        .groupBy("lock_id", "salt", stretch)
         .agg(
             F.max(F.struct(*CHANGE_ORDER, "status")).alias("state"),
             F.max(F.when(F.col("status").isin(*OPEN_STATUSES), open_state)).alias("open_state"),
         )
+    )
+    return (
+        widened(stretches.select("lock_id", "state", "open_state"), width, "lock_id")
         .groupBy("lock_id")
         .agg(F.collect_list("state").alias("states"), F.collect_list("open_state").alias("open_states"))
     )
@@ -71,8 +75,9 @@ def resolved_locks(
     it resolved. Nothing after a day leaks into that day's rows, and one pass serves all the days.
     """
     may_be_recent = _is_recent(F.greatest("fund_ts", "expire_ts"), F.lit(min(days)), lookback_months)
-    terms = with_first_funding(locks, fundings).where(may_be_recent)
-    milestones = _milestones(history, terms.select("lock_id", "fund_ts", "expire_ts"), days, hot_rows)
+    width = sort_width(locks, fan_out=len(days) + 3)
+    terms = with_first_funding(widened(locks, width, "lock_id"), fundings).where(may_be_recent)
+    milestones = _milestones(history, terms.select("lock_id", "fund_ts", "expire_ts"), days, hot_rows, width)
     return outcomes_on(terms.join(milestones.hint("merge"), "lock_id", "left"), days, lookback_months)
 
 

@@ -57,14 +57,22 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def sort_width(table: DataFrame) -> int:
-    """The number of tasks among which a table must be dealt for each to sort a small share, however large it grows."""
-    n_bytes = estimated_bytes(table)
+def sort_width(table: DataFrame, fan_out: int = 1) -> int:
+    """The number of tasks among which a table must be dealt for each to sort a small share, however large it grows.
+
+    `fan_out` is the number of rows to be sorted for each of the table's.
+    """
+    n_bytes = estimated_bytes(table) * fan_out
     # Spark puts a table of unknown size at exabytes.
     needed = min(1 + n_bytes // _FILE_BYTES_PER_SORT, _MAX_SORT_WIDTH) if n_bytes < 2**50 else 1
     return max(needed, shuffle_width(table))
 
 
+def widened(rows: DataFrame, width: int, *keys: str) -> DataFrame:
+    """Deal rows by key among `width` tasks, if the session's own shuffles would use fewer."""
+    return rows.repartition(width, *keys) if width > shuffle_width(rows) else rows
+
+
 def broadcast_if_small(lookup: DataFrame, fan_out: int = 1) -> DataFrame:
     """Send a lookup table to every task if its estimated size allows; otherwise the join shuffles.
 
@@ -87,17 +95,24 @@ def salted_join(
 
     A `width` fixes the number of tasks, which Spark otherwise chooses by the compressed size of the rows.
     """
+    return joined_in_pieces(many, one, key, hot, how, width).drop("salt")
+
+
+def joined_in_pieces(
+    many: DataFrame, one: DataFrame, key: str, hot: Sequence, how: str = "inner", width: int | None = None
+) -> DataFrame:
+    """`salted_join` with each row's `salt`. Grouping by key and salt then needs no further shuffle."""
 
     def joined(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
         return (left.repartition(width, *keys) if width else left).join(right, list(keys), how)
 
     if not hot:
-        return joined(many, one, key)
+        return joined(many, one, key).withColumn("salt", F.lit(0))
     pieces = F.when(F.col(key).isNull() | F.col(key).isin(*hot), width or shuffle_width(many)).otherwise(1)
     # The partition separates exact copies of a row. Nothing is random, so a retried task salts alike.
     salt = F.pmod(F.hash(*many.columns, F.spark_partition_id()), pieces)
     copies = one.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return joined(many.withColumn("salt", F.when(pieces > 1, salt).otherwise(0)), copies, key, "salt").drop("salt")
+    return joined(many.withColumn("salt", F.when(pieces > 1, salt).otherwise(0)), copies, key, "salt")
 
 
 def lookup_join(many: DataFrame, one: DataFrame, key: str, how: str = "inner", width: int | None = None) -> DataFrame:

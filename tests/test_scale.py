@@ -208,3 +208,13 @@ def test_the_keyed_snapshot_is_shuffled_by_week_and_stored_tightly(deliver, mart
         load_snapshot_fact(feeds, mart, LAST_DAYS, snapshot_rows(feeds, LAST_DAYS))
     (keys,) = shuffles_of(plans, "as_of_date", "lock_id")
     assert "gathered_week" in keys and codecs_of(mart.read(tables.SNAPSHOT_FACT)) == ["ZSTD"] * 3
+
+
+def test_more_locks_gather_their_milestones_in_more_tasks_and_one_shuffle(awkward, monkeypatch):
+    inputs = (awkward.locks, awkward.history, awkward.fundings, [LAST_DAYS.last])
+    expected = resolved_locks(*inputs)
+    monkeypatch.setattr(skew, "_FILE_BYTES_PER_SORT", skew.estimated_bytes(awkward.locks) // 3)
+    resolved = resolved_locks(*inputs, hot_rows=5)
+    (keys,) = shuffles_of([physical_plan(resolved)], "open_state")
+    assert ", 13), REPARTITION_BY_NUM" in keys and not shuffles_of([physical_plan(resolved)], "max")
+    assert_same_rows(resolved, expected)
