@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from ratelock.functions.money import POINTS, points_to_usd, total, usd
 from ratelock.functions.nulls import holds, or_zero
 from ratelock.functions.times import DateRange, end_of, month_of, start_of
-from ratelock.operators.skew import HOT_KEY_ROWS, KeySet, OrderedScan, hot_keys, lookup_join, matching, salted_join
+from ratelock.operators.skew import (
+    HOT_KEY_ROWS, KeySet, OrderedScan, hot_keys, lookup_join, matching, salted_join, small_tasks, sort_width
+)
 from ratelock.operators.timeline import asof_join, earliest
 from ratelock.sources.files import materialize
 
@@ -98,11 +100,14 @@ def event_changes(deliveries: DataFrame, *extra_columns: str, hot_rows: int = HO
     `margin_give_pts` and `renego_cost_usd` are negative for a concession. A relock's first event is
     compared with the lock that it replaces.
     """
-    events = materialize(first_deliveries(deliveries, *EVENT_FIELDS, *extra_columns))
+    with small_tasks(deliveries):
+        events = materialize(first_deliveries(deliveries, *EVENT_FIELDS, *extra_columns))
     named_locks = events.select(F.explode(F.array("lock_id", "prior_lock_id")).alias("lock_id")).dropna()
     hot = hot_keys(named_locks, "lock_id", hot_rows)
+    with small_tasks(events):
+        inherited = materialize(_inherited_terms(events, hot))
     # Having no time, a relock's inherited terms sort ahead of its own events.
-    sequence = events.unionByName(materialize(_inherited_terms(events, hot)), allowMissingColumns=True)
+    sequence = events.unionByName(inherited, allowMissingColumns=True)
     previous = F.col("previous")
     before = F.when(previous["is_inherited"].isNull() | F.col("prior_lock_id").isNotNull(), previous)
 
@@ -110,7 +115,7 @@ def event_changes(deliveries: DataFrame, *extra_columns: str, hot_rows: int = HO
         return F.col(f"lock_net_{side}") - F.col(f"borrower_buy_{side}")
 
     return (
-        OrderedScan("lock_id", EVENT_ORDER, hot)
+        OrderedScan("lock_id", EVENT_ORDER, hot, sort_width(events))
         .with_previous(sequence, "previous", F.struct(*_TRACKED, "is_inherited"))
         .where(F.col("is_inherited").isNull())
         .withColumns({f"{stem}_before": before[name] for name, stem in _TRACKED.items()})

@@ -6,7 +6,8 @@ treated as hot, or on whether a table is broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelock.functions.nulls import or_zero
+from ratelock.session import default_within
 from ratelock.sources.files import materialize
 
 HOT_KEY_ROWS = 20_000
@@ -29,6 +31,7 @@ MAX_BROADCAST_BYTES = 10 * 2**20
 # Rows take some tens of times their size in Parquet while a task sorts them.
 _FILE_BYTES_PER_SORT = 4 * 2**20
 _MAX_SORT_WIDTH = 20_000
+_SMALL_TASK_SIZE = "16m"
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -57,12 +60,19 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _source_bytes(rows: DataFrame) -> int:
+    """The estimated size of all that some rows are read from."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size()))
+
+
 def sort_width(table: DataFrame, fan_out: int = 1) -> int:
     """The number of tasks among which a table must be dealt for each to sort a small share, however large it grows.
 
     `fan_out` is the number of rows to be sorted for each of the table's.
     """
-    n_bytes = estimated_bytes(table) * fan_out
+    # Spark puts a join at the product of its sides.
+    n_bytes = min(estimated_bytes(table), _source_bytes(table)) * fan_out
     # Spark puts a table of unknown size at exabytes.
     needed = min(1 + n_bytes // _FILE_BYTES_PER_SORT, _MAX_SORT_WIDTH) if n_bytes < 2**50 else 1
     return max(needed, shuffle_width(table))
@@ -73,6 +83,22 @@ def widened(rows: DataFrame, width: int, *keys: str) -> DataFrame:
     return rows.repartition(width, *keys) if width > shuffle_width(rows) else rows
 
 
+@contextmanager
+def small_tasks(table: DataFrame) -> Iterator[None]:
+    """Size the scans and shuffles that run within a block by their largest table, so that no sort has to spill.
+
+    Spark merges small shuffle partitions but does not split them for a sort, so they must start out many enough.
+    Whatever the session has set itself stands.
+    """
+    spark = table.sparkSession
+    with (
+        default_within(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(sort_width(table))),
+        default_within(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", _SMALL_TASK_SIZE),
+        default_within(spark, "spark.sql.files.maxPartitionBytes", _SMALL_TASK_SIZE),
+    ):
+        yield
+
+
 def broadcast_if_small(lookup: DataFrame, fan_out: int = 1) -> DataFrame:
     """Send a lookup table to every task if its estimated size allows; otherwise the join shuffles.
 
@@ -152,12 +178,13 @@ class OrderedScan:
     """Looks back over the earlier rows of each key.
 
     The rows of `hot` keys are cut into even ranges of the order, which are scanned apart. Each range
-    is then topped up with a summary of the ranges before it.
+    is then topped up with a summary of the ranges before it. A `width` raises the number of tasks.
     """
 
     key: str
     order: Sequence[str]
     hot: Sequence = ()
+    width: int = 0
 
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the last non-null `value` among each row's earlier rows."""
@@ -182,19 +209,21 @@ class OrderedScan:
         earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
         in_order = earlier.orderBy(*self.order)
         is_hot = F.col(self.key).isin(list(self.hot)).eqNullSafe(True)
-        scanned = rows.where(~is_hot).withColumn(name, combine(accumulate(value).over(in_order.partitionBy(self.key))))
+        width = max(self.width, shuffle_width(rows))
+        ordinary = widened(rows.where(~is_hot), width, self.key)
+        scanned = ordinary.withColumn(name, combine(accumulate(value).over(in_order.partitionBy(self.key))))
         if not self.hot:
             return scanned
 
         # Range bounds come from a sample. Stored, the ranges are the same for both readers and any retry.
-        in_ranges = rows.where(is_hot).repartitionByRange(shuffle_width(rows), self.key, *self.order)
+        in_ranges = rows.where(is_hot).repartitionByRange(width, self.key, *self.order)
         ranged = materialize(in_ranges.withColumn("range_no", F.spark_partition_id()))
         piece = [self.key, "range_no"]
         from_earlier_ranges = accumulate(range_summary).over(earlier.partitionBy(self.key).orderBy("range_no"))
         # At most a row per range and one more per hot key.
         carried = F.broadcast(ranged.groupBy(*piece).agg(from_earlier_ranges.alias("carried")))
         return scanned.unionByName(
-            ranged.repartitionById(shuffle_width(rows), "range_no")
+            ranged.repartitionById(width, "range_no")
             .withColumn(name, accumulate(value).over(in_order.partitionBy(*piece)))
             .join(carried, piece)
             .select(*rows.columns, combine(F.col(name), F.col("carried")).alias(name))

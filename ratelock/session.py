@@ -58,12 +58,13 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
 
 @contextmanager
 def default_within(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Fill in one setting until the last of such blocks ends, unless the session has set it itself."""
+    """Fill in one setting until the last of such blocks ends, unless the session or an open block has set it."""
     key = (id(spark), name)
     with _counting:
         is_ours = key in _open_blocks or spark.conf.get(name, None) is None
         if is_ours:
-            spark.conf.set(name, value)
+            if key not in _open_blocks:
+                spark.conf.set(name, value)
             _open_blocks[key] += 1
     try:
         yield

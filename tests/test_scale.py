@@ -218,3 +218,29 @@ def test_more_locks_gather_their_milestones_in_more_tasks_and_one_shuffle(awkwar
     (keys,) = shuffles_of([physical_plan(resolved)], "open_state")
     assert ", 13), REPARTITION_BY_NUM" in keys and not shuffles_of([physical_plan(resolved)], "max")
     assert_same_rows(resolved, expected)
+
+
+def test_a_larger_event_log_is_thinned_and_scanned_in_more_tasks(spark, awkward, monkeypatch):
+    monkeypatch.setattr(skew, "_FILE_BYTES_PER_SORT", skew.estimated_bytes(awkward.events) // 20)
+    with written_plans() as plans:
+        rates = pullthrough.l2f_ex_save(spark, awkward.folder)
+    (by_event,) = shuffles_of(plans[:1], "event_id")
+    (by_lock,) = shuffles_of([physical_plan(rates)], "event_id")
+    assert ", 21), ENSURE_REQUIREMENTS" in by_event and "REPARTITION_BY_NUM" in by_lock
+    assert_as_sql_gives(rates, "l2f_ex_save", awkward.folder)
+
+
+def test_a_step_within_a_larger_one_keeps_its_width_and_the_session_gets_its_own_back(spark):
+    def width_of_shuffle() -> str:
+        return shuffles_of([physical_plan(spark.range(99).repartition("id"))], "id")[0].split(", ")[1]
+
+    with skew.small_tasks(spark.range(10 * 2**20)):
+        with skew.small_tasks(spark.range(1)):
+            assert width_of_shuffle() == "21)"
+        assert width_of_shuffle() == "21)"
+    assert width_of_shuffle() == "8)"
+
+
+def test_a_join_of_small_tables_is_not_taken_for_a_large_one(awkward):
+    joined = awkward.events.join(awkward.locks.select("lock_id"), "lock_id").join(awkward.fundings, "lock_id")
+    assert skew.sort_width(joined) == skew.shuffle_width(joined)
