@@ -244,3 +244,16 @@ def test_a_step_within_a_larger_one_keeps_its_width_and_the_session_gets_its_own
 def test_a_join_of_small_tables_is_not_taken_for_a_large_one(awkward):
     joined = awkward.events.join(awkward.locks.select("lock_id"), "lock_id").join(awkward.fundings, "lock_id")
     assert skew.sort_width(joined) == skew.shuffle_width(joined)
+
+
+def test_the_backfill_shuffles_a_larger_history_by_lock_in_more_tasks(awkward, mart, history_tasks):
+    with written_plans() as plans:
+        backfill_snapshot(awkward, mart, LAST_DAYS)
+    (keys,) = shuffles_of(plans, "change_seq")
+    assert "change_date" not in keys and f", {history_tasks}), REPARTITION_BY_COL" in keys
+
+
+@pytest.mark.parametrize("hot_rows", [2, 10**6])
+def test_the_book_is_the_same_from_one_shuffle_whichever_locks_are_hot(awkward, hot_rows):
+    inputs = (awkward.locks, awkward.history, DateRange(date(2026, 5, 1), date(2026, 6, 20)))
+    assert_same_rows(daily_book(*inputs, hot_rows), daily_book(*inputs))
