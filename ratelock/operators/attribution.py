@@ -11,7 +11,7 @@ from ratelock.codes import SOLD
 from ratelock.functions.locks import current_price
 from ratelock.functions.money import points_to_usd, ratio, sparse_total, total, totals, usd
 from ratelock.functions.nulls import or_zero
-from ratelock.functions.times import DateRange, each_period
+from ratelock.functions.times import DateRange, each_period, end_of, start_of
 from ratelock.sources.files import materialize
 from ratelock.sources.literals import date_spine
 
@@ -160,6 +160,8 @@ def channel_waterfall(
     Learning which dates have a book would take a pass of its own, so every day is assumed to have
     one. The sums reveal a day on which the book ran empty, and only then is the pass repeated.
     """
+    # Only a funding on one of these days can explain an exit.
+    fundings = fundings.where((F.col("fund_ts") >= start_of(days.first)) & (F.col("fund_ts") < end_of(days.last)))
 
     def over(dates: DataFrame) -> DataFrame:
         changes = _daily_changes(book, fundings, dates, split_sales)
